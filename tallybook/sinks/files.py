@@ -1,0 +1,57 @@
+"""The few file operations that the sinks need, on any file system that Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder addressed through Hadoop's file system API. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def names(self) -> list[str]:
+        """The folder's direct children; none if it doesn't exist."""
+        found = self._fs.globStatus(self._hadoop_path(self / "*")) or []
+        return [status.getPath().getName() for status in found]
+
+    @staticmethod
+    def draft_name() -> str:
+        """A fresh name for something unfinished. Spark's readers skip it for its underscore."""
+        return f"_draft-{uuid.uuid4().hex}"
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._hadoop_path(self / name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all. An existing one is never replaced."""
+        draft = self.draft_name()
+        stream = self._fs.create(self._hadoop_path(self / draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a child a name that is still free."""
+        old, new = self._hadoop_path(self / name), self._hadoop_path(self / new_name)
+        if self._fs.exists(new):
+            raise FileExistsError(self / new_name)
+        if not self._fs.rename(old, new):
+            raise OSError(f"could not rename {self / name} to {new_name}")
+
+    def discard(self, name: str) -> None:
+        """Remove a draft that the caller has just written and turned out not to need."""
+        self._fs.delete(self._hadoop_path(self / name), True)

@@ -4,6 +4,8 @@ They work on the binary column ``payload``. Positions count from 1. Reading neve
 or garbled message: a position becomes null or passes the end, and `fits` is then not true.
 """
 
+from collections.abc import Callable
+
 PAST_END = "octet_length(payload) + 2"
 # PostgreSQL counts time from 2000-01-01; this is that instant in microseconds since 1970.
 EPOCH_MICROS = 946_684_800_000_000
@@ -34,39 +36,41 @@ def after_string(position: str) -> str:
     return f"(nullif(locate(chr(0), decode(payload, 'ISO-8859-1'), {position}), 0) + 1)"
 
 
-def after_cell(position: str) -> str:
+def _after_cell(position: str) -> str:
     """The position after a tuple's cell: 'n' null, 'u' unchanged, or 't', a length and text."""
-    after_text = f"int(least({position} + 5 + {uint_at(f'{position} + 1', 4)}, {PAST_END}))"
-    marker = char_at(position)
-    return f"""CASE WHEN {marker} = 't' THEN {after_text}
+    marker, length = char_at(position), uint_at(f"{position} + 1", 4)
+    return f"""CASE WHEN {marker} = 't' THEN {position} + 5 + {length}
                     WHEN {marker} IN ('n', 'u') THEN {position} + 1 END"""
 
 
-def after_column(position: str) -> str:
+def _after_column(position: str) -> str:
     """The position after a column's definition: key flag, name, type id and modifier."""
-    return f"{after_string(f'{position} + 1')} + 8"
+    return after_string(f"{position} + 1") + " + 8"
 
 
-def item_bounds(position: str, after_item: str) -> str:
-    """For a two-byte count followed by that many items: where each starts, and where the last ends.
+def _item_bounds(position: str, after_item: Callable[[str], str]) -> str:
+    """For a two-byte count and that many items: where each starts, and where the last ends.
 
-    ``after_item`` gives the end of the item that starts at ``element_at(seen, -1)``.
+    An item that is cut off or garbled ends the list with a position past the end.
     """
+    last = "element_at(seen, -1)"
     return f"""aggregate(
         array_repeat(0, int({uint_at(position, 2)})),
         array({position} + 2),
-        (seen, unused) -> IF(element_at(seen, -1) IS NULL, seen, concat(seen, array({after_item})))
+        (seen, unused) -> IF(
+            {last} < {PAST_END}, concat(seen, array(int(least({after_item(last)}, {PAST_END})))), seen
+        )
     )"""
 
 
 def cell_bounds(position: str) -> str:
-    """`item_bounds` of the tuple at ``position``."""
-    return item_bounds(position, after_cell("element_at(seen, -1)"))
+    """The bounds of the cells of the tuple at ``position``."""
+    return _item_bounds(position, _after_cell)
 
 
 def column_bounds(position: str) -> str:
-    """`item_bounds` of the list of column definitions at ``position``."""
-    return item_bounds(position, after_column("element_at(seen, -1)"))
+    """The bounds of the column definitions listed at ``position``."""
+    return _item_bounds(position, _after_column)
 
 
 def fits(bounds: str) -> str:

@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from graphlib import TopologicalSorter
+from pathlib import Path
 from string import Formatter
 from typing import Any
 
@@ -29,6 +30,17 @@ class Definition:
         return {name for _, name, _, _ in Formatter().parse(self.sql) if name}
 
 
+def read_definitions(folder: Path) -> list[Definition]:
+    """One definition per ``NAME.sql`` file in ``folder``; ``NAME.temp.sql`` is a temporary one."""
+    files = sorted(folder.glob("*.sql"))
+    if not files:
+        raise FileNotFoundError(f"no .sql files in {folder}")
+    return [
+        Definition(file.name.partition(".")[0], file.read_text(), ".temp" in file.suffixes)
+        for file in files
+    ]
+
+
 def publish_definitions(
     source: Source,
     target: TableSet,

@@ -70,7 +70,8 @@ def refresh_team_holds(
             "team_hold_err": holds.hold_errors(latest, open_totals, "team_id"),
         }
     )
-    folder = target.folder / f"_reports/run_{target.version}_team_{report_team}"
+    run_no = target.revision("daily_team_order_holds")
+    folder = target.folder / f"_reports/run_{run_no}_team_{report_team}"
     reported = {"hold_history": history, "open_orders": target.read("daily_team_order_holds")}
     return {
         name: write_report(team_report(daily, report_team), f"{folder}/{name}")

@@ -92,8 +92,14 @@ def close_through(target: TableSet, as_of: date) -> None:
         publish_shop_days(target, target.read(DAILY_SHOP_ACCOUNT).limit(0), as_of)
 
 
-def replay_archive(archive: JournalArchive, target: TableSet, as_of: date) -> dict[str, int]:
-    """Rebuild every ledger table and the cursors from the archive alone; return row counts."""
+def replay_archive(
+    archive: JournalArchive, target: TableSet, as_of: date | None = None
+) -> dict[str, int]:
+    """Rebuild every ledger table and the cursors from the archive alone; return row counts.
+
+    Closing balances run through ``as_of``, by default today.
+    """
+    as_of = as_of or archive.rules.today()
     metrics, seen = materialize_measured(
         all_metrics(postings(archive.entries.read(), archive.rules), archive.rules),
         last=F.max("last_entry_id"),

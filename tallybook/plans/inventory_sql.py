@@ -104,3 +104,5 @@ SELECT id AS log_id, lot_id,
             WHEN action <> 'INSERT' AND expected_count <> old_count THEN 'count_jump' END AS problem,
        previous_log_id, expected_count, old_count AS found_count
 FROM chained WHERE problem IS NOT NULL"""
+
+INVENTORY_LOG_ARCHIVE = "SELECT *, max(id) OVER () AS cursor_id FROM inventory_log"

@@ -1,7 +1,8 @@
 """The business rules that decide which orders and journal entries count, and as what."""
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from zoneinfo import ZoneInfo
 
 # Account keys that individual metrics single out.
 SELLING_RECEIVABLE = "selling_receivable"
@@ -62,6 +63,10 @@ class LedgerRules:
     selling_accounts: tuple[str, ...] = (SELLING_RECEIVABLE, SALES_REVENUE)
     zone: str = "UTC"
 
+    def today(self) -> date:
+        """The current day in the books' time zone."""
+        return datetime.now(ZoneInfo(self.zone)).date()
+
 
 ORDER_RULES = OrderRules()
 LEDGER_RULES = LedgerRules()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallybook.sinks.files import Folder
 
+_ALL_SEGMENTS = "segment_*"
 _SEGMENT_NAME = re.compile(r"segment_(-?\d+)_(-?\d+)_(\d+)_\w+")
 
 
@@ -56,12 +57,13 @@ class Archive:
 
     def read(self) -> DataFrame:
         """Every row stored so far."""
-        return self._read(self.segments())
+        reader = self.spark.read.format(self._format).schema(self._schema)
+        return reader.load([self.folder / _ALL_SEGMENTS] if self.segments() else [])
 
     def stream(self) -> DataFrame:
         """The rows stored so far and then those appended later, as a stream."""
         reader = self.spark.readStream.format(self._format).schema(self._schema)
-        return reader.load(self.folder / "segment_*")
+        return reader.load(self.folder / _ALL_SEGMENTS)
 
     def append(
         self, rows: DataFrame, before_publishing: Callable[[DataFrame], object] | None = None

@@ -1,0 +1,67 @@
+"""Numbered commit files that say which folders make up each table, and where each cursor stands."""
+
+import json
+from typing import Any
+
+from tallybook.sinks.files import Folder
+
+
+class ConcurrentChange(RuntimeError):
+    """Another writer changed a table or cursor after this one had read it."""
+
+
+class CommitLog:
+    """The latest commit that this handle has seen. Commits are numbered from 1 without gaps.
+
+    Attributes:
+        version: its number; 0 before the first commit.
+        content: its ``tables`` and its ``cursors``, each by name.
+    """
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+        self.version = 0
+        self.content: dict[str, dict[str, Any]] = {"tables": {}, "cursors": {}}
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Move to the latest commit."""
+        self.version, self.content = self._latest()
+
+    def append(self, changes: dict[str, dict[str, Any]]) -> None:
+        """Commit new values for some tables and cursors, on top of whatever others committed.
+
+        Raises:
+            ConcurrentChange: if someone else has changed one of the same tables or cursors.
+        """
+        while True:
+            version, content = self._latest()
+            for part, values in changes.items():
+                for name in values:
+                    if content[part].get(name) != self.content[part].get(name):
+                        raise ConcurrentChange(f"'{name}' was changed by another job")
+            merged = {part: values | changes[part] for part, values in content.items()}
+            if merged == content:
+                return
+            try:
+                self._folder.create_text(_file_name(version + 1), json.dumps(merged))
+            except FileExistsError:
+                continue
+            self.version, self.content = version + 1, merged
+            return
+
+    def _latest(self) -> tuple[int, dict[str, dict[str, Any]]]:
+        """Find the last commit by bisection; a stream commits too often for a listing."""
+        version, step = self.version, 1
+        while self._folder.exists(_file_name(version + step)):
+            version, step = version + step, step * 2
+        while step := step // 2:
+            if self._folder.exists(_file_name(version + step)):
+                version += step
+        if version == self.version:
+            return version, self.content
+        return version, json.loads(self._folder.read_text(_file_name(version)))
+
+
+def _file_name(version: int) -> str:
+    return f"{version:010d}.json"

@@ -1,69 +1,104 @@
-"""Results written to a database over JDBC, for the dashboards that read from there."""
+"""Published tables mirrored into a database over JDBC, for the dashboards that read from there."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
+from tallybook.operators.keyed import DELETED
 from tallybook.session import materialize_measured
-from tallybook.sinks.tables import checked_target
+from tallybook.sinks.tables import TableSet, checked_target
 from tallybook.sources.database import Database, quoted
 
 STAGING_ATTEMPTS = 3
+# The table that records which revision of each published table the database holds.
+REVISIONS = "mirrored_revisions"
+# A digest of a keyed table's key. Unlike the key it is never null, so it can be matched with "=".
+ROW_KEY = "row_key"
 
+_COMPARED_TEXT = {ROW_KEY: "VARCHAR(32)", "mirrored_table": "VARCHAR(128)"}
 
-class DatabaseTarget:
-    """Tables in one schema of a database, created when first written.
 
-    Rows are loaded in parallel into staging tables. A single transaction then moves them into
-    place, so readers see all of a publication or none of it.
-    """
+class DatabaseTarget:
+    """One schema of a database. Its tables are created when they are first mirrored."""
 
     def __init__(self, database: Database, schema: str, connections: int = 8):
         self._database = database
         self._schema = checked_target(schema)
         self._connections = connections
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> None:
-        """Give each table exactly these rows."""
-        self._publish(tables, key=None)
-
-    def upsert(self, tables: Mapping[str, DataFrame], key: str = "id") -> None:
-        """Insert or replace rows by a key that is unique and never null; leave the others alone."""
-        self._publish(tables, key)
+    def mirror(self, published: TableSet, names: Sequence[str] | None = None) -> None:
+        """Bring the database up to date with the named tables, by default all that are flat.
 
-    def _publish(self, tables: Mapping[str, DataFrame], key: str | None) -> None:
-        staged: dict[str, str] = {}
-        try:
-            for name, rows in tables.items():
-                self._append(rows.limit(0), quoted(self._schema, name))
-                staged[name] = self._stage(rows)
+        Only what changed since the last call is sent. It is loaded in parallel into staging
+        tables, and one transaction moves it into place, so readers see all of it or none.
+        """
+        revisions = quoted(self._schema, REVISIONS)
+        layout = published.spark.range(0).selectExpr("'' AS mirrored_table", "id AS revision")
+        self._append(layout, revisions)
+        if names is None:
+            names = [name for name in published.names() if _is_flat(published.read(name))]
+        statements = []
+        with ExitStack() as stages:
+            for name in names:
+                of_table = f"FROM {revisions} WHERE {quoted('mirrored_table')} = '{name}'"
+                held = int(self._run(f"SELECT {quoted('revision')} {of_table}") or 0)
+                if held != published.revision(name):
+                    statements += [
+                        *self._prepare(published, name, held, stages),
+                        f"DELETE {of_table}",
+                        f"INSERT INTO {revisions} VALUES ('{name}', {published.revision(name)})",
+                    ]
             with self._database.transaction() as run:
-                for name, stage in staged.items():
-                    table = quoted(self._schema, name)
-                    columns = ", ".join(map(quoted, tables[name].columns))
-                    outdated = f"{quoted(key)} IN (SELECT {quoted(key)} FROM {stage})" if key else "1 = 1"
-                    run(f"DELETE FROM {table} WHERE {outdated}")
-                    run(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {stage}")
-        finally:
-            for stage in staged.values():
-                self._run(f"DROP TABLE {stage}")
+                for statement in statements:
+                    run(statement)
+
+    def _prepare(self, published: TableSet, name: str, held: int, stages: ExitStack) -> list[str]:
+        """Stage what the database lacks of one table, and return the statements that apply it."""
+        changes = published.changes_since(name, held) if held < published.revision(name) else None
+        rows = published.read(name).withColumn(DELETED, F.lit(False)) if changes is None else changes
+        if keys := published.keys(name):
+            rows = rows.withColumn(ROW_KEY, F.md5(F.to_json(F.struct(*keys))))
+        table, stored = quoted(self._schema, name), rows.drop(DELETED)
+        self._append(stored.limit(0), table)
+        stage = stages.enter_context(self._staged(rows))
 
-    def _stage(self, rows: DataFrame) -> str:
-        """Load a new staging table. A task retried after it committed loads its rows twice."""
+        key, columns = quoted(ROW_KEY), ", ".join(map(quoted, stored.columns))
+        outdated = "" if changes is None else f"WHERE {key} IN (SELECT {key} FROM {stage})"
+        current = f"SELECT {columns} FROM {stage} WHERE NOT {quoted(DELETED)}"
+        return [f"DELETE FROM {table} {outdated}", f"INSERT INTO {table} ({columns}) {current}"]
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """A table that holds exactly ``rows`` for the length of a ``with`` block.
+
+        A task that is retried after it committed loads its rows twice, hence the count.
+        """
         rows, measured = materialize_measured(rows, count=F.count("*"))
         for _ in range(STAGING_ATTEMPTS):
             stage = quoted(self._schema, f"stage_{uuid.uuid4().hex}")
-            self._append(rows.coalesce(self._connections), stage)
-            if int(self._run(f"SELECT count(*) FROM {stage}")) == measured["count"]:
-                return stage
-            self._run(f"DROP TABLE {stage}")
+            self._append(rows.limit(0), stage)
+            try:
+                self._append(rows.coalesce(self._connections), stage)
+                if int(self._run(f"SELECT count(*) FROM {stage}")) == measured["count"]:
+                    yield stage
+                    return
+            finally:
+                self._run(f"DROP TABLE {stage}")
         raise RuntimeError(f"could not stage exactly {measured['count']} rows")
 
     def _append(self, rows: DataFrame, table: str) -> None:
-        rows.write.jdbc(self._database.url, table, "append", dict(self._database.properties))
+        types = [f"{name} {kind}" for name, kind in _COMPARED_TEXT.items() if name in rows.columns]
+        options = {"createTableColumnTypes": ", ".join(types)} if types else {}
+        rows.write.jdbc(self._database.url, table, "append", {**self._database.properties, **options})
 
     def _run(self, sql: str) -> str | None:
         with self._database.transaction() as run:
             return run(sql)
+
+
+def _is_flat(rows: DataFrame) -> bool:
+    return all(isinstance(field.dataType, AtomicType) for field in rows.schema)

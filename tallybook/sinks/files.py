@@ -10,7 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -18,8 +19,17 @@ class Folder:
 
     def names(self) -> list[str]:
         """The folder's direct children; none if it doesn't exist."""
-        found = self._fs.globStatus(self._hadoop_path(self / "*")) or []
-        return [status.getPath().getName() for status in found]
+        if not self.exists("."):
+            return []
+        children = self._fs.listStatus(self._hadoop_path(self.path))
+        # Joined inside the JVM, since fetching a long listing entry by entry is slow.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(children)
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
+
+    def exists(self, name: str) -> bool:
+        """Whether there is such a child."""
+        return self._fs.exists(self._hadoop_path(self / name))
 
     @staticmethod
     def draft_name() -> str:
@@ -47,10 +57,9 @@ class Folder:
     def rename(self, name: str, new_name: str) -> None:
         """Give a child a name that is still free."""
         old, new = self._hadoop_path(self / name), self._hadoop_path(self / new_name)
-        if self._fs.exists(new):
-            raise FileExistsError(self / new_name)
-        if not self._fs.rename(old, new):
-            raise OSError(f"could not rename {self / name} to {new_name}")
+        if self.exists(new_name) or not self._fs.rename(old, new):
+            failure = FileExistsError if self.exists(new_name) else OSError
+            raise failure(f"could not rename {self / name} to {new_name}")
 
     def discard(self, name: str) -> None:
         """Remove a draft that the caller has just written and turned out not to need."""

@@ -8,14 +8,13 @@ An upsert writes only the changed rows, as a layer that overrides the earlier on
 are folded together from time to time so that reading stays cheap.
 """
 
-import json
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
-from typing import Any, NamedTuple
+from typing import Any, TypedDict
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,6 +24,7 @@ from pyspark.sql.types import StructType
 from tallybook.operators.joins import filter_by_keys
 from tallybook.operators.keyed import DELETED, latest_per_key
 from tallybook.session import materialize_measured
+from tallybook.sinks.commit_log import CommitLog
 from tallybook.sinks.files import Folder
 from tallybook.sources.schemas import SOURCE_SCHEMA
 
@@ -34,7 +34,7 @@ REWRITE_SHARE = 0.25
 MAX_BROADCAST_BYTES = 32 * 2**20
 CONCURRENT_WRITES = 8
 
-_VERSION = "_version"
+_REVISION = "_revision"
 _NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
 
 
@@ -51,58 +51,73 @@ class KeyedTable:
         return [name for name in StructType.fromDDL(self.schema).names if name not in self.keys]
 
 
-class _Layer(NamedTuple):
+class _Layer(TypedDict):
     folder: str
+    revision: int
     row_count: int
 
 
-class _Stored(NamedTuple):
+class _Stored(TypedDict):
     """A table as a commit lists it: whole rows in the first layer and changes in the others."""
 
     schema: str
-    keys: tuple[str, ...]
+    keys: list[str]
     layers: list[_Layer]
 
 
 class TableSet:
     """The tables of one schema in a warehouse folder, as of the last commit seen by this handle.
 
-    A commit fails if another writer has committed since, so two jobs can't undo each other.
+    Several jobs can share a schema. A commit fails only if another job has meanwhile written one
+    of the same tables or cursors.
     """
 
     def __init__(self, spark: SparkSession, warehouse: str, schema: str):
         self.spark = spark
         self.folder = Folder(spark, f"{warehouse}/{checked_target(schema)}")
-        self._commits = Folder(spark, self.folder / "_commits")
-        self.refresh()
+        self._log = CommitLog(Folder(spark, self.folder / "_commits"))
+
+    @property
+    def cursors(self) -> Mapping[str, Any]:
+        """The values that were committed along with the tables."""
+        return self._log.content["cursors"]
+
+    @property
+    def _tables(self) -> Mapping[str, _Stored]:
+        return self._log.content["tables"]
 
     def refresh(self) -> None:
-        """Move to the latest commit."""
-        numbers = [name.removesuffix(".json") for name in self._commits.names()]
-        self.version = max((int(number) for number in numbers if number.isdigit()), default=0)
-        commit = {"tables": {}, "cursors": {}}
-        if self.version:
-            commit = json.loads(self._commits.read_text(_commit_name(self.version)))
-        self.cursors: dict[str, Any] = commit["cursors"]
-        self._tables = {
-            name: _Stored(schema, tuple(keys), [_Layer(*layer) for layer in layers])
-            for name, (schema, keys, layers) in commit["tables"].items()
-        }
+        """See what other handles have committed."""
+        self._log.refresh()
 
     def names(self) -> list[str]:
         """The published tables."""
         return sorted(self._tables)
 
+    def keys(self, name: str) -> list[str]:
+        """A table's key columns; none if it is only ever replaced wholly."""
+        return self._stored(name)["keys"]
+
+    def revision(self, name: str) -> int:
+        """How many commits have changed a table."""
+        return self._tables[name]["layers"][-1]["revision"] if name in self._tables else 0
+
     def read(self, table: KeyedTable | str) -> DataFrame:
         """A table's current rows. A declared table that was never written is empty."""
         if isinstance(table, str):
-            if table not in self._tables:
-                raise LookupError(f"no table '{table}' in {self.folder.path}")
-            return self._current_rows(self._tables[table])
+            return self._current_rows(self._stored(table))
         if table.name in self._tables:
             return self.read(table.name)
         return self._scan(table.schema, []).limit(0)
 
+    def changes_since(self, name: str, revision: int) -> DataFrame | None:
+        """The upserts that bring a copy at ``revision`` up to date; None if it needs all rows."""
+        stored = self._stored(name)
+        if revision < stored["layers"][0]["revision"] or not stored["keys"]:
+            return None
+        newer = self._changes(stored).where(F.col(_REVISION) > revision)
+        return latest_per_key(newer, stored["keys"], _REVISION).drop(_REVISION)
+
     def matching(self, table: KeyedTable, probe: DataFrame) -> DataFrame:
         """The rows of ``table`` that agree with some row of ``probe`` on all of its columns.
 
@@ -128,7 +143,7 @@ class TableSet:
         self,
         replace: Mapping[KeyedTable | str, DataFrame] | None = None,
         upsert: Mapping[KeyedTable, DataFrame] | None = None,
-        cursors: Mapping[str, Any] | None = None,
+        cursors: Mapping[str, int | str | None] | None = None,
     ) -> dict[str, int]:
         """Write tables and cursors, publish them at once, and return the rows written per table.
 
@@ -136,7 +151,7 @@ class TableSet:
             replace: tables to replace wholly.
             upsert: rows to insert or replace by key, at most one per key. Where the optional
                 ``DELETED`` column is true, the key is removed instead.
-            cursors: JSON values to keep with the tables, such as how far a source was read.
+            cursors: values to keep with the tables, such as how far a source was read.
         """
         writes = {}
         for table, rows in (replace or {}).items():
@@ -148,33 +163,56 @@ class TableSet:
             earlier = self._tables.get(table.name)
             writes[table.name] = partial(self._write_keyed, table, rows, earlier)
         written = self._run_together(writes)
-        tables = self._tables | {name: stored for name, (stored, _) in written.items()}
-        cursors = self.cursors | dict(cursors or {})
-        if (tables, cursors) != (self._tables, self.cursors):
-            commit = json.dumps({"tables": tables, "cursors": cursors})
-            self._commits.create_text(_commit_name(self.version + 1), commit)
-            self._tables, self.cursors, self.version = tables, cursors, self.version + 1
+        tables = {name: stored for name, (stored, _) in written.items()}
+        self._log.append({"tables": tables, "cursors": dict(cursors or {})})
         return {name: row_count for name, (_, row_count) in written.items()}
 
     def superseded_folders(self) -> list[str]:
-        """Folders of earlier commits that no table uses, for a retention policy to expire."""
-        in_use = {layer.folder for stored in self._tables.values() for layer in stored.layers}
+        """Folders that no table uses any more, for a retention policy to expire."""
+        in_use = {layer["folder"] for stored in self._tables.values() for layer in stored["layers"]}
         return sorted(
             self.folder / f"{table}/{name}"
             for table in self._tables
             for name in Folder(self.spark, self.folder / table).names()
-            if f"{table}/{name}" not in in_use and name < f"{self.version + 1:010d}"
+            if f"{table}/{name}" not in in_use and name < f"{self.revision(table) + 1:010d}"
         )
 
+    def _stored(self, name: str) -> _Stored:
+        if name not in self._tables:
+            raise LookupError(f"no table '{name}' in {self.folder.path}")
+        return self._tables[name]
+
+    def _scan(self, schema: str, layers: Sequence[_Layer]) -> DataFrame:
+        folders = [self.folder / layer["folder"] for layer in layers]
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _changes(self, stored: _Stored) -> DataFrame:
+        schema = f"{stored['schema']}, {DELETED} BOOLEAN, {_REVISION} BIGINT"
+        return self._scan(schema, stored["layers"][1:])
+
+    def _current_rows(self, stored: _Stored) -> DataFrame:
+        first, *later = stored["layers"]
+        rows = self._scan(stored["schema"], [first])
+        if not later:
+            return rows
+        changes = self._changes(stored)
+        untouched = filter_by_keys(rows, changes, stored["keys"], "left_anti")
+        if len(later) > 1:
+            changes = latest_per_key(changes, stored["keys"], _REVISION)
+        return untouched.unionByName(_live(changes))
+
     def _run_together(self, writes: Mapping[str, Callable[[], Any]]) -> dict[str, Any]:
-        in_this_job_group = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-            running = {name: pool.submit(in_this_job_group(write)) for name, write in writes.items()}
+            running = {
+                name: pool.submit(inheritable_thread_target(self.spark)(write))
+                for name, write in writes.items()
+            }
             return {name: write.result() for name, write in running.items()}
 
     def _write_whole(self, name: str, rows: DataFrame) -> tuple[_Stored, int]:
-        layer = self._write_layer(name, rows)
-        return _Stored(rows.schema.toNullable().toDDL(), (), [layer]), layer.row_count
+        layer = self._write_layer(name, rows, keys=[])
+        stored = _Stored(schema=rows.schema.toNullable().toDDL(), keys=[], layers=[layer])
+        return stored, layer["row_count"]
 
     def _write_keyed(
         self, table: KeyedTable, rows: DataFrame, earlier: _Stored | None
@@ -183,49 +221,31 @@ class TableSet:
         changes = rows.selectExpr(
             *(f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in declared),
             DELETED if DELETED in rows.columns else f"false AS {DELETED}",
-            f"{self.version + 1}L AS {_VERSION}",
+            f"{self.revision(table.name) + 1}L AS {_REVISION}",
         )
         layer = self._write_layer(table.name, changes if earlier else _live(changes), table.keys)
-        if earlier and not layer.row_count:
-            self.folder.discard(layer.folder)
+        if earlier and not layer["row_count"]:
+            self.folder.discard(layer["folder"])
             return earlier, 0
-        stored = _Stored(table.schema, table.keys, [*(earlier.layers if earlier else []), layer])
-        if len(stored.layers) - 1 > MAX_CHANGE_LAYERS:
-            stored = self._compact(table.name, stored)
-        return stored, layer.row_count
-
-    def _compact(self, name: str, stored: _Stored) -> _Stored:
-        first, *later = stored.layers
-        if sum(layer.row_count for layer in later) >= REWRITE_SHARE * first.row_count:
-            layers = [self._write_layer(name, self._current_rows(stored), stored.keys)]
-        else:
-            changes = latest_per_key(self._changes(stored), stored.keys, _VERSION)
-            layers = [first, self._write_layer(name, changes, stored.keys)]
-        return stored._replace(layers=layers)
-
-    def _write_layer(self, name: str, rows: DataFrame, keys: tuple[str, ...] = ()) -> _Layer:
-        folder = f"{_checked_name(name)}/{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        ordered, seen = rows.sortWithinPartitions(*keys) if keys else rows, Observation()
+        layers = [*earlier["layers"], layer] if earlier else [layer]
+        stored = _Stored(schema=declared.toDDL(), keys=list(table.keys), layers=layers)
+        if len(layers) - 1 > MAX_CHANGE_LAYERS:
+            stored["layers"] = self._compact(table.name, stored)
+        return stored, layer["row_count"]
+
+    def _compact(self, name: str, stored: _Stored) -> list[_Layer]:
+        first, *later = stored["layers"]
+        if sum(layer["row_count"] for layer in later) >= REWRITE_SHARE * first["row_count"]:
+            return [self._write_layer(name, self._current_rows(stored), stored["keys"])]
+        changes = latest_per_key(self._changes(stored), stored["keys"], _REVISION)
+        return [first, self._write_layer(name, changes, stored["keys"])]
+
+    def _write_layer(self, name: str, rows: DataFrame, keys: Sequence[str]) -> _Layer:
+        revision, seen = self.revision(name) + 1, Observation()
+        folder = f"{_checked_name(name)}/{revision:010d}-{uuid.uuid4().hex[:8]}"
+        ordered = rows.sortWithinPartitions(*keys) if keys else rows
         ordered.observe(seen, F.count("*").alias("rows")).write.parquet(self.folder / folder)
-        return _Layer(folder, seen.get["rows"])
-
-    def _scan(self, schema: str, layers: list[_Layer]) -> DataFrame:
-        folders = [self.folder / layer.folder for layer in layers]
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _changes(self, stored: _Stored) -> DataFrame:
-        schema = f"{stored.schema}, {DELETED} BOOLEAN, {_VERSION} BIGINT"
-        return self._scan(schema, stored.layers[1:])
-
-    def _current_rows(self, stored: _Stored) -> DataFrame:
-        rows = self._scan(stored.schema, stored.layers[:1])
-        if len(stored.layers) == 1:
-            return rows
-        changes = self._changes(stored)
-        untouched = filter_by_keys(rows, changes, stored.keys, "left_anti")
-        if len(stored.layers) > 2:
-            changes = latest_per_key(changes, stored.keys, _VERSION)
-        return untouched.unionByName(_live(changes))
+        return _Layer(folder=folder, revision=revision, row_count=seen.get["rows"])
 
 
 def checked_target(schema: str) -> str:
@@ -236,11 +256,7 @@ def checked_target(schema: str) -> str:
 
 
 def _live(changes: DataFrame) -> DataFrame:
-    return changes.where(f"NOT {DELETED}").drop(DELETED, _VERSION)
-
-
-def _commit_name(version: int) -> str:
-    return f"{version:010d}.json"
+    return changes.where(f"NOT {DELETED}").drop(DELETED, _REVISION)
 
 
 def _checked_name(name: str) -> str:

@@ -11,9 +11,9 @@ from tallybook.session import materialize, new_work_folder
 from tallybook.sinks.archive import Archive
 from tallybook.sinks.files import Folder
 from tallybook.sinks.tables import KeyedTable, TableSet
-from tallybook.sources.folder import FolderSource
+from tallybook.sources.folder import FolderSource, Source
 from tallybook.sources.schemas import SCHEMAS
-from tallybook.streaming.runner import EVERY_MINUTE, start
+from tallybook.streaming.runner import EVERY_MINUTE, poll, start
 
 LOTS = KeyedTable(
     "stock_lots",
@@ -34,17 +34,23 @@ def inventory_archive(spark: SparkSession, path: str) -> Archive:
 
 
 def follow_inventory_log(
-    source: FolderSource, archive: Archive, through: int | None = None, every: str = EVERY_MINUTE
+    source: Source, archive: Archive, through: int | None = None, every: str = EVERY_MINUTE
 ) -> StreamingQuery:
     """Archive the audit rows above the archive's cursor, up to id ``through`` if given.
 
-    The archive is the only thing that a restart needs, so each start takes a new checkpoint. The
-    cursor is pushed into the scan, which skips the files that were archived before. The log's
-    files must land in id order.
+    A database is polled. A folder is streamed, and its files must land in id order. The archive
+    is all that a restart needs, so each start takes a new checkpoint; the cursor is pushed into
+    the scan, which skips the files that were archived before.
     """
-    new_rows = id_range(source.stream("inventory_log"), archive.cursor(), through)
-    home = Folder(source.spark, new_work_folder(source.spark, "inventory-log"))
-    return start("inventory_log", new_rows, archive.append, home, every)
+
+    def unarchived(log: DataFrame) -> DataFrame:
+        return id_range(log, archive.cursor(), through)
+
+    name, spark = "inventory_log", archive.spark
+    if not isinstance(source, FolderSource):
+        return poll(name, spark, lambda: archive.append(unarchived(source.table(name))), every)
+    home = Folder(spark, new_work_folder(spark, name))
+    return start(name, unarchived(source.stream(name)), archive.append, home, every)
 
 
 def follow_stock(source: FolderSource, target: TableSet, every: str = EVERY_MINUTE) -> StreamingQuery:

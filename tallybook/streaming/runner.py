@@ -6,10 +6,10 @@ the same rows again. That, with the checkpoint, is what makes a restart lose and
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallybook.session import session_settings
+from tallybook.session import new_work_folder, session_settings
 from tallybook.sinks.files import Folder
 
 # The ``every`` of a stream is the time between its batches, or this to stop once caught up.
@@ -45,3 +45,13 @@ def start(
     settings = {key: spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
     with session_settings(spark, settings):
         return writer.start(checkpointLocation=home / f"_checkpoints/{name}")
+
+
+def poll(name: str, spark: SparkSession, action: Callable[[], object], every: str) -> StreamingQuery:
+    """Run ``action``, which keeps its own cursor, at the pace of a stream.
+
+    Spark can't stream from JDBC. A stream of ticks lets a database be followed, monitored and
+    stopped like any other source.
+    """
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(name, ticks, lambda _: action(), Folder(spark, new_work_folder(spark, name)), every)

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tallybook.session import build_session
 from tallybook.sinks.tables import TableSet
+from tests.books import Books
 from tests.support import Landing
 
 
@@ -43,6 +44,12 @@ def landing(spark: SparkSession, tmp_path: Path) -> Landing:
     return Landing(spark, tmp_path / "source")
 
 
+@pytest.fixture
+def books(landing: Landing) -> Books:
+    """Three teams' accounts in ``landing``, without entries."""
+    return Books(landing)
+
+
 @pytest.fixture
 def target(spark: SparkSession, tmp_path: Path) -> TableSet:
     """An empty schema to publish to."""

@@ -2,20 +2,25 @@
 
 import math
 import os
+import random
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
-from typing import Any
+from typing import Any, Literal
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallybook.sinks.commit_log import CommitLog
 from tallybook.sinks.tables import TableSet
 from tallybook.sources.folder import FolderSource
 from tallybook.sources.schemas import SCHEMAS
@@ -68,9 +73,11 @@ class Landing:
     def add(self, name: str, rows: pa.Table | Iterable[Sequence[Any]]) -> None:
         """Land one more file. Streams take files in the order in which they were added."""
         self._files += 1
-        file = f"{self.path}/{name}.parquet/part-{self._files:04d}.parquet"
-        pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(SCHEMAS[name], rows), file)
-        os.utime(file, (1_800_000_000 + self._files,) * 2)
+        folder = Path(self.path, f"{name}.parquet")
+        table = rows if isinstance(rows, pa.Table) else arrow_table(SCHEMAS[name], rows)
+        pq.write_table(table, folder / "_landing")
+        os.utime(folder / "_landing", (1_800_000_000 + self._files,) * 2)
+        (folder / "_landing").rename(folder / f"part-{self._files:04d}.parquet")
 
     def copy(self, data_dir: Path, *names: str) -> None:
         """Land whole sample tables."""
@@ -83,12 +90,30 @@ def sample(data_dir: Path | str, name: str) -> pa.Table:
     return pq.read_table(f"{data_dir}/{name}.parquet")
 
 
-def pieces(table: pa.Table, count: int) -> list[pa.Table]:
-    """``table`` cut into consecutive pieces of about equal size."""
+def pieces(table: pa.Table, count: int, shuffled: bool = False) -> list[pa.Table]:
+    """``table`` cut into pieces of about equal size, in its own row order or a shuffled one."""
+    if shuffled:
+        table = table.take(random.Random(count).sample(range(table.num_rows), table.num_rows))
     size = math.ceil(table.num_rows / count)
     return [table.slice(i * size, size) for i in range(count)]
 
 
+@contextmanager
+def crash_at_commit(when: Literal["before", "after"]) -> Iterator[None]:
+    """Expect a stream to die just before or just after it publishes a batch's tables."""
+    append = CommitLog.append
+
+    def crash(log: CommitLog, changes: dict) -> None:
+        if when == "after":
+            append(log, changes)
+        raise InterruptedError("simulated crash")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(CommitLog, "append", crash)
+        with pytest.raises(StreamingQueryException, match="simulated crash"):
+            yield
+
+
 def reopened(target: TableSet) -> TableSet:
     """A new handle on the same tables, as a restarted job would open."""
     warehouse, _, schema = target.folder.path.rpartition("/")

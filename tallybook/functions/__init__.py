@@ -1 +1 @@
-"""Column expressions shared by the operators. All of them run inside the JVM."""
+"""Column expressions shared by the operators."""

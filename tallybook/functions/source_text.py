@@ -53,9 +53,8 @@ def json_value(text: Column, type_id: Column) -> Column:
     Instants become ISO 8601 text in UTC. What JSON can't express, such as NaN, stays text.
     """
     as_json = F.try_parse_json(text)
-    utc_time = F.make_dt_interval(
-        secs=F.unix_micros(parse_text(text, "timestamp")).cast("decimal(20,0)") / 1_000_000
-    ) + F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    micros = F.unix_micros(parse_text(text, "timestamp"))
+    utc_time = F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
     instant = F.concat(F.replace(utc_time.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
     typed = (
         F.when(type_id.isin(*TYPE_IDS["boolean"]), parse_text(text, "boolean").cast("variant"))

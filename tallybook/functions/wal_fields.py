@@ -1,12 +1,9 @@
 """SQL expressions that read the fields of a PostgreSQL logical replication message.
 
 They work on the binary column ``payload``. Positions count from 1. Reading never fails on a short
-or garbled message: a position becomes null or passes the end, and `fits` is then not true.
+or garbled message: a position becomes null or passes the end instead.
 """
 
-from collections.abc import Callable
-
-PAST_END = "octet_length(payload) + 2"
 # PostgreSQL counts time from 2000-01-01; this is that instant in microseconds since 1970.
 EPOCH_MICROS = 946_684_800_000_000
 
@@ -36,43 +33,16 @@ def after_string(position: str) -> str:
     return f"(nullif(locate(chr(0), decode(payload, 'ISO-8859-1'), {position}), 0) + 1)"
 
 
-def _after_cell(position: str) -> str:
-    """The position after a tuple's cell: 'n' null, 'u' unchanged, or 't', a length and text."""
-    marker, length = char_at(position), uint_at(f"{position} + 1", 4)
-    return f"""CASE WHEN {marker} = 't' THEN {position} + 5 + {length}
-                    WHEN {marker} IN ('n', 'u') THEN {position} + 1 END"""
-
-
-def _after_column(position: str) -> str:
-    """The position after a column's definition: key flag, name, type id and modifier."""
-    return after_string(f"{position} + 1") + " + 8"
-
-
-def _item_bounds(position: str, after_item: Callable[[str], str]) -> str:
-    """For a two-byte count and that many items: where each starts, and where the last ends.
+def column_bounds(position: str) -> str:
+    """Where each column definition listed at ``position`` starts, and where the last one ends.
 
-    An item that is cut off or garbled ends the list with a position past the end.
+    A column is a key flag, a name, a type id and a modifier. One that is cut off ends the list
+    with a position past the end of the message.
     """
-    last = "element_at(seen, -1)"
+    last, past_end = "element_at(seen, -1)", "octet_length(payload) + 2"
+    after_column = f"least({after_string(f'{last} + 1')} + 8, {past_end})"
     return f"""aggregate(
         array_repeat(0, int({uint_at(position, 2)})),
         array({position} + 2),
-        (seen, unused) -> IF(
-            {last} < {PAST_END}, concat(seen, array(int(least({after_item(last)}, {PAST_END})))), seen
-        )
+        (seen, unused) -> IF({last} < {past_end}, concat(seen, array({after_column})), seen)
     )"""
-
-
-def cell_bounds(position: str) -> str:
-    """The bounds of the cells of the tuple at ``position``."""
-    return _item_bounds(position, _after_cell)
-
-
-def column_bounds(position: str) -> str:
-    """The bounds of the column definitions listed at ``position``."""
-    return _item_bounds(position, _after_column)
-
-
-def fits(bounds: str) -> str:
-    """Whether the items with these bounds are all well formed and lie within the message."""
-    return f"coalesce(element_at({bounds}, -1) < {PAST_END}, false)"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tallybook.jobs.journal_archive import LOOKUPS
 from tallybook.operators.changes.events import RecordField, changes_for, typed_records
-from tallybook.operators.changes.wal import ReplicationLog
+from tallybook.operators.changes.wal import ReplicationLog, decode
 from tallybook.operators.ledger.audit import journal_problems
 from tallybook.operators.ledger.journal import enrich, is_shop_selling, is_sided, postings
 from tallybook.operators.ledger.metrics import daily_shop_account
@@ -37,7 +37,8 @@ def validate_journal(
 def validate_replication_log(source: Source, target: TableSet) -> DataFrame:
     """Quarantine and return the messages that can't be decoded, committed or not."""
     log = ReplicationLog(source.table("wal_messages"))
-    return quarantine(target, "wal_quarantine", log.rejected(log.decode(log.row_messages())))
+    decoded = decode(log.with_relation(log.row_messages()))
+    return quarantine(target, "wal_quarantine", log.rejected(decoded))
 
 
 def checked_shop_days(

@@ -6,24 +6,25 @@ latest earlier value" along the log, which `Ordering` finds for all slices of th
 After that every message can be decoded on its own.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.wal_fields import (
     after_string,
-    cell_bounds,
     char_at,
     column_bounds,
-    fits,
     text_between,
     time_at,
     uint_at,
 )
+from tallybook.functions.wal_tuples import split_tuples
 from tallybook.operators.joins import join_lookup
 from tallybook.operators.ordered import Ordering
 from tallybook.session import materialize_measured
 
 KNOWN_TAGS = tuple("BCRIUDSEcATYOM")
+# Begin, commit, truncate, type, origin and logical messages have no bearing on row changes.
+BOOKKEEPING_TAGS = "BCTYOM"
 ROW_TAGS = {"I": "insert", "U": "update", "D": "delete"}
 
 # Control messages, by tag and full size. A shorter one is malformed and has no effect.
@@ -34,10 +35,11 @@ IS_ABORT = "(tag = 'A' AND octet_length(payload) >= 9)"
 
 DEFINITION_TYPE = """STRUCT<
     schema_name: STRING, table_name: STRING,
-    columns: ARRAY<STRUCT<column_no: INT, column_name: STRING, type_id: BIGINT, is_key: BOOLEAN>>
+    column_names: ARRAY<STRING>, type_ids: ARRAY<BIGINT>, is_key: ARRAY<BOOLEAN>
 >"""
 
 _NO_SEGMENT = -1
+_BYTES_PER_ENDING = 32
 
 
 class ReplicationLog:
@@ -47,6 +49,7 @@ class ReplicationLog:
         messages: ``lsn`` and ``payload``, in any row order and with any repeats.
         open_segment: the xid of the segment that was open where the stretch begins, if any.
         known_definitions: the `definitions` in force there, if any.
+        ignored: the tags of messages that the caller has no use for.
 
     Attributes:
         messages: adds ``tag``, ``deliveries``, ``segment_xid`` (null outside segments), ``xid``
@@ -61,12 +64,13 @@ class ReplicationLog:
         messages: DataFrame,
         open_segment: int | None = None,
         known_definitions: DataFrame | None = None,
+        ignored: str = BOOKKEEPING_TAGS,
     ):
         self._known_definitions = known_definitions
         self.order = Ordering.measure(messages, [], ["lsn"])
-        distinct = messages.groupBy("lsn", "payload").agg(F.count("*").alias("deliveries"))
+        wanted = messages.selectExpr("*", f"{char_at(1)} AS tag").where(~F.col("tag").isin(*ignored))
         marked = self.order.running(
-            distinct.selectExpr("*", f"{char_at(1)} AS tag"),
+            wanted.groupBy("lsn", "tag", "payload").agg(F.count("*").alias("deliveries")),
             latest={
                 "segment": f"""CASE WHEN {IS_SEGMENT_START} THEN {uint_at(2, 4)}
                                     WHEN tag = 'E' THEN {_NO_SEGMENT} END""",
@@ -79,8 +83,12 @@ class ReplicationLog:
             f"nullif(coalesce(segment, {at_start}), {_NO_SEGMENT}) AS segment_xid",
         )
         stored, end = materialize_measured(
-            placed, lsn=F.max("lsn"), segment=F.max_by("segment_xid", "lsn")
+            placed,
+            lsn=F.max("lsn"),
+            segment=F.max_by("segment_xid", "lsn"),
+            endings=F.expr(f"count_if({IS_STREAM_COMMIT} OR {IS_ABORT})"),
         )
+        self._ending_count = end["endings"]
         self.last_lsn, self.open_segment = end["lsn"], end["segment"]
         self.messages = stored.selectExpr(
             "*",
@@ -95,25 +103,25 @@ class ReplicationLog:
 
     def definitions(self) -> DataFrame:
         """The well-formed relation definitions: ``relation_id``, ``lsn`` and ``definition``."""
-        column = f"""named_struct(
-            'column_no', i + 1,
-            'column_name', {text_between("start + 1", "bounds[i + 1] - 9")},
-            'type_id', {uint_at("bounds[i + 1] - 8", 4)},
-            'is_key', {uint_at("start", 1)} = 1
-        )"""
+
+        def per_column(field: str) -> str:
+            return f"transform(slice(bounds, 1, size(bounds) - 1), (start, i) -> {field})"
+
         located = (
             self.messages.where("tag = 'R'")
             .selectExpr("*", f"{after_string('body + 4')} AS table_at")
             .selectExpr("*", f"{after_string('table_at')} AS identity_at")
-            .selectExpr("*", _once(column_bounds("identity_at + 1"), "bounds"))
+            .withColumn("bounds", _once(F.expr(column_bounds("identity_at + 1"))))
         )
-        return located.where(fits("bounds")).selectExpr(
+        return located.where("element_at(bounds, -1) <= octet_length(payload) + 1").selectExpr(
             f"{uint_at('body', 4)} AS relation_id",
             "lsn",
             f"""named_struct(
                 'schema_name', {text_between("body + 4", "table_at - 1")},
                 'table_name', {text_between("table_at", "identity_at - 1")},
-                'columns', transform(slice(bounds, 1, size(bounds) - 1), (start, i) -> {column})
+                'column_names', {per_column(text_between("start + 1", "bounds[i + 1] - 9"))},
+                'type_ids', {per_column(uint_at("bounds[i + 1] - 8", 4))},
+                'is_key', {per_column(uint_at("start", 1) + " = 1")}
             ) AS definition""",
         )
 
@@ -129,13 +137,8 @@ class ReplicationLog:
             f"{uint_at(2, 4)} AS segment_xid", f"{uint_at(6, 4)} AS xid"
         )
 
-    def decode(self, row_messages: DataFrame) -> DataFrame:
-        """Decode row messages against the latest earlier definition of their relation.
-
-        Adds ``problem``, null for a usable change, and for those ``schema_name``, ``table_name``,
-        ``mod_type``, ``cells`` (the new row, or the old one of a delete) and ``old_cells`` (what
-        an update says about the old row, if anything). Unchanged columns have no cell.
-        """
+    def with_relation(self, row_messages: DataFrame) -> DataFrame:
+        """Add each row message's ``relation``: the latest earlier definition of it, if any."""
         definitions = self.definitions()
         if self._known_definitions is not None:
             definitions = definitions.unionByName(self._known_definitions)
@@ -143,31 +146,33 @@ class ReplicationLog:
             row_messages.unionByName(definitions, allowMissingColumns=True),
             latest={"relation": "definition"},
         )
-        checked = with_tuples(defined.where("tag IS NOT NULL")).selectExpr(
-            "*",
-            """CASE WHEN malformed THEN 'malformed'
-                    WHEN relation IS NULL THEN 'unknown_relation'
-                    WHEN size(bounds) - 1 != size(relation.columns) THEN 'column_count'
-               END AS problem""",
-        )
-        mod_types = " ".join(f"WHEN '{tag}' THEN '{name}'" for tag, name in ROW_TAGS.items())
-        # A key-only old tuple pads the other columns with nulls that aren't their old values.
-        old_cells = _cells("old_bounds", "lead_marker = 'O' OR relation.columns[i].is_key")
-        return checked.selectExpr(
-            *row_messages.columns,
-            "problem",
-            "relation.schema_name",
-            "relation.table_name",
-            f"CASE tag {mod_types} END AS mod_type",
-            f"IF(problem IS NULL, {_cells('bounds')}, NULL) AS cells",
-            f"""IF(problem IS NULL AND size(old_bounds) = size(bounds), {old_cells}, NULL)
-                AS old_cells""",
-        )
+        return defined.where("tag IS NOT NULL").drop("definition")
+
+    def with_outcome(
+        self, row_messages: DataFrame, earlier_aborts: DataFrame | None = None
+    ) -> DataFrame:
+        """Add each row message's ``outcome`` so far: 'committed', 'aborted' or 'open'.
+
+        A change outside a segment is only ever sent once committed, and skips the joins.
+        """
+        aborts, ending_count = self.aborts(), self._ending_count
+        if earlier_aborts is not None:
+            aborts, ending_count = aborts.union(earlier_aborts), ending_count + earlier_aborts.count()
+        endings = {
+            "segment_xid": self.stream_commits().groupBy("segment_xid").agg(F.max("lsn").alias("commit_lsn")),
+            "xid": aborts.selectExpr("xid", "true AS aborted").distinct(),
+        }
+        streamed = row_messages.where("segment_xid IS NOT NULL")
+        for key, lookup in endings.items():
+            streamed = join_lookup(streamed, lookup, [key], "lsn", "left", _BYTES_PER_ENDING * ending_count)
+        outcome = "CASE WHEN aborted THEN 'aborted' WHEN commit_lsn > lsn THEN 'committed' ELSE 'open' END"
+        plain = row_messages.where("segment_xid IS NULL").selectExpr("*", "'committed' AS outcome")
+        return plain.union(streamed.selectExpr(*row_messages.columns, outcome))
 
     def committed_changes(self) -> DataFrame:
-        """The decoded, usable changes of committed transactions."""
-        judged = with_outcome(self.row_messages(), self.stream_commits(), self.aborts())
-        return self.decode(judged.where("outcome = 'committed'")).where("problem IS NULL")
+        """The usable changes of committed transactions, as `decode` gives them."""
+        committed = self.with_outcome(self.row_messages()).where("outcome = 'committed'")
+        return decode(self.with_relation(committed)).where("problem IS NULL")
 
     def rejected(self, decoded: DataFrame) -> DataFrame:
         """Messages of unknown type and ``decoded`` ones with a problem, with their ``reason``."""
@@ -179,65 +184,34 @@ class ReplicationLog:
 
 
 def with_tuples(row_messages: DataFrame) -> DataFrame:
-    """Locate the cells of each row message.
-
-    Adds ``malformed``, the ``bounds`` of the tuple that carries the change, and the ``old_bounds``
-    of the old tuple that may precede it in an update, whose kind is ``lead_marker``.
-    """
-    after_lead = "element_at(lead_bounds, -1)"
-    located = (
-        row_messages.selectExpr(
-            "*",
-            f"{char_at('body + 4')} AS lead_marker",
-            _once(cell_bounds("body + 5"), "lead_bounds"),
-        )
-        .selectExpr("*", "lead_marker IN ('K', 'O') AS starts_old")
-        .selectExpr(
-            "*",
-            _once(
-                f"""CASE WHEN IF(tag = 'D', starts_old, lead_marker = 'N') THEN lead_bounds
-                         WHEN tag = 'U' AND starts_old AND {char_at(after_lead)} = 'N'
-                         THEN {cell_bounds(f"{after_lead} + 1")} END""",
-                "bounds",
-            ),
-        )
-    )
-    return located.selectExpr(
-        "* EXCEPT (lead_bounds, starts_old)",
-        "IF(tag = 'U' AND starts_old, lead_bounds, NULL) AS old_bounds",
-        f"NOT {fits('bounds')} AS malformed",
-    )
+    """Add the ``tuples`` of each row message, as `split_tuples` gives them."""
+    return row_messages.withColumn("tuples", _once(split_tuples(F.col("payload"), F.col("body"))))
 
 
-def with_outcome(changes: DataFrame, commits: DataFrame, aborts: DataFrame) -> DataFrame:
-    """Add each change's ``outcome`` so far: 'committed', 'aborted' or 'open'.
+def decode(defined: DataFrame) -> DataFrame:
+    """Decode row messages that have their ``relation``.
 
-    A change outside a segment is only ever sent once committed, and skips the joins.
+    Adds ``problem``, null for a usable change, and for those ``schema_name``, ``table_name``,
+    ``mod_type``, ``cells`` (the new row, or the old one of a delete) and ``old_cells`` (what an
+    update says about the old row, if anything). Unchanged columns have no cell.
     """
-    last_commits = commits.groupBy("segment_xid").agg(F.max("lsn").alias("_commit_lsn"))
-    aborted = aborts.select("xid").distinct().withColumn("_aborted", F.lit(True))
-    streamed = changes.where("segment_xid IS NOT NULL")
-    streamed = join_lookup(streamed, last_commits, "segment_xid", "left")
-    streamed = join_lookup(streamed, aborted, "xid", "left").selectExpr(
-        *changes.columns,
-        """CASE WHEN _aborted THEN 'aborted'
-                WHEN _commit_lsn > lsn THEN 'committed' ELSE 'open' END AS outcome""",
+    mod_types = " ".join(f"WHEN '{tag}' THEN '{name}'" for tag, name in ROW_TAGS.items())
+    return with_tuples(defined).selectExpr(
+        "* EXCEPT (tuples)",
+        """CASE WHEN tuples IS NULL THEN 'malformed'
+                WHEN relation IS NULL THEN 'unknown_relation'
+                WHEN tuples.width != size(relation.type_ids) THEN 'column_count' END AS problem""",
+        "relation.schema_name",
+        "relation.table_name",
+        f"CASE tag {mod_types} END AS mod_type",
+        "tuples.cells",
+        # A key-only old tuple pads the other columns with nulls that aren't their old values.
+        """CASE WHEN tuples.old_width = size(relation.type_ids) THEN filter(
+               tuples.old_cells, cell -> NOT tuples.key_only OR relation.is_key[cell.column_no - 1]
+           ) END AS old_cells""",
     )
-    plain = changes.where("segment_xid IS NULL").selectExpr("*", "'committed' AS outcome")
-    return plain.unionByName(streamed)
-
-
-def _once(expression: str, name: str) -> str:
-    """A column that is computed once. Filters would copy a plain one's costly expression."""
-    return f"explode(array({expression})) AS {name}"
 
 
-def _cells(bounds: str, wanted: str = "true") -> str:
-    marker = char_at(f"{bounds}[i]")
-    text = text_between(f"{bounds}[i] + 5", f"{bounds}[i + 1]")
-    cell = f"""named_struct(
-        'column_no', c.column_no, 'column_name', c.column_name, 'type_id', c.type_id,
-        'cell_text', IF({marker} = 't', {text}, NULL)
-    )"""
-    sent = f"{marker} != 'u' AND ({wanted})"
-    return f"array_compact(transform(relation.columns, (c, i) -> IF({sent}, {cell}, NULL)))"
+def _once(value: Column) -> Column:
+    """``value`` as a generator, computed once. Filters would copy a plain column's expression."""
+    return F.explode(F.array(value))

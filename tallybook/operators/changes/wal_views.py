@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from tallybook.functions.json_values import is_json
 from tallybook.functions.source_text import JSON_TYPE_ID, TYPE_IDS, json_value, parse_text
 from tallybook.functions.wal_fields import time_at, uint_at
-from tallybook.operators.changes.wal import IS_BEGIN, IS_SEGMENT_START, ReplicationLog, with_tuples
+from tallybook.operators.changes.wal import (
+    BOOKKEEPING_TAGS,
+    IS_BEGIN,
+    IS_SEGMENT_START,
+    ROW_TAGS,
+    ReplicationLog,
+    with_tuples,
+)
 from tallybook.operators.keyed import latest_per_key
 
 # The column of `typed_values` that holds each Spark type.
@@ -25,10 +32,18 @@ ENVELOPE_SCHEMA = """
 
 ROW_KEY = ("row_id", "schema_name", "table_name")
 
+_CELL_FIELDS = (
+    "relation.column_names[column_no - 1] AS column_name",
+    "make_valid_utf8(string(content)) AS cell_text",
+    "relation.type_ids[column_no - 1] AS type_id",
+)
+
 
 def change_cells(changes: DataFrame) -> DataFrame:
     """One row per decoded change and column that it sent."""
-    return changes.selectExpr("lsn", "schema_name", "table_name", "mod_type", "inline(cells)")
+    return changes.selectExpr("*", "inline(cells)").selectExpr(
+        "lsn", "column_no", "schema_name", "table_name", "mod_type", *_CELL_FIELDS
+    )
 
 
 def typed_values(cells: DataFrame) -> DataFrame:
@@ -50,9 +65,11 @@ def typed_values(cells: DataFrame) -> DataFrame:
 def envelopes(changes: DataFrame, database: str = "") -> DataFrame:
     """Decoded changes as events with typed values, stamped with the time of processing."""
 
-    def typed_row(cells: str) -> Column:
-        values = F.transform(cells, lambda cell: json_value(cell["cell_text"], cell["type_id"]))
-        return F.map_from_arrays(F.col(f"{cells}.column_name"), values)
+    def entry(cell: Column) -> Column:
+        name, type_id = (
+            F.element_at(f"relation.{field}", cell["column_no"]) for field in ("column_names", "type_ids")
+        )
+        return F.struct(name, json_value(cell["content"].cast("string"), type_id))
 
     origin = F.struct(
         F.col("table_name").alias("table"),
@@ -62,8 +79,8 @@ def envelopes(changes: DataFrame, database: str = "") -> DataFrame:
     return changes.select(
         origin.alias("source_metadata"),
         "mod_type",
-        typed_row("cells").alias("data"),
-        typed_row("old_cells").alias("old_data"),
+        F.map_from_entries(F.transform("cells", entry)).alias("data"),
+        F.map_from_entries(F.transform("old_cells", entry)).alias("old_data"),
         F.unix_micros(F.current_timestamp()).alias("timestamp"),
         "lsn",
     )
@@ -71,13 +88,13 @@ def envelopes(changes: DataFrame, database: str = "") -> DataFrame:
 
 def cell_writes(changes: DataFrame) -> DataFrame:
     """What decoded changes write to the row named by their ``id``. A delete writes a null column."""
-    identified = changes.selectExpr(
-        "*", "get(filter(cells, cell -> cell.column_name = 'id'), 0).cell_text AS row_id"
-    ).where("row_id IS NOT NULL")
+    id_cell = "get(filter(cells, cell -> cell.column_no = id_no), 0)"
+    identified = changes.selectExpr("*", "array_position(relation.column_names, 'id') AS id_no")
     writes = identified.selectExpr(
-        *ROW_KEY, "lsn", "inline_outer(IF(mod_type = 'delete', NULL, cells))"
-    )
-    return writes.select(*ROW_KEY, "column_name", "cell_text", "lsn")
+        "*",
+        f"make_valid_utf8(string({id_cell}.content)) AS row_id",
+    ).where("row_id IS NOT NULL").selectExpr("*", "inline_outer(IF(mod_type = 'delete', NULL, cells))")
+    return writes.selectExpr(*ROW_KEY, *_CELL_FIELDS, "lsn").drop("type_id")
 
 
 def surviving_cells(writes: DataFrame) -> DataFrame:
@@ -91,33 +108,35 @@ def surviving_cells(writes: DataFrame) -> DataFrame:
     return marked.where("_deleted_at IS NULL OR lsn >= _deleted_at").drop("_deleted_at")
 
 
-def relation_versions(log: ReplicationLog) -> DataFrame:
+def relation_versions(messages: DataFrame) -> DataFrame:
     """Every relation's distinct layouts, column by column, with the range in which each holds."""
+    log = ReplicationLog(messages, ignored=BOOKKEEPING_TAGS + "".join(ROW_TAGS))
     by_relation = log.order.within("relation_id")
     layouts = log.definitions().selectExpr(
         "*",
         """struct(definition.schema_name, definition.table_name,
-                  definition.columns.column_name, definition.columns.type_id) AS layout""",
+                  definition.column_names, definition.type_ids) AS layout""",
     )
     altered = by_relation.running(layouts, previous={"earlier": "layout"}).where(
         "NOT layout <=> earlier"
     )
     versions = by_relation.running(altered, following={"valid_to_lsn": "lsn"})
-    return versions.selectExpr("*", "inline(definition.columns)").selectExpr(
+    return versions.selectExpr("*", "posexplode(definition.column_names) AS (place, column_name)").selectExpr(
         "relation_id",
         "lsn AS valid_from_lsn",
-        "column_no",
+        "place + 1 AS column_no",
         "valid_to_lsn",
         "definition.schema_name",
         "definition.table_name",
         "column_name",
-        "type_id",
+        "definition.type_ids[place] AS type_id",
     )
 
 
-def transactions(log: ReplicationLog) -> DataFrame:
+def transactions(messages: DataFrame) -> DataFrame:
     """Every transaction with its outcome, and how many of its row changes count or are dropped."""
-    changes = with_tuples(log.row_messages()).where("NOT malformed")
+    log = ReplicationLog(messages, ignored=BOOKKEEPING_TAGS.replace("B", ""))
+    changes = with_tuples(log.row_messages()).where("tuples IS NOT NULL")
     ordinary = _ordinary_transactions(log, changes.where("segment_xid IS NULL"))
     return ordinary.unionByName(_streamed_transactions(log, changes.where("segment_xid IS NOT NULL")))
 

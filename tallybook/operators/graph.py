@@ -12,9 +12,7 @@ Hubs are minimums, which combine before the shuffle, and a node's hubs change on
 times, so no pass lists the pairs within a component.
 """
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.operators.joins import join_lookup
@@ -23,23 +21,53 @@ from tallybook.session import new_work_folder
 # Independent rankings followed side by side. Each one's shortcuts speed up the others.
 RANKINGS = 4
 
+_EDGES = "source BIGINT, target BIGINT"
+_HUBS = "node BIGINT, upstream BOOLEAN, hubs ARRAY<BIGINT>, new_hubs ARRAY<BIGINT>"
+
+
+class _Passes:
+    """The results of successive passes, written to the shared folder.
+
+    A written table has a true size. A checkpoint would inherit an estimate that squares with
+    every pass, which rules out cheap joins and eventually stalls planning.
+    """
+
+    def __init__(self, spark: SparkSession, schema: str):
+        self._spark, self._schema, self._folders = spark, schema, []
+
+    def add(self, rows: DataFrame, counted: str = "true") -> int:
+        """Write the next pass, and return how many of its rows meet a condition."""
+        folder, seen = new_work_folder(self._spark, "graph"), Observation()
+        rows.observe(seen, F.expr(f"count_if({counted}) AS count")).write.parquet(folder)
+        self._folders.append(folder)
+        return seen.get["count"]
+
+    def last(self) -> DataFrame:
+        """The rows of the latest pass."""
+        return self._spark.read.schema(self._schema).parquet(self._folders[-1])
+
+    def every(self) -> DataFrame:
+        """The rows of all passes."""
+        return self._spark.read.schema(self._schema).parquet(*self._folders)
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges given as two integer columns: each ``node``, its ``component`` and that one's ``size``.
+    """Each ``node`` of edges given as two bigint columns, its ``component``, and that one's ``size``.
 
     Direction is ignored. A component is named by its smallest node.
     """
-    edges, _ = _stage(edges.toDF("source", "target"))
-    return _named(_find_hubs(edges, directed=False).selectExpr("node", "hubs[0] AS hub"))
+    stored = _Passes(edges.sparkSession, _EDGES)
+    stored.add(edges.toDF("source", "target"))
+    return _named(_find_hubs(stored.last(), directed=False).selectExpr("node", "hubs[0] AS hub"))
 
 
 def strongly_connected_components(edges: DataFrame) -> DataFrame:
     """As `connected_components`, for the sets of two or more nodes that all reach each other."""
-    edges, edge_count = _stage(edges.toDF("source", "target"))
-    members = [edges.selectExpr("source AS node", "source AS hub").limit(0)]
-    while edge_count:
+    remaining, edges = _Passes(edges.sparkSession, _EDGES), edges.toDF("source", "target")
+    members = edges.toDF("node", "hub").limit(0)
+    while remaining.add(edges):
         nodes = (
-            _find_hubs(edges, directed=True)
+            _find_hubs(remaining.last(), directed=True)
             .groupBy("node")
             .agg(
                 F.expr("max(hubs) FILTER (WHERE upstream) AS above"),
@@ -47,69 +75,50 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
             )
             .withColumn("hub", F.array_min(F.array_intersect("above", "below")))
         )
-        members.append(nodes.where("hub IS NOT NULL").select("node", "hub"))
-        undecided = nodes.where("hub IS NULL").drop("hub")
-        between_peers = join_lookup(edges, undecided.withColumnRenamed("node", "source"), "source").join(
-            undecided.withColumnRenamed("node", "target"), ["target", "above", "below"]
-        )
-        edges, edge_count = _stage(between_peers.select("source", "target"))
-    return _named(reduce(DataFrame.unionByName, members)).where("size > 1")
+        members = members.union(nodes.where("hub IS NOT NULL").select("node", "hub"))
+        edges = remaining.last()
+        for end, other_end in (("source", "target"), ("target", "source")):
+            undecided = nodes.where("hub IS NULL").selectExpr(
+                f"node AS {end}", f"concat(above, below) AS {end}_hubs"
+            )
+            edges = join_lookup(edges, undecided, [end], spread=other_end)
+        edges = edges.where("source_hubs = target_hubs").select("source", "target")
+    return _named(members).where("size > 1")
 
 
 def _find_hubs(edges: DataFrame, directed: bool) -> DataFrame:
     """Each node's final ``hubs``, one per ranking, ``upstream`` and, if directed, downstream."""
+    both_ends = f"""stack(2, target, source, true, source, target, {not directed})
+                    AS (listener, node, upstream)"""
     directions = "array(true, false)" if directed else "array(true)"
-    hubs, shortcuts = None, []
-    while True:
-        links = reduce(DataFrame.unionByName, shortcuts, edges).selectExpr(
-            f"""stack(2, target, source, true, source, target, {not directed})
-                AS (listener, node, upstream)"""
-        )
-        if hubs is None:
-            alone = f"array_repeat(node, {RANKINGS}) AS hubs"
-            own = links.selectExpr("node", f"explode({directions}) AS upstream", alone)
-            heard = links.selectExpr("*", alone)
-        else:
-            own = hubs.drop("new_hubs")
-            heard = links.join(own, ["node", "upstream"])
-        hubs, improved = _stage(_best_hubs(own, heard), "new_hubs IS NOT NULL")
-        if not improved:
-            return hubs
-        shortcuts.append(
-            hubs.selectExpr("node", "upstream", "explode(new_hubs) AS hub").selectExpr(
-                "IF(upstream, hub, node) AS source", "IF(upstream, node, hub) AS target"
-            )
-        )
+    heard = edges.selectExpr(both_ends).selectExpr("*", f"array_repeat(node, {RANKINGS}) AS hubs")
+    own = heard.selectExpr("node", f"explode({directions}) AS upstream", "hubs")
+    passes = _Passes(edges.sparkSession, _HUBS)
+    while passes.add(_best_hubs(own, heard), "new_hubs IS NOT NULL"):
+        found = passes.every().selectExpr("node", "upstream", "explode(new_hubs) AS hub")
+        shortcuts = found.selectExpr("IF(upstream, hub, node)", "IF(upstream, node, hub)")
+        links, own = edges.union(shortcuts).selectExpr(both_ends), passes.last().drop("new_hubs")
+        heard = join_lookup(links, own, ["node", "upstream"], spread="listener")
+    return passes.last()
 
 
 def _best_hubs(own: DataFrame, heard: DataFrame) -> DataFrame:
     """The best of each node's own and its neighbours' hubs; ``new_hubs`` is null if they stayed."""
-    offers = own.selectExpr("*", "true AS own").unionByName(
-        heard.selectExpr("listener AS node", "upstream", "hubs", "false AS own")
+    offers = own.selectExpr("*", "true AS own").union(
+        heard.selectExpr("listener", "upstream", "hubs", "false")
     )
     best = ", ".join(f"min_by(hubs[{i}], xxhash64({i}, hubs[{i}]))" for i in range(RANKINGS))
     earlier = ", ".join(f"max(hubs[{i}]) FILTER (WHERE own)" for i in range(RANKINGS))
+    gained = "IF(hubs = earlier, NULL, array_except(hubs, earlier)) AS new_hubs"
     return (
         offers.groupBy("node", "upstream")
         .agg(F.expr(f"array({best}) AS hubs"), F.expr(f"array({earlier}) AS earlier"))
-        .selectExpr(
-            "* EXCEPT (earlier)", "IF(hubs = earlier, NULL, array_except(hubs, earlier)) AS new_hubs"
-        )
+        .selectExpr("* EXCEPT (earlier)", gained)
     )
 
 
 def _named(members: DataFrame) -> DataFrame:
     names = members.groupBy("hub").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return join_lookup(members, names, "hub").select("node", "component", "size")
-
-
-def _stage(rows: DataFrame, counted: str = "true") -> tuple[DataFrame, int]:
-    """Write ``rows`` to the shared folder, and count those that meet a condition on the way.
-
-    A written table has a true size. A checkpoint would inherit an estimate that squares with
-    every pass, which rules out cheap joins and eventually stalls planning.
-    """
-    spark, seen = rows.sparkSession, Observation()
-    folder = new_work_folder(spark, "graph")
-    rows.observe(seen, F.expr(f"count_if({counted}) AS count")).write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), seen.get["count"]
+    result = _Passes(members.sparkSession, "node BIGINT, component BIGINT, size BIGINT")
+    result.add(join_lookup(members, names, ["hub"], spread="node"))
+    return result.last()

@@ -2,18 +2,50 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybook.operators.hot_keys import HotKeys
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``facts`` to a lookup that was itself grouped or joined by the integer column ``key``.
 
-    Adaptive execution splits a hot key over many tasks only when both inputs of the join come
-    straight from a shuffle. A lookup that is already partitioned by the key would be joined in
-    place, leaving the hot key in one task. Recomputing its key makes Spark shuffle it.
+def can_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether ``size`` bytes are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return size <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def total_bytes(*columns: str) -> Column:
+    """An aggregate for about how many bytes the named columns take in memory."""
+    return F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *columns)) + 8 * (len(columns) + 1)))
+
+
+def join_lookup(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread: str,
+    how: str = "inner",
+    lookup_bytes: int | None = None,
+) -> DataFrame:
+    """Join ``facts``, whose keys may be hot, to a lookup with one row per key.
+
+    A lookup that is small enough is broadcast. Otherwise the facts of each hot key are salted
+    over several tasks, and only those keys' lookup rows are repeated to match.
+
+    Args:
+        keys: columns that have the same names and types on both sides.
+        spread: a column of ``facts`` whose values differ within a key, such as the row's id.
+        how: ``inner``, ``left`` or ``left_semi``.
+        lookup_bytes: the lookup's measured size. By default Spark estimates it from its files.
     """
-    return facts.join(lookup.withColumn(key, F.col(key) + 0), key, how)
+    if lookup_bytes is None:
+        lookup_bytes = int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if can_broadcast(facts.sparkSession, lookup_bytes):
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    if facts.isStreaming or not (hot := HotKeys.measure(facts, keys)).pieces:
+        return facts.join(lookup, list(keys), how)
+    salted = facts.selectExpr("*", f"pmod(hash({spread}), {hot.pieces_of_row()}) AS _salt")
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, {hot.pieces_of_row()} - 1)) AS _salt")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def filter_by_keys(rows: DataFrame, probe: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.days import day_of
+from tallybook.operators.joins import join_lookup, total_bytes
 from tallybook.rules import LEDGER_RULES, LedgerRules
-from tallybook.session import materialize
+from tallybook.session import materialize_measured
 
 # How many entries' worth of evidence all teams' use of a habit counts for.
 HABIT_PRIOR = 5
@@ -42,7 +43,7 @@ def anomaly_scores(postings: DataFrame, rules: LedgerRules = LEDGER_RULES) -> Da
     )
     # An entry is left out of its own habit, or a lone outlier would make itself look normal.
     others = f"(n - 1 + {HABIT_PRIOR})"
-    compared = entries.join(_habits(entries), ["team_id", "habit"]).selectExpr(
+    compared = _with_habits(entries).selectExpr(
         "*",
         f"(sizes - size + {HABIT_PRIOR} * common_size) / {others} AS mean",
         f"(squares - size * size + {HABIT_PRIOR} * common_square) / {others} AS mean_square",
@@ -75,17 +76,22 @@ def review_queue(scores: DataFrame, places: int) -> DataFrame:
     return scores.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
 
 
-def _habits(entries: DataFrame) -> DataFrame:
-    """Each team's habits, next to what the same habit looks like over all teams."""
-    own = materialize(
+def _with_habits(entries: DataFrame) -> DataFrame:
+    """Attach each entry's habit as its team has it, and as all teams have it together."""
+    own, overall = materialize_measured(
         entries.groupBy("team_id", "habit").agg(
-            F.count("*").alias("n"), F.sum("size").alias("sizes"), F.expr("sum(size * size) AS squares")
-        )
+            F.count("*").alias("n"),
+            F.sum("size").alias("sizes"),
+            F.expr("sum(CAST(size * size AS DECIMAL(18,0))) AS squares"),
+        ),
+        n=F.sum("n"),
+        size=2 * total_bytes("team_id", "habit", "n", "sizes", "squares"),
     )
     common = own.groupBy("habit").agg(
         F.expr("sum(sizes) / sum(n) AS common_size"),
-        F.expr("double(sum(CAST(squares AS DECIMAL(20,0)))) / sum(n) AS common_square"),
-        (F.sum("n") / own.agg(F.sum("n")).scalar()).alias("common_share"),
+        F.expr("double(sum(squares)) / sum(n) AS common_square"),
+        (F.sum("n") / (overall["n"] or 1)).alias("common_share"),
     )
-    with_team_size = own.withColumn("team_n", F.sum("n").over(Window.partitionBy("team_id")))
-    return with_team_size.join(common, "habit")
+    own = own.withColumn("team_n", F.sum("n").over(Window.partitionBy("team_id")))
+    habits = join_lookup(own, common, ["habit"], "team_id", lookup_bytes=overall["size"])
+    return join_lookup(entries, habits, ["team_id", "habit"], "entry_id", lookup_bytes=overall["size"])

@@ -42,7 +42,7 @@ def journal_problems(
         )
     )
     checked = join_lookup(
-        with_account(entries, accounts), per_transaction, "transaction_id", "left"
+        with_account(entries, accounts), per_transaction, ["transaction_id"], spread="id", how="left"
     ).withColumns(
         {"sided": is_sided(), "selling": F.col("account_key").isin(*rules.selling_accounts)}
     )

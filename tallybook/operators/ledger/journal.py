@@ -25,6 +25,14 @@ def booked_transactions(transactions: DataFrame, rules: LedgerRules = LEDGER_RUL
     return booked.selectExpr("id AS transaction_id", "created AS transaction_created")
 
 
+def booked_entries(
+    entries: DataFrame, transactions: DataFrame, rules: LedgerRules = LEDGER_RULES
+) -> DataFrame:
+    """The entries of the transactions booked after the cutoff, as they are."""
+    booked = booked_transactions(transactions, rules).select("transaction_id")
+    return join_lookup(entries, booked, ["transaction_id"], spread="id", how="left_semi")
+
+
 def with_account(entries: DataFrame, accounts: DataFrame) -> DataFrame:
     """Attach each entry's account. ``has_account`` tells a missing one from one full of nulls."""
     lookup = accounts.selectExpr(
@@ -35,7 +43,7 @@ def with_account(entries: DataFrame, accounts: DataFrame) -> DataFrame:
         "team_id AS account_team_id",
         "id AS has_account",
     )
-    joined = entries.join(lookup, "account_id", "left")
+    joined = join_lookup(entries, lookup, ["account_id"], spread="id", how="left")
     return joined.withColumn("has_account", F.col("has_account").isNotNull())
 
 
@@ -51,16 +59,16 @@ def enrich(
     Given ``transaction_shops``, an entry also gets its transaction's greatest ``shop_id``.
     Transactions and shops are combined first, so the journal is shuffled only once.
     """
-    entries, booked = with_account(entries, accounts), booked_transactions(transactions, rules)
-    if transaction_shops is None:
-        return entries.join(booked, "transaction_id")
-    with_shop = (
-        booked.unionByName(transaction_shops, allowMissingColumns=True)
-        .groupBy("transaction_id")
-        .agg(*(F.max(name).alias(name) for name in ("transaction_created", "shop_id")))
-        .where("transaction_created IS NOT NULL")
-    )
-    return join_lookup(entries, with_shop, "transaction_id")
+    lookup = booked_transactions(transactions, rules)
+    if transaction_shops is not None:
+        lookup = (
+            lookup.unionByName(transaction_shops, allowMissingColumns=True)
+            .groupBy("transaction_id")
+            .agg(*(F.max(name).alias(name) for name in ("transaction_created", "shop_id")))
+            .where("transaction_created IS NOT NULL")
+        )
+    # Accounts come first, so that a filter on them thins the journal before it is shuffled.
+    return join_lookup(with_account(entries, accounts), lookup, ["transaction_id"], spread="id")
 
 
 def postings(enriched: DataFrame, rules: LedgerRules = LEDGER_RULES) -> DataFrame:

@@ -14,9 +14,9 @@ from typing import NamedTuple, Self
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-SLICES_PER_PARTITION = 4
-MAX_SLICES = 8192
+from tallybook.operators.hot_keys import HotKeys, piece_count
 
 # Stands in for null when slicing, so that nulls fall after every real position.
 _LAST = 1e300
@@ -60,30 +60,37 @@ class Ordering:
 
     The cuts only affect how evenly the work is spread, never the result. They can therefore be
     measured once, on a cheaper table with a similar spread, and used for several passes.
+
+    Attributes:
+        oversized: a SQL condition for the rows of groups that are cut; None if there is none.
+        axes: the cuts along each column of the order.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    oversized: str | None
     axes: tuple[_Axis, ...]
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Find the oversized groups, and cuts that divide the rows evenly, in one pass.
+        """Find the oversized groups, and cuts that divide their rows evenly.
 
         Args:
             keys: the columns that form a group; none puts all rows in one.
             order: number or timestamp columns that order a group, ascending with nulls last.
+                The last of them is never null and breaks all ties.
         """
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
-        expressions = [
-            f"double(hash({', '.join(keys)}))" if keys else "0D",
-            *(f"coalesce(double({name}), {_LAST}D)" for name in order),
-        ]
-        points = rows.selectExpr(*(f"{value} AS axis_{i}" for i, value in enumerate(expressions)))
-        ranks = [i / slices for i in range(1, slices)]
-        quantiles = points.approxQuantile(points.columns, ranks, 0.25 / slices)
-        return cls(tuple(keys), tuple(order), tuple(map(_axis, expressions, quantiles)))
+        oversized, slices = "true", piece_count(rows.sparkSession)
+        if keys:
+            hot = HotKeys.measure(rows, keys)
+            oversized, slices = hot.condition(), sum(hot.pieces.values())
+        if not slices:
+            return cls(tuple(keys), tuple(order), None, ())
+        expressions = [f"coalesce(double({name}), {_LAST}D)" for name in order]
+        points = rows.where(oversized).selectExpr(*expressions).toDF(*order)
+        ranks = [i / slices for i in range(slices + 1)]
+        quantiles = points.approxQuantile(list(order), ranks, 0.25 / slices)
+        return cls(tuple(keys), tuple(order), oversized, tuple(map(_axis, expressions, quantiles)))
 
     def within(self, *keys: str) -> Self:
         """The same order and cuts, with each group divided further by ``keys``."""
@@ -110,8 +117,7 @@ class Ordering:
         kinds = {name: kind for kind, columns in asked.items() for name in columns or {}}
         inputs = rows.selectExpr("*", *(f"{asked[kind][x]} AS {x}" for x, kind in kinds.items()))
         groups, order = list(self.keys), [f"{name} NULLS LAST" for name in self.order]
-        sliced = bool(self.axes[0].crowded) or not self.keys
-        if sliced:
+        if self.oversized:
             inputs = self._with_slice(inputs)
             inputs = inputs.selectExpr("*", "0 AS _edge").unionByName(
                 self._edge_rows(inputs, kinds), allowMissingColumns=True
@@ -122,12 +128,12 @@ class Ordering:
             f"* EXCEPT ({', '.join(kinds)})",
             *(f"{kind.result.format(x=x, by=by)} AS {x}" for x, kind in kinds.items()),
         )
-        return results.where("_edge = 0").drop("_slice", "_edge") if sliced else results
+        return results.where("_edge = 0").drop("_slice", "_edge") if self.oversized else results
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Number the slices in order. An axis divides only rows that crowd all earlier ones."""
-        columns, number, crowded = rows.columns, "0L", self.axes[0].is_crowded()
-        for i, axis in enumerate(self.axes[1:]):
+        columns, number, crowded = rows.columns, "0L", self.oversized
+        for i, axis in enumerate(self.axes):
             splits = [-math.inf, *(axis.cuts or [0.0]), math.inf]
             buckets = Bucketizer(splits=splits, inputCol=f"_point_{i}", outputCol=f"_bucket_{i}")
             rows = buckets.transform(rows.selectExpr("*", f"{axis.expression} AS _point_{i}"))
@@ -137,15 +143,11 @@ class Ordering:
 
     def _edge_rows(self, rows: DataFrame, kinds: Mapping[str, _Kind]) -> DataFrame:
         """An opening and a closing row per slice that stand for the rest of its group."""
-        parts = ", ".join(f"{name} IS NULL, {name}" for name in self.order)
-        groups = ", ".join([*self.keys, "_slice"])
-        summaries = ", ".join(
-            f"{kind.summary.format(x=x, position=f'struct({parts})')} AS {x}"
-            for x, kind in kinds.items()
-        )
-        per_slice = rows.sparkSession.sql(
-            f"SELECT {groups}, {summaries} FROM {{rows}} GROUP BY {groups}", rows=rows
-        )
+        *leading, last = self.order
+        nulls_last = "".join(f"{name} IS NULL, {name}, " for name in leading)
+        position = f"struct({nulls_last}{last})" if leading else last
+        summaries = (kind.summary.format(x=x, position=position) + f" AS {x}" for x, kind in kinds.items())
+        per_slice = rows.where(self.oversized).groupBy(*self.keys, "_slice").agg(*map(F.expr, summaries))
         # Slice numbers are never negative, so without keys this still names one partition: the
         # summaries of a group, of which there are no more than it has slices.
         by = f"PARTITION BY {', '.join(self.keys) or '_slice < 0'} ORDER BY _slice"

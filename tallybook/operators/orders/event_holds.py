@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.days import day_of
 from tallybook.functions.money import TOTAL, net, total_or_null
+from tallybook.operators.joins import join_lookup
 from tallybook.rules import ORDER_RULES, OrderRules
 
 
@@ -18,6 +19,7 @@ def events_with_orders(
     """Creation and completion rows of orders after the cutoff, with each order's owners."""
     status = F.col("order_status")
     events = status_log.where(status.isin(rules.created_status, *rules.completion_statuses)).select(
+        "id",
         "order_id",
         day_of("timestamp", rules.zone).alias("day"),
         (status == rules.created_status).alias("created"),
@@ -25,7 +27,7 @@ def events_with_orders(
     recent = orders.where(F.col("created_at") > rules.cutoff).selectExpr(
         "id AS order_id", "team_id", "order_mp_id AS shop_id", "created_by_id", "order_mp_total"
     )
-    return events.join(recent, "order_id")
+    return join_lookup(events, recent, ["order_id"], spread="id")
 
 
 def event_totals(events: DataFrame, *keys: str) -> DataFrame:

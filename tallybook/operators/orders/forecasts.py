@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.days import MICROS_PER_DAY, micros_between
-from tallybook.operators.joins import join_lookup
+from tallybook.operators.joins import join_lookup, total_bytes
 from tallybook.rules import ORDER_RULES, OrderRules
 from tallybook.session import materialize, materialize_measured
 
@@ -48,13 +48,14 @@ def predict_days_on_hold(settled: DataFrame, orders: DataFrame) -> DataFrame:
     medians, overall = materialize_measured(
         _medians(binned.dropna(), ["level", "key_id"], "bin"),
         median=F.expr("max(IF(level = 'all', median, 0))"),
+        size=total_bytes("key_id", "size", "median"),
     )
     scored, estimate = orders, F.lit(overall["median"] or 0.0)
     for level, prior in (("team", TEAM_DURATION_PRIOR), ("shop", SHOP_DURATION_PRIOR)):
         own = medians.where(F.col("level") == level).selectExpr(
             f"key_id AS {level}_id", f"size AS {level}_size", f"size * median AS {level}_sum"
         )
-        scored = join_lookup(scored, own, f"{level}_id", "left")
+        scored = join_lookup(scored, own, [f"{level}_id"], "order_id", "left", overall["size"])
         estimate = _pulled(f"{level}_sum", f"{level}_size", estimate, prior)
     predicted = F.expm1(estimate / BINS_PER_LOG_DAY)
     return scored.select(*orders.columns, predicted.alias("predicted_days"))
@@ -74,6 +75,7 @@ def predict_loss_risk(
         ended.groupBy("shop_id", band).agg(F.count("*").alias("n"), F.count_if("lost").alias("k")),
         n=F.sum("n"),
         k=F.sum("k"),
+        size=total_bytes("shop_id", "n"),
     )
     # One lost and one paid order are added, which keeps every rate strictly between 0 and 1.
     base_rate = F.lit(((overall["k"] or 0) + 1) / ((overall["n"] or 0) + 2))
@@ -84,7 +86,8 @@ def predict_loss_risk(
     shop_effect = _log_odds(_pulled(F.sum("k"), F.sum("n"), expected, LOSS_PRIOR)) - _log_odds(expected)
     shops = counts.join(bands, "band").groupBy("shop_id").agg(shop_effect.alias("shop_effect"))
 
-    scored = join_lookup(orders.select("*", band).join(bands, "band", "left"), shops, "shop_id", "left")
+    banded = orders.select("*", band).join(bands, "band", "left")
+    scored = join_lookup(banded, shops, ["shop_id"], "order_id", "left", overall["size"])
     log_odds = _log_odds(F.coalesce("band_rate", base_rate)) + F.coalesce("shop_effect", F.lit(0))
     return scored.select(*orders.columns, (1 / (1 + F.exp(-log_odds))).alias("risk"))
 

@@ -132,7 +132,7 @@ def keyset_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     entries, transactions, inventory_log = FolderSource(spark, data_dir).snapshot(
         "journal_entries", "ledger_transactions", "inventory_log"
     )
-    booked = entries.join(journal.booked_transactions(transactions), "transaction_id", "left_semi")
+    booked = journal.booked_entries(entries, transactions)
     of_journal = paging.keyset_pages(booked, JOURNAL_PAGE, Ordering.measure(entries, [], ["id"]))
     of_inventory = paging.keyset_pages(inventory_log, INVENTORY_PAGE)
     return of_journal.selectExpr("'journal' AS source", "*").unionByName(

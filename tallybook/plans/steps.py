@@ -30,15 +30,15 @@ def apply_user_steps(
     entries, accounts, feed = FolderSource(spark, data_dir).snapshot(
         "journal_entries", "accounts", "change_events"
     )
-    of_journal = apply_steps(entries, journal_steps or entry_amount_steps(accounts), key="id")
-    of_feed = apply_steps(feed, feed_steps or order_amount_steps(), key="lsn")
+    of_journal = apply_steps(entries, journal_steps or _entry_amount_steps(accounts), key="id")
+    of_feed = apply_steps(feed, feed_steps or _order_amount_steps(), key="lsn")
     return of_journal.selectExpr("'journal' AS source", "id AS record_id", "* EXCEPT (id)").unionByName(
         of_feed.selectExpr("'change_feed' AS source", "lsn AS record_id", "* EXCEPT (lsn)"),
         allowMissingColumns=True,
     )
 
 
-def entry_amount_steps(accounts: DataFrame) -> Chain:
+def _entry_amount_steps(accounts: DataFrame) -> Chain:
     """From a journal entry to its team and what it adds to its account's normal side."""
     return (
         Check("has_team", "team_id IS NOT NULL"),
@@ -49,7 +49,7 @@ def entry_amount_steps(accounts: DataFrame) -> Chain:
     )
 
 
-def order_amount_steps() -> Chain:
+def _order_amount_steps() -> Chain:
     """From an order's change event to the team and the total that it sets."""
     return (
         Step("keep_orders", partial(changes_for, table=ORDERS.table)),

@@ -17,24 +17,22 @@ from tallybook.streaming.runner import CATCH_UP
 
 def wal_decode_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The committed row changes of all tables, column by column."""
-    return wal_views.change_cells(_log(spark, data_dir).committed_changes()).select(
-        "lsn", "column_no", "schema_name", "table_name", "mod_type", "column_name", "cell_text"
-    )
+    return _committed_cells(spark, data_dir).drop("type_id")
 
 
 def wal_typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of committed changes, converted from text by their source type."""
-    return wal_views.typed_values(wal_views.change_cells(_log(spark, data_dir).committed_changes()))
+    return wal_views.typed_values(_committed_cells(spark, data_dir))
 
 
 def wal_relation_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema history of every replicated table, with the log range of each version."""
-    return wal_views.relation_versions(_log(spark, data_dir))
+    return wal_views.relation_versions(read_table(spark, data_dir, "wal_messages"))
 
 
 def wal_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's transactions, with each one's outcome and its kept and dropped row changes."""
-    return wal_views.transactions(_log(spark, data_dir))
+    return wal_views.transactions(read_table(spark, data_dir, "wal_messages"))
 
 
 def wal_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,5 +65,6 @@ def stream_wal_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.replica_cells(target)
 
 
-def _log(spark: SparkSession, data_dir: str) -> ReplicationLog:
-    return ReplicationLog(read_table(spark, data_dir, "wal_messages"))
+def _committed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = ReplicationLog(read_table(spark, data_dir, "wal_messages"))
+    return wal_views.change_cells(log.committed_changes())

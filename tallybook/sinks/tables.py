@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallybook.operators.joins import filter_by_keys
+from tallybook.operators.joins import can_broadcast, filter_by_keys, total_bytes
 from tallybook.operators.keyed import DELETED, latest_per_key
 from tallybook.session import materialize_measured
 from tallybook.sinks.commit_log import CommitLog
@@ -31,7 +31,6 @@ from tallybook.sources.schemas import SOURCE_SCHEMA
 MAX_CHANGE_LAYERS = 12
 # Changes are folded into the first layer once they reach this share of its rows.
 REWRITE_SHARE = 0.25
-MAX_BROADCAST_BYTES = 32 * 2**20
 CONCURRENT_WRITES = 8
 
 _REVISION = "_revision"
@@ -131,9 +130,9 @@ class TableSet:
             probe.distinct(),
             low=F.min(leading).cast("string"),
             high=F.max(leading).cast("string"),
-            size=F.sum(F.octet_length(F.concat_ws("", *keys)) + 16 * len(keys)),
+            size=total_bytes(*keys),
         )
-        if (seen["size"] or 0) <= MAX_BROADCAST_BYTES:
+        if can_broadcast(self.spark, seen["size"]):
             probe = F.broadcast(probe)
         low, high = (F.lit(seen[end]).cast(probe.schema[0].dataType) for end in ("low", "high"))
         nearby = self.read(table).where(leading.between(low, high) | leading.isNull())

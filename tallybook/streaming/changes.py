@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.operators.changes import wal_views
 from tallybook.operators.changes.events import distinct_events
-from tallybook.operators.changes.wal import DEFINITION_TYPE, ReplicationLog, with_outcome
+from tallybook.operators.changes.wal import DEFINITION_TYPE, ReplicationLog, decode
 from tallybook.operators.keyed import as_upserts, compare, latest_per_key
 from tallybook.operators.paging import id_range
 from tallybook.session import materialize
@@ -24,8 +24,6 @@ from tallybook.streaming.runner import EVERY_MINUTE, start
 
 Upserts = dict[KeyedTable, DataFrame]
 
-_CELLS = "ARRAY<STRUCT<column_no: INT, column_name: STRING, type_id: BIGINT, cell_text: STRING>>"
-
 # What one batch of the binary log leaves for the next.
 DEFINITIONS = KeyedTable(
     "wal_definitions",
@@ -35,8 +33,8 @@ DEFINITIONS = KeyedTable(
 PENDING = KeyedTable(
     "wal_pending_changes",
     ("segment_xid", "lsn"),
-    f"""segment_xid BIGINT, lsn BIGINT, xid BIGINT, schema_name STRING, table_name STRING,
-        mod_type STRING, cells {_CELLS}, old_cells {_CELLS}""",
+    f"""segment_xid BIGINT, lsn BIGINT, xid BIGINT, tag STRING, body INT, payload BINARY,
+        relation {DEFINITION_TYPE}""",
 )
 ABORTS = KeyedTable("wal_pending_aborts", ("segment_xid", "xid"), "segment_xid BIGINT, xid BIGINT")
 
@@ -82,7 +80,8 @@ def follow_log_as_json(
     """
 
     def write(committed: DataFrame) -> Upserts:
-        output.append(wal_views.envelopes(committed.where(F.col("table_name") == table)))
+        of_table = committed.where(F.col("relation.table_name") == table)
+        output.append(wal_views.envelopes(_usable_changes(of_table)))
         return {}
 
     return _follow_log(source, decoder_tables(output), write, every)
@@ -99,7 +98,7 @@ def follow_log_as_replica(
     """Maintain every replicated table, cell by cell, so that layouts can change freely."""
 
     def merge(committed: DataFrame) -> Upserts:
-        writes = wal_views.cell_writes(committed)
+        writes = wal_views.cell_writes(_usable_changes(committed))
         stored = target.matching(REPLICA_CELLS, writes.select(*wal_views.ROW_KEY))
         fresh = wal_views.surviving_cells(stored.unionByName(writes))
         return {REPLICA_CELLS: as_upserts(compare(stored, fresh, REPLICA_CELLS.keys))}
@@ -113,51 +112,47 @@ def replica_cells(target: TableSet) -> DataFrame:
     return cells.select("schema_name", "table_name", "row_id", "column_name", "cell_text", "lsn")
 
 
+def _usable_changes(row_messages: DataFrame) -> DataFrame:
+    return decode(row_messages).where("problem IS NULL")
+
+
 def _follow_log(
     source: FolderSource, state: TableSet, consume: Callable[[DataFrame], Upserts], every: str
 ) -> StreamingQuery:
-    """Pass ``consume`` the changes that each batch commits, and publish the upserts it returns."""
+    """Pass ``consume`` the row messages that each batch commits, and publish what it returns."""
 
-    def decode(messages: DataFrame) -> None:
+    def read_batch(messages: DataFrame) -> None:
         unseen = id_range(messages, state.cursors.get("lsn"), position="lsn")
         log = ReplicationLog(unseen, state.cursors.get("open_segment"), state.read(DEFINITIONS))
         if log.last_lsn is None:
             return
-        decoded = materialize(
-            log.decode(log.row_messages()).selectExpr(
-                *PENDING.keys,
-                *PENDING.value_columns(),
-                "problem",
-                "deliveries",
-                "IF(problem IS NULL, NULL, payload) AS payload",
-            )
-        )
-        committed, carried = _settle(state, log, decoded.where("problem IS NULL"))
+        row_messages = materialize(log.with_relation(log.row_messages()))
+        committed, carried = _settle(state, log, row_messages)
         carried[DEFINITIONS] = latest_per_key(log.definitions(), DEFINITIONS.keys, "lsn")
-        carried[REJECTED] = log.rejected(decoded)
+        carried[REJECTED] = log.rejected(decode(row_messages))
         cursors = {"lsn": log.last_lsn, "open_segment": log.open_segment}
         state.commit(upsert=consume(committed) | carried, cursors=cursors)
 
-    return start("wal", source.stream("wal_messages"), decode, state.folder, every)
+    return start("wal", source.stream("wal_messages"), read_batch, state.folder, every)
 
 
-def _settle(state: TableSet, log: ReplicationLog, changes: DataFrame) -> tuple[DataFrame, Upserts]:
-    """Split off the committed changes, and carry the rest until their transactions end.
+def _settle(
+    state: TableSet, log: ReplicationLog, row_messages: DataFrame
+) -> tuple[DataFrame, Upserts]:
+    """Split off the committed row messages, and carry the rest until their transactions end.
 
-    A waiting change is written once and read again only when its transaction ends, however many
+    A waiting message is written once and read again only when its transaction ends, however many
     batches that takes.
     """
-    commits, new_aborts = log.stream_commits(), log.aborts().distinct()
-    undone = new_aborts.where("xid = segment_xid").select("segment_xid")
-    ended = commits.select("segment_xid").union(undone)
-    waiting, old_aborts = state.matching(PENDING, ended), state.read(ABORTS)
-    aborts = old_aborts.unionByName(new_aborts).distinct()
+    undone = log.aborts().where("xid = segment_xid").select("segment_xid")
+    ended = log.stream_commits().select("segment_xid").union(undone)
+    waiting, earlier_aborts = state.matching(PENDING, ended), state.read(ABORTS)
 
-    judged = with_outcome(waiting.unionByName(changes.select(*waiting.columns)), commits, aborts)
+    judged = log.with_outcome(waiting.union(row_messages.select(*waiting.columns)), earlier_aborts)
     still_open = judged.where("outcome = 'open'").join(undone, "segment_xid", "left_anti")
-    still_needed = aborts.join(ended, "segment_xid", "left_anti")
+    aborts = earlier_aborts.union(log.aborts()).distinct().join(ended, "segment_xid", "left_anti")
     carried = {
         PENDING: as_upserts(compare(waiting, still_open, PENDING.keys)),
-        ABORTS: as_upserts(compare(old_aborts, still_needed, ABORTS.keys)),
+        ABORTS: as_upserts(compare(earlier_aborts, aborts, ABORTS.keys)),
     }
     return judged.where("outcome = 'committed'"), carried

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallybook.session import build_session
+from tallybook.session import build_session, session_settings
 from tallybook.sinks.tables import TableSet
 from tests.books import Books
 from tests.support import Landing
@@ -54,3 +54,17 @@ def books(landing: Landing) -> Books:
 def target(spark: SparkSession, tmp_path: Path) -> TableSet:
     """An empty schema to publish to."""
     return TableSet(spark, str(tmp_path / "warehouse"), "stats")
+
+
+@pytest.fixture
+def no_broadcast(spark: SparkSession) -> Iterator[None]:
+    """Makes every table count as too large to broadcast."""
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request: pytest.FixtureRequest) -> None:
+    """Runs a test once as for small lookups and once as for large ones."""
+    if request.param == "shuffled":
+        request.getfixturevalue("no_broadcast")

@@ -78,9 +78,8 @@ def test_a_new_handle_finds_the_latest_of_many_commits(target):
         assert reopened(target).cursors == {"at": position}
 
 
-@pytest.mark.parametrize("limit", [0, tables.MAX_BROADCAST_BYTES], ids=["large probe", "small probe"])
-def test_matching_finds_null_keys_too(spark, target, monkeypatch, limit):
-    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", limit)
+@pytest.mark.usefixtures("either_join")
+def test_matching_finds_null_keys_too(spark, target):
     rows = [(team, name, 1) for team in (None, 0, 5, 10) for name in "ab"]
     target.commit(upsert={SCORES: frame(spark, SCORES.schema, rows)})
     probe = frame(spark, "team BIGINT", [(None,), (5,), (5,), (10,), (11,)])

@@ -1,4 +1,4 @@
-"""The few file operations that the sinks need, on any file system that Spark can reach."""
+"""The few file operations that sources and sinks need, on any file system that Spark can reach."""
 
 import uuid
 
@@ -31,6 +31,10 @@ class Folder:
         """Whether there is such a child."""
         return self._fs.exists(self._hadoop_path(self / name))
 
+    def has_any(self, pattern: str) -> bool:
+        """Whether some child matches a glob pattern."""
+        return bool(self._fs.globStatus(self._hadoop_path(self / pattern)))
+
     @staticmethod
     def draft_name() -> str:
         """A fresh name for something unfinished. Spark's readers skip it for its underscore."""

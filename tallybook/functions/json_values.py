@@ -31,9 +31,9 @@ def is_json_null(text: Column) -> Column:
 
 
 def json_object(text: Column, fields: Iterable[str]) -> Column:
-    """A generator of one row: ``fields`` as a struct of variants, null unless ``text`` is an object.
+    """``fields`` as a struct of variants; null unless ``text`` is one whole JSON object.
 
-    Being a generator, it parses the text once however many columns and filters use the result.
+    This is a generator of one row, so the text is parsed once however often the result is used.
     """
     members = ", ".join(f"`{name}`: VARIANT" for name in (*fields, _END))
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":1}}]}}'))
@@ -48,8 +48,9 @@ def json_object(text: Column, fields: Iterable[str]) -> Column:
 
 def json_scalar(variant: str, data_type: str) -> Column:
     """The named variant column as a string, bigint or decimal; null if it holds another kind."""
-    kinds = {"string": "'STRING'", "bigint": "'BIGINT'"}.get(
-        data_type, "'BIGINT', 'DECIMAL', 'DOUBLE'"
-    )
-    kind = f"substring_index(schema_of_variant({variant}), '(', 1)"
-    return F.expr(f"IF({kind} IN ({kinds}), try_variant_get({variant}, '$', '{data_type}'), NULL)")
+    kind = f"schema_of_variant({variant})"
+    if data_type.startswith("decimal"):
+        fits = f"substring_index({kind}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
+    else:
+        fits = f"{kind} = '{data_type.upper()}'"
+    return F.expr(f"IF({fits}, try_variant_get({variant}, '$', '{data_type}'), NULL)")

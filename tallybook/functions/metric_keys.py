@@ -64,5 +64,5 @@ SHOP_ACCOUNT = MetricFamily("shop_account", ("shop_id", "account"), ("last_updat
 
 
 def metric_id(key: Column | str) -> Column:
-    """A stable id for a key: the first 64 bits of its MD5, signed, which any database can compute."""
+    """A stable id for a key: its MD5's first 64 bits, signed, which any database can compute."""
     return F.conv(F.substring(F.md5(key), 1, 16), 16, -10).cast("bigint")

@@ -14,8 +14,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CELLS = "ARRAY<STRUCT<column_no: INT, content: BINARY>>"
-_TUPLES = f"width INT, cells {_CELLS}, old_width INT, old_cells {_CELLS}, key_only BOOLEAN"
+CELLS_TYPE = "ARRAY<STRUCT<column_no: INT, content: BINARY>>"
+_TUPLES = f"width INT, cells {CELLS_TYPE}, old_width INT, old_cells {CELLS_TYPE}, key_only BOOLEAN"
 
 # Ships this module with the function, so that executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -56,7 +56,8 @@ def _split_messages(payload: pa.Array, body: pa.Array) -> pa.Array:
     starts_old, is_delete = byte_is(marker, b"KO"), byte_is(start, b"D")
     old = _split(data, marker + 1, end, byte_is(start, b"U") & starts_old)
     main_marker = np.where(old.found, old.end, marker)
-    main = _split(data, main_marker + 1, end, np.where(is_delete, starts_old, byte_is(main_marker, b"N")))
+    has_main = np.where(is_delete, starts_old, byte_is(main_marker, b"N"))
+    main = _split(data, main_marker + 1, end, has_main)
     fields = {
         "width": main.width,
         "cells": main.cells,
@@ -64,7 +65,8 @@ def _split_messages(payload: pa.Array, body: pa.Array) -> pa.Array:
         "old_cells": old.cells,
         "key_only": pa.array(byte_is(marker, b"K")),
     }
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=pa.array(~main.found))
+    malformed = pa.array(~main.found)
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=malformed)
 
 
 def _split(data: np.ndarray, start: np.ndarray, end: np.ndarray, expected: np.ndarray) -> _Tuples:

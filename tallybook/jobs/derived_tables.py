@@ -59,7 +59,8 @@ def publish_definitions(
     readers = Counter(name for names in inputs.values() for name in names)
     if unknown := readers.keys() - by_name.keys() - SCHEMAS.keys():
         raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
-    in_order = [by_name[name] for name in TopologicalSorter(inputs).static_order() if name in by_name]
+    inputs_first = TopologicalSorter(inputs).static_order()
+    in_order = [by_name[name] for name in inputs_first if name in by_name]
 
     sources = sorted(readers.keys() & SCHEMAS.keys())
     tables = dict(zip(sources, source.snapshot(*sources), strict=True))

@@ -17,34 +17,33 @@ def refresh_order_holds(
 ) -> dict[str, int]:
     """Rebuild all 17 hold tables, publish them together, and return their row counts.
 
-    The orders are summed once to the grain of team, shop and day. All daily tables, for teams and
-    for shops, roll up from that instead of reading the orders again.
+    One aggregation and one window give the daily history of teams and shops alike. The daily tables
+    are all cut from that without another shuffle.
     """
-    facts = _frozen_facts(source, rules)
-    events = holds.hold_events(facts, rules)
-    activity = materialize(holds.roll_up(events, "team_id", "shop_id", "day", "created"))
+    facts, keys = _frozen_facts(source, rules), holds.LEVEL_KEYS
+    events = holds.hold_events(holds.by_level(facts), rules)
+    history = materialize(holds.with_running_holds(holds.daily_activity(events, keys), keys))
+    daily = holds.zero_filled(history)
+    latest = holds.last_daily_holds(daily, keys)
     open_daily = _open_daily(facts, rules)
+    open_totals = holds.roll_up(holds.by_level(open_daily), *keys)
+
+    per_level = {
+        "{}_created_log": holds.one_side(history, keys, "created"),
+        "{}_completed_log": holds.one_side(history, keys, "completed"),
+        "{}_order_holds_log": daily.drop("hold_count", "hold_amount"),
+        "daily_{}_holds": holds.with_sync_at(daily, run_time),
+        "last_daily_{}_holds": holds.with_sync_at(latest, run_time),
+        "created_{}_order_holds": open_totals,
+        "{}_hold_err": holds.with_sync_at(holds.hold_errors(latest, open_totals, keys), run_time),
+    }
     tables = {
         "order_created_log": holds.order_created_log(facts),
         "order_completed_log": holds.order_completed_log(facts),
         "created_daily_order_holds": open_daily,
     }
-    for level in ("team", "shop"):
-        key = f"{level}_id"
-        aligned = holds.order_holds_log(activity, [key])
-        daily = holds.with_running_holds(aligned, [key])
-        latest = holds.last_daily_holds(daily, [key])
-        open_totals = holds.roll_up(open_daily, key)
-        errors = holds.hold_errors(latest, open_totals, key)
-        tables |= {
-            f"{level}_created_log": holds.roll_up(activity.where("created"), key, "day"),
-            f"{level}_completed_log": holds.roll_up(activity.where("NOT created"), key, "day"),
-            f"{level}_order_holds_log": aligned,
-            f"daily_{level}_holds": holds.with_sync_at(daily, run_time),
-            f"last_daily_{level}_holds": holds.with_sync_at(latest, run_time),
-            f"created_{level}_order_holds": open_totals,
-            f"{level}_hold_err": holds.with_sync_at(errors, run_time),
-        }
+    for name, rows in per_level.items():
+        tables |= {name.format(level): holds.at_level(rows, level) for level in holds.LEVELS}
     return target.commit(replace=tables)
 
 
@@ -67,7 +66,7 @@ def refresh_team_holds(
             "daily_team_order_holds": holds.roll_up(open_daily, "team_id", "day"),
             "created_team_order_holds": open_totals,
             "last_daily_team_holds": latest,
-            "team_hold_err": holds.hold_errors(latest, open_totals, "team_id"),
+            "team_hold_err": holds.hold_errors(latest, open_totals, ["team_id"]),
         }
     )
     run_no = target.revision("daily_team_order_holds")

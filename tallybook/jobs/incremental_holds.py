@@ -12,11 +12,11 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.money import total
 from tallybook.jobs.merging import revisions_from
-from tallybook.operators.keyed import as_upserts, as_weighted, compare
+from tallybook.operators.keyed import DELETED, as_upserts, as_weighted
 from tallybook.operators.orders import holds
 from tallybook.operators.paging import next_load
+from tallybook.operators.stacking import stack
 from tallybook.rules import ORDER_RULES, OrderRules
 from tallybook.session import materialize
 from tallybook.sinks.tables import KeyedTable, TableSet
@@ -24,6 +24,8 @@ from tallybook.sources.folder import Source
 
 SOURCES = ("shop_orders", "order_timestamps")
 
+_DAILY_FIGURES = (*holds.DAILY_COUNTS, *holds.DAILY_AMOUNTS)
+
 
 @dataclass(frozen=True)
 class IncrementalHolds:
@@ -61,7 +63,7 @@ class IncrementalHolds:
         )
 
     def load(self, source: Source, through: Mapping[str, int | None] | None = None) -> None:
-        """Merge what each source has gained since its cursor, up to its id in ``through``, if any."""
+        """Merge what each source has gained since its cursor, up to any id in ``through``."""
         new_rows, cursors = [], {}
         for name in SOURCES:
             cursor = f"{self.daily.name}/{name}"
@@ -85,29 +87,41 @@ class IncrementalHolds:
         # An order arrives once, so its one non-null value is also the least.
         earliest = {name: F.min(name) for name in self.orders.value_columns()}
         revisions = materialize(revisions_from(self.target, self.orders, arrivals, earliest))
-        upserts = {self.orders: revisions, self.daily: self._restated_days(revisions)}
+        days = self._restated_days(as_weighted(revisions).where("created_at IS NOT NULL"))
         self.target.commit(
-            upsert={table: as_upserts(rows) for table, rows in upserts.items()}, cursors=cursors
+            upsert={self.orders: as_upserts(revisions), self.daily: days}, cursors=cursors
         )
 
-    def _restated_days(self, revisions: DataFrame) -> DataFrame:
-        facts = as_weighted(revisions).where("created_at IS NOT NULL")
-        events = holds.hold_events(
-            facts.selectExpr("*", "IF(settled_at IS NULL, NULL, 1) AS change_count"), self.rules
-        ).withColumns(
-            {"tx_count": F.col("weight"), "revenue_amount": F.expr("weight * revenue_amount")}
-        )
-        stored = self.target.matching(self.daily, facts.select(self.key))
-        adjusted = (
-            holds.order_holds_log(events, [self.key])
-            .unionByName(stored.drop("hold_count", "hold_amount"))
+    def _restated_days(self, weighted_orders: DataFrame) -> DataFrame:
+        """The upserts for the days that the orders touch, and for later ones whose hold moves."""
+        adjustments = self._adjustments(weighted_orders).withColumn("adjusted", F.lit(True))
+        stored = self.target.matching(self.daily, weighted_orders.select(self.key))
+        # Both sides have one row per day at most, so one shuffle by key serves sums and window.
+        days = (
+            stack(adjustments, stored)
+            .repartition(self.key)
             .groupBy(self.key, "day")
             .agg(
-                F.sum("created_count").alias("created_count"),
-                total("created_revenue_amount").alias("created_revenue_amount"),
-                F.sum("completed_count").alias("completed_count"),
-                total("completed_revenue_amount").alias("completed_revenue_amount"),
+                *(F.sum(name).alias(name) for name in _DAILY_FIGURES),
+                F.max("adjusted").alias("adjusted"),
+                F.max("hold_count").alias("old_count"),
+                F.max("hold_amount").alias("old_amount"),
             )
-            .where("created_count + completed_count > 0")
         )
-        return compare(stored, holds.with_running_holds(adjusted, [self.key]), self.daily.keys)
+        return (
+            holds.with_running_holds(days, [self.key])
+            .where("adjusted OR hold_count != old_count OR hold_amount != old_amount")
+            .withColumn(DELETED, F.expr("created_count + completed_count = 0"))
+        )
+
+    def _adjustments(self, weighted_orders: DataFrame) -> DataFrame:
+        """What taking the old orders out and putting the new ones in adds to each day's figures."""
+        facts = weighted_orders.withColumns(
+            {
+                "change_count": F.when(F.col("settled_at").isNotNull(), 1),
+                "revenue_amount": F.expr("IF(weight > 0, revenue_amount, -revenue_amount)"),
+            }
+        )
+        events = holds.hold_events(facts, self.rules).withColumn("tx_count", F.col("weight"))
+        by_day = holds.zero_filled(holds.event_totals(events, self.key, "day"))
+        return by_day.where(" OR ".join(f"{name} != 0" for name in _DAILY_FIGURES))

@@ -5,12 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.operators.ledger.journal import ENRICHED_SCHEMA, enrich, unusable_entries
-from tallybook.operators.paging import id_range
+from tallybook.operators.paging import covering_ranges, in_ranges, next_load
+from tallybook.operators.sizes import is_small
 from tallybook.rules import LEDGER_RULES, LedgerRules
 from tallybook.sinks.archive import Archive
 from tallybook.sources.folder import Source
 
 LOOKUPS = ("ledger_transactions", "accounts", "transaction_shops")
+QUARANTINE_SCHEMA = f"{ENRICHED_SCHEMA}, problem STRING"
 
 logger = logging.getLogger(__name__)
 
@@ -26,21 +28,31 @@ class JournalArchive:
     def __init__(self, spark: SparkSession, path: str, rules: LedgerRules = LEDGER_RULES):
         self.rules = rules
         self.entries = Archive(spark, f"{path}/entries", ENRICHED_SCHEMA)
-        self.quarantine = Archive(spark, f"{path}/quarantine", f"{ENRICHED_SCHEMA}, problem STRING")
+        self.quarantine = Archive(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
 
     def ingest(self, source: Source, through: int | None = None) -> int:
         """Archive the entries above the cursor, up to id ``through`` if given; return how many.
 
         The journal must be append-only, with ids that become visible in rising order.
         """
-        new_entries = id_range(source.table("journal_entries"), self.entries.cursor(), through)
-        return self.store(new_entries, source)
+        cursor = self.entries.cursor()
+        new_entries, last = next_load(source.table("journal_entries"), cursor, through)
+        return 0 if last == cursor else self.store(new_entries, source)
 
     def store(self, entries: DataFrame, source: Source) -> int:
-        """Enrich ``entries`` from the lookup tables as they are now, and archive the new ones."""
-        enriched = enrich(entries, *map(source.table, LOOKUPS), rules=self.rules)
+        """Enrich ``entries`` from the lookup tables as they are now, and archive the new ones.
+
+        Transactions and their shops grow with the journal. Only the stretches of them that the
+        entries refer to are read, so a small batch stays cheap however long the history is.
+        """
+        transactions, accounts, shops = map(source.table, LOOKUPS)
+        if not is_small(transactions):
+            needed = covering_ranges(entries, "transaction_id")
+            transactions = transactions.where(in_ranges("id", needed))
+            shops = shops.where(in_ranges("transaction_id", needed))
+        enriched = enrich(entries, transactions, accounts, shops, self.rules)
         return self.entries.append(enriched, before_publishing=self._quarantine)
 
     def _quarantine(self, enriched: DataFrame) -> None:
         if count := self.quarantine.append(unusable_entries(enriched, self.rules)):
-            logger.warning("quarantined %d journal entries in %s", count, self.quarantine.folder.path)
+            logger.warning("quarantined %d entries in %s", count, self.quarantine.folder.path)

@@ -4,70 +4,87 @@ Every row is written as an absolute value, never as an increment. Writing a batc
 rebuilding over tables that survived, therefore gives the same tables.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.jobs.journal_archive import JournalArchive
 from tallybook.operators.joins import overlay
-from tallybook.operators.keyed import as_upserts, compare
+from tallybook.operators.keyed import DELETED
+from tallybook.operators.ledger import closing
 from tallybook.operators.ledger.interteam import mirror_differences, on_debt_accounts
 from tallybook.operators.ledger.journal import postings
-from tallybook.operators.ledger.metrics import all_metrics, closing_balances
+from tallybook.operators.ledger.metrics import all_metrics
 from tallybook.rules import PAYABLE, RECEIVABLE, LedgerRules
 from tallybook.session import materialize_measured
 from tallybook.sinks.tables import KeyedTable, TableSet
 
-_COLUMN_TYPES = {
-    "DATE": ("day",),
-    "STRING": ("kind", "account", "account_group"),
-    "BIGINT": (
-        *("team_id", "to_team_id", "shop_id", "debtor_id", "creditor_id"),
-        *("entry_count", "last_entry_id", "last_updated"),
-    ),
-    "DECIMAL(28,2)": (
-        *("debit", "credit", "balance", "last_balance"),
-        *("amount", "payable", "receivable", "mismatch"),
-    ),
-}
-
-
-def _table(name: str, keys: str, values: str = "debit credit balance") -> KeyedTable:
-    types = {column: kind for kind, columns in _COLUMN_TYPES.items() for column in columns}
-    schema = ", ".join(f"{column} {types[column]}" for column in f"{keys} {values}".split())
-    return KeyedTable(name, tuple(keys.split()), schema)
+_MOVEMENT = "debit DECIMAL(28,2), credit DECIMAL(28,2), balance DECIMAL(28,2)"
 
-
-TEAM_ACCOUNT = _table("team_account", "team_id kind account", "debit credit balance entry_count")
-DAILY_TEAM_ACCOUNT = _table(
-    "daily_team_account", "day team_id account", "debit credit balance last_entry_id"
+TEAM_ACCOUNT = KeyedTable(
+    "team_account",
+    ("team_id", "kind", "account"),
+    f"team_id BIGINT, kind STRING, account STRING, {_MOVEMENT}, entry_count BIGINT",
+)
+DAILY_TEAM_ACCOUNT = KeyedTable(
+    "daily_team_account",
+    ("day", "team_id", "account"),
+    f"day DATE, team_id BIGINT, account STRING, {_MOVEMENT}, last_entry_id BIGINT",
+)
+DAILY_TEAM_TO_TEAM = KeyedTable(
+    "daily_team_to_team_account",
+    ("day", "team_id", "account", "to_team_id"),
+    f"day DATE, team_id BIGINT, account STRING, to_team_id BIGINT, {_MOVEMENT}",
+)
+DAILY_CASH_FLOW = KeyedTable(
+    "daily_cash_flow",
+    ("day", "team_id", "account"),
+    f"day DATE, team_id BIGINT, account STRING, {_MOVEMENT}",
+)
+DAILY_CASH_AND_STOCK = KeyedTable(
+    "daily_cash_and_stock",
+    ("day", "team_id", "account_group"),
+    f"day DATE, team_id BIGINT, account_group STRING, {_MOVEMENT}",
+)
+DAILY_SHOP_ACCOUNT = KeyedTable(
+    "daily_shop_account",
+    ("day", "shop_id", "account"),
+    f"day DATE, shop_id BIGINT, account STRING, {_MOVEMENT}",
+)
+SHOP_LAST_UPDATED = KeyedTable(
+    "shop_last_updated",
+    ("shop_id", "account"),
+    "shop_id BIGINT, account STRING, last_entry_id BIGINT, last_updated BIGINT",
 )
-DAILY_TEAM_TO_TEAM = _table("daily_team_to_team_account", "day team_id account to_team_id")
-DAILY_CASH_FLOW = _table("daily_cash_flow", "day team_id account")
-DAILY_CASH_AND_STOCK = _table("daily_cash_and_stock", "day team_id account_group")
-DAILY_SHOP_ACCOUNT = _table("daily_shop_account", "day shop_id account")
-SHOP_LAST_UPDATED = _table("shop_last_updated", "shop_id account", "last_entry_id last_updated")
-SHOP_CLOSING_BALANCE = _table(
-    "shop_closing_balance", "shop_id account day", "debit credit balance last_balance"
+SHOP_CLOSING_BALANCE = KeyedTable(
+    "shop_closing_balance",
+    ("shop_id", "account", "day"),
+    f"shop_id BIGINT, account STRING, day DATE, {_MOVEMENT}, last_balance DECIMAL(28,2)",
 )
 DIFFERENCES = {
-    account: _table(f"{account}_diff", "day team_id to_team_id", "amount mismatch")
+    account: KeyedTable(
+        f"{account}_diff",
+        ("day", "team_id", "to_team_id"),
+        "day DATE, team_id BIGINT, to_team_id BIGINT, amount DECIMAL(28,2), mismatch DECIMAL(28,2)",
+    )
     for account in (PAYABLE, RECEIVABLE)
 }
-MISMATCHES = _table(
-    "interteam_mismatches", "day debtor_id creditor_id", "payable receivable mismatch"
+MISMATCHES = KeyedTable(
+    "interteam_mismatches",
+    ("day", "debtor_id", "creditor_id"),
+    """day DATE, debtor_id BIGINT, creditor_id BIGINT,
+       payable DECIMAL(28,2), receivable DECIMAL(28,2), mismatch DECIMAL(28,2)""",
 )
 
 # Cursors: the greatest entry id counted, and the day through which closing balances run.
 LAST_ENTRY = "last_entry_id"
 CLOSED_THROUGH = "closed_through"
 
-_SHOP_ACCOUNT = ["shop_id", "account"]
-
 
 def publish_metrics(target: TableSet, changed: DataFrame, as_of: date, rules: LedgerRules) -> None:
     """Upsert changed rows of `all_metrics`, with all that follows from them, in one commit."""
+    close_through(target, as_of)
     changed, seen = materialize_measured(changed, last=F.max("last_entry_id"))
     upserts = _by_table(changed, rules)
     upserts |= _differences(_with_mirrors(target, upserts[DAILY_TEAM_TO_TEAM]))
@@ -79,17 +96,28 @@ def publish_metrics(target: TableSet, changed: DataFrame, as_of: date, rules: Le
 
 def publish_shop_days(target: TableSet, changed_days: DataFrame, as_of: date) -> None:
     """Upsert changed daily shop rows, and every closing balance that they or ``as_of`` move."""
-    closing = _restated_balances(target, changed_days, as_of)
+    close_through(target, as_of)
+    balances = _restated_balances(target, changed_days, as_of)
     target.commit(
-        upsert={DAILY_SHOP_ACCOUNT: changed_days, SHOP_CLOSING_BALANCE: closing},
+        upsert={DAILY_SHOP_ACCOUNT: changed_days, SHOP_CLOSING_BALANCE: balances},
         cursors={CLOSED_THROUGH: as_of.isoformat()},
     )
 
 
 def close_through(target: TableSet, as_of: date) -> None:
-    """Carry all closing balances to ``as_of`` without waiting for an entry to arrive."""
-    if target.cursors.get(CLOSED_THROUGH) not in (None, as_of.isoformat()):
-        publish_shop_days(target, target.read(DAILY_SHOP_ACCOUNT).limit(0), as_of)
+    """Make all stored closing balances end on ``as_of``, whether or not an entry has arrived."""
+    closed_through = date.fromisoformat(target.cursors.get(CLOSED_THROUGH, as_of.isoformat()))
+    if closed_through == as_of:
+        return
+    stored = target.read(SHOP_CLOSING_BALANCE)
+    if closed_through < as_of:
+        days = target.read(DAILY_SHOP_ACCOUNT)
+        changes = closing.carried_forward(stored, days, closed_through, as_of)
+    else:
+        changes = stored.where(F.col("day") > as_of).withColumn(DELETED, F.lit(True))
+    target.commit(
+        upsert={SHOP_CLOSING_BALANCE: changes}, cursors={CLOSED_THROUGH: as_of.isoformat()}
+    )
 
 
 def replay_archive(
@@ -106,7 +134,7 @@ def replay_archive(
     )
     tables = _by_table(metrics, archive.rules)
     tables |= _differences(tables[DAILY_TEAM_TO_TEAM])
-    tables[SHOP_CLOSING_BALANCE] = closing_balances(tables[DAILY_SHOP_ACCOUNT], as_of)
+    tables[SHOP_CLOSING_BALANCE] = closing.closing_balances(tables[DAILY_SHOP_ACCOUNT], as_of)
     cursors = {LAST_ENTRY: seen["last"], CLOSED_THROUGH: as_of.isoformat()}
     return target.commit(replace=tables, cursors=cursors)
 
@@ -143,31 +171,7 @@ def _with_mirrors(target: TableSet, changed: DataFrame) -> DataFrame:
 
 
 def _restated_balances(target: TableSet, changed_days: DataFrame, as_of: date) -> DataFrame:
-    """The closing balances that change, recomputed from each shop account's first changed day."""
-    if CLOSED_THROUGH not in target.cursors:
-        return closing_balances(changed_days, as_of)
-    closed_through = date.fromisoformat(target.cursors[CLOSED_THROUGH])
-    touched = changed_days.select(*_SHOP_ACCOUNT, "day")
-    if closed_through == as_of:
-        days, closing = (
-            target.matching(table, touched.drop("day"))
-            for table in (DAILY_SHOP_ACCOUNT, SHOP_CLOSING_BALANCE)
-        )
-    else:
-        days, closing = target.read(DAILY_SHOP_ACCOUNT), target.read(SHOP_CLOSING_BALANCE)
-        first_open_day = min(closed_through, as_of) + timedelta(days=1)
-        touched = touched.union(days.select(*_SHOP_ACCOUNT, F.lit(first_open_day)))
-    scope = touched.groupBy(*_SHOP_ACCOUNT).agg(F.min("day").alias("since"))
-
-    days = overlay(days, changed_days.select(*days.columns), DAILY_SHOP_ACCOUNT.keys)
-    stored = closing.join(scope, _SHOP_ACCOUNT)
-    # The last unchanged day stands in for all earlier ones, with its closing balance as movement.
-    opening = stored.where("day = since - 1").withColumn("balance", F.col("last_balance"))
-    series = (
-        days.join(scope, _SHOP_ACCOUNT)
-        .where("day >= since")
-        .unionByName(opening.drop("last_balance"))
-    )
-    fresh = closing_balances(series, as_of).join(scope, _SHOP_ACCOUNT)
-    before, after = (rows.where("day >= since").drop("since") for rows in (stored, fresh))
-    return as_upserts(compare(before, after, SHOP_CLOSING_BALANCE.keys))
+    """The closing balances that change, from each shop account's first changed day on."""
+    affected = closing.every_day(changed_days, as_of)
+    stored = target.matching(SHOP_CLOSING_BALANCE, affected.select(*SHOP_CLOSING_BALANCE.keys))
+    return closing.restated(stored, affected)

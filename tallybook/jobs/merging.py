@@ -1,19 +1,26 @@
-"""Merging new rows into published tables. The work follows the size of the load, not the table."""
+"""Merging new rows into published tables. The work follows the load's size, not the table's."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.operators.keyed import DELETED, as_upserts, fold, newest
+from tallybook.operators.joins import Probe
+from tallybook.operators.keyed import DELETED, as_upserts, combine, fold, newest
 from tallybook.sinks.tables import KeyedTable, TableSet
 
 
 def revisions_from(
     target: TableSet, table: KeyedTable, arrivals: DataFrame, merged: Mapping[str, Column]
 ) -> DataFrame:
-    """What ``arrivals`` change in ``table`` when each key's rows are aggregated by ``merged``."""
-    return fold(target.matching(table, arrivals.select(*table.keys)), arrivals, table.keys, merged)
+    """What ``arrivals`` change in ``table`` when each key's rows are aggregated by ``merged``.
+
+    The aggregates are applied in stages, so they must be ones such as sums and maximums.
+    """
+    if table.name not in target.names():
+        return fold(target.read(table), arrivals, table.keys, merged)
+    batch = Probe.measure(combine(arrivals, table.keys, merged), table.keys)
+    return fold(target.read(table, batch.candidates), batch.rows, table.keys, merged)
 
 
 def newer_revisions(
@@ -35,7 +42,7 @@ def upsert_latest(target: TableSet, table: KeyedTable, updates: DataFrame, seque
 def adjusted_totals(
     target: TableSet, table: KeyedTable, weighted: DataFrame, count: str
 ) -> DataFrame:
-    """The upserts that add ``weighted`` rows to a table of sums; a group goes when ``count`` is 0."""
+    """The upserts that add ``weighted`` rows to a table of sums. A ``count`` of 0 ends a group."""
     measures = table.value_columns()
     deltas = weighted.selectExpr(*table.keys, *(f"weight * {name} AS {name}" for name in measures))
     revisions = revisions_from(target, table, deltas, {name: F.sum(name) for name in measures})

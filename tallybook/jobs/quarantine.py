@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 
 from tallybook.jobs.journal_archive import LOOKUPS
 from tallybook.operators.changes.events import RecordField, changes_for, typed_records
-from tallybook.operators.changes.wal import ReplicationLog, decode
+from tallybook.operators.changes.wal import ReplicationLog
 from tallybook.operators.ledger.audit import journal_problems
-from tallybook.operators.ledger.journal import enrich, is_shop_selling, is_sided, postings
-from tallybook.operators.ledger.metrics import daily_shop_account
+from tallybook.operators.ledger.journal import enrich, postings
+from tallybook.operators.ledger.metrics import shop_days_and_unsided
 from tallybook.rules import LEDGER_RULES, LedgerRules
 from tallybook.session import materialize
 from tallybook.sinks.tables import TableSet
@@ -37,8 +37,7 @@ def validate_journal(
 def validate_replication_log(source: Source, target: TableSet) -> DataFrame:
     """Quarantine and return the messages that can't be decoded, committed or not."""
     log = ReplicationLog(source.table("wal_messages"))
-    decoded = decode(log.with_relation(log.row_messages()))
-    return quarantine(target, "wal_quarantine", log.rejected(decoded))
+    return quarantine(target, "wal_quarantine", log.rejected(log.changes()))
 
 
 def checked_shop_days(
@@ -46,8 +45,10 @@ def checked_shop_days(
 ) -> DataFrame:
     """Daily shop movements, after quarantining the selling entries that have no normal side."""
     enriched = enrich(*source.snapshot("journal_entries", *LOOKUPS), rules=rules)
-    quarantine(target, "unsided_shop_entries", enriched.where(is_shop_selling(rules) & ~is_sided()))
-    return daily_shop_account(postings(enriched, rules), rules)
+    rows = materialize(shop_days_and_unsided(postings(enriched, rules), rules))
+    unsided = rows.where("unsided_id IS NOT NULL").withColumnRenamed("unsided_id", "id")
+    quarantine(target, "unsided_shop_entries", unsided.drop("balance"))
+    return rows.where("unsided_id IS NULL").drop("unsided_id")
 
 
 def checked_records(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.source_text import parse_text
 from tallybook.operators.changes.events import changes_for
-from tallybook.operators.keyed import newest
+from tallybook.operators.keyed import combine, newest
 from tallybook.operators.ordered import Ordering
 from tallybook.session import materialize
 from tallybook.sources.schemas import SOURCE_SCHEMA
@@ -62,7 +62,8 @@ class Replica:
         for name, kind in self.columns.items():
             text = F.expr(f"IF(mod_type = 'delete', NULL, data['{name}'])")
             sets = f"mod_type = 'delete' OR map_contains_key(data, '{name}')"
-            values += [parse_text(text, kind).alias(name), F.expr(f"IF({sets}, lsn, NULL) AS {name}_lsn")]
+            values.append(parse_text(text, kind).alias(name))
+            values.append(F.expr(f"IF({sets}, lsn, NULL) AS {name}_lsn"))
         states = changes_for(events, self.table, self.schema).select(
             parse_text(F.expr("data['id']"), "bigint").alias("id"),
             F.expr("lsn AS last_lsn"),
@@ -85,10 +86,20 @@ class Replica:
         )
 
     def apply(self, snapshot: DataFrame, events: DataFrame) -> DataFrame:
-        """The table after all ``events``."""
-        states = self.snapshot_states(snapshot).unionByName(self.event_states(events))
-        aggregates = (value.alias(name) for name, value in self.merged().items())
-        return self.rows(states.groupBy("id").agg(*aggregates))
+        """The table after all ``events``.
+
+        The events are merged first, so the far larger snapshot only takes part in one join, and
+        both sides of that join hold each id once.
+        """
+        changed = combine(self.event_states(events), ["id"], self.merged()).alias("new")
+        both = self.snapshot_states(snapshot).alias("old").join(changed, "id", "full")
+        states = both.selectExpr(
+            "id",
+            "coalesce(new.last_lsn, old.last_lsn) AS last_lsn",
+            "coalesce(new.last_mod_type, old.last_mod_type) AS last_mod_type",
+            *(f"nvl2(new.{name}_lsn, new.{name}, old.{name}) AS {name}" for name in self.columns),
+        )
+        return self.rows(states)
 
     def history(self, snapshot: DataFrame, events: DataFrame) -> DataFrame:
         """Every version of every row, with the positions between which it held.
@@ -108,14 +119,17 @@ class Replica:
         altered = " OR ".join(
             f"({name}_lsn IS NOT NULL AND NOT {name} <=> _{name}.value)" for name in self.columns
         )
-        turning_points = traced.where(f"({live}) != coalesce(_was_live, false) OR {altered}").selectExpr(
+        appears_or_goes = f"({live}) != coalesce(_was_live, false)"
+        turning_points = traced.where(f"{appears_or_goes} OR {altered}").selectExpr(
             "id",
             "last_lsn",
             f"{live} AS starts",
             *(f"IF({name}_lsn IS NULL, _{name}.value, {name}) AS {name}" for name in self.columns),
         )
         versions = by_row.running(
-            turning_points, sums={"version_no": "int(starts)"}, following={"valid_to_lsn": "last_lsn"}
+            turning_points,
+            sums={"version_no": "int(starts)"},
+            following={"valid_to_lsn": "last_lsn"},
         )
         return versions.where("starts").selectExpr(
             "id",

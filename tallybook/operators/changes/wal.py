@@ -1,12 +1,15 @@
 """Decoding PostgreSQL's logical replication log (protocol 2) in parallel.
 
 The log is made to be read front to back: a message's layout depends on whether an earlier one
-opened a streamed segment, and its column names come from an earlier definition. Both are "the
-latest earlier value" along the log, which `Ordering` finds for all slices of the log at once.
-After that every message can be decoded on its own.
+opened a streamed segment, and its column names come from an earlier definition. Here the log is
+cut into slices instead. The few *control* messages that others depend on are picked out first,
+and each slice gets a copy of those in force where it starts. One shuffle by slice then gives every
+row message its context, after which it can be decoded on its own.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.wal_fields import (
@@ -18,45 +21,48 @@ from tallybook.functions.wal_fields import (
     uint_at,
 )
 from tallybook.functions.wal_tuples import split_tuples
+from tallybook.operators.hot_keys import piece_count
 from tallybook.operators.joins import join_lookup
-from tallybook.operators.ordered import Ordering
-from tallybook.session import materialize_measured
+from tallybook.operators.sizes import can_broadcast
+from tallybook.operators.slices import SLICE, Slices
+from tallybook.operators.stacking import stack
+from tallybook.session import materialize, materialize_measured
 
-KNOWN_TAGS = tuple("BCRIUDSEcATYOM")
-# Begin, commit, truncate, type, origin and logical messages have no bearing on row changes.
-BOOKKEEPING_TAGS = "BCTYOM"
 ROW_TAGS = {"I": "insert", "U": "update", "D": "delete"}
-
-# Control messages, by tag and full size. A shorter one is malformed and has no effect.
-IS_BEGIN = "(tag = 'B' AND octet_length(payload) >= 21)"
-IS_SEGMENT_START = "(tag = 'S' AND octet_length(payload) >= 6)"
-IS_STREAM_COMMIT = "(tag = 'c' AND octet_length(payload) >= 30)"
-IS_ABORT = "(tag = 'A' AND octet_length(payload) >= 9)"
+# Relation definition, segment start, segment end, stream commit and abort.
+CONTROL_TAGS = ("R", "S", "E", "c", "A")
+# Begin, commit, truncate, type, origin and logical message. They have no bearing on row changes.
+BOOKKEEPING_TAGS = ("B", "C", "T", "Y", "O", "M")
 
 DEFINITION_TYPE = """STRUCT<
     schema_name: STRING, table_name: STRING,
     column_names: ARRAY<STRING>, type_ids: ARRAY<BIGINT>, is_key: ARRAY<BOOLEAN>
 >"""
 
+# Messages of a fixed size, by tag and that size. A shorter one is malformed and has no effect.
+_IS_BEGIN = "(tag = 'B' AND octet_length(payload) >= 21)"
+_IS_SEGMENT_START = "(tag = 'S' AND octet_length(payload) >= 6)"
+_IS_STREAM_COMMIT = "(tag = 'c' AND octet_length(payload) >= 30)"
+_IS_ABORT = "(tag = 'A' AND octet_length(payload) >= 9)"
+
 _NO_SEGMENT = -1
+# The segment that is open after a message that starts or ends one; null for other messages.
+_SEGMENT = f"""CASE WHEN {_IS_SEGMENT_START} THEN {uint_at(2, 4)}
+                    WHEN tag = 'E' THEN {_NO_SEGMENT} END"""
 _BYTES_PER_ENDING = 32
 
 
 class ReplicationLog:
-    """A stretch of the log with each message once, placed in its segment and transaction.
+    """A stretch of the log.
 
     Args:
         messages: ``lsn`` and ``payload``, in any row order and with any repeats.
         open_segment: the xid of the segment that was open where the stretch begins, if any.
         known_definitions: the `definitions` in force there, if any.
-        ignored: the tags of messages that the caller has no use for.
 
     Attributes:
-        messages: adds ``tag``, ``deliveries``, ``segment_xid`` (null outside segments), ``xid``
-            (the message's own, inside segments), ``begin_lsn`` (of the latest begin) and ``body``
-            (where the fields after the tag and xid start).
-        last_lsn: where the stretch ends; None if it is empty.
-        open_segment: the xid of the segment that is open there, if any.
+        slices: how the stretch is cut along ``lsn``.
+        open_segment: the xid of the segment that is open where the stretch ends, if any.
     """
 
     def __init__(
@@ -64,154 +70,219 @@ class ReplicationLog:
         messages: DataFrame,
         open_segment: int | None = None,
         known_definitions: DataFrame | None = None,
-        ignored: str = BOOKKEEPING_TAGS,
     ):
+        self.slices = Slices.measure(messages, ["lsn"], piece_count(messages.sparkSession))
+        self._messages = self.slices.assign(messages.selectExpr("*", f"{char_at(1)} AS tag"))
         self._known_definitions = known_definitions
-        self.order = Ordering.measure(messages, [], ["lsn"])
-        wanted = messages.selectExpr("*", f"{char_at(1)} AS tag").where(~F.col("tag").isin(*ignored))
-        marked = self.order.running(
-            wanted.groupBy("lsn", "tag", "payload").agg(F.count("*").alias("deliveries")),
-            latest={
-                "segment": f"""CASE WHEN {IS_SEGMENT_START} THEN {uint_at(2, 4)}
-                                    WHEN tag = 'E' THEN {_NO_SEGMENT} END""",
-                "begin_lsn": f"IF({IS_BEGIN}, lsn, NULL)",
-            },
-        )
-        at_start = _NO_SEGMENT if open_segment is None else open_segment
-        placed = marked.selectExpr(
-            "* EXCEPT (segment)",
-            f"nullif(coalesce(segment, {at_start}), {_NO_SEGMENT}) AS segment_xid",
+        self._first_segment = _NO_SEGMENT if open_segment is None else open_segment
+        # Messages of unknown type are set aside in the same pass as the control messages.
+        self._control, seen = materialize_measured(
+            self._distinct(~F.col("tag").isin(*ROW_TAGS, *BOOKKEEPING_TAGS)),
+            segment=F.expr(f"max_by({_SEGMENT}, IF({_SEGMENT} IS NULL, NULL, lsn))"),
+            endings=F.expr(f"count_if({_IS_STREAM_COMMIT} OR {_IS_ABORT})"),
         )
-        stored, end = materialize_measured(
-            placed,
-            lsn=F.max("lsn"),
-            segment=F.max_by("segment_xid", "lsn"),
-            endings=F.expr(f"count_if({IS_STREAM_COMMIT} OR {IS_ABORT})"),
-        )
-        self._ending_count = end["endings"]
-        self.last_lsn, self.open_segment = end["lsn"], end["segment"]
-        self.messages = stored.selectExpr(
-            "*",
-            f"IF(segment_xid IS NULL, NULL, {uint_at(2, 4)}) AS xid",
-            "IF(segment_xid IS NULL, 2, 6) AS body",
-        )
-
-    def row_messages(self) -> DataFrame:
-        """The inserts, updates and deletes, still encoded, with their ``relation_id``."""
-        rows = self.messages.where(F.col("tag").isin(*ROW_TAGS))
-        return rows.selectExpr("*", f"{uint_at('body', 4)} AS relation_id")
+        self._ending_count = seen["endings"]
+        last_segment = self._first_segment if seen["segment"] is None else seen["segment"]
+        self.open_segment = None if last_segment == _NO_SEGMENT else last_segment
 
-    def definitions(self) -> DataFrame:
-        """The well-formed relation definitions: ``relation_id``, ``lsn`` and ``definition``."""
-
-        def per_column(field: str) -> str:
-            return f"transform(slice(bounds, 1, size(bounds) - 1), (start, i) -> {field})"
-
-        located = (
-            self.messages.where("tag = 'R'")
-            .selectExpr("*", f"{after_string('body + 4')} AS table_at")
-            .selectExpr("*", f"{after_string('table_at')} AS identity_at")
-            .withColumn("bounds", _once(F.expr(column_bounds("identity_at + 1"))))
-        )
-        return located.where("element_at(bounds, -1) <= octet_length(payload) + 1").selectExpr(
-            f"{uint_at('body', 4)} AS relation_id",
-            "lsn",
-            f"""named_struct(
-                'schema_name', {text_between("body + 4", "table_at - 1")},
-                'table_name', {text_between("table_at", "identity_at - 1")},
-                'column_names', {per_column(text_between("start + 1", "bounds[i + 1] - 9"))},
-                'type_ids', {per_column(uint_at("bounds[i + 1] - 8", 4))},
-                'is_key', {per_column(uint_at("start", 1) + " = 1")}
-            ) AS definition""",
+    def begins(self) -> DataFrame:
+        """The ``lsn``, ``xid`` and ``commit_time`` of ordinary transactions, repeats included."""
+        return self._messages.where(_IS_BEGIN).selectExpr(
+            "lsn", f"{uint_at(18, 4)} AS xid", f"{time_at(10)} AS commit_time"
         )
 
+    def segment_starts(self) -> DataFrame:
+        """The ``lsn`` and ``segment_xid`` of each segment of a streamed transaction."""
+        starts = self._control.where(_IS_SEGMENT_START)
+        return starts.selectExpr("lsn", f"{uint_at(2, 4)} AS segment_xid")
+
     def stream_commits(self) -> DataFrame:
         """The commits of streamed transactions: ``lsn``, ``segment_xid`` and ``commit_time``."""
-        return self.messages.where(IS_STREAM_COMMIT).selectExpr(
+        return self._control.where(_IS_STREAM_COMMIT).selectExpr(
             "lsn", f"{uint_at(2, 4)} AS segment_xid", f"{time_at(23)} AS commit_time"
         )
 
     def aborts(self) -> DataFrame:
         """The aborted ``xid`` of each abort: its ``segment_xid``, or one of its subtransactions."""
-        return self.messages.where(IS_ABORT).selectExpr(
+        return self._control.where(_IS_ABORT).selectExpr(
             f"{uint_at(2, 4)} AS segment_xid", f"{uint_at(6, 4)} AS xid"
         )
 
-    def with_relation(self, row_messages: DataFrame) -> DataFrame:
-        """Add each row message's ``relation``: the latest earlier definition of it, if any."""
-        definitions = self.definitions()
+    def definitions(self) -> DataFrame:
+        """The well-formed relation definitions: ``relation_id``, ``lsn`` and ``definition``."""
+        return self._definitions.drop(SLICE)
+
+    def changes(self) -> DataFrame:
+        """Every insert, update and delete once, decoded, whether or not its transaction commits.
+
+        Columns:
+            lsn, deliveries: the message's position, and how often it was delivered.
+            segment_xid, xid: its streamed transaction and its own xid; null outside segments.
+            relation: the definition that it follows.
+            mod_type: 'insert', 'update' or 'delete'.
+            cells: the new row, or the old one of a delete. Unchanged columns have no cell.
+            old_cells: what an update says about the old row, if anything.
+            problem, payload: why it can't be decoded, and the message itself; else both null.
+        """
+        definitions = self._definitions
         if self._known_definitions is not None:
-            definitions = definitions.unionByName(self._known_definitions)
-        defined = self.order.within("relation_id").running(
-            row_messages.unionByName(definitions, allowMissingColumns=True),
-            latest={"relation": "definition"},
+            definitions = stack(definitions, self._known_definitions.withColumn(SLICE, F.lit(0)))
+        in_force = self.slices.carry_forward(definitions, "lsn", "relation_id")
+        defined = (
+            self._row_messages_with(in_force)
+            .withColumn("relation_id", F.expr(f"coalesce(relation_id, {uint_at('body', 4)})"))
+            .withColumn("relation", _latest("definition", "relation_id"))
+        )
+        return _decoded(defined.where("tag IS NOT NULL"))
+
+    def committed_changes(self) -> DataFrame:
+        """The usable `changes` of committed transactions."""
+        usable = self.changes().where("problem IS NULL")
+        return self.with_outcome(usable).where("outcome = 'committed'")
+
+    def change_owners(self) -> DataFrame:
+        """Each well-formed row message's ``segment_xid``, ``xid`` and latest ``begin_lsn``."""
+        begins = self._messages.where(_IS_BEGIN).selectExpr(SLICE, "lsn", "lsn AS begin_lsn")
+        placed = self._row_messages_with(self.slices.carry_forward(begins, "lsn"))
+        owned = placed.withColumn("begin_lsn", _latest("begin_lsn")).where("tag IS NOT NULL")
+        well_formed = _with_tuples(owned).where("tuples IS NOT NULL")
+        return well_formed.select("segment_xid", "xid", "begin_lsn")
+
+    def rejected(self, changes: DataFrame) -> DataFrame:
+        """Messages of unknown type and the `changes` with a problem, each with its ``reason``."""
+        kept = ("payload", "deliveries")
+        unknown = self._control.where(~F.col("tag").isin(*CONTROL_TAGS))
+        return unknown.selectExpr("lsn", "'unknown_type' AS reason", *kept).unionByName(
+            changes.where("problem IS NOT NULL").selectExpr("lsn", "problem AS reason", *kept)
         )
-        return defined.where("tag IS NOT NULL").drop("definition")
 
     def with_outcome(
-        self, row_messages: DataFrame, earlier_aborts: DataFrame | None = None
+        self, changes: DataFrame, earlier_aborts: DataFrame | None = None
     ) -> DataFrame:
-        """Add each row message's ``outcome`` so far: 'committed', 'aborted' or 'open'.
-
-        A change outside a segment is only ever sent once committed, and skips the joins.
-        """
+        """Add each change's ``outcome`` so far: 'committed', 'aborted' or 'open'."""
         aborts, ending_count = self.aborts(), self._ending_count
         if earlier_aborts is not None:
-            aborts, ending_count = aborts.union(earlier_aborts), ending_count + earlier_aborts.count()
-        endings = {
-            "segment_xid": self.stream_commits().groupBy("segment_xid").agg(F.max("lsn").alias("commit_lsn")),
-            "xid": aborts.selectExpr("xid", "true AS aborted").distinct(),
-        }
-        streamed = row_messages.where("segment_xid IS NOT NULL")
-        for key, lookup in endings.items():
-            streamed = join_lookup(streamed, lookup, [key], "lsn", "left", _BYTES_PER_ENDING * ending_count)
-        outcome = "CASE WHEN aborted THEN 'aborted' WHEN commit_lsn > lsn THEN 'committed' ELSE 'open' END"
-        plain = row_messages.where("segment_xid IS NULL").selectExpr("*", "'committed' AS outcome")
-        return plain.union(streamed.selectExpr(*row_messages.columns, outcome))
+            aborts = aborts.union(earlier_aborts)
+            ending_count += earlier_aborts.count()
+        endings = (
+            self.stream_commits()
+            .selectExpr("segment_xid AS xid", "lsn AS commit_lsn", "false AS aborted")
+            .union(aborts.selectExpr("xid", "NULL", "true"))
+            .groupBy("xid")
+            .agg(F.expr("struct(max(commit_lsn) AS commit_lsn, max(aborted) AS aborted)"))
+        )
+        size = _BYTES_PER_ENDING * ending_count
+        if can_broadcast(changes.sparkSession, size):
+            return _judged(changes, endings, size)
+        # The joins now shuffle, so the changes outside segments are kept away from them.
+        changes = materialize(changes)
+        plain = changes.where("segment_xid IS NULL").withColumn("outcome", F.lit("committed"))
+        return plain.union(_judged(changes.where("segment_xid IS NOT NULL"), endings, size))
 
-    def committed_changes(self) -> DataFrame:
-        """The usable changes of committed transactions, as `decode` gives them."""
-        committed = self.with_outcome(self.row_messages()).where("outcome = 'committed'")
-        return decode(self.with_relation(committed)).where("problem IS NULL")
+    @cached_property
+    def _segment_bounds(self) -> DataFrame:
+        """The starts and ends of segments, in their own slices and those that they reach into."""
+        bounds = self._control.selectExpr(SLICE, "lsn", f"{_SEGMENT} AS segment").dropna()
+        return materialize(self.slices.carry_forward(bounds, "lsn"))
 
-    def rejected(self, decoded: DataFrame) -> DataFrame:
-        """Messages of unknown type and ``decoded`` ones with a problem, with their ``reason``."""
-        kept = ("payload", "deliveries")
-        unknown = self.messages.where(~F.col("tag").isin(*KNOWN_TAGS))
-        return unknown.selectExpr("lsn", "'unknown_type' AS reason", *kept).unionByName(
-            decoded.where("problem IS NOT NULL").selectExpr("lsn", "problem AS reason", *kept)
+    @cached_property
+    def _definitions(self) -> DataFrame:
+        return materialize(_parsed_definitions(self._in_segments(self._control.where("tag = 'R'"))))
+
+    def _distinct(self, wanted: Column) -> DataFrame:
+        """The wanted messages once each, with their ``deliveries``."""
+        copies = self._messages.where(wanted).groupBy(SLICE, "lsn", "tag", "payload")
+        return copies.agg(F.count("*").alias("deliveries"))
+
+    def _row_messages_with(self, markers: DataFrame) -> DataFrame:
+        """The row messages in their segments, stacked with ``markers``, whose ``tag`` is null."""
+        return self._in_segments(stack(self._distinct(F.col("tag").isin(*ROW_TAGS)), markers))
+
+    def _in_segments(self, sliced: DataFrame) -> DataFrame:
+        """Add ``segment_xid``, ``xid`` and ``body``, where the fields after tag and xid start."""
+        stacked = stack(sliced, self._segment_bounds)
+        segment = F.coalesce(_latest("segment"), F.lit(self._first_segment))
+        placed = stacked.withColumn("current", segment).where("segment IS NULL")
+        inside = f"current != {_NO_SEGMENT}"
+        return placed.selectExpr(
+            "* EXCEPT (segment, current)",
+            f"IF({inside}, current, NULL) AS segment_xid",
+            f"IF({inside}, {uint_at(2, 4)}, NULL) AS xid",
+            f"IF({inside}, 6, 2) AS body",
         )
 
 
-def with_tuples(row_messages: DataFrame) -> DataFrame:
-    """Add the ``tuples`` of each row message, as `split_tuples` gives them."""
-    return row_messages.withColumn("tuples", _once(split_tuples(F.col("payload"), F.col("body"))))
+def _latest(column: str, *keys: str) -> Column:
+    """The last non-null value of ``column`` so far in the slice, among rows with the same keys."""
+    so_far = Window.partitionBy(SLICE, *keys).orderBy("lsn")
+    return F.last(column, ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
 
 
-def decode(defined: DataFrame) -> DataFrame:
-    """Decode row messages that have their ``relation``.
+def _once(value: Column) -> Column:
+    """``value`` as a generator, computed once. Filters would copy a plain column's expression."""
+    return F.explode(F.array(value))
 
-    Adds ``problem``, null for a usable change, and for those ``schema_name``, ``table_name``,
-    ``mod_type``, ``cells`` (the new row, or the old one of a delete) and ``old_cells`` (what an
-    update says about the old row, if anything). Unchanged columns have no cell.
-    """
+
+def _parsed_definitions(relations: DataFrame) -> DataFrame:
+    def per_column(field: str) -> str:
+        return f"transform(slice(bounds, 1, size(bounds) - 1), (start, i) -> {field})"
+
+    located = (
+        relations.selectExpr("*", f"{after_string('body + 4')} AS table_at")
+        .selectExpr("*", f"{after_string('table_at')} AS identity_at")
+        .withColumn("bounds", _once(F.expr(column_bounds("identity_at + 1"))))
+    )
+    return located.where("element_at(bounds, -1) <= octet_length(payload) + 1").selectExpr(
+        f"{uint_at('body', 4)} AS relation_id",
+        SLICE,
+        "lsn",
+        f"""named_struct(
+            'schema_name', {text_between("body + 4", "table_at - 1")},
+            'table_name', {text_between("table_at", "identity_at - 1")},
+            'column_names', {per_column(text_between("start + 1", "bounds[i + 1] - 9"))},
+            'type_ids', {per_column(uint_at("bounds[i + 1] - 8", 4))},
+            'is_key', {per_column(uint_at("start", 1) + " = 1")}
+        ) AS definition""",
+    )
+
+
+def _with_tuples(row_messages: DataFrame) -> DataFrame:
+    return row_messages.withColumn("tuples", _once(split_tuples(F.col("payload"), F.col("body"))))
+
+
+def _decoded(row_messages: DataFrame) -> DataFrame:
     mod_types = " ".join(f"WHEN '{tag}' THEN '{name}'" for tag, name in ROW_TAGS.items())
-    return with_tuples(defined).selectExpr(
-        "* EXCEPT (tuples)",
-        """CASE WHEN tuples IS NULL THEN 'malformed'
-                WHEN relation IS NULL THEN 'unknown_relation'
-                WHEN tuples.width != size(relation.type_ids) THEN 'column_count' END AS problem""",
-        "relation.schema_name",
-        "relation.table_name",
+    problem = """CASE WHEN tuples IS NULL THEN 'malformed'
+                      WHEN relation IS NULL THEN 'unknown_relation'
+                      WHEN tuples.width != size(relation.type_ids) THEN 'column_count' END"""
+    # A key-only old tuple pads the other columns with nulls that aren't their old values.
+    old_cells = """CASE WHEN tuples.old_width = size(relation.type_ids) THEN filter(
+        tuples.old_cells, cell -> NOT tuples.key_only OR relation.is_key[cell.column_no - 1]
+    ) END"""
+    return _with_tuples(row_messages).selectExpr(
+        "lsn",
+        "deliveries",
+        "segment_xid",
+        "xid",
+        "relation",
         f"CASE tag {mod_types} END AS mod_type",
         "tuples.cells",
-        # A key-only old tuple pads the other columns with nulls that aren't their old values.
-        """CASE WHEN tuples.old_width = size(relation.type_ids) THEN filter(
-               tuples.old_cells, cell -> NOT tuples.key_only OR relation.is_key[cell.column_no - 1]
-           ) END AS old_cells""",
+        f"{old_cells} AS old_cells",
+        f"{problem} AS problem",
+        f"nvl2({problem}, payload, NULL) AS payload",
     )
 
 
-def _once(value: Column) -> Column:
-    """``value`` as a generator, computed once. Filters would copy a plain column's expression."""
-    return F.explode(F.array(value))
+def _judged(changes: DataFrame, endings: DataFrame, size: int) -> DataFrame:
+    """Look up how a change's transaction ended, and how its own subtransaction did."""
+    joined = changes
+    for key, name in (("segment_xid", "whole"), ("xid", "own")):
+        lookup = endings.toDF(key, name)
+        joined = join_lookup(
+            joined, lookup, [key], spread="lsn", how="left", lookup_bytes=size, measure_on=changes
+        )
+    # A change outside a segment is only ever sent once it is committed.
+    outcome = """CASE WHEN own.aborted THEN 'aborted'
+                      WHEN segment_xid IS NULL OR whole.commit_lsn > lsn THEN 'committed'
+                      WHEN whole.aborted THEN 'aborted' ELSE 'open' END"""
+    return joined.selectExpr(*changes.columns, f"{outcome} AS outcome")

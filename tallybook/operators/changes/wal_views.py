@@ -1,20 +1,17 @@
 """What a decoded replication log says: cells, typed values, events, schemas and transactions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.json_values import is_json
 from tallybook.functions.source_text import JSON_TYPE_ID, TYPE_IDS, json_value, parse_text
-from tallybook.functions.wal_fields import time_at, uint_at
-from tallybook.operators.changes.wal import (
-    BOOKKEEPING_TAGS,
-    IS_BEGIN,
-    IS_SEGMENT_START,
-    ROW_TAGS,
-    ReplicationLog,
-    with_tuples,
-)
+from tallybook.operators.changes.wal import ReplicationLog
 from tallybook.operators.keyed import latest_per_key
+from tallybook.operators.ordered import Ordering
+from tallybook.operators.stacking import stack
+from tallybook.session import materialize
 
 # The column of `typed_values` that holds each Spark type.
 VALUE_COLUMNS = {
@@ -32,17 +29,20 @@ ENVELOPE_SCHEMA = """
 
 ROW_KEY = ("row_id", "schema_name", "table_name")
 
-_CELL_FIELDS = (
-    "relation.column_names[column_no - 1] AS column_name",
-    "make_valid_utf8(string(content)) AS cell_text",
-    "relation.type_ids[column_no - 1] AS type_id",
-)
+_CELL_TEXT = "make_valid_utf8(string(content)) AS cell_text"
 
 
 def change_cells(changes: DataFrame) -> DataFrame:
     """One row per decoded change and column that it sent."""
     return changes.selectExpr("*", "inline(cells)").selectExpr(
-        "lsn", "column_no", "schema_name", "table_name", "mod_type", *_CELL_FIELDS
+        "lsn",
+        "column_no",
+        "relation.schema_name",
+        "relation.table_name",
+        "mod_type",
+        "relation.column_names[column_no - 1] AS column_name",
+        _CELL_TEXT,
+        "relation.type_ids[column_no - 1] AS type_id",
     )
 
 
@@ -62,22 +62,27 @@ def typed_values(cells: DataFrame) -> DataFrame:
     return typed.selectExpr("lsn", "column_no", "type_id", *values, f"{failed} AS failed")
 
 
-def envelopes(changes: DataFrame, database: str = "") -> DataFrame:
-    """Decoded changes as events with typed values, stamped with the time of processing."""
+def text_events(changes: DataFrame) -> DataFrame:
+    """Decoded changes in the form of the ``change_events`` table, with every value as text."""
+    return _events(changes, lambda text, _: text)
+
+
+def json_events(changes: DataFrame) -> DataFrame:
+    """Decoded changes as events whose values have the JSON type that suits their source type."""
+    return _events(changes, json_value)
+
+
+def _events(changes: DataFrame, value_of: Callable[[Column, Column], Column]) -> DataFrame:
+    """Changes as events stamped with the time of processing. Values come from text and type id."""
 
     def entry(cell: Column) -> Column:
-        name, type_id = (
-            F.element_at(f"relation.{field}", cell["column_no"]) for field in ("column_names", "type_ids")
-        )
-        return F.struct(name, json_value(cell["content"].cast("string"), type_id))
-
-    origin = F.struct(
-        F.col("table_name").alias("table"),
-        F.col("schema_name").alias("schema"),
-        F.lit(database).alias("database"),
-    )
+        name = F.element_at("relation.column_names", cell["column_no"])
+        type_id = F.element_at("relation.type_ids", cell["column_no"])
+        return F.struct(name, value_of(F.make_valid_utf8(cell["content"].cast("string")), type_id))
+
+    origin = "struct(relation.table_name AS table, relation.schema_name AS schema, '' AS database)"
     return changes.select(
-        origin.alias("source_metadata"),
+        F.expr(origin).alias("source_metadata"),
         "mod_type",
         F.map_from_entries(F.transform("cells", entry)).alias("data"),
         F.map_from_entries(F.transform("old_cells", entry)).alias("old_data"),
@@ -87,14 +92,31 @@ def envelopes(changes: DataFrame, database: str = "") -> DataFrame:
 
 
 def cell_writes(changes: DataFrame) -> DataFrame:
-    """What decoded changes write to the row named by their ``id``. A delete writes a null column."""
-    id_cell = "get(filter(cells, cell -> cell.column_no = id_no), 0)"
-    identified = changes.selectExpr("*", "array_position(relation.column_names, 'id') AS id_no")
-    writes = identified.selectExpr(
-        "*",
+    """What decoded changes write to the row named by their ``id``. A delete writes a null column.
+
+    Of a row's changes to the same set of columns only the last can matter. The others are dropped
+    before the shuffle, so a row that changes all the time yields no more writes than any other.
+    """
+    id_cell = "get(cells, int(array_position(cells.column_no, id_no)) - 1)"
+    identified = changes.selectExpr(
+        "*", "array_position(relation.column_names, 'id') AS id_no"
+    ).selectExpr(
         f"make_valid_utf8(string({id_cell}.content)) AS row_id",
-    ).where("row_id IS NOT NULL").selectExpr("*", "inline_outer(IF(mod_type = 'delete', NULL, cells))")
-    return writes.selectExpr(*ROW_KEY, *_CELL_FIELDS, "lsn").drop("type_id")
+        "relation.schema_name",
+        "relation.table_name",
+        "relation.column_names",
+        "IF(mod_type = 'delete', NULL, cells.column_no) AS column_no",
+        "cells.content",
+        "lsn",
+    )
+    same_columns = [*ROW_KEY, "column_names", "column_no"]
+    latest = latest_per_key(identified.where("row_id IS NOT NULL"), same_columns, "lsn")
+    cells = latest.selectExpr(
+        *ROW_KEY, "column_names", "lsn", "inline_outer(arrays_zip(column_no, content))"
+    )
+    return cells.selectExpr(
+        *ROW_KEY, "column_names[column_no - 1] AS column_name", _CELL_TEXT, "lsn"
+    )
 
 
 def surviving_cells(writes: DataFrame) -> DataFrame:
@@ -102,83 +124,83 @@ def surviving_cells(writes: DataFrame) -> DataFrame:
 
     The delete is kept because a streamed transaction can commit older writes later.
     """
-    latest = latest_per_key(writes, [*ROW_KEY, "column_name"], "lsn")
-    deleted_at = F.expr("max(IF(column_name IS NULL, lsn, NULL))").over(Window.partitionBy(*ROW_KEY))
-    marked = latest.withColumn("_deleted_at", deleted_at)
-    return marked.where("_deleted_at IS NULL OR lsn >= _deleted_at").drop("_deleted_at")
+    row = Window.partitionBy(*ROW_KEY).orderBy(F.asc_nulls_first("column_name"), F.desc("lsn"))
+    so_far = row.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    column = F.struct("column_name")
+    marked = writes.withColumns(
+        {
+            "_overwritten": F.lag(column).over(row).eqNullSafe(column),
+            "_deleted_at": F.expr("max(IF(column_name IS NULL, lsn, NULL))").over(so_far),
+        }
+    )
+    survives = "NOT _overwritten AND (_deleted_at IS NULL OR lsn >= _deleted_at)"
+    return marked.where(survives).select(*writes.columns)
 
 
 def relation_versions(messages: DataFrame) -> DataFrame:
     """Every relation's distinct layouts, column by column, with the range in which each holds."""
-    log = ReplicationLog(messages, ignored=BOOKKEEPING_TAGS + "".join(ROW_TAGS))
-    by_relation = log.order.within("relation_id")
-    layouts = log.definitions().selectExpr(
-        "*",
-        """struct(definition.schema_name, definition.table_name,
-                  definition.column_names, definition.type_ids) AS layout""",
-    )
-    altered = by_relation.running(layouts, previous={"earlier": "layout"}).where(
-        "NOT layout <=> earlier"
-    )
+    log = ReplicationLog(messages)
+    layout = F.col("definition").dropFields("is_key").alias("layout")
+    layouts = log.definitions().select("relation_id", "lsn", layout)
+    by_relation = Ordering(("relation_id",), ("lsn",), log.slices)
+    compared = by_relation.running(layouts, previous={"earlier": "layout"})
+    altered = compared.where("NOT layout <=> earlier").drop("earlier")
     versions = by_relation.running(altered, following={"valid_to_lsn": "lsn"})
-    return versions.selectExpr("*", "posexplode(definition.column_names) AS (place, column_name)").selectExpr(
+    columns = versions.selectExpr("*", "posexplode(layout.column_names) AS (place, column_name)")
+    return columns.selectExpr(
         "relation_id",
         "lsn AS valid_from_lsn",
         "place + 1 AS column_no",
         "valid_to_lsn",
-        "definition.schema_name",
-        "definition.table_name",
+        "layout.schema_name",
+        "layout.table_name",
         "column_name",
-        "definition.type_ids[place] AS type_id",
+        "layout.type_ids[place] AS type_id",
     )
 
 
 def transactions(messages: DataFrame) -> DataFrame:
     """Every transaction with its outcome, and how many of its row changes count or are dropped."""
-    log = ReplicationLog(messages, ignored=BOOKKEEPING_TAGS.replace("B", ""))
-    changes = with_tuples(log.row_messages()).where("tuples IS NOT NULL")
-    ordinary = _ordinary_transactions(log, changes.where("segment_xid IS NULL"))
-    return ordinary.unionByName(_streamed_transactions(log, changes.where("segment_xid IS NOT NULL")))
-
-
-def _ordinary_transactions(log: ReplicationLog, changes: DataFrame) -> DataFrame:
-    begins = log.messages.where(IS_BEGIN).selectExpr(
-        "begin_lsn", f"{uint_at(18, 4)} AS xid", f"{time_at(10)} AS commit_time"
-    )
-    return begins.join(changes.groupBy("begin_lsn").count(), "begin_lsn", "left").selectExpr(
-        "begin_lsn AS first_lsn",
-        "xid",
-        "false AS streamed",
-        "'committed' AS outcome",
-        "commit_time",
-        "coalesce(count, 0) AS kept_changes",
-        "0L AS dropped_changes",
+    log = ReplicationLog(messages)
+    owners = log.change_owners()
+    counts = materialize(owners.groupBy(*owners.columns).agg(F.count("*").alias("sent")))
+    ordinary = _ordinary_transactions(log, counts.where("segment_xid IS NULL"))
+    streamed = _streamed_transactions(log, counts.where("segment_xid IS NOT NULL"))
+    return ordinary.unionByName(streamed)
+
+
+def _ordinary_transactions(log: ReplicationLog, counts: DataFrame) -> DataFrame:
+    evidence = stack(log.begins(), counts.selectExpr("begin_lsn AS lsn", "sent").dropna())
+    return evidence.groupBy(F.col("lsn").alias("first_lsn")).agg(
+        F.max("xid").alias("xid"),
+        F.lit(False).alias("streamed"),
+        F.lit("committed").alias("outcome"),
+        F.max("commit_time").alias("commit_time"),
+        F.zeroifnull(F.sum("sent")).alias("kept_changes"),
+        F.lit(0).cast("bigint").alias("dropped_changes"),
     )
 
 
-def _streamed_transactions(log: ReplicationLog, changes: DataFrame) -> DataFrame:
-    aborted = log.aborts().select("xid").distinct()
-    counts = (
-        changes.groupBy("segment_xid", "xid")
-        .count()
-        .join(aborted.withColumn("undone", F.lit(True)), "xid", "left")
-        .selectExpr("segment_xid AS xid", "count AS sent", "IF(undone, 0, count) AS standing")
-    )
-    evidence = counts
-    for more in (
-        log.messages.where(IS_SEGMENT_START).selectExpr("segment_xid AS xid", "lsn AS start_lsn"),
+def _streamed_transactions(log: ReplicationLog, counts: DataFrame) -> DataFrame:
+    aborted = log.aborts().selectExpr("xid", "true AS aborted").distinct()
+    per_subtransaction = counts.groupBy("segment_xid", "xid").agg(F.sum("sent").alias("sent"))
+    evidence = stack(
+        per_subtransaction.join(aborted, "xid", "left").selectExpr(
+            "segment_xid AS xid", "sent", "IF(aborted, 0, sent) AS standing"
+        ),
+        log.segment_starts().selectExpr("segment_xid AS xid", "lsn AS start_lsn"),
         log.stream_commits().selectExpr("segment_xid AS xid", "lsn AS commit_lsn", "commit_time"),
-        aborted.withColumn("aborted", F.lit(True)),
-    ):
-        evidence = evidence.unionByName(more, allowMissingColumns=True)
-    totals = evidence.groupBy("xid").agg(
-        F.expr("min(start_lsn) AS first_lsn"),
-        F.expr("""CASE WHEN count(commit_lsn) > 0 THEN 'committed'
-                       WHEN max(aborted) THEN 'aborted' ELSE 'open' END AS outcome"""),
-        F.expr("min_by(commit_time, commit_lsn) AS commit_time"),
-        F.expr("IF(count(commit_lsn) > 0, coalesce(sum(standing), 0), 0) AS kept_changes"),
-        F.expr("coalesce(sum(sent), 0) AS sent"),
+        aborted,
     )
-    return totals.where("first_lsn IS NOT NULL").selectExpr(
-        "* EXCEPT (sent)", "true AS streamed", "sent - kept_changes AS dropped_changes"
+    committed = F.count("commit_lsn") > 0
+    outcome = F.when(committed, "committed").when(F.max("aborted"), "aborted").otherwise("open")
+    kept = F.zeroifnull(F.when(committed, F.sum("standing")))
+    totals = evidence.groupBy("xid").agg(
+        F.min("start_lsn").alias("first_lsn"),
+        F.lit(True).alias("streamed"),
+        outcome.alias("outcome"),
+        F.min_by("commit_time", "commit_lsn").alias("commit_time"),
+        kept.alias("kept_changes"),
+        (F.zeroifnull(F.sum("sent")) - kept).alias("dropped_changes"),
     )
+    return totals.where("first_lsn IS NOT NULL")

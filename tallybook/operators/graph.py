@@ -52,9 +52,9 @@ class _Passes:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of edges given as two bigint columns, its ``component``, and that one's ``size``.
+    """Each ``node``, its ``component`` and that one's ``size``, ignoring direction.
 
-    Direction is ignored. A component is named by its smallest node.
+    The edges are two bigint columns. A component is named by its smallest node.
     """
     stored = _Passes(edges.sparkSession, _EDGES)
     stored.add(edges.toDF("source", "target"))

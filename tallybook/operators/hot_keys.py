@@ -5,9 +5,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybook.operators.sizes import shuffle_tasks
+
 # Hot rows are cut into several pieces per task, so that hashing the pieces evens the tasks out.
 PIECES_PER_TASK = 8
 MAX_PIECES = 8_192
@@ -16,7 +18,7 @@ BUCKETS_PER_PIECE = 16
 
 def piece_count(spark: SparkSession) -> int:
     """Into how many pieces a whole table should be cut to load the shuffle's tasks evenly."""
-    return min(PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_PIECES)
+    return min(PIECES_PER_TASK * shuffle_tasks(spark), MAX_PIECES)
 
 
 @dataclass(frozen=True)
@@ -25,6 +27,7 @@ class HotKeys:
 
     Attributes:
         bucket: a SQL expression for a row's bucket.
+        pieces: the number of pieces by bucket, for the buckets that fill more than two.
     """
 
     bucket: str
@@ -32,18 +35,23 @@ class HotKeys:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Count rows by bucket. There are few buckets however many keys, so this is a plain scan."""
+        """Count rows by bucket.
+
+        The number of buckets is fixed however many keys there are, so this costs one scan of the
+        key columns and brings back a result of bounded size.
+        """
         in_all = piece_count(rows.sparkSession)
         bucket = f"pmod(xxhash64({', '.join(keys)}), {BUCKETS_PER_PIECE * in_all})"
         sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
-        piece = max(sum(sizes.values()) / in_all, 1)
-        return cls(bucket, {b: math.ceil(size / piece) for b, size in sizes.items() if size > 2 * piece})
+        piece_size = max(sum(sizes.values()) / in_all, 1)
+        needed = {number: math.ceil(size / piece_size) for number, size in sizes.items()}
+        return cls(bucket, {number: count for number, count in needed.items() if count > 2})
 
     def condition(self) -> str:
         """A SQL condition that holds for the rows of hot buckets."""
         return f"{self.bucket} IN ({', '.join(map(str, self.pieces))})" if self.pieces else "false"
 
-    def pieces_of_row(self) -> str:
-        """A SQL expression for the number of pieces of a row's bucket."""
+    def pieces_of_row(self) -> Column:
+        """The number of pieces of a row's bucket; 1 unless it is hot."""
         by_bucket = ", ".join(f"{bucket}L, {count}" for bucket, count in self.pieces.items())
-        return f"IF({self.condition()}, map({by_bucket})[{self.bucket}], 1)" if self.pieces else "1"
+        return F.expr(f"IF({self.condition()}, map({by_bucket})[{self.bucket}], 1)")

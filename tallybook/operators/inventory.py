@@ -99,14 +99,15 @@ def stock_as_of(log: DataFrame, as_of: datetime) -> DataFrame:
     return latest_per_key(states, ["lot_id"], "log_id").where("NOT gone").drop("gone")
 
 
+def lot_value() -> Column:
+    """A lot's units times their price; 0 if either is unknown."""
+    return or_zero(F.expr("quantity * price"), TOTAL)
+
+
 def stock_contributions(states: DataFrame) -> DataFrame:
-    """What each remaining lot adds to the stock totals. Unknown counts and prices add 0."""
+    """What each remaining lot adds to the stock totals."""
     return states.where("NOT gone").withColumns(
-        {
-            "lot_count": F.lit(1),
-            "units": F.coalesce("quantity", F.lit(0)),
-            "stock_value": or_zero(F.expr("quantity * price"), TOTAL),
-        }
+        {"lot_count": F.lit(1), "units": F.zeroifnull("quantity"), "stock_value": lot_value()}
     )
 
 
@@ -121,7 +122,8 @@ def daily_movement(log: DataFrame, zone: str = "UTC") -> DataFrame:
         .withColumn("day", day_of("change_at", zone))
     )
     # An update that leaves the lot in place is one net move. Otherwise each image is its own.
-    in_place = "action = 'UPDATE' AND old.sku_id = new.sku_id AND old.warehouse_id = new.warehouse_id"
+    same_shelf = "old.sku_id = new.sku_id AND old.warehouse_id = new.warehouse_id"
+    in_place = f"action = 'UPDATE' AND {same_shelf}"
     moves = rows.selectExpr(
         "day",
         f"""stack(2,

@@ -1,30 +1,26 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key is hot, and cheap when one side is small."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.operators.hot_keys import HotKeys
-
-
-def can_broadcast(spark: SparkSession, size: int) -> bool:
-    """Whether ``size`` bytes are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return size <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def total_bytes(*columns: str) -> Column:
-    """An aggregate for about how many bytes the named columns take in memory."""
-    return F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *columns)) + 8 * (len(columns) + 1)))
+from tallybook.operators.sizes import can_broadcast, can_hash, estimated_bytes, total_bytes
+from tallybook.session import materialize_measured
 
 
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
+    *,
     spread: str,
     how: str = "inner",
     lookup_bytes: int | None = None,
+    measure_on: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be hot, to a lookup with one row per key.
 
@@ -33,18 +29,26 @@ def join_lookup(
 
     Args:
         keys: columns that have the same names and types on both sides.
-        spread: a column of ``facts`` whose values differ within a key, such as the row's id.
+        spread: a column of ``facts`` whose values differ within a key, such as the row's id. It
+            makes the salt the same when a task is retried.
         how: ``inner``, ``left`` or ``left_semi``.
         lookup_bytes: the lookup's measured size. By default Spark estimates it from its files.
+        measure_on: a table with the same hot keys as ``facts`` that is cheaper to scan.
     """
-    if lookup_bytes is None:
-        lookup_bytes = int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if can_broadcast(facts.sparkSession, lookup_bytes):
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    if facts.isStreaming or not (hot := HotKeys.measure(facts, keys)).pieces:
-        return facts.join(lookup, list(keys), how)
-    salted = facts.selectExpr("*", f"pmod(hash({spread}), {hot.pieces_of_row()}) AS _salt")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {hot.pieces_of_row()} - 1)) AS _salt")
+    spark, keys = facts.sparkSession, list(keys)
+    size = estimated_bytes(lookup) if lookup_bytes is None else lookup_bytes
+    if can_broadcast(spark, size):
+        return facts.join(F.broadcast(lookup), keys, how)
+    if can_hash(spark, size):
+        lookup = lookup.hint("shuffle_hash")
+    if facts.isStreaming:
+        return facts.join(lookup, keys, how)
+    hot = HotKeys.measure(facts if measure_on is None else measure_on, keys)
+    if not hot.pieces:
+        return facts.join(lookup, keys, how)
+    salts = hot.pieces_of_row()
+    salted = facts.withColumn("_salt", F.pmod(F.hash(spread), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -58,3 +62,43 @@ def filter_by_keys(rows: DataFrame, probe: DataFrame, keys: Sequence[str], how:
 def overlay(rows: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All of ``newer``, and those of ``rows`` whose key it doesn't hold."""
     return filter_by_keys(rows, newer, keys, "left_anti").unionByName(newer)
+
+
+@dataclass(frozen=True)
+class Probe:
+    """A batch of rows, measured so that a much larger table can be searched for its keys cheaply.
+
+    Attributes:
+        rows: the batch, materialized.
+        in_range: whether the first key lies in the batch's range. This reaches the scan, which
+            skips most of a table that is sorted by that key.
+        is_small: whether the keys can be broadcast, which spares the table a shuffle.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str]
+    in_range: Column
+    is_small: bool
+
+    @classmethod
+    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
+        """Materialize ``rows``, which hold each key once, and measure their keys on the way."""
+        leading, key_type = F.col(keys[0]), rows.schema[keys[0]].dataType
+        stored, seen = materialize_measured(
+            rows,
+            low=F.min(leading).cast("string"),
+            high=F.max(leading).cast("string"),
+            size=total_bytes(*keys),
+        )
+        low, high = F.lit(seen["low"]).cast(key_type), F.lit(seen["high"]).cast(key_type)
+        in_range = leading.between(low, high) | leading.isNull()
+        return cls(stored, keys, in_range, can_broadcast(rows.sparkSession, seen["size"]))
+
+    def matches(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` that have one of the batch's keys."""
+        wanted = F.broadcast(self.rows.select(*self.keys)) if self.is_small else self.rows
+        return filter_by_keys(table.where(self.in_range), wanted, self.keys, "left_semi")
+
+    def candidates(self, table: DataFrame) -> DataFrame:
+        """The `matches`, plus any rows that it would take a shuffle to rule out."""
+        return self.matches(table) if self.is_small else table.where(self.in_range)

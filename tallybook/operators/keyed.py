@@ -49,14 +49,18 @@ def newest(columns: Sequence[str], sequence: str) -> dict[str, Column]:
     return {name: F.expr(f"max_by(`{name}`, {sequence})") for name in columns}
 
 
+def combine(rows: DataFrame, keys: Sequence[str], merged: Mapping[str, Column]) -> DataFrame:
+    """One row per key. ``merged`` gives the aggregate of every other column."""
+    return rows.groupBy(*keys).agg(*(value.alias(name) for name, value in merged.items()))
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     """Each key's row with the greatest ``sequence``, a SQL expression on which only copies tie.
 
-    This aggregates instead of ranking, so a hot key shrinks to one row per task before the shuffle.
+    This aggregates instead of ranking, so each task shuffles only one row of a hot key.
     """
     values = newest([name for name in rows.columns if name not in keys], sequence)
-    latest = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in values.items()))
-    return latest.select(*rows.columns)
+    return combine(rows, keys, values).select(*rows.columns)
 
 
 def fold(

@@ -6,11 +6,14 @@ effect long before or after it was booked. Each surprise is on the scale of a ne
 probability, so they add up to a score.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.days import day_of
-from tallybook.operators.joins import join_lookup, total_bytes
+from tallybook.operators.joins import join_lookup
+from tallybook.operators.sizes import total_bytes
 from tallybook.rules import LEDGER_RULES, LedgerRules
 from tallybook.session import materialize_measured
 
@@ -22,47 +25,79 @@ SIZE_STEPS = 100
 MIN_VARIANCE = (0.1 * SIZE_STEPS) ** 2
 
 
-def anomaly_scores(postings: DataFrame, rules: LedgerRules = LEDGER_RULES) -> DataFrame:
-    """Score every posting of a known team, and name the ``reason`` that adds most to its score."""
-    direction = """CASE WHEN least(debit, credit) < 0 THEN 'reversal'
-                        WHEN debit >= credit THEN 'debit' ELSE 'credit' END"""
-    entries = (
-        postings.where("team_id IS NOT NULL")
-        .withColumn("days_late", F.datediff(day_of("transaction_created", rules.zone), "day"))
-        .selectExpr(
-            "id AS entry_id",
-            "team_id",
-            "account",
-            "day",
-            "debit",
-            "credit",
-            "days_late",
-            f"concat_ws('/', account, {direction}) AS habit",
-            f"bigint({SIZE_STEPS} * log1p(abs(debit - credit))) AS size",
-        )
+class Habits(NamedTuple):
+    """One row per team and habit, and the size of those rows in bytes."""
+
+    rows: DataFrame
+    size: int
+
+
+def learn_habits(postings: DataFrame) -> Habits:
+    """How often and at what sizes each team has each habit, and how all teams together have it."""
+    own, overall = materialize_measured(
+        _with_habit(postings)
+        .groupBy("team_id", "habit")
+        .agg(
+            F.count("*").alias("entries"),
+            F.sum("size").alias("sizes"),
+            F.expr("sum(CAST(size * size AS DECIMAL(18,0))) AS squares"),
+        ),
+        entries=F.sum("entries"),
+        # The columns that are added below take no more room than these.
+        size=2 * total_bytes("team_id", "habit", "entries", "sizes", "squares"),
+    )
+    common = own.groupBy("habit").agg(
+        F.expr("sum(sizes) / sum(entries) AS common_size"),
+        F.expr("double(sum(squares)) / sum(entries) AS common_square"),
+        (F.sum("entries") / (overall["entries"] or 1)).alias("common_share"),
+    )
+    own = own.withColumns(
+        {
+            "team_entries": F.sum("entries").over(Window.partitionBy("team_id")),
+            "squares": F.col("squares").cast("double"),
+        }
+    )
+    both = join_lookup(own, common, ["habit"], spread="team_id", lookup_bytes=overall["size"])
+    return Habits(both, overall["size"])
+
+
+def anomaly_scores(
+    postings: DataFrame, habits: Habits, rules: LedgerRules = LEDGER_RULES
+) -> DataFrame:
+    """Score the postings that ``habits`` were learnt from, and name each one's main ``reason``."""
+    compared = join_lookup(
+        _with_habit(postings),
+        habits.rows,
+        ["team_id", "habit"],
+        spread="id",
+        lookup_bytes=habits.size,
     )
     # An entry is left out of its own habit, or a lone outlier would make itself look normal.
-    others = f"(n - 1 + {HABIT_PRIOR})"
-    compared = _with_habits(entries).selectExpr(
+    others = f"(entries - 1 + {HABIT_PRIOR})"
+    team_others = f"(team_entries - 1 + {HABIT_PRIOR})"
+    expected = compared.selectExpr(
         "*",
         f"(sizes - size + {HABIT_PRIOR} * common_size) / {others} AS mean",
         f"(squares - size * size + {HABIT_PRIOR} * common_square) / {others} AS mean_square",
+        f"(entries - 1 + {HABIT_PRIOR} * common_share) / {team_others} AS share",
     )
-    variance = f"greatest(mean_square - mean * mean, {MIN_VARIANCE}D)"
-    surprises = compared.selectExpr(
-        "*",
-        f"pow(size - mean, 2) / (2 * {variance}) AS amount",
-        f"-ln((n - 1 + {HABIT_PRIOR} * common_share) / (team_n - 1 + {HABIT_PRIOR})) AS rare_posting",
-        "2 * log1p(abs(coalesce(days_late, 0))) AS timing",
+    variance = F.greatest(F.expr("mean_square - mean * mean"), F.lit(MIN_VARIANCE))
+    days_late = F.datediff(day_of("transaction_created", rules.zone), "day")
+    surprises = expected.withColumns(
+        {
+            "amount": F.expr("(size - mean) * (size - mean)") / (2 * variance),
+            "rare_posting": -F.log("share"),
+            "timing": 2 * F.log1p(F.abs(F.zeroifnull(days_late))),
+        }
     )
     return surprises.selectExpr(
         "team_id",
-        "entry_id",
+        "id AS entry_id",
         "day",
         "account",
         "debit",
         "credit",
-        f"round(expm1(mean / {SIZE_STEPS}), 2) AS usual_amount",
+        f"rint(expm1(mean / {SIZE_STEPS})) AS usual_amount",
         "amount + rare_posting + timing AS score",
         """CASE greatest(amount, rare_posting, timing)
                WHEN amount THEN 'amount' WHEN timing THEN 'timing' ELSE 'rare_posting'
@@ -71,27 +106,20 @@ def anomaly_scores(postings: DataFrame, rules: LedgerRules = LEDGER_RULES) -> Da
 
 
 def review_queue(scores: DataFrame, places: int) -> DataFrame:
-    """Each team's highest-scoring entries, with their ``place`` from 1."""
+    """Each team's highest-scoring entries, with their ``place`` from 1.
+
+    Spark cuts each task's rows to the top places before it shuffles them by team.
+    """
     ranking = Window.partitionBy("team_id").orderBy(F.desc("score"), "entry_id")
     return scores.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
 
 
-def _with_habits(entries: DataFrame) -> DataFrame:
-    """Attach each entry's habit as its team has it, and as all teams have it together."""
-    own, overall = materialize_measured(
-        entries.groupBy("team_id", "habit").agg(
-            F.count("*").alias("n"),
-            F.sum("size").alias("sizes"),
-            F.expr("sum(CAST(size * size AS DECIMAL(18,0))) AS squares"),
-        ),
-        n=F.sum("n"),
-        size=2 * total_bytes("team_id", "habit", "n", "sizes", "squares"),
-    )
-    common = own.groupBy("habit").agg(
-        F.expr("sum(sizes) / sum(n) AS common_size"),
-        F.expr("double(sum(squares)) / sum(n) AS common_square"),
-        (F.sum("n") / (overall["n"] or 1)).alias("common_share"),
+def _with_habit(postings: DataFrame) -> DataFrame:
+    """The postings of known teams, with their ``habit`` and ``size``."""
+    direction = """CASE WHEN least(debit, credit) < 0 THEN 'reversal'
+                        WHEN debit >= credit THEN 'debit' ELSE 'credit' END"""
+    return postings.where("team_id IS NOT NULL").selectExpr(
+        "*",
+        f"concat_ws('/', account, {direction}) AS habit",
+        f"bigint({SIZE_STEPS} * log1p(abs(double(debit) - double(credit)))) AS size",
     )
-    own = own.withColumn("team_n", F.sum("n").over(Window.partitionBy("team_id")))
-    habits = join_lookup(own, common, ["habit"], "team_id", lookup_bytes=overall["size"])
-    return join_lookup(entries, habits, ["team_id", "habit"], "entry_id", lookup_bytes=overall["size"])

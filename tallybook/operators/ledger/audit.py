@@ -1,4 +1,4 @@
-"""Checks on the journal itself: entries that can't be filed and transactions that don't balance."""
+"""Checks on the journal: entries that can't be filed and transactions that don't balance."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.money import net, or_zero, total
 from tallybook.operators.joins import join_lookup
 from tallybook.operators.ledger.journal import booked_transactions, is_sided, with_account
+from tallybook.operators.stacking import stack
 from tallybook.rules import LEDGER_RULES, LedgerRules
 
 # Each problem that an entry can have, and the condition under which it has it.
@@ -30,9 +31,9 @@ def journal_problems(
     rules: LedgerRules = LEDGER_RULES,
 ) -> DataFrame:
     """Each entry, before or after the cutoff, once for every ``problem`` that it has."""
+    known = transactions.selectExpr("id AS transaction_id", "true AS has_transaction", "created")
     per_transaction = (
-        transactions.selectExpr("id AS transaction_id", "true AS has_transaction", "created")
-        .unionByName(transaction_shops, allowMissingColumns=True)
+        stack(known, transaction_shops)
         .groupBy("transaction_id")
         .agg(
             F.max("has_transaction").alias("has_transaction"),
@@ -41,14 +42,16 @@ def journal_problems(
             F.max("shop_id").alias("last_shop"),
         )
     )
-    checked = join_lookup(
-        with_account(entries, accounts), per_transaction, ["transaction_id"], spread="id", how="left"
-    ).withColumns(
+    filed = with_account(entries, accounts).withColumns(
         {"sided": is_sided(), "selling": F.col("account_key").isin(*rules.selling_accounts)}
     )
-    found = ", ".join(f"IF({applies}, '{problem}', NULL)" for problem, applies in PROBLEMS.items())
+    checked = join_lookup(
+        filed, per_transaction, ["transaction_id"], spread="id", how="left", measure_on=entries
+    )
+    found = F.array(*(F.expr(f"IF({test}, '{name}', NULL)") for name, test in PROBLEMS.items()))
     failing = checked.where(" OR ".join(PROBLEMS.values()))
-    return failing.selectExpr(*entries.columns, f"explode(array_compact(array({found}))) AS problem")
+    listed = failing.select(*entries.columns, F.explode(found).alias("problem"))
+    return listed.where("problem IS NOT NULL")
 
 
 def unbalanced_transactions(

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.days import day_of
 from tallybook.functions.money import or_zero
+from tallybook.operators.id_sets import keep_ids
 from tallybook.operators.joins import join_lookup
+from tallybook.operators.stacking import stack
 from tallybook.rules import LEDGER_RULES, LedgerRules
 
 ENRICHED_SCHEMA = """
@@ -30,7 +32,7 @@ def booked_entries(
 ) -> DataFrame:
     """The entries of the transactions booked after the cutoff, as they are."""
     booked = booked_transactions(transactions, rules).select("transaction_id")
-    return join_lookup(entries, booked, ["transaction_id"], spread="id", how="left_semi")
+    return keep_ids(entries, booked, spread="id")
 
 
 def with_account(entries: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -62,13 +64,14 @@ def enrich(
     lookup = booked_transactions(transactions, rules)
     if transaction_shops is not None:
         lookup = (
-            lookup.unionByName(transaction_shops, allowMissingColumns=True)
+            stack(lookup, transaction_shops)
             .groupBy("transaction_id")
             .agg(*(F.max(name).alias(name) for name in ("transaction_created", "shop_id")))
             .where("transaction_created IS NOT NULL")
         )
     # Accounts come first, so that a filter on them thins the journal before it is shuffled.
-    return join_lookup(with_account(entries, accounts), lookup, ["transaction_id"], spread="id")
+    filed = with_account(entries, accounts)
+    return join_lookup(filed, lookup, ["transaction_id"], spread="id", measure_on=entries)
 
 
 def postings(enriched: DataFrame, rules: LedgerRules = LEDGER_RULES) -> DataFrame:
@@ -89,6 +92,22 @@ def postings(enriched: DataFrame, rules: LedgerRules = LEDGER_RULES) -> DataFram
     )
 
 
+def booked_postings(
+    entries: DataFrame,
+    transactions: DataFrame,
+    accounts: DataFrame,
+    rules: LedgerRules = LEDGER_RULES,
+) -> DataFrame:
+    """The `postings` without their shop and booking time, which the team metrics don't need.
+
+    The transactions then only act as a filter. That takes about a bit each, so far larger books
+    can be read without shuffling the journal at all.
+    """
+    booked = booked_transactions(transactions, rules).select("transaction_id")
+    filed = with_account(entries, accounts)
+    return postings(keep_ids(filed, booked, spread="id", measure_on=entries), rules)
+
+
 def is_sided() -> Column:
     """Whether an enriched entry's account says which side is its normal one."""
     return F.expr("coalesce(balance_type IN ('debit', 'credit'), false)")

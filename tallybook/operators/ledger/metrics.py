@@ -4,14 +4,11 @@ Every measure is a mergeable aggregate of fixed size. A hot team or account ther
 one row per task before the shuffle, and the same functions work on a stream in update mode.
 """
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.money import TOTAL
 from tallybook.operators.ledger.journal import is_shop_selling, is_sided
-from tallybook.operators.periods import fill_gaps
 from tallybook.rules import LEDGER_RULES, LedgerRules
 
 _NET = f"CAST(sum(debit) - sum(credit) AS {TOTAL})"
@@ -85,23 +82,22 @@ def daily_shop_account(postings: DataFrame, rules: LedgerRules = LEDGER_RULES) -
     return _movement(selling, ["day", "shop_id", "account"], _SIGNED)
 
 
+def shop_days_and_unsided(postings: DataFrame, rules: LedgerRules = LEDGER_RULES) -> DataFrame:
+    """The rows of `daily_shop_account`, and in the same pass one for each posting that it skips.
+
+    ``unsided_id`` is the skipped posting's id, and null in the daily rows.
+    """
+    selling = postings.where(is_shop_selling(rules))
+    marked = selling.withColumn("unsided_id", F.when(~is_sided(), F.col("id")))
+    return _movement(marked, ["unsided_id", "day", "shop_id", "account"], _SIGNED)
+
+
 def shop_last_updated(postings: DataFrame, rules: LedgerRules = LEDGER_RULES) -> DataFrame:
-    """The last posting to arrive per shop and selling account, and its time in epoch milliseconds."""
+    """The last posting to arrive per shop and selling account, with its epoch milliseconds."""
     selling = postings.where(is_shop_selling(rules) & is_sided())
     return selling.groupBy("shop_id", "account").agg(*map(F.expr, _LAST_ENTRY))
 
 
-def closing_balances(daily_shop: DataFrame, as_of: date) -> DataFrame:
-    """Every day of each shop account from its first through ``as_of``, with its closing balance."""
-    dated = daily_shop.where(F.col("day") <= as_of).select(
-        "shop_id", "account", "day", "debit", "credit", "balance"
-    )
-    so_far = Window.partitionBy("shop_id", "account").orderBy("day")
-    return fill_gaps(dated, ["shop_id", "account"], "day", as_of).withColumn(
-        "last_balance", F.sum("balance").over(so_far).cast(TOTAL)
-    )
-
-
 def all_metrics(postings: DataFrame, rules: LedgerRules = LEDGER_RULES) -> DataFrame:
     """Every grain in one aggregation, told apart by ``metric``. Unused dimensions are null."""
     groups = ", ".join(_group_of(metric, *grain) for metric, grain in _GRAINS.items())

@@ -24,10 +24,15 @@ def daily_balances(readings: DataFrame, zone: str = "UTC") -> DataFrame:
     return latest_per_key(dated, ["account_id", "day"], _READING_ORDER)
 
 
+def latest_readings(readings: DataFrame) -> DataFrame:
+    """Each account's latest reading, however old."""
+    return latest_per_key(_complete(readings), ["account_id"], _READING_ORDER)
+
+
 def team_last_balance(readings: DataFrame) -> DataFrame:
     """The sum of each account's latest reading, under the team that this reading names."""
-    latest = latest_per_key(_complete(readings), ["account_id"], _READING_ORDER)
-    return latest.groupBy("team_id").agg(
+    by_team = latest_readings(readings).groupBy("team_id")
+    return by_team.agg(
         F.unix_millis(F.max("at")).alias("ts"),
         total("amount").alias("balance"),
         F.count("*").alias("account_count"),

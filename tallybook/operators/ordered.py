@@ -3,73 +3,79 @@
 A window sends each group to one task, which fails once a group (a busy account, a hot stock lot,
 a whole log) holds a large share of the rows. Here such groups are cut into slices along their
 order. Each slice is summarised, the few summaries are accumulated per group, and the result enters
-the next slice as an opening row. An ordinary window per slice then gives the exact answer.
+each slice as an extra row. An ordinary window per slice then gives the exact answer.
 """
 
-import math
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallybook.operators.hot_keys import HotKeys, piece_count
+from tallybook.operators.slices import SLICE, Slices, across_slices
+from tallybook.operators.stacking import stack
 
-# Stands in for null when slicing, so that nulls fall after every real position.
-_LAST = 1e300
+# Sorts a slice's extra rows before (-1) and after (1) its own rows (0).
+_EDGE = "_edge"
 
 
-class _Axis(NamedTuple):
-    """The spread of one numeric expression: its quantiles, and the values that fill several."""
+class _Kind(NamedTuple):
+    """The three steps that compute one kind of running value from an input column.
 
-    expression: str
-    cuts: list[float]
-    crowded: list[float]
+    Attributes:
+        summarise: the aggregate that sums up a slice, given the rows' position.
+        carry: what a slice gets from the summaries of the others, given a window over those.
+        finish: a row's result, given a window over its slice.
+    """
 
-    def is_crowded(self) -> str:
-        values = ", ".join(f"{value!r}D" for value in self.crowded)
-        return f"{self.expression} IN ({values})" if values else "false"
+    summarise: Callable[[str, Column], Column]
+    carry: Callable[[str, WindowSpec], Column]
+    finish: Callable[[str, WindowSpec], Column]
 
 
-class _Kind(NamedTuple):
-    """How one kind of running value is computed. ``{x}`` is its input, ``{by}`` the window."""
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
 
-    summary: str
-    from_other_slices: str
-    result: str
+def _through(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-_BEFORE = "OVER ({by} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-_THROUGH = "OVER ({by} ROWS UNBOUNDED PRECEDING)"
-_LAST_VALUE = "max_by({x}, {position}) FILTER (WHERE {x} IS NOT NULL)"
-_FIRST_VALUE = "min_by({x}, {position}) FILTER (WHERE {x} IS NOT NULL)"
-_NEXT_VALUE = "lead({x}) IGNORE NULLS OVER ({by})"
+def _next_value(name: str, window: WindowSpec) -> Column:
+    return F.expr(f"lead({name}, 1, NULL, true)").over(window)
 
-_SUM = _Kind("sum({x})", "sum({x}) " + _BEFORE, "sum({x}) " + _THROUGH)
-_LATEST = _Kind(_LAST_VALUE, "last({x}, true) " + _BEFORE, "last({x}, true) " + _THROUGH)
-_PREVIOUS = _Kind(_LAST_VALUE, "last({x}, true) " + _BEFORE, "last({x}, true) " + _BEFORE)
-_FOLLOWING = _Kind(_FIRST_VALUE, _NEXT_VALUE, _NEXT_VALUE)
+
+_SUM = _Kind(
+    summarise=lambda name, _: F.sum(name),
+    carry=lambda name, window: F.sum(name).over(_before(window)),
+    finish=lambda name, window: F.sum(name).over(_through(window)),
+)
+_LATEST = _Kind(
+    summarise=lambda name, position: F.max_by(name, F.when(F.isnotnull(name), position)),
+    carry=lambda name, window: F.last(name, ignorenulls=True).over(_before(window)),
+    finish=lambda name, window: F.last(name, ignorenulls=True).over(_through(window)),
+)
+_PREVIOUS = _LATEST._replace(finish=_LATEST.carry)
+_FOLLOWING = _Kind(
+    summarise=lambda name, position: F.min_by(name, F.when(F.isnotnull(name), position)),
+    carry=_next_value,
+    finish=_next_value,
+)
 
 
 @dataclass(frozen=True)
 class Ordering:
-    """Groups of rows, their order, and where the oversized ones are cut.
+    """Groups of rows, their order, and the slices of the oversized ones, if there are any.
 
-    The cuts only affect how evenly the work is spread, never the result. They can therefore be
+    The slices only affect how evenly the work is spread, never the result. They can therefore be
     measured once, on a cheaper table with a similar spread, and used for several passes.
-
-    Attributes:
-        oversized: a SQL condition for the rows of groups that are cut; None if there is none.
-        axes: the cuts along each column of the order.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    oversized: str | None
-    axes: tuple[_Axis, ...]
+    slices: Slices | None
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -80,20 +86,15 @@ class Ordering:
             order: number or timestamp columns that order a group, ascending with nulls last.
                 The last of them is never null and breaks all ties.
         """
-        oversized, slices = "true", piece_count(rows.sparkSession)
+        oversized, count = "true", piece_count(rows.sparkSession)
         if keys:
             hot = HotKeys.measure(rows, keys)
-            oversized, slices = hot.condition(), sum(hot.pieces.values())
-        if not slices:
-            return cls(tuple(keys), tuple(order), None, ())
-        expressions = [f"coalesce(double({name}), {_LAST}D)" for name in order]
-        points = rows.where(oversized).selectExpr(*expressions).toDF(*order)
-        ranks = [i / slices for i in range(slices + 1)]
-        quantiles = points.approxQuantile(list(order), ranks, 0.25 / slices)
-        return cls(tuple(keys), tuple(order), oversized, tuple(map(_axis, expressions, quantiles)))
+            oversized, count = hot.condition(), sum(hot.pieces.values())
+        slices = Slices.measure(rows, order, count, oversized) if count else None
+        return cls(tuple(keys), tuple(order), slices)
 
     def within(self, *keys: str) -> Self:
-        """The same order and cuts, with each group divided further by ``keys``."""
+        """The same order and slices, with each group divided further by ``keys``."""
         return replace(self, keys=(*self.keys, *keys))
 
     def running(
@@ -115,52 +116,29 @@ class Ordering:
         """
         asked = {_SUM: sums, _LATEST: latest, _PREVIOUS: previous, _FOLLOWING: following}
         kinds = {name: kind for kind, columns in asked.items() for name in columns or {}}
-        inputs = rows.selectExpr("*", *(f"{asked[kind][x]} AS {x}" for x, kind in kinds.items()))
-        groups, order = list(self.keys), [f"{name} NULLS LAST" for name in self.order]
-        if self.oversized:
-            inputs = self._with_slice(inputs)
-            inputs = inputs.selectExpr("*", "0 AS _edge").unionByName(
-                self._edge_rows(inputs, kinds), allowMissingColumns=True
-            )
-            groups, order = [*groups, "_slice"], ["_edge", *order]
-        by = f"PARTITION BY {', '.join(groups)} ORDER BY {', '.join(order)}"
-        results = inputs.selectExpr(
-            f"* EXCEPT ({', '.join(kinds)})",
-            *(f"{kind.result.format(x=x, by=by)} AS {x}" for x, kind in kinds.items()),
-        )
-        return results.where("_edge = 0").drop("_slice", "_edge") if self.oversized else results
-
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Number the slices in order. An axis divides only rows that crowd all earlier ones."""
-        columns, number, crowded = rows.columns, "0L", self.oversized
-        for i, axis in enumerate(self.axes):
-            splits = [-math.inf, *(axis.cuts or [0.0]), math.inf]
-            buckets = Bucketizer(splits=splits, inputCol=f"_point_{i}", outputCol=f"_bucket_{i}")
-            rows = buckets.transform(rows.selectExpr("*", f"{axis.expression} AS _point_{i}"))
-            number = f"({number}) * {len(splits)} + IF({crowded}, bigint(_bucket_{i}), 0)"
-            crowded = f"{crowded} AND {axis.is_crowded()}"
-        return rows.selectExpr(*(f"`{name}`" for name in columns), f"{number} AS _slice")
-
-    def _edge_rows(self, rows: DataFrame, kinds: Mapping[str, _Kind]) -> DataFrame:
+        inputs = rows.withColumns({name: F.expr(asked[kind][name]) for name, kind in kinds.items()})
+        order = [F.asc_nulls_last(name) for name in self.order]
+        if self.slices is None:
+            return _finished(inputs, kinds, Window.partitionBy(*self.keys).orderBy(*order))
+
+        sliced = self.slices.assign(inputs)
+        edges = self._edge_rows(sliced.where(self.slices.applies), kinds)
+        framed = stack(sliced.withColumn(_EDGE, F.lit(0)), edges)
+        in_slice = Window.partitionBy(*self.keys, SLICE).orderBy(_EDGE, *order)
+        return _finished(framed, kinds, in_slice).where(f"{_EDGE} = 0").drop(SLICE, _EDGE)
+
+    def _edge_rows(self, sliced: DataFrame, kinds: Mapping[str, _Kind]) -> DataFrame:
         """An opening and a closing row per slice that stand for the rest of its group."""
         *leading, last = self.order
         nulls_last = "".join(f"{name} IS NULL, {name}, " for name in leading)
-        position = f"struct({nulls_last}{last})" if leading else last
-        summaries = (kind.summary.format(x=x, position=position) + f" AS {x}" for x, kind in kinds.items())
-        per_slice = rows.where(self.oversized).groupBy(*self.keys, "_slice").agg(*map(F.expr, summaries))
-        # Slice numbers are never negative, so without keys this still names one partition: the
-        # summaries of a group, of which there are no more than it has slices.
-        by = f"PARTITION BY {', '.join(self.keys) or '_slice < 0'} ORDER BY _slice"
-        carried = per_slice.selectExpr(
-            *self.keys,
-            "_slice",
-            *(f"{kind.from_other_slices.format(x=x, by=by)} AS {x}" for x, kind in kinds.items()),
+        position = F.expr(f"struct({nulls_last}{last})" if leading else last)
+        summaries = sliced.groupBy(*self.keys, SLICE).agg(
+            *(kind.summarise(name, position).alias(name) for name, kind in kinds.items())
         )
-        return carried.selectExpr("*", "explode(array(-1, 1)) AS _edge")
+        others = across_slices(self.keys)
+        carried = {name: kind.carry(name, others) for name, kind in kinds.items()}
+        return summaries.withColumns(carried).selectExpr("*", f"explode(array(-1, 1)) AS {_EDGE}")
 
 
-def _axis(expression: str, quantiles: list[float]) -> _Axis:
-    """Cut at each quantile, and right after a crowded value so that it has a slice of its own."""
-    crowded = sorted(value for value, times in Counter(quantiles).items() if times > 1)
-    cuts = sorted({*quantiles, *(math.nextafter(value, math.inf) for value in crowded)})
-    return _Axis(expression, cuts, crowded)
+def _finished(rows: DataFrame, kinds: Mapping[str, _Kind], window: WindowSpec) -> DataFrame:
+    return rows.withColumns({name: kind.finish(name, window) for name, kind in kinds.items()})

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.days import day_of
-from tallybook.functions.money import TOTAL, net, total_or_null
+from tallybook.functions.money import TOTAL, net
 from tallybook.operators.joins import join_lookup
+from tallybook.operators.orders.holds import event_totals
 from tallybook.rules import ORDER_RULES, OrderRules
 
 
@@ -25,21 +26,13 @@ def events_with_orders(
         (status == rules.created_status).alias("created"),
     )
     recent = orders.where(F.col("created_at") > rules.cutoff).selectExpr(
-        "id AS order_id", "team_id", "order_mp_id AS shop_id", "created_by_id", "order_mp_total"
-    )
-    return join_lookup(events, recent, ["order_id"], spread="id")
-
-
-def event_totals(events: DataFrame, *keys: str) -> DataFrame:
-    """Count and value both kinds of event. An amount is null when there is nothing to add."""
-    return events.groupBy(*keys).agg(
-        F.expr("count_if(created) AS created_count"),
-        total_or_null(F.expr("IF(created, order_mp_total, NULL)")).alias("created_revenue_amount"),
-        F.expr("count_if(NOT created) AS completed_count"),
-        total_or_null(F.expr("IF(created, NULL, order_mp_total)")).alias(
-            "completed_revenue_amount"
-        ),
+        "id AS order_id",
+        "team_id",
+        "order_mp_id AS shop_id",
+        "created_by_id",
+        "order_mp_total AS revenue_amount",
     )
+    return join_lookup(events, recent, ["order_id"], spread="id").withColumn("tx_count", F.lit(1))
 
 
 def reverse_holds(events: DataFrame, key: str) -> DataFrame:

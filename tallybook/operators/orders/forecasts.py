@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.days import MICROS_PER_DAY, micros_between
-from tallybook.operators.joins import join_lookup, total_bytes
+from tallybook.operators.joins import join_lookup
+from tallybook.operators.sizes import total_bytes
 from tallybook.rules import ORDER_RULES, OrderRules
 from tallybook.session import materialize, materialize_measured
 
@@ -55,7 +56,7 @@ def predict_days_on_hold(settled: DataFrame, orders: DataFrame) -> DataFrame:
         own = medians.where(F.col("level") == level).selectExpr(
             f"key_id AS {level}_id", f"size AS {level}_size", f"size * median AS {level}_sum"
         )
-        scored = join_lookup(scored, own, [f"{level}_id"], "order_id", "left", overall["size"])
+        scored = _with_estimates(scored, own, f"{level}_id", overall["size"])
         estimate = _pulled(f"{level}_sum", f"{level}_size", estimate, prior)
     predicted = F.expm1(estimate / BINS_PER_LOG_DAY)
     return scored.select(*orders.columns, predicted.alias("predicted_days"))
@@ -64,7 +65,7 @@ def predict_days_on_hold(settled: DataFrame, orders: DataFrame) -> DataFrame:
 def predict_loss_risk(
     past: DataFrame, orders: DataFrame, rules: OrderRules = ORDER_RULES
 ) -> DataFrame:
-    """Add ``risk`` to ``orders``: the chance of a cancellation or return, learnt from ``past`` ones.
+    """Add ``risk`` to ``orders``: the chance of a cancellation or return, learnt from ``past``.
 
     An order starts from the loss rate of orders of about its value. Its odds are then scaled by
     how much more or less its shop loses than the values of the shop's orders would suggest.
@@ -72,26 +73,34 @@ def predict_loss_risk(
     band = F.floor(F.log2(F.greatest("revenue_amount", F.lit(1)))).alias("band")
     ended = past.withColumn("lost", is_lost(rules)).where("lost IS NOT NULL")
     counts, overall = materialize_measured(
-        ended.groupBy("shop_id", band).agg(F.count("*").alias("n"), F.count_if("lost").alias("k")),
-        n=F.sum("n"),
-        k=F.sum("k"),
-        size=total_bytes("shop_id", "n"),
+        ended.groupBy("shop_id", band).agg(
+            F.count("*").alias("ended"), F.count_if("lost").alias("losses")
+        ),
+        ended=F.sum("ended"),
+        losses=F.sum("losses"),
+        size=total_bytes("shop_id", "ended"),
     )
     # One lost and one paid order are added, which keeps every rate strictly between 0 and 1.
-    base_rate = F.lit(((overall["k"] or 0) + 1) / ((overall["n"] or 0) + 2))
-    band_rate = _pulled(F.sum("k"), F.sum("n"), base_rate, LOSS_PRIOR).cast("decimal(18,17)")
+    base_rate = F.lit(((overall["losses"] or 0) + 1) / ((overall["ended"] or 0) + 2))
+    band_rate = _pulled(F.sum("losses"), F.sum("ended"), base_rate, LOSS_PRIOR)
+    rates = counts.groupBy("band").agg(band_rate.cast("decimal(18,17)").alias("band_rate"))
     # An amount has at most 16 whole digits, so there are at most 54 bands.
-    bands = F.broadcast(materialize(counts.groupBy("band").agg(band_rate.alias("band_rate"))))
-    expected = F.sum(F.col("n") * F.col("band_rate")).cast("double") / F.sum("n")
-    shop_effect = _log_odds(_pulled(F.sum("k"), F.sum("n"), expected, LOSS_PRIOR)) - _log_odds(expected)
+    bands = F.broadcast(materialize(rates))
+    expected = F.sum(F.col("ended") * F.col("band_rate")).cast("double") / F.sum("ended")
+    observed = _pulled(F.sum("losses"), F.sum("ended"), expected, LOSS_PRIOR)
+    shop_effect = _log_odds(observed) - _log_odds(expected)
     shops = counts.join(bands, "band").groupBy("shop_id").agg(shop_effect.alias("shop_effect"))
 
     banded = orders.select("*", band).join(bands, "band", "left")
-    scored = join_lookup(banded, shops, ["shop_id"], "order_id", "left", overall["size"])
+    scored = _with_estimates(banded, shops, "shop_id", overall["size"])
     log_odds = _log_odds(F.coalesce("band_rate", base_rate)) + F.coalesce("shop_effect", F.lit(0))
     return scored.select(*orders.columns, (1 / (1 + F.exp(-log_odds))).alias("risk"))
 
 
+def _with_estimates(orders: DataFrame, estimates: DataFrame, key: str, size: int) -> DataFrame:
+    return join_lookup(orders, estimates, [key], spread="order_id", how="left", lookup_bytes=size)
+
+
 def _medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each group's ``size`` and exact ``median`` of a column with few distinct values."""
     group = Window.partitionBy(*keys)

@@ -7,17 +7,21 @@ the two exposes gaps in the status log.
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.days import day_of
-from tallybook.functions.money import TOTAL, net, total, total_or_null
+from tallybook.functions.money import TOTAL, net, or_zero, total_or_null
 from tallybook.operators.keyed import latest_per_key
 from tallybook.rules import ORDER_RULES, OrderRules
 
 OWNERS = ("team_id", "shop_id", "user_id")
+LEVELS = ("team", "shop")
 LEVEL_KEYS = ("level", "key_id")
+DAILY_COUNTS = ("created_count", "completed_count")
+DAILY_AMOUNTS = ("created_revenue_amount", "completed_revenue_amount")
 
 
 def tracked_orders(
@@ -82,6 +86,12 @@ def by_level(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "stack(2, 'team', team_id, 'shop', shop_id) AS (level, key_id)")
 
 
+def at_level(rows: DataFrame, level: str) -> DataFrame:
+    """One level of rows that are keyed by `LEVEL_KEYS`, keyed by ``team_id`` or ``shop_id``."""
+    of_level = rows.where(F.col("level") == level).drop("level")
+    return of_level.withColumnRenamed("key_id", f"{level}_id")
+
+
 def roll_up(counted: DataFrame, *keys: str) -> DataFrame:
     """Add up ``tx_count`` and ``revenue_amount``; the amount is null if no order has one."""
     return counted.groupBy(*keys).agg(
@@ -89,6 +99,12 @@ def roll_up(counted: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def per_day(log: DataFrame, keys: Sequence[str], rules: OrderRules = ORDER_RULES) -> DataFrame:
+    """Count and value the facts of `order_created_log` or `order_completed_log` per key and day."""
+    counted = log.withColumns({"day": day_of("at", rules.zone), "tx_count": F.lit(1)})
+    return roll_up(counted, *keys, "day")
+
+
 def hold_events(facts: DataFrame, rules: OrderRules = ORDER_RULES) -> DataFrame:
     """Each order on the ``day`` it was ``created``, and again on the day it settled, if it did."""
     created, settled = day_of("created_at", rules.zone), day_of("settled_at", rules.zone)
@@ -97,29 +113,51 @@ def hold_events(facts: DataFrame, rules: OrderRules = ORDER_RULES) -> DataFrame:
     return events.where("created OR change_count IS NOT NULL")
 
 
-def order_holds_log(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Creations and settlements side by side per key and day, from plain or rolled-up events.
+def event_totals(events: DataFrame, *keys: Column | str) -> DataFrame:
+    """Count and value creations and completions. An amount is null when there is nothing to add."""
+    created, amount = F.col("created"), F.col("revenue_amount")
+    return events.groupBy(*keys).agg(
+        F.expr("sum(IF(created, tx_count, 0)) AS created_count"),
+        total_or_null(F.when(created, amount)).alias("created_revenue_amount"),
+        F.expr("sum(IF(created, 0, tx_count)) AS completed_count"),
+        total_or_null(F.when(~created, amount)).alias("completed_revenue_amount"),
+    )
+
+
+def daily_activity(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `event_totals` per key and day, creations and settlements side by side.
 
     Orders without a key aren't known to belong together, so their two sides stay separate rows.
     """
     side = F.expr(f"created AND {keys[-1]} IS NULL AS _unaligned")
-    aligned = events.groupBy(*keys, "day", side).agg(
-        F.expr("sum(IF(created, tx_count, 0)) AS created_count"),
-        total(F.expr("IF(created, revenue_amount, 0)")).alias("created_revenue_amount"),
-        F.expr("sum(IF(created, 0, tx_count)) AS completed_count"),
-        total(F.expr("IF(created, 0, revenue_amount)")).alias("completed_revenue_amount"),
+    return event_totals(events, *keys, "day", side).drop("_unaligned")
+
+
+def one_side(
+    activity: DataFrame, keys: Sequence[str], side: Literal["created", "completed"]
+) -> DataFrame:
+    """The days of `daily_activity` that have creations, or settlements, with only those figures."""
+    return activity.where(f"{side}_count > 0").selectExpr(
+        *keys, "day", f"{side}_count AS tx_count", f"{side}_revenue_amount AS revenue_amount"
     )
-    return aligned.drop("_unaligned")
 
 
-def with_running_holds(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add what is on hold at the end of each day. Undated settlements come after every day."""
+def zero_filled(activity: DataFrame) -> DataFrame:
+    """`daily_activity` with 0 in place of a missing amount."""
+    return activity.withColumns({name: or_zero(name, TOTAL) for name in DAILY_AMOUNTS})
+
+
+def with_running_holds(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add what is on hold at the end of each day. Undated settlements come after every day.
+
+    A key has one row per day by now, so even the busiest one makes a short window.
+    """
     so_far = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("day"))
-    amount = F.sum(net("created_revenue_amount", "completed_revenue_amount"))
-    return log.withColumns(
+    amount = net("zeroifnull(created_revenue_amount)", "zeroifnull(completed_revenue_amount)")
+    return activity.withColumns(
         {
             "hold_count": F.expr("sum(created_count - completed_count)").over(so_far),
-            "hold_amount": amount.over(so_far).cast(TOTAL),
+            "hold_amount": F.sum(amount).over(so_far).cast(TOTAL),
         }
     )
 
@@ -128,7 +166,7 @@ def daily_holds(
     facts: DataFrame, keys: Sequence[str], rules: OrderRules = ORDER_RULES
 ) -> DataFrame:
     """Orders and money created, settled and on hold, per key and day with any activity."""
-    return with_running_holds(order_holds_log(hold_events(facts, rules), keys), keys)
+    return zero_filled(with_running_holds(daily_activity(hold_events(facts, rules), keys), keys))
 
 
 def last_daily_holds(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -148,10 +186,10 @@ def open_orders(orders: DataFrame, rules: OrderRules = ORDER_RULES) -> DataFrame
     return orders.where(is_open(rules)).withColumns(counted)
 
 
-def hold_errors(latest: DataFrame, open_totals: DataFrame, key: str) -> DataFrame:
+def hold_errors(latest: DataFrame, open_totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's running hold minus its open orders; null for a key with no open order."""
-    return latest.join(open_totals, key, "left").select(
-        key,
+    return latest.join(open_totals, list(keys), "left").select(
+        *keys,
         F.expr("hold_count - tx_count AS hold_count_err"),
         net("hold_amount", "revenue_amount").alias("hold_amount_err"),
     )

@@ -1,9 +1,16 @@
 """Reading append-only tables in order of a rising id."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.operators.id_sets import pack_ids, unpack_ids
 from tallybook.operators.ordered import Ordering
+from tallybook.session import materialize
+
+# A batch's ids are described by about this many ranges at most.
+COVERING_RANGES = 32
 
 
 def id_range(
@@ -38,6 +45,25 @@ def load_bounds(rows: DataFrame, loads: int, position: str = "id") -> list[int |
     return [*(low + (high - low) * load // loads for load in range(1, loads)), None]
 
 
+def covering_ranges(rows: DataFrame, column: str) -> list[tuple[int, int]]:
+    """A few tight ranges that together hold every value of an integer column.
+
+    Unlike one range from the least value to the greatest, they stay narrow despite a stray value.
+    """
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return []
+    width = (high - low) // COVERING_RANGES + 1
+    parts = rows.dropna(subset=[column]).groupBy(F.expr(f"{column} DIV {width}"))
+    return sorted((low, high) for _, low, high in parts.agg(F.min(column), F.max(column)).collect())
+
+
+def in_ranges(column: str, ranges: Sequence[tuple[int, int]]) -> Column:
+    """Whether a column lies in one of ``ranges``. This is pushed into Parquet and JDBC scans."""
+    tests = [f"({column} >= {low}L AND {column} <= {high}L)" for low, high in ranges]
+    return F.expr(" OR ".join(tests) or "false")
+
+
 def with_cursor(rows: DataFrame, cursor: int | None) -> DataFrame:
     """Show a job's cursor next to its rows, as ``cursor_id``."""
     return rows.withColumn("cursor_id", F.lit(cursor).cast("bigint"))
@@ -48,18 +74,35 @@ def keyset_page(rows: DataFrame, after: int | None, size: int) -> DataFrame:
     return id_range(rows, after).orderBy("id").limit(size)
 
 
-def keyset_pages(rows: DataFrame, size: int, ordering: Ordering | None = None) -> DataFrame:
+def keyset_pages(rows: DataFrame, size: int) -> DataFrame:
     """The id range and row count of every page of ``size`` rows, so pages can be read in parallel.
 
-    Args:
-        ordering: cuts along ``id`` measured beforehand, if ``rows`` is costly to compute.
+    The rows themselves are never sorted. Their ids are counted off a packed word at a time, and
+    only the words in which a page ends are taken apart again.
     """
-    ids = rows.select("id")
-    ordering = ordering or Ordering.measure(ids, [], ["id"])
-    numbered = ordering.running(ids, sums={"row_no": "1"}, previous={"previous_id": "id"})
-    return numbered.groupBy(F.expr(f"(row_no - 1) DIV {size} + 1 AS page_no")).agg(
-        F.min_by("previous_id", "id").alias("after_id"),
-        F.min("id").alias("first_id"),
-        F.max("id").alias("last_id"),
-        F.count("*").alias("row_count"),
+    extent = (F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    words = materialize(pack_ids(rows, "id", *extent, F.count("*").alias("row_count")))
+    counted = (
+        Ordering.measure(words, [], ["word"])
+        .running(words, sums={"rows_through": "row_count"})
+        .withColumn("rows_before", F.expr("rows_through - row_count"))
+    )
+    on_one_page = F.expr(f"rows_before DIV {size} = (rows_through - 1) DIV {size}")
+    whole = counted.where(on_one_page).select("rows_before", "first_id", "last_id", "row_count")
+    split = unpack_ids(counted.where(~on_one_page)).selectExpr(
+        "rows_before + place AS rows_before", "id AS first_id", "id AS last_id", "1 AS row_count"
+    )
+    return _pages(whole.unionByName(split), size)
+
+
+def _pages(runs: DataFrame, size: int) -> DataFrame:
+    """Add up runs of ids into pages. A run that fills its page hands its last id to the next."""
+    fills_page = f"(rows_before + row_count) % {size} = 0"
+    placed = runs.selectExpr("*", f"explode(IF({fills_page}, array(0, 1), array(0))) AS ahead")
+    pages = placed.groupBy(F.expr(f"rows_before DIV {size} + 1 + ahead AS page_no")).agg(
+        F.expr("max(last_id) FILTER (WHERE ahead = 1) AS after_id"),
+        F.expr("min(first_id) FILTER (WHERE ahead = 0) AS first_id"),
+        F.expr("max(last_id) FILTER (WHERE ahead = 0) AS last_id"),
+        F.expr("sum(row_count) FILTER (WHERE ahead = 0) AS row_count"),
     )
+    return pages.where("row_count > 0")

@@ -1,10 +1,11 @@
-"""Orders set against the ledger.
+"""Orders, bank balances and stock set against the ledger.
 
 Each comparison stacks its two inputs and aggregates once. That gives the rows of a full outer join
 with a single shuffle of already combined rows.
 """
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.days import day_of
 from tallybook.functions.money import TOTAL, net, total
 from tallybook.operators.periods import fill_gaps
+from tallybook.operators.stacking import stack
 from tallybook.rules import LEDGER_RULES, SALES_REVENUE, SELLING_RECEIVABLE, LedgerRules
 
 
@@ -24,7 +26,7 @@ def shop_revenue_reconciliation(
     )
     booked = postings.where(F.col("account") == SALES_REVENUE)
     return (
-        ordered.unionByName(booked.select("shop_id", "day", "credit", "debit"), allowMissingColumns=True)
+        stack(ordered, booked.select("shop_id", "day", "credit", "debit"))
         .where("shop_id IS NOT NULL")
         .where(F.col("day") >= day_of(F.lit(rules.cutoff), rules.zone))
         .groupBy("shop_id", "day")
@@ -42,7 +44,7 @@ def shop_hold_vs_receivable(facts: DataFrame, postings: DataFrame) -> DataFrame:
     held = facts.where("settled_at IS NULL").select("shop_id", "order_id", "revenue_amount")
     booked = postings.where(F.col("account") == SELLING_RECEIVABLE)
     return (
-        held.unionByName(booked.selectExpr("shop_id", "debit - credit AS owed"), allowMissingColumns=True)
+        stack(held, booked.selectExpr("shop_id", "debit - credit AS owed"))
         .where("shop_id IS NOT NULL")
         .groupBy("shop_id")
         .agg(
@@ -54,6 +56,31 @@ def shop_hold_vs_receivable(facts: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
+def counted_vs_booked(
+    counted: DataFrame, postings: DataFrame, accounts: Sequence[str], as_of: datetime
+) -> DataFrame:
+    """What each team is found to have, against what some of its accounts say before ``as_of``.
+
+    ``difference`` includes whatever the team had when the ledger began. It is its change from one
+    ``as_of`` to the next that points to something unbooked.
+
+    Args:
+        counted: ``team_id`` and ``amount`` of each item, such as a bank account or a stock lot.
+    """
+    booked = postings.where(F.col("account").isin(*accounts) & (F.col("entry_time") < as_of))
+    return (
+        stack(counted, booked.selectExpr("team_id", "debit - credit AS change"))
+        .where("team_id IS NOT NULL")
+        .groupBy("team_id")
+        .agg(
+            F.count("amount").alias("item_count"),
+            total("amount").alias("counted"),
+            total("change").alias("booked"),
+        )
+        .withColumn("difference", net("counted", "booked"))
+    )
+
+
 def team_daily_overview(
     hold_events: DataFrame,
     postings: DataFrame,
@@ -77,7 +104,7 @@ def team_daily_overview(
     counts = F.col("day") <= last_day
     shown_on = F.greatest(F.when(counts, F.col("day")), F.lit(first_day))
     movements = (
-        holds.unionByName(assets, allowMissingColumns=True)
+        stack(holds, assets)
         .where("team_id IS NOT NULL")
         .groupBy("team_id", shown_on.alias("day"))
         .agg(*(total(F.when(counts, F.col(name))).alias(name) for name in measures))

@@ -77,7 +77,8 @@ WHERE mod_type = 'update' AND map_contains(data, field) AND old_value IS DISTINC
 
 TYPED_ORDER_CHANGES = f"""
 WITH {_EVENTS}
-SELECT lsn, mod_type, {", ".join(f"{_value(name, kind)} AS {name}" for name, kind in _RECORD.items())}
+SELECT lsn, mod_type,
+       {", ".join(f"{_value(name, kind)} AS {name}" for name, kind in _RECORD.items())}
 FROM feed
 WHERE table_name = 'orders'
   AND {" AND ".join(f"(data['{name}'] IS NULL) = ({name} IS NULL)" for name in _RECORD)}"""
@@ -88,7 +89,8 @@ WITH {_EVENTS} SELECT * RENAME (lsn AS last_lsn, mod_type AS last_mod_type) FROM
 ORDER_VERSION_HISTORY = f"""
 WITH {_EVENTS},
 states AS (
-    SELECT *, IF(mod_type = 'delete', NULL, json_array(team_id, status, order_mp_total::TEXT)) AS state
+    SELECT *,
+           IF(mod_type = 'delete', NULL, json_array(team_id, status, order_mp_total::TEXT)) AS state
     FROM ({_ORDER_STEPS})
     QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY lsn NULLS FIRST)
 )

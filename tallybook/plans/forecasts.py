@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from tallybook.functions.money import TOTAL, or_zero
 from tallybook.operators.ledger import anomalies, cash_forecast
 from tallybook.operators.orders import forecasts
-from tallybook.plans.inputs import read_order_facts, read_postings, read_tracked_orders
+from tallybook.plans.inputs import (
+    read_order_facts,
+    read_postings,
+    read_postings_with_transaction,
+    read_tracked_orders,
+)
 from tallybook.session import materialize
 
 TRAIN_BEFORE = datetime(2026, 3, 1, tzinfo=UTC)
@@ -48,4 +53,6 @@ def team_cash_forecast(
 
 def journal_anomaly_scores(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
     """Score every journal entry against its team's habits, and rank each team's most unusual."""
-    return anomalies.review_queue(anomalies.anomaly_scores(read_postings(spark, data_dir)), places)
+    habits = anomalies.learn_habits(read_postings(spark, data_dir))
+    scores = anomalies.anomaly_scores(read_postings_with_transaction(spark, data_dir), habits)
+    return anomalies.review_queue(scores, places)

@@ -18,6 +18,8 @@ REPORT_TEAM = 31
 # Into how many loads an incremental job divides the backlog.
 LOADS = 3
 
+_BOOKS = ("journal_entries", "ledger_transactions", "accounts")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table."""
@@ -35,12 +37,20 @@ def read_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return holds.order_facts(*source.snapshot("shop_orders", "order_timestamps"))
 
 
-def read_postings(spark: SparkSession, data_dir: str, with_shop: bool = False) -> DataFrame:
+def read_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journal entries that were booked after the cutoff and have an account."""
-    names = ["journal_entries", "ledger_transactions", "accounts"]
-    if with_shop:
-        names.append("transaction_shops")
-    return journal.postings(journal.enrich(*FolderSource(spark, data_dir).snapshot(*names)))
+    return journal.booked_postings(*FolderSource(spark, data_dir).snapshot(*_BOOKS))
+
+
+def read_postings_with_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings, each with the time at which it was booked."""
+    return journal.postings(journal.enrich(*FolderSource(spark, data_dir).snapshot(*_BOOKS)))
+
+
+def read_postings_with_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings, each with the time at which it was booked and its shop, if any."""
+    tables = FolderSource(spark, data_dir).snapshot(*_BOOKS, "transaction_shops")
+    return journal.postings(journal.enrich(*tables))
 
 
 def new_target(spark: SparkSession, label: str) -> TableSet:

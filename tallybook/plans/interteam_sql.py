@@ -73,7 +73,9 @@ reached(team_id, other) AS (
     UNION SELECT r.team_id, o.creditor_id FROM reached r JOIN owed o ON o.debtor_id = r.other
 ),
 mutual AS (SELECT * FROM reached INTERSECT SELECT other, team_id FROM reached),
-circles AS (SELECT team_id, min(other) AS circle_id, count(*) AS circle_size FROM mutual GROUP BY ALL)
+circles AS (
+    SELECT team_id, min(other) AS circle_id, count(*) AS circle_size FROM mutual GROUP BY ALL
+)
 SELECT owed.*, circle_id, circle_size
 FROM owed
 JOIN mutual ON mutual.team_id = debtor_id AND mutual.other = creditor_id

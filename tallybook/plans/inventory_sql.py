@@ -42,17 +42,23 @@ lot_rows AS (
 )"""
 _STILL_THERE = "id = max(id) OVER (PARTITION BY lot_id) AND action <> 'DELETE'"
 
+
+def lots_as_of(instant: str) -> str:
+    """The stock lots as they stood at an instant."""
+    return f"""
+WITH {_LOG}
+SELECT lot_id, new_sku_id AS sku_id, new_warehouse_id AS warehouse_id, new_team_id AS team_id,
+       new_count AS quantity, new_price AS price, id AS log_id, change_at
+FROM lot_rows WHERE change_at < {instant} QUALIFY {_STILL_THERE}"""
+
+
 INVENTORY_CHANGES = f"""
 WITH {_LOG}
 SELECT * EXCLUDE (old_kind, new_kind),
        old_kind NOT IN ('NULL', 'OBJECT') OR new_kind NOT IN ('NULL', 'OBJECT') AS broken
 FROM parsed"""
 
-INVENTORY_AS_OF = f"""
-WITH {_LOG}
-SELECT lot_id, new_sku_id AS sku_id, new_warehouse_id AS warehouse_id, new_team_id AS team_id,
-       new_count AS quantity, new_price AS price, id AS log_id, change_at
-FROM lot_rows WHERE change_at < TIMESTAMPTZ '2026-04-01 00:00:00+00' QUALIFY {_STILL_THERE}"""
+INVENTORY_AS_OF = lots_as_of("TIMESTAMPTZ '2026-04-01 00:00:00+00'")
 
 STREAM_INVENTORY_STOCK = f"""
 WITH {_LOG}
@@ -88,8 +94,9 @@ nets AS (
 )
 SELECT sku_id, warehouse_id, day, sum(greatest(units, 0))::BIGINT AS units_in,
        -sum(least(units, 0))::BIGINT AS units_out,
-       (sum(sum(units)) OVER (PARTITION BY sku_id, warehouse_id ORDER BY day))::BIGINT AS running_net
-FROM nets GROUP BY sku_id, warehouse_id, day"""
+       (sum(sum(units)) OVER so_far)::BIGINT AS running_net
+FROM nets GROUP BY sku_id, warehouse_id, day
+WINDOW so_far AS (PARTITION BY sku_id, warehouse_id ORDER BY day)"""
 
 INVENTORY_LOG_GAPS = f"""
 WITH {_LOG},
@@ -101,7 +108,8 @@ chained AS (
 SELECT id AS log_id, lot_id,
        CASE WHEN action <> 'INSERT' AND NOT existed THEN 'no_insert'
             WHEN action = 'INSERT' AND existed THEN 'double_insert'
-            WHEN action <> 'INSERT' AND expected_count <> old_count THEN 'count_jump' END AS problem,
+            WHEN action <> 'INSERT' AND expected_count <> old_count THEN 'count_jump'
+       END AS problem,
        previous_log_id, expected_count, old_count AS found_count
 FROM chained WHERE problem IS NOT NULL"""
 

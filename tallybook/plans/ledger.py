@@ -4,20 +4,31 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallybook.jobs import ledger_tables
 from tallybook.jobs.journal_archive import JournalArchive
 from tallybook.jobs.quarantine import checked_shop_days, validate_journal
 from tallybook.operators import paging
 from tallybook.operators.keyed import KeyedMetric, keyed_metric
-from tallybook.operators.ledger import activity, audit, journal, metrics, readings, statements
-from tallybook.operators.ordered import Ordering
+from tallybook.operators.ledger import (
+    activity,
+    audit,
+    closing,
+    journal,
+    metrics,
+    readings,
+    statements,
+)
+from tallybook.operators.stacking import stack
 from tallybook.plans.inputs import (
     LAST_DAY,
     LAST_MONTH,
     LOADS,
     new_target,
     read_postings,
+    read_postings_with_shop,
+    read_postings_with_transaction,
     read_table,
 )
 from tallybook.session import new_work_folder
@@ -68,19 +79,19 @@ def daily_shop_account(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_closing_balance(spark: SparkSession, data_dir: str, as_of: date = LAST_DAY) -> DataFrame:
     """Each shop's closing balance per selling account on every day, with or without entries."""
-    return metrics.closing_balances(daily_shop_account(spark, data_dir), as_of)
+    return closing.closing_balances(daily_shop_account(spark, data_dir), as_of)
 
 
 def shop_last_updated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time of the last entry to arrive for each shop and selling account."""
-    return metrics.shop_last_updated(read_postings(spark, data_dir, with_shop=True))
+    return metrics.shop_last_updated(read_postings_with_shop(spark, data_dir))
 
 
 def custom_keyed_metric(
     spark: SparkSession, data_dir: str, metric: KeyedMetric = TEAM_SHOP_CODE_TOTALS
 ) -> DataFrame:
     """A metric that the caller declares over the postings; by default per team, shop and code."""
-    return keyed_metric(read_postings(spark, data_dir, with_shop=True), metric)
+    return keyed_metric(read_postings_with_shop(spark, data_dir), metric)
 
 
 def monthly_trial_balance(
@@ -97,12 +108,12 @@ def account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backdated_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past days whose figures were changed by back-dated entries, and by how much."""
-    return statements.backdated_restatements(read_postings(spark, data_dir))
+    return statements.backdated_restatements(read_postings_with_transaction(spark, data_dir))
 
 
 def approx_ledger_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct transactions and shops in the books, by team and month."""
-    return activity.approximate_activity(read_postings(spark, data_dir, with_shop=True))
+    return activity.approximate_activity(read_postings_with_shop(spark, data_dir))
 
 
 def journal_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,8 +143,7 @@ def keyset_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     entries, transactions, inventory_log = FolderSource(spark, data_dir).snapshot(
         "journal_entries", "ledger_transactions", "inventory_log"
     )
-    booked = journal.booked_entries(entries, transactions)
-    of_journal = paging.keyset_pages(booked, JOURNAL_PAGE, Ordering.measure(entries, [], ["id"]))
+    of_journal = paging.keyset_pages(journal.booked_entries(entries, transactions), JOURNAL_PAGE)
     of_inventory = paging.keyset_pages(inventory_log, INVENTORY_PAGE)
     return of_journal.selectExpr("'journal' AS source", "*").unionByName(
         of_inventory.selectExpr("'inventory' AS source", "*")
@@ -166,8 +176,7 @@ def ledger_metrics_stream(spark: SparkSession, data_dir: str, as_of: date = LAST
         "day_team_account_toteam": ledger_tables.DAILY_TEAM_TO_TEAM,
         "day_shop_account": ledger_tables.DAILY_SHOP_ACCOUNT,
     }.items():
-        rows = target.read(table).selectExpr(f"'{metric}' AS metric", "*")
-        stacked = stacked.unionByName(rows, allowMissingColumns=True)
+        stacked = stack(stacked, target.read(table).withColumn("metric", F.lit(metric)))
     return stacked.select(
         "metric", "day", "team_id", "to_team_id", "shop_id", "account", "debit", "credit", "balance"
     )

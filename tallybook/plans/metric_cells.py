@@ -1,7 +1,6 @@
 """Queries that move metrics between tables and the key and value cells of a counter store."""
 
 from datetime import datetime
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +10,15 @@ from tallybook.jobs.metric_export import FAMILIES, export_metrics, exported_tabl
 from tallybook.operators.ledger import cells
 from tallybook.operators.ledger.metrics import daily_team_account
 from tallybook.operators.paging import id_range, load_bounds
-from tallybook.plans.inputs import LOADS, PERIOD_END, new_target, read_postings, read_table
+from tallybook.operators.stacking import stack
+from tallybook.plans.inputs import (
+    LOADS,
+    PERIOD_END,
+    new_target,
+    read_postings,
+    read_postings_with_shop,
+    read_table,
+)
 from tallybook.sinks.tables import KeyedTable
 from tallybook.sources.folder import FolderSource
 
@@ -24,7 +31,7 @@ CURRENT_CELLS = KeyedTable(
 
 def metric_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The path key and stable numeric id of every ledger metric row."""
-    return cells.metric_row_ids(read_postings(spark, data_dir, with_shop=True))
+    return cells.metric_row_ids(read_postings_with_shop(spark, data_dir))
 
 
 def metric_rows_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +57,13 @@ def metric_upsert(spark: SparkSession, data_dir: str, loads: int = LOADS) -> Dat
 def metric_snapshot_export(
     spark: SparkSession, data_dir: str, run_time: datetime = PERIOD_END
 ) -> DataFrame:
-    """Export the team metrics that changed in the past year, and return the three tables stacked."""
+    """Export the team metrics changed in the past year, and return the three tables stacked."""
     target = new_target(spark, "metric-export")
     export_metrics(FolderSource(spark, data_dir), target, run_time)
     tables = [
         target.read(exported_table(family)).selectExpr("*", f"'{family.name}' AS family")
         for family in FAMILIES
     ]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables).select(
+    return stack(*tables).select(
         "metric_key", "family", *DAY_TEAM_TO_TEAM.dimensions, *DAY_TEAM_TO_TEAM.measures
     )

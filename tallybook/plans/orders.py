@@ -20,7 +20,7 @@ from tallybook.plans.inputs import (
     read_tracked_orders,
 )
 from tallybook.rules import ORDER_RULES
-from tallybook.session import materialize, new_work_folder
+from tallybook.session import new_work_folder
 from tallybook.sinks.reports import team_report, write_report
 from tallybook.sources.folder import FolderSource
 from tallybook.streaming.orders import follow_holds
@@ -61,6 +61,24 @@ def order_completed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return holds.order_completed_log(read_order_facts(spark, data_dir))
 
 
+def created_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders and revenue created each day, per team and per shop."""
+    creations = holds.by_level(order_created_log(spark, data_dir))
+    return holds.per_day(creations, holds.LEVEL_KEYS)
+
+
+def completed_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders and revenue settled each day, per team and per shop."""
+    settlements = holds.by_level(order_completed_log(spark, data_dir))
+    return holds.per_day(settlements, holds.LEVEL_KEYS)
+
+
+def order_holds_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's creations and settlements side by side, per team and per shop."""
+    events = holds.hold_events(holds.by_level(read_order_facts(spark, data_dir)))
+    return holds.zero_filled(holds.daily_activity(events, holds.LEVEL_KEYS))
+
+
 def daily_team_holds(
     spark: SparkSession, data_dir: str, run_time: datetime = PERIOD_END
 ) -> DataFrame:
@@ -91,6 +109,11 @@ def open_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return holds.roll_up(orders, "day", *holds.OWNERS)
 
 
+def open_team_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that are open now, by team and creation day."""
+    return holds.roll_up(holds.open_orders(read_tracked_orders(spark, data_dir)), "team_id", "day")
+
+
 def open_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that are open now, per team and per shop."""
     orders = holds.open_orders(read_tracked_orders(spark, data_dir))
@@ -100,7 +123,13 @@ def open_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepared_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw creation and completion events by their day, team, shop and user."""
     events = _status_events(spark, data_dir)
-    return event_holds.event_totals(events, "day", "team_id", "shop_id", "created_by_id")
+    return holds.event_totals(events, "day", "team_id", "shop_id", "created_by_id")
+
+
+def prepared_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw creation and completion events by their day, per team and per shop."""
+    events = holds.by_level(_status_events(spark, data_dir))
+    return holds.event_totals(events, *holds.LEVEL_KEYS, "day")
 
 
 def reverse_team_holds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +174,15 @@ def settlement_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_hold_report(spark: SparkSession, data_dir: str, team_id: int = REPORT_TEAM) -> DataFrame:
     """Write one team's hold history as a report with rupiah-style amounts, and return its lines."""
     daily = holds.daily_holds(read_order_facts(spark, data_dir), ["team_id"])
-    lines = materialize(team_report(daily, team_id))
-    return write_report(lines, new_work_folder(spark, "team-hold-report"))
+    return write_report(team_report(daily, team_id), new_work_folder(spark, "team-hold-report"))
+
+
+def team_open_orders_report(
+    spark: SparkSession, data_dir: str, team_id: int = REPORT_TEAM
+) -> DataFrame:
+    """Write one team's open orders by creation day as a report, and return its lines."""
+    lines = team_report(open_team_daily(spark, data_dir), team_id)
+    return write_report(lines, new_work_folder(spark, "team-open-orders-report"))
 
 
 def order_holds_refresh(

@@ -1,5 +1,7 @@
 """The order queries in DuckDB SQL."""
 
+from collections.abc import Callable
+
 from tallybook.plans.inputs_sql import (
     AFTER_ORDER_CUTOFF,
     FACTS,
@@ -16,7 +18,7 @@ _LEVELS = """levels AS (
 )"""
 _HELD = "settled_at IS NULL"
 _HOLD_TOTALS = f"count(*) FILTER ({_HELD}) AS hold_count, {total('revenue', _HELD)} AS hold_amount"
-_OPEN_TOTALS = f"count(*) AS tx_count, {money('sum(revenue)')} AS revenue_amount"
+_ORDER_TOTALS = f"count(*) AS tx_count, {money('sum(revenue)')} AS revenue_amount"
 _NET_COUNT = "sum(created_count - completed_count)"
 _NET_AMOUNT = "sum(created_revenue_amount - completed_revenue_amount)"
 
@@ -69,6 +71,14 @@ FROM ({_event_totals(f"{key}, day")})
 WINDOW back AS (PARTITION BY {key} ORDER BY day DESC NULLS FIRST)"""
 
 
+def _both_levels(query_by: Callable[[str], str]) -> str:
+    """A query by team and the same by shop, stacked. The key must be its first column."""
+    return " UNION ALL ".join(
+        f"SELECT '{level}' AS level, * FROM ({query_by(f'{level}_id')}) by_key (key_id)"
+        for level in ("team", "shop")
+    )
+
+
 def _rupiah(column: str) -> str:
     whole = f"replace(format('{{:,}}', trunc(abs({column}))::BIGINT), ',', '.')"
     return f"IF({column} < 0, '-', '') || {whole} || ',' || right({column}::TEXT, 2) AS {column}"
@@ -85,6 +95,17 @@ SELECT order_id, team_id, shop_id, user_id, settled_at AS "at", change_count,
        revenue AS revenue_amount
 FROM facts WHERE change_count > 0"""
 
+CREATED_LOG = f"""
+WITH {FACTS}, {_LEVELS}
+SELECT level, key_id, {day("created_at")} AS day, {_ORDER_TOTALS} FROM levels GROUP BY ALL"""
+
+COMPLETED_LOG = f"""
+WITH {FACTS}, {_LEVELS}
+SELECT level, key_id, {day("settled_at")} AS day, {_ORDER_TOTALS}
+FROM levels WHERE change_count > 0 GROUP BY ALL"""
+
+ORDER_HOLDS_LOG = f"SELECT * EXCLUDE (hold_count, hold_amount) FROM ({_both_levels(_daily_holds)})"
+
 DAILY_TEAM_HOLDS = f"SELECT *, {PERIOD_END} AS sync_at FROM ({_daily_holds('team_id')})"
 DAILY_SHOP_HOLDS = f"SELECT *, {PERIOD_END} AS sync_at FROM ({_daily_holds('shop_id')})"
 
@@ -111,12 +132,16 @@ FROM dated GROUP BY level, key_id, day"""
 
 OPEN_ORDERS_DAILY = f"""
 WITH {FACTS}
-SELECT {day("created_at")} AS day, team_id, shop_id, user_id, {_OPEN_TOTALS}
+SELECT {day("created_at")} AS day, team_id, shop_id, user_id, {_ORDER_TOTALS}
 FROM facts WHERE is_open GROUP BY ALL"""
 
+OPEN_TEAM_DAILY = f"""
+WITH {FACTS}
+SELECT team_id, {day("created_at")} AS day, {_ORDER_TOTALS} FROM facts WHERE is_open GROUP BY ALL"""
+
 OPEN_ORDER_TOTALS = f"""
 WITH {FACTS}, {_LEVELS}
-SELECT level, key_id, {_OPEN_TOTALS} FROM levels WHERE is_open GROUP BY ALL"""
+SELECT level, key_id, {_ORDER_TOTALS} FROM levels WHERE is_open GROUP BY ALL"""
 
 ORDER_HOLDS_REFRESH = f"""
 WITH {FACTS}, {_LEVELS}
@@ -128,17 +153,15 @@ FROM levels WHERE key_id IS NOT NULL GROUP BY level, key_id"""
 
 TEAM_HOLDS_REFRESH = f"""
 WITH {FACTS},
-held AS (SELECT team_id, {_HOLD_TOTALS} FROM facts GROUP BY ALL),
-open_days AS (
-    SELECT team_id, {day("created_at")} AS day, {_OPEN_TOTALS} FROM facts WHERE is_open GROUP BY ALL
-)
-SELECT * FROM open_days LEFT JOIN held USING (team_id)"""
+held AS (SELECT team_id, {_HOLD_TOTALS} FROM facts GROUP BY ALL)
+SELECT * FROM ({OPEN_TEAM_DAILY}) LEFT JOIN held USING (team_id)"""
 
 DERIVED_TABLES_PUBLISH = f"""
 WITH {FACTS}
 SELECT team_id, user_id, count(*) AS order_count, {_HOLD_TOTALS} FROM facts GROUP BY ALL"""
 
 PREPARED_DAILY = _event_totals("day, team_id, shop_id, created_by_id")
+PREPARED_ROLLUP = _both_levels(lambda key: _event_totals(f"{key}, day"))
 REVERSE_TEAM_HOLDS = _reverse_holds("team_id")
 REVERSE_SHOP_HOLDS = f"SELECT * EXCLUDE (hold_count) FROM ({_reverse_holds('shop_id')})"
 
@@ -149,6 +172,10 @@ SELECT row_number() OVER (ORDER BY day NULLS LAST) AS line_no, day,
        hold_count, {_rupiah("hold_amount")}
 FROM ({_daily_holds("team_id")}) WHERE team_id = 31"""
 
+TEAM_OPEN_ORDERS_REPORT = f"""
+SELECT row_number() OVER (ORDER BY day) AS line_no, day, tx_count, {_rupiah("revenue_amount")}
+FROM ({OPEN_TEAM_DAILY}) WHERE team_id = 31"""
+
 HOLD_ERROR_ORDERS = f"""
 WITH {FACTS}
 SELECT order_id, team_id, shop_id, status,
@@ -169,7 +196,9 @@ GROUP BY ALL"""
 
 LARGEST_SHOP_HOLDS_BY_MONTH = f"""
 WITH {FACTS},
-by_month AS (SELECT *, {dates("DATE '2025-09-01'", "DATE '2026-04-01'", "MONTH")} AS month FROM facts),
+by_month AS (
+    SELECT *, {dates("DATE '2025-09-01'", "DATE '2026-04-01'", "MONTH")} AS month FROM facts
+),
 held AS (
     SELECT month, shop_id, count(*) AS hold_count, {total("revenue")} AS hold_amount
     FROM by_month
@@ -177,10 +206,9 @@ held AS (
       AND ({_HELD} OR {day("settled_at")} > last_day(month))
     GROUP BY ALL
 )
-SELECT month,
-       (row_number() OVER (PARTITION BY month ORDER BY hold_amount DESC, shop_id))::INTEGER AS place,
-       shop_id, hold_count, hold_amount
-FROM held QUALIFY place <= 10"""
+SELECT month, (row_number() OVER ranking)::INTEGER AS place, shop_id, hold_count, hold_amount
+FROM held WINDOW ranking AS (PARTITION BY month ORDER BY hold_amount DESC, shop_id)
+QUALIFY place <= 10"""
 
 ORDER_STATUS_TRANSITIONS = f"""
 WITH {FACTS},

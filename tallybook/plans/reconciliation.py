@@ -1,30 +1,61 @@
-"""Queries that set the orders against the ledger."""
+"""Queries that set orders, bank balances and stock against the ledger."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallybook.operators import reconciliation
+from tallybook.operators import inventory, reconciliation
+from tallybook.operators.ledger.readings import latest_readings
 from tallybook.operators.orders.holds import hold_events
-from tallybook.plans.inputs import LAST_DAY, read_order_facts, read_postings, read_tracked_orders
+from tallybook.plans.inputs import (
+    LAST_DAY,
+    PERIOD_END,
+    read_order_facts,
+    read_postings,
+    read_postings_with_shop,
+    read_table,
+    read_tracked_orders,
+)
 from tallybook.rules import LEDGER_RULES
 
 
 def shop_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's daily order revenue against the sales revenue credited in the ledger."""
     return reconciliation.shop_revenue_reconciliation(
-        read_tracked_orders(spark, data_dir), read_postings(spark, data_dir, with_shop=True)
+        read_tracked_orders(spark, data_dir), read_postings_with_shop(spark, data_dir)
     )
 
 
 def shop_hold_vs_receivable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's money on hold against its selling receivable in the ledger."""
     return reconciliation.shop_hold_vs_receivable(
-        read_order_facts(spark, data_dir), read_postings(spark, data_dir, with_shop=True)
+        read_order_facts(spark, data_dir), read_postings_with_shop(spark, data_dir)
     )
 
 
+def team_cash_vs_bank(
+    spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END
+) -> DataFrame:
+    """Each team's last recorded bank and wallet balances against the cash in its books."""
+    readings = read_table(spark, data_dir, "balance_account_histories").where(F.col("at") < as_of)
+    balances = latest_readings(readings).select("team_id", "amount")
+    postings = read_postings(spark, data_dir)
+    return reconciliation.counted_vs_booked(balances, postings, LEDGER_RULES.cash_accounts, as_of)
+
+
+def team_stock_vs_ledger(
+    spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END
+) -> DataFrame:
+    """The value of each team's stock lots by the audit log against the stock in its books."""
+    lots = inventory.stock_as_of(read_table(spark, data_dir, "inventory_log"), as_of)
+    values = lots.select("team_id", inventory.lot_value().alias("amount"))
+    postings = read_postings(spark, data_dir)
+    return reconciliation.counted_vs_booked(values, postings, LEDGER_RULES.stock_accounts, as_of)
+
+
 def team_daily_overview(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
-    """Each team's money on hold, cash and stock side by side, every day since the ledger's cutoff."""
-    events, postings = hold_events(read_order_facts(spark, data_dir)), read_postings(spark, data_dir)
-    return reconciliation.team_daily_overview(events, postings, LEDGER_RULES.cutoff.date(), last_day)
+    """Each team's money on hold, cash and stock side by side, daily since the ledger's cutoff."""
+    events = hold_events(read_order_facts(spark, data_dir))
+    postings, first_day = read_postings(spark, data_dir), LEDGER_RULES.cutoff.date()
+    return reconciliation.team_daily_overview(events, postings, first_day, last_day)

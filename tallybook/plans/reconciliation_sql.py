@@ -1,6 +1,42 @@
-"""The comparisons of orders with the ledger in DuckDB SQL."""
+"""The comparisons with the ledger in DuckDB SQL."""
 
-from tallybook.plans.inputs_sql import CASH, FACTS, POSTINGS, STOCK, dates, day, money, total
+from tallybook.plans.inputs_sql import (
+    CASH,
+    FACTS,
+    PERIOD_END,
+    POSTINGS,
+    STOCK,
+    dates,
+    day,
+    money,
+    total,
+)
+from tallybook.plans.inventory_sql import lots_as_of
+
+
+def _counted_vs_booked(items: str, accounts: str) -> str:
+    return f"""
+WITH {POSTINGS},
+found AS (SELECT team_id, count(*) AS items, sum(amount) AS amount FROM ({items}) GROUP BY ALL),
+books AS (
+    SELECT team_id, sum(debit - credit) AS balance
+    FROM postings WHERE account IN {accounts} AND entry_time < {PERIOD_END} GROUP BY ALL
+)
+SELECT team_id, coalesce(items, 0) AS item_count, {money("coalesce(amount, 0)")} AS counted,
+       {money("coalesce(balance, 0)")} AS booked, {money("counted - booked")} AS difference
+FROM found FULL JOIN books USING (team_id) WHERE team_id IS NOT NULL"""
+
+
+TEAM_CASH_VS_BANK = _counted_vs_booked(
+    f"""SELECT team_id, amount FROM balance_account_histories
+        WHERE account_id IS NOT NULL AND amount IS NOT NULL AND "at" < {PERIOD_END}
+        QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY "at" DESC, id DESC) = 1""",
+    CASH,
+)
+
+TEAM_STOCK_VS_LEDGER = _counted_vs_booked(
+    f"SELECT team_id, quantity * price AS amount FROM ({lots_as_of(PERIOD_END)})", STOCK
+)
 
 SHOP_REVENUE_RECONCILIATION = f"""
 WITH {FACTS}, {POSTINGS},

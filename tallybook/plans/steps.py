@@ -11,6 +11,7 @@ from tallybook.functions.source_text import parse_text
 from tallybook.operators.changes.events import changes_for, distinct_events
 from tallybook.operators.changes.replica import ORDERS
 from tallybook.operators.ledger.journal import with_account
+from tallybook.operators.stacking import stack
 from tallybook.operators.steps import Check, Step, apply_steps
 from tallybook.sources.folder import FolderSource
 
@@ -32,9 +33,9 @@ def apply_user_steps(
     )
     of_journal = apply_steps(entries, journal_steps or _entry_amount_steps(accounts), key="id")
     of_feed = apply_steps(feed, feed_steps or _order_amount_steps(), key="lsn")
-    return of_journal.selectExpr("'journal' AS source", "id AS record_id", "* EXCEPT (id)").unionByName(
+    return stack(
+        of_journal.selectExpr("'journal' AS source", "id AS record_id", "* EXCEPT (id)"),
         of_feed.selectExpr("'change_feed' AS source", "lsn AS record_id", "* EXCEPT (lsn)"),
-        allowMissingColumns=True,
     )
 
 

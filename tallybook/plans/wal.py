@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.source_text import parse_text
 from tallybook.jobs.quarantine import validate_replication_log
-from tallybook.operators.changes import wal_views
+from tallybook.operators.changes import events, wal_views
 from tallybook.operators.changes.replica import STATUS_LOG
 from tallybook.operators.changes.wal import ReplicationLog
 from tallybook.plans.inputs import new_target, read_table
@@ -25,6 +25,13 @@ def wal_typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return wal_views.typed_values(_committed_cells(spark, data_dir))
 
 
+def wal_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that each committed update changed, where the log also holds the old row."""
+    log = ReplicationLog(read_table(spark, data_dir, "wal_messages"))
+    with_old_row = log.committed_changes().where("old_cells IS NOT NULL")
+    return events.field_changes(wal_views.text_events(with_old_row))
+
+
 def wal_relation_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema history of every replicated table, with the log range of each version."""
     return wal_views.relation_versions(read_table(spark, data_dir, "wal_messages"))
@@ -37,7 +44,8 @@ def wal_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wal_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that can't be decoded, and list them with their reasons."""
-    rejected = validate_replication_log(FolderSource(spark, data_dir), new_target(spark, "wal-check"))
+    source, target = FolderSource(spark, data_dir), new_target(spark, "wal-check")
+    rejected = validate_replication_log(source, target)
     return rejected.selectExpr("lsn", "reason", "length(payload) AS payload_bytes", "deliveries")
 
 

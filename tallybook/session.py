@@ -19,6 +19,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams checkpoint intermediate rows in every batch; Spark drops them once unreferenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every batch of a stream runs the same plans. These two let it reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,5 +1,6 @@
 """An append-only log of rows that is its own cursor."""
 
+import logging
 import re
 import uuid
 from collections.abc import Callable
@@ -8,9 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.sinks.files import Folder
+from tallybook.files import Folder
 
-_ALL_SEGMENTS = "segment_*"
+logger = logging.getLogger(__name__)
+
+ALL_SEGMENTS = "segment_*"
 _SEGMENT_NAME = re.compile(r"segment_(-?\d+)_(-?\d+)_(\d+)_\w+")
 
 
@@ -58,12 +61,12 @@ class Archive:
     def read(self) -> DataFrame:
         """Every row stored so far."""
         reader = self.spark.read.format(self._format).schema(self._schema)
-        return reader.load([self.folder / _ALL_SEGMENTS] if self.segments() else [])
+        return reader.load([self.folder / ALL_SEGMENTS] if self.segments() else [])
 
     def stream(self) -> DataFrame:
         """The rows stored so far and then those appended later, as a stream."""
         reader = self.spark.readStream.format(self._format).schema(self._schema)
-        return reader.load(self.folder / _ALL_SEGMENTS)
+        return reader.load(self.folder / ALL_SEGMENTS)
 
     def append(
         self, rows: DataFrame, before_publishing: Callable[[DataFrame], object] | None = None
@@ -95,6 +98,7 @@ class Archive:
             before_publishing(self._read([draft]))
         name = f"segment_{draft.first}_{draft.last}_{draft.row_count}_{uuid.uuid4().hex[:8]}"
         self.folder.rename(draft.name, name)
+        logger.info("archived %d rows as %s", draft.row_count, self.folder / name)
         return draft.row_count
 
     def _read(self, segments: list[Segment]) -> DataFrame:

@@ -3,7 +3,7 @@
 import json
 from typing import Any
 
-from tallybook.sinks.files import Folder
+from tallybook.files import Folder
 
 
 class ConcurrentChange(RuntimeError):

@@ -59,7 +59,8 @@ class DatabaseTarget:
     def _prepare(self, published: TableSet, name: str, held: int, stages: ExitStack) -> list[str]:
         """Stage what the database lacks of one table, and return the statements that apply it."""
         changes = published.changes_since(name, held) if held < published.revision(name) else None
-        rows = published.read(name).withColumn(DELETED, F.lit(False)) if changes is None else changes
+        whole = published.read(name).withColumn(DELETED, F.lit(False))
+        rows = whole if changes is None else changes
         if keys := published.keys(name):
             rows = rows.withColumn(ROW_KEY, F.md5(F.to_json(F.struct(*keys))))
         table, stored = quoted(self._schema, name), rows.drop(DELETED)
@@ -92,8 +93,10 @@ class DatabaseTarget:
 
     def _append(self, rows: DataFrame, table: str) -> None:
         types = [f"{name} {kind}" for name, kind in _COMPARED_TEXT.items() if name in rows.columns]
-        options = {"createTableColumnTypes": ", ".join(types)} if types else {}
-        rows.write.jdbc(self._database.url, table, "append", {**self._database.properties, **options})
+        options = dict(self._database.properties)
+        if types:
+            options["createTableColumnTypes"] = ", ".join(types)
+        rows.write.jdbc(self._database.url, table, "append", options)
 
     def _run(self, sql: str) -> str | None:
         with self._database.transaction() as run:

@@ -8,6 +8,7 @@ An upsert writes only the changed rows, as a layer that overrides the earlier on
 are folded together from time to time so that reading stays cheap.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -21,13 +22,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallybook.operators.joins import can_broadcast, filter_by_keys, total_bytes
+from tallybook.files import Folder
+from tallybook.operators.joins import Probe, filter_by_keys
 from tallybook.operators.keyed import DELETED, latest_per_key
-from tallybook.session import materialize_measured
 from tallybook.sinks.commit_log import CommitLog
-from tallybook.sinks.files import Folder
 from tallybook.sources.schemas import SOURCE_SCHEMA
 
+logger = logging.getLogger(__name__)
+
 MAX_CHANGE_LAYERS = 12
 # Changes are folded into the first layer once they reach this share of its rows.
 REWRITE_SHARE = 0.25
@@ -36,6 +38,9 @@ CONCURRENT_WRITES = 8
 _REVISION = "_revision"
 _NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
 
+# Picks some rows of a table, going by their keys alone.
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -101,12 +106,16 @@ class TableSet:
         """How many commits have changed a table."""
         return self._tables[name]["layers"][-1]["revision"] if name in self._tables else 0
 
-    def read(self, table: KeyedTable | str) -> DataFrame:
-        """A table's current rows. A declared table that was never written is empty."""
+    def read(self, table: KeyedTable | str, only: KeyFilter | None = None) -> DataFrame:
+        """A table's current rows. A declared table that was never written is empty.
+
+        Args:
+            only: is applied to the files, so that only the wanted keys' changes are worked out.
+        """
         if isinstance(table, str):
-            return self._current_rows(self._stored(table))
+            return self._current_rows(self._stored(table), only)
         if table.name in self._tables:
-            return self.read(table.name)
+            return self.read(table.name, only)
         return self._scan(table.schema, []).limit(0)
 
     def changes_since(self, name: str, revision: int) -> DataFrame | None:
@@ -117,26 +126,11 @@ class TableSet:
         newer = self._changes(stored).where(F.col(_REVISION) > revision)
         return latest_per_key(newer, stored["keys"], _REVISION).drop(_REVISION)
 
-    def matching(self, table: KeyedTable, probe: DataFrame) -> DataFrame:
-        """The rows of ``table`` that agree with some row of ``probe`` on all of its columns.
-
-        Files are sorted by key, so the range of the probe's first column lets the scan skip most
-        of a large table. A probe measured as small is broadcast, and the table isn't shuffled.
-        """
+    def matching(self, table: KeyedTable, wanted: DataFrame) -> DataFrame:
+        """The rows of ``table`` that agree with a row of ``wanted``, which has some of its keys."""
         if table.name not in self._tables:
             return self.read(table)
-        keys, leading = probe.columns, F.col(probe.columns[0])
-        probe, seen = materialize_measured(
-            probe.distinct(),
-            low=F.min(leading).cast("string"),
-            high=F.max(leading).cast("string"),
-            size=total_bytes(*keys),
-        )
-        if can_broadcast(self.spark, seen["size"]):
-            probe = F.broadcast(probe)
-        low, high = (F.lit(seen[end]).cast(probe.schema[0].dataType) for end in ("low", "high"))
-        nearby = self.read(table).where(leading.between(low, high) | leading.isNull())
-        return filter_by_keys(nearby, probe, keys, "left_semi")
+        return self.read(table, Probe.measure(wanted.distinct(), wanted.columns).matches)
 
     def commit(
         self,
@@ -164,7 +158,9 @@ class TableSet:
         written = self._run_together(writes)
         tables = {name: stored for name, (stored, _) in written.items()}
         self._log.append({"tables": tables, "cursors": dict(cursors or {})})
-        return {name: row_count for name, (_, row_count) in written.items()}
+        row_counts = {name: row_count for name, (_, row_count) in written.items()}
+        logger.info("published to %s: rows %s, cursors %s", self.folder.path, row_counts, cursors)
+        return row_counts
 
     def superseded_folders(self) -> list[str]:
         """Folders that no table uses any more, for a retention policy to expire."""
@@ -181,20 +177,23 @@ class TableSet:
             raise LookupError(f"no table '{name}' in {self.folder.path}")
         return self._tables[name]
 
-    def _scan(self, schema: str, layers: Sequence[_Layer]) -> DataFrame:
+    def _scan(
+        self, schema: str, layers: Sequence[_Layer], only: KeyFilter | None = None
+    ) -> DataFrame:
         folders = [self.folder / layer["folder"] for layer in layers]
-        return self.spark.read.schema(schema).parquet(*folders)
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        return only(rows) if only else rows
 
-    def _changes(self, stored: _Stored) -> DataFrame:
+    def _changes(self, stored: _Stored, only: KeyFilter | None = None) -> DataFrame:
         schema = f"{stored['schema']}, {DELETED} BOOLEAN, {_REVISION} BIGINT"
-        return self._scan(schema, stored["layers"][1:])
+        return self._scan(schema, stored["layers"][1:], only)
 
-    def _current_rows(self, stored: _Stored) -> DataFrame:
+    def _current_rows(self, stored: _Stored, only: KeyFilter | None = None) -> DataFrame:
         first, *later = stored["layers"]
-        rows = self._scan(stored["schema"], [first])
+        rows = self._scan(stored["schema"], [first], only)
         if not later:
             return rows
-        changes = self._changes(stored)
+        changes = self._changes(stored, only)
         untouched = filter_by_keys(rows, changes, stored["keys"], "left_anti")
         if len(later) > 1:
             changes = latest_per_key(changes, stored["keys"], _REVISION)

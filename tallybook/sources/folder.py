@@ -5,6 +5,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallybook.files import Folder
+from tallybook.sinks.archive import ALL_SEGMENTS
 from tallybook.sources.schemas import SCHEMAS
 
 
@@ -20,7 +22,7 @@ class Source(Protocol):
 
 @dataclass(frozen=True)
 class FolderSource:
-    """Tables stored as ``<path>/<name>.parquet``, each a single file or a folder of files.
+    """Tables stored as ``<path>/<name>.parquet``: a file, a folder of files or an `Archive`.
 
     Attributes:
         files_per_batch: the most new files that a stream takes in one batch; all by default.
@@ -32,7 +34,9 @@ class FolderSource:
 
     def table(self, name: str) -> DataFrame:
         """The table as it stands now. Files that land later don't show in the result."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
+        home = Folder(self.spark, f"{self.path}/{name}.parquet")
+        files = home / ALL_SEGMENTS if home.has_any(ALL_SEGMENTS) else home.path
+        return self.spark.read.schema(SCHEMAS[name]).parquet(files)
 
     def snapshot(self, *names: str) -> list[DataFrame]:
         """Pin the tables' present files. Parquet files never change, so no copy is needed."""
@@ -43,5 +47,5 @@ class FolderSource:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # A file stream accepts a single file only when the path is a pattern, hence the braces.
-        return reader.parquet(f"{self.path}/{{{name}.parquet}}")
+        # One pattern covers all three layouts, even before the first file has landed.
+        return reader.parquet(f"{self.path}/{{{name}.parquet,{name}.parquet/{ALL_SEGMENTS}}}")

@@ -4,17 +4,20 @@ The binary log's files must land in ``lsn`` order. Within a batch any order will
 at or before the last position seen is taken to be a redelivery.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallybook.functions.wal_tuples import CELLS_TYPE
 from tallybook.operators.changes import wal_views
 from tallybook.operators.changes.events import distinct_events
-from tallybook.operators.changes.wal import DEFINITION_TYPE, ReplicationLog, decode
-from tallybook.operators.keyed import as_upserts, compare, latest_per_key
-from tallybook.operators.paging import id_range
+from tallybook.operators.changes.wal import DEFINITION_TYPE, ReplicationLog
+from tallybook.operators.keyed import DELETED, as_upserts, compare, latest_per_key
+from tallybook.operators.paging import next_load
+from tallybook.operators.stacking import stack
 from tallybook.session import materialize
 from tallybook.sinks.archive import Archive
 from tallybook.sinks.tables import KeyedTable, TableSet
@@ -22,6 +25,8 @@ from tallybook.sources.folder import FolderSource
 from tallybook.sources.schemas import SCHEMAS
 from tallybook.streaming.runner import EVERY_MINUTE, start
 
+logger = logging.getLogger(__name__)
+
 Upserts = dict[KeyedTable, DataFrame]
 
 # What one batch of the binary log leaves for the next.
@@ -33,8 +38,8 @@ DEFINITIONS = KeyedTable(
 PENDING = KeyedTable(
     "wal_pending_changes",
     ("segment_xid", "lsn"),
-    f"""segment_xid BIGINT, lsn BIGINT, xid BIGINT, tag STRING, body INT, payload BINARY,
-        relation {DEFINITION_TYPE}""",
+    f"""segment_xid BIGINT, lsn BIGINT, xid BIGINT, relation {DEFINITION_TYPE}, mod_type STRING,
+        cells {CELLS_TYPE}, old_cells {CELLS_TYPE}""",
 )
 ABORTS = KeyedTable("wal_pending_aborts", ("segment_xid", "xid"), "segment_xid BIGINT, xid BIGINT")
 
@@ -80,15 +85,26 @@ def follow_log_as_json(
     """
 
     def write(committed: DataFrame) -> Upserts:
-        of_table = committed.where(F.col("relation.table_name") == table)
-        output.append(wal_views.envelopes(_usable_changes(of_table)))
+        output.append(wal_views.json_events(committed))
+        return {}
+
+    return _follow_log(source, decoder_tables(output), write, every, table)
+
+
+def follow_log_as_events(
+    source: FolderSource, output: Archive, every: str = EVERY_MINUTE
+) -> StreamingQuery:
+    """Write all committed changes to an `event_archive`, in the form of ``change_events``."""
+
+    def write(committed: DataFrame) -> Upserts:
+        output.append(wal_views.text_events(committed))
         return {}
 
     return _follow_log(source, decoder_tables(output), write, every)
 
 
 def decoder_tables(output: Archive) -> TableSet:
-    """The tables that `follow_log_as_json` keeps beside its output."""
+    """The tables that are kept beside an archive of events from the binary log."""
     return TableSet(output.spark, output.folder / "_state", "decoder")
 
 
@@ -98,7 +114,10 @@ def follow_log_as_replica(
     """Maintain every replicated table, cell by cell, so that layouts can change freely."""
 
     def merge(committed: DataFrame) -> Upserts:
-        writes = wal_views.cell_writes(_usable_changes(committed))
+        writes = wal_views.cell_writes(committed)
+        if REPLICA_CELLS.name not in target.names():
+            return {REPLICA_CELLS: wal_views.surviving_cells(writes)}
+        writes = materialize(writes)
         stored = target.matching(REPLICA_CELLS, writes.select(*wal_views.ROW_KEY))
         fresh = wal_views.surviving_cells(stored.unionByName(writes))
         return {REPLICA_CELLS: as_upserts(compare(stored, fresh, REPLICA_CELLS.keys))}
@@ -112,47 +131,51 @@ def replica_cells(target: TableSet) -> DataFrame:
     return cells.select("schema_name", "table_name", "row_id", "column_name", "cell_text", "lsn")
 
 
-def _usable_changes(row_messages: DataFrame) -> DataFrame:
-    return decode(row_messages).where("problem IS NULL")
-
-
 def _follow_log(
-    source: FolderSource, state: TableSet, consume: Callable[[DataFrame], Upserts], every: str
+    source: FolderSource,
+    state: TableSet,
+    consume: Callable[[DataFrame], Upserts],
+    every: str,
+    table: str | None = None,
 ) -> StreamingQuery:
-    """Pass ``consume`` the row messages that each batch commits, and publish what it returns."""
+    """Pass ``consume`` the changes that each batch commits, and publish what it returns.
+
+    With a ``table``, other tables' changes are still checked but not passed on.
+    """
+    wanted = F.lit(True) if table is None else F.col("relation.table_name") == table
 
     def read_batch(messages: DataFrame) -> None:
-        unseen = id_range(messages, state.cursors.get("lsn"), position="lsn")
-        log = ReplicationLog(unseen, state.cursors.get("open_segment"), state.read(DEFINITIONS))
-        if log.last_lsn is None:
+        cursor = state.cursors.get("lsn")
+        unseen, last = next_load(messages, cursor, position="lsn")
+        if last == cursor:
             return
-        row_messages = materialize(log.with_relation(log.row_messages()))
-        committed, carried = _settle(state, log, row_messages)
+        log = ReplicationLog(unseen, state.cursors.get("open_segment"), state.read(DEFINITIONS))
+        changes = materialize(log.changes().where(wanted | F.isnotnull("problem")))
+        committed, carried = _settle(state, log, changes.where("problem IS NULL"))
         carried[DEFINITIONS] = latest_per_key(log.definitions(), DEFINITIONS.keys, "lsn")
-        carried[REJECTED] = log.rejected(decode(row_messages))
-        cursors = {"lsn": log.last_lsn, "open_segment": log.open_segment}
-        state.commit(upsert=consume(committed) | carried, cursors=cursors)
+        carried[REJECTED] = log.rejected(changes)
+        cursors = {"lsn": last, "open_segment": log.open_segment}
+        written = state.commit(upsert=consume(committed) | carried, cursors=cursors)
+        if count := written[REJECTED.name]:
+            logger.warning("quarantined %d messages in %s", count, state.folder / REJECTED.name)
 
     return start("wal", source.stream("wal_messages"), read_batch, state.folder, every)
 
 
-def _settle(
-    state: TableSet, log: ReplicationLog, row_messages: DataFrame
-) -> tuple[DataFrame, Upserts]:
-    """Split off the committed row messages, and carry the rest until their transactions end.
+def _settle(state: TableSet, log: ReplicationLog, changes: DataFrame) -> tuple[DataFrame, Upserts]:
+    """Split off the committed changes, and carry the rest until their transactions end.
 
-    A waiting message is written once and read again only when its transaction ends, however many
+    A waiting change is written once and read again only when its transaction ends, however many
     batches that takes.
     """
     undone = log.aborts().where("xid = segment_xid").select("segment_xid")
     ended = log.stream_commits().select("segment_xid").union(undone)
     waiting, earlier_aborts = state.matching(PENDING, ended), state.read(ABORTS)
 
-    judged = log.with_outcome(waiting.union(row_messages.select(*waiting.columns)), earlier_aborts)
-    still_open = judged.where("outcome = 'open'").join(undone, "segment_xid", "left_anti")
+    candidates = stack(waiting.withColumn("waited", F.lit(True)), changes.select(*waiting.columns))
+    judged = log.with_outcome(candidates, earlier_aborts).fillna({"waited": False})
+    # A new change is stored if it has to wait, and a stored one is removed once it is decided.
+    pending = judged.withColumn(DELETED, F.col("outcome") != "open").where(f"waited = {DELETED}")
     aborts = earlier_aborts.union(log.aborts()).distinct().join(ended, "segment_xid", "left_anti")
-    carried = {
-        PENDING: as_upserts(compare(waiting, still_open, PENDING.keys)),
-        ABORTS: as_upserts(compare(earlier_aborts, aborts, ABORTS.keys)),
-    }
+    carried = {PENDING: pending, ABORTS: as_upserts(compare(earlier_aborts, aborts, ABORTS.keys))}
     return judged.where("outcome = 'committed'"), carried

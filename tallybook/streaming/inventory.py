@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallybook.files import Folder
 from tallybook.jobs.merging import adjusted_totals, newer_revisions
 from tallybook.operators.inventory import lot_states, stock_contributions
 from tallybook.operators.keyed import as_upserts, as_weighted
 from tallybook.operators.paging import id_range
 from tallybook.session import materialize, new_work_folder
 from tallybook.sinks.archive import Archive
-from tallybook.sinks.files import Folder
 from tallybook.sinks.tables import KeyedTable, TableSet
 from tallybook.sources.folder import FolderSource, Source
 from tallybook.sources.schemas import SCHEMAS
@@ -24,7 +24,8 @@ LOTS = KeyedTable(
 STOCK_TOTALS = KeyedTable(
     "stock_totals",
     ("team_id", "warehouse_id"),
-    "team_id BIGINT, warehouse_id BIGINT, lot_count BIGINT, units BIGINT, stock_value DECIMAL(28,2)",
+    """team_id BIGINT, warehouse_id BIGINT, lot_count BIGINT, units BIGINT,
+       stock_value DECIMAL(28,2)""",
 )
 
 
@@ -53,7 +54,9 @@ def follow_inventory_log(
     return start(name, unarchived(source.stream(name)), archive.append, home, every)
 
 
-def follow_stock(source: FolderSource, target: TableSet, every: str = EVERY_MINUTE) -> StreamingQuery:
+def follow_stock(
+    source: FolderSource, target: TableSet, every: str = EVERY_MINUTE
+) -> StreamingQuery:
     """Keep lots, units and value per team and warehouse current, in any arrival order."""
 
     def publish(states: DataFrame) -> None:

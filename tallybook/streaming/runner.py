@@ -5,12 +5,13 @@ the same rows again. That, with the checkpoint, is what makes a restart lose and
 """
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallybook.files import Folder
 from tallybook.session import new_work_folder, session_settings
-from tallybook.sinks.files import Folder
 
 # The ``every`` of a stream is the time between its batches, or this to stop once caught up.
 CATCH_UP = "catch up"
@@ -22,7 +23,11 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows would cost an extra lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A start changes the session's settings for a moment, so two must not overlap.
+_STARTING = Lock()
 
 
 def start(
@@ -43,15 +48,18 @@ def start(
     trigger = {"availableNow": True} if every == CATCH_UP else {"processingTime": every}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(run_batch)
     settings = {key: spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
-    with session_settings(spark, settings):
+    with _STARTING, session_settings(spark, settings):
         return writer.start(checkpointLocation=home / f"_checkpoints/{name}")
 
 
-def poll(name: str, spark: SparkSession, action: Callable[[], object], every: str) -> StreamingQuery:
+def poll(
+    name: str, spark: SparkSession, action: Callable[[], object], every: str
+) -> StreamingQuery:
     """Run ``action``, which keeps its own cursor, at the pace of a stream.
 
     Spark can't stream from JDBC. A stream of ticks lets a database be followed, monitored and
     stopped like any other source.
     """
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return start(name, ticks, lambda _: action(), Folder(spark, new_work_folder(spark, name)), every)
+    home = Folder(spark, new_work_folder(spark, name))
+    return start(name, ticks, lambda _: action(), home, every)

@@ -10,19 +10,21 @@ from pyspark.sql import SparkSession
 from tallybook.session import build_session, session_settings
 from tallybook.sinks.tables import TableSet
 from tests.books import Books
-from tests.support import Landing
+from tests.support import NOTHING_IS_SMALL, Landing
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
+    # The tests run many short jobs, on which the optimising compiler costs more than it saves.
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     settings = {
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+        "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={scratch}",
         # Far from UTC, so that any reliance on the session's zone shows as a wrong day.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -59,7 +61,7 @@ def target(spark: SparkSession, tmp_path: Path) -> TableSet:
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Makes every table count as too large to broadcast."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, NOTHING_IS_SMALL):
         yield
 
 

@@ -1,11 +1,12 @@
 """Helpers that build small source tables and compare results."""
 
+import io
 import math
 import os
 import random
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -25,6 +26,12 @@ from tallybook.sinks.tables import TableSet
 from tallybook.sources.folder import FolderSource
 from tallybook.sources.schemas import SCHEMAS
 
+# Settings under which every table counts as too large to broadcast or to build a filter from.
+NOTHING_IS_SMALL = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+}
+
 
 def at(text: str) -> datetime:
     """The instant that ISO text names, in UTC unless it says otherwise."""
@@ -134,6 +141,13 @@ def run_sql(data_dir: Path | str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable[Sequence[Any]]) -> list[tuple]:
     """Any kind of result as plain tuples, in its own order."""
     if isinstance(rows, DataFrame):
@@ -159,8 +173,9 @@ def assert_same_rows(actual: Any, expected: Any) -> None:
     )
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: Path | str, sql: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: Path | str, sql: str) -> None:
     """Assert that a result has the columns, types and rows of a DuckDB query."""
-    found, wanted = actual.toArrow(), run_sql(data_dir, sql)
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    wanted = run_sql(data_dir, sql)
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in wanted.schema]
     assert_same_rows(found, wanted)

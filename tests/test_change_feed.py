@@ -34,7 +34,10 @@ def event(lsn, mod_type, data, old_data=None, table="orders", schema="public"):
 def random_events(count):
     """Events that mostly hit one order, with absent, null and unfit values and odd ids."""
     rng = random.Random(count)
-    texts = {"status": ["created", "shipped", "", None], "order_mp_total": ["5.00", "7.5", "NaN", None]}
+    texts = {
+        "status": ["created", "shipped", "", None],
+        "order_mp_total": ["5.00", "7.5", "NaN", None],
+    }
     for lsn in range(-5, count):
         data = {name: rng.choice(values) for name, values in texts.items() if rng.random() < 0.4}
         data["id"] = rng.choice(["1", "1", "1", "1", "2", "3", "4", "x", None])
@@ -52,7 +55,8 @@ def versions_by_loop(events):
         before = known[-1][:2] if known and known[-1][3] is None else None
         status, total = before or (None, None)
         if "order_mp_total" in data:
-            total = None if data["order_mp_total"] in ("NaN", None) else Decimal(data["order_mp_total"])
+            text = data["order_mp_total"]
+            total = None if text in ("NaN", None) else Decimal(text)
         after = None if mod_type == "delete" else [data.get("status", status), total]
         if after != before and before:
             known[-1][3] = lsn
@@ -77,7 +81,8 @@ def events(landing):
 
 def test_rows_and_versions_match_applying_events_one_by_one(landing, events):
     snapshot, feed = landing.source.snapshot("shop_orders", "change_events")
-    assert_same_rows(TRACKED.apply(snapshot, feed).select("id", *TRACKED.columns), rows_by_loop(events))
+    rows = TRACKED.apply(snapshot, feed).select("id", *TRACKED.columns)
+    assert_same_rows(rows, rows_by_loop(events))
     assert_same_rows(
         TRACKED.history(snapshot, feed),
         [
@@ -137,7 +142,8 @@ def test_open_totals_survive_a_shuffled_feed_and_a_crash(landing, target, data_r
     with crash_at_commit("after"):
         catch_up()
     catch_up()
-    assert_matches_sql(open_order_totals(reopened(target)), data_dir, changes_sql.STREAM_OPEN_ORDERS)
+    totals = open_order_totals(reopened(target))
+    assert_matches_sql(totals, data_dir, changes_sql.STREAM_OPEN_ORDERS)
 
 
 def test_redeliveries_are_dropped_across_restarts_and_late_events_kept(spark, landing, tmp_path):
@@ -166,13 +172,15 @@ def test_events_that_do_not_convert_are_quarantined_by_field(landing, target):
     records = checked_records(landing.source, target, "calls", fields)
     assert records.columns == ["lsn", "mod_type", "http_code", "cost"]
     assert_same_rows(records, [(1, "insert", 200, Decimal("1.5")), (2, "delete", None, None)])
-    assert_same_rows(target.read("unconverted_changes"), [(3, "HTTPCode", "ok"), (3, "Price", "NaN")])
+    quarantined = target.read("unconverted_changes")
+    assert_same_rows(quarantined, [(3, "HTTPCode", "ok"), (3, "Price", "NaN")])
 
 
 def test_a_null_field_differs_from_an_empty_one_and_an_absent_one_is_unchanged(spark, landing):
     new = {"a": None, "b": None, "c": "x", "only_new": "x"}
     old = {"a": "", "b": None, "c": "x", "only_old": "x"}
-    landing.add("change_events", [event(1, "update", new, old)] * 2 + [event(2, "insert", new, old)])
+    update = event(1, "update", new, old)
+    landing.add("change_events", [update, update, event(2, "insert", new, old)])
     assert_same_rows(
         changes.field_changes(spark, landing.path), [(1, "a", "public", "orders", None, "", None)]
     )

@@ -94,20 +94,20 @@ def test_loss_risk_beats_each_shops_smoothed_rate(spark, data_dir):
 
 
 def test_the_cash_forecast_beats_the_last_four_weeks(spark, data_dir):
-    teams = run_sql(
-        data_dir,
-        f"""WITH {POSTINGS}, aged AS (SELECT *, DATE '{FORECAST_FROM}' - day AS age FROM postings)
+    sql = f"""
+        WITH {POSTINGS}, aged AS (SELECT *, DATE '{FORECAST_FROM}' - day AS age FROM postings)
         SELECT team_id, greatest(sum(IF(age BETWEEN 1 AND 28, debit, 0)) / 2, 0) AS simple,
                sum(IF(age BETWEEN -13 AND 0, debit, 0))::DOUBLE AS actual
-        FROM aged WHERE account IN {CASH} AND team_id IS NOT NULL GROUP BY ALL HAVING max(age) > 0""",
-    ).to_pandas().set_index("team_id").sort_index()
+        FROM aged WHERE account IN {CASH} AND team_id IS NOT NULL
+        GROUP BY ALL HAVING max(age) > 0"""
+    teams = run_sql(data_dir, sql).to_pandas().set_index("team_id").sort_index()
 
     found = forecasts.team_cash_forecast(spark, data_dir).toArrow().to_pandas()
     totals = found.drop(columns="day").astype(float).groupby("team_id").sum()
     assert len(found) == 14 * len(teams) and (found.forecast_receipts >= 0).all()
     np.testing.assert_allclose(totals.actual_receipts, teams.actual)
-    errors = [(guess - teams.actual).abs().sum() for guess in (totals.forecast_receipts, teams.simple)]
-    assert errors[0] < errors[1]
+    simple_error = (teams.simple - teams.actual).abs().sum()
+    assert (totals.forecast_receipts - teams.actual).abs().sum() < simple_error
 
 
 def test_the_cash_forecast_ignores_later_days_and_shrugs_off_a_windfall(spark, books):
@@ -132,7 +132,8 @@ def test_the_cash_forecast_ignores_later_days_and_shrugs_off_a_windfall(spark, b
 def test_order_predictions_ignore_later_outcomes_and_need_no_history(spark, landing):
     def predictions():
         queries = (forecasts.settlement_days_forecast, forecasts.order_loss_risk)
-        return [{row[0]: row[-1] for row in tuples(query(spark, landing.path))} for query in queries]
+        results = (tuples(query(spark, landing.path)) for query in queries)
+        return [{row[0]: row[-1] for row in rows} for rows in results]
 
     landing.add("shop_orders", [(1, None, None, None, "2026-03-02", None, None, False, False)])
     assert predictions() == [{1: 0.0}, {1: 0.5}]
@@ -142,7 +143,8 @@ def test_order_predictions_ignore_later_outcomes_and_need_no_history(spark, land
     days, risks = predictions()
     assert days[1] == pytest.approx(4, rel=0.01) and 0.5 < risks[1] < 1
 
-    landing.add("shop_orders", [(3, None, None, None, "2026-03-01", None, "completed", False, False)])
+    too_new_to_learn_from = (3, None, None, None, "2026-03-01", None, "completed", False, False)
+    landing.add("shop_orders", [too_new_to_learn_from])
     landing.add("order_timestamps", [(2, 3, "completed", "2026-04-20")])
     assert predictions() == [{1: days[1], 3: days[1]}, {1: risks[1], 3: risks[1]}]
 
@@ -161,6 +163,7 @@ def test_planted_anomalies_lead_the_review_queue(spark, books):
     )
     queue = forecasts.journal_anomaly_scores(spark, books.path, places=3).toArrow().to_pandas()
     first_team = queue[queue.team_id == 1]
-    assert dict(first_team[["entry_id", "reason"]].values) == {1: "amount", 2: "timing", 3: "rare_posting"}
+    reasons = dict(first_team[["entry_id", "reason"]].values)
+    assert reasons == {1: "amount", 2: "timing", 3: "rare_posting"}
     assert queue[queue.team_id == 2].score.max() < first_team.score.min()
     assert len(queue) == 7 and np.isfinite(queue.score).all()

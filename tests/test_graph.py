@@ -16,7 +16,8 @@ def mixed_shapes():
     sparse = [(rng.randrange(60), rng.randrange(60)) for _ in range(80)]
     ring = [(1000 + i, 1000 + (i + 1) % 150) for i in range(150)]
     # Pairs that owe each other, with each pair leading one way to the next.
-    pairs = [(2000 + i, 2001 + i) for i in range(19)] + [(2001 + i, 2000 + i) for i in range(0, 20, 2)]
+    pairs = [(2000 + i, 2001 + i) for i in range(19)]
+    pairs += [(2001 + i, 2000 + i) for i in range(0, 20, 2)]
     star = [(3000 + i, -(2**63)) for i in range(100)] + [(-(2**63), 3000)]
     return [*sparse, *ring, *pairs, *star, (1000, 2000), (2**63 - 1, 2**63 - 1)]
 
@@ -32,7 +33,9 @@ def by_search(edges):
         while frontier := {target for source in frontier for target in onward[source]} - seen:
             seen |= frontier
         reached[node] = seen
-    return {node: {other for other in seen if node in reached[other]} for node, seen in reached.items()}
+    return {
+        node: {other for other in seen if node in reached[other]} for node, seen in reached.items()
+    }
 
 
 @pytest.mark.parametrize("edges", [mixed_shapes(), []], ids=["mixed", "empty"])

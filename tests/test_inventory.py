@@ -43,11 +43,12 @@ def test_only_whole_objects_are_images_and_only_fitting_fields_count(spark, land
         "{}": nothing,
         " null ": nothing,
         None: nothing,
-        **dict.fromkeys(['{"id": 1, "note": "cut', '{"id": 1, "rack": {"x": 1}', '{"id": 1'], broken),
-        **dict.fromkeys(['{"id": 1} x', '{"id": 1}}', '{"id": 1},{"id": 2}', '{"id": 1}]}'], broken),
-        **dict.fromkeys(['[{"id": 1}]', "{'id': 1}", '{"id": NaN}', '{"id": 1, "x": "\\q"}'], broken),
-        **dict.fromkeys(["", "7", '""', '"null"', "NULL"], broken),
     }
+    cut_off = ['{"id": 1, "note": "cut', '{"id": 1, "rack": {"x": 1}', '{"id": 1']
+    too_long = ['{"id": 1} x', '{"id": 1}}', '{"id": 1},{"id": 2}', '{"id": 1}]}']
+    not_json = ["{'id': 1}", '{"id": NaN}', '{"id": 1, "x": "\\q"}', "", "NULL"]
+    not_objects = ['[{"id": 1}]', "7", '""', '"null"']
+    expected |= dict.fromkeys([*cut_off, *too_long, *not_json, *not_objects], broken)
     landing.add("inventory_log", log(*(("INSERT", None, text) for text in expected)))
     parsed = inventory.inventory_changes(spark, landing.path).orderBy("id")
     found = tuples(parsed.select("new_lot_id", "new_count", "new_price", "new_note", "broken"))
@@ -55,7 +56,8 @@ def test_only_whole_objects_are_images_and_only_fitting_fields_count(spark, land
 
 
 def test_fields_are_compared_by_value(spark, landing):
-    landing.add("inventory_log", log(("UPDATE", lot(price=2.001, count="n/a"), lot(price=2, note="é"))))
+    old, new = lot(price=2.001, count="n/a"), lot(price=2, note="é")
+    landing.add("inventory_log", log(("UPDATE", old, new)))
     changed = inventory.inventory_field_changes(spark, landing.path)
     assert_same_rows(changed, [(1, "count", 1, None, "1"), (1, "note", 1, None, "é")])
 
@@ -109,7 +111,9 @@ def test_a_warehouse_without_lots_leaves_the_totals(landing, target):
         streams.follow_stock(landing.source, target, CATCH_UP).awaitTermination()
         return target.read(streams.STOCK_TOTALS)
 
-    landing.add("inventory_log", log(("INSERT", None, lot(1, 10)), ("INSERT", None, lot(2, None, 2))))
+    landing.add(
+        "inventory_log", log(("INSERT", None, lot(1, 10)), ("INSERT", None, lot(2, None, 2)))
+    )
     assert_same_rows(totals(), [(1, 1, 1, 10, 20), (1, 2, 1, 0, 0)])
     later = log(("UPDATE", None, lot(1, -3, None)), ("DELETE", lot(2), None), first_id=3)
     landing.add("inventory_log", later)

@@ -62,7 +62,8 @@ def test_undated_debts_have_no_mirror(spark, books):
 
 def test_a_back_dated_entry_is_carried_into_every_later_closing_balance(spark, books):
     amounts = {"2026-01-08": 250, "2026-01-09": 250, "2026-01-10": 140, "2026-01-05": 1}
-    books.post(*(entry("selling_receivable", debit, on=on, shop=1) for on, debit in amounts.items()))
+    sales = [entry("selling_receivable", debit, on=on, shop=1) for on, debit in amounts.items()]
+    books.post(*sales)
 
     closing = ledger.shop_closing_balance(spark, books.path, as_of=JAN_10).orderBy("day")
     assert [row[-1] for row in tuples(closing)] == [1, 1, 1, 251, 501, 641]

@@ -75,7 +75,7 @@ def test_all_tables_after_batches_out_of_order_and_a_crash(landing, catch_up, da
     assert_tables_match_sql(catch_up(streams.follow_metrics, as_of=day("2026-04-30")), data_dir)
 
 
-def test_replay_needs_only_the_archive_and_can_be_repeated(spark, landing, archive, target, data_root):
+def test_replay_needs_only_the_archive_and_can_be_repeated(landing, archive, target, data_root):
     data_dir = data_root / "sf0.001"
     landing.copy(data_dir, "journal_entries", *LOOKUPS)
     assert archive.ingest(landing.source, through=2500) > 0
@@ -112,7 +112,9 @@ def test_closing_balances_are_restated_and_carried_forward(books, catch_up):
     def sale(debit, on):
         return entry("selling_receivable", debit, on=on, shop=1)
 
-    books.post(sale(250, "2026-01-08"), sale(250, "2026-01-09"), sale(9, "2026-01-12"), sale(3, None))
+    books.post(
+        sale(250, "2026-01-08"), sale(250, "2026-01-09"), sale(9, "2026-01-12"), sale(3, None)
+    )
     assert closing_through("2026-01-10")[1] == [250, 500, 500]
     books.post(sale(1, "2026-01-05"))
     assert closing_through("2026-01-10")[1] == [1, 1, 1, 251, 501, 501]

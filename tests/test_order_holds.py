@@ -110,7 +110,10 @@ def test_orders_without_a_team_keep_their_sides_apart_and_undated_rows_come_last
 
 def test_rules_move_the_cutoff_the_statuses_and_the_day_boundary(shop):
     rules = replace(
-        ORDER_RULES, cutoff=at("2025-09-10T12:00"), terminal_statuses=("problem",), zone="Asia/Jakarta"
+        ORDER_RULES,
+        cutoff=at("2025-09-10T12:00"),
+        terminal_statuses=("problem",),
+        zone="Asia/Jakarta",
     )
     facts = holds.order_facts(*shop.source.snapshot("shop_orders", "order_timestamps"), rules)
     daily = holds.daily_holds(facts, ["team_id"], rules).select("day", "hold_amount")

@@ -80,8 +80,10 @@ def test_a_hot_group_on_a_single_instant_is_spread_over_tasks(spark):
     assert max(size for _, size, _ in per_task) < 10_000
 
 
-def test_pages_match_paging_by_cursor(spark):
-    rows = frame(spark, "id BIGINT", [(i,) for i in random.Random(1).sample(range(-50, 10**6), 103)])
+@pytest.mark.parametrize(("greatest", "count"), [(10**6, 103), (90, 125)], ids=["sparse", "dense"])
+def test_pages_match_paging_by_cursor(spark, greatest, count):
+    drawn = random.Random(1).sample(range(-50, greatest), count)
+    rows = frame(spark, "id BIGINT", [(row_id,) for row_id in drawn])
     expected, after = [], None
     while ids := [row_id for (row_id,) in tuples(keyset_page(rows, after, 25))]:
         expected.append((len(expected) + 1, after, ids[0], ids[-1], len(ids)))

@@ -1,24 +1,73 @@
 """Every query that SQL can state returns exactly what its SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tallybook.plans.catalog import QUERIES
+from tests.hard_tables import land_hard_tables
+from tests.support import NOTHING_IS_SMALL, Landing, assert_matches_sql, plan_of
 
-MODULES = ("orders", "ledger", "interteam", "metric_cells", "reconciliation", "changes", "inventory")
+# Steps that pair all rows, call Python row by row, use one task, or copy a table to every task.
+UNSCALABLE = ("Cartesian", "NestedLoop", "BatchEvalPython", "SinglePartition", "BroadcastExchange")
+# On tables this small a query mostly waits for its planning, so several are run at a time.
+CONCURRENT_QUERIES = 6
 
 
-def queries_with_sql():
-    for module in MODULES:
-        queries, statements = (import_module(f"tallybook.plans.{module}{end}") for end in ("", "_sql"))
-        for name, query in vars(queries).items():
-            if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper()):
-                if not name.startswith("_"):
-                    yield pytest.param(query, getattr(statements, name.upper()), id=name)
+def sql_beside(name):
+    module = f"{QUERIES[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_on_sample_tables(spark, data_root, query, sql):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+SQL = {name: sql for name in QUERIES if (sql := sql_beside(name))}
+
+
+@pytest.fixture(scope="module")
+def start_queries(request, spark):
+    """Starts the queries that a test was selected for, each in a session of its own."""
+
+    def run(name, data_dir, settings):
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting, value)
+        result = QUERIES[name](session, data_dir)
+        return result, result.toArrow()
+
+    def start(test, data_dir, settings):
+        cases = (item for item in request.session.items if item.function is test)
+        names = [case.callspec.params["name"] for case in cases]
+        return data_dir, {name: pool.submit(run, name, data_dir, settings) for name in names}
+
+    pool = ThreadPoolExecutor(CONCURRENT_QUERIES)
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(start_queries, data_root):
+    return start_queries(test_on_sample_tables, str(data_root / "sf0.01"), {})
+
+
+@pytest.fixture(scope="module")
+def on_hard_tables(start_queries, spark, data_root, tmp_path_factory):
+    landing = Landing(spark, tmp_path_factory.mktemp("hard_tables"))
+    land_hard_tables(landing, data_root / "sf0.001")
+    return start_queries(test_with_hot_keys_and_no_broadcasts, landing.path, NOTHING_IS_SMALL)
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_on_sample_tables(on_sample_tables, name):
+    data_dir, running = on_sample_tables
+    _, rows = running[name].result()
+    assert_matches_sql(rows, data_dir, SQL[name])
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_with_hot_keys_and_no_broadcasts(on_hard_tables, name):
+    data_dir, running = on_hard_tables
+    result, rows = running[name].result()
+    assert_matches_sql(rows, data_dir, SQL[name])
+    plan = plan_of(result)
+    assert [step for step in UNSCALABLE if step in plan] == []

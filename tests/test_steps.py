@@ -32,8 +32,8 @@ def test_each_row_stops_at_its_first_failing_check(rows):
 
 def test_a_chain_runs_on_a_stream(spark, rows, tmp_path):
     rows.write.parquet(str(tmp_path / "in"))
-    stream = apply_steps(spark.readStream.schema(rows.schema).parquet(str(tmp_path / "in")), STEPS, "id")
-    stream.writeStream.trigger(availableNow=True).start(
+    stream = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "in"))
+    apply_steps(stream, STEPS, "id").writeStream.trigger(availableNow=True).start(
         str(tmp_path / "out"), checkpointLocation=str(tmp_path / "checkpoint")
     ).awaitTermination()
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), EXPECTED)
@@ -53,7 +53,9 @@ def test_a_step_that_raises_is_named_and_ends_the_chain(rows):
 
 
 def test_the_example_chains(spark, books):
-    books.post(entry("payable", credit=4), entry("cash", 1, side=""), entry("cash", 1, team=None, owner=1))
+    books.post(
+        entry("payable", credit=4), entry("cash", 1, side=""), entry("cash", 1, team=None, owner=1)
+    )
     order = {"team_id": "1", "order_mp_total": "2.50"}
     books.landing.add(
         "change_events",

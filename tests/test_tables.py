@@ -45,7 +45,8 @@ def test_upserts_and_deletes_match_a_dictionary(spark, target, monkeypatch, rewr
         expected |= {(team, name): None if gone else seq for team, name, _, gone in batch}
         live = [(*key, seq) for key, seq in expected.items() if seq is not None]
         assert_same_rows(reopened(target).read(SCORES), live)
-    in_use = {str(Path(file.removeprefix("file://")).parent) for file in target.read(SCORES).inputFiles()}
+    files = target.read(SCORES).inputFiles()
+    in_use = {str(Path(file.removeprefix("file://")).parent) for file in files}
     assert target.superseded_folders() and not in_use & set(target.superseded_folders())
 
 

@@ -76,7 +76,9 @@ def odd_messages():
             *interleaved_transactions(),
             relation(BIG_ID, "mété", TYPED, schema=""),
             relation(BIG_ID, "mété", TYPED, schema=""),
-            insert(BIG_ID, "1", "t", "NaN", "0.0000000005", "2026-05-02 09:30:00+05:30", "[]", "{a}"),
+            insert(
+                BIG_ID, "1", "t", "NaN", "0.0000000005", "2026-05-02 09:30:00+05:30", "[]", "{a}"
+            ),
             insert(BIG_ID, "x", "yes", "1e-05", "NaN", "infinity", '{"a": 1} x', ""),
             relation(8, "no_columns", {}),
             insert(8),
@@ -112,6 +114,12 @@ def log(request, spark, data_root, tmp_path_factory):
     return landing.path, ReadLog.of(messages)
 
 
+def nine_places(text):
+    if text == "NaN":
+        raise ValueError(text)
+    return Decimal(text).quantize(Decimal("1e-9"), ROUND_HALF_UP)
+
+
 def typed_value(type_id, text):
     """The place of a text among the six value columns and its value; None if it doesn't fit."""
     place, convert = {
@@ -119,7 +127,7 @@ def typed_value(type_id, text):
         20: (1, int),
         23: (1, int),
         701: (2, float),
-        1700: (3, lambda t: Decimal(t.replace("NaN", "?")).quantize(Decimal("1e-9"), ROUND_HALF_UP)),
+        1700: (3, nine_places),
         1184: (4, datetime.fromisoformat),
         3802: (5, lambda t: [json.loads(t), t][1]),
     }.get(type_id, (5, str))
@@ -129,6 +137,7 @@ def typed_value(type_id, text):
         return place, None
 
 
+@pytest.mark.usefixtures("either_join")
 def test_changes(spark, log):
     data_dir, expected = log
     assert_same_rows(wal.wal_decode_changes(spark, data_dir), [c[:-1] for c in expected.cells()])
@@ -145,6 +154,11 @@ def test_typed_values(spark, log):
     assert_same_rows(wal.wal_typed_values(spark, data_dir), rows)
 
 
+def test_field_changes(spark, log):
+    data_dir, expected = log
+    assert_same_rows(wal.wal_field_changes(spark, data_dir), expected.field_changes())
+
+
 def test_relation_versions(spark, log):
     data_dir, expected = log
     assert_same_rows(wal.wal_relation_versions(spark, data_dir), expected.relation_versions())
@@ -196,7 +210,8 @@ def test_the_replica_carries_segments_definitions_and_aborts_over_restarts(landi
 
     expected = ReadLog.of(messages)
     assert_same_rows(streams.replica_cells(tables), expected.replica())
-    assert_same_rows(tables.read(streams.REJECTED).drop("payload"), [r[:2] for r in expected.rejected])
+    rejected = tables.read(streams.REJECTED).select("lsn", "reason")
+    assert_same_rows(rejected, [row[:2] for row in expected.rejected])
     assert_same_rows(tables.read(streams.PENDING).select("segment_xid"), [(BIG_ID,)])
     assert tables.read(streams.ABORTS).isEmpty()
 
@@ -225,5 +240,6 @@ def test_json_events_are_typed_and_written_once_despite_a_crash(spark, landing,
         "old_data": {"id": 1, "status": "created"},
         "lsn": messages[5][0],
     }
-    assert (events[1]["data"], events[1]["old_data"]) == ({"id": 2, "status": "", "note": None}, None)
+    assert events[1]["data"] == {"id": 2, "status": "", "note": None}
+    assert events[1]["old_data"] is None
     assert events[5]["old_data"] == {"id": 8}

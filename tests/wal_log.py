@@ -98,11 +98,17 @@ class _Fields(io.BytesIO):
         ]
 
 
+def _by_name(columns, values):
+    named = zip(columns, values, strict=True)
+    return {name: value for (name, _), value in named if value is not UNCHANGED}
+
+
 @dataclass
 class Change:
     lsn: int
     mod_type: str
     values: list
+    old_values: list
     definition: tuple | None
     segment_xid: int | None
     xid: int | None
@@ -158,7 +164,8 @@ class ReadLog:
         return None
 
     def _read_definition(self, lsn, fields):
-        relation_id, schema, table, _ = fields.number(4), fields.string(), fields.string(), fields.take(1)
+        relation_id, schema, table = fields.number(4), fields.string(), fields.string()
+        fields.take(1)
         columns = [
             (fields.take(1), fields.string(), fields.number(4), fields.take(4))[1:3]
             for _ in range(fields.number(2))
@@ -171,11 +178,14 @@ class ReadLog:
         _, definition = self.versions.get(fields.number(4), [(None, None)])[-1]
         first = fields.marker({b"I": b"N", b"U": b"KON", b"D": b"KO"}[tag])
         values = fields.values()
+        old = []
         if tag == b"U" and first != b"N":
-            _, values = fields.marker(b"N"), fields.values()
+            old, _, values = values, fields.marker(b"N"), fields.values()
+        if first == b"K":
+            old = [UNCHANGED if value is None else value for value in old]
         begin_lsn = next(reversed(self.begins), None)
         self.changes.append(
-            Change(lsn, MOD_TYPES[tag], values, definition, self.segment_xid, xid, begin_lsn)
+            Change(lsn, MOD_TYPES[tag], values, old, definition, self.segment_xid, xid, begin_lsn)
         )
         if definition is None:
             return "unknown_relation"
@@ -193,15 +203,25 @@ class ReadLog:
         """Rows of lsn, column number, schema, table, kind of change, column, text and type id."""
         for change in self.committed():
             schema, table, columns = change.definition
-            for no, ((name, type_id), text) in enumerate(zip(columns, change.values, strict=True), 1):
+            sent = zip(columns, change.values, strict=True)
+            for no, ((name, type_id), text) in enumerate(sent, 1):
                 if text is not UNCHANGED:
                     yield change.lsn, no, schema, table, change.mod_type, name, text, type_id
 
+    def field_changes(self):
+        for change in self.committed():
+            schema, table, columns = change.definition
+            if len(change.old_values) == len(columns):
+                old, new = _by_name(columns, change.old_values), _by_name(columns, change.values)
+                for name in old.keys() & new.keys():
+                    if old[name] != new[name]:
+                        yield change.lsn, name, schema, table, new.get("id"), old[name], new[name]
+
     def replica(self):
         rows = {}
         for change in self.committed():
             schema, table, columns = change.definition
-            sent = {c[0]: v for c, v in zip(columns, change.values, strict=True) if v is not UNCHANGED}
+            sent = _by_name(columns, change.values)
             if sent.get("id") is None:
                 continue
             row = rows.setdefault((schema, table, sent["id"]), {})
@@ -228,4 +248,5 @@ class ReadLog:
                 kept = sum(change.xid not in self.aborted for change in own)
                 yield lsn, xid, True, "committed", self.commits[xid][0][1], kept, len(own) - kept
             else:
-                yield lsn, xid, True, "aborted" if xid in self.aborted else "open", None, 0, len(own)
+                outcome = "aborted" if xid in self.aborted else "open"
+                yield lsn, xid, True, outcome, None, 0, len(own)

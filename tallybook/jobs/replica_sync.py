@@ -1,5 +1,6 @@
 """A stored replica of a source table: a snapshot first, then the change feed merged over it."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,21 +29,27 @@ class StoredReplica:
         """The replicated table as it stands."""
         return self.replica.rows(self.target.read(self.table))
 
-    def revisions(self, states: DataFrame) -> DataFrame:
-        """What merging ``states`` would change."""
-        return revisions_from(self.target, self.table, states, self.replica.merged())
-
     def backfill(self, snapshot: DataFrame) -> None:
         """Load a snapshot that precedes all events. Events already applied keep their effect."""
         states = self.replica.snapshot_states(snapshot)
         if self.table.name in self.target.names():
-            states = as_upserts(self.revisions(states))
+            states = self._changed_by(states)
         self.target.commit(upsert={self.table: states})
 
     def sync(self, events: DataFrame, through: int | None = None) -> None:
-        """Merge the events after the last position applied, up to ``through`` if given."""
+        """Merge the events after the last position applied, up to ``through`` if given.
+
+        This suits a feed that lands in ``lsn`` order. Otherwise `merge` each batch as it lands.
+        """
         applied = self.target.cursors.get(self.table.name)
         load, last = next_load(events, applied, through, "lsn")
         if last != applied:
-            changed = as_upserts(self.revisions(self.replica.event_states(load)))
-            self.target.commit(upsert={self.table: changed}, cursors={self.table.name: last})
+            self.merge(load, {self.table.name: last})
+
+    def merge(self, events: DataFrame, cursors: Mapping[str, int | None] | None = None) -> None:
+        """Apply ``events``, which may be repeats or older than some that were applied before."""
+        changed = self._changed_by(self.replica.event_states(events))
+        self.target.commit(upsert={self.table: changed}, cursors=cursors)
+
+    def _changed_by(self, states: DataFrame) -> DataFrame:
+        return as_upserts(revisions_from(self.target, self.table, states, self.replica.merged()))

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A hash join can't spill, so it is chosen only while each task's share of the table is this small.
-HASH_TABLE_BYTES = 16 * 1024 * 1024
+# That leaves room for rows that take ten times as much memory as they do in a file.
+HASH_TABLE_BYTES = 4 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of ``rows``. It ignores filters, so it errs on the high side."""
+    """The size of ``rows`` as Spark estimates it for its own joins, from the size of the files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 

@@ -11,10 +11,15 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallybook.operators.keyed import latest_per_key
+from tallybook.operators.sizes import is_small
 
 # The column that holds a row's slice. Slices are numbered from 0 along the order.
 SLICE = "_slice"
 
+# Cuts are chosen from at most about this many positions. One task merges the quantile sketches,
+# and this keeps its input from growing with the table. Every row is then put in its slice.
+MAX_POSITIONS = 2_000_000
+
 # Stands in for null, so that nulls fall after every real position.
 _LAST = 1e300
 
@@ -63,8 +68,10 @@ class Slices:
     ) -> Self:
         """Cut ``rows`` into about ``count`` slices along number or timestamp columns."""
         points = [f"coalesce(double({name}), {_LAST}D)" for name in order]
-        ranks = [i / count for i in range(count + 1)]
         positions = rows.where(applies).selectExpr(*points).toDF(*order)
+        if not is_small(positions) and (size := positions.count()) > MAX_POSITIONS:
+            positions = positions.sample(fraction=MAX_POSITIONS / size, seed=0)
+        ranks = [i / count for i in range(count + 1)]
         quantiles = positions.approxQuantile(list(order), ranks, relativeError=0.25 / count)
         return cls(applies, tuple(map(_Axis.at_quantiles, points, quantiles)))
 

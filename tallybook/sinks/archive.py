@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.files import Folder
+from tallybook.operators.id_sets import keep_ids
+from tallybook.operators.paging import covering_ranges, in_ranges
 
 logger = logging.getLogger(__name__)
 
@@ -86,9 +88,7 @@ class Archive:
             if segment.first <= draft.last and draft.first <= segment.last
         ]
         if overlapping:
-            in_range = F.col(self._position).between(draft.first, draft.last)
-            known = self._read(overlapping).where(in_range).select(self._position)
-            unseen = self._write_draft(self._read([draft]).join(known, self._position, "left_anti"))
+            unseen = self._write_draft(self._without_stored(self._read([draft]), overlapping))
             self.folder.discard(draft.name)
             draft = unseen
         if not draft.row_count:
@@ -101,6 +101,13 @@ class Archive:
         logger.info("archived %d rows as %s", draft.row_count, self.folder / name)
         return draft.row_count
 
+    def _without_stored(self, rows: DataFrame, segments: list[Segment]) -> DataFrame:
+        """The ``rows`` that aren't in ``segments``, which one late row can make a long history."""
+        position = self._position
+        nearby = self._read(segments).where(in_ranges(position, covering_ranges(rows, position)))
+        repeats = keep_ids(nearby.select(position), rows.select(position), spread=position)
+        return rows.join(repeats, position, "left_anti").select(*rows.columns)
+
     def _read(self, segments: list[Segment]) -> DataFrame:
         reader = self.spark.read.format(self._format).schema(self._schema)
         return reader.load([self.folder / segment.name for segment in segments])

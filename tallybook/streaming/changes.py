@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.functions.wal_tuples import CELLS_TYPE
+from tallybook.jobs.replica_sync import StoredReplica
 from tallybook.operators.changes import wal_views
 from tallybook.operators.changes.events import distinct_events
 from tallybook.operators.changes.wal import DEFINITION_TYPE, ReplicationLog
@@ -76,6 +77,14 @@ def follow_distinct_events(
     return start("distinct_events", source.stream("change_events"), write, output.folder, every)
 
 
+def follow_replica(
+    source: FolderSource, replica: StoredReplica, every: str = EVERY_MINUTE
+) -> StreamingQuery:
+    """Keep a typed replica current from change events that land in any order."""
+    events = source.stream("change_events")
+    return start(replica.table.name, events, replica.merge, replica.target.folder, every)
+
+
 def follow_log_as_json(
     source: FolderSource, table: str, output: Archive, every: str = EVERY_MINUTE
 ) -> StreamingQuery:

@@ -10,6 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._drafts: set[str] = set()
         self._jvm = spark._jvm
         self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -35,10 +36,11 @@ class Folder:
         """Whether some child matches a glob pattern."""
         return bool(self._fs.globStatus(self._hadoop_path(self / pattern)))
 
-    @staticmethod
-    def draft_name() -> str:
-        """A fresh name for something unfinished. Spark's readers skip it for its underscore."""
-        return f"_draft-{uuid.uuid4().hex}"
+    def draft_name(self, prefix: str = "_draft") -> str:
+        """A fresh name for something unfinished. Spark's readers skip one that starts with "_"."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._drafts.add(name)
+        return name
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -64,7 +66,11 @@ class Folder:
         if self.exists(new_name) or not self._fs.rename(old, new):
             failure = FileExistsError if self.exists(new_name) else OSError
             raise failure(f"could not rename {self / name} to {new_name}")
+        self._drafts.discard(name)
 
     def discard(self, name: str) -> None:
-        """Remove a draft that the caller has just written and turned out not to need."""
+        """Remove a draft that turned out not to be needed. Nothing else can be removed."""
+        if name not in self._drafts:
+            raise ValueError(f"'{name}' is not a draft that this run made")
+        self._drafts.remove(name)
         self._fs.delete(self._hadoop_path(self / name), True)

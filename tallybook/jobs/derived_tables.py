@@ -18,7 +18,8 @@ from tallybook.sources.schemas import SCHEMAS
 class Definition:
     """A named Spark SQL query. ``{name}`` reads a source or another definition.
 
-    A ``temporary`` definition can be read by others but isn't published.
+    Any other braces must be doubled. A ``temporary`` definition can be read by others but isn't
+    published.
     """
 
     name: str

@@ -1,8 +1,10 @@
 """The durable copy of the journal from which all ledger metrics can be rebuilt."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallybook.operators.ledger.journal import ENRICHED_SCHEMA, enrich, unusable_entries
 from tallybook.operators.paging import covering_ranges, in_ranges, next_load
@@ -20,13 +22,24 @@ logger = logging.getLogger(__name__)
 class JournalArchive:
     """Enriched entries, and a quarantine that lists those which some metric has to leave out.
 
+    Args:
+        account_keys: keeps only the entries on these accounts, for an archive that feeds a single
+            metric. By default all entries are kept.
+
     Attributes:
         entries: every entry booked after the cutoff, once.
         quarantine: the unusable ones again, each with its ``problem``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rules: LedgerRules = LEDGER_RULES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        rules: LedgerRules = LEDGER_RULES,
+        account_keys: Sequence[str] | None = None,
+    ):
         self.rules = rules
+        self._account_keys = account_keys
         self.entries = Archive(spark, f"{path}/entries", ENRICHED_SCHEMA)
         self.quarantine = Archive(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
 
@@ -42,15 +55,17 @@ class JournalArchive:
     def store(self, entries: DataFrame, source: Source) -> int:
         """Enrich ``entries`` from the lookup tables as they are now, and archive the new ones.
 
-        Transactions and their shops grow with the journal. Only the stretches of them that the
-        entries refer to are read, so a small batch stays cheap however long the history is.
+        Transactions and their shops grow with the journal. After the first batch, which catches
+        up on all history, only the stretches of them that the entries refer to are read.
         """
         transactions, accounts, shops = map(source.table, LOOKUPS)
-        if not is_small(transactions):
+        if self.entries.segments() and not is_small(transactions):
             needed = covering_ranges(entries, "transaction_id")
             transactions = transactions.where(in_ranges("id", needed))
             shops = shops.where(in_ranges("transaction_id", needed))
         enriched = enrich(entries, transactions, accounts, shops, self.rules)
+        if self._account_keys is not None:
+            enriched = enriched.where(F.col("account_key").isin(*self._account_keys))
         return self.entries.append(enriched, before_publishing=self._quarantine)
 
     def _quarantine(self, enriched: DataFrame) -> None:

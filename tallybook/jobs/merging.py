@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.operators.joins import Probe
-from tallybook.operators.keyed import DELETED, as_upserts, combine, fold, newest
+from tallybook.operators.keyed import DELETED, as_upserts, combine, compare, fold, newest
 from tallybook.sinks.tables import KeyedTable, TableSet
 
 
@@ -39,6 +39,14 @@ def upsert_latest(target: TableSet, table: KeyedTable, updates: DataFrame, seque
     return target.commit(upsert={table: changed})[table.name]
 
 
+def new_or_changed(target: TableSet, table: KeyedTable, rows: DataFrame) -> DataFrame:
+    """Those of ``rows``, which hold each key once, that ``table`` doesn't already have."""
+    if table.name not in target.names():
+        return rows
+    batch = Probe.measure(rows, table.keys)
+    return as_upserts(compare(target.read(table, batch.matches), batch.rows, table.keys))
+
+
 def adjusted_totals(
     target: TableSet, table: KeyedTable, weighted: DataFrame, count: str
 ) -> DataFrame:

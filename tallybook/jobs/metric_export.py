@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallybook.functions import metric_keys
 from tallybook.functions.metric_keys import MetricFamily
+from tallybook.jobs.merging import new_or_changed
 from tallybook.jobs.quarantine import quarantine
-from tallybook.operators.keyed import as_upserts, compare
 from tallybook.operators.ledger.cells import cells_to_rows, malformed_cells
 from tallybook.sinks.tables import KeyedTable, TableSet
 from tallybook.sources.folder import Source
@@ -40,8 +40,8 @@ def export_metrics(store: Source, target: TableSet, run_time: datetime) -> dict[
     """Upsert the `changed_metrics`, quarantine malformed keys, and return how many rows changed."""
     (writes,) = store.snapshot("metric_cells")
     quarantine(target, "malformed_cells", malformed_cells(writes, FAMILIES).distinct())
-    upserts = {}
-    for table, rows in changed_metrics(writes, run_time).items():
-        stored = target.matching(table, rows.select(*table.keys))
-        upserts[table] = as_upserts(compare(stored, rows, table.keys))
+    upserts = {
+        table: new_or_changed(target, table, rows)
+        for table, rows in changed_metrics(writes, run_time).items()
+    }
     return target.commit(upsert=upserts)

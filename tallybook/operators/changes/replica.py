@@ -106,9 +106,24 @@ class Replica:
 
         A version starts when a row appears or one of the columns changes its value.
         """
-        changes = self.event_states(events).distinct()
-        states = materialize(self.snapshot_states(snapshot).unionByName(changes))
-        by_row = Ordering.measure(states, ["id"], ["last_lsn"])
+        changes = materialize(self.event_states(events).distinct())
+        by_row = Ordering.measure(changes, ["id"], ["last_lsn"])
+        states = self.snapshot_states(snapshot).unionByName(changes)
+        versions = by_row.running(
+            self._turning_points(states, by_row),
+            sums={"version_no": "int(starts)"},
+            following={"valid_to_lsn": "last_lsn"},
+        )
+        return versions.where("starts").selectExpr(
+            "id",
+            "int(version_no) AS version_no",
+            *self.columns,
+            f"{_LSN_OR_NULL} AS valid_from_lsn",
+            "valid_to_lsn",
+        )
+
+    def _turning_points(self, states: DataFrame, by_row: Ordering) -> DataFrame:
+        """The events that change a row, with its values after each. A delete ``starts`` nothing."""
         # A value travels in a struct, so that one set to null differs from one that isn't set.
         earlier = {
             f"_{name}": f"IF({name}_lsn IS NULL, NULL, struct({name} AS value))"
@@ -120,24 +135,12 @@ class Replica:
             f"({name}_lsn IS NOT NULL AND NOT {name} <=> _{name}.value)" for name in self.columns
         )
         appears_or_goes = f"({live}) != coalesce(_was_live, false)"
-        turning_points = traced.where(f"{appears_or_goes} OR {altered}").selectExpr(
+        return traced.where(f"{appears_or_goes} OR {altered}").selectExpr(
             "id",
             "last_lsn",
             f"{live} AS starts",
             *(f"IF({name}_lsn IS NULL, _{name}.value, {name}) AS {name}" for name in self.columns),
         )
-        versions = by_row.running(
-            turning_points,
-            sums={"version_no": "int(starts)"},
-            following={"valid_to_lsn": "last_lsn"},
-        )
-        return versions.where("starts").selectExpr(
-            "id",
-            "int(version_no) AS version_no",
-            *self.columns,
-            f"{_LSN_OR_NULL} AS valid_from_lsn",
-            "valid_to_lsn",
-        )
 
 
 ORDERS = Replica(

@@ -22,7 +22,9 @@ from tallybook.session import new_work_folder
 RANKINGS = 4
 
 _EDGES = "source BIGINT, target BIGINT"
+# A node's hubs in one direction, one per ranking. ``new_hubs`` is null if a pass changed none.
 _HUBS = "node BIGINT, upstream BOOLEAN, hubs ARRAY<BIGINT>, new_hubs ARRAY<BIGINT>"
+_COMPONENTS = "node BIGINT, component BIGINT, size BIGINT"
 
 
 class _Passes:
@@ -33,7 +35,9 @@ class _Passes:
     """
 
     def __init__(self, spark: SparkSession, schema: str):
-        self._spark, self._schema, self._folders = spark, schema, []
+        self._spark = spark
+        self._schema = schema
+        self._folders: list[str] = []
 
     def add(self, rows: DataFrame, counted: str = "true") -> int:
         """Write the next pass, and return how many of its rows meet a condition."""
@@ -56,69 +60,90 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The edges are two bigint columns. A component is named by its smallest node.
     """
-    stored = _Passes(edges.sparkSession, _EDGES)
-    stored.add(edges.toDF("source", "target"))
-    return _named(_find_hubs(stored.last(), directed=False).selectExpr("node", "hubs[0] AS hub"))
+    hubs = _find_hubs(_written(edges.toDF("source", "target"), _EDGES), directed=False)
+    return _components(hubs.selectExpr("node", "hubs[0] AS hub"))
 
 
 def strongly_connected_components(edges: DataFrame) -> DataFrame:
     """As `connected_components`, for the sets of two or more nodes that all reach each other."""
-    remaining, edges = _Passes(edges.sparkSession, _EDGES), edges.toDF("source", "target")
+    remaining = _Passes(edges.sparkSession, _EDGES)
     members = edges.toDF("node", "hub").limit(0)
-    while remaining.add(edges):
-        nodes = (
-            _find_hubs(remaining.last(), directed=True)
-            .groupBy("node")
-            .agg(
-                F.expr("max(hubs) FILTER (WHERE upstream) AS above"),
-                F.expr("max(hubs) FILTER (WHERE NOT upstream) AS below"),
-            )
-            .withColumn("hub", F.array_min(F.array_intersect("above", "below")))
-        )
+    while remaining.add(edges.toDF("source", "target")):
+        nodes = _both_directions(_find_hubs(remaining.last(), directed=True))
         members = members.union(nodes.where("hub IS NOT NULL").select("node", "hub"))
-        edges = remaining.last()
-        for end, other_end in (("source", "target"), ("target", "source")):
-            undecided = nodes.where("hub IS NULL").selectExpr(
-                f"node AS {end}", f"concat(above, below) AS {end}_hubs"
-            )
-            edges = join_lookup(edges, undecided, [end], spread=other_end)
-        edges = edges.where("source_hubs = target_hubs").select("source", "target")
-    return _named(members).where("size > 1")
+        edges = _between_alike(remaining.last(), nodes.where("hub IS NULL"))
+    return _components(members).where("size > 1")
 
 
 def _find_hubs(edges: DataFrame, directed: bool) -> DataFrame:
-    """Each node's final ``hubs``, one per ranking, ``upstream`` and, if directed, downstream."""
-    both_ends = f"""stack(2, target, source, true, source, target, {not directed})
-                    AS (listener, node, upstream)"""
+    """Each node's final ``hubs`` ``upstream`` and, if ``directed``, also downstream."""
+    # At first every node is its own hub in every ranking, so the first offers need no join.
+    offers = _links(edges, directed).withColumn("hubs", F.array_repeat("node", RANKINGS))
     directions = "array(true, false)" if directed else "array(true)"
-    heard = edges.selectExpr(both_ends).selectExpr("*", f"array_repeat(node, {RANKINGS}) AS hubs")
-    own = heard.selectExpr("node", f"explode({directions}) AS upstream", "hubs")
+    known = offers.selectExpr("node", f"explode({directions}) AS upstream", "hubs")
     passes = _Passes(edges.sparkSession, _HUBS)
-    while passes.add(_best_hubs(own, heard), "new_hubs IS NOT NULL"):
-        found = passes.every().selectExpr("node", "upstream", "explode(new_hubs) AS hub")
-        shortcuts = found.selectExpr("IF(upstream, hub, node)", "IF(upstream, node, hub)")
-        links, own = edges.union(shortcuts).selectExpr(both_ends), passes.last().drop("new_hubs")
-        heard = join_lookup(links, own, ["node", "upstream"], spread="listener")
+    while passes.add(_best_hubs(known, offers), counted="new_hubs IS NOT NULL"):
+        known = passes.last().drop("new_hubs")
+        links = _links(edges.union(_shortcuts(passes.every())), directed)
+        offers = join_lookup(links, known, ["node", "upstream"], spread="receiver")
     return passes.last()
 
 
-def _best_hubs(own: DataFrame, heard: DataFrame) -> DataFrame:
-    """The best of each node's own and its neighbours' hubs; ``new_hubs`` is null if they stayed."""
-    offers = own.selectExpr("*", "true AS own").union(
-        heard.selectExpr("listener", "upstream", "hubs", "false")
+def _links(edges: DataFrame, directed: bool) -> DataFrame:
+    """Which ``receiver`` is offered a ``node``'s hubs: upstream ones flow along an edge."""
+    along, against = "target, source, true", f"source, target, {not directed}"
+    return edges.selectExpr(f"stack(2, {along}, {against}) AS (receiver, node, upstream)")
+
+
+def _shortcuts(hubs: DataFrame) -> DataFrame:
+    """An edge for each path between a node and a hub that was found for it."""
+    found = hubs.selectExpr("node", "upstream", "explode(new_hubs) AS hub")
+    return found.selectExpr(
+        "IF(upstream, hub, node) AS source", "IF(upstream, node, hub) AS target"
+    )
+
+
+def _best_hubs(known: DataFrame, offers: DataFrame) -> DataFrame:
+    """The best of the hubs that each node knows and of those that it is offered."""
+    candidates = known.selectExpr("*", "true AS known").union(
+        offers.selectExpr("receiver", "upstream", "hubs", "false")
     )
-    best = ", ".join(f"min_by(hubs[{i}], xxhash64({i}, hubs[{i}]))" for i in range(RANKINGS))
-    earlier = ", ".join(f"max(hubs[{i}]) FILTER (WHERE own)" for i in range(RANKINGS))
-    gained = "IF(hubs = earlier, NULL, array_except(hubs, earlier)) AS new_hubs"
+    rankings = range(RANKINGS)
+    best = ", ".join(f"min_by(hubs[{i}], xxhash64({i}, hubs[{i}]))" for i in rankings)
+    earlier = ", ".join(f"max(hubs[{i}]) FILTER (WHERE known)" for i in rankings)
+    gained = "IF(hubs = earlier, NULL, array_except(hubs, earlier))"
     return (
-        offers.groupBy("node", "upstream")
+        candidates.groupBy("node", "upstream")
         .agg(F.expr(f"array({best}) AS hubs"), F.expr(f"array({earlier}) AS earlier"))
-        .selectExpr("* EXCEPT (earlier)", gained)
+        .selectExpr("node", "upstream", "hubs", f"{gained} AS new_hubs")
+    )
+
+
+def _both_directions(hubs: DataFrame) -> DataFrame:
+    """Each node's ``hubs`` in both directions, and a ``hub`` that is the same in both, if any."""
+    above = F.expr("max(hubs) FILTER (WHERE upstream)")
+    below = F.expr("max(hubs) FILTER (WHERE NOT upstream)")
+    return hubs.groupBy("node").agg(
+        F.concat(above, below).alias("hubs"),
+        F.array_min(F.array_intersect(above, below)).alias("hub"),
     )
 
 
-def _named(members: DataFrame) -> DataFrame:
-    names = members.groupBy("hub").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    result = _Passes(members.sparkSession, "node BIGINT, component BIGINT, size BIGINT")
-    result.add(join_lookup(members, names, ["hub"], spread="node"))
-    return result.last()
+def _between_alike(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges whose two ends are among ``nodes`` and have the same hubs."""
+    for end, other_end in (("source", "target"), ("target", "source")):
+        lookup = nodes.selectExpr(f"node AS {end}", f"hubs AS {end}_hubs")
+        edges = join_lookup(edges, lookup, [end], spread=other_end)
+    return edges.where("source_hubs = target_hubs").select("source", "target")
+
+
+def _components(members: DataFrame) -> DataFrame:
+    """Name and count the sets of nodes that have the same ``hub``."""
+    sets = members.groupBy("hub").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return _written(join_lookup(members, sets, ["hub"], spread="node"), _COMPONENTS)
+
+
+def _written(rows: DataFrame, schema: str) -> DataFrame:
+    table = _Passes(rows.sparkSession, schema)
+    table.add(rows)
+    return table.last()

@@ -1,8 +1,13 @@
-"""A forecast of each team's daily cash receipts."""
+"""A forecast of each team's daily cash receipts.
+
+A team's *level* is the mean of its recent and its long-run daily average, with one-off windfalls
+capped. The level is then spread over the week as the team's own receipts are, as far as its
+history bears that out. All of it works on daily totals, of which a team has few.
+"""
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.days import calendar, day_of
@@ -27,34 +32,44 @@ def daily_receipts(postings: DataFrame, rules: LedgerRules = LEDGER_RULES) -> Da
 def forecast_receipts(
     receipts: DataFrame, first_day: date, days: int, rules: LedgerRules = LEDGER_RULES
 ) -> DataFrame:
-    """``forecast_receipts`` per team and day from ``first_day`` on, from earlier receipts only.
-
-    A team's level is the mean of its recent and its long-run daily average, with one-off
-    windfalls capped. The level is then spread over the week as the team's own receipts are, as
-    far as its history bears that out.
-    """
-    history = receipts.where(F.col("day") < first_day).withColumn(
-        "age", F.datediff(F.lit(first_day), "day")
-    )
-    typical_day = F.expr(f"median(IF(receipts > 0 AND age <= {HISTORY_DAYS}, receipts, NULL))")
-    cap = (WINDFALL_FACTOR * typical_day.over(Window.partitionBy("team_id"))).cast(TOTAL)
+    """``forecast_receipts`` per team and day from ``first_day`` on, from earlier receipts only."""
+    start = F.lit(first_day)
     # Days before the ledger's cutoff hold only back-dated entries and would look too quiet.
-    since_cutoff = F.datediff(F.lit(first_day), day_of(F.lit(rules.cutoff), rules.zone))
+    since_cutoff = F.datediff(start, day_of(F.lit(rules.cutoff), rules.zone))
     span = F.greatest(F.least(since_cutoff, F.lit(HISTORY_DAYS)), F.lit(RECENT_DAYS))
-    usual = history.withColumn("usual", F.when(F.col("age") <= span, F.least("receipts", cap)))
-
-    by_weekday = (f"sum(IF(weekday(day) = {d}, greatest(usual, 0), 0))" for d in range(7))
-    teams = usual.groupBy("team_id").agg(
-        F.expr(f"double(sum(IF(age <= {RECENT_DAYS}, usual, 0))) / {RECENT_DAYS} AS recent"),
-        F.expr("double(coalesce(sum(usual), 0)) AS long_run"),
-        F.greatest(F.least(F.max("age"), span), F.lit(RECENT_DAYS)).alias("observed_days"),
-        F.expr("double(sum(greatest(usual, 0))) AS inflow"),
-        F.expr(f"array({', '.join(by_weekday)}) AS by_weekday"),
-        F.expr(f"count(usual) / (count(usual) + {WEEKDAY_PRIOR}) AS trust"),
+    history = receipts.where(F.col("day") < start).withColumn("age", F.datediff(start, "day"))
+    teams = _team_patterns(_without_windfalls(history, span), span)
+
+    horizon = calendar(start, F.lit(first_day + timedelta(days=days - 1)))
+    own_factor = F.coalesce(7 * F.get("weekday_shares", F.weekday("day")), F.lit(1))
+    factor = 1 + F.col("trust") * (own_factor - 1)
+    return teams.withColumn("day", F.explode(horizon)).select(
+        "team_id", "day", (F.col("level") * factor).alias("forecast_receipts")
     )
-    horizon = calendar(F.lit(first_day), F.lit(first_day + timedelta(days=days - 1)))
-    level = "greatest((recent + long_run / observed_days) / 2, 0)"
-    weekday_factor = "coalesce(try_divide(7 * double(by_weekday[weekday(day)]), inflow), 1)"
-    return teams.withColumn("day", F.explode(horizon)).selectExpr(
-        "team_id", "day", f"{level} * (1 - trust + trust * {weekday_factor}) AS forecast_receipts"
+
+
+def _without_windfalls(history: DataFrame, span: Column) -> DataFrame:
+    """Add ``usual``: the capped receipts of the last ``span`` days, and null before those."""
+    counted = F.when((F.col("receipts") > 0) & (F.col("age") <= HISTORY_DAYS), F.col("receipts"))
+    cap = (WINDFALL_FACTOR * F.median(counted).over(Window.partitionBy("team_id"))).cast(TOTAL)
+    return history.withColumn("usual", F.when(F.col("age") <= span, F.least("receipts", cap)))
+
+
+def _team_patterns(history: DataFrame, span: Column) -> DataFrame:
+    """Each team's ``level``, its ``weekday_shares``, and how far to ``trust`` those."""
+    usual, age = F.col("usual"), F.col("age")
+    observed_days = F.greatest(F.least(F.max(age), span), F.lit(RECENT_DAYS))
+    recent = _sum(F.when(age <= RECENT_DAYS, usual)) / RECENT_DAYS
+    long_run = _sum(usual) / observed_days
+    inflow = F.when(usual > 0, usual)
+    on_weekdays = (_sum(F.when(F.weekday("day") == weekday, inflow)) for weekday in range(7))
+    return history.groupBy("team_id").agg(
+        F.greatest((recent + long_run) / 2, F.lit(0)).alias("level"),
+        F.array(*(F.try_divide(own, _sum(inflow)) for own in on_weekdays)).alias("weekday_shares"),
+        (F.count(usual) / (F.count(usual) + WEEKDAY_PRIOR)).alias("trust"),
     )
+
+
+def _sum(amount: Column) -> Column:
+    """A sum as a double. It is added up exactly first, so that every run gives the same digits."""
+    return total(amount).cast("double")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions import metric_keys
@@ -25,7 +25,7 @@ def cells_to_rows(writes: DataFrame, family: MetricFamily) -> DataFrame:
         "substring_index(cell_key, '/', -1) AS measure",
     )
 
-    def current(column: str, measure: str):
+    def current(column: str, measure: str) -> Column:
         return F.expr(f"max_by({column}, seq) FILTER (WHERE measure = '{measure}')")
 
     times = F.array(*(current("updated_at", measure) for measure in family.measures))

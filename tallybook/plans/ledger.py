@@ -1,5 +1,6 @@
 """Queries on each team's and shop's books."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -31,6 +32,7 @@ from tallybook.plans.inputs import (
     read_postings_with_transaction,
     read_table,
 )
+from tallybook.rules import LEDGER_RULES, PAYABLE, RECEIVABLE
 from tallybook.session import new_work_folder
 from tallybook.sinks.tables import TableSet
 from tallybook.sources.folder import FolderSource
@@ -192,17 +194,24 @@ def stream_shop_closing_balance(
     spark: SparkSession, data_dir: str, as_of: date = LAST_DAY
 ) -> DataFrame:
     """Build the shops' closing balances from the journal as a stream."""
-    target = _caught_up(spark, data_dir, partial(streams.follow_closing_balances, as_of=as_of))
+    follow = partial(streams.follow_closing_balances, as_of=as_of)
+    target = _caught_up(spark, data_dir, follow, LEDGER_RULES.selling_accounts)
     return target.read(ledger_tables.SHOP_CLOSING_BALANCE)
 
 
 def stream_interteam_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the list of days on which two teams' books disagree from the journal as a stream."""
-    return _caught_up(spark, data_dir, streams.follow_mismatches).read(ledger_tables.MISMATCHES)
+    target = _caught_up(spark, data_dir, streams.follow_mismatches, (PAYABLE, RECEIVABLE))
+    return target.read(ledger_tables.MISMATCHES)
 
 
-def _caught_up(spark: SparkSession, data_dir: str, follow: streams.Follower) -> TableSet:
-    archive, target = _new_archive(spark), new_target(spark, "ledger-stream")
+def _caught_up(
+    spark: SparkSession,
+    data_dir: str,
+    follow: streams.Follower,
+    account_keys: Sequence[str] | None = None,
+) -> TableSet:
+    archive, target = _new_archive(spark, account_keys), new_target(spark, "ledger-stream")
     streams.run_ledger(FolderSource(spark, data_dir), archive, target, follow, CATCH_UP)
     return target
 
@@ -214,5 +223,6 @@ def _ingested(spark: SparkSession, data_dir: str, loads: int) -> JournalArchive:
     return archive
 
 
-def _new_archive(spark: SparkSession) -> JournalArchive:
-    return JournalArchive(spark, new_work_folder(spark, "journal-archive"))
+def _new_archive(spark: SparkSession, account_keys: Sequence[str] | None = None) -> JournalArchive:
+    path = new_work_folder(spark, "journal-archive")
+    return JournalArchive(spark, path, account_keys=account_keys)

@@ -10,7 +10,6 @@ are folded together from time to time so that reading stays cheap.
 
 import logging
 import re
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -240,7 +239,7 @@ class TableSet:
 
     def _write_layer(self, name: str, rows: DataFrame, keys: Sequence[str]) -> _Layer:
         revision, seen = self.revision(name) + 1, Observation()
-        folder = f"{_checked_name(name)}/{revision:010d}-{uuid.uuid4().hex[:8]}"
+        folder = self.folder.draft_name(f"{_checked_name(name)}/{revision:010d}")
         ordered = rows.sortWithinPartitions(*keys) if keys else rows
         ordered.observe(seen, F.count("*").alias("rows")).write.parquet(self.folder / folder)
         return _Layer(folder=folder, revision=revision, row_count=seen.get["rows"])

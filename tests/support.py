@@ -44,6 +44,11 @@ def day(text: str) -> date:
     return date.fromisoformat(text)
 
 
+def event(lsn, mod_type, data, old_data=None, table="orders", schema="public") -> tuple:
+    """A row of ``change_events``."""
+    return lsn, {"table": table, "schema": schema, "database": ""}, mod_type, data, old_data, lsn
+
+
 def arrow_table(schema: str, rows: Iterable[Sequence[Any]]) -> pa.Table:
     """Tuples as a table. Instants and dates may be ISO text, and money any number."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

@@ -32,3 +32,12 @@ def test_a_stop_before_publishing_leaves_no_trace(spark, archive):
         archive.append(spark.range(3, 9), before_publishing=stop)
     assert (archive.cursor(), archive.read().count()) == (2, 3)
     assert archive.append(spark.range(3, 9)) == 6
+
+
+def test_only_drafts_can_be_discarded(spark, archive):
+    archive.append(spark.range(3))
+    (segment,) = archive.segments()
+    for name in (segment.name, ".", ".."):
+        with pytest.raises(ValueError, match="not a draft"):
+            archive.folder.discard(name)
+    assert archive.cursor() == 2

@@ -17,6 +17,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     crash_at_commit,
+    event,
     pieces,
     reopened,
     sample,
@@ -27,10 +28,6 @@ TRACKED = ORDERS.only("status", "order_mp_total")
 SNAPSHOT = [(i, 1, 10, 7, "2026-01-01", 5, "created", False, False) for i in (1, 2, 30)]
 
 
-def event(lsn, mod_type, data, old_data=None, table="orders", schema="public"):
-    return lsn, {"table": table, "schema": schema, "database": ""}, mod_type, data, old_data, lsn
-
-
 def random_events(count):
     """Events that mostly hit one order, with absent, null and unfit values and odd ids."""
     rng = random.Random(count)

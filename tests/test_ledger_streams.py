@@ -147,6 +147,18 @@ def test_unusable_entries_are_archived_and_quarantined(books, archive):
     )
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_late_line_finds_its_old_transaction_and_shop(books, archive):
+    books.post(*(entry("cash", debit=1, shop=shop) for shop in range(1, 201)))
+    archive.ingest(books.source)
+    books.post(entry("cash", debit=1, shop=201))
+    late_lines = [(300, 2, 1, 100, None, 0, 1), (301, None, 1, 100, None, 0, 1)]
+    books.landing.add("journal_entries", late_lines)
+    assert archive.ingest(books.source) == 2
+    added = archive.entries.read().where("id > 200").select("id", "shop_id")
+    assert_same_rows(added, [(201, 201), (300, 2)])
+
+
 def test_running_streams_see_transactions_booked_after_they_started(books, archive, target):
     running = [
         streams.follow_journal(books.source, archive, "1 second"),

@@ -8,8 +8,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from tallybook.operators.steps import Check, Step, apply_steps
 from tallybook.plans.steps import apply_user_steps
 from tests.books import entry
-from tests.support import assert_same_rows, frame
-from tests.test_change_feed import event
+from tests.support import assert_same_rows, event, frame
 
 STEPS = [
     Check("not_zero", "x != 0"),
@@ -30,6 +29,12 @@ def test_each_row_stops_at_its_first_failing_check(rows):
     assert_same_rows(apply_steps(rows, STEPS, "id"), EXPECTED)
 
 
+def test_a_check_guards_the_one_after_it(rows):
+    checks = [Check("not_zero", "x != 0"), Check("small", "12 DIV x < 10")]
+    found = apply_steps(rows, checks, "id").select("id", "failed_step")
+    assert_same_rows(found, [(row_id, step) for row_id, _, step in EXPECTED])
+
+
 def test_a_chain_runs_on_a_stream(spark, rows, tmp_path):
     rows.write.parquet(str(tmp_path / "in"))
     stream = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "in"))

@@ -10,13 +10,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-RECOMMENDED_SETTINGS = {
+# Settings that Spark reads only when it starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams checkpoint intermediate rows in every batch; Spark drops them once unreferenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Every batch of a stream runs the same plans. These two let it reuse their compiled code.
@@ -25,16 +21,27 @@ RECOMMENDED_SETTINGS = {
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Settings that apply unless the cluster or the caller has its own value.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session with the recommended settings, overridden by ``settings``."""
+    """Start or join a session that suits the jobs. They give the same results in any other."""
     builder = SparkSession.builder.appName("tallybook")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    given = spark.conf.getAll
+    for name, value in DEFAULT_SETTINGS.items():
+        if name not in given:
+            spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager

@@ -9,6 +9,8 @@ from tallybook.files import Folder
 from tallybook.sinks.archive import ALL_SEGMENTS
 from tallybook.sources.schemas import SCHEMAS
 
+_PARTITIONS = "*=*"
+
 
 class Source(Protocol):
     """Anything that serves the raw tables by name, with their declared schemas."""
@@ -34,7 +36,7 @@ class FolderSource:
 
     def table(self, name: str) -> DataFrame:
         """The table as it stands now. Files that land later don't show in the result."""
-        home = Folder(self.spark, f"{self.path}/{name}.parquet")
+        home = self._home(name)
         files = home / ALL_SEGMENTS if home.has_any(ALL_SEGMENTS) else home.path
         return self.spark.read.schema(SCHEMAS[name]).parquet(files)
 
@@ -44,8 +46,16 @@ class FolderSource:
 
     def stream(self, name: str) -> DataFrame:
         """The table's present files and then those that land later, as a stream."""
+        home = self._home(name)
+        if not home.exists("."):
+            raise FileNotFoundError(f"no table {name} in {self.path}")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # One pattern covers all three layouts, even before the first file has landed.
+        if home.has_any(_PARTITIONS):
+            return reader.parquet(home.path)
+        # One pattern covers the other layouts, even before the first file has landed.
         return reader.parquet(f"{self.path}/{{{name}.parquet,{name}.parquet/{ALL_SEGMENTS}}}")
+
+    def _home(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}.parquet")

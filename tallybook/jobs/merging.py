@@ -1,4 +1,4 @@
-"""Merging new rows into published tables. The work follows the load's size, not the table's."""
+"""Merging new rows into published tables, without rewriting the rows that stay as they are."""
 
 from collections.abc import Mapping
 

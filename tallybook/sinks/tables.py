@@ -117,6 +117,11 @@ class TableSet:
             return self.read(table.name, only)
         return self._scan(table.schema, []).limit(0)
 
+    def register_views(self) -> None:
+        """Make every table, as of one commit, available to ``spark.sql`` under its name."""
+        for name in self.names():
+            self.read(name).createOrReplaceTempView(name)
+
     def changes_since(self, name: str, revision: int) -> DataFrame | None:
         """The upserts that bring a copy at ``revision`` up to date; None if it needs all rows."""
         stored = self._stored(name)

@@ -1 +1 @@
-"""Where the raw tables come from: a folder of Parquet tables or a live database."""
+"""Where the raw tables come from: a folder of Parquet tables, Spark's catalog or a database."""

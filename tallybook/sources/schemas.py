@@ -1,5 +1,8 @@
 """Declared schemas of the raw tables. No read relies on schema inference."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
 SCHEMAS = {
     "shop_orders": """
         id BIGINT, team_id BIGINT, order_mp_id BIGINT, created_by_id BIGINT, created_at TIMESTAMP,
@@ -36,3 +39,9 @@ DATABASE_NAMES = {"shop_orders": "orders", "ledger_transactions": "transactions"
 def database_name(table: str) -> str:
     """What the source database, and so its change feed, calls ``table``."""
     return DATABASE_NAMES.get(table, table)
+
+
+def as_declared(rows: DataFrame, table: str) -> DataFrame:
+    """``rows`` with exactly the columns and types that are declared for ``table``."""
+    declared = StructType.fromDDL(SCHEMAS[table])
+    return rows.select(*(rows[column.name].cast(column.dataType) for column in declared))

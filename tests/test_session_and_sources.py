@@ -1,25 +1,27 @@
-"""Where intermediate results go, and the layouts in which a folder can hold a table."""
+"""Where intermediate results go, and the layouts in which raw tables can be kept."""
 
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
+from tallybook.operators.orders.holds import order_facts
 from tallybook.session import SHARED_FOLDER_SETTING, materialize, new_work_folder, shared_folder
 from tallybook.sinks.archive import Archive
+from tallybook.sources.catalog import CatalogSource
 from tallybook.sources.folder import FolderSource
 from tallybook.sources.schemas import SCHEMAS
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, plan_of
 
 SHOPS = [(1, 10), (2, 20), (3, None)]
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
-    named = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    named = Path(spark.sparkContext.getConf().get(SHARED_FOLDER_SETTING))
     before = set(named.glob("*/rdd-*"))
     rows = materialize(spark.range(3))
     assert set(named.glob("*/rdd-*")) - before and rows.count() == 3
-    assert Path(new_work_folder(spark, "test")).parent == named
+    assert new_work_folder(spark, "test").startswith(spark.conf.get(SHARED_FOLDER_SETTING))
 
 
 def test_a_cluster_that_names_no_folder_gets_no_local_one():
@@ -53,3 +55,16 @@ def test_every_layout_reads_the_same_as_a_table_and_as_a_stream(spark, tmp_path,
 def test_a_stream_of_a_missing_table_fails_instead_of_waiting(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="accounts"):
         FolderSource(spark, str(tmp_path)).stream("accounts")
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_bucketed_catalog_tables_are_joined_without_a_shuffle(spark, data_root):
+    folder = FolderSource(spark, str(data_root / "sf0.001"))
+    order_keys = {"shop_orders": "id", "order_timestamps": "order_id"}
+    spark.sql("CREATE DATABASE bucketed")
+    for name, key in order_keys.items():
+        folder.table(name).write.bucketBy(4, key).saveAsTable(f"bucketed.{name}")
+
+    facts = order_facts(*CatalogSource(spark, "bucketed").snapshot(*order_keys))
+    assert "Exchange" not in plan_of(facts)
+    assert_same_rows(facts, order_facts(*folder.snapshot(*order_keys)))

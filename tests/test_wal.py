@@ -2,6 +2,7 @@
 
 import json
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
@@ -9,6 +10,7 @@ from pathlib import Path
 import pytest
 
 from tallybook.plans import wal
+from tallybook.plans.catalog import QUERIES
 from tallybook.streaming import changes as streams
 from tallybook.streaming.runner import CATCH_UP
 from tests.support import Landing, assert_same_rows, crash_at_commit, reopened, sample, tuples
@@ -114,6 +116,25 @@ def log(request, spark, data_root, tmp_path_factory):
     return landing.path, ReadLog.of(messages)
 
 
+@pytest.fixture(scope="module")
+def found(spark, log):
+    """Gives the rows of a log query by name. They all run side by side, which saves time."""
+    data_dir, _ = log
+
+    def run(query):
+        return tuples(query(spark, data_dir))
+
+    queries = [query for query in QUERIES.values() if query.__module__ == wal.__name__]
+    with ThreadPoolExecutor() as pool:
+        results = {query.__name__: pool.submit(run, query) for query in queries}
+    return lambda name: results[name].result()
+
+
+@pytest.fixture
+def expected(log):
+    return log[1]
+
+
 def nine_places(text):
     if text == "NaN":
         raise ValueError(text)
@@ -137,60 +158,55 @@ def typed_value(type_id, text):
         return place, None
 
 
-@pytest.mark.usefixtures("either_join")
-def test_changes(spark, log):
-    data_dir, expected = log
-    assert_same_rows(wal.wal_decode_changes(spark, data_dir), [c[:-1] for c in expected.cells()])
+def test_changes(found, expected):
+    assert_same_rows(found("wal_decode_changes"), [cell[:-1] for cell in expected.cells()])
+
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_changes_when_commits_and_aborts_are_too_many_to_broadcast(spark, log):
+    data_dir, read = log
+    assert_same_rows(wal.wal_decode_changes(spark, data_dir), [cell[:-1] for cell in read.cells()])
 
-def test_typed_values(spark, log):
-    data_dir, expected = log
+
+def test_typed_values(found, expected):
     rows = []
     for lsn, column_no, *_, text, type_id in expected.cells():
         if text is not None:
             place, value = typed_value(type_id, text)
             values = [value if i == place else None for i in range(6)]
             rows.append((lsn, column_no, type_id, *values, value is None))
-    assert_same_rows(wal.wal_typed_values(spark, data_dir), rows)
+    assert_same_rows(found("wal_typed_values"), rows)
 
 
-def test_field_changes(spark, log):
-    data_dir, expected = log
-    assert_same_rows(wal.wal_field_changes(spark, data_dir), expected.field_changes())
+def test_field_changes(found, expected):
+    assert_same_rows(found("wal_field_changes"), expected.field_changes())
 
 
-def test_relation_versions(spark, log):
-    data_dir, expected = log
-    assert_same_rows(wal.wal_relation_versions(spark, data_dir), expected.relation_versions())
+def test_relation_versions(found, expected):
+    assert_same_rows(found("wal_relation_versions"), expected.relation_versions())
 
 
-def test_transactions(spark, log):
-    data_dir, expected = log
-    assert_same_rows(wal.wal_transactions(spark, data_dir), expected.transactions())
+def test_transactions(found, expected):
+    assert_same_rows(found("wal_transactions"), expected.transactions())
 
 
-def test_rejected_messages(spark, log):
-    data_dir, expected = log
-    assert_same_rows(wal.wal_rejected_messages(spark, data_dir), expected.rejected)
+def test_rejected_messages(found, expected):
+    assert_same_rows(found("wal_rejected_messages"), expected.rejected)
 
 
-def test_replica(spark, log):
-    data_dir, expected = log
-    assert_same_rows(wal.stream_wal_replica(spark, data_dir), expected.replica())
+def test_replica(found, expected):
+    assert_same_rows(found("stream_wal_replica"), expected.replica())
 
 
-def test_status_rows_make_the_trip_through_json(spark, log):
-    data_dir, expected = log
+def test_status_rows_make_the_trip_through_json(found, expected):
     rows = {}
     for lsn, _, schema, table, mod_type, name, text, type_id in expected.cells():
         if table == "order_timestamps":
             value = None if text is None else typed_value(type_id, text)[1]
             rows.setdefault((lsn, schema, mod_type), {})[name] = value
     columns = ("id", "order_id", "order_status", "timestamp")
-    assert_same_rows(
-        wal.change_feed_to_json(spark, data_dir),
-        [(*key, *map(row.get, columns)) for key, row in rows.items()],
-    )
+    events = [(*key, *map(row.get, columns)) for key, row in rows.items()]
+    assert_same_rows(found("change_feed_to_json"), events)
 
 
 def test_the_replica_carries_segments_definitions_and_aborts_over_restarts(landing, target):

@@ -53,7 +53,7 @@ _BYTES_PER_ENDING = 32
 
 
 class ReplicationLog:
-    """A stretch of the log.
+    """A stretch of the log. Making one scans it, to cut it and to pick out its control messages.
 
     Args:
         messages: ``lsn`` and ``payload``, in any row order and with any repeats.
@@ -142,8 +142,9 @@ class ReplicationLog:
 
     def change_owners(self) -> DataFrame:
         """Each well-formed row message's ``segment_xid``, ``xid`` and latest ``begin_lsn``."""
-        begins = self._messages.where(_IS_BEGIN).selectExpr(SLICE, "lsn", "lsn AS begin_lsn")
-        placed = self._row_messages_with(self.slices.carry_forward(begins, "lsn"))
+        begins = self._messages.where(_IS_BEGIN).select(SLICE, "lsn").distinct()
+        markers = self.slices.carry_forward(begins, "lsn").withColumn("begin_lsn", F.col("lsn"))
+        placed = self._row_messages_with(markers)
         owned = placed.withColumn("begin_lsn", _latest("begin_lsn")).where("tag IS NOT NULL")
         well_formed = _with_tuples(owned).where("tuples IS NOT NULL")
         return well_formed.select("segment_xid", "xid", "begin_lsn")
@@ -266,7 +267,8 @@ def _decoded(row_messages: DataFrame) -> DataFrame:
         "xid",
         "relation",
         f"CASE tag {mod_types} END AS mod_type",
-        "tuples.cells",
+        # Spark may look at the cells before a later filter on the problem has dropped the row.
+        "IF(tuples.width = size(relation.type_ids), tuples.cells, NULL) AS cells",
         f"{old_cells} AS old_cells",
         f"{problem} AS problem",
         f"nvl2({problem}, payload, NULL) AS payload",

@@ -7,7 +7,7 @@ each slice as an extra row. An ordinary window per slice then gives the exact an
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -43,7 +43,12 @@ def _through(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _previous_value(name: str, window: WindowSpec) -> Column:
+    return F.last(name, ignorenulls=True).over(_before(window))
+
+
 def _next_value(name: str, window: WindowSpec) -> Column:
+    # The last argument, which only the SQL form has, skips nulls.
     return F.expr(f"lead({name}, 1, NULL, true)").over(window)
 
 
@@ -52,12 +57,11 @@ _SUM = _Kind(
     carry=lambda name, window: F.sum(name).over(_before(window)),
     finish=lambda name, window: F.sum(name).over(_through(window)),
 )
-_LATEST = _Kind(
+_PREVIOUS = _Kind(
     summarise=lambda name, position: F.max_by(name, F.when(F.isnotnull(name), position)),
-    carry=lambda name, window: F.last(name, ignorenulls=True).over(_before(window)),
-    finish=lambda name, window: F.last(name, ignorenulls=True).over(_through(window)),
+    carry=_previous_value,
+    finish=_previous_value,
 )
-_PREVIOUS = _LATEST._replace(finish=_LATEST.carry)
 _FOLLOWING = _Kind(
     summarise=lambda name, position: F.min_by(name, F.when(F.isnotnull(name), position)),
     carry=_next_value,
@@ -93,16 +97,11 @@ class Ordering:
         slices = Slices.measure(rows, order, count, oversized) if count else None
         return cls(tuple(keys), tuple(order), slices)
 
-    def within(self, *keys: str) -> Self:
-        """The same order and slices, with each group divided further by ``keys``."""
-        return replace(self, keys=(*self.keys, *keys))
-
     def running(
         self,
         rows: DataFrame,
         *,
         sums: Mapping[str, str] | None = None,
-        latest: Mapping[str, str] | None = None,
         previous: Mapping[str, str] | None = None,
         following: Mapping[str, str] | None = None,
     ) -> DataFrame:
@@ -110,11 +109,10 @@ class Ordering:
 
         Args:
             sums: the sum up to and including the row.
-            latest: the last non-null value up to and including the row.
             previous: the last non-null value before the row.
             following: the first non-null value after the row.
         """
-        asked = {_SUM: sums, _LATEST: latest, _PREVIOUS: previous, _FOLLOWING: following}
+        asked = {_SUM: sums, _PREVIOUS: previous, _FOLLOWING: following}
         kinds = {name: kind for kind, columns in asked.items() for name in columns or {}}
         inputs = rows.withColumns({name: F.expr(asked[kind][name]) for name, kind in kinds.items()})
         order = [F.asc_nulls_last(name) for name in self.order]

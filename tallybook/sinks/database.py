@@ -23,7 +23,11 @@ _COMPARED_TEXT = {ROW_KEY: "VARCHAR(32)", "mirrored_table": "VARCHAR(128)"}
 
 
 class DatabaseTarget:
-    """One schema of a database. Its tables are created when they are first mirrored."""
+    """One schema of a database.
+
+    Its tables are created when they are first mirrored, and never dropped or altered. Mirroring a
+    table that has gained a column fails until the database has that column too.
+    """
 
     def __init__(self, database: Database, schema: str, connections: int = 8):
         self._database = database

@@ -1,6 +1,7 @@
 """Running values over sliced groups equal those of a plain loop, and the slices stay small."""
 
 import random
+from dataclasses import replace
 from itertools import groupby
 
 import pytest
@@ -42,14 +43,13 @@ def by_loop(rows, grouped):
                 for part in (values[:i], values[: i + 1], values[i + 1 :])
             )
             total = sum(through) if through else None
-            yield (*row, total, [None, *through][-1], [None, *before][-1], [*after, None][0])
+            yield (*row, total, [None, *before][-1], [*after, None][0])
 
 
 def all_running_values(ordering, rows):
     return ordering.running(
         rows,
         sums={"total": "value"},
-        latest={"latest": "value"},
         previous={"earlier": "value"},
         following={"later": "value"},
     )
@@ -67,7 +67,7 @@ def test_running_values_match_a_loop(spark, keys, count):
 def test_cuts_from_other_rows_give_the_same_result(spark):
     rows = skewed_rows(400)
     ordering = Ordering.measure(frame(spark, SCHEMA, skewed_rows(50)), [], ["time", "id"])
-    found = all_running_values(ordering.within("key"), frame(spark, SCHEMA, rows))
+    found = all_running_values(replace(ordering, keys=("key",)), frame(spark, SCHEMA, rows))
     assert_same_rows(found, by_loop(rows, grouped=True))
 
 

@@ -6,7 +6,7 @@ from importlib.util import find_spec
 
 import pytest
 
-from tallybook.plans.catalog import QUERIES
+from tallybook.plans.registry import QUERIES
 from tests.hard_tables import land_hard_tables
 from tests.support import NOTHING_IS_SMALL, Landing, assert_matches_sql, plan_of
 

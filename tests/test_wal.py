@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from tallybook.plans import wal
-from tallybook.plans.catalog import QUERIES
+from tallybook.plans.registry import QUERIES
 from tallybook.streaming import changes as streams
 from tallybook.streaming.runner import CATCH_UP
 from tests.support import Landing, assert_same_rows, crash_at_commit, reopened, sample, tuples
@@ -91,6 +91,8 @@ def odd_messages():
             *cut_short(abort(50, 50)),
             *cut_short(change),
             change + b"trailing bytes",
+            update(99, "1", "no such relation", old=("1", "x")),
+            update(7, "1", "one column", "too many", old=("1", "x")),
             change.replace(b"N", b"K"),
             change.replace(b"n", b"b"),
             change.replace(b"U", b"I", 1),

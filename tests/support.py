@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallybook.operators.ledger.journal import MAX_ACCOUNTS_SETTING
 from tallybook.sinks.commit_log import CommitLog
 from tallybook.sinks.tables import TableSet
 from tallybook.sources.folder import FolderSource
@@ -30,6 +31,7 @@ from tallybook.sources.schemas import SCHEMAS
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+    MAX_ACCOUNTS_SETTING: "-1",
 }
 
 

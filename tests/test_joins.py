@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallybook.operators.id_sets import keep_ids, pack_ids, unpack_ids
 from tallybook.operators.joins import Probe, join_lookup
+from tallybook.operators.ledger.journal import MAX_ACCOUNTS_SETTING, with_account
 from tallybook.operators.paging import covering_ranges, in_ranges
 from tallybook.plans import ledger, orders
 from tallybook.session import session_settings
@@ -39,6 +40,14 @@ def test_a_key_with_half_of_the_rows_is_spread_over_tasks(spark):
     assert sum(sizes) == 40_000 and max(sizes) < 10_000
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_accounts_are_broadcast_up_to_their_own_limit(spark, books):
+    entries, accounts = books.source.snapshot("journal_entries", "accounts")
+    for limit, broadcast in ((accounts.count(), True), (accounts.count() - 1, False)):
+        with session_settings(spark, {MAX_ACCOUNTS_SETTING: str(limit)}):
+            assert ("BroadcastExchange" in plan_of(with_account(entries, accounts))) == broadcast
+
+
 def test_packed_ids_unpack_to_themselves_in_order(spark):
     words = pack_ids(frame(spark, "id BIGINT", [(i,) for i in EDGE_IDS]), "id")
     places = [0, 0, 0, 1, 0, 1, 2, 0, 1, 0]

@@ -22,9 +22,9 @@ VALUE_COLUMNS = {
     "timestamp": "time_value",
 }
 
-ENVELOPE_SCHEMA = """
+JSON_EVENT_SCHEMA = """
     source_metadata STRUCT<table: STRING, schema: STRING, database: STRING>, mod_type STRING,
-    data MAP<STRING, STRING>, old_data MAP<STRING, STRING>, timestamp BIGINT, lsn BIGINT
+    data MAP<STRING, VARIANT>, old_data MAP<STRING, VARIANT>, timestamp BIGINT, lsn BIGINT
 """
 
 ROW_KEY = ("row_id", "schema_name", "table_name")

@@ -1,6 +1,6 @@
 """Queries on the binary replication log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions.source_text import parse_text
@@ -54,15 +54,18 @@ def change_feed_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     source = FolderSource(spark, data_dir)
     output = streams.json_event_archive(spark, new_work_folder(spark, "json-events"))
     streams.follow_log_as_json(source, STATUS_LOG.table, output, CATCH_UP).awaitTermination()
-    data = F.col("data")
+
+    def value(column: str, data_type: str) -> Column:
+        return parse_text(F.col("data")[column].cast("string"), data_type)
+
     return output.read().select(
         "lsn",
         F.col("source_metadata.schema").alias("schema_name"),
         "mod_type",
-        parse_text(data["id"], "bigint").alias("id"),
-        parse_text(data["order_id"], "bigint").alias("order_id"),
-        data["order_status"].alias("order_status"),
-        parse_text(data["timestamp"], "timestamp").alias("status_time"),
+        value("id", "bigint").alias("id"),
+        value("order_id", "bigint").alias("order_id"),
+        value("order_status", "string").alias("order_status"),
+        value("timestamp", "timestamp").alias("status_time"),
     )
 
 

@@ -59,8 +59,8 @@ def event_archive(spark: SparkSession, path: str) -> Archive:
 
 
 def json_event_archive(spark: SparkSession, path: str) -> Archive:
-    """The JSON lines at ``path`` that `follow_log_as_json` writes. Values read back as text."""
-    return Archive(spark, path, wal_views.ENVELOPE_SCHEMA, position="lsn", file_format="json")
+    """The JSON lines at ``path`` that `follow_log_as_json` writes, with values as variants."""
+    return Archive(spark, path, wal_views.JSON_EVENT_SCHEMA, position="lsn", file_format="json")
 
 
 def follow_distinct_events(

@@ -234,21 +234,48 @@ def test_the_replica_carries_segments_definitions_and_aborts_over_restarts(landi
     assert tables.read(streams.ABORTS).isEmpty()
 
 
-def test_json_events_are_typed_and_written_once_despite_a_crash(spark, landing, tmp_path):
+@pytest.fixture
+def write_json(spark, landing, tmp_path):
+    """Catches up on the orders' changes, and returns all JSON lines written so far."""
+
     def catch_up():
         output = streams.json_event_archive(spark, str(tmp_path / "events"))
         streams.follow_log_as_json(landing.source, "orders", output, CATCH_UP).awaitTermination()
+        files = Path(tmp_path, "events").glob("segment_*/*.json")
+        events = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+        return sorted(events, key=lambda event: event["lsn"])
+
+    return catch_up
 
+
+def test_json_events_stay_typed_when_a_late_commit_falls_among_earlier_ones(landing, write_json):
+    messages = numbered(
+        [
+            relation(7, "orders", {"id": 20, "paid": 16, "total": 1700, "note": 25}),
+            *segment(50, insert(7, "1", "t", "2.50", "7", xid=50)),
+            insert(7, "2", "f", None, None),
+            stream_commit(50),
+            insert(7, "3", None, "NaN", "null"),
+        ]
+    )
+    landing.add("wal_messages", messages[:-2])
+    write_json()
+    landing.add("wal_messages", messages[-2:])
+    assert [event["data"] for event in write_json()] == [
+        {"id": 1, "paid": True, "total": 2.5, "note": "7"},
+        {"id": 2, "paid": False, "total": None, "note": None},
+        {"id": 3, "paid": None, "total": "NaN", "note": "null"},
+    ]
+
+
+def test_json_events_are_typed_and_written_once_despite_a_crash(landing, write_json):
     messages = numbered(interleaved_transactions())
     landing.add("wal_messages", messages[:12])
     with crash_at_commit("before"):
-        catch_up()
+        write_json()
     landing.add("wal_messages", messages[12:])
-    catch_up()
+    events = write_json()
 
-    files = Path(tmp_path, "events").glob("segment_*/*.json")
-    events = [json.loads(line) for file in files for line in file.read_text().splitlines()]
-    events.sort(key=lambda event: event["lsn"])
     assert [event["lsn"] for event in events] == [c.lsn for c in ReadLog.of(messages).committed()]
     assert isinstance(events[2].pop("timestamp"), int)
     assert events[2] == {

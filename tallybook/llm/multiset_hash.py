@@ -123,7 +123,7 @@ def _sum_of(paragraphs: Column) -> Column:
 
     def add(sums: Column, words: Column) -> Column:
         def digit(lane: Column) -> Column:
-            word, place = words[F.shiftright(lane, 3)], F.shiftleft(lane.bitwiseAND(7), 2)
+            word, place = words[F.shiftright(lane, 3)], 28 - F.shiftleft(lane.bitwiseAND(7), 2)
             return F.call_function("shiftright", word, place).bitwiseAND(15)
 
         return F.transform(sums, lambda total, lane: total + digit(lane))

@@ -24,7 +24,7 @@ from tallybook.llm.frames import (
     one_row_per_id,
     stored,
 )
-from tallybook.llm.sorted_runs import RunLayout, SortedRuns, stacked
+from tallybook.llm.sorted_runs import RunLayout, SortedRuns
 
 MIN_DOCS = 10
 
@@ -98,7 +98,7 @@ class LineIndex:
         if not self.runs.levels:
             return lines.select("doc_id", "line").limit(0)
         with Scratch(lines.sparkSession, "common-lines") as scratch, self.runs as runs:
-            common = scratch.table(_add_counts(stacked(runs.read_all())).where(self._is_common))
+            common = scratch.table(_add_counts(runs.stacked()).where(self._is_common))
             found = lines.join(common, "hash", "left_semi")
             return stored(found.select("doc_id", "line"), "common-lines")
 

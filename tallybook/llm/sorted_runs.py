@@ -8,7 +8,6 @@ import json
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from tallybook.files import Folder
 from tallybook.llm.frames import FREE_SHUFFLE_FILES
 from tallybook.operators.sizes import shuffle_tasks
+from tallybook.operators.stacking import stack
 from tallybook.session import session_settings
 
 # With these, Spark always reads a run bucket by bucket and relies on the order of its files.
@@ -97,14 +97,19 @@ class SortedRuns:
 
     def read(self, name: str) -> DataFrame:
         """The rows of one run."""
-        # Spark keeps the buckets of stacked tables apart only if all agree that keys aren't null.
-        filled = " AND ".join(f"{key} IS NOT NULL" for key in self._layout.keys)
-        return self._spark.table(_table_name(name)).where(filled)
+        return self._spark.table(_table_name(name))
 
     def read_all(self) -> list[DataFrame]:
         """The rows of each run."""
         return [self.read(name) for name in self.levels]
 
+    def stacked(self, names: Iterable[str] | None = None) -> DataFrame:
+        """The rows of one or more runs, by default of all, with equal buckets read together."""
+        first, *others = map(self.read, names or self.levels)
+        # Spark 4.1 believes that a union of bare columnar scans keeps their buckets together, but
+        # only a union of rows does. This filter, which drops nothing, makes it one.
+        return stack(first, *(run.where(F.isnotnull(self._layout.keys[0])) for run in others))
+
     def last_id_with(self, batch: DataFrame) -> int | None:
         """The greatest ``doc_id`` once ``batch`` is added, whose ids must all be new and higher."""
         first, last = batch.agg(F.min("doc_id"), F.max("doc_id")).first()
@@ -128,7 +133,7 @@ class SortedRuns:
             merging += peers
             level += 1
         if level:
-            name = self.write(self._layout.compact(stacked(map(self.read, merging))))
+            name = self.write(self._layout.compact(self.stacked(merging)))
         levels = {run: at for run, at in levels.items() if run not in merging} | {name: level}
         batches = self._state["batches"] + 1
         state = self._state | {"batches": batches, "last_id": last_id, "levels": levels}
@@ -149,10 +154,5 @@ class SortedRuns:
         self._cleanup.callback(self._spark.sql, f"DROP TABLE IF EXISTS {table}")
 
 
-def stacked(tables: Iterable[DataFrame]) -> DataFrame:
-    """The rows of one or more tables with the same columns."""
-    return reduce(lambda rows, more: rows.unionByName(more), tables)
-
-
 def _table_name(run: str) -> str:
     return run.replace("-", "_")

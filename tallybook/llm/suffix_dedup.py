@@ -36,8 +36,9 @@ from tallybook.llm.arrays import (
     text_chunks,
 )
 from tallybook.llm.frames import Scratch, id_and_text, id_batches, one_row_per_id, stored
-from tallybook.llm.sorted_runs import RunLayout, SortedRuns, stacked
+from tallybook.llm.sorted_runs import RunLayout, SortedRuns
 from tallybook.llm.stretches import Spans, find_stretches, windows_of
+from tallybook.operators.stacking import stack
 
 MIN_REPEAT_BYTES = 100
 # So many stretches of one prefix per chunk of text stay unsalted. Two would be enough to tie.
@@ -110,10 +111,10 @@ class SuffixIndex:
                 run = runs.write(id_and_text(batch).mapInArrow(suffixes, _LEVELS.schema))
                 findings.append(scratch.table(_merge_scan(runs.read(run), runs.read_all())))
                 runs.add(run, last_id)
-            found = stacked(findings)
+            found = stack(*findings)
             ties = found.where("NOT repeat").drop("repeat")
             if known_id is not None:
-                ties = ties.unionByName(_salted_like(ties, stacked(runs.read_all()), known_id))
+                ties = ties.unionByName(_salted_like(ties, runs.stacked(), known_id))
             partial_repeats = _compare(ties, id_and_text(corpus), self.min_bytes, scratch)
             spans = found.where("repeat").select(*Spans._fields).union(partial_repeats)
             if known_id is not None:

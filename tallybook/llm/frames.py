@@ -26,6 +26,11 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, new_work_folder(rows.sparkSession, label))
 
 
+def one_file_per_core(rows: DataFrame) -> DataFrame:
+    """``rows`` of a few numbers each, for which a file per shuffle partition would be too many."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 class Scratch:
     """A folder under the shared one that is made for a ``with`` block and removed after it."""
 

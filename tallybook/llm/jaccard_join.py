@@ -18,14 +18,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.frames import Scratch, id_and_text, one_row_per_id, stored
+from tallybook.llm.components import label_components
+from tallybook.llm.frames import Scratch, id_and_text, one_file_per_core, one_row_per_id, stored
 from tallybook.llm.shingles import fragment_of, ordered_sets
-from tallybook.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
-# Leaders are tried until no more than this many pairs are left per entry of the inverted lists.
-PAIRS_PER_POSTING = 2
 
 
 def similarity_components(
@@ -56,7 +54,10 @@ def similarity_components(
             )
         )
         components = _components(distinct.drop("digest"), min_percent, scratch)
-        by_digest = _labelled(distinct.select("digest", "node"), components)
+        least = components.groupBy("component").agg(F.min("node").alias("least"))
+        least = scratch.table(one_file_per_core(least))
+        named = components.join(least, "component").selectExpr("node", "least AS component")
+        by_digest = _labelled(distinct.select("digest", "node"), named)
         result = sets.join(by_digest, "digest", "left").selectExpr(
             "doc_id", "size AS n_shingles", "coalesce(component, doc_id) AS component_id"
         )
@@ -91,7 +92,11 @@ def count_overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _components(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """The ``component`` of each ``node`` of ``sets`` that links with another."""
+    """A label for the ``component`` of each ``node`` of ``sets`` that links with another.
+
+    Leaders are tried until the pairs that are left are no more than the lists had entries at
+    first, or until a round fails to halve them.
+    """
 
     def linked(pairs: DataFrame) -> DataFrame:
         enough = _suffices(F.col("overlap"), F.col("sizes"), percent)
@@ -99,17 +104,18 @@ def _components(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
 
     prefixes = scratch.table(_prefixes(sets, percent))
     components = sets.selectExpr("node", "node AS component").limit(0)
-    pairs_before = math.inf
+    pairs_before, affordable = math.inf, 0
     while True:
         postings = _postings(_labelled(prefixes, components))
         lists = scratch.table(_mixed_lists(postings))
         pairs, entries = lists.agg(F.sum("pairs"), F.sum("entries")).first()
         if pairs is None:
             return components
-        is_last = pairs <= PAIRS_PER_POSTING * entries or pairs > pairs_before / 2
+        affordable = affordable or entries
+        is_last = pairs <= affordable or pairs > pairs_before / 2
         candidates = _pairs_across_components if is_last else _pairs_with_leaders
         links = linked(candidates(postings.join(lists, "gram"), percent))
-        components = connected_components(links.union(components)).select("node", "component")
+        components = label_components(links.union(components), scratch)
         if is_last:
             return components
         pairs_before = pairs

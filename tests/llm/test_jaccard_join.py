@@ -5,7 +5,8 @@ from itertools import combinations
 
 import pytest
 
-from tallybook.llm import jaccard_join, queries, shingles
+from tallybook.llm import components, jaccard_join, queries, shingles
+from tallybook.llm.frames import Scratch
 from tallybook.llm.jaccard_join import drop_near_duplicates, similarity_components
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_odd_rows
 from tests.support import assert_same_rows, sample
@@ -71,6 +72,15 @@ def test_a_large_group_costs_few_pairs(spark, monkeypatch):
     assert sum(counted) < 5000
 
 
+def test_long_chains_contract_although_no_task_holds_them(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_AT_ONCE", 400)
+    links = spark.range(1000).selectExpr("id", "id + 2 AS next").repartition(5)
+    with Scratch(spark, "chains") as scratch:
+        labels = components.label_components(links, scratch).collect()
+    assert sorted(node for node, _ in labels) == list(range(1002))
+    assert len({(node % 2, label) for node, label in labels}) == len(set(dict(labels).values())) == 2
+
+
 def test_an_empty_table(spark):
     assert similarity_components(documents(spark, [])).collect() == []
 

@@ -50,6 +50,10 @@ class Folder:
         finally:
             stream.close()
 
+    def create_folder(self, name: str) -> None:
+        """Create a child folder unless it exists."""
+        self._fs.mkdirs(self._hadoop_path(self / name))
+
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing one is never replaced."""
         draft = self.draft_name()

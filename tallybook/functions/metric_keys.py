@@ -26,8 +26,17 @@ class MetricFamily:
 
     def key(self) -> Column:
         """The key of a row that has this family's dimensions; null if any of them is null."""
-        segments = "".join(f", '/', string({name})" for name in self.dimensions)
-        return F.expr(f"concat('{self.name}'{segments})")
+        return F.expr(self._key())
+
+    def row_id(self, *more: str, ambiguous: str = "false") -> str:
+        """A SQL expression for a row's primary key: the `metric_id` of its key.
+
+        A row that has a null dimension, or whose key is ``ambiguous``, gets an id of its own,
+        from its dimensions and any ``more`` columns that identify it.
+        """
+        columns = ", ".join([*self.dimensions, *more])
+        spelled_out = f"concat('{self.name}', to_json(struct({columns})))"
+        return _id_of(f"coalesce(IF({ambiguous}, NULL, {self._key()}), {spelled_out})")
 
     def parse(self, key: str) -> dict[str, Column]:
         """The typed dimensions in the named column of metric keys or cell keys."""
@@ -48,6 +57,10 @@ class MetricFamily:
         """The dimensions with their types, as DDL."""
         return ", ".join(f"{name} {_SEGMENTS[name][1]}" for name in self.dimensions)
 
+    def _key(self) -> str:
+        segments = "".join(f", '/', string({name})" for name in self.dimensions)
+        return f"concat('{self.name}'{segments})"
+
 
 TEAM_ACCOUNT = MetricFamily("team_account", ("team_id", "account"))
 TEAM_BALANCE = MetricFamily("team", ("team_id",), ("ts", "balance"))
@@ -63,6 +76,10 @@ DAY_SHOP_ACCOUNT = MetricFamily(
 SHOP_ACCOUNT = MetricFamily("shop_account", ("shop_id", "account"), ("last_updated",))
 
 
-def metric_id(key: Column | str) -> Column:
+def metric_id(key: str) -> Column:
     """A stable id for a key: its MD5's first 64 bits, signed, which any database can compute."""
-    return F.conv(F.substring(F.md5(key), 1, 16), 16, -10).cast("bigint")
+    return F.expr(_id_of(key))
+
+
+def _id_of(key: str) -> str:
+    return f"bigint(conv(left(md5({key}), 16), 16, -10))"

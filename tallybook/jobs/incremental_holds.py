@@ -3,28 +3,38 @@
 One table remembers what is known about each order. When a load changes that, the order's old
 creation and settlement are taken out of the daily table and its new ones put in. So a status row
 may come before its order, and a late, earlier one moves the settlement to another day.
+
+Another table has each team's or shop's present hold. A day's hold is that less all later movement,
+so days before a load's first one are never read.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.jobs.merging import revisions_from
+from tallybook.operators.joins import Probe
 from tallybook.operators.keyed import DELETED, as_upserts, as_weighted
 from tallybook.operators.orders import holds
-from tallybook.operators.paging import next_load
 from tallybook.operators.stacking import stack
 from tallybook.rules import ORDER_RULES, OrderRules
-from tallybook.session import materialize
+from tallybook.session import materialize, materialize_measured
+from tallybook.sinks.partitions import by_days, by_id_range
 from tallybook.sinks.tables import KeyedTable, TableSet
 from tallybook.sources.folder import Source
 
 SOURCES = ("shop_orders", "order_timestamps")
 
 _DAILY_FIGURES = (*holds.DAILY_COUNTS, *holds.DAILY_AMOUNTS)
+# What a day adds to the number and to the value of the orders on hold.
+_NET = {
+    "count": "created_count - completed_count",
+    "amount": "created_revenue_amount - completed_revenue_amount",
+}
 
 
 @dataclass(frozen=True)
@@ -50,6 +60,17 @@ class IncrementalHolds:
                 created_count BIGINT, created_revenue_amount DECIMAL(28,2),
                 completed_count BIGINT, completed_revenue_amount DECIMAL(28,2),
                 hold_count BIGINT, hold_amount DECIMAL(28,2)""",
+            by_days(),
+        )
+
+    @property
+    def present(self) -> KeyedTable:
+        """What each team or shop has on hold after its last day."""
+        return KeyedTable(
+            f"live_{self.level}_present_holds",
+            (self.key,),
+            f"{self.key} BIGINT, held_count BIGINT, held_amount DECIMAL(28,2)",
+            by_id_range(self.key),
         )
 
     @property
@@ -60,6 +81,8 @@ class IncrementalHolds:
             ("order_id",),
             f"""order_id BIGINT, {self.key} BIGINT, created_at TIMESTAMP,
                 revenue_amount DECIMAL(18,2), settled_at TIMESTAMP""",
+            by_id_range("order_id"),
+            internal=True,
         )
 
     def load(self, source: Source, through: Mapping[str, int | None] | None = None) -> None:
@@ -68,9 +91,10 @@ class IncrementalHolds:
         for name in SOURCES:
             cursor = f"{self.daily.name}/{name}"
             after, limit = self.target.cursors.get(cursor), (through or {}).get(name)
-            rows, cursors[cursor] = next_load(source.table(name), after, limit)
-            new_rows.append(rows)
-        if any(self.target.cursors.get(name) != last for name, last in cursors.items()):
+            new_rows.append(source.load(name, after, limit))
+            if (last := new_rows[-1].agg(F.max("id")).first()[0]) is not None:
+                cursors[cursor] = last
+        if cursors:
             self.merge(self.arrivals(*new_rows), cursors)
 
     def arrivals(self, orders: DataFrame, status_log: DataFrame) -> DataFrame:
@@ -87,15 +111,24 @@ class IncrementalHolds:
         # An order arrives once, so its one non-null value is also the least.
         earliest = {name: F.min(name) for name in self.orders.value_columns()}
         revisions = materialize(revisions_from(self.target, self.orders, arrivals, earliest))
-        days = self._restated_days(as_weighted(revisions).where("created_at IS NOT NULL"))
-        self.target.commit(
-            upsert={self.orders: as_upserts(revisions), self.daily: days}, cursors=cursors
-        )
-
-    def _restated_days(self, weighted_orders: DataFrame) -> DataFrame:
-        """The upserts for the days that the orders touch, and for later ones whose hold moves."""
-        adjustments = self._adjustments(weighted_orders).withColumn("adjusted", F.lit(True))
-        stored = self.target.matching(self.daily, weighted_orders.select(self.key))
+        weighted = as_weighted(revisions).where("created_at IS NOT NULL")
+        adjustments, seen = materialize_measured(self._adjustments(weighted), first=F.min("day"))
+        present = self.present.probe(self._present_holds(adjustments))
+        days = self._restated_days(adjustments, present, seen["first"] or date.max)
+        upserts = {self.orders: as_upserts(revisions), self.present: present.rows, self.daily: days}
+        self.target.commit(upsert=upserts, cursors=cursors)
+
+    def _present_holds(self, adjustments: DataFrame) -> DataFrame:
+        """The new rows of `present` for the adjusted teams or shops."""
+        moved = adjustments.selectExpr(self.key, *(f"{v} AS held_{k}" for k, v in _NET.items()))
+        stored = self.target.matching(self.present, adjustments.select(self.key))
+        sums = (F.sum(name).alias(name) for name in self.present.value_columns())
+        return stack(stored, moved).groupBy(self.key).agg(*sums)
+
+    def _restated_days(self, adjustments: DataFrame, present: Probe, since: date) -> DataFrame:
+        """The upserts for the adjusted days, and for later ones whose hold moves."""
+        adjustments = adjustments.withColumn("adjusted", F.lit(True))
+        stored = present.matches(self.target.read_since(self.daily, since))
         # Both sides have one row per day at most, so one shuffle by key serves sums and window.
         days = (
             stack(adjustments, stored)
@@ -108,8 +141,15 @@ class IncrementalHolds:
                 F.max("hold_amount").alias("old_amount"),
             )
         )
+        backwards = Window.partitionBy(self.key).orderBy(F.desc("day"))
+        later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+        running = {
+            f"hold_{name}": F.col(f"held_{name}") - F.zeroifnull(F.sum(F.expr(net)).over(later))
+            for name, net in _NET.items()
+        }
         return (
-            holds.with_running_holds(days, [self.key])
+            days.join(present.rows, self.key)
+            .withColumns(running)
             .where("adjusted OR hold_count != old_count OR hold_amount != old_amount")
             .withColumn(DELETED, F.expr("created_count + completed_count = 0"))
         )

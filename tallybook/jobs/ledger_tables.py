@@ -1,7 +1,8 @@
 """The published ledger tables, and how changed metric rows bring them up to date.
 
 Every row is written as an absolute value, never as an increment. Writing a batch twice, or
-rebuilding over tables that survived, therefore gives the same tables.
+rebuilding over tables that survived, therefore gives the same tables. Each row also has a stable
+``id``, that of its path key in `metric_keys`.
 """
 
 from datetime import date
@@ -9,6 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions import metric_keys
+from tallybook.functions.metric_keys import MetricFamily
 from tallybook.jobs.journal_archive import JournalArchive
 from tallybook.operators.joins import overlay
 from tallybook.operators.keyed import DELETED
@@ -18,63 +21,79 @@ from tallybook.operators.ledger.journal import postings
 from tallybook.operators.ledger.metrics import all_metrics
 from tallybook.rules import PAYABLE, RECEIVABLE, LedgerRules
 from tallybook.session import materialize_measured
+from tallybook.sinks.partitions import by_days, by_id_range
 from tallybook.sinks.tables import KeyedTable, TableSet
 
 _MOVEMENT = "debit DECIMAL(28,2), credit DECIMAL(28,2), balance DECIMAL(28,2)"
 
+
+def _daily(name: str, columns: str, family: MetricFamily | tuple[str, ...]) -> KeyedTable:
+    """A table of days, keyed by a family's dimensions or by the given ones."""
+    if isinstance(family, tuple):
+        family = MetricFamily(name, family)
+    return KeyedTable(name, family.dimensions, columns, by_days(), family.row_id())
+
+
 TEAM_ACCOUNT = KeyedTable(
     "team_account",
     ("team_id", "kind", "account"),
     f"team_id BIGINT, kind STRING, account STRING, {_MOVEMENT}, entry_count BIGINT",
+    by_id_range("team_id"),
+    # An account key that reads like a chart code would share that code's path key.
+    metric_keys.TEAM_ACCOUNT.row_id(
+        "kind", ambiguous="kind = 'key' AND account = string(try_cast(account AS INT))"
+    ),
+)
+SHOP_LAST_UPDATED = KeyedTable(
+    "shop_last_updated",
+    ("shop_id", "account"),
+    "shop_id BIGINT, account STRING, last_entry_id BIGINT, last_updated BIGINT",
+    by_id_range("shop_id"),
+    metric_keys.SHOP_ACCOUNT.row_id(),
 )
-DAILY_TEAM_ACCOUNT = KeyedTable(
+DAILY_TEAM_ACCOUNT = _daily(
     "daily_team_account",
-    ("day", "team_id", "account"),
     f"day DATE, team_id BIGINT, account STRING, {_MOVEMENT}, last_entry_id BIGINT",
+    metric_keys.DAY_TEAM_ACCOUNT,
 )
-DAILY_TEAM_TO_TEAM = KeyedTable(
+DAILY_TEAM_TO_TEAM = _daily(
     "daily_team_to_team_account",
-    ("day", "team_id", "account", "to_team_id"),
     f"day DATE, team_id BIGINT, account STRING, to_team_id BIGINT, {_MOVEMENT}",
+    metric_keys.DAY_TEAM_TO_TEAM,
 )
-DAILY_CASH_FLOW = KeyedTable(
+DAILY_CASH_FLOW = _daily(
     "daily_cash_flow",
-    ("day", "team_id", "account"),
     f"day DATE, team_id BIGINT, account STRING, {_MOVEMENT}",
+    metric_keys.DAY_TEAM_ACCOUNT,
 )
-DAILY_CASH_AND_STOCK = KeyedTable(
+DAILY_CASH_AND_STOCK = _daily(
     "daily_cash_and_stock",
-    ("day", "team_id", "account_group"),
     f"day DATE, team_id BIGINT, account_group STRING, {_MOVEMENT}",
+    ("day", "team_id", "account_group"),
 )
-DAILY_SHOP_ACCOUNT = KeyedTable(
+DAILY_SHOP_ACCOUNT = _daily(
     "daily_shop_account",
-    ("day", "shop_id", "account"),
     f"day DATE, shop_id BIGINT, account STRING, {_MOVEMENT}",
+    metric_keys.DAY_SHOP_ACCOUNT,
 )
-SHOP_LAST_UPDATED = KeyedTable(
-    "shop_last_updated",
-    ("shop_id", "account"),
-    "shop_id BIGINT, account STRING, last_entry_id BIGINT, last_updated BIGINT",
-)
-SHOP_CLOSING_BALANCE = KeyedTable(
+SHOP_CLOSING_BALANCE = _daily(
     "shop_closing_balance",
-    ("shop_id", "account", "day"),
     f"shop_id BIGINT, account STRING, day DATE, {_MOVEMENT}, last_balance DECIMAL(28,2)",
+    metric_keys.DAY_SHOP_ACCOUNT,
 )
 DIFFERENCES = {
-    account: KeyedTable(
+    account: _daily(
         f"{account}_diff",
-        ("day", "team_id", "to_team_id"),
         "day DATE, team_id BIGINT, to_team_id BIGINT, amount DECIMAL(28,2), mismatch DECIMAL(28,2)",
+        ("day", "team_id", "to_team_id"),
     )
     for account in (PAYABLE, RECEIVABLE)
 }
-MISMATCHES = KeyedTable(
+MISMATCHES = _daily(
     "interteam_mismatches",
-    ("day", "debtor_id", "creditor_id"),
     """day DATE, debtor_id BIGINT, creditor_id BIGINT,
        payable DECIMAL(28,2), receivable DECIMAL(28,2), mismatch DECIMAL(28,2)""",
+    ("day", "debtor_id", "creditor_id"),
 )
 
 # Cursors: the greatest entry id counted, and the day through which closing balances run.
@@ -109,9 +128,9 @@ def close_through(target: TableSet, as_of: date) -> None:
     closed_through = date.fromisoformat(target.cursors.get(CLOSED_THROUGH, as_of.isoformat()))
     if closed_through == as_of:
         return
-    stored = target.read(SHOP_CLOSING_BALANCE)
+    stored = target.read_since(SHOP_CLOSING_BALANCE, min(closed_through, as_of))
     if closed_through < as_of:
-        days = target.read(DAILY_SHOP_ACCOUNT)
+        days = target.read_since(DAILY_SHOP_ACCOUNT, closed_through)
         changes = closing.carried_forward(stored, days, closed_through, as_of)
     else:
         changes = stored.where(F.col("day") > as_of).withColumn(DELETED, F.lit(True))

@@ -1,11 +1,10 @@
-"""Merging new rows into published tables, without rewriting the rows that stay as they are."""
+"""Merging new rows into published tables, reading only the partitions that they fall in."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.operators.joins import Probe
 from tallybook.operators.keyed import DELETED, as_upserts, combine, compare, fold, newest
 from tallybook.sinks.tables import KeyedTable, TableSet
 
@@ -17,10 +16,10 @@ def revisions_from(
 
     The aggregates are applied in stages, so they must be ones such as sums and maximums.
     """
-    if table.name not in target.names():
+    if not target.has_rows(table):
         return fold(target.read(table), arrivals, table.keys, merged)
-    batch = Probe.measure(combine(arrivals, table.keys, merged), table.keys)
-    return fold(target.read(table, batch.candidates), batch.rows, table.keys, merged)
+    batch = table.probe(combine(arrivals, table.keys, merged))
+    return fold(batch.candidates(target.read_around(table, batch)), batch.rows, table.keys, merged)
 
 
 def newer_revisions(
@@ -41,10 +40,11 @@ def upsert_latest(target: TableSet, table: KeyedTable, updates: DataFrame, seque
 
 def new_or_changed(target: TableSet, table: KeyedTable, rows: DataFrame) -> DataFrame:
     """Those of ``rows``, which hold each key once, that ``table`` doesn't already have."""
-    if table.name not in target.names():
+    if not target.has_rows(table):
         return rows
-    batch = Probe.measure(rows, table.keys)
-    return as_upserts(compare(target.read(table, batch.matches), batch.rows, table.keys))
+    batch = table.probe(rows)
+    stored = batch.matches(target.read_around(table, batch))
+    return as_upserts(compare(stored, batch.rows, table.keys))
 
 
 def adjusted_totals(

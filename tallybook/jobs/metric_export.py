@@ -10,6 +10,7 @@ from tallybook.functions.metric_keys import MetricFamily
 from tallybook.jobs.merging import new_or_changed
 from tallybook.jobs.quarantine import quarantine
 from tallybook.operators.ledger.cells import cells_to_rows, malformed_cells
+from tallybook.sinks.partitions import by_days, by_hash
 from tallybook.sinks.tables import KeyedTable, TableSet
 from tallybook.sources.folder import Source
 
@@ -20,7 +21,10 @@ def exported_table(family: MetricFamily) -> KeyedTable:
     """The table that a family's metrics are exported to."""
     measures = ", ".join(f"{name} DECIMAL(18,2)" for name in family.measures)
     schema = f"metric_key STRING, id BIGINT, {family.schema()}, {measures}"
-    return KeyedTable(f"exported_{family.name}", ("metric_key",), schema)
+    name = f"exported_{family.name}"
+    if "day" in family.dimensions:
+        return KeyedTable(name, ("day", "metric_key"), schema, by_days())
+    return KeyedTable(name, ("metric_key",), schema, by_hash("metric_key"))
 
 
 def changed_metrics(writes: DataFrame, run_time: datetime) -> dict[KeyedTable, DataFrame]:

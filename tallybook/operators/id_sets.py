@@ -40,19 +40,32 @@ def keep_ids(
     Ids too many to broadcast as they are get packed and measured, and are then joined as any other
     lookup. The other arguments are those of `join_lookup`.
     """
+    return _filtered(facts, ids, True, spread, measure_on)
+
+
+def drop_ids(facts: DataFrame, ids: DataFrame, *, spread: str) -> DataFrame:
+    """The ``facts`` that `keep_ids` leaves out."""
+    return _filtered(facts, ids, False, spread, None)
+
+
+def _filtered(
+    facts: DataFrame, ids: DataFrame, among: bool, spread: str, measure_on: DataFrame | None
+) -> DataFrame:
     (key,) = ids.columns
     if is_small(ids):
-        return facts.join(F.broadcast(ids), key, "left_semi")
+        return facts.join(F.broadcast(ids), key, "left_semi" if among else "left_anti")
     words, seen = materialize_measured(pack_ids(ids, key), count=F.count("*"))
     joined = join_lookup(
         facts.select("*", _word_of(key)),
         words,
         ["word"],
         spread=spread,
+        how="inner" if among else "left",
         lookup_bytes=_BYTES_PER_WORD * seen["count"],
         measure_on=None if measure_on is None else measure_on.select(_word_of(key)),
     )
-    return joined.where(f"bit_get(bits, int({key} & 63)) = 1").drop("word", "bits")
+    is_listed = F.expr(f"bit_get(bits, int({key} & 63)) <=> 1")
+    return joined.where(is_listed if among else ~is_listed).drop("word", "bits")
 
 
 def _word_of(key: str) -> Column:

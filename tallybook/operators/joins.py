@@ -73,32 +73,49 @@ class Probe:
         in_range: whether the first key lies in the batch's range. This reaches the scan, which
             skips most of a table that is sorted by that key.
         is_small: whether the keys can be broadcast, which spares the table a shuffle.
+        partitions: the table's partitions in which the keys fall, if the keys decide that.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     in_range: Column
     is_small: bool
+    row_count: int
+    partitions: frozenset[int] | None
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Materialize ``rows``, which hold each key once, and measure their keys on the way."""
+    def measure(cls, rows: DataFrame, keys: Sequence[str], partition: str | None = None) -> Self:
+        """Materialize ``rows``, which hold each key once, and measure their keys on the way.
+
+        Args:
+            partition: a SQL expression for the number of a row's partition.
+        """
         leading, key_type = F.col(keys[0]), rows.schema[keys[0]].dataType
         stored, seen = materialize_measured(
             rows,
             low=F.min(leading).cast("string"),
             high=F.max(leading).cast("string"),
             size=total_bytes(*keys),
+            count=F.count("*"),
+            partitions=F.collect_set(F.expr(partition or "0")),
         )
         low, high = F.lit(seen["low"]).cast(key_type), F.lit(seen["high"]).cast(key_type)
         in_range = leading.between(low, high) | leading.isNull()
-        return cls(stored, keys, in_range, can_broadcast(rows.sparkSession, seen["size"]))
+        is_small = can_broadcast(rows.sparkSession, seen["size"])
+        partitions = frozenset(seen["partitions"]) if partition else None
+        return cls(stored, keys, in_range, is_small, seen["count"], partitions)
 
     def matches(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that have one of the batch's keys."""
-        wanted = F.broadcast(self.rows.select(*self.keys)) if self.is_small else self.rows
-        return filter_by_keys(table.where(self.in_range), wanted, self.keys, "left_semi")
+        return filter_by_keys(table.where(self.in_range), self._wanted(), self.keys, "left_semi")
+
+    def others(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` that have none of the batch's keys."""
+        return filter_by_keys(table, self._wanted(), self.keys, "left_anti")
 
     def candidates(self, table: DataFrame) -> DataFrame:
         """The `matches`, plus any rows that it would take a shuffle to rule out."""
         return self.matches(table) if self.is_small else table.where(self.in_range)
+
+    def _wanted(self) -> DataFrame:
+        return F.broadcast(self.rows.select(*self.keys)) if self.is_small else self.rows

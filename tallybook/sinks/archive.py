@@ -3,38 +3,48 @@
 import logging
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.files import Folder
-from tallybook.operators.id_sets import keep_ids
+from tallybook.operators.id_sets import drop_ids
 from tallybook.operators.paging import covering_ranges, in_ranges
 
 logger = logging.getLogger(__name__)
 
-ALL_SEGMENTS = "segment_*"
-_SEGMENT_NAME = re.compile(r"segment_(-?\d+)_(-?\d+)_(\d+)_\w+")
+SEGMENTS_PER_VOLUME = 500
+ALL_SEGMENTS = "volume_*/segment_*"
 
+_SEGMENT = re.compile(r"(segment_(-?\d+)_(-?\d+)_\w+)")
+_FULL_VOLUME = re.compile(r"_(volume_\d+)_spans_(-?\d+)_(-?\d+)")
 
-class Segment(NamedTuple):
-    """One appended batch: its folder, the positions it spans and its size."""
+
+class Extent(NamedTuple):
+    """A folder of the archive, and the least and greatest position in it."""
 
     name: str
     first: int
     last: int
-    row_count: int
+
+    def overlaps(self, ranges: Iterable[tuple[int, int]]) -> bool:
+        """Whether the folder may hold a position in one of ``ranges``."""
+        return any(self.first <= high and low <= self.last for low, high in ranges)
 
 
 class Archive:
     """Rows identified by a rising position, such as an id or a log sequence number.
 
-    Each batch is written under a hidden name and then renamed to the range of positions that it
-    holds. That one rename both publishes the rows and moves the cursor, so the two can't
-    disagree after a crash. The files are plain Parquet or JSON lines that any tool can read.
-    An archive has one writer at a time.
+    Each batch, a *segment*, is written under a hidden name and then renamed to the range of
+    positions that it holds. That one rename both publishes the rows and moves the cursor, so the
+    two can't disagree after a crash. The files are plain Parquet or JSON lines that any tool can
+    read. An archive has one writer at a time.
+
+    Segments fill one *volume* after another, and the range of each full volume is noted beside
+    it. Appending and reading the cursor therefore list only the newest volume, and any other
+    that a late row falls into.
     """
 
     def __init__(
@@ -51,76 +61,112 @@ class Archive:
         self._position = position
         self._format = file_format
 
-    def segments(self) -> list[Segment]:
-        """The appended batches, from their names alone."""
-        matches = filter(None, map(_SEGMENT_NAME.fullmatch, self.folder.names()))
-        return [Segment(match[0], *map(int, match.groups())) for match in matches]
+    def segments(self) -> list[Extent]:
+        """All appended batches, from their names alone."""
+        full, newest = self._volumes()
+        return [found for name in (*(v.name for v in full), newest) for found in self._listed(name)]
 
     def cursor(self) -> int | None:
         """The greatest position stored, or None while the archive is empty."""
-        return max((segment.last for segment in self.segments()), default=None)
+        full, newest = self._volumes()
+        return max((extent.last for extent in (*full, *self._listed(newest))), default=None)
 
     def read(self) -> DataFrame:
         """Every row stored so far."""
-        reader = self.spark.read.format(self._format).schema(self._schema)
-        return reader.load([self.folder / ALL_SEGMENTS] if self.segments() else [])
+        return self._read([] if self.cursor() is None else [ALL_SEGMENTS])
+
+    def read_with_batch_end(self, column: str) -> DataFrame:
+        """Every row, with the greatest position of the batch that stored it in ``column``."""
+        name = F.regexp_extract("_metadata.file_path", f"/{_SEGMENT.pattern}/[^/]+$", 3)
+        return self.read().withColumn(column, name.cast("bigint"))
 
     def stream(self) -> DataFrame:
         """The rows stored so far and then those appended later, as a stream."""
         reader = self.spark.readStream.format(self._format).schema(self._schema)
         return reader.load(self.folder / ALL_SEGMENTS)
 
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose position isn't stored. Only segments that could hold one are read."""
+        position = self._position
+        ranges = covering_ranges(rows, position)
+        if not (nearby := self._overlapping(ranges)):
+            return rows
+        stored = self._read(nearby).where(in_ranges(position, ranges)).select(position)
+        return drop_ids(rows, stored, spread=position).select(*rows.columns)
+
     def append(
         self, rows: DataFrame, before_publishing: Callable[[DataFrame], object] | None = None
     ) -> int:
         """Store the rows whose position isn't stored yet, and return how many those are.
 
-        ``rows`` must hold each position once. Only segments whose range overlaps the batch are
-        read, so a batch that simply continues the log costs one write and no lookup.
+        ``rows`` must hold each position once. A batch that simply continues the log costs one
+        write and no lookup.
 
         Args:
             before_publishing: gets the new rows once written. If it fails, none is published.
         """
-        draft = self._write_draft(rows)
-        overlapping = [
-            segment
-            for segment in (self.segments() if draft.row_count else [])
-            if segment.first <= draft.last and draft.first <= segment.last
-        ]
-        if overlapping:
-            unseen = self._write_draft(self._without_stored(self._read([draft]), overlapping))
-            self.folder.discard(draft.name)
-            draft = unseen
-        if not draft.row_count:
+        draft, row_count = self._write_draft(rows)
+        if row_count and self._overlapping([(draft.first, draft.last)]):
+            with_repeats = draft.name
+            draft, row_count = self._write_draft(self.unseen(self._read([with_repeats])))
+            self.folder.discard(with_repeats)
+        if not row_count:
             self.folder.discard(draft.name)
             return 0
         if before_publishing:
-            before_publishing(self._read([draft]))
-        name = f"segment_{draft.first}_{draft.last}_{draft.row_count}_{uuid.uuid4().hex[:8]}"
+            before_publishing(self._read([draft.name]))
+        segment = f"segment_{draft.first}_{draft.last}_{row_count}_{uuid.uuid4().hex[:8]}"
+        name = f"{self._volume_with_room()}/{segment}"
         self.folder.rename(draft.name, name)
-        logger.info("archived %d rows as %s", draft.row_count, self.folder / name)
-        return draft.row_count
-
-    def _without_stored(self, rows: DataFrame, segments: list[Segment]) -> DataFrame:
-        """The ``rows`` that aren't in ``segments``, which one late row can make a long history."""
-        position = self._position
-        nearby = self._read(segments).where(in_ranges(position, covering_ranges(rows, position)))
-        repeats = keep_ids(nearby.select(position), rows.select(position), spread=position)
-        return rows.join(repeats, position, "left_anti").select(*rows.columns)
-
-    def _read(self, segments: list[Segment]) -> DataFrame:
+        logger.info("archived %d rows as %s", row_count, self.folder / name)
+        return row_count
+
+    def _volumes(self) -> tuple[list[Extent], str]:
+        """The full volumes, and the name of the one after them."""
+        full = _extents(_FULL_VOLUME, self.folder.names())
+        return full, f"volume_{len(full):06d}"
+
+    def _listed(self, volume: str) -> list[Extent]:
+        found = _extents(_SEGMENT, Folder(self.spark, self.folder / volume).names())
+        return [segment._replace(name=f"{volume}/{segment.name}") for segment in found]
+
+    def _overlapping(self, ranges: list[tuple[int, int]]) -> list[str]:
+        full, newest = self._volumes()
+        volumes = [*(volume.name for volume in full if volume.overlaps(ranges)), newest]
+        return [s.name for volume in volumes for s in self._listed(volume) if s.overlaps(ranges)]
+
+    def _volume_with_room(self) -> str:
+        _, newest = self._volumes()
+        if len(segments := self._listed(newest)) >= SEGMENTS_PER_VOLUME:
+            first, last = min(s.first for s in segments), max(s.last for s in segments)
+            self.folder.create_text(f"_{newest}_spans_{first}_{last}", "")
+            _, newest = self._volumes()
+        self.folder.create_folder(newest)
+        return newest
+
+    def _read(self, names: list[str]) -> DataFrame:
         reader = self.spark.read.format(self._format).schema(self._schema)
-        return reader.load([self.folder / segment.name for segment in segments])
+        return reader.load([self.folder / name for name in names])
 
-    def _write_draft(self, rows: DataFrame) -> Segment:
+    def _write_draft(self, rows: DataFrame) -> tuple[Extent, int]:
         name, seen = self.folder.draft_name(), Observation()
         observed = rows.observe(
             seen,
             F.min(self._position).alias("first"),
             F.max(self._position).alias("last"),
-            F.count("*").alias("row_count"),
+            F.count("*").alias("rows"),
         )
         observed.write.format(self._format).option("ignoreNullFields", False).save(
             self.folder / name
         )
-        return Segment(name, **seen.get)
+        return Extent(name, seen.get["first"], seen.get["last"]), seen.get["rows"]
+
+
+def seen_positions(spark: SparkSession, path: str) -> Archive:
+    """An archive of log positions alone, by which a job tells a late message from a repeat."""
+    return Archive(spark, path, "lsn BIGINT", position="lsn")
+
+
+def _extents(pattern: re.Pattern, names: Iterable[str]) -> list[Extent]:
+    matches = filter(None, map(pattern.fullmatch, names))
+    return sorted(Extent(match[1], int(match[2]), int(match[3])) for match in matches)

@@ -16,7 +16,7 @@ from tallybook.sources.database import Database, quoted
 STAGING_ATTEMPTS = 3
 # The table that records which revision of each published table the database holds.
 REVISIONS = "mirrored_revisions"
-# A digest of a keyed table's key. Unlike the key it is never null, so it can be matched with "=".
+# The primary key of a keyed table without ids: a digest of its key, which itself may be null.
 ROW_KEY = "row_key"
 
 _COMPARED_TEXT = {ROW_KEY: "VARCHAR(32)", "mirrored_table": "VARCHAR(128)"}
@@ -25,8 +25,8 @@ _COMPARED_TEXT = {ROW_KEY: "VARCHAR(32)", "mirrored_table": "VARCHAR(128)"}
 class DatabaseTarget:
     """One schema of a database.
 
-    Its tables are created when they are first mirrored, and never dropped or altered. Mirroring a
-    table that has gained a column fails until the database has that column too.
+    Its tables are created, with their primary keys, when they are first mirrored, and are never
+    dropped. Mirroring a table that has gained a column fails until the database has it too.
     """
 
     def __init__(self, database: Database, schema: str, connections: int = 8):
@@ -35,7 +35,7 @@ class DatabaseTarget:
         self._connections = connections
 
     def mirror(self, published: TableSet, names: Sequence[str] | None = None) -> None:
-        """Bring the database up to date with the named tables, by default all that are flat.
+        """Bring the database up to date with the named tables, by default all flat results.
 
         Only what changed since the last call is sent. It is loaded in parallel into staging
         tables, and one transaction moves it into place, so readers see all of it or none.
@@ -44,7 +44,8 @@ class DatabaseTarget:
         layout = published.spark.range(0).selectExpr("'' AS mirrored_table", "id AS revision")
         self._append(layout, revisions)
         if names is None:
-            names = [name for name in published.names() if _is_flat(published.read(name))]
+            results = (name for name in published.names() if not published.is_internal(name))
+            names = [name for name in results if _is_flat(published.read(name))]
         statements = []
         with ExitStack() as stages:
             for name in names:
@@ -65,16 +66,21 @@ class DatabaseTarget:
         changes = published.changes_since(name, held) if held < published.revision(name) else None
         whole = published.read(name).withColumn(DELETED, F.lit(False))
         rows = whole if changes is None else changes
-        if keys := published.keys(name):
+        keys, has_id = published.keys(name), published.has_id(name)
+        if keys and not has_id:
             rows = rows.withColumn(ROW_KEY, F.md5(F.to_json(F.struct(*keys))))
         table, stored = quoted(self._schema, name), rows.drop(DELETED)
         self._append(stored.limit(0), table)
         stage = stages.enter_context(self._staged(rows))
 
-        key, columns = quoted(ROW_KEY), ", ".join(map(quoted, stored.columns))
+        key, columns = quoted("id" if has_id else ROW_KEY), ", ".join(map(quoted, stored.columns))
         outdated = "" if changes is None else f"WHERE {key} IN (SELECT {key} FROM {stage})"
         current = f"SELECT {columns} FROM {stage} WHERE NOT {quoted(DELETED)}"
-        return [f"DELETE FROM {table} {outdated}", f"INSERT INTO {table} ({columns}) {current}"]
+        steps = [f"DELETE FROM {table} {outdated}", f"INSERT INTO {table} ({columns}) {current}"]
+        if keys and not held:
+            steps.append(f"ALTER TABLE {table} ALTER COLUMN {key} SET NOT NULL")
+            steps.append(f"ALTER TABLE {table} ADD PRIMARY KEY ({key})")
+        return steps
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:

@@ -1,18 +1,16 @@
-"""Published Parquet tables that change together or not at all.
+"""Published tables: partitioned Parquet, and a manifest that switches them together.
 
-Plain Parquet has neither transactions nor ``MERGE``. Here every write goes to a new folder, and a
-small commit file, created last, lists the folders that make up each table along with the job's
-cursors. A run that stops early therefore leaves the previous tables and cursors as they were.
-
-An upsert writes only the changed rows, as a layer that overrides the earlier ones by key. Layers
-are folded together from time to time so that reading stays cheap.
+Every write goes to a new folder. A small manifest, written last, lists the folder of each
+partition along with the job's cursors, so a run that stops early leaves the previous tables and
+cursors as they were. An upsert rewrites the partitions that it touches and no others.
 """
 
 import logging
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from typing import Any, TypedDict
 
@@ -22,119 +20,156 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybook.files import Folder
-from tallybook.operators.joins import Probe, filter_by_keys
-from tallybook.operators.keyed import DELETED, latest_per_key
-from tallybook.sinks.commit_log import CommitLog
+from tallybook.operators.joins import Probe
+from tallybook.operators.keyed import DELETED, as_upserts, compare
+from tallybook.sinks.manifests import ConcurrentChange, Manifests
+from tallybook.sinks.partitions import Partitioning, partition_of_day
 from tallybook.sources.schemas import SOURCE_SCHEMA
 
 logger = logging.getLogger(__name__)
 
-MAX_CHANGE_LAYERS = 12
-# Changes are folded into the first layer once they reach this share of its rows.
-REWRITE_SHARE = 0.25
 CONCURRENT_WRITES = 8
 
-_REVISION = "_revision"
+_PART = "part_no"
 _NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
 
-# Picks some rows of a table, going by their keys alone.
-KeyFilter = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The declaration of a table that is kept current by upserts. Keys may be null."""
+    """The declaration of a table that is kept current by upserts. Keys may be null.
+
+    Attributes:
+        row_id: a SQL expression over the keys. It is stored as the extra column ``id``, the
+            table's primary key.
+        internal: whether the table is a job's working state rather than one of its results.
+    """
 
     name: str
     keys: tuple[str, ...]
     schema: str
+    partitioning: Partitioning
+    row_id: str | None = None
+    internal: bool = False
 
     def value_columns(self) -> list[str]:
         """The columns that aren't keys."""
         return [name for name in StructType.fromDDL(self.schema).names if name not in self.keys]
 
-
-class _Layer(TypedDict):
-    folder: str
-    revision: int
-    row_count: int
+    def probe(self, rows: DataFrame, keys: Collection[str] | None = None) -> Probe:
+        """Measure ``rows``, which hold the table's keys or the given ones, each of them once."""
+        keys = list(keys or self.keys)
+        column, number = self.partitioning
+        return Probe.measure(rows, keys, number if column in keys else None)
 
 
 class _Stored(TypedDict):
-    """A table as a commit lists it: whole rows in the first layer and changes in the others."""
+    """A table as a manifest lists it. ``folders`` has the folder of each partition, by number."""
 
     schema: str
     keys: list[str]
-    layers: list[_Layer]
+    partitioning: str | None
+    has_id: bool
+    internal: bool
+    revision: int
+    folders: dict[str, str]
 
 
 class TableSet:
-    """The tables of one schema in a warehouse folder, as of the last commit seen by this handle.
+    """The tables of one schema in a warehouse folder, as they stood when this handle last looked.
 
-    Several jobs can share a schema. A commit fails only if another job has meanwhile written one
-    of the same tables or cursors.
+    Several jobs can share a schema. Each has its own manifests and owns the tables that it
+    published first. A handle reads the tables of all jobs, and writes those of ``job``.
     """
 
-    def __init__(self, spark: SparkSession, warehouse: str, schema: str):
+    def __init__(self, spark: SparkSession, warehouse: str, schema: str, job: str = "main"):
         self.spark = spark
         self.folder = Folder(spark, f"{warehouse}/{checked_target(schema)}")
-        self._log = CommitLog(Folder(spark, self.folder / "_commits"))
+        self.job = _checked_name(job)
+        self.refresh()
 
-    @property
-    def cursors(self) -> Mapping[str, Any]:
-        """The values that were committed along with the tables."""
-        return self._log.content["cursors"]
+    def refresh(self) -> None:
+        """See what other handles have published."""
+        home = Folder(self.spark, self.folder / "_manifests")
+        jobs = {*filter(_NAME.fullmatch, home.names()), self.job}
+        self._jobs = {job: Manifests(Folder(self.spark, home / job)) for job in sorted(jobs)}
 
     @property
-    def _tables(self) -> Mapping[str, _Stored]:
-        return self._log.content["tables"]
-
-    def refresh(self) -> None:
-        """See what other handles have committed."""
-        self._log.refresh()
+    def cursors(self) -> Mapping[str, Any]:
+        """The values that this job published along with its tables."""
+        return self._jobs[self.job].content["cursors"]
 
     def names(self) -> list[str]:
         """The published tables."""
-        return sorted(self._tables)
+        return sorted({name for job in self._jobs.values() for name in job.content["tables"]})
 
     def keys(self, name: str) -> list[str]:
         """A table's key columns; none if it is only ever replaced wholly."""
         return self._stored(name)["keys"]
 
+    def has_id(self, name: str) -> bool:
+        """Whether a table's rows have a stable ``id`` as their primary key."""
+        return self._stored(name)["has_id"]
+
+    def is_internal(self, name: str) -> bool:
+        """Whether a table is only some job's working state."""
+        return self._stored(name)["internal"]
+
+    def has_rows(self, table: KeyedTable) -> bool:
+        """Whether a table holds any row, going by the manifest alone."""
+        return bool(self._folders(table))
+
     def revision(self, name: str) -> int:
-        """How many commits have changed a table."""
-        return self._tables[name]["layers"][-1]["revision"] if name in self._tables else 0
+        """The number of the last manifest that changed a table; 0 if there is none."""
+        return self._stored(name)["revision"] if self._owners(name) else 0
 
-    def read(self, table: KeyedTable | str, only: KeyFilter | None = None) -> DataFrame:
-        """A table's current rows. A declared table that was never written is empty.
+    def read(self, table: KeyedTable | str) -> DataFrame:
+        """A named table with all its columns, or a declared one with its declared columns.
 
-        Args:
-            only: is applied to the files, so that only the wanted keys' changes are worked out.
+        A declared table that was never written is empty.
         """
         if isinstance(table, str):
-            return self._current_rows(self._stored(table), only)
-        if table.name in self._tables:
-            return self.read(table.name, only)
-        return self._scan(table.schema, []).limit(0)
+            stored = self._stored(table)
+            return self._scan(stored["schema"], stored["folders"].values())
+        return self._scan(table.schema, self._folders(table).values())
+
+    def read_since(self, table: KeyedTable, day: date) -> DataFrame:
+        """The rows from ``day`` on of a table that is cut by days. Earlier files aren't opened."""
+        first = partition_of_day(day)
+        recent = (folder for number, folder in self._folders(table).items() if int(number) >= first)
+        return self._scan(table.schema, recent).where(F.col(table.partitioning.column) >= day)
+
+    def read_around(self, table: KeyedTable, probe: Probe) -> DataFrame:
+        """The partitions of ``table`` that can hold the keys of one of its probes."""
+        folders = self._folders(table)
+        wanted = folders if probe.partitions is None else map(str, probe.partitions)
+        return self._scan(table.schema, (folders[number] for number in wanted if number in folders))
+
+    def matching(self, table: KeyedTable, wanted: DataFrame) -> DataFrame:
+        """The rows of ``table`` that agree with a row of ``wanted``, which has some of its keys."""
+        if not self.has_rows(table):
+            return self.read(table)
+        probe = table.probe(wanted.distinct(), wanted.columns)
+        return probe.matches(self.read_around(table, probe))
 
     def register_views(self) -> None:
-        """Make every table, as of one commit, available to ``spark.sql`` under its name."""
+        """Make every table available to ``spark.sql`` under its name."""
         for name in self.names():
             self.read(name).createOrReplaceTempView(name)
 
     def changes_since(self, name: str, revision: int) -> DataFrame | None:
-        """The upserts that bring a copy at ``revision`` up to date; None if it needs all rows."""
-        stored = self._stored(name)
-        if revision < stored["layers"][0]["revision"] or not stored["keys"]:
-            return None
-        newer = self._changes(stored).where(F.col(_REVISION) > revision)
-        return latest_per_key(newer, stored["keys"], _REVISION).drop(_REVISION)
+        """The upserts that bring a copy at ``revision`` up to date; None if it needs all rows.
 
-    def matching(self, table: KeyedTable, wanted: DataFrame) -> DataFrame:
-        """The rows of ``table`` that agree with a row of ``wanted``, which has some of its keys."""
-        if table.name not in self._tables:
-            return self.read(table)
-        return self.read(table, Probe.measure(wanted.distinct(), wanted.columns).matches)
+        Only partitions that were rewritten since are compared, if their old files still exist.
+        """
+        now = self._stored(name)
+        then = self._jobs[self._owners(name)[0]].read(revision)["tables"].get(name)
+        if not now["keys"] or then is None or then["schema"] != now["schema"]:
+            return None
+        old, new = set(then["folders"].values()), set(now["folders"].values())
+        if not all(map(self.folder.exists, old - new)):
+            return None
+        before, after = (self._scan(now["schema"], only) for only in (old - new, new - old))
+        return as_upserts(compare(before, after, now["keys"]))
 
     def commit(
         self,
@@ -142,66 +177,81 @@ class TableSet:
         upsert: Mapping[KeyedTable, DataFrame] | None = None,
         cursors: Mapping[str, int | str | None] | None = None,
     ) -> dict[str, int]:
-        """Write tables and cursors, publish them at once, and return the rows written per table.
+        """Write tables and cursors, publish them at once, and return the rows given per table.
 
         Args:
             replace: tables to replace wholly.
             upsert: rows to insert or replace by key, at most one per key. Where the optional
                 ``DELETED`` column is true, the key is removed instead.
             cursors: values to keep with the tables, such as how far a source was read.
+
+        Raises:
+            ConcurrentChange: if a table is another job's, or this job is running twice.
         """
         writes = {}
         for table, rows in (replace or {}).items():
             if isinstance(table, str):
                 writes[table] = partial(self._write_whole, table, rows)
             else:
-                writes[table.name] = partial(self._write_keyed, table, rows, None)
+                writes[table.name] = partial(self._write_partitions, table, _conformed(table, rows))
         for table, rows in (upsert or {}).items():
-            earlier = self._tables.get(table.name)
-            writes[table.name] = partial(self._write_keyed, table, rows, earlier)
+            writes[table.name] = partial(self._upsert, table, _conformed(table, rows))
+        self._check_ownership(writes)
         written = self._run_together(writes)
+        self._check_ownership(writes)
         tables = {name: stored for name, (stored, _) in written.items()}
-        self._log.append({"tables": tables, "cursors": dict(cursors or {})})
+        self._jobs[self.job].append(tables, dict(cursors or {}))
         row_counts = {name: row_count for name, (_, row_count) in written.items()}
         logger.info("published to %s: rows %s, cursors %s", self.folder.path, row_counts, cursors)
         return row_counts
 
     def superseded_folders(self) -> list[str]:
         """Folders that no table uses any more, for a retention policy to expire."""
-        in_use = {layer["folder"] for stored in self._tables.values() for layer in stored["layers"]}
-        return sorted(
-            self.folder / f"{table}/{name}"
-            for table in self._tables
-            for name in Folder(self.spark, self.folder / table).names()
-            if f"{table}/{name}" not in in_use and name < f"{self.revision(table) + 1:010d}"
-        )
+        superseded = []
+        for table in self.names():
+            in_use = set(self._stored(table)["folders"].values())
+            for name in Folder(self.spark, self.folder / table).names():
+                write = f"{table}/{name}"
+                if write in in_use or name >= f"{self.revision(table) + 1:010d}":
+                    continue
+                children = Folder(self.spark, self.folder / write).names()
+                parts = {f"{write}/{child}" for child in children if child.startswith(_PART)}
+                superseded += parts - in_use if parts & in_use else [write]
+        return sorted(self.folder / name for name in superseded)
+
+    def _owners(self, name: str) -> list[str]:
+        return [job for job, manifests in self._jobs.items() if name in manifests.content["tables"]]
+
+    def _check_ownership(self, names: Collection[str]) -> None:
+        if any(not self._owners(name) for name in names):
+            own = self._jobs[self.job]
+            self.refresh()
+            self._jobs[self.job] = own
+        for name in names:
+            if others := [job for job in self._owners(name) if job != self.job]:
+                raise ConcurrentChange(f"table '{name}' belongs to job '{others[0]}'")
 
     def _stored(self, name: str) -> _Stored:
-        if name not in self._tables:
-            raise LookupError(f"no table '{name}' in {self.folder.path}")
-        return self._tables[name]
-
-    def _scan(
-        self, schema: str, layers: Sequence[_Layer], only: KeyFilter | None = None
-    ) -> DataFrame:
-        folders = [self.folder / layer["folder"] for layer in layers]
-        rows = self.spark.read.schema(schema).parquet(*folders)
-        return only(rows) if only else rows
-
-    def _changes(self, stored: _Stored, only: KeyFilter | None = None) -> DataFrame:
-        schema = f"{stored['schema']}, {DELETED} BOOLEAN, {_REVISION} BIGINT"
-        return self._scan(schema, stored["layers"][1:], only)
-
-    def _current_rows(self, stored: _Stored, only: KeyFilter | None = None) -> DataFrame:
-        first, *later = stored["layers"]
-        rows = self._scan(stored["schema"], [first], only)
-        if not later:
-            return rows
-        changes = self._changes(stored, only)
-        untouched = filter_by_keys(rows, changes, stored["keys"], "left_anti")
-        if len(later) > 1:
-            changes = latest_per_key(changes, stored["keys"], _REVISION)
-        return untouched.unionByName(_live(changes))
+        match self._owners(name):
+            case []:
+                raise LookupError(f"no table '{name}' in {self.folder.path}")
+            case [owner]:
+                return self._jobs[owner].content["tables"][name]
+            case owners:
+                raise ConcurrentChange(f"jobs {owners} all created a table '{name}'")
+
+    def _folders(self, table: KeyedTable) -> dict[str, str]:
+        if not self._owners(table.name):
+            return {}
+        stored = self._stored(table.name)
+        if stored["partitioning"] != table.partitioning.number:
+            raise ValueError(f"table '{table.name}' is partitioned differently; replace it first")
+        return stored["folders"]
+
+    def _scan(self, schema: str, folders: Iterable[str]) -> DataFrame:
+        paths = [self.folder / name for name in folders]
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows if paths else rows.limit(0)
 
     def _run_together(self, writes: Mapping[str, Callable[[], Any]]) -> dict[str, Any]:
         with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
@@ -211,43 +261,58 @@ class TableSet:
             }
             return {name: write.result() for name, write in running.items()}
 
+    def _new_folder(self, name: str) -> tuple[str, int]:
+        revision = self._jobs[self.job].version + 1
+        return self.folder.draft_name(f"{_checked_name(name)}/{revision:010d}"), revision
+
     def _write_whole(self, name: str, rows: DataFrame) -> tuple[_Stored, int]:
-        layer = self._write_layer(name, rows, keys=[])
-        stored = _Stored(schema=rows.schema.toNullable().toDDL(), keys=[], layers=[layer])
-        return stored, layer["row_count"]
-
-    def _write_keyed(
-        self, table: KeyedTable, rows: DataFrame, earlier: _Stored | None
-    ) -> tuple[_Stored, int]:
-        declared = StructType.fromDDL(table.schema)
-        changes = rows.selectExpr(
-            *(f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in declared),
-            DELETED if DELETED in rows.columns else f"false AS {DELETED}",
-            f"{self.revision(table.name) + 1}L AS {_REVISION}",
+        (folder, revision), seen = self._new_folder(name), Observation()
+        rows.observe(seen, F.count("*").alias("rows")).write.parquet(self.folder / folder)
+        stored = _Stored(
+            schema=rows.schema.toNullable().toDDL(),
+            keys=[],
+            partitioning=None,
+            has_id=False,
+            internal=False,
+            revision=revision,
+            folders={"0": folder},
+        )
+        return stored, seen.get["rows"]
+
+    def _write_partitions(self, table: KeyedTable, changes: DataFrame) -> tuple[_Stored, int]:
+        (folder, revision), seen = self._new_folder(table.name), Observation()
+        ids = [f"{table.row_id} AS id"] if table.row_id else []
+        rows = changes.where(f"NOT {DELETED}").drop(DELETED).selectExpr(*ids, "*")
+        (
+            rows.withColumn(_PART, F.expr(table.partitioning.number))
+            .hint("rebalance", _PART)
+            .sortWithinPartitions(_PART, *table.keys)
+            .observe(seen, F.count("*").alias("rows"), F.collect_set(_PART).alias("parts"))
+            .write.parquet(self.folder / folder, partitionBy=_PART)
+        )
+        stored = _Stored(
+            schema=rows.schema.toNullable().toDDL(),
+            keys=list(table.keys),
+            partitioning=table.partitioning.number,
+            has_id=bool(ids),
+            internal=table.internal,
+            revision=revision,
+            folders={str(number): f"{folder}/{_PART}={number}" for number in seen.get["parts"]},
         )
-        layer = self._write_layer(table.name, changes if earlier else _live(changes), table.keys)
-        if earlier and not layer["row_count"]:
-            self.folder.discard(layer["folder"])
-            return earlier, 0
-        layers = [*earlier["layers"], layer] if earlier else [layer]
-        stored = _Stored(schema=declared.toDDL(), keys=list(table.keys), layers=layers)
-        if len(layers) - 1 > MAX_CHANGE_LAYERS:
-            stored["layers"] = self._compact(table.name, stored)
-        return stored, layer["row_count"]
-
-    def _compact(self, name: str, stored: _Stored) -> list[_Layer]:
-        first, *later = stored["layers"]
-        if sum(layer["row_count"] for layer in later) >= REWRITE_SHARE * first["row_count"]:
-            return [self._write_layer(name, self._current_rows(stored), stored["keys"])]
-        changes = latest_per_key(self._changes(stored), stored["keys"], _REVISION)
-        return [first, self._write_layer(name, changes, stored["keys"])]
-
-    def _write_layer(self, name: str, rows: DataFrame, keys: Sequence[str]) -> _Layer:
-        revision, seen = self.revision(name) + 1, Observation()
-        folder = self.folder.draft_name(f"{_checked_name(name)}/{revision:010d}")
-        ordered = rows.sortWithinPartitions(*keys) if keys else rows
-        ordered.observe(seen, F.count("*").alias("rows")).write.parquet(self.folder / folder)
-        return _Layer(folder=folder, revision=revision, row_count=seen.get["rows"])
+        return stored, seen.get["rows"]
+
+    def _upsert(self, table: KeyedTable, changes: DataFrame) -> tuple[_Stored, int]:
+        if not self._owners(table.name):
+            return self._write_partitions(table, changes)
+        batch = table.probe(changes)
+        if not batch.row_count:
+            return self._stored(table.name), 0
+        staying = batch.others(self.read_around(table, batch)).withColumn(DELETED, F.lit(False))
+        stored, _ = self._write_partitions(table, staying.unionByName(batch.rows))
+        for number, folder in self._folders(table).items():
+            if int(number) not in batch.partitions:
+                stored["folders"][number] = folder
+        return stored, batch.row_count
 
 
 def checked_target(schema: str) -> str:
@@ -257,11 +322,16 @@ def checked_target(schema: str) -> str:
     return schema
 
 
-def _live(changes: DataFrame) -> DataFrame:
-    return changes.where(f"NOT {DELETED}").drop(DELETED, _REVISION)
+def _conformed(table: KeyedTable, rows: DataFrame) -> DataFrame:
+    """``rows`` with the table's declared columns and types, and with ``DELETED``."""
+    declared = StructType.fromDDL(table.schema)
+    return rows.selectExpr(
+        *(f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in declared),
+        DELETED if DELETED in rows.columns else f"false AS {DELETED}",
+    )
 
 
 def _checked_name(name: str) -> str:
     if not _NAME.fullmatch(name):
-        raise ValueError(f"'{name}' is not a valid schema or table name")
+        raise ValueError(f"'{name}' is not a valid name for a schema, table or job")
     return name

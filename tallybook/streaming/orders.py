@@ -12,17 +12,21 @@ from tallybook.operators.keyed import as_upserts, as_weighted
 from tallybook.operators.orders.holds import open_orders, tracked_orders
 from tallybook.rules import ORDER_RULES, OrderRules
 from tallybook.session import materialize
+from tallybook.sinks.partitions import by_id_range
 from tallybook.sinks.tables import KeyedTable, TableSet
 from tallybook.sources.folder import FolderSource
 from tallybook.streaming.runner import EVERY_MINUTE, start
 
 _ORDERS = ORDERS.without("note")
-_ORDER_STATES = KeyedTable("open_order_states", ("id",), _ORDERS.state_schema())
+_ORDER_STATES = KeyedTable(
+    "open_order_states", ("id",), _ORDERS.state_schema(), by_id_range("id"), internal=True
+)
 # ``priced_count`` counts the orders that have a total, which tells an unknown sum from a zero one.
 OPEN_TOTALS = KeyedTable(
     "open_order_totals",
     ("team_id", "shop_id"),
     "team_id BIGINT, shop_id BIGINT, tx_count BIGINT, priced_count BIGINT, revenue DECIMAL(28,2)",
+    by_id_range("team_id"),
 )
 
 

@@ -4,8 +4,9 @@ import io
 import math
 import os
 import random
+import time
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -19,10 +20,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallybook.operators.ledger.journal import MAX_ACCOUNTS_SETTING
-from tallybook.sinks.commit_log import CommitLog
+from tallybook.sinks.manifests import Manifests
 from tallybook.sinks.tables import TableSet
 from tallybook.sources.folder import FolderSource
 from tallybook.sources.schemas import SCHEMAS
@@ -31,7 +32,6 @@ from tallybook.sources.schemas import SCHEMAS
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
-    MAX_ACCOUNTS_SETTING: "-1",
 }
 
 
@@ -115,23 +115,40 @@ def pieces(table: pa.Table, count: int, shuffled: bool = False) -> list[pa.Table
 @contextmanager
 def crash_at_commit(when: Literal["before", "after"]) -> Iterator[None]:
     """Expect a stream to die just before or just after it publishes a batch's tables."""
-    append = CommitLog.append
+    append = Manifests.append
 
-    def crash(log: CommitLog, changes: dict) -> None:
+    def crash(*arguments: Any) -> None:
         if when == "after":
-            append(log, changes)
+            append(*arguments)
         raise InterruptedError("simulated crash")
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(CommitLog, "append", crash)
+        patch.setattr(Manifests, "append", crash)
         with pytest.raises(StreamingQueryException, match="simulated crash"):
             yield
 
 
+@contextmanager
+def running(*streams: StreamingQuery) -> Iterator[Callable[[Callable[[], object]], None]]:
+    """Stop ``streams`` after the block. It gets a function that waits until a condition holds."""
+
+    def wait_until(condition: Callable[[], object]) -> None:
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline and all(stream.isActive for stream in streams)
+            time.sleep(0.2)
+
+    try:
+        yield wait_until
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
 def reopened(target: TableSet) -> TableSet:
     """A new handle on the same tables, as a restarted job would open."""
     warehouse, _, schema = target.folder.path.rpartition("/")
-    return TableSet(target.spark, warehouse, schema)
+    return TableSet(target.spark, warehouse, schema, target.job)
 
 
 def run_sql(data_dir: Path | str, sql: str) -> pa.Table:

@@ -2,7 +2,9 @@
 
 import pytest
 
-from tallybook.sinks.archive import Archive
+from tallybook.files import Folder
+from tallybook.sinks import archive as archives
+from tallybook.sinks.archive import SEGMENTS_PER_VOLUME, Archive
 from tests.support import assert_same_rows
 
 
@@ -16,9 +18,10 @@ def test_an_empty_archive(spark, archive):
     assert (archive.cursor(), archive.read().count(), archive.folder.names()) == (None, 0, [])
 
 
-def test_repeated_overlapping_and_late_batches(spark, archive):
-    batches = [(10, 20, 2), (10, 20, 2), (15, 25, 1), (-3, 0, 1)]
-    assert [archive.append(spark.range(*batch)) for batch in batches] == [5, 0, 8, 3]
+def test_repeated_overlapping_and_late_batches(spark, archive, monkeypatch):
+    monkeypatch.setattr(archives, "SEGMENTS_PER_VOLUME", 1)
+    batches = [(10, 20, 2), (10, 20, 2), (15, 25, 1), (-3, 0, 1), (-1, 12, 11)]
+    assert [archive.append(spark.range(*batch)) for batch in batches] == [5, 0, 8, 3, 0]
     assert archive.cursor() == 24
     assert_same_rows(archive.read(), {(i,) for batch in batches for i in range(*batch)})
 
@@ -41,3 +44,20 @@ def test_only_drafts_can_be_discarded(spark, archive):
         with pytest.raises(ValueError, match="not a draft"):
             archive.folder.discard(name)
     assert archive.cursor() == 2
+
+
+def test_thousands_of_segments_are_not_listed_again(spark, tmp_path, monkeypatch):
+    for position in range(10 * SEGMENTS_PER_VOLUME):
+        volume, place = divmod(position, SEGMENTS_PER_VOLUME)
+        (tmp_path / f"volume_{volume:06d}/segment_{position}_{position}_1_a").mkdir(parents=True)
+        if volume and not place:
+            spans = f"{position - SEGMENTS_PER_VOLUME}_{position - 1}"
+            (tmp_path / f"_volume_{volume - 1:06d}_spans_{spans}").touch()
+    listed, names = set(), Folder.names
+    monkeypatch.setattr(Folder, "names", lambda self: listed.update(names(self)) or names(self))
+
+    archive = Archive(spark, str(tmp_path), "id BIGINT")
+    assert archive.cursor() == position
+    assert archive.append(spark.range(position + 1, position + 3)) == 2
+    assert archive.cursor() == position + 2
+    assert sum(name.startswith("segment") for name in listed) == SEGMENTS_PER_VOLUME + 1

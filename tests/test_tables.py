@@ -1,6 +1,7 @@
-"""Published tables: upserts, all-or-nothing commits, several writers and compaction."""
+"""Published tables: upserts, all-or-nothing commits, several writers and partitions."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 
 from tallybook.jobs.merging import upsert_latest
 from tallybook.operators.keyed import DELETED
-from tallybook.sinks import tables
-from tallybook.sinks.commit_log import ConcurrentChange
+from tallybook.sinks.manifests import ConcurrentChange
+from tallybook.sinks.partitions import DAYS_PER_PARTITION, by_days, by_id_range
 from tallybook.sinks.tables import KeyedTable, TableSet
-from tests.support import assert_same_rows, frame, reopened
+from tests.support import assert_same_rows, day, frame, reopened
 
-SCORES = KeyedTable("scores", ("team", "name"), "team BIGINT, name STRING, seq BIGINT")
+SCORES = KeyedTable(
+    "scores", ("team", "name"), "team BIGINT, name STRING, seq BIGINT", by_id_range("team", width=1)
+)
+DAILY = KeyedTable("daily", ("shop", "day"), "shop BIGINT, day DATE, seq BIGINT", by_days())
 
 
 def changes(spark, rows):
@@ -33,10 +37,7 @@ def test_missing_tables(target):
         target.read("scores")
 
 
-@pytest.mark.parametrize("rewrite_share", [0, 100], ids=["rewritten", "changes merged"])
-def test_upserts_and_deletes_match_a_dictionary(spark, target, monkeypatch, rewrite_share):
-    monkeypatch.setattr(tables, "MAX_CHANGE_LAYERS", 2)
-    monkeypatch.setattr(tables, "REWRITE_SHARE", rewrite_share)
+def test_upserts_and_deletes_match_a_dictionary(spark, target):
     rng, expected = random.Random(2), {}
     keys = [(team, name) for team in (None, 0, 1) for name in (None, "", "a")]
     for seq in range(6):
@@ -63,14 +64,51 @@ def test_a_failed_commit_changes_nothing_and_can_be_retried(spark, target):
     assert (survivor.read("a").count(), survivor.cursors) == (5, {"at": 5})
 
 
-def test_jobs_share_a_schema_but_not_a_table(spark, target):
-    other, stale = reopened(target), reopened(target)
-    target.commit(replace={"a": spark.range(1)})
-    other.commit(replace={"b": spark.range(2)})
-    with pytest.raises(ConcurrentChange):
+def test_one_day_of_a_year_reads_and_rewrites_one_partition(spark, target):
+    days = "date_add(DATE '2025-01-01', int(id DIV 10)) AS day"
+    year = spark.range(3650).selectExpr("id % 10 AS shop", days, "1L AS seq")
+    target.commit(upsert={DAILY: year})
+    before = set(target.read(DAILY).inputFiles())
+
+    batch = year.where("day = '2025-06-15'").withColumn("seq", F.lit(2))
+    read = target.read_around(DAILY, DAILY.probe(batch))
+    assert upsert_latest(target, DAILY, batch, "seq") == 10
+    after = set(target.read(DAILY).inputFiles())
+
+    assert read.count() == 10 * DAYS_PER_PARTITION
+    assert before - after == set(read.inputFiles()) and len(after - before) == 1 < len(after) / 50
+    assert_same_rows(target.read(DAILY).groupBy("seq").count(), [(1, 3640), (2, 10)])
+    assert len(target.read_since(DAILY, day("2025-12-31")).inputFiles()) == 1
+
+
+def test_jobs_share_a_schema_but_not_a_table(spark, tmp_path):
+    first, other, stale = (TableSet(spark, str(tmp_path), "stats", job) for job in "aba")
+    first.commit(replace={"a": spark.range(1)})
+    with pytest.raises(ConcurrentChange, match="belongs to job 'a'"):
+        other.commit(replace={"a": spark.range(3)})
+    with pytest.raises(ConcurrentChange, match="another run"):
         stale.commit(replace={"a": spark.range(3)})
-    target.refresh()
-    assert [target.read(name).count() for name in target.names()] == [1, 2]
+    other.commit(replace={"b": spark.range(2)})
+    first.refresh()
+    assert [first.read(name).count() for name in first.names()] == [1, 2]
+
+
+@pytest.mark.parametrize("jobs", ["abc", "aaa"], ids=["three jobs", "one job run three times"])
+def test_every_acknowledged_commit_survives_a_race(spark, tmp_path, jobs):
+    def commit_often(writer):
+        tables, acknowledged = TableSet(spark, str(tmp_path), "stats", jobs[writer]), []
+        for number in range(100):
+            try:
+                tables.commit(cursors={f"{writer}/{number}": number})
+                acknowledged.append(f"{writer}/{number}")
+            except ConcurrentChange:
+                tables.refresh()
+        return acknowledged
+
+    with ThreadPoolExecutor(3) as pool:
+        acknowledged = {name for names in pool.map(commit_often, range(3)) for name in names}
+    found = {name for job in jobs for name in TableSet(spark, str(tmp_path), "stats", job).cursors}
+    assert found == acknowledged and (len(found) == 300 or jobs == "aaa")
 
 
 def test_a_new_handle_finds_the_latest_of_many_commits(target):

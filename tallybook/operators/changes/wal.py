@@ -4,7 +4,7 @@ The log is made to be read front to back: a message's layout depends on whether
 opened a streamed segment, and its column names come from an earlier definition. Here the log is
 cut into slices instead. The few *control* messages that others depend on are picked out first,
 and each slice gets a copy of those in force where it starts. One shuffle by slice then gives every
-row message its context, after which it can be decoded on its own.
+row message its context and drops its repeats, after which it can be decoded on its own.
 """
 
 from functools import cached_property
@@ -21,10 +21,9 @@ from tallybook.functions.wal_fields import (
     uint_at,
 )
 from tallybook.functions.wal_tuples import split_tuples
-from tallybook.operators.hot_keys import piece_count
 from tallybook.operators.joins import join_lookup
 from tallybook.operators.sizes import can_broadcast
-from tallybook.operators.slices import SLICE, Slices
+from tallybook.operators.slices import SLICE, Slices, slice_count
 from tallybook.operators.stacking import stack
 from tallybook.session import materialize, materialize_measured
 
@@ -71,7 +70,7 @@ class ReplicationLog:
         open_segment: int | None = None,
         known_definitions: DataFrame | None = None,
     ):
-        self.slices = Slices.measure(messages, ["lsn"], piece_count(messages.sparkSession))
+        self.slices = Slices.measure(messages, ["lsn"], slice_count(messages))
         self._messages = self.slices.assign(messages.selectExpr("*", f"{char_at(1)} AS tag"))
         self._known_definitions = known_definitions
         self._first_segment = _NO_SEGMENT if open_segment is None else open_segment
@@ -196,8 +195,23 @@ class ReplicationLog:
         return copies.agg(F.count("*").alias("deliveries"))
 
     def _row_messages_with(self, markers: DataFrame) -> DataFrame:
-        """The row messages in their segments, stacked with ``markers``, whose ``tag`` is null."""
-        return self._in_segments(stack(self._distinct(F.col("tag").isin(*ROW_TAGS)), markers))
+        """The row messages in their segments, stacked with ``markers``, whose ``tag`` is null.
+
+        Each message is there once, with its ``deliveries``. Only one that was delivered so often
+        that it would crowd a task has its copies counted before the shuffle.
+        """
+        is_row = F.col("tag").isin(*ROW_TAGS)
+        rows = self._messages.where(is_row).withColumn("deliveries", F.lit(1).cast("bigint"))
+        if crowded := self.slices.crowded():
+            rows = stack(rows.where(f"NOT {crowded}"), self._distinct(is_row & F.expr(crowded)))
+        in_order = Window.partitionBy(SLICE).orderBy("lsn")
+        counted = self._in_segments(stack(rows, markers)).withColumns(
+            {
+                "deliveries": F.sum("deliveries").over(in_order.rangeBetween(0, 0)),
+                "is_repeat": F.lag("lsn").over(in_order).eqNullSafe(F.col("lsn")),
+            }
+        )
+        return counted.where("NOT is_repeat").drop("is_repeat")
 
     def _in_segments(self, sliced: DataFrame) -> DataFrame:
         """Add ``segment_xid``, ``xid`` and ``body``, where the fields after tag and xid start."""

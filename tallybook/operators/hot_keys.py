@@ -12,13 +12,15 @@ from tallybook.operators.sizes import shuffle_tasks
 
 # Hot rows are cut into several pieces per task, so that hashing the pieces evens the tasks out.
 PIECES_PER_TASK = 8
-MAX_PIECES = 8_192
+# Beyond so many pieces, a very wide shuffle makes do with two per task.
+PLENTY_OF_PIECES = 8_192
 BUCKETS_PER_PIECE = 16
 
 
 def piece_count(spark: SparkSession) -> int:
     """Into how many pieces a whole table should be cut to load the shuffle's tasks evenly."""
-    return min(PIECES_PER_TASK * shuffle_tasks(spark), MAX_PIECES)
+    tasks = shuffle_tasks(spark)
+    return max(min(PIECES_PER_TASK * tasks, PLENTY_OF_PIECES), 2 * tasks)
 
 
 @dataclass(frozen=True)

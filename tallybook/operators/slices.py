@@ -10,8 +10,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallybook.operators.hot_keys import piece_count
 from tallybook.operators.keyed import latest_per_key
-from tallybook.operators.sizes import is_small
+from tallybook.operators.sizes import estimated_bytes, is_small
 
 # The column that holds a row's slice. Slices are numbered from 0 along the order.
 SLICE = "_slice"
@@ -19,6 +20,9 @@ SLICE = "_slice"
 # Cuts are chosen from at most about this many positions. One task merges the quantile sketches,
 # and this keeps its input from growing with the table. Every row is then put in its slice.
 MAX_POSITIONS = 2_000_000
+# A slice of a whole table holds about this much of its files, up to 200 TB in all.
+SLICE_BYTES = 1024**3
+MAX_SLICES = 200_000
 
 # Stands in for null, so that nulls fall after every real position.
 _LAST = 1e300
@@ -75,6 +79,10 @@ class Slices:
         quantiles = positions.approxQuantile(list(order), ranks, relativeError=0.25 / count)
         return cls(applies, tuple(map(_Axis.at_quantiles, points, quantiles)))
 
+    def crowded(self) -> str | None:
+        """A SQL condition for the rows whose first value alone fills a slice, if there are any."""
+        return self.axes[0].is_crowded() if self.axes[0].crowded else None
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's `SLICE`. A later column only divides rows that crowd the earlier ones."""
         columns, number, divided = rows.columns, "0L", self.applies
@@ -104,6 +112,14 @@ class Slices:
         return markers.union(copies.drop("_until"))
 
 
+def slice_count(rows: DataFrame) -> int:
+    """Into how many slices to cut a whole table: enough for every task, and for its size."""
+    size = estimated_bytes(rows)
+    # Spark gives the greatest long as the size of rows that it knows nothing about.
+    by_size = min(size // SLICE_BYTES, MAX_SLICES) if size < 2**60 else 0
+    return max(piece_count(rows.sparkSession), by_size)
+
+
 def across_slices(keys: Sequence[str]) -> WindowSpec:
     """A window over rows that each sum up one slice of a group, so it has few rows by design."""
     # Without keys there is one group. The expression is the same for all of its slices.

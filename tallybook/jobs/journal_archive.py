@@ -6,22 +6,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybook.jobs.merging import new_or_changed
+from tallybook.operators.id_sets import drop_ids, keep_ids
+from tallybook.operators.joins import overlay
+from tallybook.operators.keyed import DELETED
 from tallybook.operators.ledger.journal import ENRICHED_SCHEMA, enrich, unusable_entries
-from tallybook.operators.paging import covering_ranges, in_ranges, next_load
+from tallybook.operators.paging import covering_ranges, in_ranges
 from tallybook.operators.sizes import is_small
 from tallybook.rules import LEDGER_RULES, LedgerRules
+from tallybook.session import materialize
 from tallybook.sinks.archive import Archive
+from tallybook.sinks.partitions import by_id_range
+from tallybook.sinks.tables import KeyedTable, TableSet
 from tallybook.sources.folder import Source
+from tallybook.sources.schemas import SCHEMAS
 
 LOOKUPS = ("ledger_transactions", "accounts", "transaction_shops")
 QUARANTINE_SCHEMA = f"{ENRICHED_SCHEMA}, problem STRING"
 
+_WAITING = KeyedTable("waiting_entries", ("id",), SCHEMAS["journal_entries"], by_id_range("id"))
+
 logger = logging.getLogger(__name__)
 
 
 class JournalArchive:
     """Enriched entries, and a quarantine that lists those which some metric has to leave out.
 
+    An entry that lands before its transaction waits, and is tried again with every later batch.
+
     Args:
         account_keys: keeps only the entries on these accounts, for an archive that feeds a single
             metric. By default all entries are kept.
@@ -39,34 +51,62 @@ class JournalArchive:
         account_keys: Sequence[str] | None = None,
     ):
         self.rules = rules
+        self._path = path
         self._account_keys = account_keys
         self.entries = Archive(spark, f"{path}/entries", ENRICHED_SCHEMA)
         self.quarantine = Archive(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
 
+    def waiting(self) -> DataFrame:
+        """The entries whose transaction hasn't landed yet."""
+        return self._state().read(_WAITING)
+
     def ingest(self, source: Source, through: int | None = None) -> int:
         """Archive the entries above the cursor, up to id ``through`` if given; return how many.
 
         The journal must be append-only, with ids that become visible in rising order.
         """
-        cursor = self.entries.cursor()
-        new_entries, last = next_load(source.table("journal_entries"), cursor, through)
-        return 0 if last == cursor else self.store(new_entries, source)
+        return self.store(source.load("journal_entries", self.entries.cursor(), through), source)
 
     def store(self, entries: DataFrame, source: Source) -> int:
         """Enrich ``entries`` from the lookup tables as they are now, and archive the new ones.
 
+        An entry joins the waiting ones before the cursor can pass it, and leaves them only once it
+        is archived, so a stop between the steps loses none.
+        """
+        state = self._state()
+        waiting = state.read(_WAITING) if state.has_rows(_WAITING) else None
+        transactions, accounts, shops = self._lookups(source, entries.union(state.read(_WAITING)))
+        known = transactions.selectExpr("id AS transaction_id")
+        early = drop_ids(entries.where("transaction_id IS NOT NULL"), known, spread="id")
+        if state.commit(upsert={_WAITING: new_or_changed(state, _WAITING, early)})[_WAITING.name]:
+            logger.warning("entries wait for their transaction in %s", state.folder / _WAITING.name)
+        if waiting is not None:
+            ready = materialize(keep_ids(waiting, known, spread="id"))
+            entries = entries if ready.isEmpty() else overlay(entries, ready, ["id"])
+
+        enriched = enrich(entries, transactions, accounts, shops, self.rules)
+        if self._account_keys is not None:
+            enriched = enriched.where(F.col("account_key").isin(*self._account_keys))
+        count = self.entries.append(enriched, before_publishing=self._quarantine)
+        if waiting is not None:
+            state.commit(upsert={_WAITING: ready.withColumn(DELETED, F.lit(True))})
+        return count
+
+    def _state(self) -> TableSet:
+        return TableSet(self.entries.spark, self._path, "state")
+
+    def _lookups(self, source: Source, entries: DataFrame) -> list[DataFrame]:
+        """The `LOOKUPS` for ``entries``.
+
         Transactions and their shops grow with the journal. After the first batch, which catches
         up on all history, only the stretches of them that the entries refer to are read.
         """
         transactions, accounts, shops = map(source.table, LOOKUPS)
-        if self.entries.segments() and not is_small(transactions):
+        if self.entries.cursor() is not None and not is_small(transactions):
             needed = covering_ranges(entries, "transaction_id")
             transactions = transactions.where(in_ranges("id", needed))
             shops = shops.where(in_ranges("transaction_id", needed))
-        enriched = enrich(entries, transactions, accounts, shops, self.rules)
-        if self._account_keys is not None:
-            enriched = enriched.where(F.col("account_key").isin(*self._account_keys))
-        return self.entries.append(enriched, before_publishing=self._quarantine)
+        return [transactions, accounts, shops]
 
     def _quarantine(self, enriched: DataFrame) -> None:
         if count := self.quarantine.append(unusable_entries(enriched, self.rules)):

@@ -4,11 +4,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallybook.jobs.merging import revisions_from
 from tallybook.operators.changes.replica import Replica
 from tallybook.operators.keyed import as_upserts
-from tallybook.operators.paging import next_load
+from tallybook.operators.paging import id_range
+from tallybook.sinks.archive import seen_positions
+from tallybook.sinks.partitions import by_id_range
 from tallybook.sinks.tables import KeyedTable, TableSet
 
 
@@ -23,7 +26,7 @@ class StoredReplica:
     def table(self) -> KeyedTable:
         """The table of states. It remembers deleted rows, so a late event can't revive them."""
         name = f"replica_{self.replica.schema}_{self.replica.table}"
-        return KeyedTable(name, ("id",), self.replica.state_schema())
+        return KeyedTable(name, ("id",), self.replica.state_schema(), by_id_range("id"))
 
     def rows(self) -> DataFrame:
         """The replicated table as it stands."""
@@ -37,14 +40,20 @@ class StoredReplica:
         self.target.commit(upsert={self.table: states})
 
     def sync(self, events: DataFrame, through: int | None = None) -> None:
-        """Merge the events after the last position applied, up to ``through`` if given.
+        """Merge the events that weren't applied yet, up to position ``through`` if given.
 
-        This suits a feed that lands in ``lsn`` order. Otherwise `merge` each batch as it lands.
+        Those are the events after the stored position, and any earlier one that has landed late.
+        To find these, the positions applied so far are kept beside the table.
         """
-        applied = self.target.cursors.get(self.table.name)
-        load, last = next_load(events, applied, through, "lsn")
-        if last != applied:
-            self.merge(load, {self.table.name: last})
+        name, applied = self.table.name, self.target.cursors.get(self.table.name)
+        seen = seen_positions(self.target.spark, self.target.folder / f"_seen/{name}")
+        load = id_range(events, applied, through, "lsn")
+        if applied is not None:
+            late = seen.unseen(id_range(events, None, applied, "lsn"))
+            load = load if late.isEmpty() else load.union(late)
+        if (last := load.agg(F.max("lsn")).first()[0]) is not None:
+            self.merge(load, {name: last if applied is None else max(last, applied)})
+            seen.append(load.select("lsn").distinct())
 
     def merge(self, events: DataFrame, cursors: Mapping[str, int | None] | None = None) -> None:
         """Apply ``events``, which may be repeats or older than some that were applied before."""

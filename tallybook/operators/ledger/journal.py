@@ -11,7 +11,7 @@ from tallybook.functions.days import day_of
 from tallybook.functions.money import or_zero
 from tallybook.operators.id_sets import keep_ids
 from tallybook.operators.joins import join_lookup
-from tallybook.operators.sizes import is_small
+from tallybook.operators.sizes import is_small, total_bytes
 from tallybook.operators.stacking import stack
 from tallybook.rules import LEDGER_RULES, LedgerRules
 
@@ -21,11 +21,6 @@ ENRICHED_SCHEMA = """
     coa INT, balance_type STRING, account_team_id BIGINT, shop_id BIGINT, has_account BOOLEAN
 """
 
-# Accounts don't grow with the journal, and broadcasting them spares it a shuffle. Where Spark
-# wouldn't, they are counted, and broadcast if there are no more than this setting allows.
-MAX_ACCOUNTS_SETTING = "spark.tallybook.maxBroadcastAccounts"
-MAX_ACCOUNTS_DEFAULT = "1000000"
-
 
 def booked_transactions(transactions: DataFrame, rules: LedgerRules = LEDGER_RULES) -> DataFrame:
     """The transactions booked after the cutoff. Their entries may take effect earlier."""
@@ -51,11 +46,11 @@ def with_account(entries: DataFrame, accounts: DataFrame) -> DataFrame:
         "team_id AS account_team_id",
         "id AS has_account",
     )
-    limit = int(accounts.sparkSession.conf.get(MAX_ACCOUNTS_SETTING, MAX_ACCOUNTS_DEFAULT))
-    if is_small(accounts) or accounts.count() <= limit:
-        joined = entries.join(F.broadcast(lookup), "account_id", "left")
-    else:
-        joined = join_lookup(entries, lookup, ["account_id"], spread="id", how="left")
+    # Accounts don't grow with the journal, so they are measured where Spark can't tell their size.
+    size = None if is_small(accounts) else lookup.agg(total_bytes(*lookup.columns)).first()[0]
+    joined = join_lookup(
+        entries, lookup, ["account_id"], spread="id", how="left", lookup_bytes=size
+    )
     return joined.withColumn("has_account", F.col("has_account").isNotNull())
 
 

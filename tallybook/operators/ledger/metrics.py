@@ -4,6 +4,8 @@ Every measure is a mergeable aggregate of fixed size. A hot team or account ther
 one row per task before the shuffle, and the same functions work on a stream in update mode.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,15 +102,8 @@ def shop_last_updated(postings: DataFrame, rules: LedgerRules = LEDGER_RULES) ->
 
 def all_metrics(postings: DataFrame, rules: LedgerRules = LEDGER_RULES) -> DataFrame:
     """Every grain in one aggregation, told apart by ``metric``. Unused dimensions are null."""
-    groups = ", ".join(_group_of(metric, *grain) for metric, grain in _GRAINS.items())
-    fanned_out = postings.withColumns(
-        {
-            "account_group": account_group(rules),
-            "counts_for_shop": is_shop_selling(rules) & is_sided(),
-        }
-    ).selectExpr("id", "entry_time", "side", "debit", "credit", f"inline(array({groups}))")
     return _movement(
-        fanned_out.where("counts"),
+        at_grains(postings, _GRAINS, rules),
         ["metric", *_DIMENSIONS, "account"],
         f"IF(metric IN ('team_coa', 'day_team_group'), {_NET}, {_SIGNED})",
         "count(*) AS entry_count",
@@ -116,6 +111,20 @@ def all_metrics(postings: DataFrame, rules: LedgerRules = LEDGER_RULES) -> DataF
     )
 
 
+def at_grains(
+    postings: DataFrame, grains: Iterable[str], rules: LedgerRules = LEDGER_RULES
+) -> DataFrame:
+    """Each posting once for each of the named grains of `all_metrics` in which it counts."""
+    groups = ", ".join(_group_of(metric, *_GRAINS[metric]) for metric in grains)
+    fanned_out = postings.withColumns(
+        {
+            "account_group": account_group(rules),
+            "counts_for_shop": is_shop_selling(rules) & is_sided(),
+        }
+    ).selectExpr("id", "entry_time", "side", "debit", "credit", f"inline(array({groups}))")
+    return fanned_out.where("counts")
+
+
 def _group_of(metric: str, used: list[str], account: str, counts: str) -> str:
     dimensions = ", ".join(
         name if name in used else f"CAST(NULL AS {data_type}) AS {name}"

@@ -7,7 +7,7 @@ from tallybook.functions.days import day_of
 from tallybook.functions.money import total
 from tallybook.operators.keyed import latest_per_key
 
-_READING_ORDER = "struct(`at`, reading_id)"
+READING_ORDER = "struct(`at`, reading_id)"
 
 
 def _complete(readings: DataFrame) -> DataFrame:
@@ -21,18 +21,22 @@ def daily_balances(readings: DataFrame, zone: str = "UTC") -> DataFrame:
     dated = _complete(readings).select(
         "account_id", day_of("at", zone).alias("day"), "reading_id", "team_id", "amount", "at"
     )
-    return latest_per_key(dated, ["account_id", "day"], _READING_ORDER)
+    return latest_per_key(dated, ["account_id", "day"], READING_ORDER)
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:
     """Each account's latest reading, however old."""
-    return latest_per_key(_complete(readings), ["account_id"], _READING_ORDER)
+    return latest_per_key(_complete(readings), ["account_id"], READING_ORDER)
 
 
 def team_last_balance(readings: DataFrame) -> DataFrame:
     """The sum of each account's latest reading, under the team that this reading names."""
-    by_team = latest_readings(readings).groupBy("team_id")
-    return by_team.agg(
+    return team_totals(latest_readings(readings))
+
+
+def team_totals(latest: DataFrame) -> DataFrame:
+    """The `latest_readings` summed per team, with the time of the newest in epoch milliseconds."""
+    return latest.groupBy("team_id").agg(
         F.unix_millis(F.max("at")).alias("ts"),
         total("amount").alias("balance"),
         F.count("*").alias("account_count"),

@@ -69,6 +69,12 @@ def with_cursor(rows: DataFrame, cursor: int | None) -> DataFrame:
     return rows.withColumn("cursor_id", F.lit(cursor).cast("bigint"))
 
 
+def with_page_numbers(rows: DataFrame, size: int) -> DataFrame:
+    """Add each row's ``page_no``, from 1, among pages of ``size`` rows by ascending id."""
+    counted = Ordering.measure(rows, [], ["id"]).running(rows, sums={"page_no": "1"})
+    return counted.withColumn("page_no", F.expr(f"(page_no - 1) DIV {size} + 1"))
+
+
 def keyset_page(rows: DataFrame, after: int | None, size: int) -> DataFrame:
     """The next ``size`` rows by id."""
     return id_range(rows, after).orderBy("id").limit(size)

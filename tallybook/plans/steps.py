@@ -1,6 +1,6 @@
 """Running chains of steps over the journal and the change feed, with an example of each."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,61 +10,59 @@ from tallybook.functions.money import AMOUNT, or_zero
 from tallybook.functions.source_text import parse_text
 from tallybook.operators.changes.events import changes_for, distinct_events
 from tallybook.operators.changes.replica import ORDERS
-from tallybook.operators.ledger.journal import with_account
 from tallybook.operators.stacking import stack
-from tallybook.operators.steps import Check, Step, apply_steps
-from tallybook.sources.folder import FolderSource
+from tallybook.operators.steps import Chain, Check, Step, apply_steps
+from tallybook.plans.inputs import read_table
 
-Chain = Sequence[Step | Check]
+# The table behind each source, and the column that identifies its records.
+_SOURCES = {"journal": ("journal_entries", "id"), "change_feed": ("change_events", "lsn")}
 
 
 def apply_user_steps(
     spark: SparkSession,
     data_dir: str,
-    journal_steps: Chain | None = None,
-    feed_steps: Chain | None = None,
+    chains: Mapping[str, Chain] | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Run a chain over the journal and one over the change feed, each record to its first error.
+    """Run chains of steps over the journal, the change feed or both, up to the first error.
 
-    By default both chains work out which team a record concerns and for what amount.
+    Args:
+        chains: the chain for 'journal', for 'change_feed' or for each. No other table is read,
+            and an empty chain passes every record on. By default two example chains work out
+            which team a record concerns and for what amount.
+        strict: whether a failed check stops the whole run instead of only its record.
     """
-    entries, accounts, feed = FolderSource(spark, data_dir).snapshot(
-        "journal_entries", "accounts", "change_events"
-    )
-    of_journal = apply_steps(entries, journal_steps or _entry_amount_steps(accounts), key="id")
-    of_feed = apply_steps(feed, feed_steps or _order_amount_steps(), key="lsn")
-    return stack(
-        of_journal.selectExpr("'journal' AS source", "id AS record_id", "* EXCEPT (id)"),
-        of_feed.selectExpr("'change_feed' AS source", "lsn AS record_id", "* EXCEPT (lsn)"),
-    )
-
-
-def _entry_amount_steps(accounts: DataFrame) -> Chain:
-    """From a journal entry to its team and what it adds to its account's normal side."""
-    return (
-        Check("has_team", "team_id IS NOT NULL"),
-        Step("look_up_account", partial(with_account, accounts=accounts)),
-        Check("has_account", "has_account"),
-        Check("has_normal_side", "balance_type IN ('debit', 'credit')"),
-        Step("sign_amount", _signed_amount),
-    )
+    chains = _example_chains() if chains is None else chains
+    if not chains or chains.keys() - _SOURCES.keys():
+        raise ValueError(f"give a chain for one or more of {list(_SOURCES)}")
+    results = []
+    for source, chain in chains.items():
+        table, key = _SOURCES[source]
+        rows = apply_steps(read_table(spark, data_dir, table), chain, key, strict)
+        labels = (f"'{source}' AS source", f"{key} AS record_id")
+        results.append(rows.selectExpr(*labels, f"* EXCEPT ({key})"))
+    return stack(*results)
 
 
-def _order_amount_steps() -> Chain:
-    """From an order's change event to the team and the total that it sets."""
-    return (
-        Step("keep_orders", partial(changes_for, table=ORDERS.table)),
-        Step("read_values", _order_values),
-        Step("drop_redeliveries", distinct_events),
-        Check("has_team", "team_id IS NOT NULL"),
-        Check("has_amount", "amount IS NOT NULL"),
-    )
+def _example_chains() -> dict[str, Chain]:
+    return {
+        "journal": (
+            Check("has_team", "team_id IS NOT NULL"),
+            Check("has_amount", "coalesce(debit, credit) IS NOT NULL"),
+            Step("net_amount", _net_amount),
+        ),
+        "change_feed": (
+            Step("keep_orders", partial(changes_for, table=ORDERS.table)),
+            Step("read_values", _order_values),
+            Step("drop_redeliveries", distinct_events),
+            Check("has_team", "team_id IS NOT NULL"),
+            Check("has_amount", "amount IS NOT NULL"),
+        ),
+    }
 
 
-def _signed_amount(entries: DataFrame) -> DataFrame:
-    change = or_zero("debit") - or_zero("credit")
-    signed = F.when(F.col("balance_type") == "debit", change).otherwise(-change)
-    return entries.select("id", "team_id", signed.alias("amount"))
+def _net_amount(entries: DataFrame) -> DataFrame:
+    return entries.select("id", "team_id", (or_zero("debit") - or_zero("credit")).alias("amount"))
 
 
 def _order_values(feed: DataFrame) -> DataFrame:

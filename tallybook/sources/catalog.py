@@ -1,14 +1,18 @@
 """Raw tables registered in Spark's catalog."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallybook.sources.folder import Source
 from tallybook.sources.schemas import as_declared
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
-class CatalogSource:
+class CatalogSource(Source):
     """Tables stored as ``<database>.<name>``, in any format that the catalog knows.
 
     Unlike a folder, the catalog knows how a table is bucketed. If orders and their status log are
@@ -26,4 +30,6 @@ class CatalogSource:
 
     def snapshot(self, *names: str) -> list[DataFrame]:
         """The tables as the catalog has them now. It can't give one moment across tables."""
+        if len(names) > 1:
+            logger.warning("the catalog can't freeze %s together; pause their writers", names)
         return [self.table(name) for name in names]

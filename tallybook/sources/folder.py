@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.files import Folder
+from tallybook.operators.paging import id_range
 from tallybook.sinks.archive import ALL_SEGMENTS
 from tallybook.sources.schemas import SCHEMAS
 
@@ -21,9 +22,17 @@ class Source(Protocol):
     def snapshot(self, *names: str) -> list[DataFrame]:
         """Several tables as of one moment, unaffected by what is written to them afterwards."""
 
+    def above(self, name: str, after: int | None) -> DataFrame:
+        """The rows of an append-only table whose id is above ``after``, if that is given."""
+        return id_range(self.table(name), after)
+
+    def load(self, name: str, after: int | None, through: int | None = None) -> DataFrame:
+        """The rows above ``after`` and up to ``through`` that exist now, cheap to read again."""
+        return id_range(self.table(name), after, through)
+
 
 @dataclass(frozen=True)
-class FolderSource:
+class FolderSource(Source):
     """Tables stored as ``<path>/<name>.parquet``: a file, a folder of files or an `Archive`.
 
     Attributes:

@@ -29,11 +29,19 @@ SCHEMAS = {
         mod_type STRING, data MAP<STRING, STRING>, old_data MAP<STRING, STRING>, timestamp BIGINT
     """,
     "wal_messages": "lsn BIGINT, payload BINARY",
+    # The columns that the sales history needs of the wholesale orders, their lines and products.
+    "orders": "o_orderkey BIGINT, o_orderdate TIMESTAMP_NTZ",
+    "lineitem": "l_orderkey BIGINT, l_partkey BIGINT, l_quantity DOUBLE",
+    "part": "p_partkey BIGINT, p_name STRING",
 }
 
 # The database schema that holds the raw tables, and the tables that go by another name there.
 SOURCE_SCHEMA = "public"
-DATABASE_NAMES = {"shop_orders": "orders", "ledger_transactions": "transactions"}
+DATABASE_NAMES = {
+    "shop_orders": "orders",
+    "ledger_transactions": "transactions",
+    "orders": "wholesale_orders",
+}
 
 
 def database_name(table: str) -> str:

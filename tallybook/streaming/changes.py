@@ -1,11 +1,14 @@
 """Change feeds as streams: decoded events without repeats, and the binary log as JSON or a replica.
 
-The binary log's files must land in ``lsn`` order. Within a batch any order will do, and a message
-at or before the last position seen is taken to be a redelivery.
+Of the binary log, each batch takes all files that have landed and works through them by ranges of
+``lsn``, so their order doesn't matter. A message that first lands after later ones were decoded
+can't be applied any more. It is quarantined as 'late', with a warning.
 """
 
 import logging
+import math
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +20,12 @@ from tallybook.operators.changes import wal_views
 from tallybook.operators.changes.events import distinct_events
 from tallybook.operators.changes.wal import DEFINITION_TYPE, ReplicationLog
 from tallybook.operators.keyed import DELETED, as_upserts, compare, latest_per_key
-from tallybook.operators.paging import next_load
+from tallybook.operators.paging import id_range, load_bounds, next_load
 from tallybook.operators.stacking import stack
+from tallybook.operators.steps import Chain, run_chain
 from tallybook.session import materialize
-from tallybook.sinks.archive import Archive
+from tallybook.sinks.archive import Archive, seen_positions
+from tallybook.sinks.partitions import by_id_range
 from tallybook.sinks.tables import KeyedTable, TableSet
 from tallybook.sources.folder import FolderSource
 from tallybook.sources.schemas import SCHEMAS
@@ -30,26 +35,42 @@ logger = logging.getLogger(__name__)
 
 Upserts = dict[KeyedTable, DataFrame]
 
+# A log position counts bytes, so this is a gigabyte of the log.
+_BY_LSN = by_id_range("lsn", width=1024**3)
+
 # What one batch of the binary log leaves for the next.
 DEFINITIONS = KeyedTable(
     "wal_definitions",
     ("relation_id",),
     f"relation_id BIGINT, lsn BIGINT, definition {DEFINITION_TYPE}",
+    by_id_range("relation_id"),
+    internal=True,
 )
 PENDING = KeyedTable(
     "wal_pending_changes",
     ("segment_xid", "lsn"),
     f"""segment_xid BIGINT, lsn BIGINT, xid BIGINT, relation {DEFINITION_TYPE}, mod_type STRING,
         cells {CELLS_TYPE}, old_cells {CELLS_TYPE}""",
+    _BY_LSN,
+    internal=True,
+)
+ABORTS = KeyedTable(
+    "wal_pending_aborts",
+    ("segment_xid", "xid"),
+    "segment_xid BIGINT, xid BIGINT",
+    by_id_range("segment_xid"),
+    internal=True,
 )
-ABORTS = KeyedTable("wal_pending_aborts", ("segment_xid", "xid"), "segment_xid BIGINT, xid BIGINT")
 
-REJECTED = KeyedTable("wal_rejected", ("lsn",), "lsn BIGINT, reason STRING, payload BINARY")
+REJECTED = KeyedTable(
+    "wal_rejected", ("lsn",), "lsn BIGINT, reason STRING, payload BINARY", _BY_LSN
+)
 REPLICA_CELLS = KeyedTable(
     "replica_cells",
     (*wal_views.ROW_KEY, "column_name"),
     """row_id STRING, schema_name STRING, table_name STRING, column_name STRING, cell_text STRING,
        lsn BIGINT""",
+    by_id_range("row_id"),
 )
 
 
@@ -86,27 +107,28 @@ def follow_replica(
 
 
 def follow_log_as_json(
-    source: FolderSource, table: str, output: Archive, every: str = EVERY_MINUTE
+    source: FolderSource, table: str, output: Archive, every: str = EVERY_MINUTE, steps: Chain = ()
 ) -> StreamingQuery:
     """Write one table's committed changes, from any schema, to a `json_event_archive`.
 
-    Rejected messages and unfinished transactions are kept in `decoder_tables`.
+    The events first pass the caller's ``steps``; one that fails stops the stream before its batch
+    is written. Rejected messages and unfinished transactions are kept in `decoder_tables`.
     """
 
     def write(committed: DataFrame) -> Upserts:
-        output.append(wal_views.json_events(committed))
+        output.append(run_chain(wal_views.json_events(committed), steps, key="lsn"))
         return {}
 
     return _follow_log(source, decoder_tables(output), write, every, table)
 
 
 def follow_log_as_events(
-    source: FolderSource, output: Archive, every: str = EVERY_MINUTE
+    source: FolderSource, output: Archive, every: str = EVERY_MINUTE, steps: Chain = ()
 ) -> StreamingQuery:
-    """Write all committed changes to an `event_archive`, in the form of ``change_events``."""
+    """Write all committed changes to an `event_archive` as ``change_events``, after ``steps``."""
 
     def write(committed: DataFrame) -> Upserts:
-        output.append(wal_views.text_events(committed))
+        output.append(run_chain(wal_views.text_events(committed), steps, key="lsn"))
         return {}
 
     return _follow_log(source, decoder_tables(output), write, every)
@@ -152,30 +174,46 @@ def _follow_log(
     With a ``table``, other tables' changes are still checked but not passed on.
     """
     wanted = F.lit(True) if table is None else F.col("relation.table_name") == table
+    seen = seen_positions(state.spark, state.folder / "_seen/wal")
 
-    def read_batch(messages: DataFrame) -> None:
+    def publish(upserts: Upserts, cursors: dict[str, int | None]) -> None:
+        if count := state.commit(upsert=upserts, cursors=cursors)[REJECTED.name]:
+            logger.warning("quarantined %d messages in %s", count, state.folder / REJECTED.name)
+
+    def decode(messages: DataFrame, through: int | None) -> None:
         cursor = state.cursors.get("lsn")
-        unseen, last = next_load(messages, cursor, position="lsn")
+        unseen, last = next_load(messages, cursor, through, "lsn")
         if last == cursor:
             return
+        seen.append(unseen.select("lsn").distinct())
         log = ReplicationLog(unseen, state.cursors.get("open_segment"), state.read(DEFINITIONS))
         changes = materialize(log.changes().where(wanted | F.isnotnull("problem")))
         committed, carried = _settle(state, log, changes.where("problem IS NULL"))
         carried[DEFINITIONS] = latest_per_key(log.definitions(), DEFINITIONS.keys, "lsn")
         carried[REJECTED] = log.rejected(changes)
-        cursors = {"lsn": last, "open_segment": log.open_segment}
-        written = state.commit(upsert=consume(committed) | carried, cursors=cursors)
-        if count := written[REJECTED.name]:
-            logger.warning("quarantined %d messages in %s", count, state.folder / REJECTED.name)
+        publish(consume(committed) | carried, {"lsn": last, "open_segment": log.open_segment})
+
+    def read_batch(landed: DataFrame) -> None:
+        messages, ends = landed.drop("file"), [None]
+        if (cursor := state.cursors.get("lsn")) is not None:
+            late = seen.unseen(id_range(messages, None, cursor, "lsn")).distinct()
+            publish({REJECTED: late.withColumn("reason", F.lit("late"))}, {})
+        if source.files_per_batch:
+            loads = math.ceil(landed.select("file").distinct().count() / source.files_per_batch)
+            ends = load_bounds(id_range(messages, cursor, None, "lsn"), loads or 1, "lsn")
+        for through in ends:
+            decode(messages, through)
 
-    return start("wal", source.stream("wal_messages"), read_batch, state.folder, every)
+    files = replace(source, files_per_batch=None).stream("wal_messages")
+    landed = files.withColumn("file", F.xxhash64("_metadata.file_path"))
+    return start("wal", landed, read_batch, state.folder, every)
 
 
 def _settle(state: TableSet, log: ReplicationLog, changes: DataFrame) -> tuple[DataFrame, Upserts]:
     """Split off the committed changes, and carry the rest until their transactions end.
 
-    A waiting change is written once and read again only when its transaction ends, however many
-    batches that takes.
+    A waiting change is judged again only when its transaction ends, however many batches that
+    takes.
     """
     undone = log.aborts().where("xid = segment_xid").select("segment_xid")
     ended = log.stream_commits().select("segment_xid").union(undone)

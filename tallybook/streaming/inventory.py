@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.files import Folder
+from tallybook.jobs.backlog import inventory_loads
 from tallybook.jobs.merging import adjusted_totals, newer_revisions
 from tallybook.operators.inventory import lot_states, stock_contributions
 from tallybook.operators.keyed import as_upserts, as_weighted
 from tallybook.operators.paging import id_range
 from tallybook.session import materialize, new_work_folder
 from tallybook.sinks.archive import Archive
+from tallybook.sinks.partitions import by_id_range
 from tallybook.sinks.tables import KeyedTable, TableSet
 from tallybook.sources.folder import FolderSource, Source
 from tallybook.sources.schemas import SCHEMAS
@@ -20,12 +22,15 @@ LOTS = KeyedTable(
     ("lot_id",),
     """lot_id BIGINT, warehouse_id BIGINT, team_id BIGINT, quantity BIGINT, price DECIMAL(18,2),
        log_id BIGINT, gone BOOLEAN""",
+    by_id_range("lot_id"),
+    internal=True,
 )
 STOCK_TOTALS = KeyedTable(
     "stock_totals",
     ("team_id", "warehouse_id"),
     """team_id BIGINT, warehouse_id BIGINT, lot_count BIGINT, units BIGINT,
        stock_value DECIMAL(28,2)""",
+    by_id_range("team_id"),
 )
 
 
@@ -37,21 +42,21 @@ def inventory_archive(spark: SparkSession, path: str) -> Archive:
 def follow_inventory_log(
     source: Source, archive: Archive, through: int | None = None, every: str = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Archive the audit rows above the archive's cursor, up to id ``through`` if given.
+    """Archive the audit rows that the archive doesn't hold yet.
 
-    A database is polled. A folder is streamed, and its files must land in id order. The archive
-    is all that a restart needs, so each start takes a new checkpoint; the cursor is pushed into
-    the scan, which skips the files that were archived before.
-    """
-
-    def unarchived(log: DataFrame) -> DataFrame:
-        return id_range(log, archive.cursor(), through)
+    A database is polled above the archive's cursor, load by load. A folder is streamed, and its
+    files may land in any order. The archive is all that a restart needs: the checkpoint beside it
+    only saves reading the old files again.
 
+    Args:
+        through: for a folder, the greatest id to archive. Such a run keeps no checkpoint, since it
+            may have read only part of a file.
+    """
     name, spark = "inventory_log", archive.spark
     if not isinstance(source, FolderSource):
-        return poll(name, spark, lambda: archive.append(unarchived(source.table(name))), every)
-    home = Folder(spark, new_work_folder(spark, name))
-    return start(name, unarchived(source.stream(name)), archive.append, home, every)
+        return poll(name, spark, lambda: sum(inventory_loads(source, archive)), every)
+    home = archive.folder if through is None else Folder(spark, new_work_folder(spark, name))
+    return start(name, id_range(source.stream(name), None, through), archive.append, home, every)
 
 
 def follow_stock(

@@ -4,8 +4,10 @@ Spark repeats a batch that was cut short, so every sink here gives the same resu
 the same rows again. That, with the checkpoint, is what makes a restart lose and repeat nothing.
 """
 
+import logging
+import time
 from collections.abc import Callable
-from threading import Lock
+from threading import Lock, Thread
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallybook.files import Folder
 from tallybook.session import new_work_folder, session_settings
 
+logger = logging.getLogger(__name__)
+
 # The ``every`` of a stream is the time between its batches, or this to stop once caught up.
 CATCH_UP = "catch up"
 EVERY_MINUTE = "1 minute"
@@ -52,6 +56,23 @@ def start(
         return writer.start(checkpointLocation=home / f"_checkpoints/{name}")
 
 
+def repeat_while_active(
+    query: StreamingQuery, action: Callable[[], object], seconds: float
+) -> None:
+    """Run ``action`` now and then, batches or none. One that fails is logged and tried again."""
+
+    def repeat() -> None:
+        time.sleep(seconds)
+        while query.isActive:
+            try:
+                action()
+            except Exception:
+                logger.exception("a timed step of stream %s failed", query.id)
+            time.sleep(seconds)
+
+    Thread(target=repeat, daemon=True).start()
+
+
 def poll(
     name: str, spark: SparkSession, action: Callable[[], object], every: str
 ) -> StreamingQuery:

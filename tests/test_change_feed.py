@@ -90,6 +90,15 @@ def test_rows_and_versions_match_applying_events_one_by_one(landing, events):
     )
 
 
+def test_a_sync_merges_an_older_event_that_lands_late(landing, target):
+    replica = StoredReplica(target, ORDERS.only("team_id", "status"))
+    for lsn, data in [(9, {"status": "new"}), (5, {"status": "old", "team_id": "2"})]:
+        landing.add("change_events", [event(lsn, "update", {"id": "1", **data})])
+        replica.sync(landing.source.table("change_events"))
+    assert_same_rows(replica.rows(), [(1, 2, "new", 9, "update")])
+    assert target.cursors == {replica.table.name: 9}
+
+
 def test_a_stored_replica_resumes_and_accepts_a_late_backfill(landing, target, events):
     snapshot, feed = landing.source.snapshot("shop_orders", "change_events")
     StoredReplica(target, TRACKED).sync(feed, through=395)

@@ -106,6 +106,14 @@ def test_the_archive_is_an_exact_copy(spark, data_root):
     assert_same_rows(archived.drop("cursor_id"), sample(data_dir, "inventory_log"))
 
 
+def test_a_late_row_is_archived_after_a_restart(spark, landing, tmp_path):
+    archive = streams.inventory_archive(spark, str(tmp_path / "archive"))
+    for ids in ([1, 3], [2, 3]):
+        landing.add("inventory_log", [(i, "INSERT", None, None, None) for i in ids])
+        streams.follow_inventory_log(landing.source, archive, every=CATCH_UP).awaitTermination()
+    assert_same_rows(archive.read().select("id"), [(1,), (2,), (3,)])
+
+
 def test_a_warehouse_without_lots_leaves_the_totals(landing, target):
     def totals():
         streams.follow_stock(landing.source, target, CATCH_UP).awaitTermination()

@@ -1,14 +1,17 @@
 """The ledger streams give the batch figures whatever the batches, restarts and crashes."""
 
-import time
-
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallybook.jobs import ledger_tables
 from tallybook.jobs.journal_archive import LOOKUPS, JournalArchive
+from tallybook.operators.steps import Check, Step
 from tallybook.plans import interteam_sql, ledger_sql
+from tallybook.plans.metric_cells import metric_row_ids
+from tallybook.rules import LedgerRules
 from tallybook.sinks.tables import TableSet
 from tallybook.streaming import ledger as streams
+from tallybook.streaming import matching
 from tallybook.streaming.runner import CATCH_UP
 from tests.books import entry
 from tests.support import (
@@ -18,6 +21,7 @@ from tests.support import (
     day,
     pieces,
     reopened,
+    running,
     sample,
     tuples,
 )
@@ -56,8 +60,15 @@ def catch_up(landing, archive, target):
 
 def assert_tables_match_sql(tables, data_dir):
     assert tables.names() == sorted(TABLE_SQL)
+    ids = set()
     for name, sql in TABLE_SQL.items():
-        assert_matches_sql(tables.read(name).drop("entry_count"), data_dir, sql)
+        rows = tables.read(name).drop("entry_count").toArrow()
+        assert_matches_sql(rows.drop_columns("id"), data_dir, sql)
+        own_ids = set(rows["id"].drop_null().to_pylist())
+        assert len(own_ids) == len(rows)
+        ids |= own_ids
+    team_keys = metric_row_ids(tables.spark, str(data_dir)).where("family LIKE '%team%'")
+    assert {row.id for row in team_keys.collect()} <= ids
 
 
 def test_all_tables_after_batches_out_of_order_and_a_crash(landing, catch_up, data_root):
@@ -159,18 +170,60 @@ def test_a_late_line_finds_its_old_transaction_and_shop(books, archive):
     assert_same_rows(added, [(201, 201), (300, 2)])
 
 
-def test_running_streams_see_transactions_booked_after_they_started(books, archive, target):
-    running = [
+def test_an_idle_stream_gains_the_new_day(books, archive, target, monkeypatch):
+    def closed_through(today):
+        monkeypatch.setattr(LedgerRules, "today", lambda _: day(today))
+        return lambda: reopened(target).cursors.get(ledger_tables.CLOSED_THROUGH) == today
+
+    monkeypatch.setattr(streams, "NEW_DAY_CHECK_SECONDS", 0.2)
+    has_first_day = closed_through("2026-01-10")
+    with running(
         streams.follow_journal(books.source, archive, "1 second"),
-        streams.follow_daily_team_account(archive, target, "1 second"),
-    ]
-    try:
-        books.post(entry("cash", debit=5))
-        deadline = time.monotonic() + 120
-        while not reopened(target).names() and time.monotonic() < deadline:
-            assert all(stream.isActive for stream in running)
-            time.sleep(0.2)
-    finally:
-        for stream in running:
-            stream.stop()
-    assert_same_rows(reopened(target).read("daily_team_account").select("balance"), [(5,)])
+        streams.follow_closing_balances(archive, target, every="1 second"),
+    ) as wait_until:
+        books.post(entry("selling_receivable", debit=5, shop=1))
+        wait_until(has_first_day)
+        wait_until(closed_through("2026-01-12"))
+    balances = reopened(target).read("shop_closing_balance").select("day", "last_balance")
+    assert_same_rows(balances, [(day(f"2026-01-{number}"), 5) for number in (10, 11, 12)])
+
+
+def test_an_entry_before_its_transaction_is_counted_once(books, archive, catch_up):
+    def balances():
+        tables = catch_up(streams.follow_daily_team_account)
+        return tuples(tables.read("daily_team_account").select("balance"))
+
+    books.post(entry("cash", debit=1))
+    books.landing.add("journal_entries", [(2, 77, 1, 100, "2026-01-10", 20, 0)])
+    assert (balances(), archive.waiting().count()) == ([(1,)], 1)
+    books.landing.add("ledger_transactions", [(77, "2026-01-15")])
+    with crash_at_commit("after"):
+        balances()
+    assert (balances(), archive.waiting().count()) == ([(21,)], 0)
+
+
+def test_a_failing_step_stops_the_job_until_the_chain_is_mended(books, archive, target, catch_up):
+    books.post(entry("cash", debit=1), entry("cash", debit=500), entry("cash", debit=2))
+    is_small = Check("is_small", "debit < 100")
+    with pytest.raises(StreamingQueryException, match="step 'is_small' failed on id 2"):
+        catch_up(streams.follow_daily_team_account, steps=[is_small])
+    assert (reopened(target).names(), archive.entries.read().count()) == ([], 3)
+    mended = [Step("drop_large", lambda entries: entries.where("debit < 100")), is_small]
+    tables = catch_up(streams.follow_daily_team_account, steps=mended)
+    assert_same_rows(tables.read("daily_team_account").select("balance"), [(3,)])
+
+
+def test_entries_transactions_and_shops_match_in_any_order(landing, target):
+    def catch_up():
+        sources, tables = [landing.source] * 3, reopened(target)
+        matching.follow_matching(*sources, tables, every=CATCH_UP).awaitTermination()
+        return tuples(matching.entry_states(tables).orderBy("id").select("state", "shop_id"))
+
+    landing.add("journal_entries", [(i, i or None, 1, 1, None, 1, 0) for i in range(4)])
+    landing.add("transaction_shops", [(1, 5), (2, 5)])
+    assert catch_up() == [("rejected", None), *[("pending", None)] * 3]
+    landing.add("ledger_transactions", [(1, "2026-01-02"), (2, "2026-01-01")])
+    with crash_at_commit("after"):
+        catch_up()
+    landing.add("transaction_shops", [(1, 9), (1, 2), (1, None)])
+    assert catch_up() == [("rejected", None), ("booked", 9), ("skipped", None), ("pending", None)]

@@ -59,7 +59,7 @@ def test_a_step_that_raises_is_named_and_ends_the_chain(rows):
 
 def test_the_example_chains(spark, books):
     books.post(
-        entry("payable", credit=4), entry("cash", 1, side=""), entry("cash", 1, team=None, owner=1)
+        entry("payable", None, 4), entry("cash", None, None), entry("cash", 1, team=None, owner=1)
     )
     order = {"team_id": "1", "order_mp_total": "2.50"}
     books.landing.add(
@@ -73,10 +73,24 @@ def test_the_example_chains(spark, books):
     assert_same_rows(
         apply_user_steps(spark, books.path),
         [
-            ("journal", 1, 1, 4, None),
-            ("journal", 2, None, None, "has_normal_side"),
+            ("journal", 1, 1, -4, None),
+            ("journal", 2, None, None, "has_amount"),
             ("journal", 3, None, None, "has_team"),
             ("change_feed", 1, 1, Decimal("2.5"), None),
             ("change_feed", 2, None, None, "has_amount"),
         ],
     )
+
+
+def test_an_empty_chain_on_one_source_passes_everything_on(spark, books):
+    books.post(entry("cash", 1, team=None, owner=1))
+    books.landing.add("change_events", [event(1, "insert", {})])
+    result = apply_user_steps(spark, books.path, {"journal": []})
+    assert_same_rows(result.select("source", "debit", "failed_step"), [("journal", 1, None)])
+
+
+def test_a_strict_run_stops_even_if_a_later_step_would_drop_the_row(spark, books):
+    books.post(entry("cash", 1, team=None, owner=1))
+    chain = [Check("has_team", "team_id > 0"), Step("drop", lambda r: r.where("team_id > 0"))]
+    with pytest.raises(PySparkException, match="step 'has_team' failed on id 1"):
+        apply_user_steps(spark, books.path, {"journal": chain}, strict=True).collect()

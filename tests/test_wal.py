@@ -2,18 +2,30 @@
 
 import json
 import random
+import re
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
 import pytest
 
+from tallybook.operators import slices
+from tallybook.operators.changes.wal import ReplicationLog
 from tallybook.plans import wal
 from tallybook.plans.registry import QUERIES
 from tallybook.streaming import changes as streams
 from tallybook.streaming.runner import CATCH_UP
-from tests.support import Landing, assert_same_rows, crash_at_commit, reopened, sample, tuples
+from tests.support import (
+    Landing,
+    assert_same_rows,
+    crash_at_commit,
+    plan_of,
+    reopened,
+    sample,
+    tuples,
+)
 from tests.wal_log import (
     UNCHANGED,
     ReadLog,
@@ -241,7 +253,7 @@ def write_json(spark, landing, tmp_path):
     def catch_up():
         output = streams.json_event_archive(spark, str(tmp_path / "events"))
         streams.follow_log_as_json(landing.source, "orders", output, CATCH_UP).awaitTermination()
-        files = Path(tmp_path, "events").glob("segment_*/*.json")
+        files = Path(tmp_path, "events").glob("volume_*/segment_*/*.json")
         events = [json.loads(line) for file in files for line in file.read_text().splitlines()]
         return sorted(events, key=lambda event: event["lsn"])
 
@@ -288,3 +300,46 @@ def test_json_events_are_typed_and_written_once_despite_a_crash(landing, write_j
     assert events[1]["data"] == {"id": 2, "status": "", "note": None}
     assert events[1]["old_data"] is None
     assert events[5]["old_data"] == {"id": 8}
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2])
+def test_shuffled_files_give_the_same_events_in_any_batches(landing, write_json, files_per_batch):
+    messages = numbered(interleaved_transactions())
+    for first in (2, 0, 1):
+        landing.add("wal_messages", messages[first::3])
+    landing.source = replace(landing.source, files_per_batch=files_per_batch)
+    committed = ReadLog.of(messages).committed()
+    assert [event["lsn"] for event in write_json()] == [change.lsn for change in committed]
+
+
+def test_a_late_message_is_quarantined_but_a_repeated_one_is_not(landing, target, caplog):
+    messages = numbered([relation(7, "orders", {"id": 20}), *(insert(7, row) for row in "123")])
+    for landed in (messages[:2] + messages[3:], messages[1:]):
+        landing.add("wal_messages", landed)
+        streams.follow_log_as_replica(landing.source, target, CATCH_UP).awaitTermination()
+    assert_same_rows(target.read(streams.REJECTED), [(messages[2][0], "late", messages[2][1])])
+    assert "quarantined 1 messages" in caplog.text
+
+
+def test_payloads_are_shuffled_once_unless_a_position_is_crowded(landing):
+    def decoded():
+        changes = ReplicationLog(landing.source.table("wal_messages")).changes()
+        shuffles = re.findall(r"\) Exchange\nInput .*payload", plan_of(changes))
+        return len(shuffles), dict(tuples(changes.groupBy("deliveries").count()))
+
+    messages = numbered([relation(7, "orders", {"id": 20}), *[insert(7, "1")] * 2000])
+    landing.add("wal_messages", messages + messages[-3:])
+    assert decoded() == (1, {1: 1997, 2: 3})
+    landing.add("wal_messages", [messages[500]] * 999)
+    assert decoded() == (2, {1: 1996, 2: 3, 1000: 1})
+
+
+def test_slices_grow_with_the_log_and_are_even_when_cut_from_a_sample(
+    spark, no_broadcast, monkeypatch
+):
+    assert slices.slice_count(spark.range(2**42)) == 2 * slices.slice_count(spark.range(2**41))
+    monkeypatch.setattr(slices, "MAX_POSITIONS", 5_000)
+    positions = spark.range(100_000)
+    sliced = slices.Slices.measure(positions, ["id"], 10).assign(positions)
+    sizes = [size for _, size in tuples(sliced.groupBy(slices.SLICE).count())]
+    assert sum(sizes) == 100_000 and max(sizes) < 17_000

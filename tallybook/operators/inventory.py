@@ -99,6 +99,17 @@ def stock_as_of(log: DataFrame, as_of: datetime) -> DataFrame:
     return latest_per_key(states, ["lot_id"], "log_id").where("NOT gone").drop("gone")
 
 
+def lot_values_as_of(log: DataFrame, as_of: datetime) -> DataFrame:
+    """Each lot's ``team_id`` and its value at ``as_of`` as ``amount``; 0 if it didn't exist then.
+
+    A lot whose log starts later counts under the team that it ends with.
+    """
+    states = lot_states(log).withColumn("by_then", (F.col("change_at") < as_of).eqNullSafe(True))
+    lots = latest_per_key(states, ["lot_id"], "struct(by_then, log_id)")
+    value = F.when(F.expr("by_then AND NOT gone"), lot_value())
+    return lots.select("team_id", or_zero(value, TOTAL).alias("amount"))
+
+
 def lot_value() -> Column:
     """A lot's units times their price; 0 if either is unknown."""
     return or_zero(F.expr("quantity * price"), TOTAL)

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.days import day_of
 from tallybook.operators.joins import join_lookup
+from tallybook.operators.ordered import Ordering
 from tallybook.operators.sizes import total_bytes
 from tallybook.rules import LEDGER_RULES, LedgerRules
-from tallybook.session import materialize_measured
+from tallybook.session import materialize, materialize_measured
 
 # How many entries' worth of evidence all teams' use of a habit counts for.
 HABIT_PRIOR = 5
@@ -105,13 +106,14 @@ def anomaly_scores(
     )
 
 
-def review_queue(scores: DataFrame, places: int) -> DataFrame:
-    """Each team's highest-scoring entries, with their ``place`` from 1.
+def review_queue(scores: DataFrame) -> DataFrame:
+    """Every scored entry with its ``place`` in its team, from 1 for the highest score.
 
-    Spark cuts each task's rows to the top places before it shuffles them by team.
+    A large team is ranked in slices, so that it doesn't end up in one task.
     """
-    ranking = Window.partitionBy("team_id").orderBy(F.desc("score"), "entry_id")
-    return scores.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+    scores = materialize(scores.withColumn("ordinariness", -F.col("score")))
+    ranking = Ordering.measure(scores, ["team_id"], ["ordinariness", "entry_id"])
+    return ranking.running(scores, sums={"place": "1"}).drop("ordinariness")
 
 
 def _with_habit(postings: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.money import net, or_zero, total
+from tallybook.functions.money import net, total
+from tallybook.operators.id_sets import keep_ids
 from tallybook.operators.joins import join_lookup
 from tallybook.operators.ledger.journal import booked_transactions, is_sided, with_account
 from tallybook.operators.stacking import stack
 from tallybook.rules import LEDGER_RULES, LedgerRules
+from tallybook.session import materialize
 
 # Each problem that an entry can have, and the condition under which it has it.
 PROBLEMS = {
@@ -57,18 +59,23 @@ def journal_problems(
 def unbalanced_transactions(
     entries: DataFrame, transactions: DataFrame, rules: LedgerRules = LEDGER_RULES
 ) -> DataFrame:
-    """Transactions whose debits and credits differ, with how many lines were posted again."""
-    lines = entries.groupBy(*(name for name in entries.columns if name != "id")).agg(
-        F.count("*").alias("copies")
-    )
-    totals = lines.groupBy("transaction_id").agg(
-        F.sum("copies").alias("entry_count"),
-        F.expr("sum(copies - 1) AS repeated_entries"),
-        *(total(or_zero(side) * F.col("copies")).alias(side) for side in ("debit", "credit")),
-    )
+    """Transactions whose debits and credits differ, with how many lines were posted again.
+
+    The journal is first summed per transaction. Only the lines of the few that don't balance are
+    then compared with each other.
+    """
+    sums = (total(side).alias(side) for side in ("debit", "credit"))
+    totals = entries.groupBy("transaction_id").agg(F.count("*").alias("entry_count"), *sums)
     booked = booked_transactions(transactions, rules)
-    return (
-        booked.withColumnRenamed("transaction_created", "created")
-        .join(totals.where("debit != credit"), "transaction_id")
-        .withColumn("difference", net("debit", "credit"))
+    unbalanced = materialize(totals.where("debit != credit").join(booked, "transaction_id"))
+    lines = keep_ids(entries, unbalanced.select("transaction_id"), spread="id")
+    distinct_lines = lines.drop("id").distinct().groupBy("transaction_id").count()
+    return unbalanced.join(distinct_lines, "transaction_id").select(
+        "transaction_id",
+        F.col("transaction_created").alias("created"),
+        "entry_count",
+        F.expr("entry_count - count AS repeated_entries"),
+        "debit",
+        "credit",
+        net("debit", "credit").alias("difference"),
     )

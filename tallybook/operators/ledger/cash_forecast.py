@@ -1,10 +1,12 @@
 """A forecast of each team's daily cash receipts.
 
 A team's *level* is the mean of its recent and its long-run daily average, with one-off windfalls
-capped. The level is then spread over the week as the team's own receipts are, as far as its
-history bears that out. All of it works on daily totals, of which a team has few.
+capped. The long run is all earlier days, each weighing less the older it is. The level is then
+spread over the week as the team's own receipts are, as far as its history bears that out. All of
+it works on daily totals, of which a team has few.
 """
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +17,7 @@ from tallybook.functions.money import TOTAL, total
 from tallybook.rules import LEDGER_RULES, LedgerRules
 
 RECENT_DAYS = 28
-HISTORY_DAYS = 112
+HALF_LIFE_DAYS = 112
 # A day counts for at most this many times the team's median day with receipts.
 WINDFALL_FACTOR = 8
 # How many days' worth of evidence an even spread over the week counts for.
@@ -30,15 +32,22 @@ def daily_receipts(postings: DataFrame, rules: LedgerRules = LEDGER_RULES) -> Da
 
 
 def forecast_receipts(
-    receipts: DataFrame, first_day: date, days: int, rules: LedgerRules = LEDGER_RULES
+    receipts: DataFrame,
+    first_day: date,
+    days: int,
+    rules: LedgerRules = LEDGER_RULES,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
-    """``forecast_receipts`` per team and day from ``first_day`` on, from earlier receipts only."""
-    start = F.lit(first_day)
+    """``forecast_receipts`` per team and day from ``first_day`` on, from earlier receipts only.
+
+    Args:
+        half_life_days: the age at which a day weighs half as much in the long run.
+    """
+    start, decay = F.lit(first_day), math.log(2) / half_life_days
     # Days before the ledger's cutoff hold only back-dated entries and would look too quiet.
-    since_cutoff = F.datediff(start, day_of(F.lit(rules.cutoff), rules.zone))
-    span = F.greatest(F.least(since_cutoff, F.lit(HISTORY_DAYS)), F.lit(RECENT_DAYS))
+    booked_days = F.datediff(start, day_of(F.lit(rules.cutoff), rules.zone))
     history = receipts.where(F.col("day") < start).withColumn("age", F.datediff(start, "day"))
-    teams = _team_patterns(_without_windfalls(history, span), span)
+    teams = _team_patterns(_without_windfalls(history), booked_days, decay)
 
     horizon = calendar(start, F.lit(first_day + timedelta(days=days - 1)))
     own_factor = F.coalesce(7 * F.get("weekday_shares", F.weekday("day")), F.lit(1))
@@ -48,20 +57,22 @@ def forecast_receipts(
     )
 
 
-def _without_windfalls(history: DataFrame, span: Column) -> DataFrame:
-    """Add ``usual``: the capped receipts of the last ``span`` days, and null before those."""
-    counted = F.when((F.col("receipts") > 0) & (F.col("age") <= HISTORY_DAYS), F.col("receipts"))
+def _without_windfalls(history: DataFrame) -> DataFrame:
+    """Add ``usual``: the capped receipts."""
+    counted = F.when(F.col("receipts") > 0, F.col("receipts"))
     cap = (WINDFALL_FACTOR * F.median(counted).over(Window.partitionBy("team_id"))).cast(TOTAL)
-    return history.withColumn("usual", F.when(F.col("age") <= span, F.least("receipts", cap)))
+    return history.withColumn("usual", F.least("receipts", cap))
 
 
-def _team_patterns(history: DataFrame, span: Column) -> DataFrame:
+def _team_patterns(history: DataFrame, booked_days: Column, decay: float) -> DataFrame:
     """Each team's ``level``, its ``weekday_shares``, and how far to ``trust`` those."""
     usual, age = F.col("usual"), F.col("age")
-    observed_days = F.greatest(F.least(F.max(age), span), F.lit(RECENT_DAYS))
+    weighted = (usual * F.exp(-decay * age)).cast(TOTAL)
+    observed_days = F.greatest(F.least(F.max(age), booked_days), F.lit(RECENT_DAYS))
+    all_weights = -F.expm1(-decay * observed_days) / math.expm1(decay)
     recent = _sum(F.when(age <= RECENT_DAYS, usual)) / RECENT_DAYS
-    long_run = _sum(usual) / observed_days
-    inflow = F.when(usual > 0, usual)
+    long_run = _sum(weighted) / all_weights
+    inflow = F.when(usual > 0, weighted)
     on_weekdays = (_sum(F.when(F.weekday("day") == weekday, inflow)) for weekday in range(7))
     return history.groupBy("team_id").agg(
         F.greatest((recent + long_run) / 2, F.lit(0)).alias("level"),

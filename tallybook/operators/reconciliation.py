@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.days import day_of
-from tallybook.functions.money import TOTAL, net, total
+from tallybook.functions.money import TOTAL, net, total, total_or_null
 from tallybook.operators.periods import fill_gaps
 from tallybook.operators.stacking import stack
 from tallybook.rules import LEDGER_RULES, SALES_REVENUE, SELLING_RECEIVABLE, LedgerRules
@@ -57,27 +57,34 @@ def shop_hold_vs_receivable(facts: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def counted_vs_booked(
-    counted: DataFrame, postings: DataFrame, accounts: Sequence[str], as_of: datetime
+    opening: DataFrame,
+    closing: DataFrame,
+    postings: DataFrame,
+    accounts: Sequence[str],
+    period: tuple[datetime, datetime],
 ) -> DataFrame:
-    """What each team is found to have, against what some of its accounts say before ``as_of``.
+    """How each team's holdings changed over a period, against what its accounts booked in it.
 
-    ``difference`` includes whatever the team had when the ledger began. It is its change from one
-    ``as_of`` to the next that points to something unbooked.
+    Comparing changes needs no opening balance in the books. ``difference`` is what went unbooked.
+    It is null, like ``opening`` or ``closing``, for a team of which nothing was counted then.
 
     Args:
-        counted: ``team_id`` and ``amount`` of each item, such as a bank account or a stock lot.
+        opening: ``team_id`` and ``amount`` of each item at the start, such as a bank account.
+        closing: the same at the end, which isn't part of the period.
     """
-    booked = postings.where(F.col("account").isin(*accounts) & (F.col("entry_time") < as_of))
+    in_period = (F.col("entry_time") >= period[0]) & (F.col("entry_time") < period[1])
+    booked = postings.where(F.col("account").isin(*accounts) & in_period)
+    sides = stack(
+        opening.selectExpr("team_id", "amount AS opening"),
+        closing.selectExpr("team_id", "amount AS closing"),
+        booked.selectExpr("team_id", "debit - credit AS change"),
+    )
+    counted = (total_or_null(moment).alias(moment) for moment in ("opening", "closing"))
     return (
-        stack(counted, booked.selectExpr("team_id", "debit - credit AS change"))
-        .where("team_id IS NOT NULL")
+        sides.where("team_id IS NOT NULL")
         .groupBy("team_id")
-        .agg(
-            F.count("amount").alias("item_count"),
-            total("amount").alias("counted"),
-            total("change").alias("booked"),
-        )
-        .withColumn("difference", net("counted", "booked"))
+        .agg(*counted, total("change").alias("booked_change"))
+        .withColumn("difference", net("closing - opening", "booked_change"))
     )
 
 

@@ -51,8 +51,8 @@ def team_cash_forecast(
     )
 
 
-def journal_anomaly_scores(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
-    """Score every journal entry against its team's habits, and rank each team's most unusual."""
+def journal_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every journal entry against its team's habits, and rank them within the team."""
     habits = anomalies.learn_habits(read_postings(spark, data_dir))
     scores = anomalies.anomaly_scores(read_postings_with_transaction(spark, data_dir), habits)
-    return anomalies.review_queue(scores, places)
+    return anomalies.review_queue(scores)

@@ -3,7 +3,8 @@
 TERMINAL = "('completed', 'return_problem', 'return', 'return_completed', 'cancel')"
 PERIOD_END = "TIMESTAMPTZ '2026-05-01 00:00:00+00'"
 AFTER_ORDER_CUTOFF = "created_at > TIMESTAMPTZ '2025-09-09 00:00:00+00'"
-AFTER_LEDGER_CUTOFF = "created > TIMESTAMPTZ '2026-01-01 00:00:00+00'"
+LEDGER_CUTOFF = "TIMESTAMPTZ '2026-01-01 00:00:00+00'"
+AFTER_LEDGER_CUTOFF = f"created > {LEDGER_CUTOFF}"
 CASH = "('cash', 'shopeepay')"
 STOCK = "('stock_pending', 'stock_ready', 'stock_lost', 'stock_broken')"
 SELLING = "('selling_receivable', 'sales_revenue')"

@@ -43,6 +43,18 @@ lot_rows AS (
 _STILL_THERE = "id = max(id) OVER (PARTITION BY lot_id) AND action <> 'DELETE'"
 
 
+def lot_values_as_of(instant: str) -> str:
+    """Every lot's team and its value at an instant, which is 0 if it didn't exist then."""
+    return f"""
+WITH {_LOG}
+SELECT IF(action = 'DELETE', old_team_id, new_team_id) AS team_id,
+       coalesce(IF(change_at < {instant} AND action <> 'DELETE', new_count * new_price, 0), 0)
+           AS amount
+FROM lot_rows
+QUALIFY row_number() OVER (
+    PARTITION BY lot_id ORDER BY coalesce(change_at < {instant}, false) DESC, id DESC) = 1"""
+
+
 def lots_as_of(instant: str) -> str:
     """The stock lots as they stood at an instant."""
     return f"""
@@ -114,3 +126,9 @@ SELECT id AS log_id, lot_id,
 FROM chained WHERE problem IS NOT NULL"""
 
 INVENTORY_LOG_ARCHIVE = "SELECT *, max(id) OVER () AS cursor_id FROM inventory_log"
+
+DAILY_SKU_SALES = """
+SELECT l_partkey AS sku_id, o_orderdate::DATE AS day, p_name AS sku_name,
+       count(DISTINCT l_orderkey) AS order_count, sum(coalesce(l_quantity, 0)) AS item_quantity
+FROM lineitem JOIN orders ON o_orderkey = l_orderkey LEFT JOIN part ON p_partkey = l_partkey
+WHERE o_orderdate::DATE >= DATE '1995-08-01' GROUP BY ALL"""

@@ -19,6 +19,8 @@ from tallybook.plans.inputs import (
 )
 from tallybook.rules import LEDGER_RULES
 
+_BOOKED_PERIOD = (LEDGER_RULES.cutoff, PERIOD_END)
+
 
 def shop_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's daily order revenue against the sales revenue credited in the ledger."""
@@ -35,23 +37,25 @@ def shop_hold_vs_receivable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_cash_vs_bank(
-    spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END
+    spark: SparkSession, data_dir: str, period: tuple[datetime, datetime] = _BOOKED_PERIOD
 ) -> DataFrame:
-    """Each team's last recorded bank and wallet balances against the cash in its books."""
-    readings = read_table(spark, data_dir, "balance_account_histories").where(F.col("at") < as_of)
-    balances = latest_readings(readings).select("team_id", "amount")
-    postings = read_postings(spark, data_dir)
-    return reconciliation.counted_vs_booked(balances, postings, LEDGER_RULES.cash_accounts, as_of)
+    """How each team's recorded bank and wallet balances changed, against the cash it booked."""
+    readings = read_table(spark, data_dir, "balance_account_histories")
+    opening, closing = (latest_readings(readings.where(F.col("at") < end)) for end in period)
+    return reconciliation.counted_vs_booked(
+        opening, closing, read_postings(spark, data_dir), LEDGER_RULES.cash_accounts, period
+    )
 
 
 def team_stock_vs_ledger(
-    spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END
+    spark: SparkSession, data_dir: str, period: tuple[datetime, datetime] = _BOOKED_PERIOD
 ) -> DataFrame:
-    """The value of each team's stock lots by the audit log against the stock in its books."""
-    lots = inventory.stock_as_of(read_table(spark, data_dir, "inventory_log"), as_of)
-    values = lots.select("team_id", inventory.lot_value().alias("amount"))
-    postings = read_postings(spark, data_dir)
-    return reconciliation.counted_vs_booked(values, postings, LEDGER_RULES.stock_accounts, as_of)
+    """How the value of each team's lots changed by the audit log, against the stock it booked."""
+    log = read_table(spark, data_dir, "inventory_log")
+    opening, closing = (inventory.lot_values_as_of(log, end) for end in period)
+    return reconciliation.counted_vs_booked(
+        opening, closing, read_postings(spark, data_dir), LEDGER_RULES.stock_accounts, period
+    )
 
 
 def team_daily_overview(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:

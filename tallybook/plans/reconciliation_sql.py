@@ -1,8 +1,11 @@
 """The comparisons with the ledger in DuckDB SQL."""
 
+from collections.abc import Callable
+
 from tallybook.plans.inputs_sql import (
     CASH,
     FACTS,
+    LEDGER_CUTOFF,
     PERIOD_END,
     POSTINGS,
     STOCK,
@@ -11,32 +14,36 @@ from tallybook.plans.inputs_sql import (
     money,
     total,
 )
-from tallybook.plans.inventory_sql import lots_as_of
+from tallybook.plans.inventory_sql import lot_values_as_of
 
 
-def _counted_vs_booked(items: str, accounts: str) -> str:
+def _counted_vs_booked(items_at: Callable[[str], str], accounts: str) -> str:
     return f"""
 WITH {POSTINGS},
-found AS (SELECT team_id, count(*) AS items, sum(amount) AS amount FROM ({items}) GROUP BY ALL),
+earlier AS (SELECT team_id, sum(amount) AS opening FROM ({items_at(LEDGER_CUTOFF)}) GROUP BY ALL),
+later AS (SELECT team_id, sum(amount) AS closing FROM ({items_at(PERIOD_END)}) GROUP BY ALL),
 books AS (
-    SELECT team_id, sum(debit - credit) AS balance
-    FROM postings WHERE account IN {accounts} AND entry_time < {PERIOD_END} GROUP BY ALL
+    SELECT team_id, sum(debit - credit) AS moved FROM postings
+    WHERE account IN {accounts} AND entry_time >= {LEDGER_CUTOFF} AND entry_time < {PERIOD_END}
+    GROUP BY ALL
 )
-SELECT team_id, coalesce(items, 0) AS item_count, {money("coalesce(amount, 0)")} AS counted,
-       {money("coalesce(balance, 0)")} AS booked, {money("counted - booked")} AS difference
-FROM found FULL JOIN books USING (team_id) WHERE team_id IS NOT NULL"""
+SELECT team_id, {money("opening")} AS opening, {money("closing")} AS closing,
+       {money("coalesce(moved, 0)")} AS booked_change,
+       {money("closing - opening - booked_change")} AS difference
+FROM earlier FULL JOIN later USING (team_id) FULL JOIN books USING (team_id)
+WHERE team_id IS NOT NULL"""
 
 
-TEAM_CASH_VS_BANK = _counted_vs_booked(
-    f"""SELECT team_id, amount FROM balance_account_histories
-        WHERE account_id IS NOT NULL AND amount IS NOT NULL AND "at" < {PERIOD_END}
-        QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY "at" DESC, id DESC) = 1""",
-    CASH,
-)
+def _balances_at(instant: str) -> str:
+    return f"""
+SELECT team_id, amount FROM balance_account_histories
+WHERE account_id IS NOT NULL AND amount IS NOT NULL AND "at" < {instant}
+QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY "at" DESC, id DESC) = 1"""
 
-TEAM_STOCK_VS_LEDGER = _counted_vs_booked(
-    f"SELECT team_id, quantity * price AS amount FROM ({lots_as_of(PERIOD_END)})", STOCK
-)
+
+TEAM_CASH_VS_BANK = _counted_vs_booked(_balances_at, CASH)
+
+TEAM_STOCK_VS_LEDGER = _counted_vs_booked(lot_values_as_of, STOCK)
 
 SHOP_REVENUE_RECONCILIATION = f"""
 WITH {FACTS}, {POSTINGS},

@@ -161,9 +161,19 @@ def test_planted_anomalies_lead_the_review_queue(spark, books):
         *usual,
         *elsewhere,
     )
-    queue = forecasts.journal_anomaly_scores(spark, books.path, places=3).toArrow().to_pandas()
-    first_team = queue[queue.team_id == 1]
+    queue = forecasts.journal_anomaly_scores(spark, books.path).toArrow().to_pandas()
+    first_team = queue[(queue.team_id == 1) & (queue.place <= 3)]
     reasons = dict(first_team[["entry_id", "reason"]].values)
     assert reasons == {1: "amount", 2: "timing", 3: "rare_posting"}
     assert queue[queue.team_id == 2].score.max() < first_team.score.min()
-    assert len(queue) == 7 and np.isfinite(queue.score).all()
+    assert len(queue) == 604 and np.isfinite(queue.score).all()
+    ranked = queue.sort_values(["score", "entry_id"], ascending=[False, True])
+    for _, team in ranked.groupby("team_id"):
+        assert list(team.place) == list(range(1, len(team) + 1))
+
+
+def test_the_cash_forecast_weighs_all_earlier_days_by_their_age(spark, books):
+    books.post(entry("cash", 9000, on="2025-10-01"), entry("cash", 9000, on="2025-06-11", team=2))
+    forecast = forecasts.team_cash_forecast(spark, books.path)
+    totals = dict(tuples(forecast.groupBy("team_id").sum("forecast_receipts")))
+    assert totals[2] > 0 and totals[1] == pytest.approx(2 * totals[2], rel=0.01)

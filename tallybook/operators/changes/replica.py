@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.source_text import parse_text
 from tallybook.operators.changes.events import changes_for
+from tallybook.operators.id_sets import keep_ids
 from tallybook.operators.keyed import combine, newest
 from tallybook.operators.ordered import Ordering
+from tallybook.operators.stacking import stack
 from tallybook.session import materialize
 from tallybook.sources.schemas import SOURCE_SCHEMA
 
 # The position of snapshot rows: before every event.
 SNAPSHOT_LSN = -(2**63)
 _LSN_OR_NULL = f"nullif(last_lsn, {SNAPSHOT_LSN}L)"
+_IS_LIVE = "last_mod_type != 'delete'"
 
 
 @dataclass(frozen=True)
@@ -58,19 +61,7 @@ class Replica:
 
     def event_states(self, events: DataFrame) -> DataFrame:
         """What each of the table's events sets. Text that doesn't fit its column sets null."""
-        values = []
-        for name, kind in self.columns.items():
-            text = F.expr(f"IF(mod_type = 'delete', NULL, data['{name}'])")
-            sets = f"mod_type = 'delete' OR map_contains_key(data, '{name}')"
-            values.append(parse_text(text, kind).alias(name))
-            values.append(F.expr(f"IF({sets}, lsn, NULL) AS {name}_lsn"))
-        states = changes_for(events, self.table, self.schema).select(
-            parse_text(F.expr("data['id']"), "bigint").alias("id"),
-            F.expr("lsn AS last_lsn"),
-            F.expr("mod_type AS last_mod_type"),
-            *values,
-        )
-        return states.where("id IS NOT NULL")
+        return self._all_event_states(events).where("id IS NOT NULL")
 
     def merged(self) -> dict[str, Column]:
         """The aggregates that merge the states of one row."""
@@ -81,7 +72,7 @@ class Replica:
 
     def rows(self, states: DataFrame, *keep: str) -> DataFrame:
         """The rows that merged states stand for, with their last event and the ``keep`` columns."""
-        return states.where("last_mod_type != 'delete'").selectExpr(
+        return states.where(_IS_LIVE).selectExpr(
             "id", *self.columns, f"{_LSN_OR_NULL} AS last_lsn", "last_mod_type", *keep
         )
 
@@ -122,23 +113,82 @@ class Replica:
             "valid_to_lsn",
         )
 
-    def _turning_points(self, states: DataFrame, by_row: Ordering) -> DataFrame:
-        """The events that change a row, with its values after each. A delete ``starts`` nothing."""
+    def problems(self, snapshot: DataFrame, events: DataFrame) -> DataFrame:
+        """The events that don't follow from the snapshot and the events before them.
+
+        The ``problem`` is 'no_id', 'double_insert', 'missing_row' for an update or delete, or
+        'old_mismatch' for an update whose old values differ from the row in ``mismatch_count``
+        columns. Every event with an id takes effect, whether or not it has a problem.
+        """
+        typed = {"id": "bigint", **self.columns}
+        claims = [
+            F.when(
+                F.map_contains_key("old_data", name),
+                F.struct(parse_text(F.col("old_data")[name], kind).alias("value")),
+            ).alias(f"old_{name}")
+            for name, kind in typed.items()
+        ]
+        changes = materialize(self._all_event_states(events, *claims).distinct())
+        applied = changes.where("id IS NOT NULL")
+        changed_rows = keep_ids(self.snapshot_states(snapshot), applied.select("id"), spread="id")
+        by_row = Ordering.measure(applied, ["id"], ["last_lsn"])
+        traced = self._with_earlier_values(stack(applied, changed_rows), by_row)
+
+        actual = {name: f"_{name}.value" for name in typed} | {"id": "id"}
+        mismatches = " + ".join(
+            f"int(old_{name} IS NOT NULL AND NOT old_{name}.value <=> {value})"
+            for name, value in actual.items()
+        )
+        judged = (
+            stack(traced.where(f"{_LSN_OR_NULL} IS NOT NULL"), changes.where("id IS NULL"))
+            .fillna({"_was_live": False})
+            .withColumnsRenamed({"last_lsn": "lsn", "last_mod_type": "mod_type"})
+            .selectExpr("*", f"IF(mod_type = 'update' AND _was_live, {mismatches}, 0) AS differing")
+        )
+        problem = """CASE WHEN id IS NULL THEN 'no_id'
+                          WHEN mod_type = 'insert' AND _was_live THEN 'double_insert'
+                          WHEN mod_type IN ('update', 'delete') AND NOT _was_live THEN 'missing_row'
+                          WHEN differing > 0 THEN 'old_mismatch' END"""
+        listed = judged.selectExpr(
+            "lsn", "id", "mod_type", f"{problem} AS problem", "differing AS mismatch_count"
+        )
+        return listed.where("problem IS NOT NULL")
+
+    def _all_event_states(self, events: DataFrame, *more: Column) -> DataFrame:
+        values = []
+        for name, kind in self.columns.items():
+            text = F.expr(f"IF(mod_type = 'delete', NULL, data['{name}'])")
+            sets = f"mod_type = 'delete' OR map_contains_key(data, '{name}')"
+            values.append(parse_text(text, kind).alias(name))
+            values.append(F.expr(f"IF({sets}, lsn, NULL) AS {name}_lsn"))
+        return changes_for(events, self.table, self.schema).select(
+            parse_text(F.expr("data['id']"), "bigint").alias("id"),
+            F.expr("lsn AS last_lsn"),
+            F.expr("mod_type AS last_mod_type"),
+            *values,
+            *more,
+        )
+
+    def _with_earlier_values(self, states: DataFrame, by_row: Ordering) -> DataFrame:
+        """Add each column's value before the event as ``_<name>.value``, and ``_was_live``."""
         # A value travels in a struct, so that one set to null differs from one that isn't set.
         earlier = {
             f"_{name}": f"IF({name}_lsn IS NULL, NULL, struct({name} AS value))"
             for name in self.columns
         }
-        live = "last_mod_type != 'delete'"
-        traced = by_row.running(states, previous={**earlier, "_was_live": live})
+        return by_row.running(states, previous={**earlier, "_was_live": _IS_LIVE})
+
+    def _turning_points(self, states: DataFrame, by_row: Ordering) -> DataFrame:
+        """The events that change a row, with its values after each. A delete ``starts`` nothing."""
+        traced = self._with_earlier_values(states, by_row)
         altered = " OR ".join(
             f"({name}_lsn IS NOT NULL AND NOT {name} <=> _{name}.value)" for name in self.columns
         )
-        appears_or_goes = f"({live}) != coalesce(_was_live, false)"
+        appears_or_goes = f"({_IS_LIVE}) != coalesce(_was_live, false)"
         return traced.where(f"{appears_or_goes} OR {altered}").selectExpr(
             "id",
             "last_lsn",
-            f"{live} AS starts",
+            f"{_IS_LIVE} AS starts",
             *(f"IF({name}_lsn IS NULL, _{name}.value, {name}) AS {name}" for name in self.columns),
         )
 

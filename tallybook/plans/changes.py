@@ -55,6 +55,12 @@ def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.withColumnRenamed("id", "order_id")
 
 
+def change_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders' change events that don't follow from the snapshot and the events before them."""
+    snapshot, feed = FolderSource(spark, data_dir).snapshot("shop_orders", "change_events")
+    return ORDERS.without("note").problems(snapshot, feed).withColumnRenamed("id", "order_id")
+
+
 def holds_from_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current holds per team and shop from the snapshots and the feed, without the database."""
     orders, status_log, feed = FolderSource(spark, data_dir).snapshot(

@@ -23,8 +23,8 @@ _EVENTS = """feed AS (
 )"""
 
 
-def _value(column: str, data_type: str) -> str:
-    value = f"TRY_CAST(data['{column}'] AS {data_type})"
+def _value(column: str, data_type: str, image: str = "data") -> str:
+    value = f"TRY_CAST({image}['{column}'] AS {data_type})"
     return f"IF(isfinite({value}), {value}, NULL)" if data_type == "TIMESTAMPTZ" else value
 
 
@@ -108,3 +108,29 @@ STREAM_OPEN_ORDERS = f"""
 WITH {_EVENTS}, {order_facts(_ORDERS)}
 SELECT team_id, shop_id, count(*) AS tx_count, {money("sum(revenue)")} AS revenue_amount
 FROM facts WHERE is_open GROUP BY ALL"""
+
+_MISMATCHES = " + ".join(
+    f"""coalesce(map_contains(old_data, '{name}')
+                 AND {_value(name, kind, "old_data")} IS DISTINCT FROM was.{name}, false)::INT"""
+    for name, kind in _RECORD.items()
+)
+
+CHANGE_FEED_VALIDATION = f"""
+WITH {_EVENTS},
+earlier AS (
+    SELECT lsn, lag(step) OVER (PARTITION BY id ORDER BY lsn NULLS FIRST) AS was
+    FROM ({_ORDER_STEPS}) step
+),
+judged AS (
+    SELECT lsn, {_value("id", "BIGINT")} AS order_id, mod_type,
+           coalesce(was.mod_type <> 'delete', false) AS existed,
+           IF(existed AND mod_type = 'update', {_MISMATCHES}, 0) AS mismatch_count
+    FROM feed LEFT JOIN earlier USING (lsn) WHERE schema_name = 'public' AND table_name = 'orders'
+)
+SELECT lsn, order_id, mod_type,
+       CASE WHEN order_id IS NULL THEN 'no_id'
+            WHEN mod_type = 'insert' THEN IF(existed, 'double_insert', NULL)
+            WHEN NOT existed THEN 'missing_row'
+            WHEN mismatch_count > 0 THEN 'old_mismatch' END AS problem,
+       mismatch_count
+FROM judged WHERE problem IS NOT NULL"""

@@ -1,10 +1,10 @@
-"""Queries on the inventory audit log."""
+"""Queries on the inventory audit log, and on what each product sold."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.operators import inventory
+from tallybook.operators import inventory, sales
 from tallybook.operators.paging import load_bounds, with_cursor
 from tallybook.plans.inputs import new_target, read_table
 from tallybook.session import new_work_folder
@@ -13,6 +13,7 @@ from tallybook.streaming import inventory as streams
 from tallybook.streaming.runner import CATCH_UP
 
 STOCKTAKE = datetime(2026, 4, 1, tzinfo=UTC)
+SALES_SINCE = date(1995, 8, 1)
 
 
 def inventory_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +55,9 @@ def stream_inventory_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_target(spark, "stock")
     streams.follow_stock(FolderSource(spark, data_dir), target, CATCH_UP).awaitTermination()
     return target.read(streams.STOCK_TOTALS)
+
+
+def daily_sku_sales(spark: SparkSession, data_dir: str, since: date = SALES_SINCE) -> DataFrame:
+    """Each product's name, number of orders and items sold per day."""
+    tables = FolderSource(spark, data_dir).snapshot("lineitem", "orders", "part")
+    return sales.daily_sku_sales(*tables, since)

@@ -1,13 +1,16 @@
 """Queries on each team's and shop's books."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.jobs import ledger_tables
+from tallybook.jobs import ledger_tables, stat_tables
+from tallybook.jobs.backlog import INVENTORY_PAGING, JOURNAL_PAGING, inventory_loads, journal_loads
 from tallybook.jobs.journal_archive import JournalArchive
 from tallybook.jobs.quarantine import checked_shop_days, validate_journal
 from tallybook.operators import paging
@@ -22,6 +25,7 @@ from tallybook.operators.ledger import (
     statements,
 )
 from tallybook.operators.stacking import stack
+from tallybook.operators.steps import Chain, Check, Step
 from tallybook.plans.inputs import (
     LAST_DAY,
     LAST_MONTH,
@@ -37,11 +41,10 @@ from tallybook.session import new_work_folder
 from tallybook.sinks.tables import TableSet
 from tallybook.sources.folder import FolderSource
 from tallybook.streaming import ledger as streams
+from tallybook.streaming.inventory import inventory_archive
+from tallybook.streaming.matching import entry_states, follow_matching
 from tallybook.streaming.runner import CATCH_UP
 
-JOURNAL_PAGE = 5_000
-INVENTORY_PAGE = 4_000
-
 TEAM_SHOP_CODE_TOTALS = KeyedMetric(
     index=("team_id", "shop_id", "coa"),
     accumulated={"debit": "debit", "credit": "credit", "entry_count": "1"},
@@ -49,6 +52,18 @@ TEAM_SHOP_CODE_TOTALS = KeyedMetric(
 )
 
 
+def _rewrite_key(name: str, key: str) -> Step:
+    return Step(name, lambda entries: entries.withColumn("account_key", F.expr(key)))
+
+
+TIDY_ACCOUNTS = (
+    _rewrite_key("lower_case", f"translate(account_key, '{ascii_uppercase}', '{ascii_lowercase}')"),
+    _rewrite_key("wallet_is_cash", "IF(account_key = 'shopeepay', 'cash', account_key)"),
+    Step("complete", lambda rows: rows.dropna(subset=["team_id", "entry_time", "account_key"])),
+    Check("is_dated", "entry_time IS NOT NULL"),
+)
+
+
 def daily_team_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's daily debit, credit and net movement per account."""
     return metrics.daily_team_account(read_postings(spark, data_dir)).drop("last_entry_id")
@@ -145,13 +160,50 @@ def keyset_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     entries, transactions, inventory_log = FolderSource(spark, data_dir).snapshot(
         "journal_entries", "ledger_transactions", "inventory_log"
     )
-    of_journal = paging.keyset_pages(journal.booked_entries(entries, transactions), JOURNAL_PAGE)
-    of_inventory = paging.keyset_pages(inventory_log, INVENTORY_PAGE)
+    booked = journal.booked_entries(entries, transactions)
+    of_journal = paging.keyset_pages(booked, JOURNAL_PAGING.page_size)
+    of_inventory = paging.keyset_pages(inventory_log, INVENTORY_PAGING.page_size)
     return of_journal.selectExpr("'journal' AS source", "*").unionByName(
         of_inventory.selectExpr("'inventory' AS source", "*")
     )
 
 
+def backlog_catch_up(spark: SparkSession, data_dir: str, pages_before_stop: int = 2) -> DataFrame:
+    """Archive the journal and the inventory log page by page, with a stop after the first load."""
+    source, books = FolderSource(spark, data_dir), _new_archive(spark)
+    audit_log = inventory_archive(spark, new_work_folder(spark, "inventory-archive"))
+    archived = []
+    for loads, archive, pages in (
+        (partial(journal_loads, source, books), books.entries, JOURNAL_PAGING),
+        (partial(inventory_loads, source, audit_log), audit_log, INVENTORY_PAGING),
+    ):
+        next(loads(replace(pages, pages_per_load=pages_before_stop)))
+        sum(loads(pages))
+        rows = archive.read_with_batch_end("load_cursor")
+        archived.append(paging.with_page_numbers(rows, pages.page_size))
+    entries, changes = archived
+    return stack(
+        entries.selectExpr("*", "'journal' AS source", "entry_time AS event_time"),
+        changes.selectExpr("*", "'inventory' AS source", "change_at AS event_time"),
+    ).select(
+        "source", "id", "page_no", "event_time", "account_key", "shop_id", "action", "load_cursor"
+    )
+
+
+def stat_tables_publish(spark: SparkSession, data_dir: str, loads: int = LOADS) -> DataFrame:
+    """Publish the five statistics tables load by load, and return the team ones stacked."""
+    source, target = FolderSource(spark, data_dir), new_target(spark, "stat-tables")
+    names = (stat_tables.JOURNAL, stat_tables.READINGS)
+    for ends in zip(*(paging.load_bounds(source.table(n), loads) for n in names), strict=True):
+        stat_tables.refresh_stat_tables(source, target, through=dict(zip(names, ends, strict=True)))
+    accounts = target.read(ledger_tables.TEAM_ACCOUNT.name)
+    balances = target.read(stat_tables.TEAM_LAST_BALANCE.name)
+    return stack(
+        accounts.selectExpr("*", "IF(kind = 'coa', 'team_coa', 'team_account') AS metric"),
+        balances.selectExpr("*", "'team_last_balance' AS metric"),
+    ).select("metric", "team_id", "account", "id", "debit", "credit", "balance", "ts")
+
+
 def journal_incremental_ingest(spark: SparkSession, data_dir: str, loads: int = LOADS) -> DataFrame:
     """Archive the enriched journal in several runs, each from the last cursor, and return it."""
     return _ingested(spark, data_dir, loads).entries.read().drop("has_account")
@@ -190,6 +242,21 @@ def stream_daily_team_account(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(ledger_tables.DAILY_TEAM_ACCOUNT)
 
 
+def stream_user_steps(
+    spark: SparkSession, data_dir: str, steps: Chain = TIDY_ACCOUNTS
+) -> DataFrame:
+    """Build the daily team accounts from the journal as a stream, after the caller's own steps."""
+    target = _caught_up(spark, data_dir, partial(streams.follow_daily_team_account, steps=steps))
+    return target.read(ledger_tables.DAILY_TEAM_ACCOUNT).drop("last_entry_id")
+
+
+def stream_journal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match entries, transactions and shops as three streams, and return each entry's state."""
+    source, target = FolderSource(spark, data_dir), new_target(spark, "matching")
+    follow_matching(source, source, source, target, every=CATCH_UP).awaitTermination()
+    return entry_states(target)
+
+
 def stream_shop_closing_balance(
     spark: SparkSession, data_dir: str, as_of: date = LAST_DAY
 ) -> DataFrame:

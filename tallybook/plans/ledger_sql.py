@@ -188,3 +188,23 @@ _BOOKED_ENTRIES = f"""journal_entries
 
 KEYSET_PAGES = f"""
 {_pages("journal", _BOOKED_ENTRIES, 5000)} UNION ALL {_pages("inventory", "inventory_log", 4000)}"""
+
+STREAM_USER_STEPS = f"""
+WITH {POSTINGS},
+lowered AS (
+    SELECT * REPLACE (
+        translate(account, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS account)
+    FROM postings WHERE team_id IS NOT NULL AND day IS NOT NULL AND account IS NOT NULL
+),
+renamed AS (SELECT * REPLACE (IF(account = 'shopeepay', 'cash', account) AS account) FROM lowered)
+SELECT day, team_id, account, {SIGNED_MOVEMENT} FROM renamed GROUP BY ALL"""
+
+STREAM_JOURNAL_MATCHING = f"""
+WITH shops AS (SELECT transaction_id, max(shop_id) AS shop FROM transaction_shops GROUP BY ALL)
+SELECT e.*,
+       CASE WHEN e.transaction_id IS NULL THEN 'rejected' WHEN t.id IS NULL THEN 'pending'
+            WHEN {AFTER_LEDGER_CUTOFF} THEN 'booked' ELSE 'skipped' END AS state,
+       created AS transaction_created, IF(state = 'booked', shop, NULL) AS shop_id
+FROM journal_entries e
+LEFT JOIN ledger_transactions t ON t.id = e.transaction_id
+LEFT JOIN shops s ON s.transaction_id = e.transaction_id"""

@@ -21,6 +21,7 @@ HOT_COLUMNS = {
     "transaction_shops": ("transaction_id", "shop_id"),
     "balance_account_histories": ("account_id", "at"),
     "metric_cells": ("cell_key",),
+    "lineitem": ("l_orderkey", "l_partkey"),
 }
 # The logs, by their position column. They hold no nulls, and rows at one position are copies.
 LOGS = {"metric_cells": "seq", "change_events": "lsn", "wal_messages": "lsn"}

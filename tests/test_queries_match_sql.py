@@ -1,19 +1,23 @@
 """Every query that SQL can state returns exactly what its SQL does."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallybook.plans.registry import QUERIES
 from tests.hard_tables import land_hard_tables
-from tests.support import NOTHING_IS_SMALL, Landing, assert_matches_sql, plan_of
+from tests.support import NOTHING_IS_SMALL, Landing, assert_matches_sql
 
 # Steps that pair all rows, call Python row by row, use one task, or copy a table to every task.
 UNSCALABLE = ("Cartesian", "NestedLoop", "BatchEvalPython", "SinglePartition", "BroadcastExchange")
 # On tables this small a query mostly waits for its planning, so several are run at a time.
 CONCURRENT_QUERIES = 6
+# A setting by which a plan is traced to its query, even from within a stream.
+WATCHED_QUERY = "tests.watchedQuery"
 
 
 def sql_beside(name):
@@ -24,14 +28,43 @@ def sql_beside(name):
 SQL = {name: sql for name in QUERIES if (sql := sql_beside(name))}
 
 
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture(scope="module")
+def stored_plans(spark):
+    """By query, the plans of everything that it writes or checkpoints on the way to its result."""
+    plans = defaultdict(list)
+
+    def recording(action, rows_of):
+        def record(self, *arguments, **options):
+            rows = rows_of(self)
+            if name := rows.sparkSession.conf.get(WATCHED_QUERY, None):
+                plans[name].append(physical_plan(rows))
+            return action(self, *arguments, **options)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        frame = type(spark.range(0))
+        patch.setattr(frame, "checkpoint", recording(frame.checkpoint, lambda rows: rows))
+        for name in ("save", "parquet"):
+            write = recording(getattr(DataFrameWriter, name), lambda writer: writer._df)
+            patch.setattr(DataFrameWriter, name, write)
+        yield plans
+
+
 @pytest.fixture(scope="module")
-def start_queries(request, spark):
+def start_queries(request, spark, stored_plans):
     """Starts the queries that a test was selected for, each in a session of its own."""
 
     def run(name, data_dir, settings):
         session = spark.newSession()
         for setting, value in settings.items():
             session.conf.set(setting, value)
+        if settings:
+            session.conf.set(WATCHED_QUERY, name)
         result = QUERIES[name](session, data_dir)
         return result, result.toArrow()
 
@@ -65,9 +98,9 @@ def test_on_sample_tables(on_sample_tables, name):
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_with_hot_keys_and_no_broadcasts(on_hard_tables, name):
+def test_with_hot_keys_and_no_broadcasts(on_hard_tables, stored_plans, name):
     data_dir, running = on_hard_tables
     result, rows = running[name].result()
     assert_matches_sql(rows, data_dir, SQL[name])
-    plan = plan_of(result)
+    plan = "".join([*stored_plans[name], physical_plan(result)])
     assert [step for step in UNSCALABLE if step in plan] == []

@@ -127,7 +127,8 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     ``kept`` is binary, since a repeat may begin or end in the middle of a character.
     """
-    per_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    span = F.struct("start", "length")
+    per_doc = spans.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
     return id_and_text(docs).join(per_doc, "doc_id", "left").mapInArrow(_cut, _KEPT)
 
 
@@ -139,7 +140,7 @@ def _merge_scan(batch: DataFrame, levels: list[DataFrame]) -> DataFrame:
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     previous, last = F.lag("digest").over(in_order), F.last("digest").over(whole_group)
     return (
-        stacked([batch, *met])
+        stack(batch, *met)
         .withColumns({"previous": previous, "last": last})
         .withColumn("repeat", F.expr("digest IS NULL OR digest <=> previous"))
         .where("repeat OR previous IS NOT NULL OR digest != last OR salt != 0")
@@ -246,8 +247,9 @@ def _compare_group(ties: pa.Table, window: int, shards: int) -> pa.Table:
     )
     shard = digests[unsettled].view(np.int64)[::2] % shards
     order = np.argsort(shard)
-    bounds = run_bounds(shard[order])
-    parcels = {"shard": shard[order][bounds[:-1]], "windows": binary_array(passed_on[order], bounds)}
+    shard, passed_on = shard[order], passed_on[order]
+    bounds = run_bounds(shard)
+    parcels = {"shard": shard[bounds[:-1]], "windows": binary_array(passed_on, bounds)}
     settled = pa.table(windows.take(repeats).merged()._asdict())
     return pa.concat_tables([settled, pa.table(parcels)], promote_options="default")
 

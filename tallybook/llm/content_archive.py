@@ -43,7 +43,9 @@ class ContentArchive:
         self._add_payloads(records)
         self._add_headers(records.select(_digest(F.col("payload")), "header").distinct())
 
-    def add_pages(self, pages: DataFrame, captured_at: datetime, min_revisit_bytes: int = 0) -> None:
+    def add_pages(
+        self, pages: DataFrame, captured_at: datetime, min_revisit_bytes: int = 0
+    ) -> None:
         """Store a record for each ``page_id``, with its ``url`` and its ``html`` in UTF-8.
 
         Among these pages, those with equal payloads of at least ``min_revisit_bytes`` are revisits

@@ -19,6 +19,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -171,12 +172,14 @@ class PermutationIndex:
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    vectors = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS vector")
+    vectors = rows.selectExpr(
+        "bigint(vec_id) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS vector"
+    )
     finite = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
     return one_row_per_id(vectors, "vec_id", "vector").where(finite)
 
 
-def _shipped(pivots: DataFrame):
+def _shipped(pivots: DataFrame) -> Broadcast[np.ndarray]:
     """The pivots, of which there are at most `MAX_PIVOTS`, as a matrix on every executor."""
     matrix = _matrix(pivots.toArrow().sort_by("lot")["vector"].combine_chunks())
     return pivots.sparkSession.sparkContext.broadcast(matrix)
@@ -269,8 +272,8 @@ def _search(
         listed = np.flatnonzero(is_listed & (ids != query_id))
         distances = np.sqrt(np.square(vectors[listed] - point).sum(axis=1))
         best = np.argsort(distances, kind="stable")[:neighbours]
-        slots = listed[best]
+        slots, asker = listed[best], np.full(len(best), query_id)
         probe = np.argsort(order)[homes[slots]]
-        found.append([np.full(len(best), query_id), ids[slots], distances[best], ahead[slots], probe])
+        found.append([asker, ids[slots], distances[best], ahead[slots], probe])
     columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
     return pa.table(columns, names=["query_id", "vec_id", "score", "ahead", "probe"])

@@ -29,13 +29,10 @@ class Rule(NamedTuple):
     min_chars: int
 
 
-# The shapes that count as secrets wherever they occur: assigned values, access key ids, hex strings.
+# What counts as a secret wherever it occurs: assigned values, access key ids and hex strings.
+_SECRET_NAME = "(?i:(password|passwd|secret|token|api_?key))"
 BASE_RULES = (
-    Rule(
-        "assign",
-        r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        12,
-    ),
+    Rule("assign", _SECRET_NAME + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12),
     Rule("access", r"(AKIA[A-Z0-9]+)", 18),
     Rule("hex", r"([0-9a-f]{16,})", 16),
 )

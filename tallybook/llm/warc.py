@@ -120,7 +120,9 @@ def describe_captures(records: DataFrame) -> DataFrame:
     )
     listed = stored(listed, "captures")
     responses = listed.where("record_type = 'response'")
-    originals = responses.selectExpr("record_id AS original_id", "page_id AS refers_to", "size", "sha1")
+    originals = responses.selectExpr(
+        "record_id AS original_id", "page_id AS refers_to", "size", "sha1"
+    )
     revisits = listed.where("record_type = 'revisit'").drop("size", "sha1")
     return (
         revisits.join(originals, "original_id", "left")

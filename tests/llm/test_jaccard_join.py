@@ -78,7 +78,8 @@ def test_long_chains_contract_although_no_task_holds_them(spark, monkeypatch):
     with Scratch(spark, "chains") as scratch:
         labels = components.label_components(links, scratch).collect()
     assert sorted(node for node, _ in labels) == list(range(1002))
-    assert len({(node % 2, label) for node, label in labels}) == len(set(dict(labels).values())) == 2
+    assert len({(node % 2, label) for node, label in labels}) == 2
+    assert len({label for _, label in labels}) == 2
 
 
 def test_an_empty_table(spark):

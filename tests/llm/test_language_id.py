@@ -45,8 +45,10 @@ def test_odd_texts_and_rows(spark, model):
     judged = identify_languages(with_odd_rows(documents(spark, texts)), model).collect()
     assert len(judged) == 3 * len(texts)
     for row in judged:
-        has_letter = any(char.isalpha() for char in row.text or "")
-        assert row.lang_pred in SYLLABLES if has_letter else (row.lang_pred, row.score) == ("und", 0)
+        if any(char.isalpha() for char in row.text or ""):
+            assert row.lang_pred in SYLLABLES
+        else:
+            assert (row.lang_pred, row.score) == ("und", 0)
         assert row.guess == "mine"
     assert {row.lang_pred for row in judged if row.text == texts[-1]} == {"pt"}
     assert identify_languages(documents(spark, []), model).collect() == []

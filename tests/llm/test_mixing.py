@@ -25,7 +25,7 @@ def test_sizes_of_odd_texts_and_rows(spark):
 
 
 def test_capped_sources_pass_their_excess_on(spark):
-    # By code point the order is Z, a, é, null, so they weigh 1, 2, 3, 1. Capping é lifts a to its cap.
+    # By code point, Z, a, é and null weigh 1, 2, 3 and 1. Capping é lifts a to its cap.
     docs = corpus(spark, {"a": 12, "é": 1, None: 40, "Z": 47})
     plan = queries.curriculum_plan(docs).collect()
     targets = {row.source: row.target for row in plan}

@@ -42,7 +42,8 @@ def test_updated_and_fresh_fingerprints_of_odd_rows(spark):
 
 def test_likeness_estimates_the_shared_paragraphs(spark):
     edits = [paragraphs(99, -1, -1), *(paragraphs(i, i + 100) for i in (10, 50, 100))]
-    rows = [(i, paragraphs(0, 100), edit, None) for i, edit in enumerate(edits)] + [(4, *[None] * 3)]
+    rows = [(i, paragraphs(0, 100), edit, None) for i, edit in enumerate(edits)]
+    rows.append((4, None, None, None))
     compared = hashes.compare_texts(rows_of(spark, VERSIONS, rows), ["edited"]).orderBy("doc_id")
     near = [row.near_edited for row in compared.collect()]
     assert near[0] == near[4] == 1

@@ -46,7 +46,8 @@ def test_odd_vectors_ties_and_few_candidates(spark, tmp_path):
     useless = [None, [], [0, 0], [1, None], [1, float("nan")], [1, float("inf")], [1, 0, 0]]
     vectors = [[1, 0], [1, 3], [1, -3], [1, 0], *useless]
     rows = with_odd_rows(rows_of(spark, VECTORS, list(enumerate(vectors))), "vec_id")
-    found = PermutationIndex.build(rows, str(tmp_path)).search(rows.where("vec_id NOT IN (1, 2, 3)"))
+    index = PermutationIndex.build(rows, str(tmp_path))
+    found = index.search(rows.where("vec_id NOT IN (1, 2, 3)"))
     assert sorted(tuples(found)) == [(0, 1, 3, 0.0), (0, 2, 1, 3.0), (0, 3, 2, 3.0)]
 
 
@@ -56,6 +57,6 @@ def test_an_empty_table(spark, tmp_path):
 
 
 def test_recall_on_the_sample(spark, data_root):
-    vectors = dict(tuples(sample(data_root / "sf0.1", "embeddings").select(["vec_id", "embedding"])))
+    vectors = dict(row[:2] for row in tuples(sample(data_root / "sf0.1", "embeddings")))
     found = queries.nearest_neighbours(spark, str(data_root / "sf0.1"))
     assert recall_of(found, vectors, [i for i in vectors if i % 100 == 0]) >= 0.9

@@ -35,7 +35,7 @@ def record(fields: bytes, block: bytes) -> bytes:
 
 @pytest.mark.parametrize("min_bytes", [0, 5])
 def test_odd_pages_come_back_from_files(spark, tmp_path, min_bytes):
-    bodies = [None, "", "é", "é", "<p>same</p>", "\r\n\r\nWARC/1.1\r\n", "<p>same</p>", "x" * 5_000_000]
+    bodies = [None, "", "é", "é", "<p>same", "\r\n\r\nWARC/1.1\r\n", "<p>same", "x" * 5_000_000]
     urls = [None, "", "http://a.example/\r\nWARC-Type: forged", "http://a.example/é b"]
     pages = [(i - 2, urls[i % 4], html) for i, html in enumerate(bodies)]
     archive = ContentArchive(spark, str(tmp_path / "archive"))

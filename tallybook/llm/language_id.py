@@ -21,6 +21,8 @@ from tallybook.llm.frames import Scratch, free_name
 
 UNDETERMINED = "und"
 EXAMPLES_PER_LANGUAGE = 1_500
+# The model goes to every executor and grows with the square of the number of rivals.
+MAX_LANGUAGES = 200
 
 # ISO 639-1 codes of languages that are easily confused, by family.
 FAMILIES = {
@@ -101,12 +103,16 @@ def fit_language_model(
             texts, chosen by their hash. No side of a machine is trained on more than that many.
     """
     labelled = labelled.select("text", "lang").where("lang IS NOT NULL")
+    counts = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"a model can't tell more than {MAX_LANGUAGES} languages apart")
     with Scratch(labelled.sparkSession, "language-examples") as scratch:
-        shares = labelled.groupBy("lang").agg((examples_per_language / F.count("*")).alias("share"))
+        names = F.lit(list(counts)).cast("array<string>")
+        sizes = F.map_from_arrays(names, F.lit(list(counts.values())).cast("array<bigint>"))
         lot = F.xxhash64("text") / 2.0**64 + 0.5
-        # One row per language, as in the model itself.
-        sample = labelled.join(F.broadcast(shares), "lang").where(lot <= F.col("share"))
-        sample = sample.select("lang", "text", (lot / F.least("share", F.lit(1.0))).alias("lot"))
+        share = examples_per_language / sizes[F.col("lang")]
+        sample = labelled.where(lot <= share)
+        sample = sample.select("lang", "text", (lot / F.least(share, F.lit(1.0))).alias("lot"))
         sample = scratch.table(sample.where(F.col("text").rlike(r"\p{L}")).distinct())
         found = [row.lang for row in sample.select("lang").distinct().collect()]
         members = _members_by_family(found, families)

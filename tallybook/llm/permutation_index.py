@@ -101,13 +101,14 @@ class PermutationIndex:
         """
         spark, vectors = rows.sparkSession, _usable(rows)
         folder = Folder(spark, path)
-        lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-        length, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
+        lengths = vectors.groupBy(F.size("vector").alias("length")).agg(
+            F.count("*").alias("count"), F.approx_count_distinct(F.xxhash64("vector"))
+        )
+        length, count, distinct = lengths.orderBy(F.desc("count"), "length").first() or (0, 0, 0)
         vectors = vectors.where(F.size("vector") == length)
 
         wanted = min(max(4 * math.isqrt(count), MIN_PIVOTS), MAX_PIVOTS)
-        lots = vectors.select((F.xxhash64("vector") / 2.0**64 + 0.5).alias("lot"), "vector")
-        drawn = lots.dropDuplicates(["lot"]).orderBy("lot").limit(wanted)
+        drawn = _drawn(vectors.select("vector"), "vector", wanted, distinct)
         pivots = _shipped(write_table(drawn, folder / "pivots"))
 
         def nearest_pivot(column: pa.Array) -> pa.Array:
@@ -122,7 +123,7 @@ class PermutationIndex:
             shards = homed.withColumn("shard", _shard_of_row(layout)).groupBy("shard")
             posted = shards.applyInArrow(lambda s: _post(s, pivots.value, layout.depth), _SHARDS)
             write_table(posted, folder / "shards")
-            sample = scratch.table(homed.orderBy(F.xxhash64("vec_id")).limit(TUNING_QUERIES))
+            sample = scratch.table(_drawn(homed, "vec_id", TUNING_QUERIES, count))
             settings = cls(spark, path, layout)._tuned(sample, neighbours, recall)
         folder.create_text("settings.json", json.dumps(asdict(settings)))
         return cls(spark, path, settings)
@@ -179,6 +180,13 @@ def _usable(rows: DataFrame) -> DataFrame:
     return one_row_per_id(vectors, "vec_id", "vector").where(finite)
 
 
+def _drawn(rows: DataFrame, column: str, wanted: int, distinct: int) -> DataFrame:
+    """A row for each of ``wanted`` values, drawn by ``lot`` from about ``distinct`` in a column."""
+    lots = rows.withColumn("lot", F.xxhash64(column) / 2.0**64 + 0.5)
+    likely = lots.where(F.col("lot") * distinct <= 2 * wanted)
+    return likely.dropDuplicates(["lot"]).orderBy("lot").limit(wanted)
+
+
 def _shipped(pivots: DataFrame) -> Broadcast[np.ndarray]:
     """The pivots, of which there are at most `MAX_PIVOTS`, as a matrix on every executor."""
     matrix = _matrix(pivots.toArrow().sort_by("lot")["vector"].combine_chunks())

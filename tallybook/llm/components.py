@@ -32,7 +32,9 @@ def label_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         links = rounds[-1].selectExpr("explode(array_remove(roots, component))", "component")
         if not (count := links.count()):
             break
+        # In this order a retried task contracts the same links together.
         links = links.repartition(math.ceil(count / LINKS_AT_ONCE))
+        links = links.sortWithinPartitions(*links.columns)
 
     labels = rounds.pop().drop("roots")
     for earlier in reversed(rounds):

@@ -107,8 +107,10 @@ class SuffixIndex:
             known_id, findings = runs.last_id, []
             for batch in batches:
                 last_id = runs.last_id_with(batch)
+                # In this order a retried task forms the same chunks, and so salts the same rows.
+                in_order = id_and_text(batch).sortWithinPartitions("doc_id")
                 suffixes = partial(_suffixes, window=self.min_bytes)
-                run = runs.write(id_and_text(batch).mapInArrow(suffixes, _LEVELS.schema))
+                run = runs.write(in_order.mapInArrow(suffixes, _LEVELS.schema))
                 findings.append(scratch.table(_merge_scan(runs.read(run), runs.read_all())))
                 runs.add(run, last_id)
             found = stack(*findings)
@@ -193,7 +195,6 @@ def _compare(ties: DataFrame, corpus: DataFrame, window: int, scratch: Scratch)
 
 def _suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        chunk = chunk.sort_by("doc_id")
         found = find_stretches(*flat_bytes(chunk["text"]), window)
         spans = Spans(chunk["doc_id"].to_numpy()[found.row], found.start, found.length)
         is_copy = seen_before(found.digest)

@@ -140,8 +140,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pa.Array) -> pa.Array:
         return model.predict(texts)
 
-    guess = free_name(docs, "guess")
-    guessed = docs.withColumn(guess, F.arrow_udf(predict, "lang_pred STRING, score DOUBLE")("text"))
+    guess, judge = free_name(docs, "guess"), F.arrow_udf(predict, "lang_pred STRING, score DOUBLE")
+    guessed = docs.withColumn(guess, judge(F.col("text").cast("string")))
     fields = {name: F.col(guess)[name] for name in ("lang_pred", "score")}
     return guessed.withColumns(fields).drop(guess)
 

@@ -27,7 +27,7 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     A null text has size 0; any other is counted whole. Rows without an id are left out, rows that
     share one count once (see `one_row_per_id`), and other columns are ignored.
     """
-    size = F.arrow_udf(_count_words, "BIGINT")("text").alias("size")
+    size = F.arrow_udf(_count_words, "BIGINT")(F.col("text").cast("string")).alias("size")
     return stored(one_row_per_id(docs).select("doc_id", "source", size), "sizes")
 
 

@@ -90,7 +90,7 @@ def scan_secrets(
         "doc_id",
         F.struct(F.col(repository).alias("name")).alias("repository"),
         F.struct(F.col(owner).alias("name")).alias("owner"),
-        F.arrow_udf(_scan, _CANDIDATES)("text").alias("candidates"),
+        F.arrow_udf(_scan, _CANDIDATES)(F.col("text").cast("string")).alias("candidates"),
     )
     scanned = stored(scanned, "secret-candidates")
     candidates = scanned.select("row", "repository", "owner", F.inline("candidates"))

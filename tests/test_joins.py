@@ -5,9 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallybook.operators.id_sets import keep_ids, pack_ids, unpack_ids
+from tallybook.operators.id_sets import drop_ids, keep_ids, pack_ids, unpack_ids
 from tallybook.operators.joins import Probe, join_lookup
-from tallybook.operators.ledger.journal import MAX_ACCOUNTS_SETTING, with_account
+from tallybook.operators.ledger.journal import with_account
 from tallybook.operators.paging import covering_ranges, in_ranges
 from tallybook.plans import ledger, orders
 from tallybook.session import session_settings
@@ -40,12 +40,20 @@ def test_a_key_with_half_of_the_rows_is_spread_over_tasks(spark):
     assert sum(sizes) == 40_000 and max(sizes) < 10_000
 
 
-@pytest.mark.usefixtures("no_broadcast")
-def test_accounts_are_broadcast_up_to_their_own_limit(spark, books):
+def test_accounts_of_unknown_size_are_broadcast_by_their_bytes(spark, books):
     entries, accounts = books.source.snapshot("journal_entries", "accounts")
-    for limit, broadcast in ((accounts.count(), True), (accounts.count() - 1, False)):
-        with session_settings(spark, {MAX_ACCOUNTS_SETTING: str(limit)}):
-            assert ("BroadcastExchange" in plan_of(with_account(entries, accounts))) == broadcast
+    unmeasured = spark.createDataFrame(accounts.collect(), accounts.schema)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        for width, broadcast in ((1, True), (100, False)):
+            widened = unmeasured.withColumn("account_key", F.repeat("account_key", width))
+            assert ("BroadcastExchange" in plan_of(with_account(entries, widened))) == broadcast
+
+
+@pytest.mark.usefixtures("either_join")
+def test_dropping_ids_leaves_the_others_and_nulls(spark):
+    facts = frame(spark, "id BIGINT, key BIGINT", enumerate([*EDGE_IDS, None]))
+    left = drop_ids(facts, frame(spark, "key BIGINT", [(i,) for i in EDGE_IDS[::2]]), spread="id")
+    assert_same_rows(left.select("key"), [(i,) for i in [*EDGE_IDS[1::2], None]])
 
 
 def test_packed_ids_unpack_to_themselves_in_order(spark):

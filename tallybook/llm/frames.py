@@ -75,6 +75,14 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return rows.groupBy(key).agg(chosen.alias("chosen")).select("chosen.*")
 
 
+def never_broadcast(per_document: DataFrame) -> DataFrame:
+    """Mark results that grow with the corpus for a merge join, whatever the size of their files.
+
+    Positions and ids compress so well that Spark would take them for far smaller than they are.
+    """
+    return per_document.hint("merge")
+
+
 def free_name(rows: DataFrame, wanted: str) -> str:
     """``wanted``, lengthened until no column of ``rows`` has that name."""
     taken = {name.lower() for name in rows.columns}

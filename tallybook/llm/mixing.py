@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm.arrays import flat_bytes, text_chunks
-from tallybook.llm.frames import free_name, one_row_per_id, stored, with_total_before
+from tallybook.llm.frames import (
+    free_name,
+    never_broadcast,
+    one_row_per_id,
+    stored,
+    with_total_before,
+)
+from tallybook.operators.joins import join_lookup
 
 MAX_EPOCHS = 3
 
@@ -80,7 +87,7 @@ def plan_mix(
     )
     positions = F.transform(middles, lambda middle: _moment_of(middle / F.col("target")))
     return (
-        lined_up.join(sources, "key")
+        join_lookup(lined_up, sources, ["key"], spread="doc_id")
         .withColumn("positions", positions)
         .withColumn("taken", F.expr("size * size(positions)"))
         .select("doc_id", "key.source", "size", "source_size", "target", "taken", "positions")
@@ -96,7 +103,7 @@ def training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     docs = one_row_per_id(docs).drop("epoch", "position")
     positions = free_name(docs, "positions")
     taken = plan.where("taken > 0").select("doc_id", F.col("positions").alias(positions))
-    copies = docs.join(taken, "doc_id").select(
+    copies = docs.join(never_broadcast(taken), "doc_id").select(
         "*", F.posexplode(positions).alias("epoch", "position")
     )
     return copies.drop(positions).orderBy("position", "doc_id", "epoch")

@@ -21,7 +21,7 @@ from tallybook.llm.arrays import (
     scrambled,
     text_chunks,
 )
-from tallybook.llm.frames import id_and_text, stored, with_total_before
+from tallybook.llm.frames import id_and_text, never_broadcast, stored, with_total_before
 from tallybook.llm.hilbert import hilbert_keys
 from tallybook.llm.tokenizing import CorpusTokenizer
 
@@ -66,7 +66,7 @@ def pack_documents(
     tokenized = stored(tokenized.withColumns(extras), "tokens")
     order = ["curve_key", "doc_id", "checksum", "row"]
     places = with_total_before(tokenized.drop("ids"), order, "doc_tokens").select("row", "before")
-    return tokenized.join(places, "row").mapInArrow(
+    return tokenized.join(never_broadcast(places), "row").mapInArrow(
         lambda batches: _cut_into_pieces(batches, length, stored_as), _PIECES
     )
 

@@ -35,7 +35,14 @@ from tallybook.llm.arrays import (
     seen_before,
     text_chunks,
 )
-from tallybook.llm.frames import Scratch, id_and_text, id_batches, one_row_per_id, stored
+from tallybook.llm.frames import (
+    Scratch,
+    id_and_text,
+    id_batches,
+    never_broadcast,
+    one_row_per_id,
+    stored,
+)
 from tallybook.llm.sorted_runs import RunLayout, SortedRuns
 from tallybook.llm.stretches import Spans, find_stretches, windows_of
 from tallybook.operators.stacking import stack
@@ -131,7 +138,8 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """
     span = F.struct("start", "length")
     per_doc = spans.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
-    return id_and_text(docs).join(per_doc, "doc_id", "left").mapInArrow(_cut, _KEPT)
+    marked = id_and_text(docs).join(never_broadcast(per_doc), "doc_id", "left")
+    return marked.mapInArrow(_cut, _KEPT)
 
 
 def _merge_scan(batch: DataFrame, levels: list[DataFrame]) -> DataFrame:
@@ -176,7 +184,7 @@ def _compare(ties: DataFrame, corpus: DataFrame, window: int, scratch: Scratch)
         .agg(F.collect_list(tie).alias("ties"))
     )
     compared = scratch.table(
-        corpus.join(per_doc, "doc_id")
+        corpus.join(never_broadcast(per_doc), "doc_id")
         .mapInArrow(_fetch, f"group BIGINT, crowded BOOLEAN, {_SPANS}, content BINARY")
         .groupBy("group")
         .applyInArrow(

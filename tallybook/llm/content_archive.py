@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallybook.files import Folder
 from tallybook.llm.frames import Scratch, one_row_per_id, write_table
 from tallybook.llm.warc import capture_header, sha1_base32
+from tallybook.operators.joins import join_lookup
 
 _SCHEMAS = {
     "payloads": "digest BINARY, payload BINARY",
@@ -70,7 +71,8 @@ class ContentArchive:
                 .where("copies > 1")
             )
             original = F.expr("IF(original.page_id != capture.page_id, original, NULL)")
-            headers = captures.join(originals, "key", "left").select(
+            traced = join_lookup(captures, originals, ["key"], spread="capture", how="left")
+            headers = traced.select(
                 F.when(original.isNull(), F.col("key.digest")).alias("digest"),
                 capture_header(F.col("capture"), original, captured_at).alias("header"),
             )
@@ -82,12 +84,11 @@ class ContentArchive:
         complaint = F.concat(F.lit("missing or damaged payload "), F.lower(F.hex("digest")))
         is_intact = _digest(F.col("payload")) == F.col("digest")
         verified = F.when(is_intact, F.col("payload")).otherwise(F.raise_error(complaint))
-        return (
-            headers.where("digest IS NOT NULL")
-            .join(self.table("payloads"), "digest", "left")
-            .select("header", verified.alias("payload"))
-            .union(headers.where("digest IS NULL").select("header", F.lit(b"")))
-        )
+        filled, empty = headers.where("digest IS NOT NULL"), headers.where("digest IS NULL")
+        payloads = self.table("payloads")
+        joined = join_lookup(filled, payloads, ["digest"], spread="header", how="left")
+        rebuilt = joined.select("header", verified.alias("payload"))
+        return rebuilt.union(empty.select("header", F.lit(b"")))
 
     def _add_payloads(self, rows: DataFrame) -> None:
         distinct = rows.select("payload").where("octet_length(payload) > 0").distinct()

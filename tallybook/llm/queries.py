@@ -2,6 +2,7 @@
 
 import os
 from datetime import UTC, datetime
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,25 +91,33 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets. A document counts as a repository, and its source as the owner."""
+    """Each document's secrets. A document counts as a repository, and its source as the owner.
 
-    def having(field: str, *values: str) -> Column:
-        return F.filter("secrets", lambda secret: secret[field].isin(*values))
+    ``spans`` lists the matches of the base rules and, as kind 'live', each credential that turned
+    out to be specific to its owners.
+    """
 
-    def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(spans, ",")
+    def having(field: str, value: str) -> Column:
+        return F.filter("secrets", lambda secret: secret[field] == value)
 
-    def counts(field: str, *values: str) -> list[Column]:
-        return [F.size(having(field, value)).cast("bigint").alias(f"n_{value}") for value in values]
+    def listed(kinds: dict[str, Column]) -> Column:
+        def spans(order: int, kind: str) -> Column:
+            labels = (F.lit(order).alias("order"), F.lit(kind).alias("kind"))
+            return F.transform(
+                kinds[kind], lambda s: F.struct(s.start.alias("start"), *labels, s.end.alias("end"))
+            )
 
-    base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+        in_order = F.sort_array(F.concat(*starmap(spans, enumerate(kinds))))
+        spelled = F.transform(in_order, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        return F.array_join(F.array_distinct(spelled), ",")
+
+    base = {rule.kind: having("kind", rule.kind) for rule in secret_scan.BASE_RULES}
     return secret_scan.scan_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",
-        *counts("kind", *base_kinds),
-        F.sha2(listed(having("kind", *base_kinds)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
-        *counts("verdict", "live", "example"),
+        *(F.size(found).cast("bigint").alias(f"n_{kind}") for kind, found in base.items()),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(base | {"live": having("verdict", "live")}).alias("spans"),
+        F.size(having("verdict", "example")).cast("bigint").alias("n_examples"),
     )
 
 

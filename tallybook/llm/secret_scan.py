@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm.frames import stored
+from tallybook.operators.joins import join_lookup
 
 
 class Rule(NamedTuple):
@@ -94,7 +95,7 @@ def scan_secrets(
     )
     scanned = stored(scanned, "secret-candidates")
     candidates = scanned.select("row", "repository", "owner", F.inline("candidates"))
-    spread = candidates.groupBy("hash").agg(
+    holders = candidates.groupBy("hash").agg(
         F.count_distinct("repository").alias("n_repositories"),
         F.count_distinct("owner").alias("n_owners"),
     )
@@ -105,7 +106,7 @@ def scan_secrets(
     kind = F.lit([rule.kind for rule in _RULES])[F.col("rule")]
     secret = F.struct("kind", "start", "end", "hash", "n_repositories", "n_owners", "verdict")
     per_row = (
-        candidates.join(stored(spread, "secret-owners"), "hash")
+        join_lookup(candidates, stored(holders, "secret-owners"), ["hash"], spread="row")
         .withColumns({"kind": kind, "verdict": verdict.otherwise("placeholder")})
         .where(f"kind != '{OPAQUE.kind}' OR verdict = 'live'")
         .groupBy("row")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallybook.files import Folder
 from tallybook.llm.arrays import CHUNK_BYTES
 from tallybook.llm.frames import FREE_SHUFFLE_FILES, stored
+from tallybook.operators.joins import join_lookup
 from tallybook.session import session_settings
 
 RECORDS_PER_FILE = 10_000
@@ -125,7 +126,7 @@ def describe_captures(records: DataFrame) -> DataFrame:
     )
     revisits = listed.where("record_type = 'revisit'").drop("size", "sha1")
     return (
-        revisits.join(originals, "original_id", "left")
+        join_lookup(revisits, originals, ["original_id"], spread="record_id", how="left")
         .unionByName(responses, allowMissingColumns=True)
         .withColumnsRenamed({"size": "payload_bytes", "sha1": "payload_digest"})
         .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")

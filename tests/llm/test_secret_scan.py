@@ -67,5 +67,9 @@ def test_the_query_on_the_sample(spark, data_root):
         counts = [sum(span[1] == order for span in spans) for order in range(3)]
         digest = hashlib.sha256(",".join(span[2] for span in spans).encode()).hexdigest()
         expected.append((doc["doc_id"], *counts, digest))
-    result = queries.document_secrets(spark, str(data_root / "sf0.01"))
-    assert_same_rows(result.select(result.columns[:5]), expected)
+    rows = queries.document_secrets(spark, str(data_root / "sf0.01")).collect()
+    assert_same_rows([row[:5] for row in rows], expected)
+    assert any("live:" in row.spans for row in rows)
+    for row in rows:
+        base = ",".join(span for span in row.spans.split(",") if not span.startswith("live:"))
+        assert hashlib.sha256(base.encode()).hexdigest() == row.base_sha256

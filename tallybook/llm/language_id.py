@@ -102,8 +102,9 @@ def fit_language_model(
         examples_per_language: the expected size of each language's sample of whole, distinct
             texts, chosen by their hash. No side of a machine is trained on more than that many.
     """
-    labelled = labelled.select("text", "lang").where("lang IS NOT NULL")
-    counts = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    distinct_texts = F.approx_count_distinct(F.xxhash64("text"))
+    counts = dict(labelled.groupBy("lang").agg(distinct_texts).take(MAX_LANGUAGES + 1))
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"a model can't tell more than {MAX_LANGUAGES} languages apart")
     with Scratch(labelled.sparkSession, "language-examples") as scratch:
@@ -111,16 +112,15 @@ def fit_language_model(
         sizes = F.map_from_arrays(names, F.lit(list(counts.values())).cast("array<bigint>"))
         lot = F.xxhash64("text") / 2.0**64 + 0.5
         share = examples_per_language / sizes[F.col("lang")]
-        sample = labelled.where(lot <= share)
-        sample = sample.select("lang", "text", (lot / F.least(share, F.lit(1.0))).alias("lot"))
-        sample = scratch.table(sample.where(F.col("text").rlike(r"\p{L}")).distinct())
-        found = [row.lang for row in sample.select("lang").distinct().collect()]
+        sample = labelled.select("lang", "text", (lot / share).alias("lot")).where("lot <= 1")
+        sample = scratch.table(sample.distinct())
+        found = dict(sample.groupBy("lang").min("lot").collect())
         members = _members_by_family(found, families)
         duels = [
             *combinations(members.values(), 2),
             *(([a], [b]) for group in members.values() for a, b in combinations(group, 2)),
         ]
-        machines = iter(_train_machines(sample, duels, examples_per_language))
+        machines = iter(_train_machines(sample, found, duels, examples_per_language))
 
     def contest(rivals: Sequence[str]) -> Contest:
         weights = [next(machines) for _ in combinations(rivals, 2)]
@@ -157,20 +157,24 @@ def _members_by_family(
 
 
 def _train_machines(
-    sample: DataFrame, duels: Sequence[tuple[Sequence[str], Sequence[str]]], per_side: int
+    sample: DataFrame,
+    least_lots: Mapping[str, float],
+    duels: Sequence[tuple[Sequence[str], Sequence[str]]],
+    per_side: int,
 ) -> list[list[float]]:
-    """The weights for each duel between two sets of languages."""
+    """The weights for each duel between two sets of languages, which share a side's room."""
     sides = [
-        (number, language, sign)
+        (number, language, sign, max(1 / len(languages), least_lots[language]))
         for number, duel in enumerate(duels)
         for languages, sign in zip(duel, (1, -1), strict=True)
         for language in languages
     ]
     if not sides:
         return []
-    sides = pa.table(list(zip(*sides, strict=True)), names=["duel", "lang", "sign"])
+    sides = pa.table(list(zip(*sides, strict=True)), names=["duel", "lang", "sign", "room"])
     trained = (
         sample.join(F.broadcast(sample.sparkSession.createDataFrame(sides)), "lang")
+        .where("lot <= room")
         .groupBy("duel")
         .applyInArrow(lambda rows: _train(rows, per_side), "duel BIGINT, weights ARRAY<FLOAT>")
     )

@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names. Every stage reads
+texts whole, however long, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,32 +17,50 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language can't be told."""
+    """Drop the documents whose language can't be told, as that of a null or letterless text can't.
+
+    Each row is judged by its text alone, so nulls elsewhere and repeated rows make no difference.
+    The model is learnt from the rows that have a ``lang``.
+    """
     judged = queries.with_languages(_wrapped(docs, "doc_id", "text", "lang"))
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return judged.where(is_known).select("row.*")
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that ten or more documents share, and bring ``n_chars`` up to date."""
+    """Drop the lines that ten or more documents share, and bring ``n_chars`` up to date.
+
+    Null and empty texts stay as they are, and a text that loses every line stays as an empty one.
+    Rows without an id go, and of rows that share one, that with the greatest text stays.
+    """
     cleaned = line_dedup.remove_common_lines(_wrapped(docs, "doc_id", "text"))
     changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("bigint")}
     return cleaned.select(*(changed.get(n, F.col("row")[n]).alias(n) for n in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Null and blank texts are copies of nothing, and stay. Ids are treated as in the stage before.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents as the curriculum asks, in training order."""
+    """Leave out and repeat documents as the curriculum asks, in training order.
+
+    A null source is a source of its own, texts without words are never taken, and equal positions
+    go by id. Ids are treated as in the stage before.
+    """
     plan = queries.curriculum_plan(docs)
     return mixing.training_order(_wrapped(docs, "doc_id", "text"), plan).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every copy that the mix took, and pack similar documents side by side."""
+    """Tokenize every copy that the mix took, and pack similar documents side by side.
+
+    Every row is packed, whatever its id. A null or empty text is just the closing token.
+    """
     return queries.packed_pieces(docs)
 
 

@@ -19,7 +19,7 @@ from tallybook.plans.inputs import (
     read_postings_with_shop,
     read_table,
 )
-from tallybook.sinks.partitions import by_hash
+from tallybook.sinks.partitions import by_day_in_text
 from tallybook.sinks.tables import KeyedTable
 from tallybook.sources.folder import FolderSource
 
@@ -27,7 +27,7 @@ CURRENT_CELLS = KeyedTable(
     "current_cells",
     ("cell_key",),
     "cell_key STRING, seq BIGINT, cell_value DECIMAL(18,2), updated_at TIMESTAMP",
-    by_hash("cell_key"),
+    by_day_in_text("cell_key"),
 )
 
 

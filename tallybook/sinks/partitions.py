@@ -19,8 +19,13 @@ class Partitioning(NamedTuple):
 
 def by_days(column: str = "day") -> Partitioning:
     """Runs of `DAYS_PER_PARTITION` days, numbered as by `partition_of_day`. Null comes first."""
-    days = f"datediff({column}, DATE '0001-01-01')"
-    return Partitioning(column, f"coalesce({days} DIV {DAYS_PER_PARTITION}, -1)")
+    return Partitioning(column, f"coalesce({_run_of(column)}, -1)")
+
+
+def by_day_in_text(column: str) -> Partitioning:
+    """`by_days` for text keys that spell out a date. Other keys go `by_hash`."""
+    day = f"try_cast(regexp_extract({column}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}', 0) AS DATE)"
+    return _or_hashed(column, _run_of(day))
 
 
 def partition_of_day(day: date) -> int:
@@ -34,9 +39,17 @@ def by_id_range(column: str, width: int = IDS_PER_PARTITION) -> Partitioning:
     The column may be text. Values that aren't integers go `by_hash`.
     """
     ranged = f"pmod(try_cast({column} AS BIGINT) DIV {width}, {MAX_ID_PARTITIONS})"
-    return Partitioning(column, f"coalesce({ranged}, -1 - {by_hash(column).number})")
+    return _or_hashed(column, ranged)
 
 
 def by_hash(column: str, partitions: int = HASH_PARTITIONS) -> Partitioning:
     """A fixed number of buckets, for keys without a useful order."""
     return Partitioning(column, f"pmod(xxhash64(string({column})), {partitions})")
+
+
+def _run_of(day: str) -> str:
+    return f"datediff({day}, DATE '0001-01-01') DIV {DAYS_PER_PARTITION}"
+
+
+def _or_hashed(column: str, number: str) -> Partitioning:
+    return Partitioning(column, f"coalesce({number}, -1 - {by_hash(column).number})")

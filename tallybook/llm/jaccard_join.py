@@ -3,8 +3,9 @@
 The join is partitioned vertically. The global order of n-grams is cut into fragments (see
 `shingles`), a pair's overlap is counted in each fragment separately, and the counts are summed.
 
-Two sets that are similar enough share an n-gram among their rarest few, so only such pairs are
-counted. To keep a large group of copies from costing the square of its size:
+Two sets that are similar enough share an n-gram among their rarest few, and have similar
+signatures, so only such pairs are counted. To keep a large group of copies from costing the square
+of its size:
 
 1. Documents with equal sets are represented by one of them.
 2. While many pairs are left, each document is tried against one *leader* of the lists it is on,
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallybook.llm.components import label_components
 from tallybook.llm.frames import Scratch, id_and_text, one_file_per_core, one_row_per_id, stored
-from tallybook.llm.shingles import fragment_of, ordered_sets
+from tallybook.llm.shingles import fragment_of, least_difference, ordered_sets
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -49,8 +50,7 @@ def similarity_components(
             .groupBy("digest")
             .agg(
                 F.min("doc_id").alias("node"),
-                F.first("size").alias("size"),
-                F.first("segments").alias("segments"),
+                *(F.first(name).alias(name) for name in ("size", "segments", "signature")),
             )
         )
         components = _components(distinct.drop("digest"), min_percent, scratch)
@@ -58,9 +58,9 @@ def similarity_components(
         least = scratch.table(one_file_per_core(least))
         named = components.join(least, "component").selectExpr("node", "least AS component")
         by_digest = _labelled(distinct.select("digest", "node"), named)
-        result = sets.join(by_digest, "digest", "left").selectExpr(
-            "doc_id", "size AS n_shingles", "coalesce(component, doc_id) AS component_id"
-        )
+        grouped = sets.join(by_digest, "digest").select("doc_id", "size", "component")
+        alone = sets.where("digest IS NULL").select("doc_id", "size", "doc_id")
+        result = grouped.union(alone).toDF("doc_id", "n_shingles", "component_id")
         return stored(result, "components")
 
 
@@ -100,25 +100,27 @@ def _components(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
 
     def linked(pairs: DataFrame) -> DataFrame:
         enough = _suffices(F.col("overlap"), F.col("sizes"), percent)
-        return count_overlaps(scratch.table(pairs), sets).where(enough).select("node", "other")
+        counted = count_overlaps(scratch.table(one_file_per_core(pairs)), sets)
+        return scratch.table(one_file_per_core(counted.where(enough).select("node", "other")))
 
     prefixes = scratch.table(_prefixes(sets, percent))
+    signatures = prefixes.select("node", "shared", "signature")
     components = sets.selectExpr("node", "node AS component").limit(0)
     pairs_before, affordable = math.inf, 0
     while True:
         postings = _postings(_labelled(prefixes, components))
-        lists = scratch.table(_mixed_lists(postings))
+        lists = scratch.table(one_file_per_core(_mixed_lists(postings)))
         pairs, entries = lists.agg(F.sum("pairs"), F.sum("entries")).first()
         if pairs is None:
             return components
-        affordable = affordable or entries
-        is_last = pairs <= affordable or pairs > pairs_before / 2
-        candidates = _pairs_across_components if is_last else _pairs_with_leaders
-        links = linked(candidates(postings.join(lists, "gram"), percent))
-        components = label_components(links.union(components), scratch)
-        if is_last:
-            return components
-        pairs_before = pairs
+        postings, affordable = postings.join(lists, "gram"), affordable or entries
+        if not affordable < pairs <= pairs_before / 2:
+            break
+        if (links := linked(_pairs_with_leaders(postings, percent))).isEmpty():
+            break
+        components, pairs_before = label_components(links.union(components), scratch), pairs
+    links = linked(_pairs_across_components(postings.join(signatures, "node"), percent))
+    return label_components(links.union(components), scratch)
 
 
 def _suffices(overlap: Column, sizes: Column, percent: int) -> Column:
@@ -134,9 +136,10 @@ def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """The rarest n-grams of each set: so many that the others alone are too few for a link."""
     least_overlap = f"(size * {percent} + 99) DIV 100"
-    return sets.selectExpr("node", "size", "flatten(segments) AS grams").selectExpr(
+    return sets.selectExpr("*", "flatten(segments) AS grams").selectExpr(
         "node",
         "size",
+        "signature",
         "bigint(size(grams)) AS shared",
         f"slice(grams, 1, int(size(grams) - {least_overlap} + 1)) AS prefix",
     )
@@ -190,15 +193,15 @@ def _pairs_across_components(postings: DataFrame, percent: int) -> DataFrame:
     Members of a list's leading component are on different sides of the join, so they never meet.
     """
     postings = postings.withColumn("leading", F.expr("component = leader.component"))
+    member = "struct(size, node, component, rest, shared, signature)"
     smaller = postings.where(_suffices(F.col("rest"), 2 * F.col("size"), percent)).selectExpr(
-        "gram", "leading AS side", "struct(size, node, component, rest) AS small"
-    )
-    larger = postings.selectExpr(
-        "gram",
-        "explode(IF(leading, array(false), array(false, true))) AS side",
-        "struct(size, node, component, rest) AS large",
+        "gram", "leading AS side", f"{member} AS small"
     )
-    overlap_at_most = F.least("small.rest", "large.rest")
+    sides = "explode(IF(leading, array(false), array(false, true))) AS side"
+    larger = postings.selectExpr("gram", sides, f"{member} AS large")
+    apart = least_difference(F.col("small.signature"), F.col("large.signature"))
+    by_signature = (F.expr("small.shared + large.shared") - apart) / 2
+    overlap_at_most = F.least("small.rest", "large.rest", by_signature)
     return (
         smaller.join(larger, ["gram", "side"])
         .where("small.component != large.component AND small < large")

@@ -40,8 +40,10 @@ _HASH_BITS = np.uint64(57)
 _FRAGMENT_SHIFT = 55
 _HALF = np.uint64(32)
 _ROW_BYTES = 32
+_SIGNATURE_WORDS = 8
 
-_SETS = "doc_id BIGINT, size BIGINT, digest BINARY, segments ARRAY<ARRAY<BIGINT>>"
+_SETS = """doc_id BIGINT, size BIGINT, digest BINARY, segments ARRAY<ARRAY<BIGINT>>,
+    signature ARRAY<BIGINT>"""
 
 
 def ordered_sets(docs: DataFrame, words: int, min_shared_percent: int) -> DataFrame:
@@ -49,7 +51,8 @@ def ordered_sets(docs: DataFrame, words: int, min_shared_percent: int) -> DataFr
 
     The segments are the set's sorted n-grams, one array per fragment, without those that no other
     document has. A set of which less than ``min_shared_percent`` is left can't be that similar to
-    any other. It has no digest and no segments, and neither has an empty set.
+    any other. It has no digest and no segments, and neither has an empty set. The ``signature``
+    sums the segments up in a few bits, for `least_difference`.
     """
     volume = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 1
     count = math.ceil(volume / BLOCK_BYTES)
@@ -74,6 +77,14 @@ def fragment_of(segment: Column) -> Column:
     return F.shiftright(segment[0], _FRAGMENT_SHIFT)
 
 
+def least_difference(signature: Column, other: Column) -> Column:
+    """At least how many n-grams of their segments only one of two sets has.
+
+    Each n-gram flips one bit of a signature, so every bit that differs takes such an n-gram.
+    """
+    return sum(F.bit_count(signature[i].bitwiseXOR(other[i])) for i in range(_SIGNATURE_WORDS))
+
+
 def _hashed_sets(block: pa.Table, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of each text's distinct n-grams, end to end, and their offsets."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(block["text"].combine_chunks().fill_null("")))
@@ -161,5 +172,14 @@ def _order_block(
             "size": sizes,
             "digest": pa.array(digests, pa.binary()),
             "segments": list_array(list_array(ranked, cuts), np.searchsorted(cuts, bounds)),
+            "signature": _signatures(ranked, shared * can_link),
         }
     )
+
+
+def _signatures(grams: np.ndarray, counts: np.ndarray) -> pa.Array:
+    offsets = offsets_of((counts > 0) * _SIGNATURE_WORDS)
+    words = np.zeros(offsets[-1], np.int64)
+    word = np.repeat(offsets[:-1], counts) + (grams >> 6) % _SIGNATURE_WORDS
+    np.bitwise_xor.at(words, word, 1 << (grams & 63))
+    return list_array(words, offsets)

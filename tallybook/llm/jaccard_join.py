@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm.components import label_components
-from tallybook.llm.frames import Scratch, id_and_text, one_file_per_core, one_row_per_id, stored
+from tallybook.llm.frames import (
+    Scratch,
+    id_and_text,
+    never_broadcast,
+    one_file_per_core,
+    one_row_per_id,
+    stored,
+)
 from tallybook.llm.shingles import fragment_of, least_difference, ordered_sets
 
 SHINGLE_WORDS = 5
@@ -70,7 +77,7 @@ def drop_near_duplicates(
     """The document with the least id of each of the `similarity_components`, with all columns."""
     docs = one_row_per_id(docs)
     later = similarity_components(docs, words, min_percent).where("component_id != doc_id")
-    return docs.join(later, "doc_id", "left_anti")
+    return docs.join(never_broadcast(later), "doc_id", "left_anti")
 
 
 def count_overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:

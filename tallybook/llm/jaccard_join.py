@@ -29,6 +29,7 @@ from tallybook.llm.frames import (
     stored,
 )
 from tallybook.llm.shingles import fragment_of, least_difference, ordered_sets
+from tallybook.operators.joins import join_lookup
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -47,28 +48,15 @@ def similarity_components(
     without an id are left out, rows that share one count once (see `one_row_per_id`), other
     columns are ignored, and an empty table gives an empty result.
     """
-    if words < 1 or not 0 < min_percent <= 100:
-        raise ValueError("n-grams need at least one word, and min_percent must be from 1 to 100")
-    docs = one_row_per_id(id_and_text(docs))
     with Scratch(docs.sparkSession, "jaccard") as scratch:
-        sets = scratch.table(ordered_sets(docs, words, min_percent))
-        distinct = scratch.table(
-            sets.where("digest IS NOT NULL")
-            .groupBy("digest")
-            .agg(
-                F.min("doc_id").alias("node"),
-                *(F.first(name).alias(name) for name in ("size", "segments", "signature")),
-            )
-        )
+        sets, distinct = _distinct_sets(docs, words, min_percent, scratch)
         components = _components(distinct.drop("digest"), min_percent, scratch)
         least = components.groupBy("component").agg(F.min("node").alias("least"))
         least = scratch.table(one_file_per_core(least))
         named = components.join(least, "component").selectExpr("node", "least AS component")
         by_digest = _labelled(distinct.select("digest", "node"), named)
-        grouped = sets.join(by_digest, "digest").select("doc_id", "size", "component")
-        alone = sets.where("digest IS NULL").select("doc_id", "size", "doc_id")
-        result = grouped.union(alone).toDF("doc_id", "n_shingles", "component_id")
-        return stored(result, "components")
+        members = _members(sets, by_digest.select("digest", "component"))
+        return stored(members.toDF("doc_id", "n_shingles", "component_id"), "components")
 
 
 def drop_near_duplicates(
@@ -80,6 +68,30 @@ def drop_near_duplicates(
     return docs.join(never_broadcast(later), "doc_id", "left_anti")
 
 
+def similar_pairs(
+    docs: DataFrame, words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and which documents have each set.
+
+    The links have a ``node``, a greater ``other`` and their ``similarity``. The members have each
+    ``doc_id`` with the ``node`` that represents it, the least id with the same set. Odd input is
+    treated as by `similarity_components`, which is far cheaper where near copies come in crowds.
+    """
+    with Scratch(docs.sparkSession, "jaccard") as scratch:
+        sets, distinct = _distinct_sets(docs, words, min_percent, scratch)
+        prefixes = scratch.table(_prefixes(distinct, min_percent))
+        postings = _postings(prefixes.withColumn("component", F.col("node")))
+        postings = postings.join(scratch.table(_mixed_lists(postings)), "gram")
+        pairs = _pairs_across_components(postings, prefixes, min_percent)
+        links = _linked(scratch.table(pairs), distinct, min_percent).selectExpr(
+            "least(node, other) AS node",
+            "greatest(node, other) AS other",
+            "overlap / (sizes - overlap) AS similarity",
+        )
+        members = _members(sets, distinct.select("digest", "node")).drop("size")
+        return stored(links, "links"), stored(members, "members")
+
+
 def count_overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``overlap`` and summed ``sizes`` of each distinct pair of ``node`` and ``other``.
 
@@ -98,6 +110,29 @@ def count_overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_sets(
+    docs: DataFrame, words: int, percent: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The `ordered_sets` of all documents, and each that could link once, as its least ``node``."""
+    if words < 1 or not 0 < percent <= 100:
+        raise ValueError("n-grams need at least one word, and min_percent must be from 1 to 100")
+    sets = scratch.table(ordered_sets(one_row_per_id(id_and_text(docs)), words, percent))
+    alike = (F.first(name).alias(name) for name in ("size", "segments", "signature"))
+    by_digest = sets.where("digest IS NOT NULL").groupBy("digest")
+    return sets, scratch.table(by_digest.agg(F.min("doc_id").alias("node"), *alike))
+
+
+def _members(sets: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with its ``size``, and with its digest's label or else its own id."""
+    listed = sets.where("digest IS NOT NULL").select("doc_id", "size", "digest")
+    labelled = join_lookup(listed, labels, ["digest"], spread="doc_id").drop("digest")
+    return labelled.union(sets.where("digest IS NULL").select("doc_id", "size", "doc_id"))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    return count_overlaps(pairs, sets).where(_suffices(F.col("overlap"), F.col("sizes"), percent))
+
+
 def _components(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """A label for the ``component`` of each ``node`` of ``sets`` that links with another.
 
@@ -106,12 +141,10 @@ def _components(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """
 
     def linked(pairs: DataFrame) -> DataFrame:
-        enough = _suffices(F.col("overlap"), F.col("sizes"), percent)
-        counted = count_overlaps(scratch.table(one_file_per_core(pairs)), sets)
-        return scratch.table(one_file_per_core(counted.where(enough).select("node", "other")))
+        links = _linked(scratch.table(one_file_per_core(pairs)), sets, percent)
+        return scratch.table(one_file_per_core(links.select("node", "other")))
 
     prefixes = scratch.table(_prefixes(sets, percent))
-    signatures = prefixes.select("node", "shared", "signature")
     components = sets.selectExpr("node", "node AS component").limit(0)
     pairs_before, affordable = math.inf, 0
     while True:
@@ -126,7 +159,7 @@ def _components(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
         if (links := linked(_pairs_with_leaders(postings, percent))).isEmpty():
             break
         components, pairs_before = label_components(links.union(components), scratch), pairs
-    links = linked(_pairs_across_components(postings.join(signatures, "node"), percent))
+    links = linked(_pairs_across_components(postings, prefixes, percent))
     return label_components(links.union(components), scratch)
 
 
@@ -194,11 +227,12 @@ def _pairs_with_leaders(postings: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _pairs_across_components(postings: DataFrame, percent: int) -> DataFrame:
+def _pairs_across_components(postings: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
     """Every pair from two components that could link if a shared n-gram were its rarest.
 
     Members of a list's leading component are on different sides of the join, so they never meet.
     """
+    postings = postings.join(prefixes.select("node", "shared", "signature"), "node")
     postings = postings.withColumn("leading", F.expr("component = leader.component"))
     member = "struct(size, node, component, rest, shared, signature)"
     smaller = postings.where(_suffices(F.col("rest"), 2 * F.col("size"), percent)).selectExpr(

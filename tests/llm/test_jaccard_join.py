@@ -7,17 +7,22 @@ import pytest
 
 from tallybook.llm import components, jaccard_join, queries, shingles
 from tallybook.llm.frames import Scratch
-from tallybook.llm.jaccard_join import drop_near_duplicates, similarity_components
+from tallybook.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_odd_rows
 from tests.support import assert_same_rows, sample
 
 
-def brute_force(texts: dict, size: int = 5, percent: int = 75) -> list[tuple]:
+def shingle_sets(texts: dict, size: int = 5) -> dict:
     sets = {}
     for doc_id, text in texts.items():
         words = (text or "").encode().lower().split()
         starts = range(max(len(words) - size + 1, bool(words)))
         sets[doc_id] = {tuple(words[i : i + size]) for i in starts}
+    return sets
+
+
+def brute_force(texts: dict, size: int = 5, percent: int = 75) -> list[tuple]:
+    sets = shingle_sets(texts, size)
     component = {doc_id: doc_id for doc_id in sets}
     for a, b in combinations(sets, 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
@@ -58,6 +63,15 @@ def test_chains_and_groups_around_the_threshold(spark, monkeypatch, size, percen
     assert_same_rows(result, brute_force(dict(enumerate(texts)), size, percent))
 
 
+def test_all_links_between_representatives(spark):
+    texts = [edited(prose(i % 2, 100), 1 + i % 4, i) for i in range(60)]
+    sets = shingle_sets(dict(enumerate(texts)))
+    pairs = [(a, b, len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(sets.items(), 2)]
+    links, members = similar_pairs(documents(spark, [*texts, texts[7].upper(), None]))
+    assert_same_rows(links, [pair for pair in pairs if pair[2] >= 0.75])
+    assert_same_rows(members, [*((i, i) for i in sets), (60, 7), (61, 61)])
+
+
 def test_a_large_group_costs_few_pairs(spark, monkeypatch):
     counted, count_overlaps = [], jaccard_join.count_overlaps
 

@@ -21,6 +21,7 @@ from tallybook.llm.frames import (
     free_name,
     id_and_text,
     id_batches,
+    never_broadcast,
     one_row_per_id,
     stored,
 )
@@ -114,7 +115,7 @@ def drop_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     staying = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), dropped)
     shortened = F.array_join(F.transform(staying, lambda line: F.col(every)[line]), "\n")
     return (
-        docs.join(per_doc, "doc_id", "left")
+        docs.join(never_broadcast(per_doc), "doc_id", "left")
         .withColumn(every, F.split(F.coalesce("text", F.lit("")), "\n"))
         .withColumns(
             {

@@ -26,6 +26,7 @@ from tallybook.llm.frames import (
     stored,
 )
 from tallybook.llm.sorted_runs import RunLayout, SortedRuns
+from tallybook.operators.joins import join_lookup
 
 MIN_DOCS = 10
 
@@ -100,7 +101,7 @@ class LineIndex:
             return lines.select("doc_id", "line").limit(0)
         with Scratch(lines.sparkSession, "common-lines") as scratch, self.runs as runs:
             common = scratch.table(_add_counts(runs.stacked()).where(self._is_common))
-            found = lines.join(common, "hash", "left_semi")
+            found = join_lookup(lines, common, ["hash"], spread="doc_id", how="left_semi")
             return stored(found.select("doc_id", "line"), "common-lines")
 
 

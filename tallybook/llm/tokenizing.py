@@ -52,6 +52,7 @@ class CorpusTokenizer:
         data, offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = ((data[:-1] == 0x20) | (data[:-1] == 0x0A)) & ~_MAY_START_BLANK[data[1:]]
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()

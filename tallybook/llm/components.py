@@ -1,9 +1,9 @@
 """Connected components of similarity links, by contraction.
 
 Each task replaces the links that it holds with stars around a root. A node that got different
-roots in different tasks links those roots in the next round. Roots are chosen by hash, so every
-round removes a fixed share of the nodes even from a long chain. The tight groups that
-near-duplicates form collapse in two rounds.
+roots in different tasks links those roots in the next pass. Roots are chosen by hash, so every
+pass removes a fixed share of the nodes even from a long chain. The tight groups that
+near-duplicates form collapse in two passes.
 """
 
 import math
@@ -22,22 +22,22 @@ LINKS_AT_ONCE = 500_000
 
 def label_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``node`` of ``links``, two bigint columns, with some member of its ``component``."""
-    rounds = []
+    passes = []
     while True:
         hashed = links.select("*", *map(F.xxhash64, links.columns))
         stars = hashed.mapInArrow(_contract, "node BIGINT, root BIGINT")
         chosen = F.min_by("root", F.xxhash64("root")).alias("component")
         per_node = stars.groupBy("node").agg(chosen, F.collect_set("root").alias("roots"))
-        rounds.append(scratch.table(one_file_per_core(per_node)))
-        links = rounds[-1].selectExpr("explode(array_remove(roots, component))", "component")
+        passes.append(scratch.table(one_file_per_core(per_node)))
+        links = passes[-1].selectExpr("explode(array_remove(roots, component))", "component")
         if not (count := links.count()):
             break
         # In this order a retried task contracts the same links together.
         links = links.repartition(math.ceil(count / LINKS_AT_ONCE))
         links = links.sortWithinPartitions(*links.columns)
 
-    labels = rounds.pop().drop("roots")
-    for earlier in reversed(rounds):
+    labels = passes.pop().drop("roots")
+    for earlier in reversed(passes):
         moved = earlier.join(labels.toDF("component", "final"), "component", "left")
         moved = moved.select("node", F.coalesce("final", "component").alias("component"))
         labels = scratch.table(one_file_per_core(moved))

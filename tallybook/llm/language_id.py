@@ -36,6 +36,7 @@ FAMILIES = {
     "turkic": ("az", "kk", "tr", "uz"),
 }
 
+_GUESS = "lang_pred STRING, score DOUBLE"
 _FEATURE_BITS = 12
 _FEATURES = 1 << _FEATURE_BITS
 _MULTIPLIER = np.uint32(2_654_435_761)
@@ -140,8 +141,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pa.Array) -> pa.Array:
         return model.predict(texts)
 
-    guess, judge = free_name(docs, "guess"), F.arrow_udf(predict, "lang_pred STRING, score DOUBLE")
-    guessed = docs.withColumn(guess, judge(F.col("text").cast("string")))
+    guess, guesser = free_name(docs, "guess"), F.arrow_udf(predict, _GUESS)
+    guessed = docs.withColumn(guess, guesser(F.col("text").cast("string")))
     fields = {name: F.col(guess)[name] for name in ("lang_pred", "score")}
     return guessed.withColumns(fields).drop(guess)
 

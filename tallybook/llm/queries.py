@@ -37,7 +37,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def with_languages(docs: DataFrame) -> DataFrame:
-    """Learn languages from the three quarters of ``docs`` that aren't held out, and judge all."""
+    """Learn languages from the three quarters of ``docs`` that aren't held out, and label all."""
     model = language_id.fit_language_model(docs.where(~_is_held_out()))
     return language_id.identify_languages(docs, model)
 

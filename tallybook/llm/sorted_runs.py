@@ -46,8 +46,8 @@ class RunLayout:
 class SortedRuns:
     """The runs in a folder, open for the length of a ``with`` block. It has one writer at a time.
 
-    A batch becomes part of the index in one step, when its manifest is written. A merged run is
-    removed only if this block wrote it; `superseded` lists the others.
+    What a block adds is published by one manifest at its end, and not at all if the block fails.
+    A merged run is removed only if this object wrote it; `superseded` lists the others.
 
     Args:
         buckets: for a new folder, how many buckets its runs have; by default one per shuffle task.
@@ -67,6 +67,7 @@ class SortedRuns:
         }
         if manifests := [name for name in self._folder.names() if name.startswith(_MANIFEST)]:
             self._state = json.loads(self._folder.read_text(max(manifests)))
+        self._published = self._state
 
     def __enter__(self) -> Self:
         with ExitStack() as self._cleanup:
@@ -77,8 +78,13 @@ class SortedRuns:
             self._cleanup = self._cleanup.pop_all()
         return self
 
-    def __exit__(self, *error: object) -> None:
+    def __exit__(self, failure: type | None, *details: object) -> None:
         self._cleanup.close()
+        state, self._state = self._state, self._published
+        if failure is None and state != self._published:
+            self._folder.create_text(f"{_MANIFEST}{state['batches']:010d}.json", json.dumps(state))
+            self._state = self._published = state
+        self._remove_unused()
 
     @property
     def levels(self) -> dict[str, int]:
@@ -136,11 +142,13 @@ class SortedRuns:
             name = self.write(self._layout.compact(self.stacked(merging)))
         levels = {run: at for run, at in levels.items() if run not in merging} | {name: level}
         batches = self._state["batches"] + 1
-        state = self._state | {"batches": batches, "last_id": last_id, "levels": levels}
-        self._folder.create_text(f"{_MANIFEST}{batches:010d}.json", json.dumps(state))
-        self._state = state
-        for run in self._written.intersection(merging) - {name}:
-            self._folder.discard(run)
+        self._state = self._state | {"batches": batches, "last_id": last_id, "levels": levels}
+        self._remove_unused()
+
+    def _remove_unused(self) -> None:
+        for name in self._written - {*self.levels, *self._published["levels"]}:
+            self._folder.discard(name)
+            self._written.remove(name)
 
     def _declare(self, name: str) -> None:
         table, keys = _table_name(name), ", ".join(self._layout.keys)

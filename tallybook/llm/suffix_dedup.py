@@ -106,6 +106,8 @@ class SuffixIndex:
     def add(self, batches: Iterable[DataFrame], corpus: DataFrame) -> DataFrame:
         """Index one or more batches and return their repeats: ``doc_id``, ``start``, ``length``.
 
+        The index changes only once the repeats are stored, so a call that fails can be repeated.
+
         Args:
             batches: ``doc_id`` and ``text``, with ids that are unique and above all earlier ones.
             corpus: the same columns for all documents so far, those of ``batches`` included.

@@ -60,6 +60,14 @@ def test_odd_texts_and_rows(spark):
     assert by_id(result) == brute_force(dict(enumerate(texts)), 100)
 
 
+def test_texts_of_two_letters_full_of_chance_repeats(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "TIES_PER_GROUP", 200)
+    dice = random.Random(3)
+    texts = ["".join(dice.choices("ab", [4, 1], k=dice.randrange(150))) for _ in range(500)]
+    result = remove_repeats(documents(spark, texts), min_bytes=24, batches=4)
+    assert by_id(result) == brute_force(dict(enumerate(texts)), 24)
+
+
 def test_a_crowded_prefix_is_split_over_groups(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "TIES_PER_GROUP", 20)
     texts = overlapping_texts(300)
@@ -85,6 +93,14 @@ def test_a_reopened_index_finds_repeats_of_earlier_batches(spark, tmp_path):
     assert "SortMergeJoin" in plan and "Exchange" not in plan
 
 
+def test_a_failed_call_leaves_the_index_as_it_was(spark, tmp_path):
+    docs, index = documents(spark, [prose(1, 50)] * 2), SuffixIndex(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="can't take 0"):
+        index.add([docs, docs], docs)
+    assert (index.runs.levels, index.runs.superseded()) == ({}, [])
+    assert SuffixIndex(spark, str(tmp_path)).runs.last_id is None
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 

@@ -3,7 +3,11 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallybook.llm import components, jaccard_join, queries, shingles
 from tallybook.llm.frames import Scratch
@@ -38,6 +42,16 @@ def edited(text: str, edits: int, seed: int) -> str:
     return " ".join(words)
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.none() | st.text("aAb \n\x0b\x1f", max_size=20), min_size=1), st.integers(1, 4))
+def test_hashed_sets_overlap_as_the_real_ones_do(texts, size):
+    grams, offsets = shingles._hashed_sets(pa.table({"text": pa.array(texts, pa.string())}), size)
+    hashed, real = np.split(grams, offsets[1:-1]), shingle_sets(dict(enumerate(texts)), size)
+    assert list(map(len, hashed)) == list(map(len, real.values()))
+    for a, b in combinations(real, 2):
+        assert len(np.intersect1d(hashed[a], hashed[b])) == len(real[a] & real[b])
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     words = [f"x{i}" for i in range(104)]
     texts = [

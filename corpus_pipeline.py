@@ -5,12 +5,15 @@ All but the last return the columns that they were given, whatever their names.
 texts whole, however long, and turns an empty table into an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.llm import jaccard_join, line_dedup, mixing, queries
 from tallybook.llm.frames import Scratch, stored
 from tallybook.llm.language_id import UNDETERMINED
+from tallybook.session import build_session
 
 # Below this, a text is close to a toss-up both in its family and in its language.
 MIN_LANGUAGE_SCORE = 0.4
@@ -86,3 +89,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator reads, and the whole ``row``, safe from those that it adds."""
     return docs.select(*needed, F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed sequences.")
+    parser.add_argument("source", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.source).write.parquet(args.output)

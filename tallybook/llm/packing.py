@@ -6,6 +6,7 @@ and the stream is cut at every full sequence. Only the very last sequence needs
 """
 
 from collections.abc import Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -30,7 +31,8 @@ SEQUENCE_LENGTH = 2048
 _BUCKETS, _DIMENSIONS, _BITS = 512, 4, 15
 # A projection of a unit vector is about normally distributed, so nearly all lie within this.
 _REACH = 4.0
-_CHUNK_BYTES = 2 * 1024 * 1024
+# A word is tokenized once for so many chunks of text.
+_CHUNK_BYTES, _CHUNKS_AT_ONCE = 2 * 1024 * 1024, 24
 _PIECES = (
     "doc_id BIGINT, doc_tokens BIGINT, start BIGINT, length BIGINT,"
     " sequence_id BIGINT, offset BIGINT, curve_key BIGINT, ids BINARY"
@@ -58,7 +60,8 @@ def pack_documents(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     stored_as = np.min_scalar_type(max(CorpusTokenizer(definition).id_limit - 1, end_id))
     shipped = docs.sparkSession.sparkContext.broadcast(definition)
-    tokenized = id_and_text(docs).mapInArrow(
+    texts = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
+    tokenized = texts.mapInArrow(
         lambda batches: _tokenize(batches, shipped.value, end_id, stored_as),
         "doc_id BIGINT, doc_tokens BIGINT, curve_key BIGINT, ids BINARY",
     )
@@ -90,18 +93,19 @@ def _tokenize(
     batches: Iterator[pa.RecordBatch], definition: str, end_id: int, stored_as: np.dtype
 ) -> Iterator[pa.RecordBatch]:
     tokenizer = None
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
+    for chunks in batched(text_chunks(batches, _CHUNK_BYTES), _CHUNKS_AT_ONCE):
         tokenizer = tokenizer or CorpusTokenizer(definition)
-        ids, offsets = tokenizer.encode(chunk["text"])
-        ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"],
-                "doc_tokens": np.diff(offsets),
-                "curve_key": _curve_keys(ids, np.diff(offsets)),
-                "ids": binary_array(ids.astype(stored_as), offsets),
-            }
-        )
+        encoded = tokenizer.encode([chunk["text"] for chunk in chunks])
+        for chunk, (ids, offsets) in zip(chunks, encoded, strict=True):
+            ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+            yield pa.record_batch(
+                {
+                    "doc_id": chunk["doc_id"],
+                    "doc_tokens": np.diff(offsets),
+                    "curve_key": _curve_keys(ids, np.diff(offsets)),
+                    "ids": binary_array(ids.astype(stored_as), offsets),
+                }
+            )
 
 
 def _curve_keys(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -1,7 +1,8 @@
 """Tokenizing a task's texts, with each distinct word tokenized only once."""
 
 import json
-from itertools import chain
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,12 +10,8 @@ from tokenizers import Tokenizer
 
 from tallybook.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
 
-# A task remembers the tokens of at most about this many words.
-CACHED_WORDS = 600_000
-
 # The bytes with which a white space character can start in UTF-8.
 _MAY_START_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_MAX_CACHED_BYTES = 64
 _WORDS_PER_CALL = 256
 
 
@@ -24,8 +21,8 @@ class CorpusTokenizer:
     The name of a special token in a text is ordinary text, so that no document can forge one.
 
     A byte-level tokenizer always starts a new token at a space or line feed that stands before a
-    visible character. Texts are cut into *words* there, and a word's ids are looked up if they are
-    known. Any other kind of tokenizer is given the whole texts.
+    visible character. Texts are cut into *words* there, and only the distinct words are tokenized.
+    Any other kind of tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -37,55 +34,63 @@ class CorpusTokenizer:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._by_words = _splits_at_blanks(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
 
     @property
     def id_limit(self) -> int:
         """A number above every id."""
         return len(self._token_bytes)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts`` end to end, and their offsets. Null counts as empty."""
+    def encode(self, chunks: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each chunk of texts, their ids end to end and their offsets. Null counts as empty."""
         if not self._by_words:
-            each = self._ids(texts.fill_null("").to_pylist())
-            return np.fromiter(chain(*each), np.uint32), offsets_of([len(ids) for ids in each])
-        data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = ((data[:-1] == 0x20) | (data[:-1] == 0x0A)) & ~_MAY_START_BLANK[data[1:]]
-        is_cut[offsets - 1] = False
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).dictionary_encode()
-        ids, bounds = flat_bytes(self._look_up(words.dictionary.to_numpy(False).tolist()))
-        word = words.indices.to_numpy()
-        counts = (np.diff(bounds) // 4)[word]
-        ids = ids.view(np.uint32)[ranges((bounds // 4)[word], counts)]
-        return ids, offsets_of(counts)[np.searchsorted(cuts, offsets)]
-
-    def _look_up(self, words: list[bytes]) -> pa.Array:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        learned = self._encode_words([words[place] for place in missing])
-        has_room = len(self._known) < CACHED_WORDS
-        for place, ids in zip(missing, learned, strict=True):
-            found[place] = ids
-            if has_room and len(words[place]) <= _MAX_CACHED_BYTES:
-                self._known[words[place]] = ids
-        return pa.array(found, pa.large_binary())
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Each word's ids. Many words go into one call, and the tokens' lengths part them again."""
-        texts = [word.decode(errors="replace") for word in words]
-        calls = [texts[i : i + _WORDS_PER_CALL] for i in range(0, len(texts), _WORDS_PER_CALL)]
-        ids = np.fromiter(chain(*self._ids(calls, is_pretokenized=True)), np.uint32)
-        word_ends = offsets_of([len(text.encode()) for text in texts])
-        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), word_ends)
-        return binary_array(ids, bounds).to_numpy(False).tolist()
-
-    def _ids(self, inputs: list, is_pretokenized: bool = False) -> list[list[int]]:
-        # One input per call keeps the tokenizer on the task's own core.
-        encode = self._tokenizer.encode_batch_fast
-        return [encode([one], is_pretokenized, add_special_tokens=False)[0].ids for one in inputs]
+            for texts in chunks:
+                each = list(self._ids(texts.fill_null("").to_pylist()))
+                yield np.fromiter(chain(*each), np.uint32), offsets_of([len(ids) for ids in each])
+            return
+        words, first_words = zip(*map(_words, chunks), strict=True)
+        coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        ids, bounds = self._encode_words(coded.dictionary)
+        lengths, codes = np.diff(bounds), coded.indices.to_numpy()
+        for firsts in first_words:
+            word, codes = codes[: firsts[-1]], codes[firsts[-1] :]
+            counts = lengths[word]
+            yield ids[ranges(bounds[word], counts)], offsets_of(counts)[firsts]
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Tokenize words as if they were a text, and part them again by the tokens' lengths.
+
+        A word from the start of a text could merge with the one before, so it starts a new call.
+        """
+        data, offsets = flat_bytes(words)
+        starts_call = ~_word_starts(data)[offsets]
+        starts_call[:-1] |= np.diff(offsets) == 1
+        starts_call[::_WORDS_PER_CALL] = True
+        content, calls = data.tobytes(), pairwise(offsets[starts_call].tolist())
+        each = self._ids(content[first:end].decode() for first, end in calls)
+        ids = np.fromiter(chain.from_iterable(each), np.uint32)
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+
+    def _ids(self, texts: Iterable[str]) -> Iterator[list[int]]:
+        # One text per call keeps the tokenizer on the task's own core.
+        for text in texts:
+            yield self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each byte, and the end, whether a space or line feed is there before a visible one."""
+    starts = np.zeros(len(data) + 1, bool)
+    starts[:-2] = ((data[:-1] == 0x20) | (data[:-1] == 0x0A)) & ~_MAY_START_BLANK[data[1:]]
+    return starts
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all ``texts``, and the offset of each text among them."""
+    data, offsets = flat_bytes(texts)
+    starts = _word_starts(data)
+    starts[offsets - 1] = False
+    starts[offsets] = True
+    cuts = np.flatnonzero(starts)
+    return binary_array(data, cuts), np.searchsorted(cuts, offsets)
 
 
 def _splits_at_blanks(definition: dict) -> bool:

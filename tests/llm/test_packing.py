@@ -4,13 +4,13 @@ import os
 import zlib
 from collections import Counter
 from functools import cache
-from itertools import groupby, product
+from itertools import groupby, pairwise, product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -42,10 +42,11 @@ def ids_of(text: str | None) -> list[int]:
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from([*TRICKY, "<|endoftext|>"])).map("".join), max_size=4))
+@example(texts=["", "ends in a blank line\n\n", "next"])
 def test_tokenizing_word_by_word_changes_no_id(name, texts):
     plain, fast = tokenizers(name)
-    ids, offsets = fast.encode(pa.array(texts, pa.string()))
-    found = [ids[offsets[i] : offsets[i + 1]].tolist() for i in range(len(texts))]
+    encoded = fast.encode([pa.array(part, pa.string()) for part in (texts[:1], texts[1:])])
+    found = [ids[a:b].tolist() for ids, offsets in encoded for a, b in pairwise(offsets)]
     assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
 
 

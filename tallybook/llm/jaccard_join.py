@@ -137,10 +137,10 @@ def _components(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """A label for the ``component`` of each ``node`` of ``sets`` that links with another.
 
     Leaders are tried until the pairs that are left are no more than the lists had entries at
-    first, or until a round fails to halve them.
+    first, or until a pass fails to halve them.
     """
 
-    def linked(pairs: DataFrame) -> DataFrame:
+    def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         links = _linked(scratch.table(one_file_per_core(pairs)), sets, percent)
         return scratch.table(one_file_per_core(links.select("node", "other")))
 
@@ -153,13 +153,19 @@ def _components(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
         pairs, entries = lists.agg(F.sum("pairs"), F.sum("entries")).first()
         if pairs is None:
             return components
+        if affordable:
+            # Most groups are settled by now. Later steps only shuffle the sets of the others.
+            unsettled = postings.join(lists, "gram", "left_semi").select("node").distinct()
+            sets = scratch.table(sets.join(unsettled, "node", "left_semi"))
+            prefixes = _prefixes(sets, percent)
+            postings = _postings(_labelled(prefixes, components))
         postings, affordable = postings.join(lists, "gram"), affordable or entries
         if not affordable < pairs <= pairs_before / 2:
             break
-        if (links := linked(_pairs_with_leaders(postings, percent))).isEmpty():
+        if (links := linked(_pairs_with_leaders(postings, percent), sets)).isEmpty():
             break
         components, pairs_before = label_components(links.union(components), scratch), pairs
-    links = linked(_pairs_across_components(postings, prefixes, percent))
+    links = linked(_pairs_across_components(postings, prefixes, percent), sets)
     return label_components(links.union(components), scratch)
 
 

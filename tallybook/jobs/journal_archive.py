@@ -7,10 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.jobs.merging import new_or_changed
-from tallybook.operators.id_sets import drop_ids, keep_ids
+from tallybook.operators.id_sets import keep_ids
 from tallybook.operators.joins import overlay
 from tallybook.operators.keyed import DELETED
-from tallybook.operators.ledger.journal import ENRICHED_SCHEMA, enrich, unusable_entries
+from tallybook.operators.ledger.journal import (
+    ENRICHED_SCHEMA,
+    early_entries,
+    enrich,
+    unusable_entries,
+)
 from tallybook.operators.paging import covering_ranges, in_ranges
 from tallybook.operators.sizes import is_small
 from tallybook.rules import LEDGER_RULES, LedgerRules
@@ -24,7 +29,7 @@ from tallybook.sources.schemas import SCHEMAS
 LOOKUPS = ("ledger_transactions", "accounts", "transaction_shops")
 QUARANTINE_SCHEMA = f"{ENRICHED_SCHEMA}, problem STRING"
 
-_WAITING = KeyedTable("waiting_entries", ("id",), SCHEMAS["journal_entries"], by_id_range("id"))
+WAITING = KeyedTable("waiting_entries", ("id",), SCHEMAS["journal_entries"], by_id_range("id"))
 
 logger = logging.getLogger(__name__)
 
@@ -58,7 +63,7 @@ class JournalArchive:
 
     def waiting(self) -> DataFrame:
         """The entries whose transaction hasn't landed yet."""
-        return self._state().read(_WAITING)
+        return self._state().read(WAITING)
 
     def ingest(self, source: Source, through: int | None = None) -> int:
         """Archive the entries above the cursor, up to id ``through`` if given; return how many.
@@ -74,13 +79,14 @@ class JournalArchive:
         is archived, so a stop between the steps loses none.
         """
         state = self._state()
-        waiting = state.read(_WAITING) if state.has_rows(_WAITING) else None
-        transactions, accounts, shops = self._lookups(source, entries.union(state.read(_WAITING)))
-        known = transactions.selectExpr("id AS transaction_id")
-        early = drop_ids(entries.where("transaction_id IS NOT NULL"), known, spread="id")
-        if state.commit(upsert={_WAITING: new_or_changed(state, _WAITING, early)})[_WAITING.name]:
-            logger.warning("entries wait for their transaction in %s", state.folder / _WAITING.name)
+        waiting = state.read(WAITING) if state.has_rows(WAITING) else None
+        referring = None if self.entries.cursor() is None else entries.union(state.read(WAITING))
+        transactions, accounts, shops = read_lookups(source, referring)
+        early = early_entries(entries, transactions)
+        if state.commit(upsert={WAITING: new_or_changed(state, WAITING, early)})[WAITING.name]:
+            logger.warning("entries wait for their transaction in %s", state.folder / WAITING.name)
         if waiting is not None:
+            known = transactions.selectExpr("id AS transaction_id")
             ready = materialize(keep_ids(waiting, known, spread="id"))
             entries = entries if ready.isEmpty() else overlay(entries, ready, ["id"])
 
@@ -89,25 +95,26 @@ class JournalArchive:
             enriched = enriched.where(F.col("account_key").isin(*self._account_keys))
         count = self.entries.append(enriched, before_publishing=self._quarantine)
         if waiting is not None:
-            state.commit(upsert={_WAITING: ready.withColumn(DELETED, F.lit(True))})
+            state.commit(upsert={WAITING: ready.withColumn(DELETED, F.lit(True))})
         return count
 
     def _state(self) -> TableSet:
         return TableSet(self.entries.spark, self._path, "state")
 
-    def _lookups(self, source: Source, entries: DataFrame) -> list[DataFrame]:
-        """The `LOOKUPS` for ``entries``.
-
-        Transactions and their shops grow with the journal. After the first batch, which catches
-        up on all history, only the stretches of them that the entries refer to are read.
-        """
-        transactions, accounts, shops = map(source.table, LOOKUPS)
-        if self.entries.cursor() is not None and not is_small(transactions):
-            needed = covering_ranges(entries, "transaction_id")
-            transactions = transactions.where(in_ranges("id", needed))
-            shops = shops.where(in_ranges("transaction_id", needed))
-        return [transactions, accounts, shops]
-
     def _quarantine(self, enriched: DataFrame) -> None:
         if count := self.quarantine.append(unusable_entries(enriched, self.rules)):
             logger.warning("quarantined %d entries in %s", count, self.quarantine.folder.path)
+
+
+def read_lookups(source: Source, entries: DataFrame | None) -> list[DataFrame]:
+    """The `LOOKUPS`, whole for a first batch that catches up on all history.
+
+    Transactions and their shops grow with the journal. Given the ``entries`` of a later batch,
+    only the stretches of them that those refer to are read.
+    """
+    transactions, accounts, shops = map(source.table, LOOKUPS)
+    if entries is not None and not is_small(transactions):
+        needed = covering_ranges(entries, "transaction_id")
+        transactions = transactions.where(in_ranges("id", needed))
+        shops = shops.where(in_ranges("transaction_id", needed))
+    return [transactions, accounts, shops]

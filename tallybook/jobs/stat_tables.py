@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tallybook.functions import metric_keys
 from tallybook.jobs import ledger_tables
-from tallybook.jobs.journal_archive import LOOKUPS
+from tallybook.jobs.journal_archive import WAITING, read_lookups
 from tallybook.jobs.merging import newer_revisions, revisions_from
+from tallybook.operators.id_sets import drop_ids
 from tallybook.operators.joins import overlay
 from tallybook.operators.keyed import as_upserts, compare, newest
 from tallybook.operators.ledger import journal, metrics, readings
@@ -63,21 +64,25 @@ def refresh_stat_tables(
 ) -> dict[str, int]:
     """Apply what both sources have gained since their cursors, up to any id in ``through``.
 
-    Missing tables are created. Returns how many rows changed in each table. An entry's
-    transaction, account and shop must be there no later than the entry, as in one database.
+    Missing tables are created. Returns how many rows changed in each table. An entry that lands
+    before its transaction waits in a table of its own, and is tried again with every later load.
     """
-    upserts, cursors = {}, {}
+    loads, cursors = {}, {}
     for name in (JOURNAL, READINGS):
-        rows = source.load(name, target.cursors.get(name), (through or {}).get(name))
-        last = rows.agg(F.max("id")).first()[0]
-        if last is None and name in target.cursors:
-            continue
-        cursors[name] = last
-        if name == JOURNAL:
-            enriched = journal.enrich(rows, *map(source.table, LOOKUPS), rules=rules)
-            upserts |= _changed_metrics(target, journal.postings(enriched, rules), rules)
-        else:
-            upserts |= _changed_balances(target, rows)
+        loads[name] = source.load(name, target.cursors.get(name), (through or {}).get(name))
+        last = loads[name].agg(F.max("id")).first()[0]
+        if last is not None or name not in target.cursors:
+            cursors[name] = last
+    upserts = _changed_balances(target, loads[READINGS]) if READINGS in cursors else {}
+    if JOURNAL in cursors or target.has_rows(WAITING):
+        waiting = target.read(WAITING)
+        entries = loads[JOURNAL].union(waiting)
+        lookups = read_lookups(source, entries if target.has_rows(_SUMS) else None)
+        early = materialize(journal.early_entries(entries, lookups[0]))
+        ready = drop_ids(entries, early.select("id"), spread="id")
+        postings = journal.postings(journal.enrich(ready, *lookups, rules=rules), rules)
+        upserts |= _changed_metrics(target, postings, rules)
+        upserts[WAITING] = as_upserts(compare(waiting, early, WAITING.keys))
     return target.commit(upsert=upserts, cursors=cursors)
 
 

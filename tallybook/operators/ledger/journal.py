@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.days import day_of
 from tallybook.functions.money import or_zero
-from tallybook.operators.id_sets import keep_ids
+from tallybook.operators.id_sets import drop_ids, keep_ids
 from tallybook.operators.joins import join_lookup
 from tallybook.operators.sizes import is_small, total_bytes
 from tallybook.operators.stacking import stack
@@ -36,6 +36,12 @@ def booked_entries(
     return keep_ids(entries, booked, spread="id")
 
 
+def early_entries(entries: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The entries that name a transaction which isn't among ``transactions``, or not yet."""
+    known = transactions.selectExpr("id AS transaction_id")
+    return drop_ids(entries.where("transaction_id IS NOT NULL"), known, spread="id")
+
+
 def with_account(entries: DataFrame, accounts: DataFrame) -> DataFrame:
     """Attach each entry's account. ``has_account`` tells a missing one from one full of nulls."""
     lookup = accounts.selectExpr(

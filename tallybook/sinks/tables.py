@@ -28,7 +28,7 @@ from tallybook.sources.schemas import SOURCE_SCHEMA
 
 logger = logging.getLogger(__name__)
 
-CONCURRENT_WRITES = 8
+CONCURRENT_WRITES = 12
 
 _PART = "part_no"
 _NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)

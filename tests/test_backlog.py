@@ -38,7 +38,7 @@ def test_the_five_tables_after_several_loads(spark, landing, target, data_root):
     landing.copy(data_dir, stat_tables.JOURNAL, stat_tables.READINGS, *LOOKUPS)
     for through in ({stat_tables.JOURNAL: 1500, stat_tables.READINGS: 50}, None):
         stat_tables.refresh_stat_tables(landing.source, target, through=through)
-    assert stat_tables.refresh_stat_tables(landing.source, target) == {}
+    assert not any(stat_tables.refresh_stat_tables(landing.source, target).values())
 
     ids = []
     for name, sql in {
@@ -55,6 +55,14 @@ def test_the_five_tables_after_several_loads(spark, landing, target, data_root):
     assert len(set(ids) - {None}) == len(ids) and {row.id for row in keyed} <= set(ids)
 
 
+def test_an_entry_before_its_transaction_reaches_the_tables_once(books, target):
+    books.landing.add("journal_entries", [(1, 77, 1, 100, "2026-01-10", 20, 0)])
+    for landed, expected in [([], []), ([(77, "2026-01-15")], [(20,)]), ([], [(20,)])]:
+        books.landing.add("ledger_transactions", landed)
+        stat_tables.refresh_stat_tables(books.source, target)
+        assert tuples(target.read("daily_team_account").select("balance")) == expected
+
+
 def test_a_team_that_loses_its_last_account_loses_its_balance(landing, target):
     for reading_id, team in enumerate([1, None]):
         landing.add(stat_tables.READINGS, [(reading_id, team, 7, 50, "1970-01-01T00:00:02", None)])

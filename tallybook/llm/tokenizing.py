@@ -47,12 +47,10 @@ class CorpusTokenizer:
                 each = list(self._ids(texts.fill_null("").to_pylist()))
                 yield np.fromiter(chain(*each), np.uint32), offsets_of([len(ids) for ids in each])
             return
-        words, first_words = zip(*map(_words, chunks), strict=True)
-        coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-        ids, bounds = self._encode_words(coded.dictionary)
-        lengths, codes = np.diff(bounds), coded.indices.to_numpy()
-        for firsts in first_words:
-            word, codes = codes[: firsts[-1]], codes[firsts[-1] :]
+        distinct, coded = _coded_words(chunks)
+        ids, bounds = self._encode_words(distinct)
+        lengths = np.diff(bounds)
+        for word, firsts in coded:
             counts = lengths[word]
             yield ids[ranges(bounds[word], counts)], offsets_of(counts)[firsts]
 
@@ -76,6 +74,17 @@ class CorpusTokenizer:
             yield self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+def _coded_words(chunks: Sequence[pa.Array]) -> tuple[pa.Array, list[tuple[np.ndarray, ...]]]:
+    """The distinct words and, per chunk, each word's number and each text's offset among those."""
+    words, first_words = zip(*map(_words, chunks), strict=True)
+    coded = [part for part in pa.chunked_array(words).dictionary_encode().chunks if len(part)]
+    distinct = coded[-1].dictionary if coded else words[0]
+    numbers = [coded.pop(0).indices.to_numpy() if len(own) else np.empty(0, int) for own in words]
+    del words
+    pa.default_memory_pool().release_unused()
+    return distinct, list(zip(numbers, first_words, strict=True))
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """For each byte, and the end, whether a space or line feed is there before a visible one."""
     starts = np.zeros(len(data) + 1, bool)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.frames import Scratch, one_file_per_core
+from tallybook.llm.frames import Scratch, one_file_per_core, salted_lookup
 
 # A task holds no more than about this many links in memory at a time.
 LINKS_AT_ONCE = 500_000
@@ -44,6 +44,13 @@ def label_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     return labels
 
 
+def described(labels: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``node`` with the least one of its ``component``, and how many ``members`` that has."""
+    totals = labels.groupBy("component").agg(F.min("node").alias("least"), F.count("*"))
+    joined = salted_lookup(labels, totals, "component", spread="node").drop("component")
+    return scratch.table(one_file_per_core(joined.toDF("node", "component", "members")))
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, count = [], 0
     for batch in batches:

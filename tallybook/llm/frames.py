@@ -1,5 +1,6 @@
 """DataFrame steps that the corpus operators share: scratch tables, ids and running totals."""
 
+import sys
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import Self
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallybook.files import Folder
+from tallybook.operators.joins import join_lookup
 from tallybook.session import new_work_folder, session_settings, shared_folder
 
 # Once a table is written, the shuffle files behind it are of no further use.
@@ -83,6 +85,14 @@ def never_broadcast(per_document: DataFrame) -> DataFrame:
     return per_document.hint("merge")
 
 
+def salted_lookup(
+    facts: DataFrame, lookup: DataFrame, *keys: str, spread: str, how: str = "inner"
+) -> DataFrame:
+    """`join_lookup` for a lookup that grows with the corpus. ``facts`` are read twice."""
+    unbounded = never_broadcast(lookup)
+    return join_lookup(facts, unbounded, keys, spread=spread, how=how, lookup_bytes=sys.maxsize)
+
+
 def free_name(rows: DataFrame, wanted: str) -> str:
     """``wanted``, lengthened until no column of ``rows`` has that name."""
     taken = {name.lower() for name in rows.columns}

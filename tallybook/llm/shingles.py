@@ -85,7 +85,7 @@ def least_difference(signature: Column, other: Column) -> Column:
     return sum(F.bit_count(signature[i].bitwiseXOR(other[i])) for i in range(_SIGNATURE_WORDS))
 
 
-def _hashed_sets(block: pa.Table, words: int) -> tuple[np.ndarray, np.ndarray]:
+def hashed_sets(block: pa.Table, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of each text's distinct n-grams, end to end, and their offsets."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(block["text"].combine_chunks().fill_null("")))
     is_word = pc.binary_length(split.flatten()).to_numpy() > 0
@@ -123,7 +123,7 @@ def _cells(grams: np.ndarray, shards: int) -> np.ndarray:
 
 
 def _count_in_block(block: pa.Table, words: int, shards: int) -> pa.Table:
-    cells = np.sort(_cells(_hashed_sets(block, words)[0], shards))
+    cells = np.sort(_cells(hashed_sets(block, words)[0], shards))
     bounds = run_bounds(cells)
     cells, counts = cells[bounds[:-1]], np.diff(bounds).astype(np.uint32)
     parcels = run_bounds(cells >> _HALF)
@@ -151,7 +151,7 @@ def _classify(parcels: pa.Table) -> pa.Table:
 def _order_block(
     block: pa.Table, replies: pa.Table, words: int, shards: int, min_shared_percent: int
 ) -> pa.Table:
-    grams, offsets = _hashed_sets(block, words)
+    grams, offsets = hashed_sets(block, words)
     answers, _ = flat_bytes(replies.sort_by("shard")["classes"].combine_chunks())
     classes = answers[np.unique(_cells(grams, shards), return_inverse=True)[1]]
 

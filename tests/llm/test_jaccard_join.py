@@ -45,7 +45,7 @@ def edited(text: str, edits: int, seed: int) -> str:
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.none() | st.text("aAb \n\x0b\x1f", max_size=20), min_size=1), st.integers(1, 4))
 def test_hashed_sets_overlap_as_the_real_ones_do(texts, size):
-    grams, offsets = shingles._hashed_sets(pa.table({"text": pa.array(texts, pa.string())}), size)
+    grams, offsets = shingles.hashed_sets(pa.table({"text": pa.array(texts, pa.string())}), size)
     hashed, real = np.split(grams, offsets[1:-1]), shingle_sets(dict(enumerate(texts)), size)
     assert list(map(len, hashed)) == list(map(len, real.values()))
     for a, b in combinations(real, 2):

@@ -11,6 +11,7 @@ from tallybook.llm import (
     jaccard_join,
     language_id,
     line_dedup,
+    minhash_dedup,
     mixing,
     packing,
     secret_scan,
@@ -18,8 +19,11 @@ from tallybook.llm import (
     warc,
 )
 from tallybook.llm.content_archive import ContentArchive
-from tallybook.llm.frames import Scratch
+from tallybook.llm.frames import Scratch, never_broadcast
+from tallybook.llm.id_digests import id_list_digests
+from tallybook.llm.merkle import MerkleManifest
 from tallybook.llm.permutation_index import PermutationIndex
+from tallybook.llm.prefix_trie import PrefixTrie
 from tallybook.session import new_work_folder
 
 # Sources weigh 1, 2 and 3 in turn over the whole of training. The lightest fades, the heaviest
@@ -65,6 +69,37 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     )
 
 
+def audit_report(recorded: DataFrame, presented: DataFrame) -> DataFrame:
+    """Check the ``presented`` documents against a manifest of the ``recorded`` ones."""
+    path = new_work_folder(recorded.sparkSession, "merkle-manifest")
+    checked = MerkleManifest.build(recorded, path).verify(presented)
+    siblings = "array_join(transform(proof, step -> concat(step.left, step.right)), '')"
+    return checked.selectExpr(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        f"sha2({siblings}, 256) AS proof_sha256",
+        "folded_root",
+        "verified",
+    )
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Each node's figures, and a digest of the ids of the conversations that end there."""
+    endings = never_broadcast(id_list_digests(trie.endings, "node", "conv_id"))
+    return trie.nodes.join(endings, "node", "left").selectExpr(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        "coalesce(sha256, sha2('', 256)) AS ends_sha256",
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 100 or more earlier bytes, and a digest of the rest."""
     return suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
@@ -131,6 +166,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.similarity_components(read_table(spark, data_dir, "documents"))
 
 
+def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and whether it stays, at 80% similarity of four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return minhash_dedup.minhash_components(docs, words=4, min_percent=80)
+
+
 def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document shares with nine or more others, and a digest of the rest."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -4,13 +4,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# By folder, the children that this run has made and may still remove.
+_MADE: dict[str, set[str]] = {}
+
 
 class Folder:
     """A folder addressed through Hadoop's file system API. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._drafts: set[str] = set()
+        self._spark = spark
         self._jvm = spark._jvm
         self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -18,6 +21,14 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def child(self, name: str) -> "Folder":
+        """A folder below this one, which need not exist yet."""
+        return Folder(self._spark, self / name)
+
+    def uri(self) -> str:
+        """The folder's full address, for readers that don't know Spark's default file system."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The folder's direct children; none if it doesn't exist."""
         if not self.exists("."):
@@ -36,10 +47,18 @@ class Folder:
         """Whether some child matches a glob pattern."""
         return bool(self._fs.globStatus(self._hadoop_path(self / pattern)))
 
+    def size(self, name: str) -> int:
+        """The bytes of a child, with all that is below it."""
+        return self._fs.getContentSummary(self._hadoop_path(self / name)).getLength()
+
+    def made_by_this_run(self) -> set[str]:
+        """The children that `discard` accepts."""
+        return set(_MADE.get(self.path, ()))
+
     def draft_name(self, prefix: str = "_draft") -> str:
         """A fresh name for something unfinished. Spark's readers skip one that starts with "_"."""
         name = f"{prefix}-{uuid.uuid4().hex}"
-        self._drafts.add(name)
+        _MADE.setdefault(self.path, set()).add(name)
         return name
 
     def read_text(self, name: str) -> str:
@@ -54,7 +73,7 @@ class Folder:
         """Create a child folder unless it exists."""
         self._fs.mkdirs(self._hadoop_path(self / name))
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_text(self, name: str, text: str, temporary: bool = False) -> None:
         """Create a file that appears whole or not at all. An existing one is never replaced."""
         draft = self.draft_name()
         stream = self._fs.create(self._hadoop_path(self / draft), False)
@@ -62,19 +81,22 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, name)
+        self.rename(draft, name, temporary)
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Give a child a name that is still free."""
-        old, new = self._hadoop_path(self / name), self._hadoop_path(self / new_name)
+    def rename(self, draft: str, new_name: str, temporary: bool = False) -> None:
+        """Give a draft a name that is still free. Only a ``temporary`` one can then be removed."""
+        old, new = self._hadoop_path(self / draft), self._hadoop_path(self / new_name)
         if self.exists(new_name) or not self._fs.rename(old, new):
             failure = FileExistsError if self.exists(new_name) else OSError
-            raise failure(f"could not rename {self / name} to {new_name}")
-        self._drafts.discard(name)
+            raise failure(f"could not rename {self / draft} to {new_name}")
+        _MADE[self.path].remove(draft)
+        if temporary:
+            _MADE[self.path].add(new_name)
 
     def discard(self, name: str) -> None:
-        """Remove a draft that turned out not to be needed. Nothing else can be removed."""
-        if name not in self._drafts:
+        """Remove a draft that this run made, or one child of it. Nothing else can be removed."""
+        made, (parent, _, child) = _MADE.get(self.path, set()), name.rpartition("/")
+        if name not in made and (parent not in made or child in ("", ".", "..")):
             raise ValueError(f"'{name}' is not a draft that this run made")
-        self._drafts.remove(name)
         self._fs.delete(self._hadoop_path(self / name), True)
+        made.discard(name)

@@ -55,5 +55,7 @@ class HotKeys:
 
     def pieces_of_row(self) -> Column:
         """The number of pieces of a row's bucket; 1 unless it is hot."""
+        if not self.pieces:
+            return F.lit(1)
         by_bucket = ", ".join(f"{bucket}L, {count}" for bucket, count in self.pieces.items())
         return F.expr(f"IF({self.condition()}, map({by_bucket})[{self.bucket}], 1)")

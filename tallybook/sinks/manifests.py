@@ -1,12 +1,16 @@
 """A job's numbered manifests: which folders make up its tables, and where its cursors stand."""
 
 import json
+import time
 import uuid
+from bisect import bisect_right
 from typing import Any
 
 from tallybook.files import Folder
 
 _FILE = "manifest.json"
+# Once old manifests are removed, this folder has a note named after the oldest that still counts.
+_OLDEST = "oldest"
 
 
 class ConcurrentChange(RuntimeError):
@@ -18,20 +22,40 @@ class Manifests:
 
     Attributes:
         version: its number; 0 before the first.
-        content: its ``tables`` and its ``cursors``, each by name.
+        content: its ``tables`` and its ``cursors``, each by name, and when it was published.
     """
 
     def __init__(self, folder: Folder):
         self._folder = folder
+        self._notes = folder.child(_OLDEST)
         self.version = self._last_version()
         self.content = self.read(self.version)
 
     def read(self, version: int) -> dict[str, Any]:
-        """The content of one manifest."""
-        if not version:
+        """The content of one manifest. One that isn't kept any more lists nothing."""
+        if not self._folder.exists(_name(version)):
             return {"tables": {}, "cursors": {}}
         return json.loads(self._folder.read_text(f"{_name(version)}/{_FILE}"))
 
+    def in_force_at(self, moment: float) -> int:
+        """The number of the manifest that was the latest at an epoch second; 0 if none is kept."""
+        kept = range(max(self._oldest(), 1), self.version + 1)
+        earlier = bisect_right(kept, moment, key=lambda n: self.read(n).get("published_at", 0))
+        return kept[earlier - 1] if earlier else 0
+
+    def forget_before(self, version: int) -> None:
+        """Remove the older manifests that this run wrote."""
+        own = filter(str.isdigit, self._folder.made_by_this_run())
+        if not (older := [name for name in own if int(name) < version]):
+            return
+        if version > self._oldest():
+            earlier_notes = self._notes.made_by_this_run()
+            self._notes.create_text(_name(version), "", temporary=True)
+            for note in earlier_notes:
+                self._notes.discard(note)
+        for name in older:
+            self._folder.discard(name)
+
     def append(self, tables: dict[str, Any], cursors: dict[str, Any]) -> None:
         """Publish new values for some tables and cursors.
 
@@ -45,26 +69,31 @@ class Manifests:
         if content == self.content:
             return
         content["token"], version = uuid.uuid4().hex, self.version + 1
+        content["published_at"] = max(time.time(), content.get("published_at", 0))
         # Renaming a file may overwrite another, but renaming a folder never replaces a full one.
         draft = self._folder.draft_name()
         self._folder.create_text(f"{draft}/{_FILE}", json.dumps(content))
         try:
-            self._folder.rename(draft, _name(version))
+            self._folder.rename(draft, _name(version), temporary=True)
         except FileExistsError:
             self._folder.discard(draft)
-        if self.read(version)["token"] != content["token"]:
+        if self.read(version).get("token") != content["token"] or version < self._oldest():
             raise ConcurrentChange(f"another run has published to {self._folder.path}")
         self.version, self.content = version, content
 
     def _last_version(self) -> int:
         """Found by bisection; a stream publishes too often for a listing."""
-        version, step = 0, 1
+        version = oldest = self._oldest()
+        step = 1
         while self._folder.exists(_name(version + step)):
             version, step = version + step, step * 2
         while step := step // 2:
             if self._folder.exists(_name(version + step)):
                 version += step
-        return version
+        return version if oldest == self._oldest() else self._last_version()
+
+    def _oldest(self) -> int:
+        return max(map(int, filter(str.isdigit, self._notes.names())), default=0)
 
 
 def _name(version: int) -> str:

@@ -11,21 +11,27 @@ HASH_PARTITIONS = 8
 
 
 class Partitioning(NamedTuple):
-    """The key column that decides a row's partition, and a SQL expression for its number."""
+    """The key column that decides a row's partition, and a SQL expression for its number.
+
+    Attributes:
+        place: a SQL expression that orders a partition's rows, from 0 to below ``width``.
+    """
 
     column: str
     number: str
+    place: str = "0"
+    width: int = 1
 
 
 def by_days(column: str = "day") -> Partitioning:
     """Runs of `DAYS_PER_PARTITION` days, numbered as by `partition_of_day`. Null comes first."""
-    return Partitioning(column, f"coalesce({_run_of(column)}, -1)")
+    return _in_runs(column, _day_no(column), DAYS_PER_PARTITION, otherwise="-1")
 
 
 def by_day_in_text(column: str) -> Partitioning:
     """`by_days` for text keys that spell out a date. Other keys go `by_hash`."""
     day = f"try_cast(regexp_extract({column}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}', 0) AS DATE)"
-    return _or_hashed(column, _run_of(day))
+    return _in_runs(column, _day_no(day), DAYS_PER_PARTITION, otherwise=_hashed_apart(column))
 
 
 def partition_of_day(day: date) -> int:
@@ -38,18 +44,24 @@ def by_id_range(column: str, width: int = IDS_PER_PARTITION) -> Partitioning:
 
     The column may be text. Values that aren't integers go `by_hash`.
     """
-    ranged = f"pmod(try_cast({column} AS BIGINT) DIV {width}, {MAX_ID_PARTITIONS})"
-    return _or_hashed(column, ranged)
+    integer = f"try_cast({column} AS BIGINT)"
+    number = f"coalesce(pmod({integer} DIV {width}, {MAX_ID_PARTITIONS}), {_hashed_apart(column)})"
+    return Partitioning(column, number, f"zeroifnull(pmod({integer}, {width}))", width)
 
 
 def by_hash(column: str, partitions: int = HASH_PARTITIONS) -> Partitioning:
-    """A fixed number of buckets, for keys without a useful order."""
+    """A few buckets to begin with, for keys without a useful order."""
     return Partitioning(column, f"pmod(xxhash64(string({column})), {partitions})")
 
 
-def _run_of(day: str) -> str:
-    return f"datediff({day}, DATE '0001-01-01') DIV {DAYS_PER_PARTITION}"
+def _day_no(day: str) -> str:
+    return f"datediff({day}, DATE '0001-01-01')"
+
+
+def _in_runs(column: str, integer: str, width: int, otherwise: str) -> Partitioning:
+    number = f"coalesce({integer} DIV {width}, {otherwise})"
+    return Partitioning(column, number, f"zeroifnull(pmod({integer}, {width}))", width)
 
 
-def _or_hashed(column: str, number: str) -> Partitioning:
-    return Partitioning(column, f"coalesce({number}, -1 - {by_hash(column).number})")
+def _hashed_apart(column: str) -> str:
+    return f"-1 - {by_hash(column).number}"

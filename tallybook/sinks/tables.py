@@ -2,12 +2,13 @@
 
 Every write goes to a new folder. A small manifest, written last, lists the folder of each
 partition along with the job's cursors, so a run that stops early leaves the previous tables and
-cursors as they were. An upsert rewrites the partitions that it touches and no others.
+cursors as they were. An upsert rewrites the partitions that it touches and no others, and one that
+grows large is split into `pieces`, so the cost of a small batch doesn't grow with the table.
 """
 
 import logging
 import re
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
@@ -24,13 +25,13 @@ from tallybook.operators.joins import Probe
 from tallybook.operators.keyed import DELETED, as_upserts, compare
 from tallybook.sinks.manifests import ConcurrentChange, Manifests
 from tallybook.sinks.partitions import Partitioning, partition_of_day
+from tallybook.sinks.pieces import PART, PIECE_BYTES, Pieces, partition_of, start_of
 from tallybook.sources.schemas import SOURCE_SCHEMA
 
 logger = logging.getLogger(__name__)
 
 CONCURRENT_WRITES = 12
 
-_PART = "part_no"
 _NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
 
 
@@ -58,12 +59,18 @@ class KeyedTable:
     def probe(self, rows: DataFrame, keys: Collection[str] | None = None) -> Probe:
         """Measure ``rows``, which hold the table's keys or the given ones, each of them once."""
         keys = list(keys or self.keys)
-        column, number = self.partitioning
+        column, number, *_ = self.partitioning
         return Probe.measure(rows, keys, number if column in keys else None)
 
+    def pieces(self, labels: Iterable[str] = ()) -> Pieces:
+        """How the table is cut when it has the pieces with these ``labels``."""
+        declared = StructType.fromDDL(self.schema)
+        keys = [f"CAST(`{key}` AS {declared[key].dataType.simpleString()})" for key in self.keys]
+        return Pieces(self.partitioning, keys, frozenset(map(start_of, labels)))
+
 
 class _Stored(TypedDict):
-    """A table as a manifest lists it. ``folders`` has the folder of each partition, by number."""
+    """A table as a manifest lists it. ``folders`` has the folder of each piece, by its label."""
 
     schema: str
     keys: list[str]
@@ -79,12 +86,28 @@ class TableSet:
 
     Several jobs can share a schema. Each has its own manifests and owns the tables that it
     published first. A handle reads the tables of all jobs, and writes those of ``job``.
+
+    Args:
+        after_commit: each is called with this handle after every commit. See `retention.Retention`
+            and `catalog_names.CatalogNames`.
+        piece_bytes: the size on disk beyond which a partition, or a piece of one, is split.
     """
 
-    def __init__(self, spark: SparkSession, warehouse: str, schema: str, job: str = "main"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        warehouse: str,
+        schema: str,
+        job: str = "main",
+        after_commit: Sequence[Callable[["TableSet"], object]] = (),
+        piece_bytes: int = PIECE_BYTES,
+    ):
         self.spark = spark
-        self.folder = Folder(spark, f"{warehouse}/{checked_target(schema)}")
+        self.schema = checked_target(schema)
+        self.folder = Folder(spark, f"{warehouse}/{schema}")
         self.job = _checked_name(job)
+        self._after_commit = after_commit
+        self._piece_bytes = piece_bytes
         self.refresh()
 
     def refresh(self) -> None:
@@ -102,6 +125,29 @@ class TableSet:
         """The published tables."""
         return sorted({name for job in self._jobs.values() for name in job.content["tables"]})
 
+    def own_names(self) -> list[str]:
+        """The tables of this handle's job."""
+        return sorted(self._jobs[self.job].content["tables"])
+
+    def manifests(self, name: str) -> Manifests:
+        """The manifests of the job that owns a table."""
+        match self._owners(name):
+            case []:
+                raise LookupError(f"no table '{name}' in {self.folder.path}")
+            case [owner]:
+                return self._jobs[owner]
+            case owners:
+                raise ConcurrentChange(f"jobs {owners} all created a table '{name}'")
+
+    def columns(self, name: str) -> StructType:
+        """A table's columns and their types."""
+        return StructType.fromDDL(self._stored(name)["schema"])
+
+    def path_pattern(self, name: str) -> str | None:
+        """One path that stands for all of a table's present folders; None if it has none."""
+        folders = ",".join(self._stored(name)["folders"].values())
+        return self.folder / f"{{{folders}}}" if folders else None
+
     def keys(self, name: str) -> list[str]:
         """A table's key columns; none if it is only ever replaced wholly."""
         return self._stored(name)["keys"]
@@ -134,15 +180,13 @@ class TableSet:
 
     def read_since(self, table: KeyedTable, day: date) -> DataFrame:
         """The rows from ``day`` on of a table that is cut by days. Earlier files aren't opened."""
-        first = partition_of_day(day)
-        recent = (folder for number, folder in self._folders(table).items() if int(number) >= first)
+        first, folders = partition_of_day(day), self._folders(table)
+        recent = (folders[label] for label in folders if partition_of(label) >= first)
         return self._scan(table.schema, recent).where(F.col(table.partitioning.column) >= day)
 
     def read_around(self, table: KeyedTable, probe: Probe) -> DataFrame:
-        """The partitions of ``table`` that can hold the keys of one of its probes."""
-        folders = self._folders(table)
-        wanted = folders if probe.partitions is None else map(str, probe.partitions)
-        return self._scan(table.schema, (folders[number] for number in wanted if number in folders))
+        """The pieces of ``table`` that can hold the keys of one of its probes."""
+        return self._scan(table.schema, self._touched(table, probe).values())
 
     def matching(self, table: KeyedTable, wanted: DataFrame) -> DataFrame:
         """The rows of ``table`` that agree with a row of ``wanted``, which has some of its keys."""
@@ -162,7 +206,7 @@ class TableSet:
         Only partitions that were rewritten since are compared, if their old files still exist.
         """
         now = self._stored(name)
-        then = self._jobs[self._owners(name)[0]].read(revision)["tables"].get(name)
+        then = self.manifests(name).read(revision)["tables"].get(name)
         if not now["keys"] or then is None or then["schema"] != now["schema"]:
             return None
         old, new = set(then["folders"].values()), set(now["folders"].values())
@@ -175,7 +219,7 @@ class TableSet:
         self,
         replace: Mapping[KeyedTable | str, DataFrame] | None = None,
         upsert: Mapping[KeyedTable, DataFrame] | None = None,
-        cursors: Mapping[str, int | str | None] | None = None,
+        cursors: Mapping[str, Any] | None = None,
     ) -> dict[str, int]:
         """Write tables and cursors, publish them at once, and return the rows given per table.
 
@@ -193,7 +237,7 @@ class TableSet:
             if isinstance(table, str):
                 writes[table] = partial(self._write_whole, table, rows)
             else:
-                writes[table.name] = partial(self._write_partitions, table, _conformed(table, rows))
+                writes[table.name] = partial(self._write_pieces, table, _conformed(table, rows))
         for table, rows in (upsert or {}).items():
             writes[table.name] = partial(self._upsert, table, _conformed(table, rows))
         self._check_ownership(writes)
@@ -203,22 +247,10 @@ class TableSet:
         self._jobs[self.job].append(tables, dict(cursors or {}))
         row_counts = {name: row_count for name, (_, row_count) in written.items()}
         logger.info("published to %s: rows %s, cursors %s", self.folder.path, row_counts, cursors)
+        for follow_up in self._after_commit:
+            follow_up(self)
         return row_counts
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that no table uses any more, for a retention policy to expire."""
-        superseded = []
-        for table in self.names():
-            in_use = set(self._stored(table)["folders"].values())
-            for name in Folder(self.spark, self.folder / table).names():
-                write = f"{table}/{name}"
-                if write in in_use or name >= f"{self.revision(table) + 1:010d}":
-                    continue
-                children = Folder(self.spark, self.folder / write).names()
-                parts = {f"{write}/{child}" for child in children if child.startswith(_PART)}
-                superseded += parts - in_use if parts & in_use else [write]
-        return sorted(self.folder / name for name in superseded)
-
     def _owners(self, name: str) -> list[str]:
         return [job for job, manifests in self._jobs.items() if name in manifests.content["tables"]]
 
@@ -232,13 +264,7 @@ class TableSet:
                 raise ConcurrentChange(f"table '{name}' belongs to job '{others[0]}'")
 
     def _stored(self, name: str) -> _Stored:
-        match self._owners(name):
-            case []:
-                raise LookupError(f"no table '{name}' in {self.folder.path}")
-            case [owner]:
-                return self._jobs[owner].content["tables"][name]
-            case owners:
-                raise ConcurrentChange(f"jobs {owners} all created a table '{name}'")
+        return self.manifests(name).content["tables"][name]
 
     def _folders(self, table: KeyedTable) -> dict[str, str]:
         if not self._owners(table.name):
@@ -248,6 +274,16 @@ class TableSet:
             raise ValueError(f"table '{table.name}' is partitioned differently; replace it first")
         return stored["folders"]
 
+    def _touched(self, table: KeyedTable, probe: Probe) -> dict[str, str]:
+        folders = self._folders(table)
+        if probe.partitions is None:
+            return folders
+        labels = {label for label in folders if partition_of(label) in probe.partitions}
+        pieces = table.pieces(labels)
+        if pieces.cuts and set(probe.keys) == set(table.keys):
+            labels &= pieces.labels_of(probe.rows)
+        return {label: folders[label] for label in labels}
+
     def _scan(self, schema: str, folders: Iterable[str]) -> DataFrame:
         paths = [self.folder / name for name in folders]
         rows = self.spark.read.schema(schema).parquet(*paths)
@@ -279,39 +315,56 @@ class TableSet:
         )
         return stored, seen.get["rows"]
 
-    def _write_partitions(self, table: KeyedTable, changes: DataFrame) -> tuple[_Stored, int]:
+    def _write_pieces(
+        self, table: KeyedTable, changes: DataFrame, labels: Iterable[str] = ()
+    ) -> tuple[_Stored, int]:
+        """Write rows into the pieces with these ``labels``, and split those that got too large."""
+        pieces = table.pieces(labels)
+        stored, count = self._write(table, changes.where(f"NOT {DELETED}").drop(DELETED), pieces)
+        folders = stored["folders"]
+        sizes = {label: self.folder.size(folder) for label, folder in folders.items()}
+        if large := [label for label, size in sizes.items() if size > self._piece_bytes]:
+            drafts = [folders.pop(label) for label in large]
+            rows = self._scan(table.schema, drafts)
+            half_full = 2 * sum(sizes[label] for label in large) // self._piece_bytes
+            folders |= self._write(table, rows, pieces.split(rows, half_full))[0]["folders"]
+            for draft in drafts:
+                self.folder.discard(draft)
+        return stored, count
+
+    def _write(self, table: KeyedTable, rows: DataFrame, pieces: Pieces) -> tuple[_Stored, int]:
         (folder, revision), seen = self._new_folder(table.name), Observation()
-        ids = [f"{table.row_id} AS id"] if table.row_id else []
-        rows = changes.where(f"NOT {DELETED}").drop(DELETED).selectExpr(*ids, "*")
+        if table.row_id:
+            rows = rows.selectExpr(f"{table.row_id} AS id", "*")
         (
-            rows.withColumn(_PART, F.expr(table.partitioning.number))
-            .hint("rebalance", _PART)
-            .sortWithinPartitions(_PART, *table.keys)
-            .observe(seen, F.count("*").alias("rows"), F.collect_set(_PART).alias("parts"))
-            .write.parquet(self.folder / folder, partitionBy=_PART)
+            pieces.labelled(rows)
+            .hint("rebalance", PART)
+            .sortWithinPartitions(PART, *table.keys)
+            .observe(seen, F.count("*").alias("rows"), F.collect_set(PART).alias("parts"))
+            .write.parquet(self.folder / folder, partitionBy=PART)
         )
         stored = _Stored(
             schema=rows.schema.toNullable().toDDL(),
             keys=list(table.keys),
             partitioning=table.partitioning.number,
-            has_id=bool(ids),
+            has_id=bool(table.row_id),
             internal=table.internal,
             revision=revision,
-            folders={str(number): f"{folder}/{_PART}={number}" for number in seen.get["parts"]},
+            folders={label: f"{folder}/{PART}={label}" for label in seen.get["parts"]},
         )
         return stored, seen.get["rows"]
 
     def _upsert(self, table: KeyedTable, changes: DataFrame) -> tuple[_Stored, int]:
         if not self._owners(table.name):
-            return self._write_partitions(table, changes)
+            return self._write_pieces(table, changes)
         batch = table.probe(changes)
         if not batch.row_count:
             return self._stored(table.name), 0
-        staying = batch.others(self.read_around(table, batch)).withColumn(DELETED, F.lit(False))
-        stored, _ = self._write_partitions(table, staying.unionByName(batch.rows))
-        for number, folder in self._folders(table).items():
-            if int(number) not in batch.partitions:
-                stored["folders"][number] = folder
+        folders, touched = self._folders(table), self._touched(table, batch)
+        staying = batch.others(self._scan(table.schema, touched.values()))
+        rows = staying.withColumn(DELETED, F.lit(False)).unionByName(batch.rows)
+        stored, _ = self._write_pieces(table, rows, touched)
+        stored["folders"] |= {label: folders[label] for label in folders.keys() - touched.keys()}
         return stored, batch.row_count
 
 

@@ -2,7 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,6 +12,7 @@ from tallybook.jobs.merging import upsert_latest
 from tallybook.operators.keyed import DELETED
 from tallybook.sinks.manifests import ConcurrentChange
 from tallybook.sinks.partitions import DAYS_PER_PARTITION, by_days, by_id_range
+from tallybook.sinks.retention import clean_up
 from tallybook.sinks.tables import KeyedTable, TableSet
 from tests.support import assert_same_rows, day, frame, reopened
 
@@ -46,9 +47,8 @@ def test_upserts_and_deletes_match_a_dictionary(spark, target):
         expected |= {(team, name): None if gone else seq for team, name, _, gone in batch}
         live = [(*key, seq) for key, seq in expected.items() if seq is not None]
         assert_same_rows(reopened(target).read(SCORES), live)
-    files = target.read(SCORES).inputFiles()
-    in_use = {str(Path(file.removeprefix("file://")).parent) for file in files}
-    assert target.superseded_folders() and not in_use & set(target.superseded_folders())
+    assert clean_up(target, SCORES.name, timedelta(0)).reclaimed_bytes > 0
+    assert_same_rows(reopened(target).read(SCORES), live)
 
 
 def test_a_failed_commit_changes_nothing_and_can_be_retried(spark, target):

@@ -1,15 +1,16 @@
 """Language identification in two steps: first the family, then the language within it.
 
-Both steps are votes among linear support vector machines, one for each two rivals. A machine for
-two related languages sees only those two, so it spends its weights on what tells them apart.
-Texts are described by hashed counts of their byte pairs and triples. Each machine is trained in a
-task of its own.
+Both steps use linear support vector machines. Each family has one against all the rest, so the
+model grows by 16 KB per family. Within a family there is one for each two languages, and they vote.
+Such a machine sees only those two, so it spends its weights on what tells them apart. Texts are
+described by hashed counts of their byte pairs and triples. Each machine is trained in its own task.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm.frames import Scratch, free_name
+from tallybook.operators.joins import join_lookup
 
 UNDETERMINED = "und"
 EXAMPLES_PER_LANGUAGE = 1_500
-# The model goes to every executor and grows with the square of the number of rivals.
-MAX_LANGUAGES = 200
 
 # ISO 639-1 codes of languages that are easily confused, by family.
 FAMILIES = {
@@ -37,6 +37,8 @@ FAMILIES = {
 }
 
 _GUESS = "lang_pred STRING, score DOUBLE"
+_ROLES = """lang STRING, family INT, room DOUBLE, least_lot DOUBLE,
+    duels ARRAY<STRUCT<machine: INT, sign: INT>>"""
 _FEATURE_BITS = 12
 _FEATURES = 1 << _FEATURE_BITS
 _MULTIPLIER = np.uint32(2_654_435_761)
@@ -47,6 +49,21 @@ _COST, _EPOCHS = 1.0, 12
 _STEEPNESS = 4.0
 
 
+@dataclass(frozen=True)
+class Race:
+    """A choice among many rivals. ``machines`` has a row of weights for each against the rest."""
+
+    machines: np.ndarray
+
+    def decide(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's winner, the first of equals, and its confidence against the runner-up."""
+        if len(self.machines) < 2:
+            return np.zeros(len(features), int), np.ones(len(features))
+        margins = np.einsum("tf,mf->tm", features, self.machines)
+        second, first = np.partition(margins, -2, axis=1)[:, -2:].T
+        return margins.argmax(axis=1), _confidence((first - second) / 2)
+
+
 @dataclass(frozen=True)
 class Contest:
     """A vote among rivals. ``machines`` has a row of weights for each two, the first one for."""
@@ -59,7 +76,7 @@ class Contest:
         margins = np.einsum("tf,mf->tm", features, self.machines)
         chances = np.ones((len(features), len(self.rivals), len(self.rivals)))
         first, second = np.triu_indices(len(self.rivals), 1)
-        chances[:, first, second] = (1 + np.tanh(_STEEPNESS / 2 * margins)) / 2
+        chances[:, first, second] = _confidence(margins)
         chances[:, second, first] = 1 - chances[:, first, second]
         closest = chances.min(axis=2)
         winner = ((chances > 0.5).sum(axis=2) + closest).argmax(axis=1)
@@ -68,9 +85,9 @@ class Contest:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The contest among families and, in the order of its rivals, the contest within each."""
+    """The race among families and, in the order of its rivals, the contest within each."""
 
-    families: Contest
+    families: Race
     languages: Sequence[Contest]
 
     def predict(self, texts: pa.Array) -> pa.Array:
@@ -82,8 +99,8 @@ class LanguageModel:
             rows = readable[first : first + _TEXTS_AT_ONCE]
             features = _features(texts.take(rows).to_pylist())
             family, sure_of_family = self.families.decide(features)
-            for number, contest in enumerate(self.languages):
-                own = family == number
+            for number in np.unique(family):
+                own, contest = family == number, self.languages[number]
                 language, sure_of_language = contest.decide(features[own])
                 names[rows[own]] = np.array(contest.rivals, object)[language]
                 scores[rows[own]] = sure_of_family[own] * sure_of_language
@@ -98,36 +115,27 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of ``labelled``, where both say something.
 
+    There may be any number of languages.
+
     Args:
         families: the languages of each family. Any other language is a family of its own.
         examples_per_language: the expected size of each language's sample of whole, distinct
             texts, chosen by their hash. No side of a machine is trained on more than that many.
     """
+    labelled = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    distinct_texts = F.approx_count_distinct(F.xxhash64("text"))
-    counts = dict(labelled.groupBy("lang").agg(distinct_texts).take(MAX_LANGUAGES + 1))
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"a model can't tell more than {MAX_LANGUAGES} languages apart")
     with Scratch(labelled.sparkSession, "language-examples") as scratch:
-        names = F.lit(list(counts)).cast("array<string>")
-        sizes = F.map_from_arrays(names, F.lit(list(counts.values())).cast("array<bigint>"))
-        lot = F.xxhash64("text") / 2.0**64 + 0.5
-        share = examples_per_language / sizes[F.col("lang")]
-        sample = labelled.select("lang", "text", (lot / share).alias("lot")).where("lot <= 1")
-        sample = scratch.table(sample.distinct())
-        found = dict(sample.groupBy("lang").min("lot").collect())
-        members = _members_by_family(found, families)
-        duels = [
-            *combinations(members.values(), 2),
-            *(([a], [b]) for group in members.values() for a, b in combinations(group, 2)),
-        ]
-        machines = iter(_train_machines(sample, found, duels, examples_per_language))
-
-    def contest(rivals: Sequence[str]) -> Contest:
-        weights = [next(machines) for _ in combinations(rivals, 2)]
-        return Contest(rivals, np.array(weights, np.float32).reshape(-1, _FEATURES))
-
-    return LanguageModel(contest(list(members)), [contest(group) for group in members.values()])
+        texts = F.approx_count_distinct(F.xxhash64("text")).alias("texts")
+        counts = scratch.table(labelled.groupBy("lang").agg(texts))
+        lot = (F.xxhash64("text") / 2.0**64 + 0.5) * F.col("texts") / examples_per_language
+        drawn = join_lookup(labelled, counts, ["lang"], spread="text").withColumn("lot", lot)
+        sample = scratch.table(drawn.where("lot <= 1").drop("texts").distinct())
+        least_lots = dict(sample.groupBy("lang").min("lot").collect())
+        groups = list(_members_by_family(least_lots, families).values())
+        weights = _train_machines(sample, groups, least_lots, examples_per_language)
+    ends = np.cumsum([len(groups), *(math.comb(len(group), 2) for group in groups)])
+    race, *contests = np.split(weights, ends[:-1])
+    return LanguageModel(Race(race), list(map(Contest, groups, contests)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -137,9 +145,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     had nothing to learn from. Every row is judged, whatever its id and however often it occurs.
     Ties go to the first name. The two columns replace any of the same names; nothing is shuffled.
     """
+    shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pa.Array) -> pa.Array:
-        return model.predict(texts)
+        return shipped.value.predict(texts)
 
     guess, guesser = free_name(docs, "guess"), F.arrow_udf(predict, _GUESS)
     guessed = docs.withColumn(guess, guesser(F.col("text").cast("string")))
@@ -159,27 +168,43 @@ def _members_by_family(
 
 def _train_machines(
     sample: DataFrame,
+    groups: Sequence[Sequence[str]],
     least_lots: Mapping[str, float],
-    duels: Sequence[tuple[Sequence[str], Sequence[str]]],
     per_side: int,
-) -> list[list[float]]:
-    """The weights for each duel between two sets of languages, which share a side's room."""
-    sides = [
-        (number, language, sign, max(1 / len(languages), least_lots[language]))
-        for number, duel in enumerate(duels)
-        for languages, sign in zip(duel, (1, -1), strict=True)
-        for language in languages
+) -> np.ndarray:
+    """A row of weights for each family, and then for each two languages of each family in turn.
+
+    The languages on one side of a machine share its room by ``lot``. Each is sure of one example
+    for its own family.
+    """
+    if not groups:
+        return np.empty((0, _FEATURES), np.float32)
+    numbers, duels = count(len(groups)), defaultdict(list)
+    for group in groups:
+        for (first, second), machine in zip(combinations(group, 2), numbers, strict=False):
+            duels[first].append((machine, 1))
+            duels[second].append((machine, -1))
+    roles = [
+        (language, family, 1 / len(group), least_lots[language], duels[language])
+        for family, group in enumerate(groups)
+        for language in group
     ]
-    if not sides:
-        return []
-    sides = pa.table(list(zip(*sides, strict=True)), names=["duel", "lang", "sign", "room"])
+    roles = F.broadcast(sample.sparkSession.createDataFrame(roles, _ROLES))
+    rivals = len(groups) - 1
+    for_own = """IF(
+        lot <= greatest(room, least_lot), array(struct(family AS machine, 1 AS sign)), NULL)"""
+    against_others = f"""IF(lot * {rivals} <= room, transform(
+        array_remove(sequence(0, {rivals}), family), other -> struct(other AS machine, -1 AS sign)
+    ), NULL)"""
+    parts = f"flatten(array_compact(array(duels, {for_own}, {against_others})))"
     trained = (
-        sample.join(F.broadcast(sample.sparkSession.createDataFrame(sides)), "lang")
-        .where("lot <= room")
-        .groupBy("duel")
-        .applyInArrow(lambda rows: _train(rows, per_side), "duel BIGINT, weights ARRAY<FLOAT>")
+        sample.join(roles, "lang")
+        .selectExpr("lang", "text", "lot", f"inline({parts})")
+        .groupBy("machine")
+        .applyInArrow(lambda rows: _train(rows, per_side), "machine INT, weights BINARY")
     )
-    return [row.weights for row in sorted(trained.collect())]
+    weights = b"".join(row.weights for row in sorted(trained.collect()))
+    return np.frombuffer(weights, np.float32).reshape(-1, _FEATURES)
 
 
 def _train(examples: pa.Table, per_side: int) -> pa.Table:
@@ -189,7 +214,7 @@ def _train(examples: pa.Table, per_side: int) -> pa.Table:
     examples, sizes = pa.concat_tables(sides), np.array([len(side) for side in sides])
     signed = _features(examples["text"].to_pylist())
     signed[sizes[0] :] *= -1
-    limits = np.repeat(_COST * sizes.max() / sizes, sizes)
+    limits = np.repeat(_COST * sizes.max() / np.maximum(sizes, 1), sizes)
     weights, duals = np.zeros(_FEATURES, np.float32), np.zeros(len(signed))
     shuffler = np.random.default_rng(0)
     for _ in range(_EPOCHS):
@@ -198,7 +223,11 @@ def _train(examples: pa.Table, per_side: int) -> pa.Table:
             dual = min(max(duals[i] + 1 - signed[i] @ weights, 0), limits[i])
             weights += np.float32(dual - duals[i]) * signed[i]
             duals[i] = dual
-    return pa.table({"duel": examples["duel"][:1], "weights": [weights]})
+    return pa.table({"machine": examples["machine"][:1], "weights": [weights.tobytes()]})
+
+
+def _confidence(margins: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(_STEEPNESS / 2 * margins)) / 2
 
 
 def _features(texts: Sequence[str]) -> np.ndarray:

@@ -1,11 +1,15 @@
 """Language identification, judged on texts that it didn't learn from."""
 
+import math
 import random
+import zlib
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tallybook.llm import queries
-from tallybook.llm.language_id import fit_language_model, identify_languages
+from tallybook.llm.language_id import Contest, Race, fit_language_model, identify_languages
 from tests.llm.corpus import ODD_TEXTS, documents, rows_of, with_odd_rows
 from tests.support import plan_of, sample, tuples
 
@@ -60,6 +64,49 @@ def test_nothing_to_choose_between(spark, rows, expected):
     assert tuples(identify_languages(documents(spark, ["word"]), model)) == [(0, "word", *expected)]
 
 
+def test_the_vote_equals_a_plain_loop():
+    dice = np.random.default_rng(0)
+    features, machines = dice.normal(size=(200, 6)) / 3, dice.normal(size=(10, 6))
+    winners, scores = Contest("abcde", machines).decide(features)
+    for row, winner, score in zip(features, winners, scores, strict=True):
+        chances = {rival: [] for rival in range(5)}
+        for (first, second), weights in zip(combinations(range(5), 2), machines, strict=True):
+            chances[first].append(1 / (1 + math.exp(-4 * row @ weights)))
+            chances[second].append(1 - chances[first][-1])
+        best = max(chances, key=lambda r: (sum(c > 0.5 for c in chances[r]), min(chances[r])))
+        assert (winner, score) == (best, pytest.approx(min(chances[best])))
+
+
+@pytest.mark.parametrize("judge", [Race(np.zeros((3, 2))), Contest("abc", np.zeros((3, 2)))])
+def test_a_tie_goes_to_the_first_rival(judge):
+    assert [column.tolist() for column in judge.decide(np.ones((1, 2)))] == [[0], [0.5]]
+
+
+def test_hundreds_of_labels_take_one_machine_each(spark):
+    def text(label: int, seed: int) -> str:
+        own, dice = random.Random(label), random.Random(f"{label}/{seed}")
+        syllables = ["".join(own.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(5)]
+        return " ".join("".join(dice.choices(syllables, k=2)) for _ in range(20))
+
+    rows = [(text(label, 0), f"x{label}") for label in range(300)]
+    model = fit_language_model(rows_of(spark, LABELLED, rows))
+    assert len(model.families.machines) + sum(len(c.machines) for c in model.languages) == 300
+    fresh = rows_of(spark, LABELLED, [(text(label, 1), f"x{label}") for label in range(300)])
+    assert identify_languages(fresh, model).where("lang_pred = lang").count() >= 297
+
+
+def test_held_out_labels_have_no_effect(spark):
+    def judged(held_out_as: str | None) -> list[tuple]:
+        rows = [
+            (i, text_in(language, i), held_out_as if zlib.crc32(b"%d" % i) % 4 == 2 else language)
+            for i, language in enumerate(20 * list(SYLLABLES))
+        ]
+        docs = rows_of(spark, f"doc_id BIGINT, {LABELLED}", rows)
+        return sorted(tuples(queries.with_languages(docs).drop("lang")))
+
+    assert judged(None) == judged("xx")
+
+
 def test_held_out_accuracy_on_the_sample(spark, data_root):
     truth = dict(tuples(sample(data_root / "sf0.01", "documents").select(["doc_id", "lang"])))
     judged = queries.document_languages(spark, str(data_root / "sf0.01")).collect()

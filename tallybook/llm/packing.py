@@ -3,9 +3,12 @@
 Each document's hashed token counts are projected onto a few random directions, and the point is
 given its position on a Hilbert curve. Documents are range-sorted by that key and laid end to end,
 and the stream is cut at every full sequence. Only the very last sequence needs padding.
+
+That sort would undo a curriculum, and put the copies of a repeated document side by side. A mix is
+therefore packed in *phases*, each of which follows the curve on its own.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched
 from pathlib import Path
 
@@ -25,14 +28,17 @@ from tallybook.llm.arrays import (
 from tallybook.llm.frames import id_and_text, never_broadcast, stored, with_total_before
 from tallybook.llm.hilbert import hilbert_keys
 from tallybook.llm.tokenizing import CorpusTokenizer
+from tallybook.operators.ordered import Ordering
 
 SEQUENCE_LENGTH = 2048
+PHASES = 32
 
 _BUCKETS, _DIMENSIONS, _BITS = 512, 4, 15
 # A projection of a unit vector is about normally distributed, so nearly all lie within this.
 _REACH = 4.0
 # A word is tokenized once for so many chunks of text.
 _CHUNK_BYTES, _CHUNKS_AT_ONCE = 2 * 1024 * 1024, 24
+_ALONG_THE_CURVE = ["curve_key", "doc_id", "checksum", "row"]
 _PIECES = (
     "doc_id BIGINT, doc_tokens BIGINT, start BIGINT, length BIGINT,"
     " sequence_id BIGINT, offset BIGINT, curve_key BIGINT, ids BINARY"
@@ -55,24 +61,50 @@ def pack_documents(
     Args:
         tokenizer_file: a file of the ``tokenizers`` library. Executors are sent its content.
     """
-    if length < 1:
-        raise ValueError("a sequence must hold at least one token")
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    stored_as = np.min_scalar_type(max(CorpusTokenizer(definition).id_limit - 1, end_id))
-    shipped = docs.sparkSession.sparkContext.broadcast(definition)
-    texts = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
-    tokenized = texts.mapInArrow(
-        lambda batches: _tokenize(batches, shipped.value, end_id, stored_as),
-        "doc_id BIGINT, doc_tokens BIGINT, curve_key BIGINT, ids BINARY",
-    )
-    extras = {"checksum": F.xxhash64("ids"), "row": F.monotonically_increasing_id()}
-    tokenized = stored(tokenized.withColumns(extras), "tokens")
-    order = ["curve_key", "doc_id", "checksum", "row"]
-    places = with_total_before(tokenized.drop("ids"), order, "doc_tokens").select("row", "before")
-    return tokenized.join(never_broadcast(places), "row").mapInArrow(
-        lambda batches: _cut_into_pieces(batches, length, stored_as), _PIECES
+
+    def places(rows: DataFrame) -> DataFrame:
+        return with_total_before(rows, _ALONG_THE_CURVE, "doc_tokens").select("row", "before")
+
+    return _pack(id_and_text(docs), places, tokenizer_file, end_id, length)
+
+
+def pack_in_phases(
+    mix: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    length: int = SEQUENCE_LENGTH,
+    phases: int = PHASES,
+) -> DataFrame:
+    """`pack_documents` for rows that are in training order, which it keeps from phase to phase.
+
+    The order is that of the rows, or of their files' names and their places in them, as a sorted
+    table is written. It is cut into ``phases`` of equally many tokens. Within a phase come first
+    the documents that training meets for the first time, then those it meets for the second time,
+    and so on, each lot along the curve. Pieces also have their ``phase`` and ``copy``, both from 0.
+    """
+    if phases < 1:
+        raise ValueError("there must be at least one phase")
+    file = F.input_file_name()
+    given = F.struct(
+        F.length(file).alias("digits"),
+        file.alias("file"),
+        F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("row"),
     )
 
+    def places(rows: DataFrame) -> DataFrame:
+        per_phase = -(-(rows.agg(F.sum("doc_tokens")).first()[0] or 1) // phases)
+        in_order = with_total_before(rows, ["given"], "doc_tokens").drop("given")
+        in_order = stored(in_order.withColumnRenamed("before", "moment"), "moments")
+        copies = Ordering.measure(in_order, ["doc_id", "checksum"], ["moment"])
+        labels = {"phase": F.expr(f"moment DIV {per_phase}"), "copy": F.col("copy") - 1}
+        labelled = copies.running(in_order, sums={"copy": "1"}).withColumns(labels)
+        order = [*labels, *_ALONG_THE_CURVE]
+        return with_total_before(labelled, order, "doc_tokens").select("row", "before", *labels)
+
+    texts = id_and_text(mix).withColumn("given", given)
+    return _pack(texts, places, tokenizer_file, end_id, length)
+
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """Each ``sequence_id`` with its unpadded ``ids``, and the ``doc_ids`` and ``offsets`` in it."""
@@ -89,6 +121,39 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _pack(
+    texts: DataFrame,
+    places: Callable[[DataFrame], DataFrame],
+    tokenizer_file: str,
+    end_id: int,
+    length: int,
+) -> DataFrame:
+    """Tokenize ``texts`` and cut them where ``places`` puts them.
+
+    That gets the tokenized rows without their ids. It gives each ``row`` the number of tokens
+    ``before`` it, and any further columns for its pieces.
+    """
+    if length < 1:
+        raise ValueError("a sequence must hold at least one token")
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    stored_as = np.min_scalar_type(max(CorpusTokenizer(definition).id_limit - 1, end_id))
+    shipped = texts.sparkSession.sparkContext.broadcast(definition)
+    passed_on = texts.drop("text").schema.toNullable().toDDL()
+    tokenized = texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(
+        lambda batches: _tokenize(batches, shipped.value, end_id, stored_as),
+        f"{passed_on}, doc_tokens BIGINT, curve_key BIGINT, ids BINARY",
+    )
+    extras = {"checksum": F.xxhash64("ids"), "row": F.monotonically_increasing_id()}
+    tokenized = stored(tokenized.withColumns(extras), "tokens")
+    placed = places(tokenized.drop("ids"))
+    labels = placed.drop("row", "before").columns
+    contents = tokenized.select("row", "doc_id", "doc_tokens", "curve_key", "ids")
+    return contents.join(never_broadcast(placed), "row").mapInArrow(
+        lambda batches: _cut_into_pieces(batches, length, stored_as, labels),
+        ", ".join([_PIECES, *(f"{name} BIGINT" for name in labels)]),
+    )
+
+
 def _tokenize(
     batches: Iterator[pa.RecordBatch], definition: str, end_id: int, stored_as: np.dtype
 ) -> Iterator[pa.RecordBatch]:
@@ -99,8 +164,8 @@ def _tokenize(
         for chunk, (ids, offsets) in zip(chunks, encoded, strict=True):
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"],
+                {name: chunk[name] for name in chunk.schema.names if name != "text"}
+                | {
                     "doc_tokens": np.diff(offsets),
                     "curve_key": _curve_keys(ids, np.diff(offsets)),
                     "ids": binary_array(ids.astype(stored_as), offsets),
@@ -121,7 +186,7 @@ def _curve_keys(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _cut_into_pieces(
-    batches: Iterator[pa.RecordBatch], length: int, stored_as: np.dtype
+    batches: Iterator[pa.RecordBatch], length: int, stored_as: np.dtype, labels: list[str]
 ) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, column="ids"):
         begin = chunk["before"].to_numpy()
@@ -142,4 +207,5 @@ def _cut_into_pieces(
                 "curve_key": chunk["curve_key"].take(row),
                 "ids": binary_array(ids, offsets_of(sizes)),
             }
+            | {name: chunk[name].take(row) for name in labels}
         )

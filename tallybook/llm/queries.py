@@ -1,6 +1,7 @@
 """Ready-made runs of the corpus operators over whole tables, each ending in a compact report."""
 
 import os
+from collections.abc import Callable
 from datetime import UTC, datetime
 from itertools import starmap
 
@@ -52,21 +53,14 @@ def curriculum_plan(docs: DataFrame) -> DataFrame:
     return mixing.plan_mix(sizes, mixing.rotating_schedules(sizes, CURRICULUM))
 
 
-def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of ``docs`` with a checksum. The folder defaults to ``$TOKENIZER_DIR``."""
+def packed_pieces(
+    docs: DataFrame, pack: Callable = packing.pack_documents, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The pieces that ``pack`` makes, with a checksum. The folder defaults to $TOKENIZER_DIR."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = packing.pack_documents(docs, tokenizer, END_OF_DOCUMENT)
-    return pieces.selectExpr(
-        "doc_id",
-        "start",
-        "length",
-        "crc32(ids) AS ids_crc32",
-        "doc_tokens",
-        "sequence_id",
-        "offset",
-        "curve_key",
-        "ids",
-    )
+    first = "doc_id, start, length"
+    pieces = pack(docs, tokenizer, END_OF_DOCUMENT)
+    return pieces.selectExpr(*first.split(", "), "crc32(ids) AS ids_crc32", f"* EXCEPT ({first})")
 
 
 def audit_report(recorded: DataFrame, presented: DataFrame) -> DataFrame:

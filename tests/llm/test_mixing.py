@@ -2,7 +2,9 @@
 
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallybook.llm import mixing, queries
 from tests.llm.corpus import ODD_TEXTS, rows_of, with_odd_rows
@@ -50,6 +52,32 @@ def test_the_order_follows_the_schedules(spark):
     assert len(order) == 500
 
 
+def test_every_copy_and_position_equals_a_plain_walk(spark):
+    schedules = {"a": [3.0, 0.0, 1.0], "b": [0.5, 2.0]}
+    rows = [(i, "word " * (i * 7 % 23), "a" if i % 5 == 0 else "b") for i in range(150)]
+    sizes = mixing.document_sizes(rows_of(spark, DOCS, rows))
+    plan = mixing.plan_mix(sizes, frame(spark, SCHEDULES, schedules.items()))
+    for source, weights in schedules.items():
+        own = plan.where(plan.source == source).orderBy(F.xxhash64("doc_id", F.lit(0))).collect()
+        moments = np.linspace(0, 1, 100_001)
+        demand = np.cumsum(np.interp(moments, np.linspace(0, 1, len(weights)), weights))
+        demand, read, expected = demand * own[0].target / demand[-1], 0, defaultdict(list)
+        for row in 3 * own:
+            if row.size and read + row.size / 2 < row.target:
+                expected[row.doc_id].append(np.interp(read + row.size / 2, demand, moments))
+            read += row.size
+        for row in own:
+            assert row.positions == pytest.approx(expected[row.doc_id], abs=1e-3)
+            assert row.taken == row.size * len(expected[row.doc_id])
+
+
+def test_equal_positions_go_by_id(spark):
+    docs = corpus(spark, {"b": 1, "a": 1, "c": 1})
+    schedules = frame(spark, SCHEDULES, [(source, [1.0]) for source in "abc"])
+    order = mixing.training_order(docs, mixing.plan_mix(mixing.document_sizes(docs), schedules))
+    assert tuples(order.select("position", "doc_id")) == [(0.5, 0), (0.5, 1), (0.5, 2)]
+
+
 def test_tables_without_words(spark):
     assert queries.curriculum_plan(corpus(spark, {})).collect() == []
     plan = queries.curriculum_plan(corpus(spark, {"a": 1}, words=0))

@@ -16,10 +16,10 @@ from tokenizers import Tokenizer
 
 from tallybook.llm import queries
 from tallybook.llm.hilbert import hilbert_keys
-from tallybook.llm.packing import assemble_sequences, pack_documents
+from tallybook.llm.packing import assemble_sequences, pack_documents, pack_in_phases
 from tallybook.llm.tokenizing import CorpusTokenizer
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_odd_rows
-from tests.support import sample
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, with_odd_rows
+from tests.support import frame, sample
 
 TRICKY = [" ", "  ", "\n", "\t", "\r", " ", " ", "\x85", "\x1f", "a", "é", "日", "7", "'s", "."]
 
@@ -78,8 +78,32 @@ def test_documents_on_one_topic_are_packed_together(spark):
     assert len(list(groupby(order))) <= 12
 
 
-def test_an_empty_table(spark):
-    assert pack_documents(documents(spark, []), tokenizer_file(), 1).collect() == []
+def test_documents_go_by_key_and_equal_keys_by_id(spark):
+    texts = [prose(i % 9, 40) for i in range(60)]
+    pieces = pack_documents(documents(spark, texts), tokenizer_file(), 1)
+    starts = pieces.where("start = 0").orderBy("sequence_id", "offset")
+    order = [(row.curve_key, row.doc_id) for row in starts.collect()]
+    assert order == sorted(order) and len({key for key, _ in order}) == 9
+
+
+def test_phases_keep_the_given_order_and_copies_lie_apart(spark):
+    given = [(None, "no id"), *((i, prose(i, i)) for i in [*range(40), 39, 39, *range(20)])]
+    mix = frame(spark, "doc_id BIGINT, text STRING", given)
+    pieces = pack_in_phases(with_clashing_columns(mix), tokenizer_file(), 1, length=64, phases=4)
+    starts = pieces.where("start = 0").orderBy("sequence_id", "offset").collect()
+
+    keys, sizes = {r.doc_id: r.curve_key for r in starts}, [len(ids_of(text)) for _, text in given]
+    expected, seen = [], Counter()
+    for place, (doc_id, _) in enumerate(given):
+        phase = sum(sizes[:place]) // -(-sum(sizes) // 4)
+        expected.append((phase, seen[doc_id], keys[doc_id], doc_id))
+        seen[doc_id] += 1
+    assert [(r.phase, r.copy, r.curve_key, r.doc_id) for r in starts] == sorted(expected)
+
+
+@pytest.mark.parametrize("pack", [pack_documents, pack_in_phases])
+def test_an_empty_table(spark, pack):
+    assert pack(documents(spark, []), tokenizer_file(), 1).collect() == []
 
 
 def test_the_query_on_the_sample(spark, data_root):

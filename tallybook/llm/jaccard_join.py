@@ -12,14 +12,15 @@ of its size:
    and the links found are closed into components.
 3. Last, every remaining candidate pair is tried whose sides are in different components. A pair
    within a component could only confirm it, so the components are those of all links.
+   Large components that resemble each other are first compared by profile (see `prefix_filter`).
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.components import label_components
+from tallybook.llm.components import described, label_components
 from tallybook.llm.frames import (
     Scratch,
     id_and_text,
@@ -28,7 +29,9 @@ from tallybook.llm.frames import (
     one_row_per_id,
     stored,
 )
+from tallybook.llm.prefix_filter import meetings, prefix_length, suffices, with_components
 from tallybook.llm.shingles import fragment_of, least_difference, ordered_sets
+from tallybook.operators.hot_keys import HotKeys
 from tallybook.operators.joins import join_lookup
 
 SHINGLE_WORDS = 5
@@ -51,10 +54,7 @@ def similarity_components(
     with Scratch(docs.sparkSession, "jaccard") as scratch:
         sets, distinct = _distinct_sets(docs, words, min_percent, scratch)
         components = _components(distinct.drop("digest"), min_percent, scratch)
-        least = components.groupBy("component").agg(F.min("node").alias("least"))
-        least = scratch.table(one_file_per_core(least))
-        named = components.join(least, "component").selectExpr("node", "least AS component")
-        by_digest = _labelled(distinct.select("digest", "node"), named)
+        by_digest = with_components(distinct.select("digest", "node"), components)
         members = _members(sets, by_digest.select("digest", "component"))
         return stored(members.toDF("doc_id", "n_shingles", "component_id"), "components")
 
@@ -80,9 +80,9 @@ def similar_pairs(
     with Scratch(docs.sparkSession, "jaccard") as scratch:
         sets, distinct = _distinct_sets(docs, words, min_percent, scratch)
         prefixes = scratch.table(_prefixes(distinct, min_percent))
-        postings = _postings(prefixes.withColumn("component", F.col("node")))
-        postings = postings.join(scratch.table(_mixed_lists(postings)), "gram")
-        pairs = _pairs_across_components(postings, prefixes, min_percent)
+        postings = _postings(prefixes, _no_components(distinct))
+        postings = _on_lists(postings, scratch.table(_mixed_lists(postings)))
+        pairs = _pairs_across_components(postings, prefixes, min_percent, scratch)
         links = _linked(scratch.table(pairs), distinct, min_percent).selectExpr(
             "least(node, other) AS node",
             "greatest(node, other) AS other",
@@ -96,15 +96,19 @@ def count_overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``overlap`` and summed ``sizes`` of each distinct pair of ``node`` and ``other``.
 
     ``sets`` has each ``node`` with its ``size`` and ``segments``. A task sees one fragment of a
-    pair at a time. Pairs that have no fragment in common are left out.
+    pair at a time, and the pairs of an ``other`` that has many are salted over several tasks.
+    Pairs that have no fragment in common are left out.
     """
     segments = sets.select("node", "size", F.explode("segments").alias("grams"))
     segments = segments.withColumn("fragment", fragment_of(F.col("grams")))
     others = segments.toDF("other", "other_size", "other_grams", "fragment")
     partial_overlap = F.size(F.array_intersect("grams", "other_grams"))
+    salts = HotKeys.measure(pairs, ["other"]).pieces_of_row()
+    others = others.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return (
-        pairs.join(segments, "node")
-        .join(others, ["other", "fragment"])
+        pairs.withColumn("salt", F.pmod(F.hash("node"), salts))
+        .join(segments, "node")
+        .join(others, ["other", "fragment", "salt"])
         .groupBy("node", "other", F.expr("size + other_size").alias("sizes"))
         .agg(F.sum(partial_overlap).alias("overlap"))
     )
@@ -130,11 +134,11 @@ def _members(sets: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    return count_overlaps(pairs, sets).where(_suffices(F.col("overlap"), F.col("sizes"), percent))
+    return count_overlaps(pairs, sets).where(suffices(F.col("overlap"), F.col("sizes"), percent))
 
 
 def _components(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """A label for the ``component`` of each ``node`` of ``sets`` that links with another.
+    """The `described` components of the nodes of ``sets`` that link with another.
 
     Leaders are tried until the pairs that are left are no more than the lists had entries at
     first, or until a pass fails to halve them.
@@ -144,57 +148,59 @@ def _components(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
         links = _linked(scratch.table(one_file_per_core(pairs)), sets, percent)
         return scratch.table(one_file_per_core(links.select("node", "other")))
 
-    prefixes = scratch.table(_prefixes(sets, percent))
-    components = sets.selectExpr("node", "node AS component").limit(0)
+    def joined_by(links: DataFrame, components: DataFrame) -> DataFrame:
+        labels = label_components(links.union(components.drop("members")), scratch)
+        return described(labels, scratch)
+
+    prefixes, components = scratch.table(_prefixes(sets, percent)), _no_components(sets)
     pairs_before, affordable = math.inf, 0
     while True:
-        postings = _postings(_labelled(prefixes, components))
+        postings = _postings(prefixes, components)
         lists = scratch.table(one_file_per_core(_mixed_lists(postings)))
         pairs, entries = lists.agg(F.sum("pairs"), F.sum("entries")).first()
         if pairs is None:
             return components
         if affordable:
             # Most groups are settled by now. Later steps only shuffle the sets of the others.
-            unsettled = postings.join(lists, "gram", "left_semi").select("node").distinct()
+            unsettled = _on_lists(postings, lists.select("gram")).select("node").distinct()
             sets = scratch.table(sets.join(unsettled, "node", "left_semi"))
             prefixes = _prefixes(sets, percent)
-            postings = _postings(_labelled(prefixes, components))
-        postings, affordable = postings.join(lists, "gram"), affordable or entries
+            postings = _postings(prefixes, components)
+        postings, affordable = _on_lists(postings, lists), affordable or entries
         if not affordable < pairs <= pairs_before / 2:
             break
         if (links := linked(_pairs_with_leaders(postings, percent), sets)).isEmpty():
             break
-        components, pairs_before = label_components(links.union(components), scratch), pairs
-    links = linked(_pairs_across_components(postings, prefixes, percent), sets)
-    return label_components(links.union(components), scratch)
-
-
-def _suffices(overlap: Column, sizes: Column, percent: int) -> Column:
-    """Whether two sets with these summed ``sizes`` are similar enough at this ``overlap``."""
-    return (100 + percent) * overlap >= percent * sizes
+        components, pairs_before = joined_by(links, components), pairs
+    links = linked(_pairs_across_components(postings, prefixes, percent, scratch), sets)
+    return joined_by(links, components)
 
 
-def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    known = nodes.join(components, "node", "left")
-    return known.withColumn("component", F.coalesce("component", "node"))
+def _no_components(sets: DataFrame) -> DataFrame:
+    return sets.selectExpr("node", "node AS component", "1L AS members").limit(0)
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """The rarest n-grams of each set: so many that the others alone are too few for a link."""
-    least_overlap = f"(size * {percent} + 99) DIV 100"
     return sets.selectExpr("*", "flatten(segments) AS grams").selectExpr(
         "node",
         "size",
         "signature",
         "bigint(size(grams)) AS shared",
-        f"slice(grams, 1, int(size(grams) - {least_overlap} + 1)) AS prefix",
+        f"slice(grams, 1, {prefix_length('size(grams)', percent)}) AS prefix",
     )
 
 
-def _postings(prefixes: DataFrame) -> DataFrame:
+def _postings(prefixes: DataFrame, components: DataFrame) -> DataFrame:
     """One row per prefix n-gram. ``rest`` counts the set's n-grams from that one on."""
-    exploded = prefixes.selectExpr("*", "posexplode(prefix) AS (place, gram)")
-    return exploded.selectExpr("gram", "node", "component", "size", "shared - place AS rest")
+    labelled = with_components(prefixes, components)
+    return labelled.selectExpr("*", "posexplode(prefix) AS (place, gram)").selectExpr(
+        "gram", "node", "component", "crowd", "size", "shared - place AS rest"
+    )
+
+
+def _on_lists(postings: DataFrame, lists: DataFrame) -> DataFrame:
+    return join_lookup(postings, lists, ["gram"], spread="node")
 
 
 def _mixed_lists(postings: DataFrame) -> DataFrame:
@@ -223,7 +229,7 @@ def _mixed_lists(postings: DataFrame) -> DataFrame:
 
 def _pairs_with_leaders(postings: DataFrame, percent: int) -> DataFrame:
     """At most one pair per node: with the leader, in another component, of most of its lists."""
-    could_link = _suffices(F.least("rest", "leader.rest"), F.expr("size + leader.size"), percent)
+    could_link = suffices(F.least("rest", "leader.rest"), F.expr("size + leader.size"), percent)
     return (
         postings.where(could_link & F.expr("component != leader.component"))
         .groupBy("node", F.col("leader.node").alias("other"))
@@ -233,26 +239,17 @@ def _pairs_with_leaders(postings: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _pairs_across_components(postings: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
-    """Every pair from two components that could link if a shared n-gram were its rarest.
-
-    Members of a list's leading component are on different sides of the join, so they never meet.
-    """
-    postings = postings.join(prefixes.select("node", "shared", "signature"), "node")
-    postings = postings.withColumn("leading", F.expr("component = leader.component"))
-    member = "struct(size, node, component, rest, shared, signature)"
-    smaller = postings.where(_suffices(F.col("rest"), 2 * F.col("size"), percent)).selectExpr(
-        "gram", "leading AS side", f"{member} AS small"
-    )
-    sides = "explode(IF(leading, array(false), array(false, true))) AS side"
-    larger = postings.selectExpr("gram", sides, f"{member} AS large")
+def _pairs_across_components(
+    postings: DataFrame, prefixes: DataFrame, percent: int, scratch: Scratch
+) -> DataFrame:
+    """Every pair from two components that could link if a shared n-gram were its rarest."""
+    listed = postings.select("gram", "node", "component", "crowd", "size", "rest")
+    signed = listed.join(never_broadcast(prefixes.select("node", "shared", "signature")), "node")
     apart = least_difference(F.col("small.signature"), F.col("large.signature"))
-    by_signature = (F.expr("small.shared + large.shared") - apart) / 2
-    overlap_at_most = F.least("small.rest", "large.rest", by_signature)
+    overlap_at_most = (F.expr("small.shared + large.shared") - apart) / 2
     return (
-        smaller.join(larger, ["gram", "side"])
-        .where("small.component != large.component AND small < large")
-        .where(_suffices(overlap_at_most, F.expr("small.size + large.size"), percent))
+        meetings(signed, percent, scratch)
+        .where(suffices(overlap_at_most, F.expr("small.size + large.size"), percent))
         .selectExpr("small.node AS node", "large.node AS other")
         .distinct()
     )

@@ -100,6 +100,30 @@ def test_a_large_group_costs_few_pairs(spark, monkeypatch):
     assert sum(counted) < 5000
 
 
+def test_two_families_on_one_template_meet_in_proportion_to_their_size(spark, monkeypatch):
+    def pages(count: int) -> list[str]:
+        templates = [f"{prose(0, 304)} {prose(1, 35)}", f"{prose(0, 304)} {prose(2, 80)}"]
+        return [f"{templates[i % 2]} page{i}" for i in range(count)]
+
+    def counted(name: str, rows_of) -> None:
+        step = getattr(jaccard_join, name)
+
+        def counting(*arguments):
+            result = step(*arguments)
+            tested.append(rows_of(arguments, result).count())
+            return result
+
+        monkeypatch.setattr(jaccard_join, name, counting)
+
+    tested = []
+    counted("meetings", lambda _, met: met)
+    counted("count_overlaps", lambda arguments, _: arguments[0])
+    result = similarity_components(documents(spark, pages(2000)))
+    assert sum(tested) <= 2000
+    assert_same_rows(result.where("doc_id < 60"), brute_force(dict(enumerate(pages(60)))))
+    assert_same_rows(result.groupBy("component_id").count(), [(0, 1000), (1, 1000)])
+
+
 def test_long_chains_contract_although_no_task_holds_them(spark, monkeypatch):
     monkeypatch.setattr(components, "LINKS_AT_ONCE", 400)
     links = spark.range(1000).selectExpr("id", "id + 2 AS next").repartition(5)

@@ -6,12 +6,16 @@ alone, so equal windows have their anchors at the same place and their suffixes
 Neighbouring windows mostly share an anchor; the bytes that they cover are its *stretch*.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import xxhash
 
-from tallybook.llm.arrays import GOLDEN, offsets_of, ranges, run_bounds, scrambled
+from tallybook.llm.arrays import GOLDEN, run_bounds, scrambled
+
+# In a run of one byte every window is a stretch, so memory is bounded by stretches, not by bytes.
+STRETCHES_AT_ONCE = 1 << 18
 
 # Anchors are found for this many windows at a time, which keeps the work in the processor's cache.
 _TILE = 1 << 15
@@ -57,52 +61,52 @@ def prefix_bytes(window: int) -> int:
     return 8 * min(max(window // 32, 1), 4)
 
 
-def find_stretches(data: np.ndarray, offsets: np.ndarray, window: int) -> Stretches:
-    """The stretches of the texts in ``data``. Every window of every text is in exactly one."""
-    depth = prefix_bytes(window)
-    changes, anchors = _anchor_changes(data, window, depth)
-    cuts = np.sort(np.concatenate([changes, offsets, np.maximum(offsets - window + 1, 0)]))
-    cuts = cuts[run_bounds(cuts)[:-1]]
-    first, end = cuts[:-1], cuts[1:] + window - 1
-    row = np.searchsorted(offsets, first, "right") - 1
-    inside = end <= offsets[row + 1]
-    first, end, row = first[inside], end[inside], row[inside]
-    anchor = anchors[np.searchsorted(changes, first, "right") - 1]
-    content, hashed = data.tobytes(), xxhash.xxh3_64_intdigest
-    digests = [hashed(content[a:b]) for a, b in zip(first.tolist(), end.tolist(), strict=True)]
-    return Stretches(
-        row,
-        (first - offsets[row]).astype(np.int32),
-        (end - first).astype(np.int32),
-        _at_every_byte(data, np.dtype(f"V{depth}"))[anchor],
-        np.array(digests, np.uint64).view(np.int64),
-    )
-
-
-def windows_of(stretches: Spans, content: bytes, window: int) -> tuple[Spans, np.ndarray]:
-    """Each window of ``stretches``, whose bytes lie end to end, and its 128-bit digest."""
-    counts, hashed = stretches.length - window + 1, xxhash.xxh3_128_digest
-    firsts = offsets_of(stretches.length)[:-1]
-    digests = b"".join(
-        b"".join([hashed(content[at : at + window]) for at in range(first, first + count)])
-        for first, count in zip(firsts.tolist(), counts.tolist(), strict=True)
-    )
-    starts = ranges(stretches.start, counts).astype(np.int32)
-    windows = Spans(np.repeat(stretches.doc_id, counts), starts, np.full_like(starts, window))
-    return windows, np.frombuffer(digests, "V16")
-
-
-def _anchor_changes(data: np.ndarray, window: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows whose anchor isn't that of the window before, and their anchors."""
-    changes, anchors = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for first in range(0, len(data) - window + 1, _TILE):
+def find_stretches(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator[Stretches]:
+    """The stretches of the texts in ``data``, in lots. Each window of a text is in exactly one."""
+    depth, hashed = prefix_bytes(window), xxhash.xxh3_64_intdigest
+    borders, content = np.concatenate([offsets, offsets - window + 1]), data.tobytes()
+    for changes, anchors, until in _anchor_changes(data, window, depth):
+        inner = borders[(changes[0] < borders) & (borders < until)]
+        cuts = np.sort(np.concatenate([changes, inner, [until]]))
+        cuts = cuts[run_bounds(cuts)[:-1]]
+        first, end = cuts[:-1], cuts[1:] + window - 1
+        row = np.searchsorted(offsets, first, "right") - 1
+        inside = end <= offsets[row + 1]
+        first, end, row = first[inside], end[inside], row[inside]
+        anchor = anchors[np.searchsorted(changes, first, "right") - 1]
+        digests = [hashed(content[a:b]) for a, b in zip(first.tolist(), end.tolist(), strict=True)]
+        yield Stretches(
+            row,
+            (first - offsets[row]).astype(np.int32),
+            (end - first).astype(np.int32),
+            _at_every_byte(data, np.dtype(f"V{depth}"))[anchor],
+            np.array(digests, np.uint64).view(np.int64),
+        )
+
+
+def anchors_of(data: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """The anchors of the windows of ``data`` that begin at the ascending ``starts``."""
+    found = [np.empty(0, np.int64)]
+    for changes, anchors, until in _anchor_changes(data, window, prefix_bytes(window)):
+        own = starts[slice(*np.searchsorted(starts, [changes[0], until]))]
+        found.append(anchors[np.searchsorted(changes, own, "right") - 1])
+    return np.concatenate(found)
+
+
+def _anchor_changes(
+    data: np.ndarray, window: int, depth: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """In lots: the windows with another anchor than the one before, those anchors, and the end."""
+    windows, changes, anchors = len(data) - window + 1, [], []
+    for first in range(0, windows, _TILE):
         anchor = _anchors(data[first : first + _TILE + window - 1], window, depth)
-        changed = run_bounds(anchor)[:-1]
+        changed, until = run_bounds(anchor)[:-1], first + len(anchor)
         changes.append(changed + first)
         anchors.append(anchor[changed].astype(np.int64) + first)
-    changes, anchors = np.concatenate(changes), np.concatenate(anchors)
-    changed = run_bounds(anchors)[:-1]
-    return changes[changed], anchors[changed]
+        if until == windows or sum(map(len, changes)) >= STRETCHES_AT_ONCE:
+            changed = run_bounds(np.concatenate(anchors))[:-1]
+            yield np.concatenate(changes)[changed], np.concatenate(anchors)[changed], until
+            changes, anchors = [], []
 
 
 def _anchors(data: np.ndarray, window: int, depth: int) -> np.ndarray:

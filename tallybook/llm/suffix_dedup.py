@@ -7,7 +7,8 @@ equal size merge into one, so n batches leave about log n arrays.
 
 The scan meets suffixes with the same prefix. Where their stretches have the same digest, the later
 stretch is a repeat as a whole. The others are *ties*: a match may begin or end inside them. Only
-the bytes of ties are fetched from the corpus and compared window by window.
+the bytes of ties are fetched from the corpus. Their suffixes are then sorted to the full depth, and
+the common prefixes of neighbours, extended to the left, give the matches (see `suffix_order`).
 
 A passage that a third of all documents share would crowd one bucket. Each task therefore settles
 the copies that it sees itself, and salts all but a few stretches of a prefix as ties outright.
@@ -19,6 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +46,9 @@ from tallybook.llm.frames import (
     stored,
 )
 from tallybook.llm.sorted_runs import RunLayout, SortedRuns
-from tallybook.llm.stretches import Spans, find_stretches, windows_of
+from tallybook.llm.stretches import Spans, Stretches, find_stretches
+from tallybook.llm.suffix_order import repeated_windows
+from tallybook.operators.id_sets import keep_ids
 from tallybook.operators.stacking import stack
 
 MIN_REPEAT_BYTES = 100
@@ -126,7 +130,11 @@ class SuffixIndex:
             ties = found.where("NOT repeat").drop("repeat")
             if known_id is not None:
                 ties = ties.unionByName(_salted_like(ties, runs.stacked(), known_id))
-            partial_repeats = _compare(ties, id_and_text(corpus), self.min_bytes, scratch)
+            ties, texts = scratch.table(ties.distinct()), id_and_text(corpus)
+            if known_id is not None:
+                # A later batch ties with few of the documents before it. Only those are shuffled.
+                texts = keep_ids(texts, ties.select("doc_id"), spread="doc_id")
+            partial_repeats = _compare(ties, texts, self.min_bytes, scratch)
             spans = found.where("repeat").select(*Spans._fields).union(partial_repeats)
             if known_id is not None:
                 spans = spans.where(F.col("doc_id") > known_id)
@@ -173,7 +181,6 @@ def _compare(ties: DataFrame, corpus: DataFrame, window: int, scratch: Scratch)
     Ties with the same prefix meet in one group. Those of a crowded prefix are dealt over many
     groups, each of which passes its first copy of every window on to a second comparison.
     """
-    ties = scratch.table(ties.distinct())
     groups = math.ceil(ties.count() / TIES_PER_GROUP) or 1
     sizes = ties.groupBy("prefix").count().where(F.col("count") > TIES_PER_GROUP)
     crowded_prefixes = scratch.table(sizes.selectExpr("prefix", "true AS crowded"))
@@ -205,19 +212,22 @@ def _compare(ties: DataFrame, corpus: DataFrame, window: int, scratch: Scratch)
 
 def _suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        found = find_stretches(*flat_bytes(chunk["text"]), window)
-        spans = Spans(chunk["doc_id"].to_numpy()[found.row], found.start, found.length)
-        is_copy = seen_before(found.digest)
+        for found in find_stretches(*flat_bytes(chunk["text"]), window):
+            yield from _suffixes_and_copies(found, chunk["doc_id"].to_numpy())
+
+
+def _suffixes_and_copies(found: Stretches, doc_ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+    spans, is_copy = Spans(doc_ids[found.row], found.start, found.length), seen_before(found.digest)
 
-        prefix, digest = found.prefix[~is_copy], found.digest[~is_copy]
-        salt = np.where(_times_before(prefix) < UNSALTED_PER_CHUNK, 0, digest | 1)
-        prefixes = binary_array(prefix, np.arange(len(prefix) + 1))
-        yield _suffix_rows(prefixes, salt, pa.array(digest), spans.take(~is_copy))
+    prefix, digest = found.prefix[~is_copy], found.digest[~is_copy]
+    salt = np.where(_times_before(prefix) < UNSALTED_PER_CHUNK, 0, digest | 1)
+    prefixes = binary_array(prefix, np.arange(len(prefix) + 1))
+    yield _suffix_rows(prefixes, salt, pa.array(digest), spans.take(~is_copy))
 
-        copies = spans.take(is_copy).merged()
-        place = scrambled(copies.doc_id.view(np.uint64) * GOLDEN + copies.start.astype(np.uint64))
-        no_prefix, no_digest = pa.repeat(b"", len(place)), pa.nulls(len(place), pa.int64())
-        yield _suffix_rows(no_prefix, place.view(np.int64), no_digest, copies)
+    copies = spans.take(is_copy).merged()
+    place = scrambled(copies.doc_id.view(np.uint64) * GOLDEN + copies.start.astype(np.uint64))
+    no_prefix, no_digest = pa.repeat(b"", len(place)), pa.nulls(len(place), pa.int64())
+    yield _suffix_rows(no_prefix, place.view(np.int64), no_digest, copies)
 
 
 def _suffix_rows(
@@ -249,14 +259,17 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _compare_group(ties: pa.Table, window: int, shards: int) -> pa.Table:
     ties = ties.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     stretches = Spans(*(ties[name].to_numpy() for name in Spans._fields))
-    windows, digests = windows_of(stretches, b"".join(ties["content"].to_pylist()), window)
-    repeats = seen_before(digests)
-
-    unsettled = ~repeats & np.repeat(ties["crowded"].to_numpy(), stretches.length - window + 1)
-    passed_on = np.rec.fromarrays(
-        [digests[unsettled], windows.doc_id[unsettled], windows.start[unsettled]], _WINDOW
-    )
-    shard = digests[unsettled].view(np.int64)[::2] % shards
+    data, offsets = flat_bytes(ties["content"].combine_chunks())
+    counts, repeats = stretches.length - window + 1, repeated_windows(data, offsets, window)
+    starts = ranges(stretches.start, counts).astype(np.int32)
+    windows = Spans(np.repeat(stretches.doc_id, counts), starts, np.full_like(starts, window))
+
+    unsettled, content = ~repeats & np.repeat(ties["crowded"].to_numpy(), counts), data.tobytes()
+    firsts = ranges(offsets[:-1], counts)[unsettled].tolist()
+    hashed = b"".join([xxhash.xxh3_128_digest(content[at : at + window]) for at in firsts])
+    digests, (doc_id, start, _) = np.frombuffer(hashed, "V16"), windows.take(unsettled)
+    passed_on = np.rec.fromarrays([digests, doc_id, start], _WINDOW)
+    shard = digests.view(np.int64)[::2] % shards
     order = np.argsort(shard)
     shard, passed_on = shard[order], passed_on[order]
     bounds = run_bounds(shard)

@@ -1,18 +1,23 @@
 """Repeated passages, against a search that remembers every window."""
 
 import hashlib
+import os
 import random
+import tracemalloc
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallybook.llm import queries, suffix_dedup
+from tallybook.llm import queries, stretches, suffix_dedup
 from tallybook.llm.arrays import flat_bytes
 from tallybook.llm.stretches import find_stretches
 from tallybook.llm.suffix_dedup import SuffixIndex, cut_spans, remove_repeats
+from tallybook.llm.suffix_order import SuffixArray, repeated_windows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_odd_rows
 from tests.support import assert_same_rows, plan_of, sample
 
@@ -43,6 +48,15 @@ def overlapping_texts(count: int) -> list[str]:
     return [f"{prose(i, 4, 3)}{cut}{prose(-i, 4, 3)}" for i, cut in enumerate(cuts, 1)]
 
 
+def stretches_of(texts: list[str], window: int) -> list[tuple]:
+    """Each stretch's row, start and length, found in lots so small that texts span several."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(stretches, "_TILE", 50)
+        patch.setattr(stretches, "STRETCHES_AT_ONCE", 20)
+        lots = list(find_stretches(*flat_bytes(pa.array(texts, pa.string())), window))
+    return [stretch for lot in lots for stretch in zip(*lot[:3], strict=True)]
+
+
 def test_odd_texts_and_rows(spark):
     base = prose(1, 400)
     texts = [
@@ -108,15 +122,71 @@ def test_an_empty_table(spark):
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("ab", max_size=120), max_size=5), st.integers(8, 70))
 def test_every_window_is_in_exactly_one_stretch(texts, window):
-    found = find_stretches(*flat_bytes(pa.array(texts, pa.string())), window)
     covered = [
         (row, start + i)
-        for row, start, length in zip(found.row, found.start, found.length, strict=True)
+        for row, start, length in stretches_of(texts, window)
         for i in range(length - window + 1)
     ]
     assert covered == [(r, i) for r, t in enumerate(texts) for i in range(len(t) - window + 1)]
 
 
+@settings(deadline=None, database=None)
+@given(st.text("ab\0é", min_size=1, max_size=150), st.integers(1, 30))
+def test_the_order_and_common_prefixes_equal_a_naive_sort(text, depth):
+    data = text.encode()
+    suffixes = [data[start:].ljust(depth, b"\0")[:depth] for start in range(len(data))]
+    array = SuffixArray.of(np.frombuffer(data, np.uint8), np.arange(len(data)), depth)
+    assert array.order.tolist() == sorted(range(len(data)), key=suffixes.__getitem__)
+    common = [len(os.path.commonprefix(pair)) for pair in pairwise(sorted(suffixes))]
+    assert array.common.tolist() == [0, *common]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("a\0", max_size=120), max_size=5), st.integers(8, 40))
+def test_suffix_order_finds_exactly_the_repeated_windows(texts, window):
+    found = [texts[row][start : start + n] for row, start, n in stretches_of(texts, window)]
+    windows = [text[i : i + window] for text in found for i in range(len(text) - window + 1)]
+    repeats = repeated_windows(*flat_bytes(pa.array(found, pa.string())), window)
+    assert repeats.tolist() == [text in windows[:i] for i, text in enumerate(windows)]
+
+
+def test_a_stored_level_is_in_the_order_of_its_suffixes(spark, tmp_path):
+    texts = overlapping_texts(40)
+    docs = documents(spark, texts)
+    SuffixIndex(spark, str(tmp_path)).add([docs], docs)
+    for file in tmp_path.glob("*/run-*/*.parquet"):
+        level = pq.read_table(file).drop_null().to_pylist()
+        assert level and level == sorted(level, key=lambda suffix: suffix["prefix"])
+        for prefix, _, _, doc_id, start, length in map(dict.values, level):
+            assert prefix in texts[doc_id].encode()[start : start + length]
+
+
+def test_a_long_run_of_one_byte_takes_little_memory():
+    text = pa.record_batch({"doc_id": [1], "text": [" " * 4_000_000]})
+    tracemalloc.start()
+    rows = sum(map(len, suffix_dedup._suffixes(iter([text]), 100)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert rows < 100 and peak < 150_000_000
+
+
+def test_a_later_batch_fetches_only_the_texts_that_it_ties_with(spark, tmp_path, monkeypatch):
+    texts = [prose(i, 100) for i in range(200)] + [f"new {prose(7, 60)} end"]
+    docs, index = documents(spark, texts), SuffixIndex(spark, str(tmp_path))
+    index.add([docs.where("doc_id < 200")], docs)
+    fetched, compare = [], suffix_dedup._compare
+
+    def recording(ties, corpus, *more):
+        fetched.extend(row.doc_id for row in corpus.collect())
+        return compare(ties, corpus, *more)
+
+    monkeypatch.setattr(suffix_dedup, "_compare", recording)
+    batch = docs.where("doc_id = 200")
+    found = by_id(cut_spans(batch, index.add([batch], docs)))
+    assert found[200] == brute_force(dict(enumerate(texts)), 100)[200]
+    assert sorted(fetched) == [7, 200]
+
+
 def test_the_query_on_the_sample(spark, data_root):
     docs = sample(data_root / "sf0.001", "documents").to_pydict()
     expected = brute_force(dict(zip(docs["doc_id"], docs["text"], strict=True)), 100)

@@ -2,16 +2,24 @@
 
 A record is two binary columns. ``header`` is everything before the payload, byte for byte: the
 WARC fields and, for an HTTP message, its head as well. ``payload`` is the rest of the block.
+
+Tasks stream the files themselves, a few records at a time, so a file may have any size. They use
+PyArrow, which reaches local and mounted disks, HDFS and the common object stores.
 """
 
 import gzip
 import io
 import re
+import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import partial
+from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +29,7 @@ from tallybook.llm.frames import FREE_SHUFFLE_FILES, stored
 from tallybook.operators.joins import join_lookup
 from tallybook.session import session_settings
 
-RECORDS_PER_FILE = 10_000
+FILE_BYTES = 256 * 1024 * 1024
 PAGE_ID_FIELD = "WARC-Page-ID"
 
 _END_OF_LINE, _END_OF_BLOCK = "\r\n", "\r\n\r\n"
@@ -31,6 +39,7 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 _CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
+_BUFFER_BYTES, _GZIP_LEVEL = 1 << 18, 6
 _BLOCK_LENGTH = re.compile(rb"(?im)^Content-Length:[ \t]*(\d+)[ \t]*\r$")
 _HOLDS_HTTP = re.compile(rb"(?im)^Content-Type:[ \t]*application/http")
 _END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n")
@@ -79,27 +88,32 @@ def capture_header(capture: Column, original: Column, captured_at: datetime) ->
     return F.concat(_block("WARC/1.1", fields), http_head).cast("binary")
 
 
-def write_warc(records: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Write ``records`` into a new folder, as ``.warc.gz`` files that are each one gzip stream."""
+def write_warc(records: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> int:
+    """Write ``records`` into a new folder as ``.warc.gz`` files, and return how many they are.
+
+    Each record is a gzip member of its own, so other tools can seek to it, and a file ends once it
+    has ``file_bytes``. Every task fills a hidden folder and then renames it after its partition, so
+    a task that is run twice leaves its records once.
+    """
     spark = records.sparkSession
-    # Spark's text writer passes bytes through unchecked, and commits files safely on any store.
-    blocks = records.select(F.concat("header", "payload").cast("string"))
-    options = {"maxRecordsPerFile": records_per_file, "zlib.compress.level": "BEST_SPEED"}
+    if (folder := Folder(spark, path)).names():
+        raise FileExistsError(path)
+    blocks = records.select(F.concat("header", "payload").alias("block"))
+    counts = blocks.mapInArrow(partial(_write_files, folder.uri(), file_bytes), "records BIGINT")
     with session_settings(spark, FREE_SHUFFLE_FILES):
-        blocks.write.options(**options).text(path, compression="gzip", lineSep=_END_OF_BLOCK)
-    folder = Folder(spark, path)
-    for name in folder.names():
-        if name.endswith(".txt.gz"):
-            folder.rename(name, name.removesuffix(".txt.gz") + ".warc.gz")
+        written = counts.agg(F.zeroifnull(F.sum("records"))).first()[0]
+    folder.create_text("_SUCCESS", "")
+    return written
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all ``.warc`` and ``.warc.gz`` files at ``path``. A broken file is an error.
+    """The records of all ``.warc`` and ``.warc.gz`` files under ``path``. A broken one is an error.
 
-    A task holds a whole compressed file in memory and unpacks it a few records at a time.
+    A task's memory goes by the largest record, whatever the size of its files.
     """
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
-    return files.select("path", "content").mapInArrow(_parse_files, "header BINARY, payload BINARY")
+    wanted = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": True}
+    files = spark.read.load(path, "binaryFile", **wanted).select("_metadata.file_path")
+    return files.mapInArrow(_parse_files, "header BINARY, payload BINARY")
 
 
 def describe_captures(records: DataFrame) -> DataFrame:
@@ -154,24 +168,55 @@ def _target(capture: Column) -> Column:
     return F.coalesce(url, F.concat(F.lit("urn:page:"), capture["page_id"].cast("string")))
 
 
+def _file_system(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
+def _write_files(
+    uri: str, file_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    (files, root), part = _file_system(uri), f"part-{TaskContext.get().partitionId():06d}"
+    draft, count = f"{root}/_draft-{uuid.uuid4().hex}", 0
+    blocks = (block.as_py() + _END_OF_BLOCK.encode() for batch in batches for block in batch[0])
+    members = (gzip.compress(block, _GZIP_LEVEL, mtime=0) for block in blocks)
+    for number, first in enumerate(members):
+        files.create_dir(draft)
+        name = f"{draft}/{part}-{number:05d}.warc.gz"
+        with files.open_output_stream(name, compression=None, buffer_size=_BUFFER_BYTES) as file:
+            for member in chain([first], members):
+                file.write(member)
+                count += 1
+                if file.tell() >= file_bytes:
+                    break
+    if count and files.get_file_info(f"{root}/{part}").type == FileType.NotFound:
+        files.move(draft, f"{root}/{part}")
+    elif count:
+        files.delete_dir(draft)
+    yield pa.record_batch({"records": [count]})
+
+
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     records, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-            content = content.as_py()
-            stream = io.BytesIO(content)
-            if content.startswith(b"\x1f\x8b"):
-                stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 18)
-            for header, payload in _parse_records(stream, path):
-                records.append({"header": header, "payload": payload})
-                size += len(header) + len(payload)
-                if size >= CHUNK_BYTES:
-                    yield pa.RecordBatch.from_pylist(records)
-                    records, size = [], 0
+    uris = (uri for batch in batches for uri in batch[0].to_pylist())
+    for header, payload in chain.from_iterable(map(_parse_file, uris)):
+        records.append({"header": header, "payload": payload})
+        size += len(header) + len(payload)
+        if size >= CHUNK_BYTES:
+            yield pa.RecordBatch.from_pylist(records)
+            records, size = [], 0
     if records:
         yield pa.RecordBatch.from_pylist(records)
 
 
+def _parse_file(uri: str) -> Iterator[tuple[bytes, bytes]]:
+    files, path = _file_system(uri)
+    with files.open_input_stream(path, compression=None) as file:
+        stream = io.BufferedReader(file, _BUFFER_BYTES)
+        if stream.peek().startswith(b"\x1f\x8b"):
+            stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), _BUFFER_BYTES)
+        yield from _parse_records(stream, uri)
+
+
 def _parse_records(stream: BinaryIO, path: str) -> Iterator[tuple[bytes, bytes]]:
     while fields := stream.readline():
         if not fields.startswith(b"WARC/"):

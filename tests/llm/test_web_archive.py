@@ -3,12 +3,16 @@
 import base64
 import gzip
 import hashlib
+import os
+import tracemalloc
+import zlib
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tallybook.llm import queries
+from tallybook.llm import queries, warc
 from tallybook.llm.content_archive import ContentArchive
 from tallybook.llm.warc import describe_captures, read_warc, write_warc
 from tests.llm.corpus import rows_of, with_odd_rows
@@ -60,12 +64,47 @@ def test_foreign_records_are_rebuilt_byte_for_byte(spark, tmp_path):
     archive = ContentArchive(spark, str(tmp_path / "archive"))
     for name in ("a.warc", "b.warc.gz"):
         archive.add_records(read_warc(spark, str(tmp_path / name)))
-    write_warc(archive.records(), str(tmp_path / "out"), records_per_file=1)
-    written = [gzip.decompress(file.read_bytes()) for file in (tmp_path / "out").glob("*.warc.gz")]
-    assert sorted(filter(None, written)) == sorted(records)
+    write_warc(archive.records(), str(tmp_path / "out"), file_bytes=1)
+    written = [gzip.decompress(file.read_bytes()) for file in (tmp_path / "out").rglob("*.warc.gz")]
+    assert sorted(written) == sorted(records)
     assert archive.table("payloads").count() == 2
 
 
+def test_files_are_cut_by_bytes_and_hold_a_member_per_record(spark, tmp_path):
+    records = [record(b"", os.urandom(1000 * i)) for i in range(30)]
+    (tmp_path / "in put.warc").write_bytes(b"".join(records))
+    out = tmp_path / "out put"
+    assert write_warc(read_warc(spark, str(tmp_path)), str(out), file_bytes=50_000) == 30
+    members = []
+    for file in sorted(out.rglob("*.warc.gz")):
+        assert len(rest := file.read_bytes()) < 50_000 + 30_000
+        while rest:
+            unpacker = zlib.decompressobj(wbits=31)
+            members.append(unpacker.decompress(rest))
+            rest = unpacker.unused_data
+    assert members == records
+    with pytest.raises(FileExistsError):
+        write_warc(read_warc(spark, str(out)), str(out))
+
+
+def test_a_task_that_runs_twice_leaves_its_records_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 7))
+    blocks = pa.record_batch({"block": [record(b"", b"payload")[:-4]] * 3})
+    for file_bytes in (1, 1000):
+        list(warc._write_files(tmp_path.as_uri(), file_bytes, iter([blocks])))
+    assert read_warc(spark, str(tmp_path)).count() == 3 and len(list(tmp_path.iterdir())) == 1
+
+
+def test_reading_takes_no_memory_for_the_size_of_the_file(tmp_path):
+    (tmp_path / "large.warc").write_bytes(record(b"", bytes(100_000)) * 1000)
+    paths = pa.record_batch({"path": [(tmp_path / "large.warc").as_uri()]})
+    tracemalloc.start()
+    count = sum(map(len, warc._parse_files(iter([paths]))))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 1000 and peak < 20_000_000
+
+
 def test_damage_is_an_error(spark, tmp_path):
     # The payload and the file are corrupted on purpose.
     digest = [hashlib.sha256(b"original").digest()]

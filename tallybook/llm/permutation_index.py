@@ -2,56 +2,61 @@
 
 Near vectors see a fixed set of *pivots* in a similar order of distance. Each vector is therefore
 posted, with the pivot's rank, in the inverted files of its nearest pivots. A query reads the files
-of its own nearest pivots, adds up the differences in rank, which is Spearman's footrule, and
-measures the true distance only to the vectors with the smallest sums.
+of its own nearest pivots, its *head*, and adds up the differences in rank, which is Spearman's
+footrule. It measures the true distance only to a shortlist of the vectors with the smallest sums.
 
 The index is cut into shards of bounded size by each vector's nearest pivot, and each shard has its
-own inverted files. A crowded pivot fills many shards. How many pivots' shards a query visits and
-how much of a shard it reranks is tuned against exact search when the index is built.
+own inverted files (see `pivot_files`). A crowded pivot fills many shards. How many pivots' shards a
+query visits and how long its shortlists are is tuned against exact search when the index is built.
 """
 
 import json
 import math
-from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property, reduce
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallybook.files import Folder
-from tallybook.llm.arrays import list_array, offsets_of, ranges, run_bounds
-from tallybook.llm.frames import Scratch, one_row_per_id, write_table
+from tallybook.llm.arrays import offsets_of, ranges
+from tallybook.llm.frames import Scratch, one_file_per_core, one_row_per_id, stored, write_table
+from tallybook.llm.pivot_files import (
+    MAX_DEPTH,
+    SHARD_SCHEMA,
+    matrix_of,
+    nearest_pivots,
+    posted,
+    search_shard,
+)
+from tallybook.operators.joins import join_lookup
 
 VECTORS_PER_SHARD = 4096
 QUERIES_PER_BLOCK = 8192
 TUNING_QUERIES = 200
 MIN_PIVOTS, MAX_PIVOTS = 512, 8192
 
-_ROWS_AT_ONCE = 256
-# A shard's rows are its vectors, by ascending id, and its inverted files, whose ``slots`` count
-# those vectors from 0.
-_SHARDS = (
-    "shard INT, vec_id BIGINT, vector ARRAY<DOUBLE>, home INT,"
-    " pivot INT, slots ARRAY<INT>, ranks ARRAY<SMALLINT>"
-)
-_FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE, ahead DOUBLE, probe BIGINT"
+_SETTINGS = "settings.json"
+_ROUTE = "head ARRAY<SMALLINT>, shards ARRAY<INT>"
+_FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE, place INT, home INT"
 
 
 @dataclass(frozen=True)
 class Settings:
-    """How an index is laid out and searched.
+    """How the vectors of one length are laid out and searched.
 
     Attributes:
         depth: in how many of its nearest pivots' files a vector is posted.
         shard_size: the vectors that a shard holds on average.
         home_sizes: for each pivot, how many vectors have it as their nearest.
         probes: the number of its nearest pivots whose shards a query visits.
-        share: how much of a visited shard is reranked, by least footrule distance. Ties all are.
+        shortlist: how many vectors of a visited shard are reranked.
         recall: the share of true neighbours that the tuning queries find with these settings.
     """
 
@@ -59,7 +64,7 @@ class Settings:
     shard_size: int
     home_sizes: list[int]
     probes: int
-    share: float = 1.0
+    shortlist: int
     recall: float = 1.0
 
     def shard_ranges(self) -> tuple[np.ndarray, np.ndarray]:
@@ -72,17 +77,19 @@ class Settings:
 class PermutationIndex:
     """An index of ``vec_id`` and ``embedding`` under Euclidean distance, in a shared folder.
 
-    Vectors that are null or zero, or hold a null or non-finite component, take no part, as rows
-    or as queries. Nor do rows without an id, or vectors of another length than most have. Rows
-    that share an id count once (see `one_row_per_id`), and other columns are ignored. An index
-    of an empty table finds nothing.
+    Only vectors of equal length have a distance, so each length is indexed and searched among its
+    own kind. Vectors that are null or zero, or hold a null or non-finite component, take no part,
+    as rows or as queries. Nor do rows without an id. Rows that share an id count once (see
+    `one_row_per_id`), and other columns are ignored. An index of an empty table finds nothing.
+
+    Attributes:
+        settings: by the length of the vectors.
     """
 
-    def __init__(self, spark: SparkSession, path: str, settings: Settings | None = None):
-        folder = Folder(spark, path)
-        self.settings = settings or Settings(**json.loads(folder.read_text("settings.json")))
-        self._shards = spark.read.schema(_SHARDS).parquet(folder / "shards")
-        self._pivots = _shipped(spark.read.parquet(folder / "pivots"))
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._folder = spark, Folder(spark, path)
+        saved = json.loads(self._folder.read_text(_SETTINGS))
+        self.settings = {int(length): Settings(**values) for length, values in saved.items()}
 
     @classmethod
     def build(
@@ -99,77 +106,109 @@ class PermutationIndex:
         The pivots are a sample of distinct vectors: four times the square root of the number of
         rows, within `MIN_PIVOTS` and `MAX_PIVOTS`. `TUNING_QUERIES` rows are searched exactly.
         """
-        spark, vectors = rows.sparkSession, _usable(rows)
-        folder = Folder(spark, path)
-        lengths = vectors.groupBy(F.size("vector").alias("length")).agg(
-            F.count("*").alias("count"), F.approx_count_distinct(F.xxhash64("vector"))
-        )
-        length, count, distinct = lengths.orderBy(F.desc("count"), "length").first() or (0, 0, 0)
-        vectors = vectors.where(F.size("vector") == length)
+        if not 1 <= depth <= MAX_DEPTH:
+            raise ValueError(f"a vector is posted in 1 to {MAX_DEPTH} files")
+        spark, vectors, tuned = rows.sparkSession, _usable(rows), {}
+        folder, distinct = Folder(spark, path), F.approx_count_distinct(F.xxhash64("vector"))
+        for length, *counts in vectors.groupBy("length").agg(F.count("*"), distinct).collect():
+            space, own = _Space(spark, folder, length), vectors.where(F.col("length") == length)
+            layout = space.fill(own, *counts, depth, shard_size)
+            sample = _drawn(own, "vec_id", TUNING_QUERIES, sum(layout.home_sizes))
+            tuned[length] = asdict(space.tuned(layout, sample, neighbours, recall))
+        folder.create_text(_SETTINGS, json.dumps(tuned))
+        return cls(spark, path)
+
+    def search(self, queries: DataFrame, neighbours: int = 10) -> DataFrame:
+        """The nearest ``neighbours`` found for each query, leaving out the row with its own id.
 
+        The columns are ``query_id``, ``rank`` from 1, ``vec_id``, and as ``score`` the exact
+        distance in double precision. Equal distances go to the smaller id.
+        """
+        queries, found = _usable(queries), [self._spark.createDataFrame([], _FOUND).limit(0)]
+        for length, settings in self.settings.items():
+            space = _Space(self._spark, self._folder, length)
+            found.append(space.search(queries.where(f"length = {length}"), settings, neighbours))
+        nearest = _best(reduce(DataFrame.union, found), neighbours)
+        return nearest.select("query_id", "rank", "vec_id", "score")
+
+
+class _Space:
+    """The pivots and shards of the vectors of one length."""
+
+    def __init__(self, spark: SparkSession, index: Folder, length: int):
+        self._spark, self._folder = spark, index.child(f"length_{length}")
+
+    @cached_property
+    def _pivots(self) -> Broadcast[np.ndarray]:
+        """The pivots, of which there are at most `MAX_PIVOTS`, as a matrix on every executor."""
+        drawn = self._spark.read.parquet(self._folder / "pivots").toArrow().sort_by("lot")
+        return self._spark.sparkContext.broadcast(matrix_of(drawn["vector"]))
+
+    def fill(
+        self, vectors: DataFrame, count: int, distinct: int, depth: int, shard_size: int
+    ) -> Settings:
+        """Draw the pivots, post all vectors, and return settings that search everything."""
         wanted = min(max(4 * math.isqrt(count), MIN_PIVOTS), MAX_PIVOTS)
         drawn = _drawn(vectors.select("vector"), "vector", wanted, distinct)
-        pivots = _shipped(write_table(drawn, folder / "pivots"))
+        write_table(drawn, self._folder / "pivots")
+        pivots, depth = self._pivots, min(depth, len(self._pivots.value))
 
-        def nearest_pivot(column: pa.Array) -> pa.Array:
-            return pa.array(_nearest_pivots(_matrix(column), pivots.value, 1)[:, 0], pa.int32())
+        def home(column: pa.Array) -> pa.Array:
+            return pa.array(nearest_pivots(matrix_of(column), pivots.value, 1)[:, 0], pa.int32())
 
-        with Scratch(spark, "homes") as scratch:
-            home = F.arrow_udf(nearest_pivot, "INT")("vector")
-            homed = scratch.table(vectors.withColumn("home", home))
+        with Scratch(self._spark, "homes") as scratch:
+            homed = scratch.table(vectors.withColumn("home", F.arrow_udf(home, "INT")("vector")))
             sizes = dict(homed.groupBy("home").count().collect())
             sizes = [sizes.get(pivot, 0) for pivot in range(len(pivots.value))]
-            layout = Settings(min(depth, len(sizes)), shard_size, sizes, probes=len(sizes))
+            layout = Settings(depth, shard_size, sizes, len(sizes), count)
             shards = homed.withColumn("shard", _shard_of_row(layout)).groupBy("shard")
-            posted = shards.applyInArrow(lambda s: _post(s, pivots.value, layout.depth), _SHARDS)
-            write_table(posted, folder / "shards")
-            sample = scratch.table(_drawn(homed, "vec_id", TUNING_QUERIES, count))
-            settings = cls(spark, path, layout)._tuned(sample, neighbours, recall)
-        folder.create_text("settings.json", json.dumps(asdict(settings)))
-        return cls(spark, path, settings)
-
-    def search(self, queries: DataFrame, neighbours: int = 10) -> DataFrame:
-        """The nearest ``neighbours`` found for each query, leaving out the row with its own id.
-
-        The columns are ``query_id``, ``rank`` from 1, ``vec_id``, and as ``score`` the exact
-        distance in double precision. Equal distances go to the smaller id.
-        """
-        queries = _usable(queries).where(F.size("vector") == self._pivots.value.shape[1])
-        return self._nearest(queries, neighbours).select("query_id", "rank", "vec_id", "score")
+            filed = shards.applyInArrow(lambda own: posted(own, pivots.value, depth), SHARD_SCHEMA)
+            write_table(filed, self._folder / "shards")
+        return layout
 
-    def _tuned(self, sample: DataFrame, neighbours: int, recall: float) -> Settings:
-        """Narrow settings that search everything to the least that keep ``recall``."""
-        exact = self._nearest(sample, neighbours).select("ahead", "probe").collect()
+    def tuned(self, layout: Settings, sample: DataFrame, wanted: int, recall: float) -> Settings:
+        """Narrow ``layout`` to the least that finds ``recall`` of the ``wanted`` neighbours."""
+        exact = stored(_best(self.search(sample, layout, wanted), wanted), "tuning").collect()
         if not exact:
-            return self.settings
-        ahead, probe = np.array(exact).T
-        share, last = np.quantile([ahead, probe], (1 + recall) / 2, axis=1, method="higher")
-        reached = float(np.mean((ahead <= share) & (probe <= last)))
-        return replace(self.settings, probes=int(last) + 1, share=float(share), recall=reached)
-
-    def _nearest(self, queries: DataFrame, neighbours: int) -> DataFrame:
-        """Search each shard with one block of the queries that visit it at a time."""
-        pivots, settings = self._pivots, self.settings
-
-        def visited_shards(column: pa.Array) -> pa.Array:
-            return pa.array(_route(_matrix(column), pivots.value, settings), pa.list_(pa.int32()))
-
-        visitors = queries.count() * settings.probes / max(len(pivots.value), 1)
-        blocks = max(math.ceil(visitors / QUERIES_PER_BLOCK), 1)
-        visits = queries.select(
-            F.explode(F.arrow_udf(visited_shards, "ARRAY<INT>")("vector")).alias("visited"),
-            F.pmod(F.hash("vec_id"), F.lit(blocks)).alias("block"),
-            "vec_id",
-            "vector",
+            return layout
+        asked = sample.toArrow()
+        orders = nearest_pivots(matrix_of(asked["vector"]), self._pivots.value, layout.probes)
+        pivot_ranks = dict(zip(asked["vec_id"].to_pylist(), np.argsort(orders), strict=True))
+        needed = np.array([(pivot_ranks[row.query_id][row.home], row.place) for row in exact]) + 1
+        enough = np.quantile(needed, (1 + recall) / 2, axis=0, method="higher")
+        (probes, shortlist), reached = enough.tolist(), (needed <= enough).all(axis=1).mean()
+        return replace(layout, probes=probes, shortlist=shortlist, recall=float(reached))
+
+    def search(self, queries: DataFrame, settings: Settings, neighbours: int) -> DataFrame:
+        """Each query's best in each shard that it visits.
+
+        A query's head and route are computed once, and travel with it. The visitors of a popular
+        shard are dealt into as many blocks as they fill, each with a copy of the shard.
+        """
+        pivots, nothing = self._pivots, to_arrow_schema(StructType.fromDDL(_FOUND)).empty_table()
+        shortlist = max(settings.shortlist, 2 * neighbours)
+
+        def route(column: pa.Array) -> pa.Array:
+            return _routes(matrix_of(column), pivots.value, settings)
+
+        def search(shard: pa.Table, visitors: pa.Table) -> pa.Table:
+            sizes = len(settings.home_sizes), settings.depth, shortlist, neighbours
+            return pa.concat_tables([nothing, *search_shard(shard, visitors, *sizes)])
+
+        routed = queries.withColumn("route", F.arrow_udf(route, _ROUTE)("vector"))
+        routed = stored(routed.select("vec_id", "vector", "route.*"), "routes")
+        visits = routed.selectExpr("vec_id", "vector", "head", "explode(shards) AS shard")
+        needed = F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("blocks")
+        blocks = stored(one_file_per_core(visits.groupBy("shard").agg(needed)), "blocks")
+        visits = join_lookup(visits, blocks, ["shard"], spread="vec_id").selectExpr(
+            "shard AS visited", "pmod(hash(vec_id), blocks) AS block", "vec_id", "vector", "head"
         )
-        shards = self._shards.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
-        found = (
-            shards.groupBy("shard", "block")
-            .cogroup(visits.groupBy("visited", "block"))
-            .applyInArrow(lambda s, q: _search(s, q, pivots.value, settings, neighbours), _FOUND)
+        shards = self._spark.read.schema(SHARD_SCHEMA).parquet(self._folder / "shards")
+        copies = join_lookup(shards, blocks, ["shard"], spread="vec_id").selectExpr(
+            *shards.columns, "explode(sequence(0, blocks - 1)) AS block"
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        return found.withColumn("rank", rank).where(F.col("rank") <= neighbours)
+        together = copies.groupBy("shard", "block").cogroup(visits.groupBy("visited", "block"))
+        return together.applyInArrow(search, _FOUND)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -177,7 +216,13 @@ def _usable(rows: DataFrame) -> DataFrame:
         "bigint(vec_id) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS vector"
     )
     finite = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
-    return one_row_per_id(vectors, "vec_id", "vector").where(finite)
+    usable = one_row_per_id(vectors, "vec_id", "vector").where(finite)
+    return usable.withColumn("length", F.size("vector"))
+
+
+def _best(found: DataFrame, neighbours: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= neighbours)
 
 
 def _drawn(rows: DataFrame, column: str, wanted: int, distinct: int) -> DataFrame:
@@ -187,12 +232,6 @@ def _drawn(rows: DataFrame, column: str, wanted: int, distinct: int) -> DataFram
     return likely.dropDuplicates(["lot"]).orderBy("lot").limit(wanted)
 
 
-def _shipped(pivots: DataFrame) -> Broadcast[np.ndarray]:
-    """The pivots, of which there are at most `MAX_PIVOTS`, as a matrix on every executor."""
-    matrix = _matrix(pivots.toArrow().sort_by("lot")["vector"].combine_chunks())
-    return pivots.sparkSession.sparkContext.broadcast(matrix)
-
-
 def _shard_of_row(settings: Settings) -> Column:
     """Line the vectors up by their ``home`` pivot, at random within it, and cut the line evenly."""
     bounds = f"array({', '.join(f'{bound}L' for bound in offsets_of(settings.home_sizes))})"
@@ -200,88 +239,12 @@ def _shard_of_row(settings: Settings) -> Column:
     return F.expr(f"int(({place}) DIV {settings.shard_size})")
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    values = vectors.flatten().to_numpy()
-    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
-
-
-def _permutations(vectors: np.ndarray, pivots: np.ndarray) -> Iterator[np.ndarray]:
-    """For each vector, all pivots from the nearest to the farthest."""
-    norms = np.square(pivots).sum(axis=1)
-    for first in range(0, len(vectors), _ROWS_AT_ONCE):
-        yield from np.argsort(norms - 2 * vectors[first : first + _ROWS_AT_ONCE] @ pivots.T)
-
-
-def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, depth: int) -> np.ndarray:
-    nearest = (order[:depth] for order in _permutations(vectors, pivots))
-    return np.fromiter(nearest, np.dtype((np.int32, (depth,))), len(vectors))
-
-
-def _route(queries: np.ndarray, pivots: np.ndarray, settings: Settings) -> list[np.ndarray]:
+def _routes(queries: np.ndarray, pivots: np.ndarray, settings: Settings) -> pa.Array:
+    """For each query, its ``head`` and the ``shards`` that it is to visit."""
+    nearest = nearest_pivots(queries, pivots, max(settings.depth, settings.probes))
     first, spanned = settings.shard_ranges()
-    probed = (order[: settings.probes] for order in _permutations(queries, pivots))
-    return [np.unique(ranges(first[homes], spanned[homes])) for homes in probed]
-
-
-def _post(shard: pa.Table, pivots: np.ndarray, depth: int) -> pa.Table:
-    vectors = shard.select(["shard", "vec_id", "vector", "home"]).sort_by("vec_id")
-    pivot = _nearest_pivots(_matrix(vectors["vector"].combine_chunks()), pivots, depth).ravel()
-    order = np.argsort(pivot, kind="stable")
-    bounds = run_bounds(pivot[order])
-    files = {
-        "shard": pa.repeat(shard["shard"][0], len(bounds) - 1),
-        "pivot": pivot[order][bounds[:-1]],
-        "slots": list_array((order // depth).astype(np.int32), bounds),
-        "ranks": list_array((order % depth).astype(np.int16), bounds),
-    }
-    return pa.concat_tables([vectors, pa.table(files)], promote_options="default")
-
-
-class _InvertedFiles:
-    """The inverted files of one shard."""
-
-    def __init__(self, shard: pa.Table, pivots: int):
-        files = shard.filter(pc.field("pivot").is_valid()).sort_by("pivot")
-        self._vectors = len(shard) - len(files)
-        self._slots = pc.list_flatten(files["slots"]).to_numpy()
-        self._ranks = pc.list_flatten(files["ranks"]).to_numpy()
-        self._sizes = np.zeros(pivots, np.int64)
-        self._sizes[files["pivot"].to_numpy()] = pc.list_value_length(files["slots"]).to_numpy()
-        self._starts = offsets_of(self._sizes)
-
-    def footrule(self, nearest: np.ndarray) -> np.ndarray:
-        """Each vector's distance to a query's ``nearest`` pivots. Unlisted pivots rank last."""
-        depth, sizes = len(nearest), self._sizes[nearest]
-        postings = ranges(self._starts[nearest], sizes)
-        # Two lists with no pivot in common are farthest apart, and each shared pivot saves this.
-        saved = 2 * (depth - np.maximum(self._ranks[postings], np.repeat(np.arange(depth), sizes)))
-        return depth * (depth + 1) - np.bincount(self._slots[postings], saved, self._vectors)
-
-
-def _search(
-    shard: pa.Table, queries: pa.Table, pivots: np.ndarray, settings: Settings, neighbours: int
-) -> pa.Table:
-    """Each query's best in one shard, with what it took to find them.
-
-    That is the share of the shard which the footrule puts ``ahead`` of a neighbour, and the place
-    of its nearest pivot among the query's, as ``probe``.
-    """
-    rows = shard.filter(pc.field("pivot").is_null()).sort_by("vec_id")
-    ids, homes = rows["vec_id"].to_numpy(), rows["home"].to_numpy()
-    vectors, files = _matrix(rows["vector"].combine_chunks()), _InvertedFiles(shard, len(pivots))
-    points = _matrix(queries["vector"].combine_chunks())
-    found = [[np.empty(0, kind) for kind in (np.int64, np.int64, float, float, np.int64)]]
-    orders = _permutations(points, pivots)
-    for query_id, point, order in zip(queries["vec_id"].to_numpy(), points, orders, strict=True):
-        footrule = files.footrule(order[: settings.depth]).astype(np.int64)
-        nearer = offsets_of(np.bincount(footrule))[footrule]
-        ahead = nearer / max(len(ids), 1)
-        is_listed = (ahead <= settings.share) | (nearer <= 2 * neighbours)
-        listed = np.flatnonzero(is_listed & (ids != query_id))
-        distances = np.sqrt(np.square(vectors[listed] - point).sum(axis=1))
-        best = np.argsort(distances, kind="stable")[:neighbours]
-        slots, asker = listed[best], np.full(len(best), query_id)
-        probe = np.argsort(order)[homes[slots]]
-        found.append([asker, ids[slots], distances[best], ahead[slots], probe])
-    columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
-    return pa.table(columns, names=["query_id", "vec_id", "score", "ahead", "probe"])
+    probed = nearest[:, : settings.probes]
+    shards = [np.unique(ranges(first[homes], spanned[homes])) for homes in probed]
+    heads = pa.array(list(nearest[:, : settings.depth]), pa.list_(pa.int16()))
+    columns = [heads, pa.array(shards, pa.list_(pa.int32()))]
+    return pa.StructArray.from_arrays(columns, ["head", "shards"])

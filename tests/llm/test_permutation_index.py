@@ -1,9 +1,10 @@
 """Nearest neighbours, against measuring every distance."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallybook.llm import permutation_index, queries
+from tallybook.llm import permutation_index, pivot_files, queries
 from tallybook.llm.permutation_index import PermutationIndex
 from tests.llm.corpus import rows_of, with_odd_rows
 from tests.support import sample, tuples
@@ -36,19 +37,35 @@ def test_clustered_vectors_with_a_crowd_of_copies(spark, tmp_path, monkeypatch):
     index = PermutationIndex(spark, str(tmp_path))
     asked = list(range(0, 3000, 21))
     assert recall_of(index.search(rows.where("vec_id % 21 = 0")), vectors, asked) >= 0.95
-    assert index.settings.probes < 50 and index.settings.share < 0.2
-    shards = spark.read.parquet(str(tmp_path / "shards")).where("vec_id IS NOT NULL")
+    assert index.settings[8].probes < 50 and index.settings[8].shortlist < 0.2 * 250
+    shards = spark.read.parquet(str(tmp_path / "length_8/shards")).where("vec_id IS NOT NULL")
     sizes = [count for _, count in tuples(shards.groupBy("shard").count())]
     assert sum(sizes) == 3000 and max(sizes) < 350
 
 
 def test_odd_vectors_ties_and_few_candidates(spark, tmp_path):
-    useless = [None, [], [0, 0], [1, None], [1, float("nan")], [1, float("inf")], [1, 0, 0]]
-    vectors = [[1, 0], [1, 3], [1, -3], [1, 0], *useless]
+    useless = [None, [], [0, 0], [1, None], [1, float("nan")], [1, float("inf")]]
+    vectors = [[1, 0], [1, 3], [1, -3], [1, 0], [1, 0, 0], [1, 0, 2], [5], *useless]
     rows = with_odd_rows(rows_of(spark, VECTORS, list(enumerate(vectors))), "vec_id")
     index = PermutationIndex.build(rows, str(tmp_path))
-    found = index.search(rows.where("vec_id NOT IN (1, 2, 3)"))
-    assert sorted(tuples(found)) == [(0, 1, 3, 0.0), (0, 2, 1, 3.0), (0, 3, 2, 3.0)]
+    found = index.search(rows.where("vec_id NOT IN (1, 2, 3, 4)"))
+    of_length_two = [(0, 1, 3, 0.0), (0, 2, 1, 3.0), (0, 3, 2, 3.0)]
+    assert sorted(tuples(found)) == [*of_length_two, (5, 1, 4, 2.0)]
+
+
+@pytest.mark.parametrize("depth", [1, 40, pivot_files.MAX_DEPTH])
+def test_the_inverted_files_give_the_footrule(depth):
+    dice = np.random.default_rng(0)
+    pivots, vectors, points = (dice.normal(size=(count, 6)) for count in (300, 20, 5))
+    zeros = [0] * len(vectors)
+    rows = pa.table({"shard": zeros, "vec_id": range(20), "vector": list(vectors), "home": zeros})
+    shard = pivot_files.Shard(pivot_files.posted(rows, pivots, depth), len(pivots), depth)
+
+    def ranks(vector):
+        return np.minimum(np.argsort(np.argsort(np.linalg.norm(pivots - vector, axis=1))), depth)
+
+    expected = [[np.abs(ranks(point) - ranks(v)).sum() / 2 for v in vectors] for point in points]
+    assert shard.footrule(pivot_files.nearest_pivots(points, pivots, depth)).tolist() == expected
 
 
 def test_an_empty_table(spark, tmp_path):

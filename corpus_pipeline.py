@@ -6,27 +6,48 @@ texts whole, however long, and turns an empty table into an empty one.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.llm import jaccard_join, line_dedup, mixing, queries
+from tallybook.llm import jaccard_join, line_dedup, mixing, packing, queries
 from tallybook.llm.frames import Scratch, stored
-from tallybook.llm.language_id import UNDETERMINED
+from tallybook.llm.language_id import (
+    UNDETERMINED,
+    LanguageModel,
+    fit_language_model,
+    identify_languages,
+)
 from tallybook.session import build_session
 
 # Below this, a text is close to a toss-up both in its family and in its language.
 MIN_LANGUAGE_SCORE = 0.4
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_known_languages(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    model: LanguageModel | None = None,
+    min_score: float = MIN_LANGUAGE_SCORE,
+) -> DataFrame:
     """Drop the documents whose language can't be told, as that of a null or letterless text can't.
 
     Each row is judged by its text alone, so nulls elsewhere and repeated rows make no difference.
-    The model is learnt from the rows that have a ``lang``.
+    A score of exactly ``min_score`` is enough.
+
+    Args:
+        model: by default it is learnt from the rows that have a ``lang``.
+
+    Raises:
+        ValueError: if there are texts to judge but nothing was learnt, which would drop them all.
     """
-    judged = queries.with_languages(_wrapped(docs, "doc_id", "text", "lang"))
-    is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    model = model or fit_language_model(docs)
+    if not model.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no text has a lang to learn from; give a model fitted on labelled texts")
+    judged = identify_languages(_wrapped(docs, "text"), model)
+    is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return judged.where(is_known).select("row.*")
 
 
@@ -62,9 +83,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every copy that the mix took, and pack similar documents side by side.
 
-    Every row is packed, whatever its id. A null or empty text is just the closing token.
+    Sequences follow the order in which the mix was written from one phase of training to the next,
+    and the copies of a document lie apart. Every row is packed, whatever its id, and equal keys go
+    by id. A null or empty text is just the closing token.
     """
-    return queries.packed_pieces(docs)
+    return queries.packed_pieces(docs, packing.pack_in_phases)
 
 
 STAGES = [
@@ -76,10 +99,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    model: LanguageModel | None = None,
+    min_score: float = MIN_LANGUAGE_SCORE,
+) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    ``model`` and ``min_score`` are those of `keep_known_languages`.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    *cleaning, (name, last) = STAGES
+    languages = partial(keep_known_languages, model=model, min_score=min_score)
+    *cleaning, (name, last) = (dict(STAGES) | {"language_id": languages}).items()
     with Scratch(spark, "corpus-stages") as scratch:
         for _, stage in cleaning:
             docs = scratch.table(stage(spark, docs, sf_dir))
@@ -91,9 +123,17 @@ def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
     return docs.select(*needed, F.struct("*").alias("row"))
 
 
-if __name__ == "__main__":
+def main() -> None:
+    """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="Turn raw documents into packed sequences.")
     parser.add_argument("source", help="folder that holds documents.parquet")
     parser.add_argument("output", help="new folder for the packed pieces")
-    args = parser.parse_args()
-    run(build_session(), args.source).write.parquet(args.output)
+    parser.add_argument("--labelled", help="Parquet table of text and lang to learn languages from")
+    parser.add_argument("--min-score", type=float, default=MIN_LANGUAGE_SCORE, help="of a language")
+    args, spark = parser.parse_args(), build_session()
+    model = fit_language_model(spark.read.parquet(args.labelled)) if args.labelled else None
+    run(spark, args.source, model, args.min_score).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

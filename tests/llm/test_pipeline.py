@@ -2,8 +2,11 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tallybook.llm.frames import stored
+from tallybook.llm.language_id import fit_language_model
 from tests.llm.corpus import ODD_TEXTS, prose, rows_of, with_odd_rows
 
 DOCS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
@@ -11,7 +14,7 @@ DOCS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
     texts = [f"{prose(i, 60)}\nAll rights reserved" for i in range(30)]
-    texts += [prose(0, 59), prose(1, 60), *ODD_TEXTS]
+    texts += [prose(0, 59), prose(1, 60), *ODD_TEXTS, prose(99, 200_000)]
     rows = [(i, text, "en", "rare" if i < 3 else None, None) for i, text in enumerate(texts)]
     docs = given = with_odd_rows(rows_of(spark, DOCS, rows))
     after = {}
@@ -28,9 +31,35 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert sorted(row.doc_id for row in after["jaccard_join"]) == sorted(lettered - {30, 31})
     copies = Counter(row.doc_id for row in after["source_mixing"])
     assert [copies[i] for i in range(3)] == [3, 3, 3] and len(copies) < len(lettered) - 2
+    assert texts[-1] in {row.text for row in after["source_mixing"]}
     assert Counter(row.doc_id for row in after["packing"] if row.start == 0) == copies
 
 
+def test_an_unlabelled_corpus_needs_a_model(spark):
+    docs = rows_of(spark, DOCS, [(i, prose(i, 30), None, "crawl", None) for i in range(20)])
+    with pytest.raises(ValueError, match="no text has a lang"):
+        corpus_pipeline.keep_known_languages(spark, docs, "")
+    model = fit_language_model(rows_of(spark, DOCS, [(0, prose(50, 30), "en", None, None)]))
+    for min_score, kept in [(1.0, 20), (1.1, 0)]:
+        passed = corpus_pipeline.keep_known_languages(spark, docs, "", model, min_score)
+        assert passed.count() == kept
+
+
+def test_the_sequences_keep_the_curriculum_and_hold_no_document_twice(spark):
+    sources = ["a fading"] * 100 + ["b level"] * 800 + ["c rising"] * 300
+    docs = rows_of(spark, DOCS, [(i, prose(i, 150), "en", s, None) for i, s in enumerate(sources)])
+    mix = stored(corpus_pipeline.mix_sources(spark, docs, ""), "mix")
+    pieces = corpus_pipeline.pack_sequences(spark, mix, "").collect()
+
+    count, fading = max(piece.sequence_id for piece in pieces) + 1, Counter()
+    for piece in pieces:
+        fading[4 * piece.sequence_id // count] += piece.length * (piece.doc_id < 100)
+    shares = [fading[quarter] / fading.total() for quarter in range(4)]
+    assert shares == pytest.approx([11 / 32, 9 / 32, 7 / 32, 5 / 32], abs=0.03)
+    assert {piece.copy for piece in pieces} == {0, 1}
+    assert len({(piece.sequence_id, piece.doc_id) for piece in pieces}) == len(pieces)
+
+
 def test_an_empty_table(spark, tmp_path):
     rows_of(spark, DOCS, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -25,6 +25,20 @@ def is_json(text: Column) -> Column:
     return F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_END)
 
 
+def whole_object(text: Column) -> Column:
+    """``text`` as a variant; null unless it is one whole JSON object that has no key twice.
+
+    This is a generator of one row, so the text is parsed once however often the result is used.
+    """
+
+    def first_item_if_whole(items: Column) -> Column:
+        is_whole = F.try_variant_get(items, "$[1]", "string") == _END
+        return F.when(is_whole, F.try_variant_get(items, "$[0]", "variant"))
+
+    listed = F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.explode(F.transform(F.array(F.try_parse_json(listed)), first_item_if_whole))
+
+
 def is_json_null(text: Column) -> Column:
     """Whether ``text`` is null or spells JSON's null."""
     return text.isNull() | (F.btrim(text, F.lit(" \t\r\n")) == "null")

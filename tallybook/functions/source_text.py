@@ -16,6 +16,9 @@ TYPE_IDS = {
     "timestamp": (1184,),
 }
 JSON_TYPE_ID = 3802
+# The narrowest type for a column of each type id.
+COLUMN_TYPES = {number: kind for kind, numbers in TYPE_IDS.items() for number in numbers}
+COLUMN_TYPES |= {23: "int", JSON_TYPE_ID: "variant"}
 
 # The spellings accepted for each type. A bare cast would also take "yes", " 7" or "today".
 _INTEGER = r"[+-]?\d+"

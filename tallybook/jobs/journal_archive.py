@@ -1,51 +1,59 @@
-"""The durable copy of the journal from which all ledger metrics can be rebuilt."""
+"""The durable copy of the journal from which all ledger metrics can be rebuilt.
+
+The archive is append-only. When an entry's account or shop turns up after the entry was archived, a
+*correction* is appended: the old record again with ``weight`` -1, and the entry's next ``revision``
+with weight 1. Whoever adds up weighted records, as a stream or in a replay, gets the right totals.
+"""
 
 import logging
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.jobs.merging import new_or_changed
+from tallybook.jobs.polling import HORIZON, IdCursor
 from tallybook.operators.id_sets import keep_ids
 from tallybook.operators.joins import overlay
 from tallybook.operators.keyed import DELETED
-from tallybook.operators.ledger.journal import (
-    ENRICHED_SCHEMA,
-    early_entries,
-    enrich,
-    unusable_entries,
-)
+from tallybook.operators.ledger import journal
 from tallybook.operators.paging import covering_ranges, in_ranges
 from tallybook.operators.sizes import is_small
+from tallybook.operators.stacking import stack
 from tallybook.rules import LEDGER_RULES, LedgerRules
-from tallybook.session import materialize
+from tallybook.session import materialize, materialize_measured
 from tallybook.sinks.archive import Archive
 from tallybook.sinks.partitions import by_id_range
+from tallybook.sinks.retention import working_state
 from tallybook.sinks.tables import KeyedTable, TableSet
 from tallybook.sources.folder import Source
 from tallybook.sources.schemas import SCHEMAS
 
 LOOKUPS = ("ledger_transactions", "accounts", "transaction_shops")
-QUARANTINE_SCHEMA = f"{ENRICHED_SCHEMA}, problem STRING"
+QUARANTINE_SCHEMA = f"{journal.ENRICHED_SCHEMA}, problem STRING"
 
+# The entries that wait for their transaction, and those that wait for their account.
 WAITING = KeyedTable("waiting_entries", ("id",), SCHEMAS["journal_entries"], by_id_range("id"))
+UNFILED = KeyedTable("unfiled_entries", ("id",), SCHEMAS["journal_entries"], by_id_range("id"))
 
 logger = logging.getLogger(__name__)
 
 
 class JournalArchive:
-    """Enriched entries, and a quarantine that lists those which some metric has to leave out.
+    """Enriched entries, and a quarantine that lists those which some metric had to leave out.
 
-    An entry that lands before its transaction waits, and is tried again with every later batch.
+    An entry that lands before its transaction or account waits, and is tried again with every later
+    batch. Without an account it is archived all the same, and counts once it is corrected.
 
     Args:
         account_keys: keeps only the entries on these accounts, for an archive that feeds a single
             metric. By default all entries are kept.
+        horizon: how long polls go on asking for an id that was skipped.
 
     Attributes:
-        entries: every entry booked after the cutoff, once.
-        quarantine: the unusable ones again, each with its ``problem``.
+        entries: the records of every entry booked after the cutoff, corrections included.
+        quarantine: the unusable entries again, each with the first ``problem`` that it had.
     """
 
     def __init__(
@@ -54,55 +62,109 @@ class JournalArchive:
         path: str,
         rules: LedgerRules = LEDGER_RULES,
         account_keys: Sequence[str] | None = None,
+        horizon: timedelta = HORIZON,
     ):
         self.rules = rules
         self._path = path
         self._account_keys = account_keys
-        self.entries = Archive(spark, f"{path}/entries", ENRICHED_SCHEMA)
+        self._horizon = horizon
+        self.entries = Archive(spark, f"{path}/entries", journal.RECORD_SCHEMA, key="transaction_id")
         self.quarantine = Archive(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
 
+    def current(self) -> DataFrame:
+        """Every archived entry once, as last corrected."""
+        return journal.standing(self.entries.read()).drop("revision", "weight")
+
     def waiting(self) -> DataFrame:
-        """The entries whose transaction hasn't landed yet."""
-        return self._state().read(WAITING)
+        """The entries whose transaction or account hasn't landed yet."""
+        state = self._state("main")
+        return state.read(WAITING).union(state.read(UNFILED)).distinct()
 
-    def ingest(self, source: Source, through: int | None = None) -> int:
-        """Archive the entries above the cursor, up to id ``through`` if given; return how many.
+    def polled(self) -> IdCursor:
+        """The ids that `ingest` has seen, archived or not, and the gaps between them."""
+        return IdCursor(self._state("polls"), "journal_entries", self._horizon)
 
-        The journal must be append-only, with ids that become visible in rising order.
-        """
-        return self.store(source.load("journal_entries", self.entries.cursor(), through), source)
+    def ingest(self, source: Source, through: int | None = None) -> int:
+        """Archive the entries that an `IdCursor.poll` finds, and return how many those are."""
+        polled = self.polled()
+        poll = polled.poll(source, through)
+        count = self.store(poll.rows, source)
+        polled.advance(poll)
+        return count
 
     def store(self, entries: DataFrame, source: Source) -> int:
         """Enrich ``entries`` from the lookup tables as they are now, and archive the new ones.
 
         An entry joins the waiting ones before the cursor can pass it, and leaves them only once it
-        is archived, so a stop between the steps loses none.
+        is archived or corrected, so a stop between the steps loses none.
         """
-        state = self._state()
-        waiting = state.read(WAITING) if state.has_rows(WAITING) else None
-        referring = None if self.entries.cursor() is None else entries.union(state.read(WAITING))
-        transactions, accounts, shops = read_lookups(source, referring)
-        early = early_entries(entries, transactions)
-        if state.commit(upsert={WAITING: new_or_changed(state, WAITING, early)})[WAITING.name]:
-            logger.warning("entries wait for their transaction in %s", state.folder / WAITING.name)
-        if waiting is not None:
-            known = transactions.selectExpr("id AS transaction_id")
-            ready = materialize(keep_ids(waiting, known, spread="id"))
-            entries = entries if ready.isEmpty() else overlay(entries, ready, ["id"])
-
-        enriched = enrich(entries, transactions, accounts, shops, self.rules)
+        state, entries = self._state("main"), self.entries.unseen(entries)
+        referring = stack(entries, state.read(WAITING), state.read(UNFILED))
+        lookups = read_lookups(source, None if self.entries.cursor() is None else referring)
+        landed = {
+            WAITING: lookups[0].selectExpr("id AS transaction_id"),
+            UNFILED: lookups[1].selectExpr("id AS account_id"),
+        }
+        ready = _no_longer_waiting(state, landed)
+        early = {
+            table: new_or_changed(state, table, journal.lacking(entries, ids))
+            for table, ids in landed.items()
+        }
+        newly_waiting = sum(state.commit(upsert=early).values())
+
+        if UNFILED in ready:
+            self.correct(source, ready[UNFILED].select("transaction_id"))
+        for rows in ready.values():
+            entries = overlay(entries, rows, ["id"])
+        enriched = journal.enrich(entries, *lookups, self.rules)
         if self._account_keys is not None:
             enriched = enriched.where(F.col("account_key").isin(*self._account_keys))
-        count = self.entries.append(enriched, before_publishing=self._quarantine)
-        if waiting is not None:
-            state.commit(upsert={WAITING: ready.withColumn(DELETED, F.lit(True))})
+        count = self.entries.extend(journal.first_records(enriched), self._quarantine)
+
+        if ready:
+            state.commit(upsert={t: r.withColumn(DELETED, F.lit(True)) for t, r in ready.items()})
+        if ready or newly_waiting:
+            counts = (state.read(table).count() for table in landed)
+            logger.warning("%d entries wait for a transaction and %d for an account", *counts)
         return count
 
-    def _state(self) -> TableSet:
-        return TableSet(self.entries.spark, self._path, "state")
+    def correct(self, source: Source, transactions: DataFrame | None = None) -> int:
+        """Correct the entries that have since got an account or a greater shop; return how many.
 
-    def _quarantine(self, enriched: DataFrame) -> None:
-        if count := self.quarantine.append(unusable_entries(enriched, self.rules)):
+        They are compared with the lookup tables as they are now, so a repeat corrects nothing.
+
+        Args:
+            transactions: the ``transaction_id`` values to look at; by default all. Only segments
+                that can hold one of them are read.
+        """
+        if self.entries.cursor() is None:
+            return 0
+        if transactions is None:
+            return self._correct(self.entries.read(), source)
+        nearby = self.entries.around_keys(covering_ranges(transactions, "transaction_id"))
+        if not nearby.inputFiles():
+            return 0
+        return self._correct(materialize(keep_ids(nearby, transactions, spread="id")), source)
+
+    def correct_latest(self, source: Source, ids: int) -> int:
+        """`correct` the entries among so many of the newest ``ids``, for sources that are polled."""
+        if (last := self.entries.cursor()) is None or not ids:
+            return 0
+        return self._correct(self.entries.between([(last - ids + 1, last)]), source)
+
+    def _correct(self, records: DataFrame, source: Source) -> int:
+        _, accounts, shops = read_lookups(source, records)
+        corrections = journal.corrections(journal.standing(records), accounts, shops)
+        if count := self.entries.extend(corrections, self._quarantine) // 2:
+            logger.info("corrected %d entries in %s", count, self.entries.folder.path)
+        return count
+
+    def _state(self, job: str) -> TableSet:
+        return working_state(self.entries.spark, self._path, "state", job)
+
+    def _quarantine(self, records: DataFrame) -> None:
+        unusable = journal.unusable_entries(records.where("weight > 0"), self.rules)
+        if count := self.quarantine.append(unusable.drop("revision", "weight")):
             logger.warning("quarantined %d entries in %s", count, self.quarantine.folder.path)
 
 
@@ -118,3 +180,16 @@ def read_lookups(source: Source, entries: DataFrame | None) -> list[DataFrame]:
         transactions = transactions.where(in_ranges("id", needed))
         shops = shops.where(in_ranges("transaction_id", needed))
     return [transactions, accounts, shops]
+
+
+def _no_longer_waiting(
+    state: TableSet, landed: dict[KeyedTable, DataFrame]
+) -> dict[KeyedTable, DataFrame]:
+    """By table, the waiting entries whose id has ``landed``, if it has any."""
+    ready = {}
+    for table in filter(state.has_rows, landed):
+        rows = keep_ids(state.read(table), landed[table], spread="id")
+        rows, seen = materialize_measured(rows, count=F.count("*"))
+        if seen["count"]:
+            ready[table] = rows
+    return ready

@@ -5,6 +5,8 @@ rebuilding over tables that survived, therefore gives the same tables. Each row
 ``id``, that of its path key in `metric_keys`.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,16 +15,17 @@ from pyspark.sql import functions as F
 from tallybook.functions import metric_keys
 from tallybook.functions.metric_keys import MetricFamily
 from tallybook.jobs.journal_archive import JournalArchive
-from tallybook.operators.joins import overlay
-from tallybook.operators.keyed import DELETED
-from tallybook.operators.ledger import closing
+from tallybook.operators.joins import filter_by_keys, overlay
+from tallybook.operators.keyed import DELETED, as_upserts, compare
+from tallybook.operators.ledger import closing, totals
 from tallybook.operators.ledger.interteam import mirror_differences, on_debt_accounts
-from tallybook.operators.ledger.journal import postings
-from tallybook.operators.ledger.metrics import all_metrics
-from tallybook.rules import PAYABLE, RECEIVABLE, LedgerRules
-from tallybook.session import materialize_measured
+from tallybook.operators.ledger.journal import standing, weighted_postings
+from tallybook.operators.steps import Chain, run_chain
+from tallybook.rules import PAYABLE, RECEIVABLE
+from tallybook.session import materialize, materialize_measured
 from tallybook.sinks.partitions import by_days, by_id_range
 from tallybook.sinks.tables import KeyedTable, TableSet
+from tallybook.sources.segments import Offset
 
 _MOVEMENT = "debit DECIMAL(28,2), credit DECIMAL(28,2), balance DECIMAL(28,2)"
 
@@ -76,6 +79,12 @@ DAILY_SHOP_ACCOUNT = _daily(
     f"day DATE, shop_id BIGINT, account STRING, {_MOVEMENT}",
     metric_keys.DAY_SHOP_ACCOUNT,
 )
+DAILY_TEAM_SHOP_ACCOUNT = _daily(
+    "daily_team_shop_account",
+    """day DATE, team_id BIGINT, shop_id BIGINT, account STRING, debit DECIMAL(28,2),
+       credit DECIMAL(28,2), entry_count BIGINT, last_entry_id BIGINT""",
+    ("day", "team_id", "shop_id", "account"),
+)
 SHOP_CLOSING_BALANCE = _daily(
     "shop_closing_balance",
     f"shop_id BIGINT, account STRING, day DATE, {_MOVEMENT}, last_balance DECIMAL(28,2)",
@@ -95,30 +104,95 @@ MISMATCHES = _daily(
        payable DECIMAL(28,2), receivable DECIMAL(28,2), mismatch DECIMAL(28,2)""",
     ("day", "debtor_id", "creditor_id"),
 )
+REPLAYED_TOTALS = KeyedTable(
+    "replayed_totals", totals.GROUP, totals.SCHEMA, by_days(), internal=True
+)
 
-# Cursors: the greatest entry id counted, and the day through which closing balances run.
+# The grains behind the usual tables, and the further one behind `DAILY_TEAM_SHOP_ACCOUNT`.
+GRAINS = (
+    "team_account",
+    "team_coa",
+    "day_team_account",
+    "day_team_account_toteam",
+    "day_team_group",
+    "day_shop_account",
+    "shop_account",
+)
+BY_TEAM_AND_SHOP = "day_team_shop_account"
+
+# Cursors: the greatest entry id counted, the day through which closing balances run, and how far
+# and by which tally the archive was last replayed.
 LAST_ENTRY = "last_entry_id"
 CLOSED_THROUGH = "closed_through"
+REPLAY = "replay"
+
+
+@dataclass(frozen=True)
+class Tally:
+    """How an archive's records are added up: after the caller's own ``steps``, at these grains."""
+
+    archive: JournalArchive
+    steps: Chain = ()
+    grains: Sequence[str] = GRAINS
+
+    def postings(self, records: DataFrame) -> DataFrame:
+        """The weighted postings of the records that the steps pass on."""
+        passed = run_chain(records.where("has_account"), self.steps, key="id")
+        return weighted_postings(passed, self.archive.rules)
+
+    def singly(self, records: DataFrame) -> DataFrame:
+        """Records as totals of one entry each, ready to be `totals.merged`."""
+        return totals.of_postings(self.postings(records), self.grains, self.archive.rules)
+
+    def settled(self, changed: DataFrame) -> "Changes":
+        """A batch's changed totals, with what corrections took from them made good."""
+        rows, seen = materialize_measured(
+            changed,
+            last=F.max("last_entry_id"),
+            emptied=F.bool_or(F.col("entry_count") == 0),
+            doubtful=F.bool_or(F.expr(totals.LOST_ITS_LAST)),
+        )
+        if seen["doubtful"]:
+            rows = materialize(totals.with_last_entries(rows, self._totals_between))
+        rows = rows.withColumns({"balance": totals.balance(), DELETED: F.col("entry_count") == 0})
+        return Changes(rows, seen["last"], bool(seen["emptied"]))
+
+    def description(self) -> dict[str, list[str]]:
+        """What two tallies must agree on for one to go on from the other's totals."""
+        return {"grains": sorted(self.grains), "steps": [step.name for step in self.steps]}
+
+    def _totals_between(self, ranges: Sequence[tuple[int, int]]) -> DataFrame:
+        return totals.merged(self.singly(standing(self.archive.entries.between(ranges))))
+
 
+@dataclass(frozen=True)
+class Changes:
+    """Changed totals with their ``balance``, and flagged as ``DELETED`` if no entry is left."""
 
-def publish_metrics(target: TableSet, changed: DataFrame, as_of: date, rules: LedgerRules) -> None:
-    """Upsert changed rows of `all_metrics`, with all that follows from them, in one commit."""
+    rows: DataFrame
+    last_entry_id: int | None
+    any_deleted: bool
+
+
+def publish_metrics(target: TableSet, changed: DataFrame, as_of: date, tally: Tally) -> None:
+    """Upsert changed totals, with all that follows from them, in one commit."""
     close_through(target, as_of)
-    changed, seen = materialize_measured(changed, last=F.max("last_entry_id"))
-    upserts = _by_table(changed, rules)
+    changes = tally.settled(changed)
+    upserts = _by_table(changes.rows, tally)
     upserts |= _differences(_with_mirrors(target, upserts[DAILY_TEAM_TO_TEAM]))
-    upserts[SHOP_CLOSING_BALANCE] = _restated_balances(target, upserts[DAILY_SHOP_ACCOUNT], as_of)
-    entry_ids = {seen["last"], target.cursors.get(LAST_ENTRY)} - {None}
+    upserts[SHOP_CLOSING_BALANCE] = _restated_balances(target, changes, as_of)
+    entry_ids = {changes.last_entry_id, target.cursors.get(LAST_ENTRY)} - {None}
     cursors = {LAST_ENTRY: max(entry_ids, default=None), CLOSED_THROUGH: as_of.isoformat()}
     target.commit(upsert=upserts, cursors=cursors)
 
 
-def publish_shop_days(target: TableSet, changed_days: DataFrame, as_of: date) -> None:
-    """Upsert changed daily shop rows, and every closing balance that they or ``as_of`` move."""
+def publish_shop_days(target: TableSet, changed: DataFrame, as_of: date, tally: Tally) -> None:
+    """Upsert changed daily shop totals, and every closing balance that they or ``as_of`` move."""
     close_through(target, as_of)
-    balances = _restated_balances(target, changed_days, as_of)
+    changes = tally.settled(changed)
+    balances = _restated_balances(target, changes, as_of)
     target.commit(
-        upsert={DAILY_SHOP_ACCOUNT: changed_days, SHOP_CLOSING_BALANCE: balances},
+        upsert={DAILY_SHOP_ACCOUNT: changes.rows, SHOP_CLOSING_BALANCE: balances},
         cursors={CLOSED_THROUGH: as_of.isoformat()},
     )
 
@@ -140,39 +214,73 @@ def close_through(target: TableSet, as_of: date) -> None:
 
 
 def replay_archive(
-    archive: JournalArchive, target: TableSet, as_of: date | None = None
+    archive: JournalArchive,
+    target: TableSet,
+    as_of: date | None = None,
+    steps: Chain = (),
+    grains: Sequence[str] = GRAINS,
 ) -> dict[str, int]:
     """Rebuild every ledger table and the cursors from the archive alone; return row counts.
 
-    Closing balances run through ``as_of``, by default today.
+    Closing balances run through ``as_of``, by default today. The totals are published as well, with
+    the point in the archive that they reach, so that `live_totals` can go on from there.
     """
-    as_of = as_of or archive.rules.today()
-    metrics, seen = materialize_measured(
-        all_metrics(postings(archive.entries.read(), archive.rules), archive.rules),
-        last=F.max("last_entry_id"),
-    )
-    tables = _by_table(metrics, archive.rules)
+    as_of, tally = as_of or archive.rules.today(), Tally(archive, steps, grains)
+    records, offset = archive.entries.snapshot()
+    replayed = tally.settled(totals.merged(tally.singly(standing(records))))
+    tables = _by_table(replayed.rows, tally)
     tables |= _differences(tables[DAILY_TEAM_TO_TEAM])
     tables[SHOP_CLOSING_BALANCE] = closing.closing_balances(tables[DAILY_SHOP_ACCOUNT], as_of)
-    cursors = {LAST_ENTRY: seen["last"], CLOSED_THROUGH: as_of.isoformat()}
+    tables[REPLAYED_TOTALS] = replayed.rows.withColumn("replayed_count", F.col("entry_count"))
+    cursors = {
+        LAST_ENTRY: replayed.last_entry_id,
+        CLOSED_THROUGH: as_of.isoformat(),
+        REPLAY: {"offset": list(offset), "tally": tally.description()},
+    }
     return target.commit(replace=tables, cursors=cursors)
 
 
-def _by_table(metrics: DataFrame, rules: LedgerRules) -> dict[KeyedTable, DataFrame]:
-    def grain(*names: str) -> DataFrame:
-        return metrics.where(F.col("metric").isin(*names))
+def live_totals(tally: Tally, target: TableSet) -> DataFrame:
+    """The totals that new records change, as a stream that starts from the last replay, if any."""
+    replay = target.cursors.get(REPLAY)
+    if replay is None:
+        return totals.merged(tally.singly(tally.archive.entries.stream()))
+    if replay["tally"] != tally.description():
+        raise ValueError(f"the archive was replayed with {replay['tally']}; replay it again")
+    arrivals = tally.singly(tally.archive.entries.stream(Offset(*replay["offset"])))
+    if pattern := target.path_pattern(REPLAYED_TOTALS.name):
+        arrivals = arrivals.union(target.spark.readStream.schema(totals.SCHEMA).parquet(pattern))
+    # The replay has published its own rows already.
+    changed_since = "entry_count != replayed_count OR retracted_id IS NOT NULL"
+    return totals.merged(arrivals).where(changed_since)
 
+
+def team_tables(rows: DataFrame) -> dict[KeyedTable, DataFrame]:
+    """Totals with their ``balance``, as the rows of the three tables of team accounts."""
     kind = F.expr("IF(metric = 'team_coa', 'coa', 'key')")
-    team_days = grain("day_team_account")
     return {
-        TEAM_ACCOUNT: grain("team_account", "team_coa").withColumn("kind", kind),
-        DAILY_TEAM_ACCOUNT: team_days,
-        DAILY_TEAM_TO_TEAM: grain("day_team_account_toteam"),
-        DAILY_CASH_FLOW: team_days.where(F.col("account").isin(*rules.cash_accounts)),
-        DAILY_CASH_AND_STOCK: grain("day_team_group").withColumnRenamed("account", "account_group"),
-        DAILY_SHOP_ACCOUNT: grain("day_shop_account"),
-        SHOP_LAST_UPDATED: grain("shop_account"),
+        TEAM_ACCOUNT: _at(rows, "team_account", "team_coa").withColumn("kind", kind),
+        DAILY_TEAM_ACCOUNT: _at(rows, "day_team_account"),
+        DAILY_TEAM_TO_TEAM: _at(rows, "day_team_account_toteam"),
+    }
+
+
+def _at(rows: DataFrame, *grains: str) -> DataFrame:
+    return rows.where(F.col("metric").isin(*grains))
+
+
+def _by_table(rows: DataFrame, tally: Tally) -> dict[KeyedTable, DataFrame]:
+    is_cash = F.col("account").isin(*tally.archive.rules.cash_accounts)
+    groups = _at(rows, "day_team_group").withColumnRenamed("account", "account_group")
+    tables = team_tables(rows) | {
+        DAILY_CASH_FLOW: _at(rows, "day_team_account").where(is_cash),
+        DAILY_CASH_AND_STOCK: groups,
+        DAILY_SHOP_ACCOUNT: _at(rows, "day_shop_account"),
+        SHOP_LAST_UPDATED: _at(rows, "shop_account"),
     }
+    if BY_TEAM_AND_SHOP in tally.grains:
+        tables[DAILY_TEAM_SHOP_ACCOUNT] = _at(rows, BY_TEAM_AND_SHOP)
+    return tables
 
 
 def _differences(team_to_team: DataFrame) -> dict[KeyedTable, DataFrame]:
@@ -189,8 +297,26 @@ def _with_mirrors(target: TableSet, changed: DataFrame) -> DataFrame:
     return overlay(stored, debts.select(*stored.columns), DAILY_TEAM_TO_TEAM.keys)
 
 
-def _restated_balances(target: TableSet, changed_days: DataFrame, as_of: date) -> DataFrame:
-    """The closing balances that change, from each shop account's first changed day on."""
+def _restated_balances(target: TableSet, changes: Changes, as_of: date) -> DataFrame:
+    """The closing balances that change, from each shop account's first changed day on.
+
+    An account that lost a whole day may now begin later or not at all, and is closed anew.
+    """
+    days = _at(changes.rows, "day_shop_account")
+    if not changes.any_deleted:
+        return _moved_balances(target, days, as_of)
+    shrunk = days.where(DELETED).select(*closing.SHOP_ACCOUNT).distinct()
+    theirs = filter_by_keys(days, shrunk, closing.SHOP_ACCOUNT, "left_semi")
+    others = filter_by_keys(days, shrunk, closing.SHOP_ACCOUNT, "left_anti")
+    stored = target.matching(DAILY_SHOP_ACCOUNT, shrunk).withColumn(DELETED, F.lit(False))
+    left = overlay(stored, theirs.select(*stored.columns), closing.SHOP_DAY).where(f"NOT {DELETED}")
+    before = target.matching(SHOP_CLOSING_BALANCE, shrunk)
+    anew = compare(before, closing.closing_balances(left, as_of), closing.SHOP_DAY)
+    moved = _moved_balances(target, others, as_of).withColumn(DELETED, F.lit(False))
+    return as_upserts(anew).unionByName(moved)
+
+
+def _moved_balances(target: TableSet, changed_days: DataFrame, as_of: date) -> DataFrame:
     affected = closing.every_day(changed_days, as_of)
     stored = target.matching(SHOP_CLOSING_BALANCE, affected.select(*SHOP_CLOSING_BALANCE.keys))
     return closing.restated(stored, affected)

@@ -1,4 +1,10 @@
-"""A stored replica of a source table: a snapshot first, then the change feed merged over it."""
+"""A stored replica of a source table: a snapshot first, then the change feed merged over it.
+
+Events may land in any order, so a cursor can't tell which are new. Instead, each file is summed up
+by one digest for every *range* of the log that it touches, and the digests applied so far are kept.
+Only ranges with an unknown digest are read beyond their positions, which also passes over a file
+that is delivered again. Of a folder, files that were synced before aren't opened at all.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -6,13 +12,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.jobs.merging import revisions_from
+from tallybook.jobs.merging import new_or_changed, revisions_from
 from tallybook.operators.changes.replica import Replica
+from tallybook.operators.id_sets import keep_ids
+from tallybook.operators.joins import filter_by_keys
 from tallybook.operators.keyed import as_upserts
-from tallybook.operators.paging import id_range
-from tallybook.sinks.archive import seen_positions
-from tallybook.sinks.partitions import by_id_range
+from tallybook.operators.paging import covering_ranges, id_range, in_ranges
+from tallybook.session import materialize
+from tallybook.sinks.partitions import by_days, by_id_range
 from tallybook.sinks.tables import KeyedTable, TableSet
+from tallybook.sources.folder import FolderSource
+
+FEED = "change_events"
+# Positions that agree but for so many low bits form a range. It is 16 MB of the source's log.
+RANGE_BITS = 24
 
 
 @dataclass(frozen=True)
@@ -40,25 +53,58 @@ class StoredReplica:
         self.target.commit(upsert={self.table: states})
 
     def sync(self, events: DataFrame, through: int | None = None) -> None:
-        """Merge the events that weren't applied yet, up to position ``through`` if given.
-
-        Those are the events after the stored position, and any earlier one that has landed late.
-        To find these, the positions applied so far are kept beside the table.
-        """
-        name, applied = self.table.name, self.target.cursors.get(self.table.name)
-        seen = seen_positions(self.target.spark, self.target.folder / f"_seen/{name}")
-        load = id_range(events, applied, through, "lsn")
-        if applied is not None:
-            late = seen.unseen(id_range(events, None, applied, "lsn"))
-            load = load if late.isEmpty() else load.union(late)
-        if (last := load.agg(F.max("lsn")).first()[0]) is not None:
-            self.merge(load, {name: last if applied is None else max(last, applied)})
-            seen.append(load.select("lsn").distinct())
-
-    def merge(self, events: DataFrame, cursors: Mapping[str, int | None] | None = None) -> None:
+        """Merge the events that weren't applied yet, however old, up to position ``through``."""
+        self._sync(id_range(events, None, through, "lsn"), {})
+
+    def sync_folder(self, source: FolderSource) -> None:
+        """`sync` the feed's files that have landed or changed since the last call."""
+        known = self._synced_files
+        listed = source.files(FEED).withColumn("day", F.to_date("modified"))
+        fresh = filter_by_keys(listed, self.target.read(known), known.keys[1:], "left_anti")
+        fresh = materialize(fresh)
+        # Spark needs the paths of the files that it is to read on the driver in any case.
+        if paths := [row.path for row in fresh.select("path").collect()]:
+            self._sync(source.part(FEED, paths), {known: fresh})
+
+    def merge(self, events: DataFrame) -> None:
         """Apply ``events``, which may be repeats or older than some that were applied before."""
-        changed = self._changed_by(self.replica.event_states(events))
-        self.target.commit(upsert={self.table: changed}, cursors=cursors)
+        self.target.commit(upsert={self.table: self._changed_by(self.replica.event_states(events))})
+
+    @property
+    def _synced_files(self) -> KeyedTable:
+        keys = ("day", "path", "length", "modified")
+        schema = "day DATE, path STRING, length BIGINT, modified TIMESTAMP"
+        return KeyedTable(f"{self.table.name}_files", keys, schema, by_days(), internal=True)
+
+    @property
+    def _applied_digests(self) -> KeyedTable:
+        name, keys = f"{self.table.name}_digests", ("range_no", "digest")
+        schema = "range_no BIGINT, digest DECIMAL(38), first_lsn BIGINT, last_lsn BIGINT"
+        return KeyedTable(name, keys, schema, by_id_range("range_no"), internal=True)
+
+    def _sync(self, events: DataFrame, upserts: Mapping[KeyedTable, DataFrame]) -> None:
+        applied, name, cursors = self._applied_digests, self.table.name, {}
+        events = events.withColumn("range_no", F.shiftright("lsn", RANGE_BITS))
+        unknown = materialize(new_or_changed(self.target, applied, _digests(events)))
+        if ranges := covering_ranges(unknown, "last_lsn", since="first_lsn"):
+            nearby = events.where(in_ranges("lsn", ranges))
+            load = keep_ids(nearby, unknown.select("range_no"), spread="lsn")
+            changed = self._changed_by(self.replica.event_states(load))
+            upserts = {**upserts, self.table: changed, applied: unknown}
+            last = max(high for _, high in ranges)
+            cursors[name] = max(last, self.target.cursors.get(name, last))
+        self.target.commit(upsert=upserts, cursors=cursors)
 
     def _changed_by(self, states: DataFrame) -> DataFrame:
         return as_upserts(revisions_from(self.target, self.table, states, self.replica.merged()))
+
+
+def _digests(events: DataFrame) -> DataFrame:
+    """The distinct sums of the hashed positions that one file holds of one range."""
+    filed = events.select("range_no", "lsn", F.input_file_name().alias("file"))
+    summed = filed.groupBy("range_no", "file").agg(
+        F.sum(F.xxhash64("lsn").cast("decimal(28)")).alias("digest"),
+        F.min("lsn").alias("first_lsn"),
+        F.max("lsn").alias("last_lsn"),
+    )
+    return summed.drop("file").distinct()

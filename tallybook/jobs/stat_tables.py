@@ -5,6 +5,7 @@ into those, and only the rows that it changes are saved, together with the curso
 """
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tallybook.functions import metric_keys
 from tallybook.jobs import ledger_tables
 from tallybook.jobs.journal_archive import WAITING, read_lookups
 from tallybook.jobs.merging import newer_revisions, revisions_from
+from tallybook.jobs.polling import HORIZON, IdCursor
 from tallybook.operators.id_sets import drop_ids
 from tallybook.operators.joins import overlay
 from tallybook.operators.keyed import as_upserts, compare, newest
@@ -61,19 +63,22 @@ def refresh_stat_tables(
     target: TableSet,
     rules: LedgerRules = LEDGER_RULES,
     through: Mapping[str, int | None] | None = None,
+    horizon: timedelta = HORIZON,
 ) -> dict[str, int]:
     """Apply what both sources have gained since their cursors, up to any id in ``through``.
 
     Missing tables are created. Returns how many rows changed in each table. An entry that lands
     before its transaction waits in a table of its own, and is tried again with every later load.
+    Skipped ids are asked for again until the ``horizon``.
     """
-    loads, cursors = {}, {}
+    loads, upserts, cursors = {}, {}, {}
     for name in (JOURNAL, READINGS):
-        loads[name] = source.load(name, target.cursors.get(name), (through or {}).get(name))
-        last = loads[name].agg(F.max("id")).first()[0]
-        if last is not None or name not in target.cursors:
-            cursors[name] = last
-    upserts = _changed_balances(target, loads[READINGS]) if READINGS in cursors else {}
+        poll = IdCursor(target, name, horizon).poll(source, (through or {}).get(name))
+        loads[name], upserts = poll.rows, upserts | poll.upserts
+        if poll.row_count or name not in target.cursors:
+            cursors |= poll.cursors
+    if READINGS in cursors:
+        upserts |= _changed_balances(target, loads[READINGS])
     if JOURNAL in cursors or target.has_rows(WAITING):
         waiting = target.read(WAITING)
         entries = loads[JOURNAL].union(waiting)

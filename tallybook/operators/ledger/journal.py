@@ -1,16 +1,18 @@
 """Journal entries joined to their transaction, account and shop.
 
-An *enriched entry* is the raw entry plus those lookups, and is what the archive stores. A
-*posting* is an enriched entry that has an account, in the form that the metrics work on.
+An *enriched entry* is the raw entry plus those lookups. The archive stores it as *records*: each
+``revision`` with ``weight`` 1, and once more with -1 when the next replaces it. A *posting* is an
+enriched entry that has an account, in the form that the metrics work on.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.days import day_of
-from tallybook.functions.money import or_zero
+from tallybook.functions.money import AMOUNT, or_zero
 from tallybook.operators.id_sets import drop_ids, keep_ids
-from tallybook.operators.joins import join_lookup
+from tallybook.operators.joins import Probe, join_lookup
+from tallybook.operators.keyed import as_weighted
 from tallybook.operators.sizes import is_small, total_bytes
 from tallybook.operators.stacking import stack
 from tallybook.rules import LEDGER_RULES, LedgerRules
@@ -20,6 +22,9 @@ ENRICHED_SCHEMA = """
     debit DECIMAL(18,2), credit DECIMAL(18,2), transaction_created TIMESTAMP, account_key STRING,
     coa INT, balance_type STRING, account_team_id BIGINT, shop_id BIGINT, has_account BOOLEAN
 """
+RECORD_SCHEMA = f"{ENRICHED_SCHEMA}, revision INT, weight INT"
+
+_OF_ACCOUNT = ("account_key", "coa", "balance_type", "account_team_id", "has_account")
 
 
 def booked_transactions(transactions: DataFrame, rules: LedgerRules = LEDGER_RULES) -> DataFrame:
@@ -38,8 +43,12 @@ def booked_entries(
 
 def early_entries(entries: DataFrame, transactions: DataFrame) -> DataFrame:
     """The entries that name a transaction which isn't among ``transactions``, or not yet."""
-    known = transactions.selectExpr("id AS transaction_id")
-    return drop_ids(entries.where("transaction_id IS NOT NULL"), known, spread="id")
+    return lacking(entries, transactions.selectExpr("id AS transaction_id"))
+
+
+def lacking(entries: DataFrame, known: DataFrame) -> DataFrame:
+    """The entries that refer to an id which isn't ``known``, a table of just that column."""
+    return drop_ids(entries.dropna(subset=known.columns), known, spread="id")
 
 
 def with_account(entries: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -85,6 +94,41 @@ def enrich(
     return join_lookup(filed, lookup, ["transaction_id"], spread="id", measure_on=entries)
 
 
+def first_records(enriched: DataFrame) -> DataFrame:
+    """Enriched entries as they are first archived."""
+    return enriched.withColumns({"revision": F.lit(0), "weight": F.lit(1)})
+
+
+def standing(records: DataFrame) -> DataFrame:
+    """The records that no correction has taken back. While corrections are few, none is shuffled."""
+    keys = ["id", "revision"]
+    taken_back = Probe.measure(records.where("weight < 0").select(*keys), keys)
+    return taken_back.others(records) if taken_back.row_count else records
+
+
+def corrections(records: DataFrame, accounts: DataFrame, transaction_shops: DataFrame) -> DataFrame:
+    """The two records for each `standing` one that has since got an account or a greater shop."""
+    shops = transaction_shops.groupBy("transaction_id").agg(F.max("shop_id").alias("latest_shop"))
+    entry = F.struct(*records.drop("weight").columns)
+    bare = records.withColumn("old", entry).drop(*_OF_ACCOUNT)
+    refiled = with_account(bare, accounts).withColumns(
+        {name: F.expr(f"IF(old.has_account, old.{name}, {name})") for name in _OF_ACCOUNT}
+    )
+    keys = ["transaction_id"]
+    renewed = join_lookup(refiled, shops, keys, spread="id", how="left", measure_on=records)
+    renewed = renewed.withColumns(
+        {"shop_id": F.greatest("shop_id", "latest_shop"), "revision": F.col("revision") + 1}
+    )
+    changed = renewed.where("has_account != old.has_account OR NOT shop_id <=> old.shop_id")
+    return as_weighted(changed.select("old", entry.alias("new")))
+
+
+def weighted_postings(records: DataFrame, rules: LedgerRules = LEDGER_RULES) -> DataFrame:
+    """The `postings` of records, with the amounts negated in those that take an entry back."""
+    signed = {name: (F.col("weight") * F.col(name)).cast(AMOUNT) for name in ("debit", "credit")}
+    return postings(records, rules).withColumns(signed)
+
+
 def postings(enriched: DataFrame, rules: LedgerRules = LEDGER_RULES) -> DataFrame:
     """The enriched entries that have an account, with missing amounts as 0.
 

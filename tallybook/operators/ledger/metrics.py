@@ -20,7 +20,7 @@ _LAST_ENTRY = ("max(id) AS last_entry_id", "unix_millis(max_by(entry_time, id))
 
 _DIMENSIONS = {"day": "DATE", "team_id": "BIGINT", "to_team_id": "BIGINT", "shop_id": "BIGINT"}
 
-# The grains of `all_metrics`: dimensions, what stands in `account`, and which postings count.
+# The grains of `at_grains`: dimensions, what stands in `account`, and which postings count.
 _GRAINS = {
     "team_account": (["team_id"], "account", "true"),
     "team_coa": (["team_id"], "string(coa)", "true"),
@@ -29,7 +29,10 @@ _GRAINS = {
     "day_team_group": (["day", "team_id"], "account_group", "account_group IS NOT NULL"),
     "day_shop_account": (["day", "shop_id"], "account", "counts_for_shop"),
     "shop_account": (["shop_id"], "account", "counts_for_shop"),
+    "day_team_shop_account": (["day", "team_id", "shop_id"], "account", "true"),
 }
+# These span accounts of either side, so their balance is always debit minus credit.
+UNSIGNED_GRAINS = ("team_coa", "day_team_group")
 
 
 def _movement(postings: DataFrame, keys: list[str], balance: str, *more: str) -> DataFrame:
@@ -100,28 +103,20 @@ def shop_last_updated(postings: DataFrame, rules: LedgerRules = LEDGER_RULES) ->
     return selling.groupBy("shop_id", "account").agg(*map(F.expr, _LAST_ENTRY))
 
 
-def all_metrics(postings: DataFrame, rules: LedgerRules = LEDGER_RULES) -> DataFrame:
-    """Every grain in one aggregation, told apart by ``metric``. Unused dimensions are null."""
-    return _movement(
-        at_grains(postings, _GRAINS, rules),
-        ["metric", *_DIMENSIONS, "account"],
-        f"IF(metric IN ('team_coa', 'day_team_group'), {_NET}, {_SIGNED})",
-        "count(*) AS entry_count",
-        *_LAST_ENTRY,
-    )
-
-
 def at_grains(
-    postings: DataFrame, grains: Iterable[str], rules: LedgerRules = LEDGER_RULES
+    postings: DataFrame, grains: Iterable[str], rules: LedgerRules = LEDGER_RULES, *kept: str
 ) -> DataFrame:
-    """Each posting once for each of the named grains of `all_metrics` in which it counts."""
+    """Each posting once for each named grain in which it counts, told apart by ``metric``.
+
+    Dimensions that a grain doesn't use are null.
+    """
     groups = ", ".join(_group_of(metric, *_GRAINS[metric]) for metric in grains)
     fanned_out = postings.withColumns(
         {
             "account_group": account_group(rules),
             "counts_for_shop": is_shop_selling(rules) & is_sided(),
         }
-    ).selectExpr("id", "entry_time", "side", "debit", "credit", f"inline(array({groups}))")
+    ).selectExpr("id", "entry_time", "side", "debit", "credit", *kept, f"inline(array({groups}))")
     return fanned_out.where("counts")
 
 

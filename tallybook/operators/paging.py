@@ -45,17 +45,23 @@ def load_bounds(rows: DataFrame, loads: int, position: str = "id") -> list[int |
     return [*(low + (high - low) * load // loads for load in range(1, loads)), None]
 
 
-def covering_ranges(rows: DataFrame, column: str) -> list[tuple[int, int]]:
+def covering_ranges(
+    rows: DataFrame, column: str, since: str | None = None, count: int = COVERING_RANGES
+) -> list[tuple[int, int]]:
     """A few tight ranges that together hold every value of an integer column.
 
     Unlike one range from the least value to the greatest, they stay narrow despite a stray value.
+
+    Args:
+        since: another column. Each row then stands for all values from that one through its own.
     """
     low, high = rows.agg(F.min(column), F.max(column)).first()
     if low is None:
         return []
-    width = (high - low) // COVERING_RANGES + 1
+    width = (high - low) // count + 1
     parts = rows.dropna(subset=[column]).groupBy(F.expr(f"{column} DIV {width}"))
-    return sorted((low, high) for _, low, high in parts.agg(F.min(column), F.max(column)).collect())
+    extents = parts.agg(F.min(since or column), F.max(column))
+    return sorted((low, high) for _, low, high in extents.collect())
 
 
 def in_ranges(column: str, ranges: Sequence[tuple[int, int]]) -> Column:

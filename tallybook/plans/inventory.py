@@ -4,6 +4,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallybook.jobs import typed_audit_log
 from tallybook.operators import inventory, sales
 from tallybook.operators.paging import load_bounds, with_cursor
 from tallybook.plans.inputs import new_target, read_table
@@ -21,6 +22,13 @@ def inventory_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.typed_changes(read_table(spark, data_dir, "inventory_log"))
 
 
+def inventory_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the audit log typed by the fields found in its images, and return those fields."""
+    target = new_target(spark, "typed-inventory")
+    typed_audit_log.publish_typed_log(read_table(spark, data_dir, "inventory_log"), target)
+    return target.read(typed_audit_log.FIELDS)
+
+
 def inventory_as_of(spark: SparkSession, data_dir: str, as_of: datetime = STOCKTAKE) -> DataFrame:
     """The stock lots as they stood at a given moment."""
     return inventory.stock_as_of(read_table(spark, data_dir, "inventory_log"), as_of)
@@ -57,6 +65,16 @@ def stream_inventory_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(streams.STOCK_TOTALS)
 
 
+def stream_stock_from_archive(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """Build the stock totals from the audit log's growing archive, restarting after each load."""
+    source, target = FolderSource(spark, data_dir), new_target(spark, "stock")
+    archive = streams.inventory_archive(spark, new_work_folder(spark, "inventory-archive"))
+    for through in load_bounds(source.table("inventory_log"), runs):
+        archive.append(source.load("inventory_log", archive.cursor(), through))
+        streams.follow_stock(archive, target, CATCH_UP).awaitTermination()
+    return target.read(streams.STOCK_TOTALS)
+
+
 def daily_sku_sales(spark: SparkSession, data_dir: str, since: date = SALES_SINCE) -> DataFrame:
     """Each product's name, number of orders and items sold per day."""
     tables = FolderSource(spark, data_dir).snapshot("lineitem", "orders", "part")

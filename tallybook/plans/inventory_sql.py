@@ -28,25 +28,29 @@ def _kind(side: str) -> str:
     return f"IF({side}_data IS NULL, 'NULL', coalesce(json_type({side}_json), 'BROKEN'))"
 
 
-_LOG = f"""
+def _parsed(table: str) -> str:
+    return f"""
 parsed AS (
     SELECT id, action, change_at, {_image("old")}, {_image("new")},
            {_kind("old")} AS old_kind, {_kind("new")} AS new_kind
     FROM (SELECT *, TRY_CAST(old_data AS JSON) AS old_json, TRY_CAST(new_data AS JSON) AS new_json
-          FROM inventory_log)
+          FROM {table})
 ),
 lot_rows AS (
     SELECT *, CASE WHEN action IN ('INSERT', 'UPDATE') THEN new_lot_id
                    WHEN action = 'DELETE' THEN old_lot_id END AS lot_id
     FROM parsed WHERE lot_id IS NOT NULL
 )"""
+
+
+_LOG = _parsed("inventory_log")
 _STILL_THERE = "id = max(id) OVER (PARTITION BY lot_id) AND action <> 'DELETE'"
 
 
 def lot_values_as_of(instant: str) -> str:
     """Every lot's team and its value at an instant, which is 0 if it didn't exist then."""
     return f"""
-WITH {_LOG}
+WITH {_parsed("stock_lot_log")}
 SELECT IF(action = 'DELETE', old_team_id, new_team_id) AS team_id,
        coalesce(IF(change_at < {instant} AND action <> 'DELETE', new_count * new_price, 0), 0)
            AS amount
@@ -132,3 +136,26 @@ SELECT l_partkey AS sku_id, o_orderdate::DATE AS day, p_name AS sku_name,
        count(DISTINCT l_orderkey) AS order_count, sum(coalesce(l_quantity, 0)) AS item_quantity
 FROM lineitem JOIN orders ON o_orderkey = l_orderkey LEFT JOIN part ON p_partkey = l_partkey
 WHERE o_orderdate::DATE >= DATE '1995-08-01' GROUP BY ALL"""
+
+STREAM_STOCK_FROM_ARCHIVE = STREAM_INVENTORY_STOCK
+
+INVENTORY_SCHEMA_DISCOVERY = """
+WITH RECURSIVE members AS (
+    SELECT id, unnest(['old', 'new']) AS side, []::TEXT[] AS keys,
+           TRY_CAST(unnest([old_data, new_data]) AS JSON) AS value
+    FROM inventory_log
+    UNION ALL
+    SELECT id, side, list_append(keys, unnest(json_keys(value))), unnest(value -> '$.*')
+    FROM members WHERE json_type(value) = 'OBJECT'
+),
+measured AS (
+    SELECT *, coalesce(json_type(value), 'NULL') AS type,
+           IF(type IN ('BIGINT', 'UBIGINT', 'DOUBLE'), value::TEXT, NULL) AS number
+    FROM members WHERE keys <> []
+)
+SELECT side, array_to_string(keys, '.') AS path,
+       CASE WHEN number::DOUBLE % 1 = 0 THEN 'integer' WHEN number IS NOT NULL THEN 'decimal'
+            WHEN type = 'VARCHAR' THEN 'text' ELSE lower(type) END AS kind,
+       count(*) AS value_count, min(id) AS first_log_id, max(id) AS last_log_id,
+       sum(number::DECIMAL(38,9)) AS number_sum
+FROM measured GROUP BY 1, 2, 3"""

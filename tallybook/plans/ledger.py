@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from tallybook.jobs import ledger_tables, stat_tables
 from tallybook.jobs.backlog import INVENTORY_PAGING, JOURNAL_PAGING, inventory_loads, journal_loads
 from tallybook.jobs.journal_archive import JournalArchive
+from tallybook.jobs.live_export import LiveState, export_live_metrics
 from tallybook.jobs.quarantine import checked_shop_days, validate_journal
 from tallybook.operators import paging
+from tallybook.operators.id_sets import drop_ids, keep_ids
 from tallybook.operators.keyed import KeyedMetric, keyed_metric
 from tallybook.operators.ledger import (
     activity,
@@ -45,6 +47,7 @@ from tallybook.streaming.inventory import inventory_archive
 from tallybook.streaming.matching import entry_states, follow_matching
 from tallybook.streaming.runner import CATCH_UP
 
+LAST_EXPORT = datetime(2026, 4, 24, 6, tzinfo=UTC)
 TEAM_SHOP_CODE_TOTALS = KeyedMetric(
     index=("team_id", "shop_id", "coa"),
     accumulated={"debit": "debit", "credit": "credit", "entry_count": "1"},
@@ -206,7 +209,7 @@ def stat_tables_publish(spark: SparkSession, data_dir: str, loads: int = LOADS)
 
 def journal_incremental_ingest(spark: SparkSession, data_dir: str, loads: int = LOADS) -> DataFrame:
     """Archive the enriched journal in several runs, each from the last cursor, and return it."""
-    return _ingested(spark, data_dir, loads).entries.read().drop("has_account")
+    return _ingested(spark, data_dir, loads).current().drop("has_account")
 
 
 def ledger_archive_replay(
@@ -222,20 +225,37 @@ def ledger_archive_replay(
 def ledger_metrics_stream(spark: SparkSession, data_dir: str, as_of: date = LAST_DAY) -> DataFrame:
     """Build all ledger tables from the journal as a stream, and return the account ones stacked."""
     target = _caught_up(spark, data_dir, partial(streams.follow_metrics, as_of=as_of))
-    stacked = target.read(ledger_tables.TEAM_ACCOUNT).selectExpr(
-        "IF(kind = 'coa', 'team_coa', 'team_account') AS metric", "*"
-    )
-    for metric, table in {
-        "day_team_account": ledger_tables.DAILY_TEAM_ACCOUNT,
-        "day_team_account_toteam": ledger_tables.DAILY_TEAM_TO_TEAM,
-        "day_shop_account": ledger_tables.DAILY_SHOP_ACCOUNT,
-    }.items():
-        stacked = stack(stacked, target.read(table).withColumn("metric", F.lit(metric)))
-    return stacked.select(
+    shop_days = target.read(ledger_tables.DAILY_SHOP_ACCOUNT)
+    shop_metrics = shop_days.withColumn("metric", F.lit("day_shop_account"))
+    return stack(_team_metrics(target), shop_metrics).select(
         "metric", "day", "team_id", "to_team_id", "shop_id", "account", "debit", "credit", "balance"
     )
 
 
+def live_metric_export(
+    spark: SparkSession, data_dir: str, since: datetime = LAST_EXPORT, later_batches: int = 2
+) -> DataFrame:
+    """Export from the live job's state the team metrics that bookings from ``since`` on changed."""
+    source, archive = FolderSource(spark, data_dir), _new_archive(spark)
+    live, exported = new_target(spark, "ledger-stream"), new_target(spark, "live-export")
+    state = LiveState(spark, streams.metrics_state(live).path)
+
+    def run_batch(arrivals: DataFrame) -> int:
+        archive.store(arrivals, source)
+        streams.follow_metrics(archive, live, LAST_DAY, CATCH_UP).awaitTermination()
+        return state.batches()[-1]
+
+    entries, transactions = source.snapshot("journal_entries", "ledger_transactions")
+    earlier = transactions.where(F.col("created") < since).selectExpr("id AS transaction_id")
+    mark, after = run_batch(keep_ids(entries, earlier, spread="id")), None
+    rest = drop_ids(entries, earlier, spread="id")
+    for through in paging.load_bounds(rest, later_batches):
+        run_batch(paging.id_range(rest, after, through))
+        after = through
+    export_live_metrics(state, exported, since=mark)
+    return _team_metrics(exported)
+
+
 def stream_daily_team_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily team accounts from the journal as a stream."""
     target = _caught_up(spark, data_dir, streams.follow_daily_team_account)
@@ -272,6 +292,18 @@ def stream_interteam_mismatches(spark: SparkSession, data_dir: str) -> DataFrame
     return target.read(ledger_tables.MISMATCHES)
 
 
+def _team_metrics(target: TableSet) -> DataFrame:
+    names = {
+        ledger_tables.TEAM_ACCOUNT: "IF(kind = 'coa', 'team_coa', 'team_account')",
+        ledger_tables.DAILY_TEAM_ACCOUNT: "'day_team_account'",
+        ledger_tables.DAILY_TEAM_TO_TEAM: "'day_team_account_toteam'",
+    }
+    tables = (target.read(table).withColumn("metric", F.expr(names[table])) for table in names)
+    return stack(*tables).select(
+        "metric", "day", "team_id", "to_team_id", "account", "debit", "credit", "balance"
+    )
+
+
 def _caught_up(
     spark: SparkSession,
     data_dir: str,

@@ -208,3 +208,20 @@ SELECT e.*,
 FROM journal_entries e
 LEFT JOIN ledger_transactions t ON t.id = e.transaction_id
 LEFT JOIN shops s ON s.transaction_id = e.transaction_id"""
+
+
+def _changed_lately(metric: str, columns: str, movement: str = SIGNED_MOVEMENT) -> str:
+    return f"""
+SELECT '{metric}' AS metric, {columns}, {movement} FROM postings
+GROUP BY ALL HAVING max(created) >= TIMESTAMPTZ '2026-04-24 06:00:00+00'"""
+
+
+LIVE_METRIC_EXPORT = f"""
+WITH {POSTINGS}
+SELECT metric, day, team_id, to_team_id, account, debit, credit, balance FROM (
+    {_changed_lately("team_account", "team_id, account")}
+    UNION ALL BY NAME {_changed_lately("team_coa", "team_id, coa::TEXT AS account", NET_MOVEMENT)}
+    UNION ALL BY NAME {_changed_lately("day_team_account", "day, team_id, account")}
+    UNION ALL BY NAME
+    {_changed_lately("day_team_account_toteam", "day, team_id, to_team_id, account")}
+)"""

@@ -1,8 +1,10 @@
 """Queries that move metrics between tables and the key and value cells of a counter store."""
 
-from datetime import datetime
+import logging
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallybook.functions.metric_keys import DAY_SHOP_ACCOUNT, DAY_TEAM_ACCOUNT, DAY_TEAM_TO_TEAM
 from tallybook.jobs.merging import upsert_latest
@@ -19,10 +21,17 @@ from tallybook.plans.inputs import (
     read_postings_with_shop,
     read_table,
 )
+from tallybook.session import materialize, new_work_folder
 from tallybook.sinks.partitions import by_day_in_text
-from tallybook.sinks.tables import KeyedTable
+from tallybook.sinks.retention import Retention, clean_up
+from tallybook.sinks.tables import KeyedTable, TableSet
 from tallybook.sources.folder import FolderSource
 
+logger = logging.getLogger(__name__)
+
+READER_OPENS_AT = datetime(2025, 10, 1, tzinfo=UTC)
+READERS_GRACE = timedelta(days=1)
+
 CURRENT_CELLS = KeyedTable(
     "current_cells",
     ("cell_key",),
@@ -49,13 +58,32 @@ def metric_cells_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_upsert(spark: SparkSession, data_dir: str, loads: int = LOADS) -> DataFrame:
     """Merge the counter store's writes, batch by batch, into a table of current cells."""
     writes, target = read_table(spark, data_dir, "metric_cells"), new_target(spark, "cells")
-    after = None
-    for through in load_bounds(writes, loads, "seq"):
-        upsert_latest(target, CURRENT_CELLS, id_range(writes, after, through, "seq"), "seq")
-        after = through
+    _merge_in_loads(target, writes, loads)
     return target.read(CURRENT_CELLS)
 
 
+def metric_table_retention(
+    spark: SparkSession,
+    data_dir: str,
+    opened_at: datetime = READER_OPENS_AT,
+    grace: timedelta = READERS_GRACE,
+    loads: int = LOADS,
+) -> DataFrame:
+    """Keep the current cells in bounded space, beside a slow reader that opened the table earlier.
+
+    Returns each cell as it is once the grace period is over, and as that reader got it.
+    """
+    writes, warehouse = read_table(spark, data_dir, "metric_cells"), new_work_folder(spark, "cells")
+    target = TableSet(spark, warehouse, "stats", after_commit=[Retention(grace)])
+    is_early = (F.col("updated_at") < opened_at).eqNullSafe(True)
+    upsert_latest(target, CURRENT_CELLS, writes.where(is_early), "seq")
+    reader = TableSet(spark, warehouse, "stats", "reader").read(CURRENT_CELLS.name)
+    _merge_in_loads(target, writes.where(~is_early), loads)
+    fetched = materialize(reader.drop("updated_at")).toDF("cell_key", "reader_seq", "reader_value")
+    logger.info("%s", clean_up(target, CURRENT_CELLS.name, grace, now=datetime.now(UTC) + grace))
+    return target.read(CURRENT_CELLS).drop("updated_at").join(fetched, "cell_key", "left")
+
+
 def metric_snapshot_export(
     spark: SparkSession, data_dir: str, run_time: datetime = PERIOD_END
 ) -> DataFrame:
@@ -69,3 +97,10 @@ def metric_snapshot_export(
     return stack(*tables).select(
         "metric_key", "family", *DAY_TEAM_TO_TEAM.dimensions, *DAY_TEAM_TO_TEAM.measures
     )
+
+
+def _merge_in_loads(target: TableSet, writes: DataFrame, loads: int) -> None:
+    after = None
+    for through in load_bounds(writes, loads, "seq"):
+        upsert_latest(target, CURRENT_CELLS, id_range(writes, after, through, "seq"), "seq")
+        after = through

@@ -72,3 +72,9 @@ hashed AS (SELECT *, ('0x' || md5(metric_key)[:16])::UBIGINT::HUGEINT AS bits FR
 SELECT metric_key, split_part(metric_key, '/', 1) AS family,
        (bits - (bits >> 63 << 64))::BIGINT AS id
 FROM hashed WHERE metric_key IS NOT NULL"""
+
+_EARLY = "FILTER (updated_at < TIMESTAMPTZ '2025-10-01 00:00:00+00')"
+METRIC_TABLE_RETENTION = f"""
+SELECT cell_key, max(seq) AS seq, arg_max(cell_value, seq) AS cell_value,
+       max(seq) {_EARLY} AS reader_seq, arg_max(cell_value, seq) {_EARLY} AS reader_value
+FROM metric_cells GROUP BY ALL"""

@@ -1,6 +1,8 @@
 """Queries on orders and the money that they have on hold."""
 
-from datetime import date, datetime
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,11 +23,25 @@ from tallybook.plans.inputs import (
 )
 from tallybook.rules import ORDER_RULES
 from tallybook.session import new_work_folder
+from tallybook.sinks.catalog_names import CatalogNames
 from tallybook.sinks.reports import team_report, write_report
+from tallybook.sinks.tables import TableSet
 from tallybook.sources.folder import FolderSource
 from tallybook.streaming.orders import follow_holds
 from tallybook.streaming.runner import CATCH_UP
 
+# Each refresh's cutoff and run time: the current year first, and all tracked orders a day later.
+REFRESHES = (
+    (datetime(2026, 1, 1, tzinfo=UTC), PERIOD_END),
+    (ORDER_RULES.cutoff, datetime(2026, 5, 2, tzinfo=UTC)),
+)
+_HOLDS_BY_NAME = """
+    SELECT '{level}' AS level, {level}_id AS key_id, count(*) AS day_count,
+           max(hold_amount) AS peak_hold_amount, max_by(hold_amount, day) AS last_hold_amount,
+           max(sync_at) AS sync_at
+    FROM {schema}.daily_{level}_holds
+    WHERE {level}_id IS NOT NULL AND day IS NOT NULL GROUP BY ALL"""
+
 USER_HOLD_DEFINITIONS = (
     Definition(
         "user_holds",
@@ -200,6 +216,25 @@ def order_holds_refresh(
     return team.unionByName(shop)
 
 
+def stats_catalog_publish(
+    spark: SparkSession,
+    data_dir: str,
+    refreshes: Sequence[tuple[datetime, datetime]] = REFRESHES,
+    schema: str = "stats",
+) -> DataFrame:
+    """Publish the hold tables by name, and return what another session saw after each refresh."""
+    warehouse, other_session = new_work_folder(spark, "named-holds"), spark.newSession()
+    target = TableSet(spark, warehouse, schema, after_commit=[CatalogNames()])
+    by_level = (_HOLDS_BY_NAME.format(level=level, schema=schema) for level in holds.LEVELS)
+    statement, sightings = " UNION ALL ".join(by_level), new_work_folder(spark, "sightings")
+    for number, (cutoff, run_time) in enumerate(refreshes, start=1):
+        rules = replace(ORDER_RULES, cutoff=cutoff)
+        refresh_order_holds(FolderSource(spark, data_dir), target, run_time, rules)
+        seen = other_session.sql(statement).selectExpr(f"{number} AS refresh_no", "*")
+        seen.write.parquet(sightings, mode="append")
+    return spark.read.parquet(sightings)
+
+
 def team_holds_refresh(spark: SparkSession, data_dir: str, team_id: int = REPORT_TEAM) -> DataFrame:
     """Publish the team-only hold tables, and return daily open orders with each team's hold."""
     target = new_target(spark, "team-holds")

@@ -222,3 +222,24 @@ steps AS (
 SELECT team_id, from_status, to_status, count(*) AS transition_count,
        count(DISTINCT order_id) AS order_count, avg(hours) AS mean_hours, max(hours) AS max_hours
 FROM steps WHERE from_status IS NOT NULL GROUP BY ALL"""
+
+STATS_CATALOG_PUBLISH = f"""
+WITH {FACTS}, {_LEVELS},
+refreshes (refresh_no, cutoff, sync_at) AS (
+    VALUES (1, TIMESTAMPTZ '2026-01-01 00:00:00+00', {PERIOD_END}),
+           (2, TIMESTAMPTZ '2025-09-09 00:00:00+00', TIMESTAMPTZ '2026-05-02 00:00:00+00')
+),
+movements AS (
+    SELECT refresh_no, sync_at, level, key_id, unnest([revenue, -revenue]) AS amount,
+           unnest([{day("created_at")}, {day("settled_at")}]) AS day
+    FROM levels JOIN refreshes ON created_at > cutoff
+),
+held AS (
+    SELECT *, coalesce(sum(amount) OVER (PARTITION BY refresh_no, level, key_id ORDER BY day), 0)
+        AS hold
+    FROM movements WHERE key_id IS NOT NULL AND day IS NOT NULL
+)
+SELECT refresh_no, level, key_id, count(DISTINCT day) AS day_count,
+       {money("max(hold)")} AS peak_hold_amount, {money("arg_max(hold, day)")} AS last_hold_amount,
+       sync_at
+FROM held GROUP BY ALL"""

@@ -40,7 +40,7 @@ def team_cash_vs_bank(
     spark: SparkSession, data_dir: str, period: tuple[datetime, datetime] = _BOOKED_PERIOD
 ) -> DataFrame:
     """How each team's recorded bank and wallet balances changed, against the cash it booked."""
-    readings = read_table(spark, data_dir, "balance_account_histories")
+    readings = read_table(spark, data_dir, "bank_readings")
     opening, closing = (latest_readings(readings.where(F.col("at") < end)) for end in period)
     return reconciliation.counted_vs_booked(
         opening, closing, read_postings(spark, data_dir), LEDGER_RULES.cash_accounts, period
@@ -51,7 +51,7 @@ def team_stock_vs_ledger(
     spark: SparkSession, data_dir: str, period: tuple[datetime, datetime] = _BOOKED_PERIOD
 ) -> DataFrame:
     """How the value of each team's lots changed by the audit log, against the stock it booked."""
-    log = read_table(spark, data_dir, "inventory_log")
+    log = read_table(spark, data_dir, "stock_lot_log")
     opening, closing = (inventory.lot_values_as_of(log, end) for end in period)
     return reconciliation.counted_vs_booked(
         opening, closing, read_postings(spark, data_dir), LEDGER_RULES.stock_accounts, period

@@ -36,7 +36,7 @@ WHERE team_id IS NOT NULL"""
 
 def _balances_at(instant: str) -> str:
     return f"""
-SELECT team_id, amount FROM balance_account_histories
+SELECT team_id, amount FROM bank_readings
 WHERE account_id IS NOT NULL AND amount IS NOT NULL AND "at" < {instant}
 QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY "at" DESC, id DESC) = 1"""
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.source_text import parse_text
 from tallybook.jobs.quarantine import validate_replication_log
+from tallybook.jobs.typed_replica import column_profiles
 from tallybook.operators.changes import events, wal_views
 from tallybook.operators.changes.replica import STATUS_LOG
 from tallybook.operators.changes.wal import ReplicationLog
-from tallybook.plans.inputs import new_target, read_table
+from tallybook.plans.inputs import LOADS, new_target, read_table
 from tallybook.session import new_work_folder
 from tallybook.sources.folder import FolderSource
 from tallybook.streaming import changes as streams
@@ -76,6 +77,13 @@ def stream_wal_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.replica_cells(target)
 
 
+def wal_typed_tables(spark: SparkSession, data_dir: str, loads: int = LOADS) -> DataFrame:
+    """Replicate every table of the binary log as a typed table, and sum up each stored column."""
+    source, target = FolderSource(spark, data_dir), new_target(spark, "typed-replica")
+    streams.follow_log_as_tables(source, target, CATCH_UP, loads).awaitTermination()
+    return column_profiles(target)
+
+
 def _committed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     log = ReplicationLog(read_table(spark, data_dir, "wal_messages"))
     return wal_views.change_cells(log.committed_changes())

@@ -2,8 +2,7 @@
 
 import logging
 import re
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,27 +11,41 @@ from pyspark.sql import functions as F
 from tallybook.files import Folder
 from tallybook.operators.id_sets import drop_ids
 from tallybook.operators.paging import covering_ranges, in_ranges
+from tallybook.sources.segments import Offset, segment_stream, volume_name
 
 logger = logging.getLogger(__name__)
 
 SEGMENTS_PER_VOLUME = 500
 ALL_SEGMENTS = "volume_*/segment_*"
 
-_SEGMENT = re.compile(r"(segment_(-?\d+)_(-?\d+)_\w+)")
-_FULL_VOLUME = re.compile(r"_(volume_\d+)_spans_(-?\d+)_(-?\d+)")
+# The least and greatest position, and optionally the least and greatest key.
+_SPANS = r"(-?\d+)_(-?\d+)(?:_keys_(-?\d+)_(-?\d+))?"
+_SEGMENT = re.compile(rf"(segment_{_SPANS}_\w+)")
+_FULL_VOLUME = re.compile(rf"_(volume_\d+)_spans_{_SPANS}")
+
+Ranges = Sequence[tuple[int, int]]
 
 
 class Extent(NamedTuple):
-    """A folder of the archive, and the least and greatest position in it."""
+    """A folder of the archive, its least and greatest position, and likewise its ``keys``."""
 
     name: str
     first: int
     last: int
+    keys: tuple[int, int] | None = None
 
-    def overlaps(self, ranges: Iterable[tuple[int, int]]) -> bool:
+    def overlaps(self, ranges: Ranges) -> bool:
         """Whether the folder may hold a position in one of ``ranges``."""
         return any(self.first <= high and low <= self.last for low, high in ranges)
 
+    def keys_overlap(self, ranges: Ranges) -> bool:
+        """Whether the folder may hold a key in one of ``ranges``."""
+        return self.keys is not None and Extent(self.name, *self.keys).overlaps(ranges)
+
+    def spans(self) -> str:
+        """The ranges as they are spelled in a name."""
+        return f"{self.first}_{self.last}" + ("_keys_{}_{}".format(*self.keys) if self.keys else "")
+
 
 class Archive:
     """Rows identified by a rising position, such as an id or a log sequence number.
@@ -43,8 +56,11 @@ class Archive:
     read. An archive has one writer at a time.
 
     Segments fill one *volume* after another, and the range of each full volume is noted beside
-    it. Appending and reading the cursor therefore list only the newest volume, and any other
-    that a late row falls into.
+    it. Appending, streaming and reading the cursor therefore list only the newest volume, and any
+    other that a late row falls into.
+
+    Args:
+        key: an integer column that roughly rises with the position. Its ranges are noted too.
     """
 
     def __init__(
@@ -54,12 +70,14 @@ class Archive:
         schema: str,
         position: str = "id",
         file_format: str = "parquet",
+        key: str | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self._schema = schema
         self._position = position
         self._format = file_format
+        self._key = key
 
     def segments(self) -> list[Extent]:
         """All appended batches, from their names alone."""
@@ -80,43 +98,69 @@ class Archive:
         name = F.regexp_extract("_metadata.file_path", f"/{_SEGMENT.pattern}/[^/]+$", 3)
         return self.read().withColumn(column, name.cast("bigint"))
 
-    def stream(self) -> DataFrame:
-        """The rows stored so far and then those appended later, as a stream."""
-        reader = self.spark.readStream.format(self._format).schema(self._schema)
-        return reader.load(self.folder / ALL_SEGMENTS)
+    def snapshot(self) -> tuple[DataFrame, Offset]:
+        """Every row stored so far, and the offset from which a `stream` gives exactly the rest."""
+        full, newest = self._volumes()
+        latest = [segment.name for segment in self._listed(newest)]
+        rows = self._read([*(f"{volume.name}/segment_*" for volume in full), *latest])
+        return rows, Offset(len(full), len(latest))
+
+    def between(self, ranges: Ranges) -> DataFrame:
+        """The rows whose position lies in one of ``ranges``. Other segments aren't opened."""
+        nearby = self._select(lambda extent: extent.overlaps(ranges))
+        return self._read(nearby).where(in_ranges(self._position, ranges))
+
+    def around_keys(self, ranges: Ranges) -> DataFrame:
+        """The rows whose key lies in one of ``ranges``. Other segments aren't opened."""
+        nearby = self._select(lambda extent: extent.keys_overlap(ranges))
+        return self._read(nearby).where(in_ranges(self._key, ranges))
+
+    def stream(self, start: Offset = Offset()) -> DataFrame:
+        """The rows of a Parquet archive from ``start`` on, later ones included, as a stream."""
+        return segment_stream(self.spark, self.folder.uri(), self._schema, start)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose position isn't stored. Only segments that could hold one are read."""
+        if (cursor := self.cursor()) is None:
+            return rows
         position = self._position
-        ranges = covering_ranges(rows, position)
-        if not (nearby := self._overlapping(ranges)):
+        if not (ranges := covering_ranges(rows.where(F.col(position) <= cursor), position)):
             return rows
-        stored = self._read(nearby).where(in_ranges(position, ranges)).select(position)
+        stored = self.between(ranges).select(position)
         return drop_ids(rows, stored, spread=position).select(*rows.columns)
 
-    def append(
-        self, rows: DataFrame, before_publishing: Callable[[DataFrame], object] | None = None
-    ) -> int:
+    def append(self, rows: DataFrame) -> int:
         """Store the rows whose position isn't stored yet, and return how many those are.
 
-        ``rows`` must hold each position once. A batch that simply continues the log costs one
-        write and no lookup.
+        ``rows`` must hold each position once, and are computed only once. A batch that simply
+        continues the log costs one write and no lookup.
+        """
+        draft, row_count = self._write_draft(rows)
+        if row_count and self._select(lambda extent: extent.overlaps([(draft.first, draft.last)])):
+            row_count = self.extend(self.unseen(self._read([draft.name])))
+            self.folder.discard(draft.name)
+            return row_count
+        return self._publish(draft, row_count)
+
+    def extend(
+        self, rows: DataFrame, before_publishing: Callable[[DataFrame], object] | None = None
+    ) -> int:
+        """Store all ``rows``, whether or not their positions are known; return how many.
 
         Args:
-            before_publishing: gets the new rows once written. If it fails, none is published.
+            before_publishing: gets the rows once written. If it fails, none is published.
         """
         draft, row_count = self._write_draft(rows)
-        if row_count and self._overlapping([(draft.first, draft.last)]):
-            with_repeats = draft.name
-            draft, row_count = self._write_draft(self.unseen(self._read([with_repeats])))
-            self.folder.discard(with_repeats)
+        if row_count and before_publishing:
+            before_publishing(self._read([draft.name]))
+        return self._publish(draft, row_count)
+
+    def _publish(self, draft: Extent, row_count: int) -> int:
         if not row_count:
             self.folder.discard(draft.name)
             return 0
-        if before_publishing:
-            before_publishing(self._read([draft.name]))
-        segment = f"segment_{draft.first}_{draft.last}_{row_count}_{uuid.uuid4().hex[:8]}"
-        name = f"{self._volume_with_room()}/{segment}"
+        volume, number = self._next_place()
+        name = f"{volume}/segment_{draft.spans()}_{row_count}_{number}"
         self.folder.rename(draft.name, name)
         logger.info("archived %d rows as %s", row_count, self.folder / name)
         return row_count
@@ -124,25 +168,28 @@ class Archive:
     def _volumes(self) -> tuple[list[Extent], str]:
         """The full volumes, and the name of the one after them."""
         full = _extents(_FULL_VOLUME, self.folder.names())
-        return full, f"volume_{len(full):06d}"
+        return full, volume_name(len(full))
 
     def _listed(self, volume: str) -> list[Extent]:
-        found = _extents(_SEGMENT, Folder(self.spark, self.folder / volume).names())
+        found = _extents(_SEGMENT, self.folder.child(volume).names())
         return [segment._replace(name=f"{volume}/{segment.name}") for segment in found]
 
-    def _overlapping(self, ranges: list[tuple[int, int]]) -> list[str]:
+    def _select(self, wanted: Callable[[Extent], bool]) -> list[str]:
         full, newest = self._volumes()
-        volumes = [*(volume.name for volume in full if volume.overlaps(ranges)), newest]
-        return [s.name for volume in volumes for s in self._listed(volume) if s.overlaps(ranges)]
+        volumes = [*(volume.name for volume in filter(wanted, full)), newest]
+        return [found.name for volume in volumes for found in filter(wanted, self._listed(volume))]
 
-    def _volume_with_room(self) -> str:
+    def _next_place(self) -> tuple[str, int]:
+        """The volume of the next segment, and that segment's number in it."""
         _, newest = self._volumes()
         if len(segments := self._listed(newest)) >= SEGMENTS_PER_VOLUME:
             first, last = min(s.first for s in segments), max(s.last for s in segments)
-            self.folder.create_text(f"_{newest}_spans_{first}_{last}", "")
-            _, newest = self._volumes()
+            keys = [key for segment in segments for key in segment.keys or ()]
+            whole = Extent(newest, first, last, (min(keys), max(keys)) if keys else None)
+            self.folder.create_text(f"_{newest}_spans_{whole.spans()}", "")
+            return self._next_place()
         self.folder.create_folder(newest)
-        return newest
+        return newest, len(segments)
 
     def _read(self, names: list[str]) -> DataFrame:
         reader = self.spark.read.format(self._format).schema(self._schema)
@@ -150,16 +197,21 @@ class Archive:
 
     def _write_draft(self, rows: DataFrame) -> tuple[Extent, int]:
         name, seen = self.folder.draft_name(), Observation()
+        key = F.col(self._key) if self._key else F.lit(None).cast("bigint")
         observed = rows.observe(
             seen,
             F.min(self._position).alias("first"),
             F.max(self._position).alias("last"),
+            F.min(key).alias("first_key"),
+            F.max(key).alias("last_key"),
             F.count("*").alias("rows"),
         )
         observed.write.format(self._format).option("ignoreNullFields", False).save(
             self.folder / name
         )
-        return Extent(name, seen.get["first"], seen.get["last"]), seen.get["rows"]
+        found = seen.get
+        keys = None if found["first_key"] is None else (found["first_key"], found["last_key"])
+        return Extent(name, found["first"], found["last"], keys), found["rows"]
 
 
 def seen_positions(spark: SparkSession, path: str) -> Archive:
@@ -168,5 +220,7 @@ def seen_positions(spark: SparkSession, path: str) -> Archive:
 
 
 def _extents(pattern: re.Pattern, names: Iterable[str]) -> list[Extent]:
-    matches = filter(None, map(pattern.fullmatch, names))
-    return sorted(Extent(match[1], int(match[2]), int(match[3])) for match in matches)
+    return sorted(
+        Extent(found[1], int(found[2]), int(found[3]), found[4] and (int(found[4]), int(found[5])))
+        for found in filter(None, map(pattern.fullmatch, names))
+    )

@@ -1,6 +1,7 @@
 """Raw tables kept as Parquet under one folder."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,17 +38,29 @@ class FolderSource(Source):
 
     Attributes:
         files_per_batch: the most new files that a stream takes in one batch; all by default.
+        elsewhere: by table, the folder that holds it in place of ``path``.
     """
 
     spark: SparkSession
     path: str
     files_per_batch: int | None = None
+    elsewhere: Mapping[str, str] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         """The table as it stands now. Files that land later don't show in the result."""
-        home = self._home(name)
-        files = home / ALL_SEGMENTS if home.has_any(ALL_SEGMENTS) else home.path
-        return self.spark.read.schema(SCHEMAS[name]).parquet(files)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._pattern(name))
+
+    def files(self, name: str) -> DataFrame:
+        """The ``path``, ``length`` and ``modified`` time of the table's files. None is opened."""
+        listed = self.spark.read.load(self._pattern(name), "binaryFile")
+        return listed.selectExpr("path", "length", "modificationTime AS modified")
+
+    def part(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's `files`."""
+        reader, home = self.spark.read.schema(SCHEMAS[name]), self._home(name)
+        if home.has_any(_PARTITIONS):
+            reader = reader.option("basePath", home.path)
+        return reader.parquet(*paths)
 
     def snapshot(self, *names: str) -> list[DataFrame]:
         """Pin the tables' present files. Parquet files never change, so no copy is needed."""
@@ -55,16 +68,20 @@ class FolderSource(Source):
 
     def stream(self, name: str) -> DataFrame:
         """The table's present files and then those that land later, as a stream."""
-        home = self._home(name)
+        home, path = self._home(name), self.elsewhere.get(name, self.path)
         if not home.exists("."):
-            raise FileNotFoundError(f"no table {name} in {self.path}")
+            raise FileNotFoundError(f"no table {name} in {path}")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if home.has_any(_PARTITIONS):
             return reader.parquet(home.path)
         # One pattern covers the other layouts, even before the first file has landed.
-        return reader.parquet(f"{self.path}/{{{name}.parquet,{name}.parquet/{ALL_SEGMENTS}}}")
+        return reader.parquet(f"{path}/{{{name}.parquet,{name}.parquet/{ALL_SEGMENTS}}}")
+
+    def _pattern(self, name: str) -> str:
+        home = self._home(name)
+        return home / ALL_SEGMENTS if home.has_any(ALL_SEGMENTS) else home.path
 
     def _home(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}.parquet")
+        return Folder(self.spark, f"{self.elsewhere.get(name, self.path)}/{name}.parquet")

@@ -34,6 +34,9 @@ SCHEMAS = {
     "lineitem": "l_orderkey BIGINT, l_partkey BIGINT, l_quantity DOUBLE",
     "part": "p_partkey BIGINT, p_name STRING",
 }
+# The readings of the accounts, and the audit log of the lots, that the journal books.
+SCHEMAS["bank_readings"] = SCHEMAS["balance_account_histories"]
+SCHEMAS["stock_lot_log"] = SCHEMAS["inventory_log"]
 
 # The database schema that holds the raw tables, and the tables that go by another name there.
 SOURCE_SCHEMA = "public"

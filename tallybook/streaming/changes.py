@@ -8,14 +8,16 @@ can't be applied any more. It is quarantined as 'late', with a warning.
 import logging
 import math
 from collections.abc import Callable
-from dataclasses import replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.functions.wal_tuples import CELLS_TYPE
+from tallybook.jobs import typed_replica
 from tallybook.jobs.replica_sync import StoredReplica
+from tallybook.jobs.typed_replica import MISFITS, REPLICA_CELLS
 from tallybook.operators.changes import wal_views
 from tallybook.operators.changes.events import distinct_events
 from tallybook.operators.changes.wal import DEFINITION_TYPE, ReplicationLog
@@ -65,13 +67,14 @@ ABORTS = KeyedTable(
 REJECTED = KeyedTable(
     "wal_rejected", ("lsn",), "lsn BIGINT, reason STRING, payload BINARY", _BY_LSN
 )
-REPLICA_CELLS = KeyedTable(
-    "replica_cells",
-    (*wal_views.ROW_KEY, "column_name"),
-    """row_id STRING, schema_name STRING, table_name STRING, column_name STRING, cell_text STRING,
-       lsn BIGINT""",
-    by_id_range("row_id"),
-)
+
+
+@dataclass(frozen=True)
+class _Writes:
+    """What one load of the binary log publishes besides the decoder's own state."""
+
+    replace: Upserts = field(default_factory=dict)
+    upsert: Upserts = field(default_factory=dict)
 
 
 def event_archive(spark: SparkSession, path: str) -> Archive:
@@ -115,9 +118,9 @@ def follow_log_as_json(
     is written. Rejected messages and unfinished transactions are kept in `decoder_tables`.
     """
 
-    def write(committed: DataFrame) -> Upserts:
+    def write(committed: DataFrame, _definitions: DataFrame) -> _Writes:
         output.append(run_chain(wal_views.json_events(committed), steps, key="lsn"))
-        return {}
+        return _Writes()
 
     return _follow_log(source, decoder_tables(output), write, every, table)
 
@@ -127,9 +130,9 @@ def follow_log_as_events(
 ) -> StreamingQuery:
     """Write all committed changes to an `event_archive` as ``change_events``, after ``steps``."""
 
-    def write(committed: DataFrame) -> Upserts:
+    def write(committed: DataFrame, _definitions: DataFrame) -> _Writes:
         output.append(run_chain(wal_views.text_events(committed), steps, key="lsn"))
-        return {}
+        return _Writes()
 
     return _follow_log(source, decoder_tables(output), write, every)
 
@@ -144,18 +147,28 @@ def follow_log_as_replica(
 ) -> StreamingQuery:
     """Maintain every replicated table, cell by cell, so that layouts can change freely."""
 
-    def merge(committed: DataFrame) -> Upserts:
-        writes = wal_views.cell_writes(committed)
-        if REPLICA_CELLS.name not in target.names():
-            return {REPLICA_CELLS: wal_views.surviving_cells(writes)}
-        writes = materialize(writes)
-        stored = target.matching(REPLICA_CELLS, writes.select(*wal_views.ROW_KEY))
-        fresh = wal_views.surviving_cells(stored.unionByName(writes))
-        return {REPLICA_CELLS: as_upserts(compare(stored, fresh, REPLICA_CELLS.keys))}
+    def merge(committed: DataFrame, _definitions: DataFrame) -> _Writes:
+        cells = typed_replica.merge_cells(target, committed)
+        return _Writes(upsert=typed_replica.cell_upserts(*cells))
 
     return _follow_log(source, target, merge, every)
 
 
+def follow_log_as_tables(
+    source: FolderSource, target: TableSet, every: str = EVERY_MINUTE, loads: int = 1
+) -> StreamingQuery:
+    """Maintain every replicated table as a typed table of its own; see `typed_replica`.
+
+    Args:
+        loads: into how many commits each batch is cut, unless the source limits their files.
+    """
+
+    def merge(committed: DataFrame, definitions: DataFrame) -> _Writes:
+        return _Writes(*typed_replica.merge_typed(target, committed, definitions))
+
+    return _follow_log(source, target, merge, every, loads=loads)
+
+
 def replica_cells(target: TableSet) -> DataFrame:
     """The cells of the rows that exist in the replica kept by `follow_log_as_replica`."""
     cells = target.read(REPLICA_CELLS).where("column_name IS NOT NULL")
@@ -165,20 +178,23 @@ def replica_cells(target: TableSet) -> DataFrame:
 def _follow_log(
     source: FolderSource,
     state: TableSet,
-    consume: Callable[[DataFrame], Upserts],
+    consume: Callable[[DataFrame, DataFrame], _Writes],
     every: str,
     table: str | None = None,
+    loads: int = 1,
 ) -> StreamingQuery:
-    """Pass ``consume`` the changes that each batch commits, and publish what it returns.
+    """Pass ``consume`` each load's committed changes and definitions, and publish what it returns.
 
     With a ``table``, other tables' changes are still checked but not passed on.
     """
     wanted = F.lit(True) if table is None else F.col("relation.table_name") == table
     seen = seen_positions(state.spark, state.folder / "_seen/wal")
 
-    def publish(upserts: Upserts, cursors: dict[str, int | None]) -> None:
-        if count := state.commit(upsert=upserts, cursors=cursors)[REJECTED.name]:
-            logger.warning("quarantined %d messages in %s", count, state.folder / REJECTED.name)
+    def publish(writes: _Writes, own: Upserts, cursors: dict[str, int | None]) -> None:
+        written = state.commit(writes.replace, writes.upsert | own, cursors)
+        for what, name in (("messages", REJECTED.name), ("values", MISFITS.name)):
+            if count := written.get(name):
+                logger.warning("quarantined %d %s in %s", count, what, state.folder / name)
 
     def decode(messages: DataFrame, through: int | None) -> None:
         cursor = state.cursors.get("lsn")
@@ -191,17 +207,18 @@ def _follow_log(
         committed, carried = _settle(state, log, changes.where("problem IS NULL"))
         carried[DEFINITIONS] = latest_per_key(log.definitions(), DEFINITIONS.keys, "lsn")
         carried[REJECTED] = log.rejected(changes)
-        publish(consume(committed) | carried, {"lsn": last, "open_segment": log.open_segment})
+        cursors = {"lsn": last, "open_segment": log.open_segment}
+        publish(consume(committed, log.definitions()), carried, cursors)
 
     def read_batch(landed: DataFrame) -> None:
-        messages, ends = landed.drop("file"), [None]
+        messages, count = landed.drop("file"), loads
         if (cursor := state.cursors.get("lsn")) is not None:
             late = seen.unseen(id_range(messages, None, cursor, "lsn")).distinct()
-            publish({REJECTED: late.withColumn("reason", F.lit("late"))}, {})
+            publish(_Writes(), {REJECTED: late.withColumn("reason", F.lit("late"))}, {})
         if source.files_per_batch:
-            loads = math.ceil(landed.select("file").distinct().count() / source.files_per_batch)
-            ends = load_bounds(id_range(messages, cursor, None, "lsn"), loads or 1, "lsn")
-        for through in ends:
+            count = math.ceil(landed.select("file").distinct().count() / source.files_per_batch)
+        unread = id_range(messages, cursor, None, "lsn")
+        for through in load_bounds(unread, count, "lsn") if count > 1 else [None]:
             decode(messages, through)
 
     files = replace(source, files_per_batch=None).stream("wal_messages")

@@ -1,11 +1,15 @@
 """The inventory audit log as a stream: archived as it is, and summed into stock totals."""
 
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.files import Folder
 from tallybook.jobs.backlog import inventory_loads
 from tallybook.jobs.merging import adjusted_totals, newer_revisions
+from tallybook.jobs.polling import HORIZON
 from tallybook.operators.inventory import lot_states, stock_contributions
 from tallybook.operators.keyed import as_upserts, as_weighted
 from tallybook.operators.paging import id_range
@@ -40,13 +44,17 @@ def inventory_archive(spark: SparkSession, path: str) -> Archive:
 
 
 def follow_inventory_log(
-    source: Source, archive: Archive, through: int | None = None, every: str = EVERY_MINUTE
+    source: Source,
+    archive: Archive,
+    through: int | None = None,
+    every: str = EVERY_MINUTE,
+    horizon: timedelta = HORIZON,
 ) -> StreamingQuery:
     """Archive the audit rows that the archive doesn't hold yet.
 
-    A database is polled above the archive's cursor, load by load. A folder is streamed, and its
-    files may land in any order. The archive is all that a restart needs: the checkpoint beside it
-    only saves reading the old files again.
+    A database is polled by id, load by load, and asked for skipped ids until the ``horizon``. A
+    folder is streamed, and its files may land in any order. The archive is all that a restart
+    needs: the checkpoint beside it only saves reading the old files again.
 
     Args:
         through: for a folder, the greatest id to archive. Such a run keeps no checkpoint, since it
@@ -54,15 +62,24 @@ def follow_inventory_log(
     """
     name, spark = "inventory_log", archive.spark
     if not isinstance(source, FolderSource):
-        return poll(name, spark, lambda: sum(inventory_loads(source, archive)), every)
+        loads = partial(inventory_loads, source, archive, horizon=horizon)
+        return poll(name, spark, lambda: sum(loads()), every)
+
+    def store(rows: DataFrame) -> None:
+        archive.extend(archive.unseen(rows))
+
     home = archive.folder if through is None else Folder(spark, new_work_folder(spark, name))
-    return start(name, id_range(source.stream(name), None, through), archive.append, home, every)
+    return start(name, id_range(source.stream(name), None, through), store, home, every)
 
 
 def follow_stock(
-    source: FolderSource, target: TableSet, every: str = EVERY_MINUTE
+    source: FolderSource | Archive, target: TableSet, every: str = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Keep lots, units and value per team and warehouse current, in any arrival order."""
+    """Keep lots, units and value per team and warehouse current, in any arrival order.
+
+    The log comes from a folder or from its archive. That serves a log which is polled from a
+    database, and a trigger then costs the same however long the archive has grown.
+    """
 
     def publish(states: DataFrame) -> None:
         revisions = materialize(newer_revisions(target, LOTS, states, "log_id"))
@@ -70,5 +87,6 @@ def follow_stock(
         totals = adjusted_totals(target, STOCK_TOTALS, moved, "lot_count")
         target.commit(upsert={LOTS: as_upserts(revisions), STOCK_TOTALS: totals})
 
-    states = lot_states(source.stream("inventory_log")).select(*LOTS.keys, *LOTS.value_columns())
+    log = source.stream() if isinstance(source, Archive) else source.stream("inventory_log")
+    states = lot_states(log).select(*LOTS.keys, *LOTS.value_columns())
     return start(STOCK_TOTALS.name, states, publish, target.folder, every)

@@ -22,13 +22,15 @@ CATCH_UP = "catch up"
 EVERY_MINUTE = "1 minute"
 
 # Days never close, so state only grows. RocksDB keeps it on disk and uploads just the changes.
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows would cost an extra lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Without this, catching up on a Python source would stop after redoing an unfinished batch.
+    "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
 }
 # A start changes the session's settings for a moment, so two must not overlap.
 _STARTING = Lock()
@@ -51,9 +53,14 @@ def start(
     spark = stream.sparkSession
     trigger = {"availableNow": True} if every == CATCH_UP else {"processingTime": every}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(run_batch)
-    settings = {key: spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
+    settings = {key: spark.conf.get(key, default) for key, default in _STREAM_SETTINGS.items()}
     with _STARTING, session_settings(spark, settings):
-        return writer.start(checkpointLocation=home / f"_checkpoints/{name}")
+        return writer.start(checkpointLocation=checkpoint_of(name, home).path)
+
+
+def checkpoint_of(name: str, home: Folder) -> Folder:
+    """Where the stream that `start` gets this name and home for keeps its offsets and state."""
+    return home.child(f"_checkpoints/{name}")
 
 
 def repeat_while_active(

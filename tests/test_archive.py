@@ -32,7 +32,7 @@ def test_a_stop_before_publishing_leaves_no_trace(spark, archive):
 
     archive.append(spark.range(3))
     with pytest.raises(InterruptedError):
-        archive.append(spark.range(3, 9), before_publishing=stop)
+        archive.extend(spark.range(3, 9), before_publishing=stop)
     assert (archive.cursor(), archive.read().count()) == (2, 3)
     assert archive.append(spark.range(3, 9)) == 6
 

@@ -59,7 +59,7 @@ def catch_up(landing, archive, target):
 
 
 def assert_tables_match_sql(tables, data_dir):
-    assert tables.names() == sorted(TABLE_SQL)
+    assert [name for name in tables.names() if not tables.is_internal(name)] == sorted(TABLE_SQL)
     ids = set()
     for name, sql in TABLE_SQL.items():
         rows = tables.read(name).drop("entry_count").toArrow()

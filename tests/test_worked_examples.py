@@ -206,7 +206,7 @@ def test_the_overview_opens_with_earlier_movements_and_lists_idle_teams(spark, b
 def test_cash_reconciles_whatever_the_opening_balance(spark, books):
     balances = [(1, 1000, "2025-12-20"), (1, 1030, "2026-04-30"), (1, 7, "2026-05-01")]
     balances += [(2, 500, "2025-12-31"), (2, 545, "2026-02-01")]
-    books.landing.add(READINGS, [(i, row[0], *row, None) for i, row in enumerate(balances)])
+    books.landing.add("bank_readings", [(i, row[0], *row, None) for i, row in enumerate(balances)])
     books.post(entry("cash", 9, on="2025-12-01"), *(entry("cash", 30, team=t) for t in (1, 2, 3)))
     assert_same_rows(
         reconciliation.team_cash_vs_bank(spark, books.path),
@@ -220,7 +220,7 @@ def test_stock_reconciles_whatever_the_opening_balance(spark, books):
         ("UPDATE", None, lot(1, 115), "2026-01-10"),
         ("INSERT", None, lot(2, 20, team=2), "2026-01-10"),
     ]
-    books.landing.add("inventory_log", [(i, *row) for i, row in enumerate(rows)])
+    books.landing.add("stock_lot_log", [(i, *row) for i, row in enumerate(rows)])
     books.post(*(entry("stock_ready", 30, team=team) for team in (1, 2, 3)))
     assert_same_rows(
         reconciliation.team_stock_vs_ledger(spark, books.path),

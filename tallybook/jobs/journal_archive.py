@@ -115,7 +115,7 @@ class JournalArchive:
         if UNFILED in ready:
             self.correct(source, ready[UNFILED].select("transaction_id"))
         for rows in ready.values():
-            entries = overlay(entries, rows, ["id"])
+            entries = overlay(entries, self.entries.unseen(rows), ["id"])
         enriched = journal.enrich(entries, *lookups, self.rules)
         if self._account_keys is not None:
             enriched = enriched.where(F.col("account_key").isin(*self._account_keys))

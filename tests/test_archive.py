@@ -1,10 +1,15 @@
 """An archive stores each position once, and its cursor never runs ahead of its rows."""
 
+import pyarrow as pa
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallybook.files import Folder
 from tallybook.sinks import archive as archives
 from tallybook.sinks.archive import SEGMENTS_PER_VOLUME, Archive
+from tallybook.sources import segments
+from tallybook.sources.segments import Offset, SegmentReader
+from tallybook.streaming.runner import CATCH_UP, start
 from tests.support import assert_same_rows
 
 
@@ -61,3 +66,50 @@ def test_thousands_of_segments_are_not_listed_again(spark, tmp_path, monkeypatch
     assert archive.append(spark.range(position + 1, position + 3)) == 2
     assert archive.cursor() == position + 2
     assert sum(name.startswith("segment") for name in listed) == SEGMENTS_PER_VOLUME + 1
+
+
+def test_a_trigger_lists_one_volume_of_thousands_of_segments(tmp_path, monkeypatch):
+    for position in range(10 * SEGMENTS_PER_VOLUME + 3):
+        volume, place = divmod(position, SEGMENTS_PER_VOLUME)
+        (tmp_path / f"volume_{volume:06d}/segment_0_0_1_{place}").mkdir(parents=True)
+    listed, selector = [], segments.FileSelector
+
+    def recording(path, **options):
+        listed.append(path)
+        return selector(path, **options)
+
+    monkeypatch.setattr(segments, "FileSelector", recording)
+    reader = SegmentReader(tmp_path.as_uri(), pa.schema([]), Offset())
+    assert reader.latestOffset() == {"volume": 10, "segments": 3}
+    assert listed == [str(tmp_path / "volume_000010")]
+
+
+def test_a_stream_repeats_and_loses_nothing_across_restarts(spark, tmp_path, monkeypatch):
+    def follow(sink):
+        start("copy", archive.stream(offset), sink, archive.folder, CATCH_UP).awaitTermination()
+
+    def crash(_batch):
+        raise InterruptedError("simulated crash")
+
+    monkeypatch.setattr(archives, "SEGMENTS_PER_VOLUME", 2)
+    archive, batches = Archive(spark, str(tmp_path / "an archive"), "id BIGINT"), []
+    archive.append(spark.range(10, 12))
+    before, offset = archive.snapshot()
+    archive.append(spark.range(20, 22))
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        follow(crash)
+    for late in (5, 30, 0):
+        archive.append(spark.range(late, late + 1))
+    for _ in range(2):
+        follow(lambda batch: batches.append(sorted(row.id for row in batch.collect())))
+    assert (batches, before.count()) == ([[20, 21], [0, 5, 30]], 2)
+
+
+def test_a_search_by_key_opens_only_the_segments_that_can_hold_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "SEGMENTS_PER_VOLUME", 2)
+    archive = Archive(spark, str(tmp_path), "id BIGINT, parent BIGINT", key="parent")
+    for position, parent in enumerate(["-7L", "bigint(NULL)", "3L", "9L", "4L"]):
+        archive.append(spark.sql(f"SELECT {position}L AS id, {parent} AS parent"))
+    found = archive.around_keys([(-7, -7), (4, 8)])
+    assert_same_rows(found, [(0, -7), (4, 4)])
+    assert len(found.inputFiles()) == 2

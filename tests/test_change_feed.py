@@ -1,14 +1,16 @@
 """Decoded change events: replicas, histories, typed records and the streams over them."""
 
+import os
 import random
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from tallybook.jobs.quarantine import checked_records
-from tallybook.jobs.replica_sync import StoredReplica
+from tallybook.jobs.replica_sync import RANGE_BITS, StoredReplica
 from tallybook.operators.changes.events import RecordField
-from tallybook.operators.changes.replica import ORDERS
+from tallybook.operators.changes.replica import ORDERS, Replica
 from tallybook.plans import changes, changes_sql
 from tallybook.streaming.changes import event_archive, follow_distinct_events
 from tallybook.streaming.orders import follow_open_orders, open_order_totals
@@ -99,6 +101,35 @@ def test_a_sync_merges_an_older_event_that_lands_late(landing, target):
     assert target.cursors == {replica.table.name: 9}
 
 
+def test_a_folder_sync_opens_no_old_file_and_no_known_range(landing, target, monkeypatch):
+    def synced() -> list[int]:
+        applied.clear()
+        StoredReplica(reopened(target), replica).sync_folder(landing.source)
+        return sorted(applied)
+
+    def recording(self, events):
+        applied.extend(row.lsn for row in events.select("lsn").collect())
+        return event_states(self, events)
+
+    replica, applied, event_states = ORDERS.only("team_id", "status"), [], Replica.event_states
+    monkeypatch.setattr(Replica, "event_states", recording)
+    far = 5 << RANGE_BITS
+    known = [event(9, "update", {"id": "1", "status": "a"}), event(far, "insert", {"id": "2"})]
+    landing.add("change_events", known)
+    assert synced() == [9, far]
+
+    # The first file is made unreadable on purpose, but keeps its size and time.
+    (file,) = Path(landing.path, "change_events.parquet").iterdir()
+    status = file.stat()
+    file.write_bytes(bytes(status.st_size))
+    os.utime(file, (status.st_atime, status.st_mtime))
+    assert synced() == []
+    landing.add("change_events", [known[1], event(5, "update", {"id": "1", "team_id": "2"})])
+    assert synced() == [5]
+    rows = StoredReplica(reopened(target), replica).rows().select("id", "team_id", "status")
+    assert_same_rows(rows, [(1, 2, "a"), (2, None, None)])
+
+
 def test_a_stored_replica_resumes_and_accepts_a_late_backfill(landing, target, events):
     snapshot, feed = landing.source.snapshot("shop_orders", "change_events")
     StoredReplica(target, TRACKED).sync(feed, through=395)

@@ -90,7 +90,7 @@ class Shard:
         return distances - saved
 
     def shortlists(self, heads: np.ndarray, length: int) -> np.ndarray:
-        """For each query, the slots with the least footrule in order, and among equals the first."""
+        """For each query, the slots with the least footrule, in order. Ties go to the first."""
         count, length = len(self.ids), min(length, len(self.ids))
         kind = np.int32 if count < 1 << 16 else np.int64
         best = np.empty((len(heads), length), kind)

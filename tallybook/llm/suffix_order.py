@@ -17,7 +17,7 @@ from tallybook.llm.stretches import anchors_of
 
 
 class SuffixArray(NamedTuple):
-    """Suffixes in the ``order`` of their bytes, and how many each has in ``common`` with the last."""
+    """The ``order`` of some suffixes, and the bytes that neighbours in it have in ``common``."""
 
     order: np.ndarray
     common: np.ndarray

@@ -1,6 +1,7 @@
 """Secret spans and verdicts. Every credential here is made up for the tests."""
 
 import hashlib
+import random
 import re
 
 from tallybook.llm import queries
@@ -46,6 +47,22 @@ def test_verdicts_go_by_distinct_owners_and_repositories(spark):
     }
 
 
+def test_ownership_equals_plain_sets(spark):
+    dice = random.Random(1)
+    keys = [hashlib.sha256(bytes([i])).hexdigest() for i in range(40)]
+    rows = [
+        (keys[i], dice.choice([None, "a", "b"][: 1 + i % 3]), dice.choice([None, *keys[: i // 2]]))
+        for i in dice.choices(range(40), k=1000)
+    ]
+    verdicts = set()
+    for (key, _, _), (secret,) in zip(rows, scanned(spark, rows, repository="repo"), strict=True):
+        owners, repositories = (len({row[i] for row in rows if row[0] == key}) for i in (1, 2))
+        verdict = "example" if owners > 2 or (owners == 2 and repositories > 10) else "live"
+        assert secret[-3:] == (repositories, owners, verdict)
+        verdicts.add((owners, verdict))
+    assert len(verdicts) == 4
+
+
 def test_odd_texts_and_rows(spark):
     docs = rows_of(spark, DOCS, [(i, t, None, None) for i, t in enumerate([HEX, *ODD_TEXTS])])
     found = scan_secrets(with_odd_rows(docs)).collect()

@@ -18,6 +18,7 @@ from tallybook.operators.id_sets import keep_ids
 from tallybook.operators.joins import overlay
 from tallybook.operators.keyed import DELETED
 from tallybook.operators.ledger import journal
+from tallybook.operators.ledger.journal import ENRICHED_SCHEMA, RECORD_SCHEMA
 from tallybook.operators.paging import covering_ranges, in_ranges
 from tallybook.operators.sizes import is_small
 from tallybook.operators.stacking import stack
@@ -31,7 +32,7 @@ from tallybook.sources.folder import Source
 from tallybook.sources.schemas import SCHEMAS
 
 LOOKUPS = ("ledger_transactions", "accounts", "transaction_shops")
-QUARANTINE_SCHEMA = f"{journal.ENRICHED_SCHEMA}, problem STRING"
+QUARANTINE_SCHEMA = f"{ENRICHED_SCHEMA}, problem STRING"
 
 # The entries that wait for their transaction, and those that wait for their account.
 WAITING = KeyedTable("waiting_entries", ("id",), SCHEMAS["journal_entries"], by_id_range("id"))
@@ -68,7 +69,7 @@ class JournalArchive:
         self._path = path
         self._account_keys = account_keys
         self._horizon = horizon
-        self.entries = Archive(spark, f"{path}/entries", journal.RECORD_SCHEMA, key="transaction_id")
+        self.entries = Archive(spark, f"{path}/entries", RECORD_SCHEMA, key="transaction_id")
         self.quarantine = Archive(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
 
     def current(self) -> DataFrame:
@@ -147,7 +148,7 @@ class JournalArchive:
         return self._correct(materialize(keep_ids(nearby, transactions, spread="id")), source)
 
     def correct_latest(self, source: Source, ids: int) -> int:
-        """`correct` the entries among so many of the newest ``ids``, for sources that are polled."""
+        """`correct` the entries among so many of the newest ``ids``, as a polled source needs."""
         if (last := self.entries.cursor()) is None or not ids:
             return 0
         return self._correct(self.entries.between([(last - ids + 1, last)]), source)

@@ -100,7 +100,7 @@ def first_records(enriched: DataFrame) -> DataFrame:
 
 
 def standing(records: DataFrame) -> DataFrame:
-    """The records that no correction has taken back. While corrections are few, none is shuffled."""
+    """The records that no correction has taken back. While those are few, none is shuffled."""
     keys = ["id", "revision"]
     taken_back = Probe.measure(records.where("weight < 0").select(*keys), keys)
     return taken_back.others(records) if taken_back.row_count else records

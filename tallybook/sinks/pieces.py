@@ -5,7 +5,7 @@ follows the row's day or id within the partition and then a hash of its keys. A
 position to the next piece or the end of the partition. Neighbouring days and ids thus stay
 together, yet even a single day or team can be spread over any number of pieces.
 
-A piece is labelled by its start: ``12`` for the first of partition 12, ``12_<slot>`` for the others.
+A piece is labelled by its start: ``12`` for the first of partition 12, ``12_<slot>`` for the rest.
 """
 
 import math

@@ -52,7 +52,7 @@ def segment_stream(spark: SparkSession, uri: str, schema: str, start: Offset) ->
 
 
 class SegmentSource(DataSource):
-    """Takes the options ``uri``, and the ``volume`` and ``segments`` of the `Offset` to start at."""
+    """Its options are ``uri``, and the ``volume`` and ``segments`` of the `Offset` to start at."""
 
     @classmethod
     def name(cls) -> str:

@@ -33,7 +33,8 @@ def test_an_open_session_sees_the_next_refresh_of_the_holds(spark, landing, name
     for order, amount in [(1, 1500), (2, 3000)]:
         landing.add("shop_orders", [(order, 1, 10, 7, "2025-10-01", 1500, "created", False, False)])
         refresh_order_holds(landing.source, named(), at("2026-05-01"))
-        assert_same_rows(other.sql(f"SELECT hold_amount FROM {schema}.daily_team_holds"), [(amount,)])
+        seen = other.sql(f"SELECT hold_amount FROM {schema}.daily_team_holds")
+        assert_same_rows(seen, [(amount,)])
     listed = spark.newSession().sql(f"SHOW TABLES IN {schema}").collect()
     assert [row.tableName for row in listed if not row.isTemporary] == named().names()
     assert len(listed) == 17

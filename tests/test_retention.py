@@ -105,8 +105,8 @@ def test_a_stopped_clean_up_can_be_repeated(target, monkeypatch):
 
 @pytest.mark.parametrize("partitioning", [by_days(), by_id_range("team"), by_hash("name", 2)])
 def test_a_large_partition_is_split_even_if_one_day_and_team_fill_it(spark, tmp_path, partitioning):
-    schema = "day DATE, team BIGINT, name STRING, value BIGINT"
-    table, dice = KeyedTable("wide", ("day", "team", "name"), schema, partitioning), random.Random(1)
+    schema, dice = "day DATE, team BIGINT, name STRING, value BIGINT", random.Random(1)
+    table = KeyedTable("wide", ("day", "team", "name"), schema, partitioning)
     keys = [(day("2026-01-05"), 31, str(i)) for i in range(8000)] + [(None, None, None)]
     target, expected = TableSet(spark, str(tmp_path), "stats", piece_bytes=20_000), {}
 

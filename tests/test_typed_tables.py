@@ -144,9 +144,9 @@ def test_the_callers_schema_and_an_empty_log(spark, target):
 
 def test_the_members_of_random_images_equal_a_plain_walk(spark, target):
     def made_up(depth):
-        scalars = [None, True, "7", 7, -2.5, 3.0, 1e-10, 1e22, [{"hidden": 1}]]
+        ends = [None, True, "7", 7, -2.5, 3.0, 1e-10, 1e22, [{"hidden": 1}]]
         keys = dice.sample(["a", "A", "a.a", 'é"', ""], dice.randrange(1, 3))
-        return {k: made_up(depth - 1) if dice.randrange(depth) else dice.choice(scalars) for k in keys}
+        return {k: made_up(depth - 1) if dice.randrange(depth) else dice.choice(ends) for k in keys}
 
     def walk(row_id, members, parent):
         for key, value in members.items():

@@ -28,8 +28,11 @@ class Manifests:
     def __init__(self, folder: Folder):
         self._folder = folder
         self._notes = folder.child(_OLDEST)
-        self.version = self._last_version()
-        self.content = self.read(self.version)
+        self.version = -1
+        # A clean-up may overtake the search, which then begins again.
+        while self.version < (oldest := self._oldest()):
+            self.version = self._last_version(oldest)
+            self.content = self.read(self.version)
 
     def read(self, version: int) -> dict[str, Any]:
         """The content of one manifest. One that isn't kept any more lists nothing."""
@@ -81,16 +84,15 @@ class Manifests:
             raise ConcurrentChange(f"another run has published to {self._folder.path}")
         self.version, self.content = version, content
 
-    def _last_version(self) -> int:
+    def _last_version(self, oldest: int) -> int:
         """Found by bisection; a stream publishes too often for a listing."""
-        version = oldest = self._oldest()
-        step = 1
+        version, step = oldest, 1
         while self._folder.exists(_name(version + step)):
             version, step = version + step, step * 2
         while step := step // 2:
             if self._folder.exists(_name(version + step)):
                 version += step
-        return version if oldest == self._oldest() else self._last_version()
+        return version
 
     def _oldest(self) -> int:
         return max(map(int, filter(str.isdigit, self._notes.names())), default=0)

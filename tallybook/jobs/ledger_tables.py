@@ -148,6 +148,7 @@ class Tally:
         """A batch's changed totals, with what corrections took from them made good."""
         rows, seen = materialize_measured(
             changed,
+            count=F.count("*"),
             last=F.max("last_entry_id"),
             emptied=F.bool_or(F.col("entry_count") == 0),
             doubtful=F.bool_or(F.expr(totals.LOST_ITS_LAST)),
@@ -155,7 +156,7 @@ class Tally:
         if seen["doubtful"]:
             rows = materialize(totals.with_last_entries(rows, self._totals_between))
         rows = rows.withColumns({"balance": totals.balance(), DELETED: F.col("entry_count") == 0})
-        return Changes(rows, seen["last"], bool(seen["emptied"]))
+        return Changes(rows, seen["last"], bool(seen["emptied"]), not seen["count"])
 
     def description(self) -> dict[str, list[str]]:
         """What two tallies must agree on for one to go on from the other's totals."""
@@ -172,12 +173,14 @@ class Changes:
     rows: DataFrame
     last_entry_id: int | None
     any_deleted: bool
+    is_empty: bool
 
 
 def publish_metrics(target: TableSet, changed: DataFrame, as_of: date, tally: Tally) -> None:
     """Upsert changed totals, with all that follows from them, in one commit."""
     close_through(target, as_of)
-    changes = tally.settled(changed)
+    if (changes := tally.settled(changed)).is_empty:
+        return
     upserts = _by_table(changes.rows, tally)
     upserts |= _differences(_with_mirrors(target, upserts[DAILY_TEAM_TO_TEAM]))
     upserts[SHOP_CLOSING_BALANCE] = _restated_balances(target, changes, as_of)
@@ -189,7 +192,8 @@ def publish_metrics(target: TableSet, changed: DataFrame, as_of: date, tally: Ta
 def publish_shop_days(target: TableSet, changed: DataFrame, as_of: date, tally: Tally) -> None:
     """Upsert changed daily shop totals, and every closing balance that they or ``as_of`` move."""
     close_through(target, as_of)
-    changes = tally.settled(changed)
+    if (changes := tally.settled(changed)).is_empty:
+        return
     balances = _restated_balances(target, changes, as_of)
     target.commit(
         upsert={DAILY_SHOP_ACCOUNT: changes.rows, SHOP_CLOSING_BALANCE: balances},

@@ -49,6 +49,12 @@ def clean_up(target: TableSet, name: str, grace: timedelta, now: datetime | None
     return Space(target.folder.size(name), reclaimed, left_over)
 
 
+def superseded(target: TableSet, name: str, grace: timedelta) -> list[str]:
+    """The paths of a table's data that was replaced longer than ``grace`` ago. None is removed."""
+    unmarked = _unmarked(target, name, _oldest_needed(target, name, grace, None))
+    return sorted(target.folder / folder for _, folder in unmarked)
+
+
 @dataclass(frozen=True)
 class Retention:
     """Given to a `TableSet` as ``after_commit``, cleans up its job's tables and manifests."""

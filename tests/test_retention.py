@@ -11,7 +11,7 @@ from tallybook.files import Folder
 from tallybook.operators.keyed import DELETED
 from tallybook.sinks.manifests import ConcurrentChange
 from tallybook.sinks.partitions import by_days, by_hash, by_id_range
-from tallybook.sinks.retention import Retention, clean_up
+from tallybook.sinks.retention import Retention, clean_up, superseded
 from tallybook.sinks.tables import KeyedTable, TableSet
 from tests.support import assert_same_rows, day, frame, reopened
 
@@ -80,6 +80,7 @@ def test_what_an_earlier_run_wrote_is_reported_but_not_removed(target, monkeypat
     put(target, 0, 2)
     space = clean_up(target, COUNTS.name, AT_ONCE)
     assert space.reclaimed_bytes > 0
+    assert space.left_over == superseded(target, COUNTS.name, AT_ONCE)
     assert [list(Path(path).glob("*.parquet")) for path in space.left_over] == [
         [Path(first_half.removeprefix("file://"))]
     ]

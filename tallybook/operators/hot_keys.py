@@ -44,7 +44,8 @@ class HotKeys:
         """
         in_all = piece_count(rows.sparkSession)
         bucket = f"pmod(xxhash64({', '.join(keys)}), {BUCKETS_PER_PIECE * in_all})"
-        sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        sizes = dict(rows.groupBy(F.expr(bucket)).count().coalesce(cores).collect())
         piece_size = max(sum(sizes.values()) / in_all, 1)
         needed = {number: math.ceil(size / piece_size) for number, size in sizes.items()}
         return cls(bucket, {number: count for number, count in needed.items() if count > 2})

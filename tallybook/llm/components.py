@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.frames import Scratch, one_file_per_core, salted_lookup
+from tallybook.llm.frames import Scratch, salted_lookup
 
 # A task holds no more than about this many links in memory at a time.
 LINKS_AT_ONCE = 500_000
@@ -28,7 +28,7 @@ def label_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         stars = hashed.mapInArrow(_contract, "node BIGINT, root BIGINT")
         chosen = F.min_by("root", F.xxhash64("root")).alias("component")
         per_node = stars.groupBy("node").agg(chosen, F.collect_set("root").alias("roots"))
-        passes.append(scratch.table(one_file_per_core(per_node)))
+        passes.append(scratch.slim_table(per_node))
         links = passes[-1].selectExpr("explode(array_remove(roots, component))", "component")
         if not (count := links.count()):
             break
@@ -40,7 +40,7 @@ def label_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     for earlier in reversed(passes):
         moved = earlier.join(labels.toDF("component", "final"), "component", "left")
         moved = moved.select("node", F.coalesce("final", "component").alias("component"))
-        labels = scratch.table(one_file_per_core(moved))
+        labels = scratch.slim_table(moved)
     return labels
 
 
@@ -48,7 +48,7 @@ def described(labels: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``node`` with the least one of its ``component``, and how many ``members`` that has."""
     totals = labels.groupBy("component").agg(F.min("node").alias("least"), F.count("*"))
     joined = salted_lookup(labels, totals, "component", spread="node").drop("component")
-    return scratch.table(one_file_per_core(joined.toDF("node", "component", "members")))
+    return scratch.slim_table(joined.toDF("node", "component", "members"))
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

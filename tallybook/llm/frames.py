@@ -56,6 +56,10 @@ class Scratch:
         """``rows``, computed once. They can be read until the block ends."""
         return write_table(rows, self.path())
 
+    def slim_table(self, rows: DataFrame) -> DataFrame:
+        """A `table` of a few numbers per row, in `one_file_per_core`."""
+        return self.table(one_file_per_core(rows))
+
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only ``doc_id``, as a 64-bit integer, and ``text``."""

@@ -55,7 +55,7 @@ def similarity_components(
         sets, distinct = _distinct_sets(docs, words, min_percent, scratch)
         components = _components(distinct.drop("digest"), min_percent, scratch)
         by_digest = with_components(distinct.select("digest", "node"), components)
-        members = _members(sets, by_digest.select("digest", "component"))
+        members = one_file_per_core(_members(sets, by_digest.select("digest", "component")))
         return stored(members.toDF("doc_id", "n_shingles", "component_id"), "components")
 
 
@@ -146,9 +146,11 @@ def _components(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
 
     def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         links = _linked(scratch.table(one_file_per_core(pairs)), sets, percent)
-        return scratch.table(one_file_per_core(links.select("node", "other")))
+        return scratch.slim_table(links.select("node", "other"))
 
     def joined_by(links: DataFrame, components: DataFrame) -> DataFrame:
+        if links.isEmpty():
+            return components
         labels = label_components(links.union(components.drop("members")), scratch)
         return described(labels, scratch)
 
@@ -156,7 +158,7 @@ def _components(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     pairs_before, affordable = math.inf, 0
     while True:
         postings = _postings(prefixes, components)
-        lists = scratch.table(one_file_per_core(_mixed_lists(postings)))
+        lists = scratch.slim_table(_mixed_lists(postings))
         pairs, entries = lists.agg(F.sum("pairs"), F.sum("entries")).first()
         if pairs is None:
             return components

@@ -77,7 +77,7 @@ def minhash_components(
         alike = (F.first(name).alias(name) for name in ("size", "buckets", "sketch"))
         nodes = scratch.table(worded.groupBy("digest").agg(F.min("doc_id").alias("node"), *alike))
         postings = _shared_buckets(nodes, scratch)
-        wanted = scratch.table(one_file_per_core(postings.selectExpr("node AS doc_id").distinct()))
+        wanted = scratch.slim_table(postings.selectExpr("node AS doc_id").distinct())
         sets = keep_ids(texts, wanted, spread="doc_id").mapInArrow(
             partial(_list_sets, words), "node BIGINT, grams ARRAY<BIGINT>"
         )
@@ -88,7 +88,8 @@ def minhash_components(
         members = salted_lookup(members, labels, "digest", spread="doc_id", how="left").selectExpr(
             "doc_id", "size AS n_shingles", "coalesce(component, doc_id) AS component_id"
         )
-        return stored(members.withColumn("kept", F.expr("doc_id = component_id")), "components")
+        members = members.withColumn("kept", F.expr("doc_id = component_id"))
+        return stored(one_file_per_core(members), "components")
 
 
 def drop_minhash_duplicates(
@@ -115,10 +116,10 @@ class _Search:
         """The `described` components of the nodes that link with another."""
         scratch = self.scratch
         early = described(label_components(self._confirmed(self._with_leaders()), scratch), scratch)
-        labelled = scratch.table(with_components(self.postings, early))
+        labelled = scratch.slim_table(with_components(self.postings, early))
         spans_several = F.min("component") != F.max("component")
         mixed = labelled.groupBy("bucket").agg(spans_several.alias("mixed")).where("mixed")
-        unsettled = scratch.table(salted_lookup(labelled, mixed, "bucket", spread="node"))
+        unsettled = scratch.slim_table(salted_lookup(labelled, mixed, "bucket", spread="node"))
 
         pairs = _across_components(unsettled.where(f"entries <= {SMALL_BUCKET}"))
         if not (crowded := unsettled.where(f"entries > {SMALL_BUCKET}")).isEmpty():
@@ -173,12 +174,12 @@ class _Search:
         whole = self._with_both_sides(likely.select("node", "other", sizes.alias("sum")), self.sets)
         overlap = F.size(F.array_intersect("grams", "other_grams")).cast("bigint")
         links = whole.where(suffices(overlap, F.col("sum"), self.percent))
-        return self.scratch.table(links.select("node", "other"))
+        return self.scratch.slim_table(links.select("node", "other"))
 
     def _with_both_sides(self, pairs: DataFrame, by_node: DataFrame) -> DataFrame:
         """Add the columns of ``by_node``, and for the other side with the prefix ``other_``."""
         by_other = by_node.toDF("other", *(f"other_{name}" for name in by_node.columns[1:]))
-        one_side = salted_lookup(self.scratch.table(pairs), by_other, "other", spread="node")
+        one_side = salted_lookup(self.scratch.slim_table(pairs), by_other, "other", spread="node")
         return one_side.join(never_broadcast(by_node), "node")
 
 
@@ -186,7 +187,8 @@ def _shared_buckets(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``node`` in each ``bucket`` that has several ``entries``."""
     postings = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = postings.groupBy("bucket").agg(F.count("*").alias("entries")).where("entries > 1")
-    return scratch.table(salted_lookup(postings, scratch.table(sizes), "bucket", spread="node"))
+    shared = salted_lookup(postings, scratch.slim_table(sizes), "bucket", spread="node")
+    return scratch.slim_table(shared)
 
 
 def _across_components(postings: DataFrame) -> DataFrame:

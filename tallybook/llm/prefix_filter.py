@@ -10,7 +10,7 @@ comparisons of profiles, however many pages they have.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.frames import Scratch, never_broadcast, one_file_per_core, salted_lookup
+from tallybook.llm.frames import Scratch, never_broadcast, salted_lookup
 
 # A component with so many members gets profiles of its own, so that its members never meet.
 CROWD = 16
@@ -47,19 +47,22 @@ def meetings(postings: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     numbers = ("gram", "crowd", "size", "rest")
     others = (name for name in postings.columns if name not in (*numbers, "node"))
     member = F.struct("size", "node", *others).alias("member")
-    members = scratch.table(postings.select(F.struct(*numbers).alias("profile"), "node", member))
+    profile = F.struct(*numbers).alias("profile")
+    members = scratch.slim_table(postings.select(profile, "node", member))
     counted = members.groupBy("profile").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
-    profiles = scratch.table(one_file_per_core(counted))
+    profiles = scratch.slim_table(counted)
 
     smaller = profiles.where(suffices(F.col("profile.rest"), 2 * F.col("profile.size"), percent))
     larger = profiles.selectExpr("profile.gram", "profile AS partner", "tiles")
     overlap_at_most = F.least("profile.rest", "partner.rest")
-    matches = (
+    matches = scratch.slim_table(
         smaller.select("profile.gram", "profile")
         .join(never_broadcast(larger), "gram")
         .where("profile.size <= partner.size AND coalesce(profile.crowd != partner.crowd, true)")
         .where(suffices(overlap_at_most, F.expr("profile.size + partner.size"), percent))
     )
+    if matches.isEmpty():
+        return members.selectExpr("member AS small", "member AS large").limit(0)
     visitors = salted_lookup(members, matches, "profile", spread="node").selectExpr(
         "partner AS profile", "explode(sequence(0, tiles - 1)) AS tile", "member AS small"
     )

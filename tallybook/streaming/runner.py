@@ -6,7 +6,8 @@ the same rows again. That, with the checkpoint, is what makes a restart lose and
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from threading import Lock, Thread
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,21 @@ def start(
         return writer.start(checkpointLocation=checkpoint_of(name, home).path)
 
 
+@contextmanager
+def started(
+    starters: Iterable[Callable[..., StreamingQuery]], every: str
+) -> Iterator[list[StreamingQuery]]:
+    """Run several streams side by side for the length of a ``with`` block."""
+    streams = []
+    try:
+        for starter in starters:
+            streams.append(starter(every=every))
+        yield streams
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
 def checkpoint_of(name: str, home: Folder) -> Folder:
     """Where the stream that `start` gets this name and home for keeps its offsets and state."""
     return home.child(f"_checkpoints/{name}")

@@ -5,7 +5,7 @@ rebuilding over tables that survived, therefore gives the same tables. Each row
 ``id``, that of its path key in `metric_keys`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -109,15 +109,8 @@ REPLAYED_TOTALS = KeyedTable(
 )
 
 # The grains behind the usual tables, and the further one behind `DAILY_TEAM_SHOP_ACCOUNT`.
-GRAINS = (
-    "team_account",
-    "team_coa",
-    "day_team_account",
-    "day_team_account_toteam",
-    "day_team_group",
-    "day_shop_account",
-    "shop_account",
-)
+TEAM_GRAINS = ("team_account", "team_coa", "day_team_account", "day_team_account_toteam")
+GRAINS = (*TEAM_GRAINS, "day_team_group", "day_shop_account", "shop_account")
 BY_TEAM_AND_SHOP = "day_team_shop_account"
 
 # Cursors: the greatest entry id counted, the day through which closing balances run, and how far
@@ -146,17 +139,7 @@ class Tally:
 
     def settled(self, changed: DataFrame) -> "Changes":
         """A batch's changed totals, with what corrections took from them made good."""
-        rows, seen = materialize_measured(
-            changed,
-            count=F.count("*"),
-            last=F.max("last_entry_id"),
-            emptied=F.bool_or(F.col("entry_count") == 0),
-            doubtful=F.bool_or(F.expr(totals.LOST_ITS_LAST)),
-        )
-        if seen["doubtful"]:
-            rows = materialize(totals.with_last_entries(rows, self._totals_between))
-        rows = rows.withColumns({"balance": totals.balance(), DELETED: F.col("entry_count") == 0})
-        return Changes(rows, seen["last"], bool(seen["emptied"]), not seen["count"])
+        return settle(changed, self._totals_between)
 
     def description(self) -> dict[str, list[str]]:
         """What two tallies must agree on for one to go on from the other's totals."""
@@ -176,6 +159,23 @@ class Changes:
     is_empty: bool
 
 
+def settle(
+    changed: DataFrame, totals_of_ids: Callable[[Sequence[tuple[int, int]]], DataFrame]
+) -> Changes:
+    """Changed totals, ready to publish. See `totals.with_last_entries` for ``totals_of_ids``."""
+    rows, seen = materialize_measured(
+        changed,
+        count=F.count("*"),
+        last=F.max("last_entry_id"),
+        emptied=F.bool_or(F.col("entry_count") == 0),
+        doubtful=F.bool_or(F.expr(totals.LOST_ITS_LAST)),
+    )
+    if seen["doubtful"]:
+        rows = materialize(totals.with_last_entries(rows, totals_of_ids))
+    rows = rows.withColumns({"balance": totals.balance(), DELETED: F.col("entry_count") == 0})
+    return Changes(rows, seen["last"], bool(seen["emptied"]), not seen["count"])
+
+
 def publish_metrics(target: TableSet, changed: DataFrame, as_of: date, tally: Tally) -> None:
     """Upsert changed totals, with all that follows from them, in one commit."""
     close_through(target, as_of)

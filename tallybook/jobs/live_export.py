@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.files import Folder
-from tallybook.jobs.ledger_tables import team_tables
+from tallybook.jobs.ledger_tables import TEAM_GRAINS, team_tables
 from tallybook.jobs.merging import new_or_changed
 from tallybook.operators.keyed import latest_per_key
 from tallybook.operators.ledger import totals
@@ -21,8 +21,6 @@ from tallybook.sinks.tables import TableSet
 # The cursor that holds the last batch which an export covers; the ``since`` of the next one.
 EXPORTED_THROUGH = "exported_through_batch"
 
-_TEAM_GRAINS = ("team_account", "team_coa", "day_team_account", "day_team_account_toteam")
-
 
 @dataclass(frozen=True)
 class LiveState:
@@ -73,7 +71,7 @@ def export_live_metrics(
     """
     last = state.batches()[-1]
     rows = state.totals(last) if since is None else state.changed(since, last)
-    of_teams = rows.where(F.col("metric").isin(*_TEAM_GRAINS))
+    of_teams = rows.where(F.col("metric").isin(*TEAM_GRAINS))
     tables = team_tables(materialize(of_teams.withColumn("balance", totals.balance())))
     upserts = {table: new_or_changed(target, table, rows) for table, rows in tables.items()}
     return target.commit(upsert=upserts, cursors={EXPORTED_THROUGH: last})

@@ -1,10 +1,12 @@
 """The five statistics tables, refreshed in batch from new journal entries and balance readings.
 
-Two internal tables remember each metric's sums and each account's latest reading. A load is folded
-into those, and only the rows that it changes are saved, together with the cursors.
+Internal tables remember each metric's totals, each account's latest reading, and the shop under
+which each selling entry counts. A load is folded into those, and only the rows that it changes are
+saved, together with the cursors. An entry whose shop lands later is folded in again as a
+correction, which takes it out of one shop's totals and adds it to another's.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,15 +14,18 @@ from pyspark.sql import functions as F
 
 from tallybook.functions import metric_keys
 from tallybook.jobs import ledger_tables
+from tallybook.jobs.backlog import RECHECKED_IDS
 from tallybook.jobs.journal_archive import WAITING, read_lookups
 from tallybook.jobs.merging import newer_revisions, revisions_from
 from tallybook.jobs.polling import HORIZON, IdCursor
 from tallybook.operators.id_sets import drop_ids
+from tallybook.operators.intervals import LEAST_ID
 from tallybook.operators.joins import overlay
-from tallybook.operators.keyed import as_upserts, compare, newest
-from tallybook.operators.ledger import journal, metrics, readings
+from tallybook.operators.keyed import as_upserts, compare
+from tallybook.operators.ledger import journal, readings, totals
+from tallybook.operators.paging import in_ranges
 from tallybook.rules import LEDGER_RULES, LedgerRules
-from tallybook.session import materialize
+from tallybook.session import materialize, materialize_measured
 from tallybook.sinks.partitions import by_days, by_id_range
 from tallybook.sinks.tables import KeyedTable, TableSet
 from tallybook.sources.folder import Source
@@ -34,21 +39,22 @@ TEAM_LAST_BALANCE = KeyedTable(
     by_id_range("team_id"),
     row_id=metric_keys.TEAM_BALANCE.row_id(),
 )
-_GRAINS = {
-    ledger_tables.TEAM_ACCOUNT: ("team_account", "team_coa"),
-    ledger_tables.DAILY_TEAM_ACCOUNT: ("day_team_account",),
-    ledger_tables.DAILY_TEAM_TO_TEAM: ("day_team_account_toteam",),
-    ledger_tables.DAILY_SHOP_ACCOUNT: ("day_shop_account",),
-}
+_SHOP_GRAIN = "day_shop_account"
 _SUMS = KeyedTable(
     "metric_sums",
     ("day", "metric", "team_id", "to_team_id", "shop_id", "account"),
-    """day DATE, metric STRING, team_id BIGINT, to_team_id BIGINT, shop_id BIGINT, account STRING,
-       debit DECIMAL(28,2), credit DECIMAL(28,2), entry_count BIGINT, last_entry_id BIGINT,
-       side INT, sided_id BIGINT""",
+    totals.SCHEMA,
     by_days(),
     internal=True,
 )
+# `counted_at` is how far the journal had got: the entry's own id, unless it came late or waited.
+_SELLING = KeyedTable(
+    "selling_entries",
+    ("id",),
+    f"{journal.RECORD_SCHEMA}, counted_at BIGINT",
+    by_id_range("id"),
+    internal=True,
+)
 _LATEST_READINGS = KeyedTable(
     "latest_readings",
     ("account_id",),
@@ -64,12 +70,17 @@ def refresh_stat_tables(
     rules: LedgerRules = LEDGER_RULES,
     through: Mapping[str, int | None] | None = None,
     horizon: timedelta = HORIZON,
+    rechecked_ids: int | None = RECHECKED_IDS,
 ) -> dict[str, int]:
     """Apply what both sources have gained since their cursors, up to any id in ``through``.
 
     Missing tables are created. Returns how many rows changed in each table. An entry that lands
-    before its transaction waits in a table of its own, and is tried again with every later load.
-    Skipped ids are asked for again until the ``horizon``.
+    before its transaction or its account waits in a table of its own, and is tried again with every
+    later load. Skipped ids are asked for again until the ``horizon``.
+
+    Args:
+        rechecked_ids: shop rows have no id to poll by, so an entry's shop is looked up again until
+            the journal has moved on by this many ids. None looks at every entry again.
     """
     loads, upserts, cursors = {}, {}, {}
     for name in (JOURNAL, READINGS):
@@ -79,35 +90,73 @@ def refresh_stat_tables(
             cursors |= poll.cursors
     if READINGS in cursors:
         upserts |= _changed_balances(target, loads[READINGS])
-    if JOURNAL in cursors or target.has_rows(WAITING):
-        waiting = target.read(WAITING)
-        entries = loads[JOURNAL].union(waiting)
-        lookups = read_lookups(source, entries if target.has_rows(_SUMS) else None)
-        early = materialize(journal.early_entries(entries, lookups[0]))
-        ready = drop_ids(entries, early.select("id"), spread="id")
-        postings = journal.postings(journal.enrich(ready, *lookups, rules=rules), rules)
-        upserts |= _changed_metrics(target, postings, rules)
-        upserts[WAITING] = as_upserts(compare(waiting, early, WAITING.keys))
+    moved = _moved_entries(source, target, rechecked_ids)
+    if JOURNAL in cursors or target.has_rows(WAITING) or moved is not None:
+        upserts |= _counted(source, target, loads[JOURNAL], moved, rules)
     return target.commit(upsert=upserts, cursors=cursors)
 
 
+def _moved_entries(source: Source, target: TableSet, ids: int | None) -> DataFrame | None:
+    """The corrections of the selling entries that have since got a greater shop, if any has."""
+    if not target.has_rows(_SELLING):
+        return None
+    records = target.read(_SELLING)
+    if ids is not None and (settled := target.cursors[JOURNAL] - ids) >= LEAST_ID:
+        records = records.where(F.col("counted_at") > settled)
+    _, accounts, shops = read_lookups(source, records)
+    corrections = journal.corrections(records, accounts, shops)
+    corrections, seen = materialize_measured(corrections, count=F.count("*"))
+    return corrections if seen["count"] else None
+
+
+def _counted(
+    source: Source, target: TableSet, load: DataFrame, moved: DataFrame | None, rules: LedgerRules
+) -> dict[KeyedTable, DataFrame]:
+    """What new, waiting and ``moved`` entries change. Only selling ones are joined to shops."""
+    waiting = target.read(WAITING)
+    entries = load.union(waiting)
+    referring = entries if target.has_rows(_SUMS) else None
+    transactions, accounts, shops = read_lookups(source, referring)
+    unfiled = journal.lacking(entries, accounts.selectExpr("id AS account_id"))
+    unbooked = journal.early_entries(entries, transactions)
+    early = materialize(unbooked.unionByName(unfiled).distinct())
+    ready = drop_ids(entries, early.select("id"), spread="id")
+
+    is_selling = F.col("account_key").isin(*rules.selling_accounts) & journal.is_sided()
+    enriched = journal.enrich(ready, transactions, accounts, shops, rules).where(is_selling)
+    counted_at = F.greatest("id", F.lit(target.cursors.get(JOURNAL)))
+    selling = materialize(journal.first_records(enriched).withColumn("counted_at", counted_at))
+    if moved is not None:
+        selling = selling.unionByName(moved)
+    postings = journal.booked_postings(ready, transactions, accounts, rules)
+    return _changed_metrics(target, postings, selling, rules) | {
+        _SELLING: selling.where("weight > 0"),
+        WAITING: as_upserts(compare(waiting, early, WAITING.keys)),
+    }
+
+
 def _changed_metrics(
-    target: TableSet, postings: DataFrame, rules: LedgerRules
+    target: TableSet, postings: DataFrame, selling: DataFrame, rules: LedgerRules
 ) -> dict[KeyedTable, DataFrame]:
-    grains = [grain for of_table in _GRAINS.values() for grain in of_table]
-    arrivals = metrics.at_grains(postings, grains, rules).selectExpr(
-        "*", "1 AS entry_count", "id AS last_entry_id", "IF(side IS NULL, NULL, id) AS sided_id"
-    )
-    merged = {name: F.sum(name) for name in ("debit", "credit", "entry_count")}
-    merged |= {"last_entry_id": F.max("last_entry_id"), **newest(["side", "sided_id"], "sided_id")}
-    sums = materialize(as_upserts(revisions_from(target, _SUMS, arrivals, merged)))
-    rows = sums.selectExpr(
-        "*",
-        "IF(metric = 'team_coa', 'coa', 'key') AS kind",
-        "IF(metric = 'team_coa', 1, zeroifnull(side)) * (debit - credit) AS balance",
-    )
-    changed = {table: rows.where(F.col("metric").isin(*own)) for table, own in _GRAINS.items()}
-    return changed | {_SUMS: sums}
+    """Fold ``postings`` into the team totals, and weighted ``selling`` records into the shops'."""
+
+    def for_shops(records: DataFrame) -> DataFrame:
+        return totals.of_postings(journal.weighted_postings(records, rules), [_SHOP_GRAIN], rules)
+
+    def totals_of_ids(ranges: Sequence[tuple[int, int]]) -> DataFrame:
+        standing = overlay(target.read(_SELLING), selling.where("weight > 0"), _SELLING.keys)
+        return totals.merged(for_shops(standing.where(in_ranges("id", ranges))))
+
+    shopless = postings.selectExpr("*", "bigint(NULL) AS shop_id", "1 AS weight")
+    for_teams = totals.of_postings(shopless, ledger_tables.TEAM_GRAINS, rules)
+    arrivals = for_teams.union(for_shops(selling))
+    revisions = revisions_from(target, _SUMS, arrivals, totals.aggregates())
+    rows = ledger_tables.settle(revisions.select("new.*"), totals_of_ids).rows
+    return ledger_tables.team_tables(rows) | {
+        ledger_tables.DAILY_SHOP_ACCOUNT: rows.where(F.col("metric") == _SHOP_GRAIN),
+        # The totals are stored as mended, so no later load has to doubt their last entries.
+        _SUMS: rows.withColumn("retracted_id", F.lit(None)),
+    }
 
 
 def _changed_balances(target: TableSet, new_readings: DataFrame) -> dict[KeyedTable, DataFrame]:

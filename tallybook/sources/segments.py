@@ -11,8 +11,10 @@ Tasks read the files with PyArrow, which reaches local and mounted disks, HDFS,
 import math
 import re
 import sys
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,8 +29,8 @@ from pyspark.sql.types import StructType
 # Ships this module with the source, so that executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A larger file is shared out among several tasks by its row groups.
-TASK_BYTES = 128 * 1024 * 1024
+# A batch is shared out among all cores, within these bounds for one task.
+LEAST_TASK_BYTES, TASK_BYTES = 1024 * 1024, 128 * 1024 * 1024
 ROWS_AT_ONCE = 16_384
 
 
@@ -48,11 +50,11 @@ def segment_stream(spark: SparkSession, uri: str, schema: str, start: Offset) ->
     """The rows of the Parquet archive at ``uri`` from ``start`` on, as a stream."""
     spark.dataSource.register(SegmentSource)
     reader = spark.readStream.format(SegmentSource.name()).schema(schema)
-    return reader.load(uri=uri, **start._asdict())
+    return reader.load(uri=uri, cores=spark.sparkContext.defaultParallelism, **start._asdict())
 
 
 class SegmentSource(DataSource):
-    """Its options are ``uri``, and the ``volume`` and ``segments`` of the `Offset` to start at."""
+    """Its options are ``uri``, ``cores``, and the ``volume`` and ``segments`` to start after."""
 
     @classmethod
     def name(cls) -> str:
@@ -60,12 +62,13 @@ class SegmentSource(DataSource):
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
         start = Offset(*(int(self.options[field]) for field in Offset._fields))
-        return SegmentReader(self.options["uri"], to_arrow_schema(schema), start)
+        cores = int(self.options["cores"])
+        return SegmentReader(self.options["uri"], to_arrow_schema(schema), start, cores)
 
 
 @dataclass
 class _Share(InputPartition):
-    """Every ``of``-th row group of a file, from the one with this ``number`` on."""
+    """The stretch with this ``number``, when a file's rows are cut into ``of`` equal ones."""
 
     path: str
     number: int
@@ -75,8 +78,8 @@ class _Share(InputPartition):
 class SegmentReader(DataSourceStreamReader):
     """Segments never change, so the same two offsets always give the same rows."""
 
-    def __init__(self, uri: str, schema: pa.Schema, start: Offset):
-        self._uri = re.sub("^s3[an]:", "s3:", uri)
+    def __init__(self, uri: str, schema: pa.Schema, start: Offset, cores: int = 1):
+        self._uri, self._cores = re.sub("^s3[an]:", "s3:", uri), cores
         self._schema, self._start, self._newest = schema, start, start.volume
 
     def initialOffset(self) -> dict:
@@ -92,15 +95,16 @@ class SegmentReader(DataSourceStreamReader):
         return Offset(self._newest, len(self._segments(self._newest)))._asdict()
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        first, last, shares = Offset(**start), Offset(**end), []
+        first, last, files = Offset(**start), Offset(**end), []
         for volume in range(first.volume, last.volume + 1):
             skipped = first.segments if volume == first.volume else 0
             taken = last.segments if volume == last.volume else None
             for segment in self._segments(volume)[skipped:taken]:
-                for file in self._children(segment, "part-"):
-                    count = math.ceil(file.size / TASK_BYTES)
-                    shares += (_Share(file.path, number, count) for number in range(count))
-        return shares
+                files += self._children(segment, "part-")
+        per_core = sum(file.size for file in files) / self._cores
+        per_task = min(max(per_core, LEAST_TASK_BYTES), TASK_BYTES)
+        counts = {file.path: math.ceil(file.size / per_task) for file in files}
+        return [_Share(path, number, of) for path, of in counts.items() for number in range(of)]
 
     def read(self, partition: _Share | None) -> Iterator[pa.RecordBatch]:
         if partition is None:
@@ -108,9 +112,21 @@ class SegmentReader(DataSourceStreamReader):
         files, _ = FileSystem.from_uri(self._uri)
         with files.open_input_file(partition.path) as content:
             file = pq.ParquetFile(content, coerce_int96_timestamp_unit="us")
-            groups = range(partition.number, file.num_row_groups, partition.of)
-            for batch in file.iter_batches(ROWS_AT_ONCE, groups, self._schema.names, False):
-                yield batch.cast(self._schema)
+            bounds = (partition.number, partition.number + 1)
+            start, end = (file.metadata.num_rows * bound // partition.of for bound in bounds)
+            yield from self._rows_between(file, start, end)
+
+    def _rows_between(self, file: pq.ParquetFile, start: int, end: int) -> Iterator[pa.RecordBatch]:
+        """The rows from ``start`` up to ``end``. Row groups that hold none of them aren't read."""
+        sizes = (file.metadata.row_group(group).num_rows for group in range(file.num_row_groups))
+        firsts = list(accumulate(sizes, initial=0))
+        for group in range(bisect_right(firsts, start) - 1, bisect_left(firsts, end)):
+            at = firsts[group]
+            for batch in file.iter_batches(ROWS_AT_ONCE, [group], self._schema.names, False):
+                if len(wanted := batch[max(start - at, 0) : end - at]):
+                    yield wanted.cast(self._schema)
+                if (at := at + len(batch)) >= end:
+                    return
 
     def _has_volume(self, number: int) -> bool:
         files, root = FileSystem.from_uri(self._uri)

@@ -1,6 +1,7 @@
 """An archive stores each position once, and its cursor never runs ahead of its rows."""
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -84,6 +85,21 @@ def test_a_trigger_lists_one_volume_of_thousands_of_segments(tmp_path, monkeypat
     assert listed == [str(tmp_path / "volume_000010")]
 
 
+@pytest.mark.parametrize("rows, group_rows", [(1000, 1000), (1000, 37), (3, 1), (0, 1)])
+def test_one_file_is_shared_evenly_among_the_cores(tmp_path, monkeypatch, rows, group_rows):
+    monkeypatch.setattr(segments, "LEAST_TASK_BYTES", 1)
+    monkeypatch.setattr(segments, "ROWS_AT_ONCE", 20)
+    table, segment = pa.table({"id": pa.arange(0, rows)}), tmp_path / "volume_000000/segment_0"
+    segment.mkdir(parents=True)
+    pq.write_table(table, segment / "part-0", row_group_size=group_rows)
+
+    reader = SegmentReader(tmp_path.as_uri(), table.schema, Offset(), cores=8)
+    shares = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    read = [pa.Table.from_batches(reader.read(share), table.schema) for share in shares]
+    assert pa.concat_tables(read) == table and len(read) == 8
+    assert max(map(len, read)) - min(map(len, read)) <= 1
+
+
 def test_a_stream_repeats_and_loses_nothing_across_restarts(spark, tmp_path, monkeypatch):
     def follow(sink):
         start("copy", archive.stream(offset), sink, archive.folder, CATCH_UP).awaitTermination()

@@ -60,6 +60,13 @@ class Scratch:
         """A `table` of a few numbers per row, in `one_file_per_core`."""
         return self.table(one_file_per_core(rows))
 
+    def gathered_table(self, rows: DataFrame) -> DataFrame:
+        """A `slim_table` that takes much work to compute.
+
+        The work keeps all its tasks. Only the result is shuffled, into files of a sensible size.
+        """
+        return self.table(rows.hint("rebalance"))
+
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only ``doc_id``, as a 64-bit integer, and ``text``."""

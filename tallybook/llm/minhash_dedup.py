@@ -174,7 +174,7 @@ class _Search:
         whole = self._with_both_sides(likely.select("node", "other", sizes.alias("sum")), self.sets)
         overlap = F.size(F.array_intersect("grams", "other_grams")).cast("bigint")
         links = whole.where(suffices(overlap, F.col("sum"), self.percent))
-        return self.scratch.slim_table(links.select("node", "other"))
+        return self.scratch.gathered_table(links.select("node", "other"))
 
     def _with_both_sides(self, pairs: DataFrame, by_node: DataFrame) -> DataFrame:
         """Add the columns of ``by_node``, and for the other side with the prefix ``other_``."""
@@ -187,8 +187,8 @@ def _shared_buckets(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``node`` in each ``bucket`` that has several ``entries``."""
     postings = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = postings.groupBy("bucket").agg(F.count("*").alias("entries")).where("entries > 1")
-    shared = salted_lookup(postings, scratch.slim_table(sizes), "bucket", spread="node")
-    return scratch.slim_table(shared)
+    shared = salted_lookup(postings, scratch.gathered_table(sizes), "bucket", spread="node")
+    return scratch.gathered_table(shared)
 
 
 def _across_components(postings: DataFrame) -> DataFrame:

@@ -56,11 +56,14 @@ _CANDIDATE = pa.struct(
         "start": pa.int32(),
         "rule": pa.int32(),
         "end": pa.int32(),
+        "match_start": pa.int32(),
         "hash": pa.binary(),
         "looks_random": pa.bool_(),
     }
 )
-_CANDIDATES = "ARRAY<STRUCT<start: INT, rule: INT, end: INT, hash: BINARY, looks_random: BOOLEAN>>"
+_CANDIDATES = """ARRAY<STRUCT<
+    start: INT, rule: INT, end: INT, match_start: INT, hash: BINARY, looks_random: BOOLEAN
+>>"""
 
 
 def scan_secrets(
@@ -81,6 +84,7 @@ def scan_secrets(
     - ``placeholder``: it is specific to its owners but too regular to be generated.
 
     Matches of the `BASE_RULES` are listed whatever their verdict, `OPAQUE` ones only if live.
+    The whole match runs from ``match_start`` to ``end``, and includes the name in an assignment.
 
     Every row is scanned whole and gets its own result, whatever its id and however often it
     occurs; a null text has no secrets. A null ``repository`` or ``owner`` counts as one of its
@@ -104,7 +108,9 @@ def scan_secrets(
     )
     verdict = F.when(is_copied, "example").when(F.col("looks_random"), "live")
     kind = F.lit([rule.kind for rule in _RULES])[F.col("rule")]
-    secret = F.struct("kind", "start", "end", "hash", "n_repositories", "n_owners", "verdict")
+    secret = F.struct(
+        "kind", "start", "end", "hash", "match_start", "n_repositories", "n_owners", "verdict"
+    )
     per_row = (
         join_lookup(candidates, stored(holders, "secret-owners"), ["hash"], spread="row")
         .withColumns({"kind": kind, "verdict": verdict.otherwise("placeholder")})
@@ -123,7 +129,7 @@ def _scan(texts: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(_CANDIDATE))
 
 
-def _candidates(text: str) -> Iterator[tuple[int, int, int, bytes, bool]]:
+def _candidates(text: str) -> Iterator[tuple[int, int, int, int, bytes, bool]]:
     covered = np.zeros(len(text), bool)
     for number, rule in enumerate(_RULES):
         for match in re.finditer(rule.pattern, text, re.ASCII):
@@ -133,7 +139,8 @@ def _candidates(text: str) -> Iterator[tuple[int, int, int, bytes, bool]]:
             if rule == OPAQUE and (not _is_mixed(value) or covered[start:end].any()):
                 continue
             covered[start:end] = True
-            yield start, number, end, hashlib.sha256(value.encode()).digest(), _looks_random(value)
+            digest = hashlib.sha256(value.encode()).digest()
+            yield start, number, end, match.start(), digest, _looks_random(value)
 
 
 def _is_mixed(value: str) -> bool:

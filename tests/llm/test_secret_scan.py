@@ -76,7 +76,7 @@ def test_the_query_on_the_sample(spark, data_root):
     expected = []
     for doc in sample(data_root / "sf0.01", "documents").to_pylist():
         spans = sorted(
-            (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, least) in enumerate(rules)
             for match in re.finditer(pattern, doc["text"] or "", re.ASCII)
             if len(match[1]) >= least
@@ -90,3 +90,19 @@ def test_the_query_on_the_sample(spark, data_root):
     for row in rows:
         base = ",".join(span for span in row.spans.split(",") if not span.startswith("live:"))
         assert hashlib.sha256(base.encode()).hexdigest() == row.base_sha256
+
+
+def test_an_assignment_spans_its_whole_match(spark, tmp_path):
+    # Made-up credentials.
+    cases = {
+        f"😀é Api_Key\" : '{HEX}'": (1, 0, 1, "assign:3:31,hex:15:31"),
+        f"token={ACCESS} passwd=elevenchars": (1, 1, 0, "assign:0:24,access:6:24"),
+        None: (0, 0, 0, ""),
+    }
+    docs = rows_of(spark, DOCS, [(i, text, "owner", "repo") for i, text in enumerate(cases)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.document_secrets(spark, str(tmp_path)).collect())
+    assert [row[1:5] for row in rows] == [
+        (*counts, hashlib.sha256(base.encode()).hexdigest()) for *counts, base in cases.values()
+    ]
+    assert rows[0].spans == "assign:3:31,hex:15:31,live:15:31"

@@ -141,17 +141,17 @@ def _changed_metrics(
     """Fold ``postings`` into the team totals, and weighted ``selling`` records into the shops'."""
 
     def for_shops(records: DataFrame) -> DataFrame:
-        return totals.of_postings(journal.weighted_postings(records, rules), [_SHOP_GRAIN], rules)
+        weighted = journal.weighted_postings(records, rules)
+        return totals.of_single_postings(weighted, [_SHOP_GRAIN], rules)
 
-    def totals_of_ids(ranges: Sequence[tuple[int, int]]) -> DataFrame:
-        standing = overlay(target.read(_SELLING), selling.where("weight > 0"), _SELLING.keys)
-        return totals.merged(for_shops(standing.where(in_ranges("id", ranges))))
+    def search(ranges: Sequence[tuple[int, int]], _grains: Sequence[str]) -> DataFrame:
+        return for_shops(target.read(_SELLING).unionByName(selling).where(in_ranges("id", ranges)))
 
     shopless = postings.selectExpr("*", "bigint(NULL) AS shop_id", "1 AS weight")
     for_teams = totals.of_postings(shopless, ledger_tables.TEAM_GRAINS, rules)
     arrivals = for_teams.union(for_shops(selling))
     revisions = revisions_from(target, _SUMS, arrivals, totals.aggregates())
-    rows = ledger_tables.settle(revisions.select("new.*"), totals_of_ids).rows
+    rows = ledger_tables.settle(revisions.select("new.*"), search).rows
     return ledger_tables.team_tables(rows) | {
         ledger_tables.DAILY_SHOP_ACCOUNT: rows.where(F.col("metric") == _SHOP_GRAIN),
         # The totals are stored as mended, so no later load has to doubt their last entries.

@@ -6,8 +6,10 @@ saved, together with the cursors. An entry whose shop lands later is folded in a
 correction, which takes it out of one shop's totals and adds it to another's.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,16 +18,17 @@ from tallybook.functions import metric_keys
 from tallybook.jobs import ledger_tables
 from tallybook.jobs.backlog import RECHECKED_IDS
 from tallybook.jobs.journal_archive import WAITING, read_lookups
-from tallybook.jobs.merging import newer_revisions, revisions_from
-from tallybook.jobs.polling import HORIZON, IdCursor
+from tallybook.jobs.merging import newer_revisions
+from tallybook.jobs.polling import HORIZON, IdCursor, Poll
 from tallybook.operators.id_sets import drop_ids
 from tallybook.operators.intervals import LEAST_ID
 from tallybook.operators.joins import overlay
-from tallybook.operators.keyed import as_upserts, compare
+from tallybook.operators.keyed import as_upserts, combine, compare
 from tallybook.operators.ledger import journal, readings, totals
 from tallybook.operators.paging import in_ranges
+from tallybook.operators.stacking import stack
 from tallybook.rules import LEDGER_RULES, LedgerRules
-from tallybook.session import materialize, materialize_measured
+from tallybook.session import Stage, materialize, materialize_measured, run_together, staging
 from tallybook.sinks.partitions import by_days, by_id_range
 from tallybook.sinks.tables import KeyedTable, TableSet
 from tallybook.sources.folder import Source
@@ -62,6 +65,16 @@ _LATEST_READINGS = KeyedTable(
     by_id_range("account_id"),
     internal=True,
 )
+_STAGED = (
+    _SUMS,
+    _SELLING,
+    ledger_tables.TEAM_ACCOUNT,
+    ledger_tables.DAILY_TEAM_ACCOUNT,
+    ledger_tables.DAILY_TEAM_TO_TEAM,
+    ledger_tables.DAILY_SHOP_ACCOUNT,
+)
+
+_Upserts = dict[KeyedTable, DataFrame]
 
 
 def refresh_stat_tables(
@@ -82,18 +95,34 @@ def refresh_stat_tables(
         rechecked_ids: shop rows have no id to poll by, so an entry's shop is looked up again until
             the journal has moved on by this many ids. None looks at every entry again.
     """
-    loads, upserts, cursors = {}, {}, {}
-    for name in (JOURNAL, READINGS):
+    cursors = {}
+
+    def polled(name: str) -> Poll:
         poll = IdCursor(target, name, horizon).poll(source, (through or {}).get(name))
-        loads[name], upserts = poll.rows, upserts | poll.upserts
         if poll.row_count or name not in target.cursors:
-            cursors |= poll.cursors
-    if READINGS in cursors:
-        upserts |= _changed_balances(target, loads[READINGS])
-    moved = _moved_entries(source, target, rechecked_ids)
-    if JOURNAL in cursors or target.has_rows(WAITING) or moved is not None:
-        upserts |= _counted(source, target, loads[JOURNAL], moved, rules)
-    return target.commit(upsert=upserts, cursors=cursors)
+            cursors.update(poll.cursors)
+        return poll
+
+    def together(*steps: Callable[[], _Upserts]) -> _Upserts:
+        return reduce(or_, run_together(target.spark, *steps))
+
+    def from_readings() -> _Upserts:
+        poll = polled(READINGS)
+        if READINGS not in cursors:
+            return poll.upserts
+        return together(poll.find_gaps, partial(_changed_balances, target, poll.rows))
+
+    def from_journal(stage: Stage) -> _Upserts:
+        find_moved = partial(_moved_entries, source, target, rechecked_ids)
+        poll, moved = run_together(target.spark, partial(polled, JOURNAL), find_moved)
+        if JOURNAL not in cursors and not target.has_rows(WAITING) and moved is None:
+            return poll.upserts
+        count = partial(_counted, source, target, poll.rows, moved, rules, stage)
+        return together(poll.find_gaps, count)
+
+    with staging(target.spark) as stage:
+        upserts = together(from_readings, partial(from_journal, stage))
+        return target.commit(upsert=upserts, cursors=cursors, staged=_STAGED)
 
 
 def _moved_entries(source: Source, target: TableSet, ids: int | None) -> DataFrame | None:
@@ -110,8 +139,13 @@ def _moved_entries(source: Source, target: TableSet, ids: int | None) -> DataFra
 
 
 def _counted(
-    source: Source, target: TableSet, load: DataFrame, moved: DataFrame | None, rules: LedgerRules
-) -> dict[KeyedTable, DataFrame]:
+    source: Source,
+    target: TableSet,
+    load: DataFrame,
+    moved: DataFrame | None,
+    rules: LedgerRules,
+    stage: Stage,
+) -> _Upserts:
     """What new, waiting and ``moved`` entries change. Only selling ones are joined to shops."""
     waiting = target.read(WAITING)
     entries = load.union(waiting)
@@ -125,19 +159,19 @@ def _counted(
     is_selling = F.col("account_key").isin(*rules.selling_accounts) & journal.is_sided()
     enriched = journal.enrich(ready, transactions, accounts, shops, rules).where(is_selling)
     counted_at = F.greatest("id", F.lit(target.cursors.get(JOURNAL)))
-    selling = materialize(journal.first_records(enriched).withColumn("counted_at", counted_at))
+    selling = stage(journal.first_records(enriched).withColumn("counted_at", counted_at))
     if moved is not None:
         selling = selling.unionByName(moved)
     postings = journal.booked_postings(ready, transactions, accounts, rules)
-    return _changed_metrics(target, postings, selling, rules) | {
+    return _changed_metrics(target, postings, selling, rules, stage) | {
         _SELLING: selling.where("weight > 0"),
         WAITING: as_upserts(compare(waiting, early, WAITING.keys)),
     }
 
 
 def _changed_metrics(
-    target: TableSet, postings: DataFrame, selling: DataFrame, rules: LedgerRules
-) -> dict[KeyedTable, DataFrame]:
+    target: TableSet, postings: DataFrame, selling: DataFrame, rules: LedgerRules, stage: Stage
+) -> _Upserts:
     """Fold ``postings`` into the team totals, and weighted ``selling`` records into the shops'."""
 
     def for_shops(records: DataFrame) -> DataFrame:
@@ -149,9 +183,10 @@ def _changed_metrics(
 
     shopless = postings.selectExpr("*", "bigint(NULL) AS shop_id", "1 AS weight")
     for_teams = totals.of_postings(shopless, ledger_tables.TEAM_GRAINS, rules)
-    arrivals = for_teams.union(for_shops(selling))
-    revisions = revisions_from(target, _SUMS, arrivals, totals.aggregates())
-    rows = ledger_tables.settle(revisions.select("new.*"), search).rows
+    changed = totals.merged(for_teams.union(for_shops(selling)))
+    if target.has_rows(_SUMS):
+        changed = _with_stored_totals(target, stage(changed))
+    rows = ledger_tables.settle(changed, search, stage).rows
     return ledger_tables.team_tables(rows) | {
         ledger_tables.DAILY_SHOP_ACCOUNT: rows.where(F.col("metric") == _SHOP_GRAIN),
         # The totals are stored as mended, so no later load has to doubt their last entries.
@@ -159,7 +194,16 @@ def _changed_metrics(
     }
 
 
-def _changed_balances(target: TableSet, new_readings: DataFrame) -> dict[KeyedTable, DataFrame]:
+def _with_stored_totals(target: TableSet, arrivals: DataFrame) -> DataFrame:
+    """The staged totals of a load, each merged with what its group had so far."""
+    batch = _SUMS.probe(arrivals, staged=True)
+    stored = batch.candidates(target.read_around(_SUMS, batch))
+    both = stack(arrivals.withColumn("arrived", F.lit(True)), stored)
+    merged = combine(both, totals.GROUP, totals.aggregates() | {"arrived": F.max("arrived")})
+    return merged.where("arrived").drop("arrived")
+
+
+def _changed_balances(target: TableSet, new_readings: DataFrame) -> _Upserts:
     """Total the teams anew from one row per account, since an account may have changed its team."""
     arrivals = readings.latest_readings(new_readings)
     revisions = newer_revisions(target, _LATEST_READINGS, arrivals, readings.READING_ORDER)

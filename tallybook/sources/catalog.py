@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.operators.paging import next_load
+from tallybook.session import materialize
 from tallybook.sources.folder import Source
 from tallybook.sources.schemas import as_declared
 
@@ -30,8 +31,8 @@ class CatalogSource(Source):
         return as_declared(self.spark.table(qualified), name)
 
     def load(self, name: str, after: int | None, through: int | None = None) -> DataFrame:
-        """The rows above ``after`` and up to ``through``, without any that are added later."""
-        return next_load(self.table(name), after, through)[0]
+        """The rows above ``after`` and up to ``through``, fetched once so that none joins later."""
+        return materialize(next_load(self.table(name), after, through)[0])
 
     def snapshot(self, *names: str) -> list[DataFrame]:
         """The tables as the catalog has them now. It can't give one moment across tables."""

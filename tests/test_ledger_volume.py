@@ -1,8 +1,15 @@
 """The ledger jobs shuffle and copy no more rows than their results need."""
 
+from pathlib import Path
+
+import pytest
+
 from tallybook.jobs import ledger_tables
 from tallybook.jobs.journal_archive import JournalArchive
+from tallybook.jobs.stat_tables import refresh_stat_tables
 from tallybook.operators.ledger import journal, totals
+from tallybook.session import shared_folder
+from tests.books import entry
 from tests.support import assert_same_rows, frame, plan_of
 
 
@@ -20,6 +27,15 @@ def corrected_archive(spark, path):
     return archive
 
 
+@pytest.fixture
+def copied(spark, monkeypatch):
+    """The columns of everything that is checkpointed."""
+    kind, columns = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda r: columns.extend(r.columns) or checkpoint(r))
+    return columns
+
+
 def test_postings_are_added_up_before_they_are_repeated_for_each_grain(spark, tmp_path):
     archive = corrected_archive(spark, tmp_path)
     partial = ledger_tables.Tally(archive, grains=ledger_tables.TEAM_GRAINS).singly
@@ -40,3 +56,12 @@ def test_a_changed_shop_searches_the_archive_for_shop_groups_only(spark, tmp_pat
     assert_same_rows(both, [(None, 20, 2), (7, 10, 1), (8, 10, 2)])
     monkeypatch.delattr(type(archive.entries), "between")
     assert_same_rows(settled("team_account"), [(None, 20, 2)])
+
+
+def test_a_load_stages_its_totals_without_further_copies(spark, books, target, copied):
+    for amount in (3, 4):
+        books.post(entry("cash", amount))
+        refresh_stat_tables(books.source, target)
+    assert_same_rows(target.read(ledger_tables.DAILY_TEAM_ACCOUNT).select("balance"), [(7,)])
+    assert "entry_count" not in copied
+    assert not list(Path(shared_folder(spark)).glob("staging-*"))

@@ -20,10 +20,10 @@ from tallybook.jobs.backlog import RECHECKED_IDS
 from tallybook.jobs.journal_archive import WAITING, read_lookups
 from tallybook.jobs.merging import newer_revisions
 from tallybook.jobs.polling import HORIZON, IdCursor, Poll
-from tallybook.operators.id_sets import drop_ids
+from tallybook.operators.id_sets import IdSet
 from tallybook.operators.intervals import LEAST_ID
 from tallybook.operators.joins import overlay
-from tallybook.operators.keyed import as_upserts, combine, compare
+from tallybook.operators.keyed import DELETED, as_upserts, combine, compare
 from tallybook.operators.ledger import journal, readings, totals
 from tallybook.operators.paging import in_ranges
 from tallybook.operators.stacking import stack
@@ -113,7 +113,7 @@ def refresh_stat_tables(
         return together(poll.find_gaps, partial(_changed_balances, target, poll.rows))
 
     def from_journal(stage: Stage) -> _Upserts:
-        find_moved = partial(_moved_entries, source, target, rechecked_ids)
+        find_moved = partial(_moved_entries, source, target, rechecked_ids, stage)
         poll, moved = run_together(target.spark, partial(polled, JOURNAL), find_moved)
         if JOURNAL not in cursors and not target.has_rows(WAITING) and moved is None:
             return poll.upserts
@@ -125,7 +125,9 @@ def refresh_stat_tables(
         return target.commit(upsert=upserts, cursors=cursors, staged=_STAGED)
 
 
-def _moved_entries(source: Source, target: TableSet, ids: int | None) -> DataFrame | None:
+def _moved_entries(
+    source: Source, target: TableSet, ids: int | None, stage: Stage
+) -> DataFrame | None:
     """The corrections of the selling entries that have since got a greater shop, if any has."""
     if not target.has_rows(_SELLING):
         return None
@@ -134,7 +136,7 @@ def _moved_entries(source: Source, target: TableSet, ids: int | None) -> DataFra
         records = records.where(F.col("counted_at") > settled)
     _, accounts, shops = read_lookups(source, records)
     corrections = journal.corrections(records, accounts, shops)
-    corrections, seen = materialize_measured(corrections, count=F.count("*"))
+    corrections, seen = materialize_measured(corrections, stage, count=F.count("*"))
     return corrections if seen["count"] else None
 
 
@@ -153,8 +155,9 @@ def _counted(
     transactions, accounts, shops = read_lookups(source, referring)
     unfiled = journal.lacking(entries, accounts.selectExpr("id AS account_id"))
     unbooked = journal.early_entries(entries, transactions)
-    early = materialize(unbooked.unionByName(unfiled).distinct())
-    ready = drop_ids(entries, early.select("id"), spread="id")
+    early = stage(unbooked.unionByName(unfiled).distinct())
+    early_ids = IdSet.of(early, "id")
+    ready = early_ids.others(entries, spread="id")
 
     is_selling = F.col("account_key").isin(*rules.selling_accounts) & journal.is_sided()
     enriched = journal.enrich(ready, transactions, accounts, shops, rules).where(is_selling)
@@ -165,10 +168,19 @@ def _counted(
     postings = journal.booked_postings(ready, transactions, accounts, rules)
     return _changed_metrics(target, postings, selling, rules, stage) | {
         _SELLING: selling.where("weight > 0"),
-        WAITING: as_upserts(compare(waiting, early, WAITING.keys)),
+        WAITING: _changed_waiting(target, early, early_ids),
     }
 
 
+def _changed_waiting(target: TableSet, early: DataFrame, early_ids: IdSet) -> DataFrame:
+    """The upserts that leave just ``early`` waiting. Entries never change, so their ids tell."""
+    if not target.has_rows(WAITING):
+        return early
+    waiting = target.read(WAITING)
+    new = IdSet.of(waiting, "id").others(early, spread="id").withColumn(DELETED, F.lit(False))
+    return new.unionByName(early_ids.others(waiting, spread="id").withColumn(DELETED, F.lit(True)))
+
+
 def _changed_metrics(
     target: TableSet, postings: DataFrame, selling: DataFrame, rules: LedgerRules, stage: Stage
 ) -> _Upserts:

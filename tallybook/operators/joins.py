@@ -6,6 +6,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tallybook.operators.hot_keys import HotKeys
 from tallybook.operators.sizes import can_broadcast, can_hash, estimated_bytes, total_bytes
@@ -74,6 +75,7 @@ class Probe:
             skips most of a table that is sorted by that key.
         is_small: whether the keys can be broadcast, which spares the table a shuffle.
         partitions: the table's partitions in which the keys fall, if the keys decide that.
+        is_by_id: whether there is a single key, a long integer that no row of the batch lacks.
     """
 
     rows: DataFrame
@@ -82,6 +84,7 @@ class Probe:
     is_small: bool
     row_count: int
     partitions: frozenset[int] | None
+    is_by_id: bool
 
     @classmethod
     def measure(
@@ -103,6 +106,7 @@ class Probe:
             "high": F.max(leading).cast("string"),
             "size": total_bytes(*keys),
             "count": F.count("*"),
+            "nulls": F.count_if(leading.isNull()),
             "partitions": F.collect_set(F.expr(partition or "0")),
         }
         if staged:
@@ -113,7 +117,8 @@ class Probe:
         in_range = leading.between(low, high) | leading.isNull()
         is_small = can_broadcast(rows.sparkSession, seen["size"])
         partitions = frozenset(seen["partitions"]) if partition else None
-        return cls(stored, keys, in_range, is_small, seen["count"], partitions)
+        is_by_id = len(keys) == 1 and key_type == LongType() and not seen["nulls"]
+        return cls(stored, keys, in_range, is_small, seen["count"], partitions, is_by_id)
 
     def matches(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that have one of the batch's keys."""

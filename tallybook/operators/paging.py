@@ -1,6 +1,8 @@
 """Reading append-only tables in order of a rising id."""
 
+import math
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from tallybook.session import materialize
 
 # A batch's ids are described by about this many ranges at most.
 COVERING_RANGES = 32
+# A value is compared with this many ranges, or groups of ranges, at each level of a search.
+RANGES_PER_LEVEL = 8
 
 
 def id_range(
@@ -66,8 +70,16 @@ def covering_ranges(
 
 def in_ranges(column: str, ranges: Sequence[tuple[int, int]]) -> Column:
     """Whether a column lies in one of ``ranges``. This is pushed into Parquet and JDBC scans."""
-    tests = [f"({column} >= {low}L AND {column} <= {high}L)" for low, high in ranges]
-    return F.expr(" OR ".join(tests) or "false")
+    return F.expr(_range_search(column, sorted(ranges)) if ranges else "false")
+
+
+def _range_search(column: str, ranges: Sequence[tuple[int, int]]) -> str:
+    """Sorted ranges, nested in groups whose bounds spare a row the tests of all the others."""
+    size, tests = math.ceil(len(ranges) / RANGES_PER_LEVEL), []
+    for group in batched(ranges, size):
+        bounds = f"{column} >= {group[0][0]}L AND {column} <= {max(high for _, high in group)}L"
+        tests.append(f"{bounds} AND ({_range_search(column, group)})" if group[1:] else bounds)
+    return " OR ".join(f"({test})" for test in tests)
 
 
 def with_cursor(rows: DataFrame, cursor: int | None) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybook.files import Folder
+from tallybook.operators.id_sets import IdSet
 from tallybook.operators.joins import Probe
 from tallybook.operators.keyed import DELETED, as_upserts, compare
 from tallybook.session import run_together
@@ -356,7 +357,7 @@ class TableSet:
         if not batch.row_count:
             return self._stored(table.name), 0
         folders, touched = self._folders(table), self._touched(table, batch)
-        staying = batch.others(self._scan(table.schema, touched.values()))
+        staying = _staying(self._scan(table.schema, touched.values()), batch)
         rows = staying.withColumn(DELETED, F.lit(False)).unionByName(batch.rows)
         stored, _ = self._write_pieces(table, rows, touched)
         stored["folders"] |= {label: folders[label] for label in folders.keys() - touched.keys()}
@@ -370,6 +371,15 @@ def checked_target(schema: str) -> str:
     return schema
 
 
+def _staying(stored: DataFrame, batch: Probe) -> DataFrame:
+    """The ``stored`` rows that a batch leaves alone. Ids too many to broadcast are packed."""
+    if batch.is_small or not batch.is_by_id:
+        return batch.others(stored)
+    key = F.col(batch.keys[0]).alias("id")
+    rows = stored.select(key, F.struct("*").alias("row"))
+    return IdSet.of(batch.rows.select(key), "id").others(rows, spread="id").select("row.*")
+
+
 def _conformed(table: KeyedTable, rows: DataFrame) -> DataFrame:
     """``rows`` with the table's declared columns and types, and with ``DELETED``."""
     declared = StructType.fromDDL(table.schema)

@@ -7,6 +7,7 @@ import pytest
 from tallybook.jobs import ledger_tables
 from tallybook.jobs.journal_archive import JournalArchive
 from tallybook.jobs.stat_tables import refresh_stat_tables
+from tallybook.operators import paging
 from tallybook.operators.ledger import journal, totals
 from tallybook.session import shared_folder
 from tests.books import entry
@@ -65,3 +66,20 @@ def test_a_load_stages_its_totals_without_further_copies(spark, books, target, c
     assert_same_rows(target.read(ledger_tables.DAILY_TEAM_ACCOUNT).select("balance"), [(7,)])
     assert "entry_count" not in copied
     assert not list(Path(shared_folder(spark)).glob("staging-*"))
+
+
+def test_an_id_is_compared_with_few_of_many_ranges(monkeypatch):
+    class CountedId(int):
+        tests = 0
+
+        def __ge__(self, low):
+            self.tests += 1
+            return int(self) >= low
+
+    ranges = [(i, i + 3) for i in range(2550, -20, -10)] + [(95, 400)]
+    monkeypatch.setattr(paging.F, "expr", str.lower)
+    condition = compile(paging.in_ranges("id", ranges).replace("l", ""), "ranges", "eval")
+    for number in range(-30, 2570):
+        counted = CountedId(number)
+        assert eval(condition, {"id": counted}) == any(a <= number <= b for a, b in ranges)
+        assert counted.tests <= 40

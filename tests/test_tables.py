@@ -132,3 +132,12 @@ def test_the_latest_update_wins_in_any_order_of_batches(spark, target):
     assert (changed, target.revision(SCORES.name)) == ([2, 1, 0], 2)
     assert_same_rows(target.read(SCORES), [(1, "a", 7), (2, "b", 6), (3, None, 2)])
     assert_same_rows(target.changes_since(SCORES.name, 1), [(3, None, 2, False)])
+
+
+@pytest.mark.parametrize("key", [64, None])
+def test_a_large_upsert_by_id_replaces_just_its_keys(spark, target, no_broadcast, key):
+    table = KeyedTable("words", ("word",), "word BIGINT, bits STRING", by_id_range("word"))
+    before, batch = dict.fromkeys([None, -1, 0, 63, 64], "old"), dict.fromkeys([-1, 5, key], "new")
+    for rows in (before, batch):
+        target.commit(upsert={table: frame(spark, table.schema, list(rows.items()))})
+    assert_same_rows(target.read(table), list((before | batch).items()))

@@ -117,8 +117,9 @@ class JournalArchive:
         for rows in ready.values():
             rows = self.entries.unseen(rows)
             entries = IdSet.of(rows, "id").others(entries, spread="id").unionByName(rows)
-        enriched = journal.enrich(entries, *lookups, self.rules)
-        if self._account_keys is not None:
+        is_thinned = self._account_keys is not None
+        enriched = journal.enrich(entries, *lookups, self.rules, accounts_first=is_thinned)
+        if is_thinned:
             enriched = enriched.where(F.col("account_key").isin(*self._account_keys))
         count = self.entries.extend(journal.first_records(enriched), self._quarantine)
 

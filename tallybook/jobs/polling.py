@@ -15,7 +15,7 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.operators.intervals import LEAST_ID, runs_of, subtract, within
+from tallybook.operators.intervals import LEAST_ID, count_within, runs_of, subtract, within
 from tallybook.operators.keyed import as_upserts, compare
 from tallybook.operators.paging import covering_ranges, in_ranges
 from tallybook.operators.stacking import stack
@@ -128,7 +128,7 @@ class IdCursor:
         seen = subtract(self._interval(LEAST_ID, self.position), self._unseen())
         gaps = self.gaps().selectExpr("first_id", "last_id", "'gap' AS state")
         runs = gaps.union(seen.withColumn("state", F.lit("seen")))
-        counts = within(stored.select("id"), seen).groupBy("first_id").count()
+        counts = count_within(stored, seen)
         return runs.join(counts, "first_id", "left").select(
             *runs.columns, F.zeroifnull("count").alias("archived_count")
         )
@@ -141,7 +141,7 @@ class IdCursor:
         if len(ranges) > ASKED_RANGES:
             ranges = covering_ranges(gaps, "last_id", since="first_id", count=ASKED_RANGES)
         asked = source.table(self.table).where(in_ranges("id", ranges))
-        return within(asked, gaps).drop("first_id")
+        return within(asked, gaps)
 
     def _interval(self, first: int, last: int | None) -> DataFrame:
         ends = (F.lit(end).cast("bigint") for end in (first, last))

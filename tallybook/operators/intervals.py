@@ -6,7 +6,7 @@ There may be as many intervals as ids, so none of this needs them in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.operators.id_sets import pack_ids
+from tallybook.operators.id_sets import IdSet, pack_ids
 from tallybook.operators.joins import join_lookup
 from tallybook.operators.ordered import Ordering
 from tallybook.operators.stacking import stack
@@ -20,7 +20,27 @@ _BYTES_PER_CELL = 40
 
 
 def within(rows: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The ``rows`` whose ``id`` lies in an interval, each with that interval's ``first_id``.
+    """The ``rows`` whose ``id`` lies in an interval. Only their packed ids meet the intervals."""
+    inside = _cut_to(materialize(pack_ids(rows, "id")), intervals)
+    words = inside.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    return IdSet.of_words(words, "id").matches(rows, spread="id")
+
+
+def count_within(rows: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The ``first_id`` of each interval that holds some of ``rows``, and the ``count`` of those."""
+    words, seen = materialize_measured(
+        pack_ids(rows.dropna(subset=["id"]), "id", F.count("*").alias("row_count")),
+        repeats=F.bool_or(F.col("row_count") > F.bit_count("bits")),
+    )
+    if seen["repeats"]:
+        # A bitmap would count a repeated id once, so each row gets a word of its own.
+        words = rows.selectExpr("shiftright(id, 6) AS word", "shiftleft(1L, int(id & 63)) AS bits")
+    inside = _cut_to(words.select("word", "bits"), intervals)
+    return inside.groupBy("first_id").agg(F.sum(F.bit_count("bits")).alias("count"))
+
+
+def _cut_to(words: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Each ``word`` with the ``bits`` that lie in an interval, and that interval's ``first_id``.
 
     Every interval is filed in the finest grid in which it touches at most two cells. A cell then
     holds at most 64 intervals, and an equi-join on the cell leaves few to test.
@@ -35,11 +55,15 @@ def within(rows: DataFrame, intervals: DataFrame) -> DataFrame:
         grids=F.collect_set("_grid"),
         count=F.count("*"),
     )
-    in_each_grid = rows.withColumn("_grid", F.explode(F.lit(seen["grids"]).cast("array<int>")))
-    placed = in_each_grid.withColumn("_cell", F.expr("shiftright(id, _grid)"))
+    in_each_grid = words.withColumn("_grid", F.explode(F.lit(seen["grids"]).cast("array<int>")))
+    placed = in_each_grid.withColumn("_cell", F.expr("shiftright(word, _grid - 6)"))
     size = _BYTES_PER_CELL * seen["count"]
-    near = join_lookup(placed, cells, ["_grid", "_cell"], spread="id", lookup_bytes=size)
-    return near.where("id BETWEEN first_id AND last_id").select(*rows.columns, "first_id")
+    near = join_lookup(placed, cells, ["_grid", "_cell"], spread="word", lookup_bytes=size)
+    overlapping = near.where("word BETWEEN shiftright(first_id, 6) AND shiftright(last_id, 6)")
+    since = "shiftleft(-1L, IF(word = shiftright(first_id, 6), int(first_id & 63), 0))"
+    until = "shiftrightunsigned(-1L, IF(word = shiftright(last_id, 6), 63 - int(last_id & 63), 0))"
+    cut = overlapping.selectExpr("word", f"bits & {since} & {until} AS bits", "first_id")
+    return cut.where("bits != 0")
 
 
 def runs_of(rows: DataFrame) -> DataFrame:

@@ -86,11 +86,16 @@ def enrich(
     accounts: DataFrame,
     transaction_shops: DataFrame | None = None,
     rules: LedgerRules = LEDGER_RULES,
+    accounts_first: bool = True,
 ) -> DataFrame:
     """The entries of transactions booked after the cutoff, with their lookups attached.
 
     Given ``transaction_shops``, an entry also gets its transaction's greatest ``shop_id``.
     Transactions and shops are combined first, so the journal is shuffled only once.
+
+    Args:
+        accounts_first: attach the accounts before that shuffle, so that a filter on them thins it.
+            A caller that keeps all accounts shuffles narrower rows without.
     """
     lookup = booked_transactions(transactions, rules)
     if transaction_shops is not None:
@@ -100,7 +105,9 @@ def enrich(
             .agg(*(F.max(name).alias(name) for name in ("transaction_created", "shop_id")))
             .where("transaction_created IS NOT NULL")
         )
-    # Accounts come first, so that a filter on them thins the journal before it is shuffled.
+    if not accounts_first:
+        booked = join_lookup(entries, lookup, ["transaction_id"], spread="id")
+        return with_account(booked, accounts, measure_on=entries)
     filed = with_account(entries, accounts)
     return join_lookup(filed, lookup, ["transaction_id"], spread="id", measure_on=entries)
 

@@ -10,9 +10,10 @@ from tallybook.jobs import backlog, polling
 from tallybook.jobs.journal_archive import JournalArchive
 from tallybook.jobs.polling import IdCursor
 from tallybook.jobs.stat_tables import refresh_stat_tables
-from tallybook.operators.intervals import LEAST_ID
+from tallybook.operators.intervals import LEAST_ID, count_within, within
+from tallybook.session import session_settings
 from tallybook.streaming.inventory import inventory_archive
-from tests.support import assert_same_rows, reopened, tuples
+from tests.support import assert_same_rows, frame, plan_of, reopened, tuples
 
 GREATEST_ID = 2**63 - 1
 
@@ -100,3 +101,17 @@ def test_an_empty_source_has_no_coverage(landing, target):
     cursor = IdCursor(target, "inventory_log")
     cursor.advance(cursor.poll(landing.source))
     assert cursor.coverage(landing.source.table("inventory_log")).isEmpty()
+
+
+@pytest.mark.parametrize("repeated", [[], [0, 0, 200]])
+def test_rows_are_found_in_many_gaps_without_being_shuffled(spark, repeated):
+    ids = [LEAST_ID, *range(-130, 400), GREATEST_ID, *repeated]
+    ranges = [(LEAST_ID, -70), *((i, i + 1) for i in range(-66, 130, 3)), (191, GREATEST_ID)]
+    rows = frame(spark, "id BIGINT", [(i,) for i in ids])
+    gaps = frame(spark, "first_id BIGINT, last_id BIGINT", ranges)
+    inside = {low: [(i,) for i in ids if low <= i <= high] for low, high in ranges}
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        found = within(rows, gaps)
+        assert "hashpartitioning" not in plan_of(found)
+        assert_same_rows(found, sum(inside.values(), []))
+        assert_same_rows(count_within(rows, gaps), [(low, len(inside[low])) for low in inside])

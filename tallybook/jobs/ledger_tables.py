@@ -8,6 +8,7 @@ rebuilding over tables that survived, therefore gives the same tables. Each row
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from tallybook.operators.ledger.journal import standing, weighted_postings
 from tallybook.operators.ledger.metrics import SHOP_GRAINS
 from tallybook.operators.steps import Chain, run_chain
 from tallybook.rules import PAYABLE, RECEIVABLE
-from tallybook.session import Stage, materialize, materialize_measured
+from tallybook.session import Stage, materialize, materialize_measured, run_together, staging
 from tallybook.sinks.partitions import by_days, by_id_range
 from tallybook.sinks.tables import KeyedTable, TableSet
 from tallybook.sources.segments import Offset
@@ -138,13 +139,13 @@ class Tally:
         """Records as partial totals, ready to be `totals.merged`."""
         return totals.of_postings(self.postings(records), self.grains, self.archive.rules)
 
-    def settled(self, changed: DataFrame) -> "Changes":
+    def settled(self, changed: DataFrame, stage: Stage = materialize) -> "Changes":
         """A batch's changed totals, with what corrections took from them made good."""
         if not self.steps:
             # A counted entry only ever changes its shop, so it is back in all its other groups.
             left = F.when(F.col("metric").isin(*SHOP_GRAINS), F.col("retracted_id"))
             changed = changed.withColumn("retracted_id", left)
-        return settle(changed, self._search)
+        return settle(changed, self._search, stage)
 
     def description(self) -> dict[str, list[str]]:
         """What two tallies must agree on for one to go on from the other's totals."""
@@ -184,14 +185,19 @@ def settle(changed: DataFrame, search: totals.Search, stage: Stage = materialize
 def publish_metrics(target: TableSet, changed: DataFrame, as_of: date, tally: Tally) -> None:
     """Upsert changed totals, with all that follows from them, in one commit."""
     close_through(target, as_of)
-    if (changes := tally.settled(changed)).is_empty:
-        return
-    upserts = _by_table(changes.rows, tally)
-    upserts |= _differences(_with_mirrors(target, upserts[DAILY_TEAM_TO_TEAM]))
-    upserts[SHOP_CLOSING_BALANCE] = _restated_balances(target, changes, as_of)
-    entry_ids = {changes.last_entry_id, target.cursors.get(LAST_ENTRY)} - {None}
-    cursors = {LAST_ENTRY: max(entry_ids, default=None), CLOSED_THROUGH: as_of.isoformat()}
-    target.commit(upsert=upserts, cursors=cursors)
+    with staging(target.spark) as stage:
+        if (changes := tally.settled(changed, stage)).is_empty:
+            return
+        tables = _by_table(changes.rows, tally)
+        debts, balances = run_together(
+            target.spark,
+            partial(_with_mirrors, target, tables[DAILY_TEAM_TO_TEAM]),
+            partial(_restated_balances, target, changes, as_of),
+        )
+        upserts = tables | _differences(debts) | {SHOP_CLOSING_BALANCE: balances}
+        entry_ids = {changes.last_entry_id, target.cursors.get(LAST_ENTRY)} - {None}
+        cursors = {LAST_ENTRY: max(entry_ids, default=None), CLOSED_THROUGH: as_of.isoformat()}
+        target.commit(upsert=upserts, cursors=cursors, staged=tables)
 
 
 def publish_shop_days(target: TableSet, changed: DataFrame, as_of: date, tally: Tally) -> None:

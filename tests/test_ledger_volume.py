@@ -11,7 +11,7 @@ from tallybook.operators import paging
 from tallybook.operators.ledger import journal, totals
 from tallybook.session import shared_folder
 from tests.books import entry
-from tests.support import assert_same_rows, frame, plan_of
+from tests.support import assert_same_rows, day, frame, plan_of
 
 
 def record(id, shop, revision=0, weight=1):
@@ -83,3 +83,13 @@ def test_an_id_is_compared_with_few_of_many_ranges(monkeypatch):
         counted = CountedId(number)
         assert eval(condition, {"id": counted}) == any(a <= number <= b for a, b in ranges)
         assert counted.tests <= 40
+
+
+def test_a_live_batch_stages_its_totals_without_further_copies(spark, tmp_path, target, copied):
+    tally = ledger_tables.Tally(corrected_archive(spark, tmp_path))
+    changed = totals.merged(tally.singly(tally.archive.entries.read()))
+    ledger_tables.publish_metrics(target, changed, day("2026-01-10"), tally)
+    closed = target.read(ledger_tables.SHOP_CLOSING_BALANCE)
+    assert_same_rows(closed.select("shop_id", "last_balance"), [(7, 10), (8, 10)])
+    assert "entry_count" not in copied
+    assert not list(Path(shared_folder(spark)).glob("staging-*"))

Read each later journal batch once in live_metric_export

Symptom: live_metric_export recomputed every journal batch after the first for each pass that archives it, and scanned the transactions up to three times a batch.
Evidence: At sf0.1 it read 11,267,922 rows, with 58 broadcast joins, 91 MB of shuffle and 38 CPU seconds (both runs with MALLOC_ARENA_MAX=2, to fit a 1,500 MB Spark driver).
Fix: JournalArchive.store keeps a later batch, and the transactions that it names, for all its passes. The first batch is all of history and is still read in place.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1837 -> 1677 s, shuffle 6.18 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 7.26 -> 4.19 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 159 -> 159 MB; at 6 GB of input CPU 7047 -> 5542 s, shuffle 70.80 -> 51.44 GB, spill 0.00 -> 0.00 GB, read 35.84 -> 22.54 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2208 -> 1886 s, shuffle 7.49 -> 6.92 GB, spill 0.00 -> 0.00 GB, read 8.84 -> 5.03 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 155 -> 155 MB.

@@ -98,9 +98,11 @@ class JournalArchive:
         An entry joins the waiting ones before the cursor can pass it, and leaves them only once it
         is archived or corrected, so a stop between the steps loses none.
         """
-        state, entries = self._state("main"), self.entries.unseen(entries)
+        state, entries = self._state("main"), self._unarchived(entries)
         referring = stack(entries, state.read(WAITING), state.read(UNFILED))
         lookups = read_lookups(source, None if self.entries.cursor() is None else referring)
+        if self.entries.cursor() is not None:
+            lookups = _referred_to(lookups, referring)
         landed = {
             WAITING: lookups[0].selectExpr("id AS transaction_id"),
             UNFILED: lookups[1].selectExpr("id AS account_id"),
@@ -154,6 +156,15 @@ class JournalArchive:
             return 0
         return self._correct(self.entries.between([(last - ids + 1, last)]), source)
 
+    def _unarchived(self, entries: DataFrame) -> DataFrame:
+        """The ``entries`` that aren't archived yet, computed once for all the passes over them.
+
+        A first batch is all of history and needs few passes, so it is read in place instead.
+        """
+        batch = entries if self.entries.cursor() is None else materialize(entries)
+        unseen = self.entries.unseen(batch)
+        return batch if unseen is batch else materialize(unseen)
+
     def _correct(self, records: DataFrame, source: Source) -> int:
         _, accounts, shops = read_lookups(source, records)
         corrections = journal.corrections(journal.standing(records), accounts, shops)
@@ -184,6 +195,22 @@ def read_lookups(source: Source, entries: DataFrame | None) -> list[DataFrame]:
     return [transactions, accounts, shops]
 
 
+def _referred_to(lookups: list[DataFrame], entries: DataFrame) -> list[DataFrame]:
+    """The ``lookups`` with just the transactions that ``entries`` name, read once for all uses.
+
+    Waiting entries lie all over the journal, so the stretches around them span most of its history.
+    Where the names are too many to broadcast, picking them out would cost more than it saves.
+    """
+    transactions, accounts, shops = lookups
+    if is_small(transactions):
+        return lookups
+    named = IdSet.of(entries, "transaction_id")
+    if not named.is_small():
+        return lookups
+    transactions = materialize(named.pick(transactions, "id"))
+    return [transactions, accounts, named.pick(shops, "transaction_id")]
+
+
 def _no_longer_waiting(
     state: TableSet, landed: dict[KeyedTable, DataFrame]
 ) -> dict[KeyedTable, DataFrame]:

@@ -5,14 +5,14 @@ leaves up to 64 times fewer rows to move, sort or broadcast. Sparse ids lose not
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.operators.joins import join_lookup
-from tallybook.operators.sizes import is_small
+from tallybook.operators.sizes import can_broadcast, is_small
 from tallybook.session import materialize_measured
 
 _BYTES_PER_COLUMN = 8
@@ -73,6 +73,20 @@ class IdSet:
         joined = self._joined(facts, "left", spread, None)
         return joined.where(~self._is_listed()).drop("bits")
 
+    def is_small(self) -> bool:
+        """Whether the set can be broadcast."""
+        size = _BYTES_PER_COLUMN * len(self.words.columns) * self.word_count
+        return can_broadcast(self.words.sparkSession, size)
+
+    def pick(self, lookup: DataFrame, key: str) -> DataFrame:
+        """The rows of ``lookup`` whose column ``key`` is in a set that `is_small`.
+
+        Unlike `matches`, this leaves Spark's estimate of their size as it is, which decides how
+        they are joined next.
+        """
+        is_listed = (_word_of(key) == F.col("word")) & replace(self, key=key)._is_listed()
+        return lookup.join(F.broadcast(self.words), is_listed, "left_semi")
+
     def _joined(
         self, facts: DataFrame, how: str, spread: str, measure_on: DataFrame | None
     ) -> DataFrame:

@@ -1,15 +1,18 @@
 """The ledger jobs shuffle and copy no more rows than their results need."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallybook.jobs import ledger_tables
-from tallybook.jobs.journal_archive import JournalArchive
+from tallybook.jobs.journal_archive import LOOKUPS, JournalArchive
 from tallybook.jobs.stat_tables import refresh_stat_tables
 from tallybook.operators import paging
 from tallybook.operators.ledger import journal, totals
-from tallybook.session import shared_folder
+from tallybook.session import session_settings, shared_folder
+from tallybook.sources.schemas import SCHEMAS
 from tests.books import entry
 from tests.support import assert_same_rows, day, frame, plan_of
 
@@ -28,6 +31,19 @@ def corrected_archive(spark, path):
     return archive
 
 
+def entries(spark, *references):
+    """Made-up entries of team 1, each given by its id, transaction and account."""
+    rows = [(id, tx, 1, account, "2026-01-10", 1, 0) for id, tx, account in references]
+    return frame(spark, SCHEMAS["journal_entries"], rows)
+
+
+def counting_reads(rows):
+    """``rows``, and an accumulator that goes up whenever one of them is computed."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+    passes = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    return rows.where(passes()), reads
+
+
 @pytest.fixture
 def copied(spark, monkeypatch):
     """The columns of everything that is checkpointed."""
@@ -93,3 +109,36 @@ def test_a_live_batch_stages_its_totals_without_further_copies(spark, tmp_path,
     assert_same_rows(closed.select("shop_id", "last_balance"), [(7, 10), (8, 10)])
     assert "entry_count" not in copied
     assert not list(Path(shared_folder(spark)).glob("staging-*"))
+
+
+def test_a_later_batch_is_computed_once(spark, books, tmp_path, either_join):
+    books.landing.add("ledger_transactions", [(1, "2026-01-15"), (2, "2026-01-15"), (3, None)])
+    archive = JournalArchive(spark, str(tmp_path / "archive"))
+    archive.store(entries(spark, (5, 1, 100)), books.source)
+
+    archived, late, twice = (5, 1, 100), (4, 1, 100), (6, 2, 100)
+    odd = [(7, None, 100), (8, 2, None), (9, 3, 100), (10, 99, 100), (11, 2, 999)]
+    batch, reads = counting_reads(entries(spark, archived, late, twice, twice, *odd))
+    assert archive.store(batch, books.source) == 5
+    assert archive.store(entries(spark), books.source) == 0
+    assert_same_rows(archive.current().select("id"), [(4,), (5,), (6,), (6,), (8,), (11,)])
+    assert_same_rows(archive.waiting().select("id"), [(10,), (11,)])
+    assert reads.value == 9
+
+
+def test_a_later_batch_reads_the_transactions_once(spark, books, tmp_path):
+    books.landing.add("ledger_transactions", [(i, "2026-01-15") for i in range(-70, 3000)])
+    archive = JournalArchive(spark, str(tmp_path / "archive"))
+    archive.store(entries(spark, (1, 1, 100), (2, 3000, 100), (3, 4000, 100)), books.source)
+    books.landing.add("ledger_transactions", [(3000, "2026-01-15"), (64, "2026-01-16")])
+    books.landing.add("transaction_shops", [(64, 7), (64, 8), (65, 9), (3000, 5), (None, 6)])
+
+    tables = {name: books.source.table(name) for name in LOOKUPS}
+    tables["ledger_transactions"], reads = counting_reads(tables["ledger_transactions"])
+    batch = entries(spark, (4, -70, 100), (5, 64, 100), (6, None, 100), (7, 3001, 100))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        archive.store(batch, SimpleNamespace(table=tables.get))
+    archived = archive.current().select("id", "shop_id")
+    assert_same_rows(archived, [(1, None), (2, 5), (4, None), (5, 8)])
+    assert_same_rows(archive.waiting().select("id"), [(3,), (7,)])
+    assert reads.value == 3072

@@ -185,7 +185,7 @@ def settle(changed: DataFrame, search: totals.Search, stage: Stage = materialize
 def publish_metrics(target: TableSet, changed: DataFrame, as_of: date, tally: Tally) -> None:
     """Upsert changed totals, with all that follows from them, in one commit."""
     close_through(target, as_of)
-    with staging(target.spark) as stage:
+    with staging(target.spark, by="metric", parts=len(tally.grains)) as stage:
         if (changes := tally.settled(changed, stage)).is_empty:
             return
         tables = _by_table(changes.rows, tally)

@@ -35,6 +35,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# The bytes that Parquet buffers for an open file by default: a row group, and each column's pages.
+_PARQUET_BUFFERS = {
+    "parquet.block.size": 128 * 1024 * 1024,
+    "parquet.page.size": 1024 * 1024,
+    "parquet.dictionary.page.size": 1024 * 1024,
+}
 
 
 def build_session(
@@ -106,17 +112,25 @@ def materialize_measured(
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Stage]:
+def staging(spark: SparkSession, by: str | None = None, parts: int = 1) -> Iterator[Stage]:
     """Yield a way to materialize rows as Parquet, which can be read until the block ends.
 
     That suits wide rows with many readers, since each reads only the columns that it needs.
+
+    Args:
+        by: a column of a few names, each of which gets files of its own. A reader that filters on
+            it opens no others. It becomes the last column.
+        parts: how many names that column can hold.
     """
     shared = Folder(spark, shared_folder(spark))
     name = shared.draft_name("staging")
 
     def stage(rows: DataFrame) -> DataFrame:
         path = shared / f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        if by is None:
+            rows.write.parquet(path)
+        else:
+            _write_in_parts(rows, path, by, parts)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     try:
@@ -130,3 +144,12 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def _write_in_parts(rows: DataFrame, path: str, by: str, parts: int) -> None:
+    """A task keeps a file open for each part instead of sorting. They share one file's buffers."""
+    buffers = {name: size // parts for name, size in _PARQUET_BUFFERS.items()}
+    # Spark falls back on sorting as soon as this many files are open.
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(parts + 1)}
+    with session_settings(rows.sparkSession, open_files):
+        rows.write.options(**buffers).parquet(path, partitionBy=by)

@@ -11,7 +11,7 @@ from tallybook.jobs.journal_archive import LOOKUPS, JournalArchive
 from tallybook.jobs.stat_tables import refresh_stat_tables
 from tallybook.operators import paging
 from tallybook.operators.ledger import journal, totals
-from tallybook.session import session_settings, shared_folder
+from tallybook.session import session_settings, shared_folder, staging
 from tallybook.sources.schemas import SCHEMAS
 from tests.books import entry
 from tests.support import assert_same_rows, day, frame, plan_of
@@ -44,6 +44,13 @@ def counting_reads(rows):
     return rows.where(passes()), reads
 
 
+def rows_scanned(rows):
+    """How many rows are read from files to compute ``rows``, which come from a single scan."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 @pytest.fixture
 def copied(spark, monkeypatch):
     """The columns of everything that is checkpointed."""
@@ -111,6 +118,44 @@ def test_a_live_batch_stages_its_totals_without_further_copies(spark, tmp_path,
     assert not list(Path(shared_folder(spark)).glob("staging-*"))
 
 
+def test_a_table_reads_only_its_own_grain_of_a_live_batch(spark, tmp_path, target, monkeypatch):
+    tally = ledger_tables.Tally(corrected_archive(spark, tmp_path))
+    changed, scanned = totals.merged(tally.singly(tally.archive.entries.read())), {}
+
+    def commit(upsert, cursors, staged):
+        scanned.update({table: rows_scanned(upsert[table]) for table in staged})
+
+    monkeypatch.setattr(target, "commit", commit)
+    ledger_tables.publish_metrics(target, changed.coalesce(1), day("2026-01-10"), tally)
+    assert scanned[ledger_tables.TEAM_ACCOUNT] == 2
+    assert scanned[ledger_tables.DAILY_TEAM_ACCOUNT] == 1
+    assert scanned[ledger_tables.DAILY_SHOP_ACCOUNT] == 2
+
+
+def test_live_batches_keep_null_keys_and_repeated_entries(spark, tmp_path, target):
+    tally = ledger_tables.Tally(JournalArchive(spark, str(tmp_path / "archive")))
+    # Made up for the test: an entry that is null throughout, and one with an empty account key.
+    blank = (2, *[None] * 12, True, 0, 1)
+    unnamed = (3, 3, 1, 100, None, 4, None, None, "", 10, "debit", 1, None, True, 0, 1)
+    for batch in ([], [record(1, 7)], [record(1, 7), record(1, 7), blank, unnamed], []):
+        changed = totals.merged(tally.singly(frame(spark, journal.RECORD_SCHEMA, batch)))
+        ledger_tables.publish_metrics(target, changed, day("2026-01-10"), tally)
+    days = target.read(ledger_tables.DAILY_TEAM_ACCOUNT)
+    assert_same_rows(
+        days.select("day", "team_id", "account", "balance"),
+        [(day("2026-01-10"), 1, "sales_revenue", 20), (None, None, None, 0), (None, 1, "", 4)],
+    )
+
+
+def test_rows_are_staged_in_parts_without_changing_the_session(spark):
+    rows = frame(spark, "id INT, part STRING", [(1, "a"), (1, "a"), (None, "007"), (2, None)])
+    with staging(spark, by="part", parts=2) as stage:
+        settings = spark.conf.getAll
+        assert_same_rows(stage(rows.coalesce(1)), rows)
+        assert_same_rows(stage(rows.limit(0)), [])
+        assert spark.conf.getAll == settings
+
+
 def test_a_later_batch_is_computed_once(spark, books, tmp_path, either_join):
     books.landing.add("ledger_transactions", [(1, "2026-01-15"), (2, "2026-01-15"), (3, None)])
     archive = JournalArchive(spark, str(tmp_path / "archive"))

@@ -13,6 +13,8 @@ from tallybook.operators import paging
 from tallybook.operators.ledger import journal, totals
 from tallybook.session import session_settings, shared_folder, staging
 from tallybook.sources.schemas import SCHEMAS
+from tallybook.streaming.ledger import follow_journal
+from tallybook.streaming.runner import CATCH_UP
 from tests.books import entry
 from tests.support import assert_same_rows, day, frame, plan_of
 
@@ -187,3 +189,24 @@ def test_a_later_batch_reads_the_transactions_once(spark, books, tmp_path):
     assert_same_rows(archived, [(1, None), (2, 5), (4, None), (5, 8)])
     assert_same_rows(archive.waiting().select("id"), [(3,), (7,)])
     assert reads.value == 3072
+
+
+def test_transactions_and_accounts_start_a_batch_without_being_streamed(spark, books, tmp_path):
+    archive, streamed = JournalArchive(spark, str(tmp_path / "archive")), []
+
+    def counted_ids():
+        query = follow_journal(books.source, archive, CATCH_UP)
+        query.awaitTermination()
+        _, _, transactions, accounts = query.lastProgress.sources
+        streamed.append(transactions.numInputRows + accounts.numInputRows)
+        return archive.current().where("has_account").select("id")
+
+    twice, odd = (1, 1, 100), [(2, None, 100), (3, 1, None), (4, 2, 100), (5, 1, 999)]
+    books.landing.add("journal_entries", entries(spark, twice, twice, *odd).toArrow())
+    books.landing.add("ledger_transactions", [(1, "2026-01-15"), (1, "2026-01-15"), (None, None)])
+    assert_same_rows(counted_ids(), [(1,), (1,)])
+    books.landing.add("ledger_transactions", [(2, "2026-01-15")])
+    assert_same_rows(counted_ids(), [(1,), (1,), (4,)])
+    books.landing.add("accounts", [(999, 1, None, None, "")])
+    assert_same_rows(counted_ids(), [(1,), (1,), (4,), (5,)])
+    assert streamed == [0, 0, 0]
